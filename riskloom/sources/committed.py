@@ -1,0 +1,140 @@
+"""Atomic, repeatable appends and upserts on plain Parquet.
+
+Spark's Parquet writer can leave half an append behind, doubles a repeated one and has no merge.
+So each write here goes to a new folder, and becomes visible when a small manifest that lists the
+table's folders is published. Nothing is changed in place or deleted: readers keep the version they
+started with, and a stopped write leaves only files that no manifest names. One writer per table.
+"""
+
+import json
+import re
+import uuid
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from riskloom.operators.lookup import lookup
+from riskloom.schema import Columns, conform, ddl
+from riskloom.sources.filesystem import Folder
+
+Fold = Callable[[DataFrame], DataFrame]
+"""Reduces rows to one per key, such as the newest or the sum. Folding in steps must equal folding once."""
+
+_SEQUENCE_DIGITS = 12
+_PARTS_PER_MERGE = 8
+
+
+class CommittedTable:
+    """A Parquet table whose writes each carry a label and take effect exactly once.
+
+    With a ``fold``, an append is an upsert: only the new rows are written, and they are folded into
+    the older ones on reading. The cost of a write thus follows the batch, not the table.
+    ``columns`` fix the table's schema; without them the first write does.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, columns: Columns | None = None, fold: Fold | None = None):
+        self.spark, self.path, self._columns = spark, path, columns
+        self._fold = fold or (lambda rows: rows)
+        self._commits = Folder(spark, f"{path}/_commits")
+
+    def exists(self, before: str | None = None) -> bool:
+        """Whether anything was committed, or had been before the labelled write."""
+        return bool(self._manifest(before)["parts"])
+
+    def has(self, label: str) -> bool:
+        """Whether the labelled write was committed."""
+        return self._commit_named(label) is not None
+
+    def notes(self) -> dict:
+        """What writers recorded together with their rows, such as how far a job got."""
+        return self._manifest()["notes"]
+
+    def read(self, before: str | None = None) -> DataFrame:
+        """The table now, or as it was before the labelled write, which is what a replay of that write needs."""
+        manifest = self._manifest(before)
+        rows = self._scan(manifest, manifest["parts"])
+        return self._fold(rows) if len(manifest["parts"]) > 1 else rows
+
+    def added_by(self, label: str) -> DataFrame:
+        """The rows that the labelled write stored."""
+        manifest = json.loads(self._commits.read(self._commit_named(label)))
+        return self._scan(manifest, manifest["parts"][-1:])
+
+    def matching(self, rows: DataFrame, keys: Sequence[str], near: str, before: str | None = None) -> DataFrame:
+        """The stored rows that share their keys with one of ``rows``.
+
+        Matches must also agree in the column ``near``. Only its range in ``rows`` is scanned, so with
+        a time or a rising id the Parquet statistics skip the bulk of a long history.
+        """
+        manifest = self._manifest(before)
+        stored = self._scan(manifest, manifest["parts"])
+        if not manifest["parts"]:
+            return stored
+        ends = rows.agg(F.min(near).cast("string"), F.max(near).cast("string")).first()
+        nearby = stored.where(F.col(near).between(*(F.lit(end).cast(manifest["columns"][near]) for end in ends)))
+        return self._fold(lookup(nearby, rows.select(*keys).distinct(), keys, "left_semi"))
+
+    def unseen(self, rows: DataFrame, keys: Sequence[str], near: str, before: str | None = None) -> DataFrame:
+        """Those of ``rows`` whose keys the table does not hold yet; see ``matching``."""
+        known = self.matching(rows, keys, near, before)
+        return rows.join(known.select(*keys), list(keys), "left_anti").select(*rows.columns)
+
+    def append(self, rows: DataFrame, label: str | None = None, **notes) -> None:
+        """Add rows, unless a write with this label was already committed."""
+        if not (label and self.has(label)):
+            manifest = self._manifest()
+            self._merge_small_parts(self._commit(manifest, manifest["parts"], rows, 0, label, notes))
+
+    def replace(self, rows: DataFrame, label: str | None = None, **notes) -> None:
+        """Make these rows the whole table, unless a write with this label was already committed."""
+        if not (label and self.has(label)):
+            self._commit({**self._manifest(), "columns": self._columns, "notes": {}}, [], rows, None, label, notes)
+
+    def _merge_small_parts(self, manifest: dict) -> None:
+        """Rewrite every few appends as one, and every few of those as one, to keep the folders few."""
+        while True:
+            kept, last = manifest["parts"][:-_PARTS_PER_MERGE], manifest["parts"][-_PARTS_PER_MERGE:]
+            if len(last) < _PARTS_PER_MERGE or len({part["merges"] for part in last}) > 1:
+                return
+            manifest = self._commit(manifest, kept, self._scan(manifest, last), last[0]["merges"] + 1, None, {})
+
+    def _commit(self, base: dict, kept: list, rows: DataFrame, merges: int | None, label: str | None, notes) -> dict:
+        sequence, token = base["sequence"] + 1, uuid.uuid4().hex
+        columns = base["columns"] or dict(rows.dtypes)
+        folder = f"part-{sequence}-{token}"
+        conform(self._fold(rows), columns, self.path).write.parquet(f"{self.path}/{folder}")
+
+        if self._commit_numbered(sequence):
+            raise RuntimeError(f"another writer changed {self.path}")
+        manifest = {
+            "sequence": sequence,
+            "columns": dict(columns),
+            "parts": [*kept, {"folder": folder, "merges": merges}],
+            "notes": {**base["notes"], **notes},
+        }
+        self._commits.publish(f"{sequence:0{_SEQUENCE_DIGITS}}-{label or token}.json", json.dumps(manifest))
+        return manifest
+
+    def _scan(self, manifest: dict, parts: list) -> DataFrame:
+        columns = manifest["columns"]
+        if columns is None:
+            raise FileNotFoundError(f"nothing has been committed to {self.path}")
+        if not parts:
+            return self.spark.range(0).selectExpr(*(f"CAST(NULL AS {t}) AS `{c}`" for c, t in columns.items())).limit(0)
+        return self.spark.read.schema(ddl(columns)).parquet(*(f"{self.path}/{part['folder']}" for part in parts))
+
+    def _manifest(self, before: str | None = None) -> dict:
+        later = before and self._commit_named(before)
+        name = self._commit_numbered(int(later[:_SEQUENCE_DIGITS]) - 1) if later else self._commits.last("*.json")
+        if name is None:
+            return {"sequence": 0, "columns": self._columns, "parts": [], "notes": {}}
+        return json.loads(self._commits.read(name))
+
+    def _commit_numbered(self, sequence: int) -> str | None:
+        return self._commits.last(f"{sequence:0{_SEQUENCE_DIGITS}}-*.json")
+
+    def _commit_named(self, label: str) -> str | None:
+        if not re.fullmatch(r"[\w.-]+", label):
+            raise ValueError(f"label {label!r} may hold only letters, digits, dots, dashes and underscores")
+        return self._commits.last(f"{'?' * _SEQUENCE_DIGITS}-{label}.json")
