@@ -94,3 +94,6 @@ def claim_reserve_model(
     errors = [F.avg(F.abs(F.col(f"{kind}_reserve") - paid)).alias(f"{kind}_mae") for kind in ("baseline", "predicted")]
     write_report(reserves.agg(F.count(paid).alias("settled_rows"), *errors), output, "quality")
     return reserves
+
+
+JOBS = (siu_referral_model, claim_reserve_model)

@@ -78,3 +78,6 @@ def claim_propensity_model(
     scores = write_dataset(scored.select("customer_id", "had_claim", "claim_probability"), output, "scores")
     write_report(classifier_quality(scores, "had_claim", "claim_probability"), output, "quality")
     return scores
+
+
+JOBS = (claim_propensity_model,)

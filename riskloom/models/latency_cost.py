@@ -64,3 +64,6 @@ def latency_cost_model(spark: SparkSession, data_dir: str) -> DataFrame:
         for record, coefficient in zip(records, coefficients):
             record.update(coefficient=float(coefficient), r_squared=r_squared)
     return summary_frame(spark, records, _COLUMNS)
+
+
+JOBS = (latency_cost_model,)

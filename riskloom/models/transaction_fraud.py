@@ -51,3 +51,6 @@ def transaction_fraud_model(
     scores = write_dataset(scored.select("transaction_id", "is_fraud", "fraud_probability"), output, "scores")
     write_report(classifier_quality(scores, "is_fraud", "fraud_probability"), output, "quality")
     return scores
+
+
+JOBS = (transaction_fraud_model,)

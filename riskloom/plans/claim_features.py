@@ -157,3 +157,6 @@ def claims_aggregations_build(
     if repeated := table.groupBy("customer_id").count().where("count > 1").first():
         raise LoadError(f"{CLAIM_AGGREGATES.name} has more than one row for {repeated.customer_id}")
     return table
+
+
+JOBS = (claims_features, claims_trailing, claims_mix, claim_intervals, claims_rollup, claims_aggregations_build)

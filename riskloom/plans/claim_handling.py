@@ -188,3 +188,6 @@ def claim_triage(spark: SparkSession, data_dir: str) -> DataFrame:
             reasons([rule for rules in TRIAGE_RULES.values() for rule in rules]).alias("reasons"),
         )
     )
+
+
+JOBS = (claims_batch_assessment, first_claims_batch, claim_settlement, claims_fraud_indicators, claim_triage)

@@ -166,3 +166,6 @@ def claims_feature_backfill(
     by_day.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("as_of").parquet(path)
     stored = spark.read.schema(by_day.schema).parquet(path)
     return stored.withColumn("as_of", F.col("as_of").cast("timestamp_ntz")).select(*features.columns)
+
+
+JOBS = (claims_aggregations_refresh, claims_feature_backfill)

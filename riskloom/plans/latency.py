@@ -199,3 +199,15 @@ def approx_latency_percentiles(spark: SparkSession, data_dir: str, rank_error: f
             *(estimates[index].alias(name) for index, name in enumerate(("p50_ms", "p95_ms", "p99_ms"))),
         )
     )
+
+
+JOBS = (
+    latency_summary,
+    load_test_matrix,
+    latency_rollup,
+    latency_pivot,
+    throughput_efficiency,
+    sla_compliance,
+    latency_benchmark_report,
+    approx_latency_percentiles,
+)

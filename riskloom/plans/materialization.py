@@ -117,3 +117,12 @@ def feature_freshness(
         .agg(*(F.max(table.name).alias(table.name) for table in watched))
         .select("customer_id", F.inline(F.array(*map(verdict, watched))))
     )
+
+
+JOBS = (
+    customer_consolidated,
+    materialize_customer_view,
+    materialize_incremental,
+    materialize_all_views,
+    feature_freshness,
+)

@@ -58,3 +58,6 @@ def loss_ratio_by_tier(spark: SparkSession, data_dir: str, as_of: datetime = BUS
         )
         .withColumn("loss_ratio", F.try_divide(F.col("paid_amount").cast("double"), "annual_premium"))
     )
+
+
+JOBS = (policy_terms, loss_ratio_by_tier)

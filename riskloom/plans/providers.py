@@ -142,3 +142,13 @@ def suspicious_claim_rings(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return lookup(with_ring(anchors), rings, ["ring"]).drop("provider_id", "ring")
+
+
+JOBS = (
+    provider_activity,
+    approx_provider_patients,
+    provider_billing_anomaly,
+    provider_referrals,
+    provider_centrality,
+    suspicious_claim_rings,
+)

@@ -127,3 +127,6 @@ def entity_key_repair(spark: SparkSession, data_dir: str) -> DataFrame:
         is_true(F.col("customer_key") != F.col("customer_id")).alias("repaired"),
         is_true("is_known").alias("is_known"),
     )
+
+
+JOBS = (verify_table_counts, reference_integrity_audit, entity_key_repair)

@@ -102,3 +102,15 @@ def historical_quote_replay(spark: SparkSession, data_dir: str) -> DataFrame:
             "CAST(annual_premium_now - annual_premium_then AS decimal(10,2)) AS premium_change",
         )
     )
+
+
+JOBS = (
+    quick_quote,
+    standard_quote,
+    comprehensive_quote,
+    premium_quote,
+    python_row_transform,
+    vectorized_transform,
+    book_repricing,
+    historical_quote_replay,
+)

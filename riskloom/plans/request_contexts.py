@@ -58,3 +58,6 @@ def logged_request_pricing(spark: SparkSession, data_dir: str, snapshots: str |
     )
     priced = rating.price(open_store(spark, data_dir, snapshots).latest(keys, PREMIUM.feature_inputs))
     return priced.select(*keys.columns, rating.ANNUAL, rating.MONTHLY)
+
+
+JOBS = (request_context_validation, logged_request_pricing)

@@ -110,3 +110,6 @@ def scaling_fit(spark: SparkSession, data_dir: str, projections: Sequence[int] =
     )
     projected = fit.select(F.explode(F.lit(list(projections))).alias("projected_features"), "*")
     return projected.withColumn("projected_ms", F.col("intercept") + F.col("slope") * F.col("projected_features"))
+
+
+JOBS = (baseline_overhead, transform_overhead, ab_comparison, scaling_fit)

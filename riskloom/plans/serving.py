@@ -167,3 +167,13 @@ def feature_log_sink(
     log = CommittedTable(spark, f"{output_folder(spark, 'logs', output)}/{table}", FEATURE_LOG_COLUMNS)
     log_requests(log, QUOTES.read(spark, data_dir), SERVICES.read(spark, data_dir), entity_key="customer_id")
     return log.read()
+
+
+JOBS = (
+    latest_lookup,
+    feature_reference_lookup,
+    feature_service_dispatch,
+    customer_360,
+    batched_lookup_responses,
+    feature_log_sink,
+)

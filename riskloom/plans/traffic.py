@@ -40,3 +40,6 @@ def approx_hot_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.selectExpr(
         "inline(approx_top_k_estimate(sketch, 200)) AS (entity_key, estimated_lookups)", "total_lookups"
     ).where("estimated_lookups >= 0.0075 * total_lookups")
+
+
+JOBS = (error_samples, approx_hot_entities)

@@ -80,3 +80,6 @@ def claims_training_set(spark: SparkSession, data_dir: str, output: str | None =
     features = [name for name in rows.columns if name not in (*claims.columns, prior_claims.name)]
     rows = rows.select(*own, *features, prior_claims.name)
     return write_dataset(rows, output_folder(spark, "training", output), "claims_training_set")
+
+
+JOBS = (underwriting_training_set, transaction_training_set, claims_training_set)

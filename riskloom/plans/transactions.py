@@ -49,3 +49,6 @@ def transaction_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = TRANSACTIONS.read(spark, data_dir)
     transactions = TRANSACTIONS.without_copies(raw, "customer_id", "event_timestamp")
     return with_trailing(transactions, ["customer_id"], "event_timestamp", VELOCITY, include_now=False, outline=raw)
+
+
+JOBS = (trailing_aggregates, transaction_recency, transaction_velocity)

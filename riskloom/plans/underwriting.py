@@ -96,3 +96,6 @@ def underwriting_end_to_end(
             F.max(annual).alias("max_annual_premium"),
         )
     )
+
+
+JOBS = (credit_risk_scores, underwriting_decision, underwriting_end_to_end)

@@ -68,3 +68,6 @@ def stream_latency_alerts(spark: SparkSession, data_dir: str, output: str | None
     """Requests, failures and p99 latency per service and hour, flagged where a limit was broken."""
     job = LatencyAlerts(spark, SERVICES.read(spark, data_dir), output)
     return job.catch_up(file_stream(spark, REQUEST_LOGS, data_dir))
+
+
+JOBS = (stream_latency_alerts,)

@@ -83,3 +83,6 @@ def stream_claim_ingest(spark: SparkSession, data_dir: str, output: str | None =
 def stream_claim_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The claim events of history and stream as one timeline, under the table's column names."""
     return ClaimBackfill(spark, CLAIMS.read(spark, data_dir), output).catch_up(file_stream(spark, MESSAGES, data_dir))
+
+
+JOBS = (stream_claim_ingest, stream_claim_backfill)

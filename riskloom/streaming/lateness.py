@@ -61,3 +61,6 @@ def stream_late_events(
 ) -> DataFrame:
     """Every valid message that arrived behind its topic's watermark, and by how many seconds."""
     return LateEventWatch(spark, lateness, output).catch_up(file_stream(spark, MESSAGES, data_dir))
+
+
+JOBS = (stream_late_events,)

@@ -128,3 +128,6 @@ class RejectRouter(StreamJob):
 def stream_message_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every unusable message, unchanged, with the first reason that applies to it."""
     return RejectRouter(spark, output).catch_up(file_stream(spark, MESSAGES, data_dir))
+
+
+JOBS = (stream_message_rejects,)

@@ -78,3 +78,6 @@ def transaction_push_upsert(
 ) -> DataFrame:
     """Take in the transactions as pushed batches; return each customer's latest one."""
     return _push_extract(spark, data_dir, TRANSACTIONS, target, output, "amount", "merchant_category")
+
+
+JOBS = (risk_push_upsert, transaction_push_upsert)

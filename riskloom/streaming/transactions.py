@@ -160,3 +160,6 @@ def stream_transaction_backfill(spark: SparkSession, data_dir: str, output: str
     """The transactions of history and stream together, once per id and event time; history wins."""
     job = TransactionBackfill(spark, TRANSACTIONS.read(spark, data_dir), output)
     return job.catch_up(file_stream(spark, MESSAGES, data_dir))
+
+
+JOBS = (stream_transaction_ingest, stream_risk_enrichment, stream_transaction_backfill)

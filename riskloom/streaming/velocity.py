@@ -68,3 +68,6 @@ class VelocityMonitor(TransactionJob):
 def stream_velocity_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every streamed transaction with the customer's transactions of the last hour and day known on its arrival."""
     return VelocityMonitor(spark, output).catch_up(file_stream(spark, MESSAGES, data_dir))
+
+
+JOBS = (stream_velocity_features,)

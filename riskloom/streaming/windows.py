@@ -132,3 +132,6 @@ def stream_closed_windows(
     writer = windows.writeStream.option("checkpointLocation", f"{output}/_checkpoint").trigger(availableNow=True)
     writer.start(path, format="parquet", outputMode="append").awaitTermination()
     return spark.read.schema(windows.schema).parquet(path)
+
+
+JOBS = (stream_hourly_counts, stream_sliding_amounts, stream_closed_windows)
