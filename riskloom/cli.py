@@ -60,7 +60,8 @@ def list_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _option(annotation) -> dict | None:
     """How argparse reads a parameter of this type; ``None`` if it can only be passed from Python."""
-    origin, arguments = typing.get_origin(annotation), typing.get_args(annotation)
+    origin = typing.get_origin(annotation)
+    arguments = typing.get_args(annotation)
     if origin is types.UnionType:
         return _option(arguments[0])
     if origin is typing.Literal:
@@ -83,7 +84,7 @@ def _add_command(commands, job: Callable) -> None:
         elif option:
             flag = "--" + parameter.name.replace("_", "-")
             command.add_argument(flag, default=parameter.default, help="default: %(default)s", **option)
-    command.add_argument("--save", help="write the whole result to this new Parquet folder instead of showing its start")
+    command.add_argument("--save", help="write the whole result to this new Parquet folder instead of showing it")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -92,7 +93,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     for job in (serve, advance_snapshot, list_definitions, *all_jobs().values()):
         _add_command(commands, job)
     options = vars(parser.parse_args(arguments))
-    job, save = options.pop("job"), options.pop("save")
+    job = options.pop("job")
+    save = options.pop("save")
 
     result = job(SparkSession.getActiveSession() or build_session(), **options)
     if save:

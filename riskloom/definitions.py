@@ -99,7 +99,8 @@ class JoinedView:
 
     def join(self, snapshots: Sequence[DataFrame]) -> DataFrame:
         """Join one snapshot per part."""
-        first, keys = self.parts[0], list(self.entity.keys)
+        first = self.parts[0]
+        keys = list(self.entity.keys)
         created = [F.col(first.source.created_time).alias("created_timestamp")] if first.source.created_time else []
         joined = snapshots[0].select(*keys, self.event_time, *created, *first.features)
         for part, snapshot in zip(self.parts[1:], snapshots[1:]):

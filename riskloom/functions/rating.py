@@ -32,7 +32,9 @@ VEHICLE_AGE_FACTORS = Bands((("<=", 2, 1.15), ("<=", 5, 1.0), ("<=", 10, 0.9)),
 CREDIT_FACTORS = Bands(((">=", 800, 0.85), (">=", 700, 1.0), (">=", 600, 1.15)), 1.35)
 
 FACTORS = ("age_factor", "location_factor", "vehicle_age_factor", "coverage_factor", "deductible_credit")
-BASE, MONTHLY, ANNUAL = "estimated_base_premium", "estimated_monthly_premium", "estimated_annual_premium"
+BASE = "estimated_base_premium"
+MONTHLY = "estimated_monthly_premium"
+ANNUAL = "estimated_annual_premium"
 OUTPUTS = dict.fromkeys((*FACTORS, BASE, MONTHLY, ANNUAL), "double")
 
 

@@ -46,7 +46,12 @@ FEATURE_INPUTS = (
     "at_fault_accidents_3y",
     "dui_flag",
 )
-OUTPUTS = {"underwriting_risk_score": "double", "quote_tier": "string", "decision": "string", "reasons": "array<string>"}
+OUTPUTS = {
+    "underwriting_risk_score": "double",
+    "quote_tier": "string",
+    "decision": "string",
+    "reasons": "array<string>",
+}
 
 
 def decide(rows: DataFrame) -> DataFrame:
@@ -54,12 +59,13 @@ def decide(rows: DataFrame) -> DataFrame:
 
     The ``decline`` tier is declined. The ``substandard`` tier, and any quote with a referral finding,
     goes to an underwriter. A customer with neither a bureau score nor a valid credit score gets no
-    score and is referred, rather than judged on assumed values.
+    score and is referred, rather than rated on assumed values.
     """
     bureau = F.col("overall_risk_score").cast("decimal(5,1)").cast("double")
     credit = risk_from_credit(F.when(F.col("credit_score").between(300, 850), F.col("credit_score"))).cast("double")
     blend = F.coalesce(BUREAU_WEIGHT * bureau + (1 - BUREAU_WEIGHT) * credit, bureau, credit)
-    tier, findings = F.col("quote_tier"), reasons(REFERRALS)
+    tier = F.col("quote_tier")
+    findings = reasons(REFERRALS)
     decision = F.when(tier == "decline", "decline").when((tier == "substandard") | (F.size(findings) > 0), "refer")
     return (
         rows.withColumn("underwriting_risk_score", blend + points(ADJUSTMENTS))

@@ -2,13 +2,12 @@
 
 from datetime import datetime
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.times import instant
 from riskloom.models.quality import classifier_quality
-from riskloom.models.training import Inputs, fit, fit_classifier, with_prediction, with_probability
+from riskloom.models.training import Inputs, fit_classifier, fit_median_share, with_prediction, with_probability
 from riskloom.operators.point_in_time import History, point_in_time_join
 from riskloom.operators.versions import newest
 from riskloom.session import output_folder, write_dataset
@@ -48,11 +47,13 @@ def siu_referral_model(
 
     The model sees a claim's details at filing and its provider's record at that time.
     """
-    output, raw = output_folder(spark, "siu-referral", output), CLAIMS.read(spark, data_dir)
+    output = output_folder(spark, "siu-referral", output)
+    raw = CLAIMS.read(spark, data_dir)
     claims = newest(raw, ["claim_id"]).select("claim_id", "provider_id", "event_timestamp", "siu_referral", *_AT_FILING)
     record = History(PROVIDERS.read(spark, data_dir), _PROVIDER_RECORD)
     claims = point_in_time_join(claims, ["provider_id"], "event_timestamp", [record], outline=raw)
-    claims, is_past = write_dataset(claims, output, "examples"), F.col("event_timestamp") < instant(split)
+    claims = write_dataset(claims, output, "examples")
+    is_past = F.col("event_timestamp") < instant(split)
 
     fit_classifier(claims.where(is_past), "siu_referral", REFERRAL_INPUTS, shrinkage=10, path=f"{output}/model")
     scored = with_probability(claims.where(~is_past), f"{output}/model", "referral_probability")
@@ -66,24 +67,19 @@ def claim_reserve_model(
 ) -> DataFrame:
     """Learn payouts from the settled claims filed before ``split``, and set a reserve for each later claim.
 
-    The model predicts the share of the request that is paid. Its Huber loss keeps the few outright
-    denials from dragging down the typical claim. ``baseline_reserve`` applies one share to all claims.
+    The model predicts the median share of the request that is paid, so the few outright denials do
+    not drag down the typical claim. ``baseline_reserve`` applies one overall share to all claims.
     """
     output = output_folder(spark, "claim-reserve", output)
     requested, paid = F.col("claim_amount_requested"), F.col("claim_amount_paid")
     claims = CLAIMS.current(spark, data_dir).where(requested > 0)
     claims = claims.select("claim_id", "event_timestamp", paid, "claim_subtype", *_AT_FILING)
-    claims, is_past = write_dataset(claims, output, "examples"), F.col("event_timestamp") < instant(split)
+    claims = write_dataset(claims, output, "examples")
+    is_past = F.col("event_timestamp") < instant(split)
 
-    settled = claims.where(is_past & paid.isNotNull()).withColumn("label", paid.cast("double") / requested)
-    overall_share = settled.agg(F.sum(paid).cast("double") / F.sum(requested)).first()[0]
-    if overall_share is None:
-        raise ValueError(f"no claim filed before {split} has been settled")
-
-    def estimator_for(count: int) -> LinearRegression:
-        return LinearRegression(loss="huber", epsilon=1.1, regParam=1 / count, tol=1e-4, maxIter=40)
-
-    fit(settled, RESERVE_INPUTS, estimator_for, f"{output}/model")
+    settled = claims.where(is_past & paid.isNotNull())
+    overall_share = F.lit(settled.agg(F.sum(paid).cast("double") / F.sum(requested)).first()[0]).cast("double")
+    fit_median_share(settled, paid / requested, RESERVE_INPUTS, f"{output}/model")
     reserves = with_prediction(claims.where(~is_past), f"{output}/model", "share").select(
         "claim_id",
         paid,

@@ -23,7 +23,7 @@ INPUTS = Inputs(
         "payment_history_score",
         "debt_to_income_ratio",
         "num_delinquencies",
-        "least(num_claims_3y, 5)",
+        "if(num_claims_3y > 5, 5, num_claims_3y)",
         "driving_violations_3y",
         "at_fault_accidents_3y",
         "late_payments_1y",

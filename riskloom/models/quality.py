@@ -1,28 +1,21 @@
 """How well scores match the outcomes that are known."""
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import DataFrame
 
-from riskloom.functions.numbers import or_zero
+from riskloom.schema import summary_frame
 
-_SCORE_BINS = 10_000
+_COLUMNS = {"labelled_rows": "bigint", "outcome_rate": "double", "mean_probability": "double", "roc_auc": "double"}
 
 
 def classifier_quality(scored: DataFrame, label: str, probability: str) -> DataFrame:
     """One row on the labelled rows: their number, outcome rate, mean probability and area under the ROC curve.
 
-    The area comes from a histogram of at most 10,001 bins, so the rows are never sorted.
+    The area is null unless both outcomes occur. Probabilities are taken to five places, so that
+    tasks combine equal ones and at most 100,001 are sorted.
     """
-    bins = (
-        scored.dropna(subset=label)
-        .groupBy(F.floor(F.sqrt(probability) * _SCORE_BINS).alias("bin"))
-        .agg(F.count_if(label).alias("yes"), F.count_if(~F.col(label)).alias("no"), F.sum(probability).alias("expected"))
-    )
-    outranked = F.sum("no").over(Window.orderBy("bin")) - F.col("no") / 2
-    rows = F.sum("yes") + F.sum("no")
-    return bins.withColumn("outranked", outranked).agg(
-        or_zero(rows).alias("labelled_rows"),
-        F.try_divide(F.sum("yes"), rows).alias("outcome_rate"),
-        F.try_divide(F.sum("expected"), rows).alias("mean_probability"),
-        F.try_divide(F.sum(F.col("yes") * F.col("outranked")), F.sum("yes").cast("double") * F.sum("no")).alias("roc_auc"),
-    )
+    labelled = scored.dropna(subset=label).selectExpr(f"double({label}) AS label", f"round({probability}, 5) AS score")
+    count, rate, mean = labelled.selectExpr("count(*)", "avg(label)", "avg(score)").first()
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0)
+    area = evaluator.evaluate(labelled) if count and 0 < rate < 1 else None
+    return summary_frame(scored.sparkSession, [dict(zip(_COLUMNS, (count, rate, mean, area)))], _COLUMNS)

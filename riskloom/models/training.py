@@ -7,9 +7,13 @@ from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, SQLTransformer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.schema import summary_frame
+from riskloom.session import cut_lineage
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -24,8 +28,59 @@ class Inputs:
     slots: int = 4096
 
 
-def fit(training: DataFrame, inputs: Inputs, estimator_for: Callable[[int], Estimator], path: str) -> None:
-    """Fit on rows with a ``label`` and save the whole pipeline; ``estimator_for`` gets the number of rows."""
+class _MedianRegression(Estimator):
+    """A linear fit for the least absolute error, by a few passes of reweighted least squares."""
+
+    PASSES = 4
+    SMALLEST_ERROR = 0.02
+
+    def __init__(self, penalty: float):
+        super().__init__()
+        self.least_squares = LinearRegression(solver="normal", weightCol="weight", regParam=penalty)
+
+    def _fit(self, dataset: DataFrame) -> LinearRegressionModel:
+        examples = cut_lineage(dataset.select("features", "label"), "examples")
+        error = F.greatest(F.abs(F.col("label") - F.col("prediction")), F.lit(self.SMALLEST_ERROR))
+        model = self.least_squares.fit(examples.withColumn("weight", F.lit(1.0)))
+        for _ in range(self.PASSES - 1):
+            model = self.least_squares.fit(model.transform(examples).withColumn("weight", 1 / error).drop("prediction"))
+        return model
+
+
+def fit_classifier(examples: DataFrame, label: str, inputs: Inputs, shrinkage: float, path: str) -> None:
+    """Fit and save a ridge logistic regression on the examples whose boolean ``label`` is known.
+
+    ``shrinkage`` is the weight of the prior, so the penalty fades as the examples grow in number.
+    """
+
+    def estimator_for(count: int) -> Estimator:
+        return LogisticRegression(family="binomial", regParam=shrinkage / count, tol=1e-5)
+
+    _fit(examples, F.col(label), [0.0, 1.0], inputs, estimator_for, path)
+
+
+def fit_median_share(examples: DataFrame, share: Column, inputs: Inputs, path: str) -> None:
+    """Fit and save a model of the typical value of a ``share``, on the examples where it is known."""
+    _fit(examples, share, [1.0], inputs, lambda count: _MedianRegression(penalty=0.1 / count), path)
+
+
+def _fit(
+    examples: DataFrame,
+    label: Column,
+    prior_labels: list[float],
+    inputs: Inputs,
+    estimator_for: Callable[[int], Estimator],
+    path: str,
+) -> None:
+    """Save preparation and model as one pipeline.
+
+    Each prior label is added as one example without features. That keeps the fit defined when an
+    outcome, or any example at all, has yet to be seen.
+    """
+    prior = summary_frame(examples.sparkSession, [{"label": value} for value in prior_labels], {"label": "double"})
+    labelled = examples.withColumn("label", label.cast("double")).dropna(subset="label")
+    training = labelled.unionByName(prior, allowMissingColumns=True)
+
     numbers = [f"CAST({number} AS double)" for number in inputs.numbers]
     count, *means = training.selectExpr("count(*)", *(f"avg({number})" for number in numbers)).first()
     prepared = [f"coalesce({number}, {mean or 0.0!r}D)" for number, mean in zip(numbers, means)]
@@ -40,21 +95,6 @@ def fit(training: DataFrame, inputs: Inputs, estimator_for: Callable[[int], Esti
     Pipeline(stages=stages).fit(training).write().overwrite().save(path)
 
 
-def fit_classifier(examples: DataFrame, label: str, inputs: Inputs, shrinkage: float, path: str) -> None:
-    """Fit and save a ridge logistic regression on the examples whose boolean ``label`` is known.
-
-    ``shrinkage`` is the weight of the prior, so the penalty fades as examples grow. One featureless
-    example of each outcome is added, which keeps the fit defined when an outcome was never seen.
-    """
-    labelled = examples.dropna(subset=label).withColumn("label", F.col(label).cast("double"))
-    prior = examples.sparkSession.range(0, 2, 1, 1).selectExpr("CAST(id AS double) AS label")
-
-    def estimator_for(count: int) -> Estimator:
-        return LogisticRegression(family="binomial", regParam=shrinkage / count, tol=1e-5)
-
-    fit(labelled.unionByName(prior, allowMissingColumns=True), inputs, estimator_for, path)
-
-
 def with_prediction(rows: DataFrame, path: str, name: str) -> DataFrame:
     """Add what the saved regression at ``path`` predicts."""
     return PipelineModel.load(path).transform(rows).select(*rows.columns, F.col("prediction").alias(name))

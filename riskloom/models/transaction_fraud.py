@@ -40,11 +40,13 @@ def transaction_fraud_model(
 
     Earlier transactions contribute only their number, never their labels.
     """
-    output, raw = output_folder(spark, "transaction-fraud", output), TRANSACTIONS.read(spark, data_dir)
+    output = output_folder(spark, "transaction-fraud", output)
+    raw = TRANSACTIONS.read(spark, data_dir)
     raw = raw.drop("merchant_id", "currency", "merchant_country", "device_type", "created_at")
     transactions = TRANSACTIONS.without_copies(raw)
     examples = with_trailing(transactions, ["customer_id"], "event_timestamp", VELOCITY, include_now=False, outline=raw)
-    examples, is_past = write_dataset(examples, output, "examples"), F.col("event_timestamp") < instant(split)
+    examples = write_dataset(examples, output, "examples")
+    is_past = F.col("event_timestamp") < instant(split)
 
     fit_classifier(examples.where(is_past), "is_fraud", INPUTS, shrinkage=10, path=f"{output}/model")
     scored = with_probability(examples.where(~is_past), f"{output}/model", "fraud_probability")

@@ -72,7 +72,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return lookup(arcs, nearest, ["node"], "inner")
 
     def both_ways(links: DataFrame) -> DataFrame:
-        return links.select(F.inline(F.array(F.struct(node, other), F.struct(other.alias("node"), node.alias("other")))))
+        return links.selectExpr("stack(2, node, other, other, node) AS (node, other)")
 
     links = edges.select(F.col("source").alias("node"), F.col("target").alias("other")).where(node != other)
     while True:

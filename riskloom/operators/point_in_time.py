@@ -4,14 +4,17 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.times import interval
 from riskloom.operators.lookup import stack
-from riskloom.operators.timeline import Slicing, running_max
+from riskloom.operators.timeline import Slicing, running_max, spread
 from riskloom.operators.versions import RECENCY
 
+# At one instant versions come before spine rows, which may therefore use them.
+_ORDER = ("_at", "_is_spine", "_spread")
+
 
 @dataclass(frozen=True)
 class History:
@@ -46,29 +49,25 @@ def point_in_time_join(
     it comes from as ``outline`` to be scanned instead.
     """
     slots = {f"_version{index}": history for index, history in enumerate(histories)}
-
-    def entries(rows: DataFrame, at: str, is_spine: bool, slot: str, columns: Sequence[str], spread_by):
-        return rows.select(
-            *keys,
-            F.col(at).alias("_at"),
-            F.lit(is_spine).alias("_is_spine"),
-            F.hash(*spread_by).alias("_spread"),
-            F.struct(*dict.fromkeys(columns)).alias(slot),
-        )
-
-    versions = [
-        entries(h.versions.dropna(subset=list(keys)), h.recency[0], False, slot, [*h.recency, *h.features], h.recency)
-        for slot, h in slots.items()
-    ]
     outline = spine if outline is None else outline
-    spread_by = [name for name, kind in spine.dtypes if name in outline.columns and "map<" not in kind]
     others = [name for name in spine.columns if name not in (*keys, time)]
 
-    slicing = Slicing.plan(
-        stack([entries(outline, time, True, "_row", [], spread_by), *versions]), keys, ["_at", "_is_spine", "_spread"]
-    )
-    timeline = stack([entries(spine, time, True, "_row", others, spread_by), *versions])
-    matched = running_max(timeline, slicing, {slot: slot for slot in slots}).where("_is_spine")
+    def entries(rows: DataFrame, at: str, is_spine: bool, tie_order: Column, **content: Sequence[str]) -> DataFrame:
+        position = zip(_ORDER, (F.col(at), F.lit(is_spine), tie_order))
+        packed = [F.struct(*dict.fromkeys(columns)).alias(slot) for slot, columns in content.items()]
+        return rows.select(*keys, *(value.alias(name) for name, value in position), *packed)
+
+    def version_entries(slot: str) -> DataFrame:
+        history = slots[slot]
+        keyed = history.versions.dropna(subset=list(keys))
+        recency = history.recency
+        return entries(keyed, recency[0], False, F.hash(*recency), **{slot: [*recency, *history.features]})
+
+    versions = stack(map(version_entries, slots))
+    tie_order = spread(spine, outline)
+    slicing = Slicing.plan(stack([entries(outline, time, True, tie_order), versions]), keys, _ORDER)
+    timeline = stack([entries(spine, time, True, tie_order, _row=others), versions])
+    matched = running_max(timeline, slicing, {slot: slot for slot in slots}, contributors=versions).where("_is_spine")
 
     own = {name: F.col("_row")[name] for name in others} | {name: F.col(name) for name in keys} | {time: F.col("_at")}
     columns = [own[name].alias(name) for name in spine.columns]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from riskloom.operators.lookup import lookup
 
 MIN_SLICE_ROWS_SETTING = "spark.riskloom.minSliceRows"
-MIN_SLICE_ROWS = 20_000
+MIN_SLICE_ROWS = 100_000
 LARGE_SLICE_ROWS = 2_000_000
 MAX_SLICES = 200_000
 _PROBES_PER_SLICE = 32
@@ -43,7 +43,7 @@ class Slicing:
         spark = rows.sparkSession
         total = rows.count()
         smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
-        wanted = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), total // LARGE_SLICE_ROWS)
+        wanted = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), total // LARGE_SLICE_ROWS)
         tasks = min(wanted, total // smallest, MAX_SLICES)
         if tasks <= 1:
             return cls(keys, order, None, 1)
@@ -81,21 +81,38 @@ class Slicing:
         return rows.drop("_cuts", "_position")
 
 
-def running_max(rows: DataFrame, slicing: Slicing, values: Mapping[str, str], inclusive: bool = True) -> DataFrame:
-    """For each ``name: column``, add the column's greatest value so far in the key's order."""
-    return _running(rows, slicing, values, inclusive, F.max, F.greatest)
+def spread(rows: DataFrame, outline: DataFrame) -> Column:
+    """A hash that puts rows of one instant in some order, so that cuts can fall between them.
+
+    It uses the columns that both frames have, so that cuts planned on the outline fit the rows.
+    """
+    return F.hash(*(name for name, kind in rows.dtypes if name in outline.columns and "map<" not in kind))
+
+
+def running_max(
+    rows: DataFrame,
+    slicing: Slicing,
+    values: Mapping[str, str],
+    inclusive: bool = True,
+    contributors: DataFrame | None = None,
+) -> DataFrame:
+    """For each ``name: column``, add the column's greatest value so far in the key's order.
+
+    If only some rows have values, passing those as ``contributors`` spares the others a second scan.
+    """
+    return _running(rows, rows if contributors is None else contributors, slicing, values, inclusive, F.max, F.greatest)
 
 
 def running_sum(rows: DataFrame, slicing: Slicing, values: Mapping[str, str], inclusive: bool = True) -> DataFrame:
     """For each ``name: column``, add the column's sum so far in the key's order."""
-    return _running(rows, slicing, values, inclusive, F.sum, _add_skipping_nulls)
+    return _running(rows, rows, slicing, values, inclusive, F.sum, _add_skipping_nulls)
 
 
 def _add_skipping_nulls(left: Column, right: Column) -> Column:
     return F.coalesce(left + right, left, right)
 
 
-def _running(rows, slicing, values, inclusive, aggregate, combine) -> DataFrame:
+def _running(rows, contributors, slicing, values, inclusive, aggregate, combine) -> DataFrame:
     keys = slicing.keys
 
     def so_far(*partition: str) -> dict[str, Column]:
@@ -109,7 +126,7 @@ def _running(rows, slicing, values, inclusive, aggregate, combine) -> DataFrame:
     earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     # One row per slice of a hot key, so this is as bounded as the cuts are.
     carried = (
-        slicing.numbered(slicing.hot(rows))
+        slicing.numbered(slicing.hot(contributors))
         .groupBy(*keys, "_slice")
         .agg(*(aggregate(column).alias(name) for name, column in values.items()))
         .select(*keys, "_slice", *(aggregate(name).over(earlier_slices).alias(f"_carried{name}") for name in values))

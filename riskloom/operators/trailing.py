@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import or_zero
 from riskloom.functions.times import MICROSECOND, to_micros
-from riskloom.operators.timeline import Slicing, running_sum
+from riskloom.operators.timeline import Slicing, running_sum, spread
 
 
 class Trailing(NamedTuple):
@@ -67,11 +67,11 @@ def with_trailing(
         raise ValueError(f"unknown aggregate function {aggregate.function!r}")
 
     results = [result(aggregate).alias(aggregate.name) for aggregate in aggregates]
+    outline = rows if outline is None else outline
 
     def events(frame: DataFrame) -> DataFrame:
-        return _events(frame, keys, time, totals, include_now)
+        return _events(frame, keys, time, totals, include_now, spread(rows, outline))
 
-    outline = rows if outline is None else outline.select(*rows.columns)
     slicing = Slicing.plan(events(outline), keys, ["_at", "_step", "_spread"])
     if slicing.cuts is None:
         return _by_range_frames(rows, keys, time, totals, include_now).select(*rows.columns, *results)
@@ -103,7 +103,7 @@ def _by_range_frames(rows, keys, time, totals, include_now) -> DataFrame:
     )
 
 
-def _events(rows, keys, time, totals, include_now) -> DataFrame:
+def _events(rows, keys, time, totals, include_now, tie_order) -> DataFrame:
     """Rows as events whose running sum is the window's content, so that a timeline can be cut anywhere.
 
     A row enters the totals at its time, leaves each window when that has passed, and reads the
@@ -125,7 +125,7 @@ def _events(rows, keys, time, totals, include_now) -> DataFrame:
         *keys,
         (to_micros(F.col(time)) + delay).alias("_at"),
         step,
-        F.hash(*(name for name, kind in rows.dtypes if "map<" not in kind)).alias("_spread"),
+        tie_order.alias("_spread"),
         F.when(step == read, F.struct(*rows.columns)).alias("_row"),
         *(change(total).alias(name) for total, name in totals.items()),
     )

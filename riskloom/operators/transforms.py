@@ -59,7 +59,8 @@ class RecordTransform(Transform):
     """A transform whose ``function`` maps one dict to another. Missing values arrive as ``None``."""
 
     def _compute(self, rows: DataFrame) -> DataFrame:
-        function, names = self.function, list(self.outputs)
+        function = self.function
+        names = list(self.outputs)
 
         def evaluate(inputs: pa.StructArray) -> list[pa.Array]:
             results = [function(record) for record in inputs.to_pylist()]
@@ -79,7 +80,8 @@ class FrameTransform(Transform):
     """
 
     def _compute(self, rows: DataFrame) -> DataFrame:
-        function, names = self.function, list(self.outputs)
+        function = self.function
+        names = list(self.outputs)
 
         def evaluate(inputs: pa.StructArray) -> list[pa.Array]:
             batch = pa.RecordBatch.from_struct_array(inputs).to_pandas()

@@ -28,7 +28,8 @@ Aggregates = Mapping[str, Column]
 
 def lifetime_aggregates() -> Aggregates:
     """Totals and rates over all of a customer's claims."""
-    requested, claims = F.col("claim_amount_requested"), F.count("*")
+    requested = F.col("claim_amount_requested")
+    claims = F.count("*")
     settlement = rounded_quotient(F.sum("days_to_settlement"), F.count("days_to_settlement"))
     return {
         "total_claims_lifetime": claims,

@@ -71,7 +71,8 @@ PRIORITIES = Bands(((">=", 50, "urgent"), (">=", 30, "high"), (">=", 10, "normal
 
 
 def _assessed(claims: DataFrame, aggregates: DataFrame) -> DataFrame:
-    return lookup(claims.select(*ASSESSED_COLUMNS), aggregates.select("customer_id", *HISTORY_FEATURES), ["customer_id"])
+    features = aggregates.select("customer_id", *HISTORY_FEATURES)
+    return lookup(claims.select(*ASSESSED_COLUMNS), features, ["customer_id"])
 
 
 def claims_batch_assessment(
@@ -107,7 +108,7 @@ def claim_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     requested = clamp(F.col("claim_amount_requested"), 100, 500000)
     approved = requested * clamp(F.col("approval_ratio"), 0, 1)
     amounts = {"requested": requested, "approved": approved, "paid": approved * F.col("paid_ratio")}
-    in_cents = [F.bround(amount, 2).cast("decimal(15,2)").alias(f"settlement_{name}") for name, amount in amounts.items()]
+    in_cents = [F.bround(amounts[name], 2).cast("decimal(15,2)").alias(f"settlement_{name}") for name in amounts]
     return CLAIMS.current(spark, data_dir).where("approval_ratio IS NOT NULL").select("claim_id", *in_cents)
 
 
@@ -117,7 +118,8 @@ def claims_fraud_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     The customer's claims and bureau score and the provider's record are taken as of the filing time.
     Whether the claim was referred to investigators is not used, so the score can be checked against it.
     """
-    raw, filed = CLAIMS.read(spark, data_dir), "event_timestamp"
+    raw = CLAIMS.read(spark, data_dir)
+    filed = "event_timestamp"
     own = ["claim_id", "customer_id", "provider_id", filed]
     details = "claim_amount_requested fraud_score suspicious_indicators_count attorney_represented injury_flag".split()
     earlier = [
@@ -125,7 +127,9 @@ def claims_fraud_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
         Trailing("prior_claims_1y", "count", YEAR),
         Trailing("prior_mean_amount", "avg", None, "claim_amount_requested"),
     ]
-    risk = History(RISK.read(spark, data_dir), ["fraud_risk_score"], renamed={"fraud_risk_score": "customer_fraud_risk"})
+    risk = History(
+        RISK.read(spark, data_dir), ["fraud_risk_score"], renamed={"fraud_risk_score": "customer_fraud_risk"}
+    )
     providers = History(
         PROVIDERS.read(spark, data_dir),
         ["fraud_risk_score", "siu_investigation_count", "suspended_flag"],

@@ -110,7 +110,8 @@ def claims_aggregations_refresh(
     cutoffs: Sequence[datetime] = (datetime(2025, 6, 1), datetime(2025, 6, 16)),
 ) -> DataFrame:
     """Refresh the stored totals up to each cutoff and then with all rows; return every run's changes."""
-    totals, history = ClaimTotals(spark, output_folder(spark, "claim-totals", output)), CLAIMS.read(spark, data_dir)
+    totals = ClaimTotals(spark, output_folder(spark, "claim-totals", output))
+    history = CLAIMS.read(spark, data_dir)
     for until in (*cutoffs, None):
         totals.refresh(history, until)
     return totals.changes.read()
@@ -123,7 +124,8 @@ def features_as_known(history: DataFrame, dates: Sequence[datetime]) -> DataFram
     it first showed, and that version is repeated for the dates that it stays the newest.
     """
     dates = sorted(set(map(naive_utc, dates)))
-    known_at, filed = F.greatest("event_timestamp", "created_at"), F.col("version.event_timestamp")
+    known_at = F.greatest("event_timestamp", "created_at")
+    filed = F.col("version.event_timestamp")
     shown_from = sum((known_at > instant(date)).cast("int") for date in dates)
     version = F.struct(*RECENCY, "customer_id", "claim_amount_requested")
     by_date = [F.max(F.when(F.col("shown_from") == index, version)).alias(f"v{index}") for index in range(len(dates))]

@@ -27,6 +27,9 @@ MEAN_TOLERANCE = 1.2
 TRANSFORM_P95_MS = 15
 TRANSFORM_STDEV_MS = 2
 
+# The p99 target that is assumed for a service that states none.
+DEFAULT_TARGET_P99_MS = 300
+
 
 def with_sample(logs: DataFrame) -> DataFrame:
     """Add ``sample``: the latency if it counts for the statistics, otherwise null."""
@@ -69,6 +72,11 @@ def per_mean_ms(amount: Column | int) -> Column:
     return F.when(F.col("mean_ms") > 0, amount / F.col("mean_ms")).otherwise(0.0)
 
 
+def p99_target() -> Column:
+    """A service's own p99 target, or the default one."""
+    return F.coalesce("target_p99_ms", F.lit(DEFAULT_TARGET_P99_MS))
+
+
 def latency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each service's sample count, mean, median, extremes and standard deviation."""
     middle = {"lower": lower_middle_rank, "upper": percentile_rank(50)}
@@ -79,7 +87,8 @@ def latency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_test_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Success rate and exact percentiles for every combination of service, batch size and concurrency."""
-    groups, ranks = ["feature_service", "batch_size", "concurrency"], percentiles(50, 90, 95, 99)
+    groups = ["feature_service", "batch_size", "concurrency"]
+    ranks = percentiles(50, 90, 95, 99)
     is_valid = 100 * F.col("successes") > VALID_SUCCESS_PERCENT * F.col("requests")
     return (
         statistics(logged_requests(spark, data_dir, *groups), groups, ranks)
@@ -94,7 +103,8 @@ def latency_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     scopes = samples.selectExpr(
         "stack(2, 'service', feature_service, 'total', NULL) AS (scope, feature_service)", "success", "sample"
     )
-    groups, ranks = ["scope", "feature_service"], percentiles(95, 99)
+    groups = ["scope", "feature_service"]
+    ranks = percentiles(95, 99)
     grade = REQUEST_GRADES.of(F.col("p95_ms")).alias("grade")
     return statistics(scopes, groups, ranks).select(*groups, "samples", "mean_ms", *ranks, grade)
 
@@ -142,7 +152,8 @@ def throughput_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sla_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every defined service against its targets. A verdict is null without a target or without samples."""
-    measured = statistics(logged_requests(spark, data_dir), ["feature_service"], percentiles(95, 99))
+    samples = logged_requests(spark, data_dir).dropna(subset=["feature_service", "sample"])
+    measured = statistics(samples, ["feature_service"], percentiles(95, 99))
     has_transform = F.col("transform_count") > 0
     return (
         SERVICES.read(spark, data_dir)
@@ -162,12 +173,32 @@ def sla_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def concurrency_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each defined service, the least concurrency at which its p99 breaks the target, and the safe level below."""
+    groups = ["feature_service", "concurrency"]
+    level = F.col("concurrency")
+    samples = logged_requests(spark, data_dir, "concurrency").dropna(subset=[*groups, "sample"])
+    breaking = F.min(F.when(F.col("p99_ms") > p99_target(), level)).over(Window.partitionBy("feature_service"))
+    is_safe = F.col("breaks_at").isNull() | (level < F.col("breaks_at"))
+    return (
+        order_statistics(samples, groups, "sample", percentiles(99))
+        .join(SERVICES.read(spark, data_dir), "feature_service")
+        .withColumn("breaks_at", breaking)
+        .groupBy("feature_service", p99_target().alias("target_p99_ms"), "breaks_at")
+        .agg(
+            F.max(F.when(is_safe, level)).alias("safe_concurrency"),
+            F.max_by("p99_ms", F.when(is_safe, level)).alias("safe_p99_ms"),
+        )
+    )
+
+
 def latency_benchmark_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save success, latency and throughput as JSON, one record per service with its results by batch size.
 
     Returns the saved report, flattened to one row per service and batch size.
     """
-    groups, ranks = ["feature_service", "batch_size"], percentiles(50, 95, 99)
+    groups = ["feature_service", "batch_size"]
+    ranks = percentiles(50, 95, 99)
     result = F.struct(
         "batch_size",
         F.col("requests").alias("total_requests"),
@@ -208,6 +239,7 @@ JOBS = (
     latency_pivot,
     throughput_efficiency,
     sla_compliance,
+    concurrency_limits,
     latency_benchmark_report,
     approx_latency_percentiles,
 )

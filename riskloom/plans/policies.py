@@ -1,16 +1,22 @@
 """Policy premiums, and how they compare with the claims paid."""
 
+import math
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.numbers import or_zero, rounded_quotient
+from riskloom.functions import rating
+from riskloom.functions.bands import Bands
+from riskloom.functions.numbers import clamp, or_zero, rounded_quotient
 from riskloom.functions.tiers import UNDERWRITING_TIERS
 from riskloom.functions.times import YEAR, in_last, parse_date
 from riskloom.operators.lookup import lookup
 from riskloom.plans.catalog import BUSINESS_DATE
-from riskloom.sources.tables import CLAIMS, POLICIES, RISK
+from riskloom.sources.tables import CLAIMS, CREDIT, POLICIES, RISK
+
+# The no-claims bonus, and the surcharges for a policy's recent claims.
+CLAIMS_FACTORS = Bands((("==", 0, 0.95), ("==", 1, 1.05), ("==", 2, 1.2)), 1.4)
 
 
 def with_terms(policies: DataFrame) -> DataFrame:
@@ -32,6 +38,34 @@ def policy_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return terms.select("policy_id", "premium_monthly", "premium_annual", "product_code", "start_date")
 
 
+def policy_premium_adjustments(spark: SparkSession, data_dir: str, as_of: datetime = BUSINESS_DATE) -> DataFrame:
+    """Each policy's renewal premium after its discounts, its holder's credit and its claims of three years.
+
+    Denied claims do not count, and a missing discount or credit score adjusts nothing.
+    """
+    claims = (
+        CLAIMS.current(spark, data_dir)
+        .where(in_last(F.col("event_timestamp"), 3 * YEAR, as_of) & ~F.col("claim_status").eqNullSafe("Denied"))
+        .groupBy("policy_id")
+        .count()
+    )
+    scores = CREDIT.current(spark, data_dir).select("customer_id", "credit_score")
+    factors = {
+        "discount_factor": 1 - clamp(or_zero("total_discount_pct"), 0, 100) / 100,
+        "credit_factor": rating.CREDIT_FACTORS.of(rating.or_default(F.col("credit_score"), "credit_score")),
+        "claims_factor": CLAIMS_FACTORS.of(or_zero("count")),
+    }
+    renewal = math.prod(map(F.col, factors), start=F.col("premium_annual"))
+    return (
+        with_terms(POLICIES.current(spark, data_dir))
+        .join(claims, "policy_id", "left")
+        .transform(lookup, scores, ["customer_id"])
+        .withColumns({name: factor.cast("decimal(5,4)") for name, factor in factors.items()})
+        .select("policy_id", "customer_id", "premium_annual", *factors)
+        .withColumn("renewal_premium", F.bround(renewal, 2).cast("decimal(18,2)"))
+    )
+
+
 def loss_ratio_by_tier(spark: SparkSession, data_dir: str, as_of: datetime = BUSINESS_DATE) -> DataFrame:
     """Last year's paid claims against annual premium, by policy type and the holder's underwriting tier.
 
@@ -60,4 +94,4 @@ def loss_ratio_by_tier(spark: SparkSession, data_dir: str, as_of: datetime = BUS
     )
 
 
-JOBS = (policy_terms, loss_ratio_by_tier)
+JOBS = (policy_terms, policy_premium_adjustments, loss_ratio_by_tier)

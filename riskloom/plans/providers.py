@@ -1,13 +1,15 @@
-"""What the claims say about providers: their volume, their billing and the networks around them."""
+"""What the claims say about providers: their volume, their billing and their referral network."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import datetime
+
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.numbers import or_zero, unrounded_mean
-from riskloom.functions.times import month_start
-from riskloom.operators.graphs import connected_components, page_rank
+from riskloom.functions.numbers import unrounded_mean
+from riskloom.functions.times import instant, month_start, within
+from riskloom.operators.graphs import page_rank
 from riskloom.operators.lookup import lookup
-from riskloom.plans.claim_features import FRAUD_SCORE_THRESHOLD
+from riskloom.plans.catalog import BUSINESS_DATE
 from riskloom.session import cut_lineage, output_folder, write_dataset
 from riskloom.sources.tables import CLAIMS, PROVIDERS
 
@@ -15,14 +17,14 @@ from riskloom.sources.tables import CLAIMS, PROVIDERS
 _SKETCH_PRECISION = 14
 
 
-def _by_provider_and_month(spark: SparkSession, data_dir: str):
-    claims = CLAIMS.current(spark, data_dir).where("provider_id IS NOT NULL")
-    return claims.groupBy("provider_id", month_start(F.col("event_timestamp")).alias("month_start"))
+def _by_provider_and_month(claims: DataFrame) -> GroupedData:
+    month = month_start(F.col("event_timestamp")).alias("month_start")
+    return claims.where("provider_id IS NOT NULL").groupBy("provider_id", month)
 
 
-def provider_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each provider's claims, distinct patients and mean claim per calendar month."""
-    return _by_provider_and_month(spark, data_dir).agg(
+def monthly_activity(claims: DataFrame) -> DataFrame:
+    """Claims, distinct patients and the mean claim per provider and calendar month."""
+    return _by_provider_and_month(claims).agg(
         F.count("*").alias("claims_volume_monthly"),
         F.count_distinct("customer_id").alias("unique_patients_monthly"),
         unrounded_mean("claim_amount_requested").alias("avg_claim_amount"),
@@ -43,24 +45,14 @@ def patients_from_summaries(summaries: DataFrame, months: int = 12) -> DataFrame
     )
 
 
-def approx_provider_patients(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store a HyperLogLog sketch of each provider's patients per month; estimate months and trailing years."""
-    summaries = _by_provider_and_month(spark, data_dir).agg(
-        F.count("*").alias("claims_volume_monthly"), F.hll_sketch_agg("customer_id", _SKETCH_PRECISION).alias("patients")
-    )
-    return patients_from_summaries(write_dataset(summaries, output_folder(spark, "providers", output), "patient_sketches"))
-
-
-def provider_billing_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each provider billed, over what its mix of claim types costs on average across all providers."""
+def billing_against_norms(claims: DataFrame) -> DataFrame:
+    """Each provider's positive requests, summed, against the sum of the mean requests for their claim types."""
     billing = (
-        CLAIMS.current(spark, data_dir)
-        .where("provider_id IS NOT NULL AND claim_amount_requested > 0")
+        claims.where("provider_id IS NOT NULL AND claim_amount_requested > 0")
         .groupBy("provider_id", "claim_type")
         .agg(F.count("*").alias("claims"), F.sum("claim_amount_requested").alias("billed"))
     )
     norms = billing.groupBy("claim_type").agg((F.sum("billed").cast("double") / F.sum("claims")).alias("norm"))
-    directory = PROVIDERS.current(spark, data_dir).select("provider_id", "network_status", "suspended_flag")
     return (
         lookup(billing, norms, ["claim_type"], match_nulls=True)
         .groupBy("provider_id")
@@ -70,78 +62,94 @@ def provider_billing_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum(F.col("claims") * F.col("norm")).alias("expected_amount"),
         )
         .withColumn("billing_anomaly_score", F.col("billed_amount") / F.col("expected_amount"))
-        .join(directory, "provider_id", "left")
     )
 
 
-def referral_network(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The listed providers as ``node``, and the referrals between two of them as ``source, target, weight``."""
-    nodes = PROVIDERS.read(spark, data_dir).selectExpr("provider_id AS node").distinct()
-    edges = (
-        CLAIMS.current(spark, data_dir)
-        .where("referring_provider_id <> provider_id")
-        .groupBy(F.col("referring_provider_id").alias("source"), F.col("provider_id").alias("target"))
-        .agg(F.count("*").alias("weight"))
+class ReferralNetwork:
+    """The providers in a directory, and the claims that one of them referred to another."""
+
+    def __init__(self, claims: DataFrame, directory: DataFrame):
+        self.nodes = directory.selectExpr("provider_id AS node").distinct()
+        self.edges = (
+            claims.where("referring_provider_id <> provider_id")
+            .groupBy(F.col("referring_provider_id").alias("source"), F.col("provider_id").alias("target"))
+            .agg(F.count("*").alias("weight"))
+            .transform(lookup, self.nodes.toDF("source"), ["source"], "inner")
+            .transform(lookup, self.nodes.toDF("target"), ["target"], "inner")
+        )
+
+    def counts(self) -> DataFrame:
+        """Every provider's referrals in and out, and its distinct partners in either direction."""
+        ends = self.edges.selectExpr(
+            "stack(2, target, source, weight, 0L, source, target, 0L, weight) AS (provider_id, partner, received, sent)"
+        )
+        counts = ends.groupBy("provider_id").agg(
+            F.sum("received").alias("referral_count_to"),
+            F.sum("sent").alias("referral_count_from"),
+            F.count_distinct("partner").alias("referral_partners"),
+        )
+        return self.nodes.toDF("provider_id").join(counts, "provider_id", "left").fillna(0)
+
+    def centrality(self) -> DataFrame:
+        """Every provider's PageRank, and that rank as a share of the greatest."""
+        return page_rank(self.nodes, self.edges).toDF("provider_id", "page_rank", "network_centrality_score")
+
+
+def provider_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each provider's claims, distinct patients and mean claim per calendar month."""
+    return monthly_activity(CLAIMS.current(spark, data_dir))
+
+
+def approx_provider_patients(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store a HyperLogLog sketch of each provider's patients per month; estimate months and trailing years."""
+    summaries = _by_provider_and_month(CLAIMS.current(spark, data_dir)).agg(
+        F.count("*").alias("claims_volume_monthly"),
+        F.hll_sketch_agg("customer_id", _SKETCH_PRECISION).alias("patients"),
     )
-    for end in ("source", "target"):
-        edges = lookup(edges, nodes.toDF(end), [end], "inner")
-    return nodes, edges
+    stored = write_dataset(summaries, output_folder(spark, "providers", output), "patient_sketches")
+    return patients_from_summaries(stored)
+
+
+def provider_billing_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each provider billed, over what its mix of claim types costs on average across all providers."""
+    directory = PROVIDERS.current(spark, data_dir).select("provider_id", "network_status", "suspended_flag")
+    return billing_against_norms(CLAIMS.current(spark, data_dir)).join(directory, "provider_id", "left")
 
 
 def provider_referrals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The referrals that each listed provider receives and sends, and its distinct partners."""
-    nodes, edges = referral_network(spark, data_dir)
-    ends = edges.selectExpr(
-        "stack(2, target, source, weight, 0L, source, target, 0L, weight) AS (provider_id, partner, received, sent)"
-    )
-    counts = ends.groupBy("provider_id").agg(
-        F.sum("received").alias("referral_count_to"),
-        F.sum("sent").alias("referral_count_from"),
-        F.count_distinct("partner").alias("referral_partners"),
-    )
-    return nodes.toDF("provider_id").join(counts, "provider_id", "left").fillna(0)
+    return ReferralNetwork(CLAIMS.current(spark, data_dir), PROVIDERS.read(spark, data_dir)).counts()
 
 
 def provider_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listed provider's PageRank in the referral network, and that rank as a share of the greatest."""
-    return page_rank(*referral_network(spark, data_dir)).toDF("provider_id", "page_rank", "network_centrality_score")
+    """How central each listed provider is in the referral network, from 0 to 1, by PageRank."""
+    return ReferralNetwork(CLAIMS.current(spark, data_dir), PROVIDERS.read(spark, data_dir)).centrality()
 
 
-def suspicious_claim_rings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group customers and providers that suspicious claims connect into rings; one row per customer.
+def provider_features_build(
+    spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = BUSINESS_DATE
+) -> DataFrame:
+    """Write the provider feature table: the directory with the features that claims up to ``as_of`` give it.
 
-    A claim is suspicious if its fraud score is high or it was referred to investigators. A ring is
-    named after its least customer. Each customer is first folded into one of their providers, so
-    the iteration runs on the far smaller graph of providers.
+    Volume, patients and the mean claim are those of the last whole calendar month.
     """
-    suspicious = (F.col("fraud_score") >= FRAUD_SCORE_THRESHOLD) | F.col("siu_referral")
-    links = cut_lineage(
-        CLAIMS.current(spark, data_dir)
-        .where(suspicious & F.col("provider_id").isNotNull())
-        .groupBy("customer_id", "provider_id")
-        .agg(F.count("*").alias("claims"), F.sum("claim_amount_requested").alias("amount")),
-        "suspicious_links",
-    )
-    anchors = links.groupBy("customer_id").agg(F.min("provider_id").alias("provider_id"))
-    shared_customers = lookup(links, anchors.toDF("customer_id", "target"), ["customer_id"], "inner")
-    components = connected_components(shared_customers.selectExpr("provider_id AS source", "target").distinct())
-
-    def with_ring(rows: DataFrame) -> DataFrame:
-        placed = lookup(rows, components.toDF("provider_id", "ring"), ["provider_id"])
-        return placed.withColumn("ring", F.coalesce("ring", "provider_id"))
-
-    rings = (
-        with_ring(links)
-        .groupBy("ring")
-        .agg(
-            F.min("customer_id").alias("ring_id"),
-            F.count_distinct("customer_id").alias("ring_customers"),
-            F.count_distinct("provider_id").alias("ring_providers"),
-            F.sum("claims").alias("ring_claims"),
-            or_zero(F.sum("amount")).cast("decimal(25,2)").alias("ring_amount"),
-        )
+    used = "provider_id referring_provider_id customer_id claim_type claim_amount_requested event_timestamp".split()
+    filed = CLAIMS.current(spark, data_dir).where(within(F.col("event_timestamp"), end=as_of))
+    claims = cut_lineage(filed.select(*used), "claims")
+    directory = PROVIDERS.current(spark, data_dir)
+    network = ReferralNetwork(claims, directory)
+    last_month = F.add_months(month_start(instant(as_of)), -1)
+    derived = (
+        monthly_activity(claims).where(F.col("month_start") == last_month).drop("month_start"),
+        billing_against_norms(claims).select("provider_id", "billing_anomaly_score"),
+        network.counts(),
+        network.centrality().drop("page_rank"),
     )
-    return lookup(with_ring(anchors), rings, ["ring"]).drop("provider_id", "ring")
+    table = directory.drop("row_id")
+    for features in derived:
+        table = table.join(features, "provider_id", "left")
+    table = table.fillna(0, ["claims_volume_monthly", "unique_patients_monthly"])
+    return write_dataset(table, output_folder(spark, "providers", output), "provider_features")
 
 
 JOBS = (
@@ -150,5 +158,5 @@ JOBS = (
     provider_billing_anomaly,
     provider_referrals,
     provider_centrality,
-    suspicious_claim_rings,
+    provider_features_build,
 )

@@ -91,7 +91,8 @@ def reference_integrity_audit(
     children = {child for child, _, _ in links}
 
     def key_values(table: Table) -> DataFrame:
-        keys, rows = sorted(keys_of[table]), table.read(spark, data_dir)
+        keys = sorted(keys_of[table])
+        rows = table.read(spark, data_dir)
         rows = table.without_copies(rows, *keys) if table in children else rows
         return rows.unpivot([], keys, "key", "value").withColumn("table", F.lit(table.name))
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import round_binary
@@ -16,8 +16,10 @@ COMPARABLE_SUCCESS_PERCENT = 80
 SUFFICIENT_GAIN = 0.7
 
 # The transform-only service has no twin; its retrieval is rated at 3 of the baseline's nominal 40 features.
-ISOLATED_SERVICE, ISOLATED_FEATURES = "premium_only", 3
-BASELINE_SERVICE, BASELINE_FEATURES = "customer_baseline", 40
+ISOLATED_SERVICE = "premium_only"
+ISOLATED_FEATURES = 3
+BASELINE_SERVICE = "customer_baseline"
+BASELINE_FEATURES = 40
 
 
 def measured_services(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,32 +48,33 @@ def transform_overhead(spark: SparkSession, data_dir: str) -> DataFrame:
     under_test = F.col("use_case") == "latency_testing"
     services = measured_services(spark, data_dir)
 
-    def side(in_test_pair, isolated: str, *columns) -> DataFrame:
-        """Services keyed by the pairs they belong to: their feature count, or null for the isolated pair."""
-        tested = services.where(under_test & in_test_pair).select("feature_count", *columns)
-        named = services.where(F.col("feature_service") == isolated).select(F.lit(None).cast("int"), *columns)
-        return tested.union(named)
+    def side(role: Column, isolated: str) -> DataFrame:
+        """The services in one role, keyed by their feature count or as members of the isolated pair."""
+        by_size = F.when(under_test & role, F.col("feature_count").cast("string"))
+        pairings = F.array_compact(F.array(by_size, F.when(F.col("feature_service") == isolated, "isolated")))
+        return services.select(F.explode(pairings).alias("pairing"), "feature_service", "mean_ms")
 
-    with_transform = side(F.col("transform_count") > 0, ISOLATED_SERVICE, "feature_service", "mean_ms")
-    twins = side(F.col("transform_count") == 0, BASELINE_SERVICE, "feature_service", "mean_ms")
-    twins = twins.toDF("twin_count", "twin_service", "twin_ms")
+    twins = side(F.col("transform_count") == 0, BASELINE_SERVICE).toDF("pairing", "twin_service", "twin_ms")
     scaled = F.col("twin_ms") / BASELINE_FEATURES * ISOLATED_FEATURES
+    retrieval = F.when(F.col("pairing") == "isolated", scaled).otherwise(F.col("twin_ms"))
     return (
-        with_transform.join(twins, F.col("feature_count").eqNullSafe(F.col("twin_count")))
-        .withColumn("retrieval_ms", F.when(F.col("feature_count").isNull(), scaled).otherwise(F.col("twin_ms")))
-        .selectExpr("feature_service", "twin_service", "mean_ms", "retrieval_ms", "mean_ms - retrieval_ms AS overhead_ms")
+        side(F.col("transform_count") > 0, ISOLATED_SERVICE)
+        .join(twins, "pairing")
+        .select("feature_service", "twin_service", "mean_ms", retrieval.alias("retrieval_ms"))
+        .withColumn("overhead_ms", F.col("mean_ms") - F.col("retrieval_ms"))
         .withColumn("grade", TRANSFORM_GRADES.of(F.col("overhead_ms")))
     )
 
 
 def ab_comparison(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Compare each rewritten service with the one it replaces, judge the gain, and save the result as JSON."""
+    """Compare each rewritten service with the one it replaces, rate the gain, and save the result as JSON."""
     reliable = (
         statistics(logged_requests(spark, data_dir), ["feature_service"])
         .where(100 * F.col("successes") > COMPARABLE_SUCCESS_PERCENT * F.col("requests"))
         .select("feature_service", "mean_ms")
     )
-    gain, expected = F.col("old_ms") - F.col("new_ms"), F.col("expected_gain_ms")
+    gain = F.col("old_ms") - F.col("new_ms")
+    expected = F.col("expected_gain_ms")
     pairs = (
         SERVICES.read(spark, data_dir)
         .where("replaces_service IS NOT NULL")
@@ -88,7 +91,7 @@ def ab_comparison(spark: SparkSession, data_dir: str, output: str | None = None)
         )
     )
     overall = pairs.agg(
-        F.struct(F.sum("improvement_ms").alias("total_improvement_ms"), F.avg("improvement_pct").alias("avg_improvement_pct"))
+        F.expr("struct(sum(improvement_ms) AS total_improvement_ms, avg(improvement_pct) AS avg_improvement_pct)")
     )
     report = pairs.withColumn("overall", overall.scalar()).select(*pairs.columns, "overall.*")
     return write_report(report, output_folder(spark, "reports", output), "ab_comparison")

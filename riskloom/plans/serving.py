@@ -17,7 +17,9 @@ from riskloom.sources.tables import CLAIMS, CREDIT, LABS, POLICIES, PROFILES, QU
 
 # What an underwriter's screen shows from each customer view.
 UNDERWRITING_SCREEN = (
-    *feature_names(VIEW_NAMES[PROFILES], "age gender state region_risk_zone customer_tenure_months loyalty_tier".split()),
+    *feature_names(
+        VIEW_NAMES[PROFILES], "age gender state region_risk_zone customer_tenure_months loyalty_tier".split()
+    ),
     *feature_names(VIEW_NAMES[CREDIT], "credit_score credit_score_tier insurance_score bankruptcy_flag".split()),
     *feature_names(
         VIEW_NAMES[RISK], "overall_risk_score claims_risk_score num_claims_3y risk_segment underwriting_tier".split()
@@ -91,7 +93,8 @@ def dispatch(requests: DataFrame, services: DataFrame, customers: DataFrame) ->
 
 def feature_service_dispatch(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Serve each quote by the service it names. Those for unknown services are set aside in ``output``."""
-    requests, services = QUOTES.read(spark, data_dir), SERVICES.read(spark, data_dir)
+    requests = QUOTES.read(spark, data_dir)
+    services = SERVICES.read(spark, data_dir)
     unserved = requests.join(services, "feature_service", "left_anti")
     write_dataset(unserved, output_folder(spark, "dispatch", output), "unserved_requests")
     return dispatch(requests, services, customer_consolidated(spark, data_dir))
@@ -129,7 +132,9 @@ def batched_lookup_responses(
     """
     calls = REQUEST_LOGS.without_copies(REQUEST_LOGS.read(spark, data_dir), "entity_keys")
     keys = calls.select(
-        "log_id", F.array_size("entity_keys").alias("size"), F.posexplode_outer("entity_keys").alias("at", "customer_id")
+        "log_id",
+        F.array_size("entity_keys").alias("size"),
+        F.posexplode_outer("entity_keys").alias("at", "customer_id"),
     )
     answers = open_store(spark, data_dir, snapshots).latest(keys, customer_features(group), found="found")
     features = [name.partition(":")[2] for name in customer_features(group)]

@@ -35,7 +35,8 @@ def approx_hot_entities(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr(f"approx_top_k_accumulate(key, {_TRACKED_KEYS})").alias("sketch"), F.count("*").alias("lookups")
     )
     merged = partial.groupBy(F.lit("all")).agg(
-        F.expr(f"approx_top_k_combine(sketch, {_TRACKED_KEYS})").alias("sketch"), F.sum("lookups").alias("total_lookups")
+        F.expr(f"approx_top_k_combine(sketch, {_TRACKED_KEYS})").alias("sketch"),
+        F.sum("lookups").alias("total_lookups"),
     )
     return merged.selectExpr(
         "inline(approx_top_k_estimate(sketch, 200)) AS (entity_key, estimated_lookups)", "total_lookups"

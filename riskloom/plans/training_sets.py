@@ -61,7 +61,8 @@ def transaction_training_set(spark: SparkSession, data_dir: str, output: str | N
 
 def claims_training_set(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each claim and its referral label with its policy, provider and recent lab features and prior claims."""
-    raw, filed = CLAIMS.read(spark, data_dir), "event_timestamp"
+    raw = CLAIMS.read(spark, data_dir)
+    filed = "event_timestamp"
     own = ["claim_id", "customer_id", filed, "siu_referral"]
     histories = {
         "policy_id": History(POLICIES.read(spark, data_dir), ["coverage_amount", "deductible"]),

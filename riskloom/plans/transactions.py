@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.times import DAY, HOUR, MINUTE, whole_units
 from riskloom.operators.timeline import Slicing, running_max
 from riskloom.operators.trailing import Trailing, with_trailing
+from riskloom.session import output_folder, write_dataset
 from riskloom.sources.tables import TRANSACTIONS
 
 SPENDING = (
@@ -51,4 +52,13 @@ def transaction_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_trailing(transactions, ["customer_id"], "event_timestamp", VELOCITY, include_now=False, outline=raw)
 
 
-JOBS = (trailing_aggregates, transaction_recency, transaction_velocity)
+def transaction_features_build(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the transaction feature table: every transaction once, with its recency and velocity added."""
+    output = output_folder(spark, "transactions", output)
+    raw = TRANSACTIONS.read(spark, data_dir)
+    dated = with_recency(TRANSACTIONS.without_copies(raw), outline=raw)
+    features = with_trailing(dated, ["customer_id"], "event_timestamp", VELOCITY, include_now=False, outline=raw)
+    return write_dataset(features, output, "transaction_features")
+
+
+JOBS = (trailing_aggregates, transaction_recency, transaction_velocity, transaction_features_build)

@@ -60,7 +60,8 @@ def underwriting_end_to_end(
     Every stage commits under the run's ``end`` time. Started again with the same ``output`` and
     ``end``, the job skips the stages that had finished.
     """
-    output, run = output_folder(spark, "underwriting", output), f"until-{naive_utc(end):%Y%m%dT%H%M%S.%f}"
+    output = output_folder(spark, "underwriting", output)
+    run = f"until-{naive_utc(end):%Y%m%dT%H%M%S.%f}"
 
     def stored(table: Table) -> CommittedSource:
         return CommittedSource(f"{output}/history/{table.name}", tie_break=table.identity)
@@ -82,7 +83,8 @@ def underwriting_end_to_end(
     requests = store.latest(QUOTES.read(spark, data_dir), features, found="found")
     tier = F.when(F.col("found"), F.coalesce("underwriting_tier", F.lit("unscored"))).otherwise("unknown")
     quotes = CommittedTable(spark, f"{output}/priced_quotes/{run}")
-    quotes.replace(PREMIUM.apply(requests).select("request_id", "customer_id", tier.alias("tier"), *rating.OUTPUTS), run)
+    priced = PREMIUM.apply(requests).select("request_id", "customer_id", tier.alias("tier"), *rating.OUTPUTS)
+    quotes.replace(priced, run)
 
     annual = F.col(rating.ANNUAL).cast("decimal(15,2)")
     return (

@@ -23,6 +23,7 @@ Fold = Callable[[DataFrame], DataFrame]
 
 _SEQUENCE_DIGITS = 12
 _PARTS_PER_MERGE = 8
+_LARGE_PART_BYTES = 1 << 30
 
 
 class CommittedTable:
@@ -34,7 +35,9 @@ class CommittedTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, columns: Columns | None = None, fold: Fold | None = None):
-        self.spark, self.path, self._columns = spark, path, columns
+        self.spark = spark
+        self.path = path
+        self._columns = columns
         self._fold = fold or (lambda rows: rows)
         self._commits = Folder(spark, f"{path}/_commits")
 
@@ -91,16 +94,24 @@ class CommittedTable:
         if not (label and self.has(label)):
             self._commit({**self._manifest(), "columns": self._columns, "notes": {}}, [], rows, None, label, notes)
 
+    def compact(self) -> None:
+        """Fold all upserts into the rows now, so that readers need not until the next one."""
+        self.replace(self.read(), **self.notes())
+
     def _merge_small_parts(self, manifest: dict) -> None:
         """Rewrite every few appends as one, and every few of those as one, to keep the folders few."""
         while True:
-            kept, last = manifest["parts"][:-_PARTS_PER_MERGE], manifest["parts"][-_PARTS_PER_MERGE:]
+            kept = manifest["parts"][:-_PARTS_PER_MERGE]
+            last = manifest["parts"][-_PARTS_PER_MERGE:]
             if len(last) < _PARTS_PER_MERGE or len({part["merges"] for part in last}) > 1:
                 return
+            if any(Folder(self.spark, self.path).size(part["folder"]) > _LARGE_PART_BYTES for part in last):
+                return
             manifest = self._commit(manifest, kept, self._scan(manifest, last), last[0]["merges"] + 1, None, {})
 
     def _commit(self, base: dict, kept: list, rows: DataFrame, merges: int | None, label: str | None, notes) -> dict:
-        sequence, token = base["sequence"] + 1, uuid.uuid4().hex
+        sequence = base["sequence"] + 1
+        token = uuid.uuid4().hex
         columns = base["columns"] or dict(rows.dtypes)
         folder = f"part-{sequence}-{token}"
         conform(self._fold(rows), columns, self.path).write.parquet(f"{self.path}/{folder}")

@@ -12,7 +12,7 @@ def escape_glob(path: str) -> str:
 
 
 class Folder:
-    """A folder of small text files that appear whole or not at all."""
+    """A folder in which small text files appear whole or not at all."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
@@ -24,6 +24,10 @@ class Folder:
         matches = self._system.globStatus(self._hadoop_path(f"{escape_glob(self.path)}/{pattern}"))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._system.getContentSummary(self._hadoop_path(self.path, name)).getLength()
+
     def read(self, name: str) -> str:
         stream = self._system.open(self._hadoop_path(self.path, name))
         try:

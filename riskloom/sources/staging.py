@@ -21,13 +21,15 @@ class StagedLoader:
     """Appends numbered loads to ``<location>/<namespace>/<table>``, each row once and tagged with its load."""
 
     def __init__(self, spark: SparkSession, table: Table, namespace: str, location: str, staging_prefix: str):
-        self.spark, self.table = spark, table
+        self.spark = spark
+        self.table = table
         self.stage = f"{staging_prefix}/{namespace}_{table.name}.parquet"
         self.target = CommittedTable(spark, f"{location}/{namespace}/{table.name}", {**table.columns, "load_no": "int"})
 
     def load(self, rows: DataFrame, load_no: int) -> None:
         """Stage, check and append a load. One that was already appended changes nothing."""
-        label, table = f"load-{load_no}", self.table
+        label = f"load-{load_no}"
+        table = self.table
         if self.target.has(label):
             return
         path = f"{self.stage}/{label}"

@@ -30,7 +30,9 @@ class FeatureStore:
     """
 
     def __init__(self, spark: SparkSession, catalog: Catalog, folder: str | None = None):
-        self.spark, self.catalog, self.folder = spark, catalog, folder
+        self.spark = spark
+        self.catalog = catalog
+        self.folder = folder
 
     def snapshot_table(self, name: str) -> CommittedTable:
         """Where a view's snapshot is stored. Rows appended to it replace older ones of their entity."""
@@ -44,7 +46,10 @@ class FeatureStore:
         """The rows that a view is served from."""
         if self.folder is not None and (stored := self.snapshot_table(name)).exists():
             return stored.read()
-        return self.catalog.view(name).snapshot(self.spark)
+        view = self.catalog.view(name)
+        if isinstance(view, FeatureView):
+            return view.snapshot(self.spark)
+        return view.join(side_by_side(self.spark, lambda part: self.current(part.name), view.parts))
 
     def materialize(self, name: str, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """Replace a view's snapshot, in one step, with the newest events from ``start`` to ``end``."""
@@ -69,7 +74,9 @@ class FeatureStore:
         picked up by a later run. ``run_no`` tells which run stored each row. The end is committed
         together with the rows, which makes a stopped or repeated run harmless.
         """
-        view, table, end = self.catalog.view(name), self.snapshot_table(name), naive_utc(end)
+        view = self.catalog.view(name)
+        table = self.snapshot_table(name)
+        end = naive_utc(end)
         progress = table.notes()
         last_end = progress.get("end") and datetime.fromisoformat(progress["end"])
         if last_end and end <= last_end:
@@ -106,7 +113,8 @@ class FeatureStore:
         by then are withheld. ``found`` names a flag that tells whether every view had a row.
         """
         names = self._column_names(spine, features, full_names)
-        by_entity, markers = defaultdict(list), []
+        by_entity = defaultdict(list)
+        markers = []
         for view, chosen in self.catalog.by_view(features):
             rows = self.current(view.name)
             if fresh_at is not None:

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from riskloom.functions.numbers import is_true
 from riskloom.functions.times import HOUR, floor_time
 from riskloom.operators.versions import newest
-from riskloom.plans.latency import percentiles, statistics, with_sample
+from riskloom.plans.latency import p99_target, percentiles, statistics, with_sample
 from riskloom.sources.tables import REQUEST_LOGS, SERVICES
 from riskloom.streaming.inputs import file_stream
 from riskloom.streaming.jobs import StreamJob
 
-# The p99 target of a service that states none, and the concurrency beyond which services degrade.
-DEFAULT_TARGET_P99_MS = 300
+# The concurrency beyond which services degrade.
 CONCURRENCY_LIMIT = 15
 
 _HOUR = {"feature_service": "string", "window_start": "timestamp_ntz"}
@@ -52,7 +51,7 @@ class LatencyAlerts(StreamJob):
         added = self.requests.added_by(label)
         in_touched_hours = added.unionByName(self.requests.matching(added, [*_HOUR], near="window_start", before=label))
         crowded = is_true(F.max("concurrency") > CONCURRENCY_LIMIT).alias("concurrency_alert")
-        slow = is_true(F.col("p99_ms") > F.coalesce("target_p99_ms", F.lit(DEFAULT_TARGET_P99_MS)))
+        slow = is_true(F.col("p99_ms") > p99_target())
         hours = (
             statistics(in_touched_hours, [*_HOUR], percentiles(99), [crowded])
             .join(self.targets, "feature_service", "left")

@@ -12,7 +12,12 @@ from riskloom.streaming.jobs import StreamJob, cached
 from riskloom.streaming.messages import ARRIVAL, CLAIM_TOPIC, REJECT_COLUMNS, rejected
 
 _EVENT = ["claim_id", "event_timestamp"]
-_DETAILS = {name: CLAIM_TOPIC.columns[name] for name in "customer_id claim_amount_requested claim_type claim_status".split()}
+_DETAILS = {
+    "customer_id": "string",
+    "claim_amount_requested": "double",
+    "claim_type": "string",
+    "claim_status": "string",
+}
 
 
 def _fold_states(rows: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ def kafka_stream(spark: SparkSession, servers: str, topics: Mapping[str, str], *
 
 
 def from_kafka_records(records: DataFrame, topics: Mapping[str, str]) -> DataFrame:
-    """Kafka records as messages. The id packs offset, partition and topic, so it is unique and rises with the offset."""
+    """Kafka records as messages. The id packs offset, partition and topic: it is unique and rises with the offset."""
     topic_no = F.array_position(F.lit([*topics]), F.col("topic"))
     messages = records.select(
         ((F.col("offset") * 2**16 + F.col("partition")) * len(topics) + topic_no).alias("message_id"),

@@ -47,6 +47,13 @@ class StreamJob(ABC):
         return self.result()
 
 
+def append_available(stream: DataFrame, folder: str, name: str) -> DataFrame:
+    """Run an append-only stream into Spark's exactly-once file sink until it has caught up; return the table."""
+    writer = stream.writeStream.option("checkpointLocation", f"{folder}/_checkpoint").trigger(availableNow=True)
+    writer.start(f"{folder}/{name}", format="parquet", outputMode="append").awaitTermination()
+    return stream.sparkSession.read.schema(stream.schema).parquet(f"{folder}/{name}")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a batch's rows while several writes use them. Lost blocks are recomputed from the source."""

@@ -49,7 +49,8 @@ class LateEventWatch(StreamJob):
                 .withColumn("seconds_late", whole_units(F.col("watermark_time") - F.col("event_timestamp"), SECOND))
             )
             greatest = F.greatest("event_timestamp", carried)
-            now = events.agg(*(F.max(F.when(F.col("topic") == t.name, greatest)).cast("string") for t in TOPICS)).first()
+            by_topic = [F.max(F.when(F.col("topic") == topic.name, greatest)).cast("string") for topic in TOPICS]
+            now = events.agg(*by_topic).first()
             self.late.append(late, label, **{topic.name: time for topic, time in zip(TOPICS, now) if time})
 
     def result(self) -> DataFrame:

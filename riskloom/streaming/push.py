@@ -25,12 +25,19 @@ class PushIngest(StreamJob):
     """
 
     def __init__(
-        self, spark: SparkSession, source: Table, keys: Sequence[str], target: Target = "both", folder: str | None = None
+        self,
+        spark: SparkSession,
+        source: Table,
+        keys: Sequence[str],
+        target: Target = "both",
+        folder: str | None = None,
     ):
         if target not in ("history", "snapshot", "both"):
             raise ValueError(f"unknown target {target!r}; choose history, snapshot or both")
         super().__init__(spark, folder)
-        self.source, self.keys, self.target = source, list(keys), target
+        self.source = source
+        self.keys = list(keys)
+        self.target = target
         self.history = self.table("history", source.columns)
         self.snapshot = self.table("snapshot", source.columns, partial(newest, keys=keys, recency=source.recency))
 
@@ -45,7 +52,8 @@ class PushIngest(StreamJob):
             self.snapshot.append(rows, label)
 
     def _checked(self, batch: DataFrame) -> DataFrame:
-        given, declared = dict(batch.dtypes), self.source.columns
+        given = dict(batch.dtypes)
+        declared = self.source.columns
         require(given, declared, "the pushed batch")
         if wrong := [f"{name} must be {kind}" for name, kind in declared.items() if given[name] != kind]:
             raise SchemaError(f"in the pushed batch, {', '.join(wrong)}")

@@ -19,7 +19,8 @@ _ENTRY = {"message_id": "bigint", "weight": "int"}
 
 def standing(entries: DataFrame) -> DataFrame:
     """Ledger entries, or rows derived from them one to one, that were not withdrawn."""
-    made, withdrawn = entries.where("weight > 0").drop("weight"), entries.where("weight < 0")
+    made = entries.where("weight > 0").drop("weight")
+    withdrawn = entries.where("weight < 0")
     if withdrawn.isEmpty():
         return made
     return made.join(withdrawn, [*_ID, "message_id"], "left_anti").select(*made.columns)

@@ -1,9 +1,9 @@
 """Transaction counts as they were known at the moment that each transaction arrived."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.times import MICROSECOND, to_micros, within
+from riskloom.functions.times import MICROSECOND, from_micros, interval, to_micros
 from riskloom.operators.dominance import with_dominated_sum
 from riskloom.operators.lookup import lookup, stack
 from riskloom.plans.transactions import VELOCITY
@@ -23,7 +23,8 @@ class VelocityMonitor(TransactionJob):
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self.features = self.table("velocity_features", {**_TRANSACTION, **{count.name: "bigint" for count in VELOCITY}})
+        counts = {count.name: "bigint" for count in VELOCITY}
+        self.features = self.table("velocity_features", {**_TRANSACTION, **counts})
 
     def consume(self, entries: DataFrame, label: str) -> None:
         """Count the known transactions before each one's time, and take off those before each window's start."""
@@ -39,7 +40,7 @@ class VelocityMonitor(TransactionJob):
             F.when(F.col("back") > 0, 0).otherwise(1).alias("weight"),
         )
 
-        def known_before(back: int):
+        def known_before(back: int) -> Column:
             return F.sum(F.when(F.col("back") == back, F.col("known")))
 
         counts = (
@@ -55,10 +56,11 @@ class VelocityMonitor(TransactionJob):
         earlier = self.ledger.read(before=label).where("weight > 0")
         if not self.ledger.exists(before=label):
             return earlier
-        first, last = arrived.agg(F.min("event_timestamp"), F.max("event_timestamp")).first()
-        if first is None:
-            return earlier.limit(0)
-        in_reach = within(F.col("event_timestamp"), first - max(count.window for count in VELOCITY), last)
+        time = F.col("event_timestamp")
+        start = F.min(time) - interval(max(count.window for count in VELOCITY))
+        end = F.max(time)
+        ends = arrived.agg(to_micros(start), to_micros(end)).first()
+        in_reach = time.between(*(from_micros(F.lit(micros).cast("long")) for micros in ends))
         return lookup(earlier.where(in_reach), arrived.select("customer_id").distinct(), ["customer_id"], "left_semi")
 
     def result(self) -> DataFrame:

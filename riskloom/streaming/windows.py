@@ -10,6 +10,7 @@ from riskloom.functions.times import DAY, HOUR, MICROSECOND, floor_time, from_mi
 from riskloom.session import output_folder
 from riskloom.sources.tables import MESSAGES
 from riskloom.streaming.inputs import file_stream
+from riskloom.streaming.jobs import append_available
 from riskloom.streaming.messages import ALLOWED_LATENESS, ARRIVAL, TRANSACTION_TOPIC
 from riskloom.streaming.transactions import TransactionJob
 
@@ -24,7 +25,7 @@ def _add_up(rows: DataFrame, *keys: str) -> DataFrame:
 class WindowedAmounts(TransactionJob):
     """Keeps each customer's count, sum and mean per window, open windows included.
 
-    A window closes ``lateness`` after its end, judged by when a message was received. Spark's own
+    A window closes ``lateness`` after its end, going by when a message was received. Spark's own
     watermark moves only between batches, which would make the result depend on where they are cut.
     """
 
@@ -39,14 +40,18 @@ class WindowedAmounts(TransactionJob):
         if length % slide:
             raise ValueError("the window's length must be a multiple of its slide")
         super().__init__(spark, folder)
-        self.length, self.slide, self.lateness = length, slide, lateness
+        self.length = length
+        self.slide = slide
+        self.lateness = lateness
         self.windows = self.table("windows", {**_WINDOW, **_SUMS}, lambda rows: _add_up(rows, *_WINDOW))
 
     def consume(self, entries: DataFrame, label: str) -> None:
         """Sum transactions into tiles one slide long, and copy only the tiles to their windows."""
-        tile_start, slide = floor_time(F.col("event_timestamp"), self.slide), interval(self.slide)
+        tile_start = floor_time(F.col("event_timestamp"), self.slide)
+        slide = interval(self.slide)
         last_closed = floor_time(F.col("received_at") - interval(self.lateness + MICROSECOND), self.slide)
-        cents, weight = F.col("amount").try_cast("decimal(25,2)"), F.col("weight")
+        cents = F.col("amount").try_cast("decimal(25,2)")
+        weight = F.col("weight")
         contributions = entries.select(
             "customer_id",
             to_micros(F.greatest(tile_start, last_closed) + slide).alias("first_end"),
@@ -127,11 +132,8 @@ def stream_closed_windows(
     lateness: timedelta = ALLOWED_LATENESS,
 ) -> DataFrame:
     """Append each customer's window to a Parquet table once the watermark has closed it; return that table."""
-    output = output_folder(spark, "stream", output)
-    windows, path = closed_windows(file_stream(spark, MESSAGES, data_dir), length, slide, lateness), f"{output}/windows"
-    writer = windows.writeStream.option("checkpointLocation", f"{output}/_checkpoint").trigger(availableNow=True)
-    writer.start(path, format="parquet", outputMode="append").awaitTermination()
-    return spark.read.schema(windows.schema).parquet(path)
+    windows = closed_windows(file_stream(spark, MESSAGES, data_dir), length, slide, lateness)
+    return append_available(windows, output_folder(spark, "stream", output), "windows")
 
 
 JOBS = (stream_hourly_counts, stream_sliding_amounts, stream_closed_windows)

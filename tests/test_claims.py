@@ -56,7 +56,12 @@ def test_refresh_moves_a_corrected_claim_and_survives_stops(spark, tmp_path):
     for commit in (2, 2, 4):
         with pytest.raises(Stop), stopped_at(commit):
             claims_aggregations_refresh(spark, folder, output)
-    expected = [(1, "C1", "insert", 1, 10), (2, "C1", "delete", 0, 0), (2, "C2", "insert", 1, 10), (3, "C1", "insert", 1, 0)]
+    expected = [
+        (1, "C1", "insert", 1, 10),
+        (2, "C1", "delete", 0, 0),
+        (2, "C2", "insert", 1, 10),
+        (3, "C1", "insert", 1, 0),
+    ]
     for _ in range(2):
         assert values(claims_aggregations_refresh(spark, folder, output)) == expected
     assert values(ClaimTotals(spark, output).totals()) == [("C1", 1, 0), ("C2", 1, 10)]
@@ -72,7 +77,8 @@ def test_backfilling_one_date_leaves_the_others(spark, tmp_path):
 def test_fraud_signals_use_only_what_was_known_at_filing(spark, tmp_path):
     add_file(tmp_path, RISK, [{"customer_id": "C1", "fraud_risk_score": 80, "event_timestamp": FILED + DAY}])
     add_file(tmp_path, PROVIDERS, [{"provider_id": "P1", "suspended_flag": True, "event_timestamp": FILED + DAY}])
-    claims = [claim("A", provider_id="P1"), claim("B", provider_id="P1", fraud_score=40, event_timestamp=FILED + 2 * DAY)]
+    later = claim("B", provider_id="P1", fraud_score=40, event_timestamp=FILED + 2 * DAY)
+    claims = [claim("A", provider_id="P1"), later]
     found = claims_fraud_indicators(spark, add_file(tmp_path, CLAIMS, claims))
     assert values(found, "claim_id", "signals", "indicator_score", "fraud_level") == [
         ("A", [], 0, "low"),
@@ -83,7 +89,8 @@ def test_fraud_signals_use_only_what_was_known_at_filing(spark, tmp_path):
 def test_fraud_levels_separate_the_claims_that_were_referred(spark, medium):
     indicators, claims = claims_fraud_indicators(spark, medium), CLAIMS.current(spark, medium)
     by_level = indicators.join(claims, "claim_id").groupBy("fraud_level")
-    levels = records(by_level.agg(F.count("*").alias("n"), F.avg(F.expr("int(siu_referral)")).alias("rate")), "fraud_level")
+    rates = by_level.agg(F.count("*").alias("n"), F.avg(F.col("siu_referral").cast("int")).alias("rate"))
+    levels = records(rates, "fraud_level")
     assert sum(level["n"] for level in levels.values()) == claims.count()
     assert levels["high"]["rate"] > 2 * levels["medium"]["rate"] > 4 * levels["low"]["rate"]
 
@@ -102,7 +109,8 @@ def test_triage_of_open_claims(spark, tmp_path):
         claim("settled", **pending),
         claim("settled", claim_status="Closed", created_at=FILED),
     ]
-    assert values(claim_triage(spark, add_file(tmp_path, CLAIMS, claims)), "claim_id", "triage_score", "priority", "queue") == [
+    triaged = claim_triage(spark, add_file(tmp_path, CLAIMS, claims))
+    assert values(triaged, "claim_id", "triage_score", "priority", "queue") == [
         ("blank", 0, "low", "standard"),
         ("fatal", 50, "urgent", "senior_adjuster"),
         ("fatal and waiting", 60, "urgent", "reassign"),
@@ -121,7 +129,7 @@ def test_underwriting_decisions(spark, tmp_path):
         ]
         add_file(tmp_path, table, [{name: row[name] for name in row if name in table.columns} for row in rows])
     asked = [("safe", 1e5), ("safe", 6e5), ("safe", float("nan")), ("risky", 1e5), ("dui", 1e5), ("stranger", 1e5)]
-    quotes = [{"request_id": n, "customer_id": who, "requested_coverage": cover} for n, (who, cover) in enumerate(asked)]
+    quotes = [dict(request_id=n, customer_id=who, requested_coverage=cover) for n, (who, cover) in enumerate(asked)]
 
     decided = underwriting_decision(spark, add_file(tmp_path, QUOTES, quotes))
     assert values(decided, "request_id", "underwriting_risk_score", "decision", "reasons") == [

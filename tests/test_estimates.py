@@ -7,10 +7,10 @@ import numpy as np
 import pytest
 
 from riskloom.plans.latency import approx_latency_percentiles
-from riskloom.plans.providers import approx_provider_patients, provider_centrality
+from riskloom.plans.providers import approx_provider_patients, provider_centrality, provider_features_build
 from riskloom.plans.traffic import approx_hot_entities
 from riskloom.sources.tables import REQUEST_LOGS
-from tests.support import add_file, records, sql_result, values
+from tests.support import add_file, assert_same, records, sql_result, values
 
 
 @pytest.fixture(params=["medium", "awkward"])
@@ -68,3 +68,10 @@ def test_centrality_is_within_a_thousandth(spark, data_dir):
     assert sum(ranks) == pytest.approx(1, abs=1e-12)
     np.testing.assert_allclose(ranks, exact, rtol=1e-3)
     np.testing.assert_allclose(scores, exact / exact.max(), rtol=1e-3)
+
+
+def test_provider_table_holds_the_derived_features(spark, small):
+    built = provider_features_build(spark, small)
+    assert_same(built.drop("network_centrality_score"), sql_result(small, "provider_features"))
+    scores = [score for (score,) in values(built, "network_centrality_score")]
+    assert 0 < scores[0] < scores[-1] == 1

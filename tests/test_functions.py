@@ -56,7 +56,8 @@ def test_clamp_keeps_null(spark):
         (rating.CREDIT_FACTORS, {599: 1.35, 600: 1.15, 699: 1.15, 700: 1.0, 799: 1.0, 800: 0.85}),
         (tiers.CREDIT_TIERS, {579: "F", 580: "D", 669: "D", 670: "C", 739: "C", 740: "B", 799: "B", 800: "A"}),
         (tiers.RISK_SEGMENTS, {39.9: "low", 40: "medium", 69.9: "medium", 70: "high"}),
-        (tiers.UNDERWRITING_TIERS, {29.9: "preferred", 30: "standard", 49.9: "standard", 50: "substandard", 70: "decline"}),
+        (tiers.UNDERWRITING_TIERS, {29.9: "preferred", 30: "standard", 49.9: "standard"}),
+        (tiers.UNDERWRITING_TIERS, {50: "substandard", 69.9: "substandard", 70: "decline"}),
     ],
 )
 def test_band_edges(spark, bands, cases):
@@ -141,7 +142,8 @@ def test_dates(spark):
 
 def test_time_arithmetic_ignores_the_session_zone(spark):
     moments = [at("2025-03-09 02:30:00.000001"), at("2025-11-02 01:30"), at("1969-12-31 23:59:59.999999")]
-    assert_maps(spark, "timestamp_ntz", lambda x: from_micros(to_micros(x) + 1), {m: m + timedelta(0, 0, 1) for m in moments})
+    next_moments = {moment: moment + timedelta(microseconds=1) for moment in moments}
+    assert_maps(spark, "timestamp_ntz", lambda x: from_micros(to_micros(x) + 1), next_moments)
     hours = {moment: moment.replace(minute=0, second=0, microsecond=0) for moment in moments}
     assert_maps(spark, "timestamp_ntz", lambda x: floor_time(x, HOUR), hours)
 

@@ -1,4 +1,4 @@
-"""Models are judged on the later period, whose labels they must not see."""
+"""Models are measured on the later period, whose labels they must not see."""
 
 import numpy as np
 import pandas as pd
@@ -62,7 +62,8 @@ def test_labels_of_scored_transactions_change_no_probability(spark, awkward, tmp
 
 def test_propensity_features_stop_at_the_cutoff(spark, tmp_path):
     cutoff, later = at("2023-07-01"), at("2023-07-01 00:00:01")
-    add_file(tmp_path, PROFILES, [{"customer_id": c, "event_timestamp": t} for c, t in zip("ABC", (cutoff, cutoff, later))])
+    joined = {"A": cutoff, "B": cutoff, "C": later}
+    add_file(tmp_path, PROFILES, [{"customer_id": who, "event_timestamp": time} for who, time in joined.items()])
     add_file(tmp_path, CREDIT, [{"customer_id": "A", "event_timestamp": later, "credit_score": 400}])
     add_file(tmp_path, RISK, [])
     filed = [("A", at("2024-06-30")), ("B", cutoff), ("B", at("2024-06-30 00:00:01"))]
@@ -90,7 +91,8 @@ def test_latency_costs_equal_least_squares(spark, request, data):
     r_squared = 1 - residual / (observed.ms.var() * (len(observed) - 1))
     fitted = records(latency_cost_model(spark, data_dir), "term")
     assert [fitted[term]["coefficient"] for term in TERMS] == pytest.approx(coefficients, rel=1e-9)
-    assert all((row["samples"], row["r_squared"]) == pytest.approx((len(observed), r_squared)) for row in fitted.values())
+    for row in fitted.values():
+        assert (row["samples"], row["r_squared"]) == pytest.approx((len(observed), r_squared))
 
 
 def test_latency_costs_without_a_unique_fit_or_any_variation(spark, tiny, tmp_path):
@@ -100,7 +102,8 @@ def test_latency_costs_without_a_unique_fit_or_any_variation(spark, tiny, tmp_pa
         call = {"feature_service": service, "success": True, "latency_ms": 8.0}
         return [{**call, "log_id": f"{service}{n}", "batch_size": n, "concurrency": n * n} for n in range(6)]
 
-    collinear = latency_cost_model(spark, add_file(tmp_path, REQUEST_LOGS, calls("quick_quote") + calls("standard_quote")))
+    folder = add_file(tmp_path, REQUEST_LOGS, calls("quick_quote") + calls("standard_quote"))
+    collinear = latency_cost_model(spark, folder)
     assert set(values(collinear, "coefficient", "samples", "r_squared")) == {(None, 12, None)}
     constant = latency_cost_model(spark, add_file(tmp_path, REQUEST_LOGS, calls("customer_baseline")))
     assert values(constant, "coefficient", "r_squared") == [(0.0, None)] * 4 + [(8.0, None)]

@@ -58,7 +58,8 @@ def test_lookup_keeps_every_row_and_matches_nulls_only_on_request(spark):
 
 
 def test_merge_by_key_keeps_keys_of_any_table(spark):
-    left, right = frame(spark, "k int, a int", [(1, 1), (2, None)]), frame(spark, "k int, b string", [(2, "x"), (3, "y")])
+    left = frame(spark, "k int, a int", [(1, 1), (2, None)])
+    right = frame(spark, "k int, b string", [(2, "x"), (3, "y")])
     assert values(merge_by_key([left, right], ["k"])) == [(1, 1, None), (2, None, "x"), (3, None, "y")]
 
 
@@ -119,7 +120,8 @@ def test_trailing_equals_brute_force(spark, draw, either_path, include_now):
 
 def test_slices_are_balanced_even_within_one_instant(spark):
     rows = spark.range(300_000).selectExpr("if(id % 3 = 0, -1, id) AS key", "0 AS time", "id", "1 AS one")
-    slicing = Slicing.plan(rows, ["key"], ["time", "id"])
+    with settings(spark, CLUSTER_LIKE):
+        slicing = Slicing.plan(rows, ["key"], ["time", "id"])
     largest = slicing.numbered(rows).groupBy("key", "_slice").count().agg(F.max("count")).first()[0]
     assert largest < 2 * 300_000 / slicing.tasks < 50_000
     counted = running_sum(rows, slicing, {"place": "one"})

@@ -58,6 +58,9 @@ def test_many_upserts_are_merged_into_few_files(spark, tmp_path):
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
     assert values(table.added_by("write-7")) == [(1, 7)]
     assert values(table.read(before="write-7")) == [(0, 6), (1, 4), (2, 5)]
+    table.compact()
+    assert values(table.read()) == [(0, 6), (1, 7), (2, 8)]
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
 
 
 def test_a_cluster_needs_a_shared_folder():
@@ -147,7 +150,8 @@ def test_counting_goes_on_after_unreadable_tables(spark, tiny, tmp_path):
     assert [*report.pop(PROFILES.name).values()][1:] == ["ok", 4, 3, 1, None]
     assert [*report.pop(CREDIT.name).values()][1:] == ["ok", 0, 0, 0, None]
     assert len(report) == 7
-    assert all(row["status"] == "error" and row["error_message"] and row["row_count"] is None for row in report.values())
+    for row in report.values():
+        assert row["status"] == "error" and row["error_message"] and row["row_count"] is None
 
 
 def test_feature_log_holds_each_request_once(spark, awkward, tmp_path):

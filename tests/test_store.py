@@ -30,7 +30,7 @@ def one_customer(tmp_path) -> str:
 
 def test_groups_and_services_have_their_sizes(spark, tiny):
     assert [len(group) for group in FEATURE_GROUPS.values()] == [5, 10, 20, 13, 12, 16, 41]
-    sizes = {"quick_quote": 13, "standard_quote": 18, "comprehensive_quote": 49, "customer_baseline": 41, "premium_only": 11}
+    sizes = dict(quick_quote=13, standard_quote=18, comprehensive_quote=49, customer_baseline=41, premium_only=11)
     for nominal, stored in {5: 5, 10: 10, 20: 20, 40: 41}.items():
         sizes |= {f"customer_{nominal}_features": stored, f"customer_{nominal}_with_premium": stored + 8}
     store, requests = open_store(spark, tiny), QUOTES.read(spark, tiny)
@@ -96,7 +96,8 @@ def test_incremental_runs_resume_and_repeat_harmlessly(spark, awkward, tmp_path)
         materialize_incremental(spark, awkward, str(tmp_path))
     assert values(open_store(spark, awkward, str(tmp_path)).current(CREDIT_VIEW).select("run_no").distinct()) == [(1,)]
     for _ in range(2):
-        assert_same(materialize_incremental(spark, awkward, str(tmp_path)), sql_result(awkward, "materialize_incremental"))
+        snapshot = materialize_incremental(spark, awkward, str(tmp_path))
+        assert_same(snapshot, sql_result(awkward, "materialize_incremental"))
 
 
 def test_quotes_from_an_incrementally_kept_snapshot(spark, tiny, tmp_path):
@@ -127,7 +128,7 @@ def test_dispatch_follows_odd_service_definitions(spark, one_customer, tmp_path)
     add_file(tmp_path, SERVICES, [{"feature_service": "odd", "features": listed, "transform_count": 0}])
     add_file(tmp_path, SERVICES, [{"feature_service": "bare", "features": [], "transform_count": 2}])
     names = ["odd", "bare", "ODD", None]
-    add_file(tmp_path, QUOTES, [{"request_id": n, "customer_id": "C1", "feature_service": s} for n, s in enumerate(names)])
+    add_file(tmp_path, QUOTES, [dict(request_id=n, customer_id="C1", feature_service=s) for n, s in enumerate(names)])
 
     served = feature_service_dispatch(spark, one_customer, str(tmp_path / "out"))
     stored = values(served.where("request_id = 0"), "feature_name", "number_value", "text_value")

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from riskloom.functions.times import HOUR, MINUTE
 from riskloom.jobs import all_jobs
 from riskloom.schema import SchemaError
-from riskloom.sources.tables import MESSAGES, REQUEST_LOGS, RISK, TRANSACTIONS
+from riskloom.sources.tables import CREDIT, MESSAGES, PROFILES, QUOTES, REQUEST_LOGS, RISK, TRANSACTIONS
 from riskloom.streaming.inputs import from_kafka_records
 from riskloom.streaming.messages import TRANSACTION_TOPIC, stream_message_rejects
 from riskloom.streaming.push import PushIngest
+from riskloom.streaming.quotes import stream_quote_pricing
 from riskloom.streaming.windows import stream_closed_windows, stream_hourly_counts, stream_sliding_amounts
 from tests.support import RAW_TABLES, add_file, arrow_rows, assert_same, at, frame, sql_result, stopped_at, values
 
@@ -61,7 +62,7 @@ def test_cuts_stops_and_replays_change_nothing(spark, tiny, tmp_path, name):
     first, second, third = (rows.take(part) for part in np.array_split(range(rows.num_rows), 3))
 
     job(spark, add_file(tmp_path, streamed, first), output)
-    commits_per_run = sum(not commit.name.endswith("-history.json") for commit in tmp_path.glob("job/*/_commits/*.json"))
+    commits_per_run = sum(not path.name.endswith("-history.json") for path in tmp_path.glob("job/*/_commits/*.json"))
     with pytest.raises(StreamingQueryException, match="stopped on purpose"), stopped_at(commits_per_run):
         job(spark, add_file(tmp_path, streamed, second), output)
     assert_same(job(spark, add_file(tmp_path, streamed, third), output), sql_result(str(tmp_path), name))
@@ -86,7 +87,8 @@ def test_each_reject_gets_its_first_reason(spark, tmp_path):
 
 def test_windows_close_exactly_after_the_allowed_lateness(spark, tmp_path):
     closing = NOON + HOUR + 5 * MINUTE
-    sent = [message(1, NOON, closing, amount=1.005), message(2, NOON, closing + timedelta(microseconds=1), amount=-2.675)]
+    too_late = closing + timedelta(microseconds=1)
+    sent = [message(1, NOON, closing, amount=1.005), message(2, NOON, too_late, amount=-2.675)]
     folder = add_file(tmp_path, MESSAGES, sent)
     assert values(stream_hourly_counts(spark, folder), "window_start", "transaction_count") == [(NOON, 1)]
     assert values(stream_hourly_counts(spark, folder, lateness=HOUR), "transaction_count") == [(2,)]
@@ -107,6 +109,15 @@ def test_the_watermark_emits_closed_windows_and_drops_what_is_behind_it(spark, t
     assert emitted == [[], [(NOON, 2)], [(NOON, 2), (NOON + HOUR, 2)]]
 
 
+def test_quotes_are_priced_once_across_runs(spark, tiny, tmp_path):
+    for table in (PROFILES, CREDIT, RISK):
+        add_file(tmp_path, table, pq.read_table(table.path(tiny)))
+    requests = pq.read_table(QUOTES.path(tiny))
+    for arrived in (requests[:100], requests[100:]):
+        priced = stream_quote_pricing(spark, add_file(tmp_path, QUOTES, arrived), str(tmp_path / "job"))
+    assert_same(priced, sql_result(tiny, "quick_quote"))
+
+
 @pytest.mark.parametrize("target", ["history", "snapshot"])
 def test_push_writes_only_its_target(spark, tiny, target):
     job = PushIngest(spark, RISK, ["customer_id"], target)
