@@ -14,7 +14,7 @@ YEAR = timedelta(days=365)
 
 _EPOCH = datetime(1970, 1, 1)
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
-_ZONE = r"(Z|[+-]\d\d:\d\d)"
+_EVENT_TIME = rf"\A({_DATE}[T ]\d\d:\d\d:\d\d(?:\.\d{{1,6}})?)(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?\z"
 
 
 def naive_utc(moment: datetime) -> datetime:
@@ -84,6 +84,6 @@ def parse_event_time(text: Column) -> Column:
     ``T`` or a space separates date and time. A fraction of up to six digits and a zone (``Z`` or an
     offset such as ``+02:00``) are optional, and no zone means UTC.
     """
-    readable = text.rlike(rf"\A{_DATE}[T ]\d\d:\d\d:\d\d(\.\d{{1,6}})?{_ZONE}?\z")
-    zoned = F.when(text.rlike(rf"{_ZONE}\z"), text).otherwise(F.concat(text, F.lit("Z")))
-    return F.when(readable, from_micros(F.unix_micros(zoned.try_cast("timestamp_ltz"))))
+    local = F.regexp_extract(text, _EVENT_TIME, 1).try_cast("timestamp_ntz")
+    offset = F.substring(text, -6, 6).try_cast("interval hour to minute")
+    return F.when(F.substring(text, -6, 1).isin("+", "-"), local - offset).otherwise(local)

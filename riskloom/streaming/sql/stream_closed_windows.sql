@@ -1,6 +1,6 @@
--- The result when all messages come in one batch, so that the watermark drops none of them.
+-- The result when all messages come in one batch, during which the watermark still stands at the epoch.
 WITH transactions AS (
-    FROM {{parsed_messages}} WHERE topic = 'transactions' AND reason IS NULL
+    FROM {{parsed_messages}} WHERE topic = 'transactions' AND reason IS NULL AND event_timestamp >= TIMESTAMP '1970-01-01'
 ),
 firsts AS (
     SELECT DISTINCT ON (id, customer_id, date_trunc('hour', event_timestamp)) * FROM transactions ORDER BY received_at, message_id

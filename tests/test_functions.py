@@ -121,11 +121,14 @@ def test_event_times(spark):
         "2025-06-30 23:59:59.000001Z": at("2025-06-30 23:59:59.000001"),
         "2025-07-01T01:00:00.5+02:00": at("2025-06-30 23:00:00.5"),
         "2025-06-30T23:00:00-03:30": at("2025-07-01 02:30"),
+        "2025-06-30T23:00:00-00:30": at("2025-06-30 23:30"),
+        "2025-06-30T23:59:00+23:59": at("2025-06-30 00:00"),
     }
     unreadable = [
         "2025-02-30T00:00:00",
         "2025-06-30T24:00:00",
         "2025-06-30T10:00",
+        "2025-06-30T10:00:00+24:00",
         "2025-06-30T10:00:00.1234567",
         "2025-06-30T10:00:00\n",
         " 2025-06-30T10:00:00",
