@@ -13,6 +13,7 @@ from riskloom.plans.loading import LoadError
 from riskloom.schema import conform
 from riskloom.session import output_folder, write_dataset
 from riskloom.sources.tables import CLAIM_AGGREGATES, CLAIMS, PROFILES
+from riskloom.sources.warehouse import Warehouse
 
 FRAUD_SCORE_THRESHOLD = 40
 
@@ -147,14 +148,27 @@ def claims_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def claims_aggregations_build(
-    spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = BUSINESS_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    as_of: datetime = BUSINESS_DATE,
+    namespace: str | None = None,
 ) -> DataFrame:
-    """Write the 27-column claims aggregate table, check that it has one row per customer, and return it."""
+    """Write the 27-column claims aggregate table, check that it has one row per customer, and return it.
+
+    It replaces an earlier build: in the warehouse ``namespace`` if one is given, otherwise in ``output``.
+    """
     features = _for_all_customers(spark, data_dir, all_aggregates(as_of), as_of).withColumns(
         {"event_timestamp": instant(as_of), "created_at": from_micros(F.unix_micros(F.current_timestamp()))}
     )
     typed = conform(features, CLAIM_AGGREGATES.columns, CLAIM_AGGREGATES.name)
-    table = write_dataset(typed, output_folder(spark, "claims", output), CLAIM_AGGREGATES.name)
+    if namespace:
+        warehouse = Warehouse(spark, namespace)
+        warehouse.recreate(CLAIM_AGGREGATES)
+        warehouse.fill(CLAIM_AGGREGATES, typed)
+        table = warehouse.source(CLAIM_AGGREGATES).read(spark)
+    else:
+        table = write_dataset(typed, output_folder(spark, "claims", output), CLAIM_AGGREGATES.name)
     if repeated := table.groupBy("customer_id").count().where("count > 1").first():
         raise LoadError(f"{CLAIM_AGGREGATES.name} has more than one row for {repeated.customer_id}")
     return table

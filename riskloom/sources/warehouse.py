@@ -1,5 +1,6 @@
 """Typed warehouse tables in Spark's catalog, bucketed by join key and sorted by event time."""
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,8 +41,9 @@ class Warehouse:
         statement = "CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name) LOCATION {location}"
         self.spark.sql(statement, {"name": self.namespace}, location=location)
 
-    def recreate(self, table: Table, buckets: int) -> None:
-        """Drop the table and create it empty."""
+    def recreate(self, table: Table, buckets: int | None = None) -> None:
+        """Drop the table and create it empty, by default with one bucket per shuffle partition."""
+        buckets = buckets or self.spark.conf.get("spark.sql.shuffle.partitions")
         name = {"name": self.name(table)}
         self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", name)
         self.spark.sql(
@@ -52,11 +54,13 @@ class Warehouse:
             name,
         )
 
-    def fill(self, table: Table, rows: DataFrame, buckets: int) -> None:
+    def fill(self, table: Table, rows: DataFrame) -> None:
         """Make these rows the table's content.
 
         Rows are gathered by bucket first, so that a task writes few files. The gathering is a
         rebalance, which spreads the bucket of a very large account over several tasks.
         """
+        details = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", {"name": self.name(table)})
+        buckets = json.loads(details.first()[0])["num_buckets"]
         gathered = rows.withColumn("_bucket", F.pmod(F.hash(bucket_key(table)), F.lit(buckets)))
         gathered.hint("rebalance", "_bucket").select(*table.columns).write.insertInto(self.name(table), overwrite=True)

@@ -1,9 +1,11 @@
 """Materializing views into snapshots, and retrieving features for a table of entities."""
 
+import copy
 from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,7 @@ class FeatureStore:
         self.spark = spark
         self.catalog = catalog
         self.folder = folder
+        self._only_keys: Mapping[str, Sequence] = {}
 
     def snapshot_table(self, name: str) -> CommittedTable:
         """Where a view's snapshot is stored. Rows appended to it replace older ones of their entity."""
@@ -44,12 +47,16 @@ class FeatureStore:
 
     def current(self, name: str) -> DataFrame:
         """The rows that a view is served from."""
-        if self.folder is not None and (stored := self.snapshot_table(name)).exists():
-            return stored.read()
         view = self.catalog.view(name)
-        if isinstance(view, FeatureView):
-            return view.snapshot(self.spark)
-        return view.join(side_by_side(self.spark, lambda part: self.current(part.name), view.parts))
+        if self.folder is not None and (stored := self.snapshot_table(name)).exists():
+            rows = stored.read()
+        elif isinstance(view, FeatureView):
+            rows = view.snapshot(self.spark)
+        else:
+            rows = view.join(side_by_side(self.spark, lambda part: self.current(part.name), view.parts))
+        for key in self._only_keys.keys() & view.entity.keys:
+            rows = rows.where(F.col(key).isin(self._only_keys[key]))
+        return rows
 
     def materialize(self, name: str, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """Replace a view's snapshot, in one step, with the newest events from ``start`` to ``end``."""
@@ -59,10 +66,10 @@ class FeatureStore:
         return table.read()
 
     def materialize_all(self, start: datetime | None, end: datetime | None, names: Sequence[str] = ()) -> None:
-        """Materialize the named views, or all online ones. Those that already cover this range are skipped."""
+        """Materialize the named views, or all online ones. Any that already has this closed range is skipped."""
 
         def complete(name: str) -> None:
-            if self.snapshot_table(name).notes().get("range") != _range_note(start, end):
+            if end is None or self.snapshot_table(name).notes().get("range") != _range_note(start, end):
                 self.materialize(name, start, end)
 
         side_by_side(self.spark, complete, names or [view.name for view in self.catalog.views.values() if view.online])
@@ -97,7 +104,10 @@ class FeatureStore:
         view = self.catalog.view(name)
         if not isinstance(view, FeatureView):
             raise DefinitionError(f"{name} joins other views; push to those")
-        self.snapshot_table(name).append(view.typed(rows).withColumn("run_no", F.lit(None).cast("int")), label)
+        table = self.snapshot_table(name)
+        if not table.exists():
+            self.materialize(name)
+        table.append(view.typed(rows).withColumn("run_no", F.lit(None)), label)
 
     def latest(
         self,
@@ -176,6 +186,17 @@ class FeatureStore:
         stored = self._column_names(requests, service.features, False).values()
         return rows.select(*requests.columns, *stored, *(name for t in service.transforms for name in t.outputs))
 
+    def fetch(self, features: str | Sequence[str], entities: Sequence[Mapping]) -> DataFrame:
+        """A named service, or a list of ``view:feature``, for a few entities given as dicts of keys and inputs.
+
+        The keys become filters on the scans, so only these entities' rows are read and joined.
+        """
+        spine = pa.Table.from_pylist(list(entities))
+        narrowed = copy.copy(self)
+        narrowed._only_keys = spine.to_pydict()
+        service = features if isinstance(features, str) else FeatureService("listed", features)
+        return narrowed.serve(service, self.spark.createDataFrame(spine))
+
     def _column_names(self, spine: DataFrame, features: Sequence[str], full_names: bool) -> dict[str, str]:
         for view, _ in self.catalog.by_view(features):
             require(spine.columns, view.entity.keys, "the entity table")

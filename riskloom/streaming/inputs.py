@@ -23,9 +23,14 @@ def file_stream(spark: SparkSession, table: Table, data_dir: str, files_per_batc
 def kafka_stream(spark: SparkSession, servers: str, topics: Mapping[str, str], **options: str) -> DataFrame:
     """Messages from Kafka; ``topics`` maps the broker's topic names to ``transactions`` and ``claims``.
 
-    Spark's Kafka connector must be on the class path.
+    A crowded partition is read by several tasks. Spark's Kafka connector must be on the class path.
     """
-    settings = {"kafka.bootstrap.servers": servers, "subscribe": ",".join(topics), "startingOffsets": "earliest"}
+    settings = {
+        "kafka.bootstrap.servers": servers,
+        "subscribe": ",".join(topics),
+        "startingOffsets": "earliest",
+        "maxRecordsPerPartition": "500000",
+    }
     return from_kafka_records(spark.readStream.format("kafka").options(**{**settings, **options}).load(), topics)
 
 

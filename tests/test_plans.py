@@ -67,7 +67,7 @@ def test_warehouse_tables_join_without_a_shuffle(spark, tiny, tmp_path):
     warehouse.create_namespace(str(tmp_path))
     for table in (CREDIT, RISK):
         warehouse.recreate(table, buckets=4)
-        warehouse.fill(table, table.read(spark, tiny), buckets=4)
+        warehouse.fill(table, table.read(spark, tiny))
     credit, risk = (newest(warehouse.source(table).read(spark), ["customer_id"]) for table in (CREDIT, RISK))
     with settings(spark, NO_BROADCAST):
         assert "Exchange" not in final_plan(credit.join(risk, "customer_id").select("credit_score", "dui_flag"))

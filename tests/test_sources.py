@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.versions import newest
 from riskloom.plans.catalog import CUSTOMER_VIEW, insurance_catalog
+from riskloom.plans.claim_features import claims_aggregations_build
 from riskloom.plans.loading import EXPORT_NAMES, local_file_export, staged_bulk_load, warehouse_load
 from riskloom.plans.quality import verify_table_counts
 from riskloom.plans.serving import feature_log_sink
@@ -114,6 +115,9 @@ def test_warehouse_is_replaced_quarantines_and_serves_features(spark, tiny, tmp_
     assert values(quarantined, "row_id", "offending_column") == [(-2, "customer_id"), (-1, "state")]
     store = FeatureStore(spark, insurance_catalog(Warehouse(spark, "loaded_twice").source))
     assert store.current(CUSTOMER_VIEW).count() > 0
+    built = claims_aggregations_build(spark, tiny, namespace="loaded_twice")
+    served = store.latest(built.select("customer_id"), ["claims_aggregation_features:claims_count_5y"])
+    assert_same(served, built.select("customer_id", "claims_count_5y"))
 
 
 def test_database_round_trip(spark):

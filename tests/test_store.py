@@ -13,7 +13,7 @@ from riskloom.plans.serving import feature_service_dispatch, latest_lookup
 from riskloom.plans.underwriting import underwriting_end_to_end
 from riskloom.schema import SchemaError
 from riskloom.sources.tables import CREDIT, PROFILES, QUOTES, RISK, SERVICES
-from tests.support import Stop, add_file, assert_same, at, frame, sql_result, stopped_at, values
+from tests.support import Stop, add_file, assert_same, at, final_plan, frame, sql_result, stopped_at, values
 
 CREDIT_VIEW = VIEW_NAMES[CREDIT]
 
@@ -76,6 +76,15 @@ def test_service_is_priced_now_or_as_of_a_time(spark, one_customer):
     ]
 
 
+def test_a_few_entities_are_fetched_by_filtered_scans(spark, one_customer):
+    store = open_store(spark, one_customer)
+    quotes = store.fetch("quick_quote", [{"customer_id": key, **STANDARD_CONTEXT} for key in ("C1", "C9", None)])
+    assert values(quotes, "customer_id", "estimated_annual_premium") == [(None, 640.0), ("C1", 544.0), ("C9", 640.0)]
+    scores = store.fetch([f"{CREDIT_VIEW}:credit_score"], [{"customer_id": "C1"}])
+    assert values(scores) == [("C1", 810)]
+    assert "EqualTo(customer_id,C1)" in final_plan(scores)
+
+
 def test_expired_values_are_withheld_on_request(spark, one_customer):
     store, spine = open_store(spark, one_customer), frame(spark, "customer_id string", [("C1",)])
     features = [f"{CREDIT_VIEW}:credit_score", f"{VIEW_NAMES[PROFILES]}:age"]
