@@ -5,6 +5,7 @@ Every job is a command, and its plain parameters are the command's options.
 
 import argparse
 import inspect
+import logging
 import types
 import typing
 from collections.abc import Callable, Sequence
@@ -96,6 +97,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job = options.pop("job")
     save = options.pop("save")
 
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("riskloom").setLevel(logging.INFO)
     result = job(SparkSession.getActiveSession() or build_session(), **options)
     if save:
         result.write.parquet(save)

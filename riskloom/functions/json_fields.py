@@ -5,12 +5,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
-
+from riskloom.functions.evaluation import computed_once
 
-def computed_once(value: Column) -> Column:
-    """Mark a costly column, so that later filters read its result instead of repeating its work."""
-    return F.explode(F.array(value))
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 
 
 def with_json_object(rows: DataFrame, name: str, text: Column, fields: Iterable[str]) -> DataFrame:
@@ -55,5 +52,5 @@ def as_number(value: Column) -> Column:
 
 def first_if_list(value: Column) -> Column:
     """A list's first element, absent if the list is empty; any other value as it is."""
-    is_list = F.schema_of_variant(value).startswith("ARRAY")
-    return F.when(is_list, F.try_variant_get(value, "$[0]", "variant")).otherwise(value)
+    elements = value.try_cast("array<variant>")
+    return F.when(elements.isNull(), value).otherwise(F.get(elements, 0))

@@ -6,7 +6,7 @@ tables in the two Python transform styles, as templates for rules that columns c
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 import numpy as np
 import pandas as pd
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.bands import Bands
+from riskloom.functions.evaluation import computed_once
 from riskloom.functions.numbers import clamp, round_binary, round_binary_array
 
 # The rate tables: yearly base rate, values assumed for missing inputs, and factors by band.
@@ -38,7 +39,7 @@ ANNUAL = "estimated_annual_premium"
 OUTPUTS = dict.fromkeys((*FACTORS, BASE, MONTHLY, ANNUAL), "double")
 
 
-def _factors(inputs: Mapping, banded, limited) -> dict:
+def _factors(inputs: Mapping, banded: Callable, limited: Callable) -> dict:
     """The five factors, in the order in which they are multiplied, for columns, arrays or numbers."""
     return {
         "age_factor": banded(AGE_FACTORS, inputs["age"]),
@@ -70,13 +71,15 @@ def rating_inputs(rows: DataFrame) -> dict[str, Column]:
 def price(rows: DataFrame) -> DataFrame:
     """Add the five factors and three premiums. Each premium is rounded to cents before further use."""
     inputs = rating_inputs(rows)
-    return (
-        rows.withColumns(_factors(inputs, Bands.of, clamp))
-        .withColumn(BASE, round_binary(math.prod(map(F.col, FACTORS), start=F.lit(BASE_RATE))))
-        .withColumn(ANNUAL, F.col(BASE) * CREDIT_FACTORS.of(inputs["credit_score"]))
-        .withColumn(ANNUAL, round_binary(F.col(ANNUAL)))
-        .withColumn(MONTHLY, round_binary(F.col(ANNUAL) / 12))
-    )
+    premiums = {
+        BASE: math.prod(map(F.col, FACTORS), start=F.lit(BASE_RATE)),
+        ANNUAL: F.col(BASE) * CREDIT_FACTORS.of(inputs["credit_score"]),
+        MONTHLY: F.col(ANNUAL) / 12,
+    }
+    rows = rows.withColumns(_factors(inputs, Bands.of, clamp))
+    for name, amount in premiums.items():
+        rows = rows.withColumn(name, computed_once(amount)).withColumn(name, round_binary(F.col(name)))
+    return rows
 
 
 def price_record(record: Mapping) -> dict[str, float]:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.evaluation import computed_once
 from riskloom.functions.numbers import clamp
 from riskloom.functions.scorecards import Rule, points, reasons
 from riskloom.functions.tiers import UNDERWRITING_TIERS, risk_from_credit
@@ -68,7 +69,7 @@ def decide(rows: DataFrame) -> DataFrame:
     findings = reasons(REFERRALS)
     decision = F.when(tier == "decline", "decline").when((tier == "substandard") | (F.size(findings) > 0), "refer")
     return (
-        rows.withColumn("underwriting_risk_score", blend + points(ADJUSTMENTS))
+        rows.withColumn("underwriting_risk_score", computed_once(blend + points(ADJUSTMENTS)))
         .withColumn("underwriting_risk_score", F.round(clamp(F.col("underwriting_risk_score"), 0.0, 100.0), 2))
         .withColumn("quote_tier", UNDERWRITING_TIERS.of(F.col("underwriting_risk_score")))
         .withColumns({"decision": decision.otherwise("accept"), "reasons": reasons((*REFERRALS, *ADJUSTMENTS))})

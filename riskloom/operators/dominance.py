@@ -31,7 +31,7 @@ def with_dominated_sum(
     placed = rows.withColumns(reverse)
     lines = Slicing.plan(placed, keys, [*first, *(f"_reverse_{column}" for column in second)])
     if lines.cuts is None:
-        return _within_groups(rows, keys, first, second, weight, name, lines.tasks)
+        return _within_groups(rows, keys, first, second, weight, name, lines.slices)
 
     hot = lines.numbered(lines.hot(placed), "_line")
     columns = Slicing.plan(hot, keys, [*second, *(f"_reverse_{column}" for column in first)])
@@ -39,16 +39,24 @@ def with_dominated_sum(
     hot = hot.drop(*reverse)
 
     cells = hot.groupBy(*keys, "_line", "_column").agg(F.sum(weight).alias(weight))
-    cells = _within_groups(cells, keys, ["_line"], ["_column"], weight, "_in_cells", lines.tasks).drop(weight)
-    hot = _within_groups(hot, [*keys, "_column"], first, second, weight, "_in_column", lines.tasks)
-    hot = _within_groups(hot, [*keys, "_line"], first, ["_column"], weight, "_in_line", lines.tasks)
+    cells = _within_groups(cells, keys, ["_line"], ["_column"], weight, "_in_cells", lines.slices).drop(weight)
+    hot = _within_groups(hot, [*keys, "_column"], first, second, weight, "_in_column", lines.slices)
+    hot = _within_groups(hot, [*keys, "_line"], first, ["_column"], weight, "_in_line", lines.slices)
     hot = lookup(hot, cells, [*keys, "_line", "_column"], match_nulls=True).select(
         *rows.columns, (F.col("_in_column") + F.col("_in_line") + or_zero("_in_cells")).alias(name)
     )
-    return _within_groups(lines.ordinary(rows), keys, first, second, weight, name, lines.tasks).unionByName(hot)
+    return _within_groups(lines.ordinary(rows), keys, first, second, weight, name, lines.slices).unionByName(hot)
 
 
-def _within_groups(rows, groups, first, second, weight, name, tasks) -> DataFrame:
+def _within_groups(
+    rows: DataFrame,
+    groups: Sequence[str],
+    first: Sequence[str],
+    second: Sequence[str],
+    weight: str,
+    name: str,
+    slices: int,
+) -> DataFrame:
     """The dominated sum inside groups of bounded size, many of which share one vectorized call."""
 
     def add_sums(table: pa.Table) -> pa.Table:
@@ -59,7 +67,7 @@ def _within_groups(rows, groups, first, second, weight, name, tasks) -> DataFram
         return table.append_column(name, pa.array(sums))
 
     schema = StructType([*rows.schema.fields, StructField(name, LongType())])
-    bundle = F.pmod(F.xxhash64(*groups), F.lit(4 * tasks))
+    bundle = F.pmod(F.xxhash64(*groups), F.lit(4 * slices))
     return rows.groupBy(bundle).applyInArrow(add_sums, schema)
 
 

@@ -1,11 +1,15 @@
 """Graph measures as repeated joins and aggregations. Progress is stored in the shared folder."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.lookup import lookup
 from riskloom.session import cut_lineage
 
+log = logging.getLogger(__name__)
+
 _STEPS_PER_CHECK = 6
 
 
@@ -47,6 +51,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
         series = cut_lineage(series, "series")
         ratio = series.agg(F.try_divide(F.sum(term), F.sum(previous))).first()[0] or 0.0
         error = (series.agg(F.max(F.abs(term - ratio * previous))).first()[0] or 0.0) / (1 - ratio)
+        log.info("ranks are within %.2g of the fixed point", error)
         if error <= tolerance / (2 + tolerance):
             break
 

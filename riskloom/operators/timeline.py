@@ -7,19 +7,26 @@ than the calendar, so a burst within an hour, or at one instant, is spread too.
 the work: every row is processed, and any cuts give the same result.
 """
 
+import logging
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.operators.lookup import lookup
+from riskloom.operators.lookup import lookup, stack
+
+log = logging.getLogger(__name__)
 
 MIN_SLICE_ROWS_SETTING = "spark.riskloom.minSliceRows"
-MIN_SLICE_ROWS = 100_000
-LARGE_SLICE_ROWS = 2_000_000
+MIN_SLICE_ROWS = 25_000
+LARGE_SLICE_ROWS = 500_000
 MAX_SLICES = 200_000
+
+# Slices are hashed to tasks, so they are kept well below a task's share. A key that fills only a few stays whole.
+_SLICES_PER_TASK = 8
+_FEWEST_CUTS = 4
 _PROBES_PER_SLICE = 32
 
 
@@ -29,13 +36,13 @@ class Slicing:
 
     ``cuts`` has a sorted list of positions for each hot key, or is ``None`` if no key is hot. It
     holds at most about ``MAX_SLICES`` positions whatever the input's size, so it can be broadcast.
-    ``tasks`` is the number of slice-sized tasks that all rows together fill.
+    ``slices`` is the number of slices that all rows together would fill.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     cuts: DataFrame | None
-    tasks: int
+    slices: int
 
     @classmethod
     def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Slicing":
@@ -43,13 +50,13 @@ class Slicing:
         spark = rows.sparkSession
         total = rows.count()
         smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
-        wanted = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), total // LARGE_SLICE_ROWS)
-        tasks = min(wanted, total // smallest, MAX_SLICES)
-        if tasks <= 1:
-            return cls(keys, order, None, 1)
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        slices = min(max(_SLICES_PER_TASK * tasks, total // LARGE_SLICE_ROWS), total // smallest, MAX_SLICES)
+        if slices <= _FEWEST_CUTS:
+            return cls(keys, order, None, max(slices, 1))
 
-        fraction = min(1.0, tasks * _PROBES_PER_SLICE / total)
-        stride = math.ceil(total * fraction / tasks)
+        fraction = min(1.0, slices * _PROBES_PER_SLICE / total)
+        stride = math.ceil(total * fraction / slices)
         cuts = (
             rows.select(*keys, F.struct(*order).alias("_position"))
             .sample(fraction=fraction, seed=0)
@@ -57,10 +64,12 @@ class Slicing:
             .where(F.col("_place") % stride == 0)
             .groupBy(*keys)
             .agg(F.sort_array(F.collect_set("_position")).alias("_cuts"))
+            .where(F.size("_cuts") >= _FEWEST_CUTS)
         )
         # The cuts are fixed now, so that a retried task assigns its rows to the same slices.
         fixed = cuts.toArrow()
-        return cls(keys, order, spark.createDataFrame(fixed, cuts.schema) if fixed.num_rows else None, tasks)
+        log.info("%d values of %s are hot among %d rows", fixed.num_rows, ", ".join(keys), total)
+        return cls(keys, order, spark.createDataFrame(fixed, cuts.schema) if fixed.num_rows else None, slices)
 
     def hot(self, rows: DataFrame) -> DataFrame:
         """The rows of keys that are cut."""
@@ -74,7 +83,7 @@ class Slicing:
         """Add each row's slice: the number of its key's cuts at or before it, by binary search."""
         rows = lookup(rows, F.broadcast(self.cuts), self.keys, match_nulls=True)
         rows = rows.withColumns({"_position": F.struct(*self.order), name: F.lit(0)})
-        for bit in reversed(range(self.tasks.bit_length())):
+        for bit in reversed(range(self.slices.bit_length())):
             further = F.col(name) + (1 << bit)
             reached = F.get("_cuts", further - 1) <= F.col("_position")
             rows = rows.withColumn(name, F.when(reached, further).otherwise(F.col(name)))
@@ -112,7 +121,15 @@ def _add_skipping_nulls(left: Column, right: Column) -> Column:
     return F.coalesce(left + right, left, right)
 
 
-def _running(rows, contributors, slicing, values, inclusive, aggregate, combine) -> DataFrame:
+def _running(
+    rows: DataFrame,
+    contributors: DataFrame,
+    slicing: Slicing,
+    values: Mapping[str, str],
+    inclusive: bool,
+    aggregate: Callable[[str], Column],
+    combine: Callable[[Column, Column], Column],
+) -> DataFrame:
     keys = slicing.keys
 
     def so_far(*partition: str) -> dict[str, Column]:
@@ -124,9 +141,10 @@ def _running(rows, contributors, slicing, values, inclusive, aggregate, combine)
         return rows.withColumns(so_far(*keys))
 
     earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per slice of a hot key, so this is as bounded as the cuts are.
+    every_slice = slicing.cuts.select(*keys, F.explode(F.sequence(F.lit(0), F.size("_cuts"))).alias("_slice"))
+    # One row per slice of a hot key, with or without contributors, so this is as bounded as the cuts are.
     carried = (
-        slicing.numbered(slicing.hot(contributors))
+        stack([slicing.numbered(slicing.hot(contributors)), every_slice])
         .groupBy(*keys, "_slice")
         .agg(*(aggregate(column).alias(name) for name, column in values.items()))
         .select(*keys, "_slice", *(aggregate(name).over(earlier_slices).alias(f"_carried{name}") for name in values))

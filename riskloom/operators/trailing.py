@@ -85,7 +85,9 @@ def with_trailing(
     return ordinary.unionByName(hot).select(*rows.columns, *results)
 
 
-def _by_range_frames(rows, keys, time, totals, include_now) -> DataFrame:
+def _by_range_frames(
+    rows: DataFrame, keys: Sequence[str], time: str, totals: dict[_Total, str], include_now: bool
+) -> DataFrame:
     """Totals for keys that fit in a task: all up to now, minus all that has left the window."""
     timeline = Window.partitionBy(*keys).orderBy("_at")
 
@@ -103,7 +105,9 @@ def _by_range_frames(rows, keys, time, totals, include_now) -> DataFrame:
     )
 
 
-def _events(rows, keys, time, totals, include_now, tie_order) -> DataFrame:
+def _events(
+    rows: DataFrame, keys: Sequence[str], time: str, totals: dict[_Total, str], include_now: bool, tie_order: Column
+) -> DataFrame:
     """Rows as events whose running sum is the window's content, so that a timeline can be cut anywhere.
 
     A row enters the totals at its time, leaves each window when that has passed, and reads the

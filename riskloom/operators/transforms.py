@@ -69,7 +69,8 @@ class RecordTransform(Transform):
             except KeyError as missing:
                 raise SchemaError(f"the transform's output lacks {missing.args[0]}") from None
 
-        return self._in_python(rows, evaluate)
+        # A call per record costs far more than moving the record, so the tasks are evened out first.
+        return self._in_python(rows.hint("rebalance"), evaluate)
 
 
 class FrameTransform(Transform):

@@ -7,6 +7,7 @@ started with, and a stopped write leaves only files that no manifest names. One
 """
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Callable, Sequence
@@ -18,6 +19,8 @@ from riskloom.operators.lookup import lookup
 from riskloom.schema import Columns, conform, ddl
 from riskloom.sources.filesystem import Folder
 
+log = logging.getLogger(__name__)
+
 Fold = Callable[[DataFrame], DataFrame]
 """Reduces rows to one per key, such as the newest or the sum. Folding in steps must equal folding once."""
 
@@ -125,6 +128,7 @@ class CommittedTable:
             "notes": {**base["notes"], **notes},
         }
         self._commits.publish(f"{sequence:0{_SEQUENCE_DIGITS}}-{label or token}.json", json.dumps(manifest))
+        log.info("committed %s as version %d of %s", label or "a write", sequence, self.path)
         return manifest
 
     def _scan(self, manifest: dict, parts: list) -> DataFrame:

@@ -7,7 +7,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.json_fields import as_number, as_string, computed_once, with_json_object
+from riskloom.functions.evaluation import computed_once
+from riskloom.functions.json_fields import as_number, as_string, with_json_object
 from riskloom.functions.numbers import is_true
 from riskloom.functions.times import parse_event_time
 from riskloom.schema import Columns
@@ -98,7 +99,7 @@ def parse_messages(messages: DataFrame, *topics: Topic) -> DataFrame:
         .when(F.col("event_timestamp").isNull(), "bad_time")
     )
     return (
-        with_json_object(messages, "body", F.col("payload"), fields)
+        with_json_object(_over_all_cores(messages), "body", F.col("payload"), fields)
         .withColumns({column: readers[kind](F.col("body")[name]) for name, (kind, column) in fields.items()})
         .withColumn("event_timestamp", computed_once(parse_event_time(F.col("event_timestamp"))))
         .withColumn("reason", reason)
@@ -106,6 +107,13 @@ def parse_messages(messages: DataFrame, *topics: Topic) -> DataFrame:
     )
 
 
+def _over_all_cores(messages: DataFrame) -> DataFrame:
+    """Spread a batch that has too few splits to keep the cluster busy, since parsing costs more than a shuffle."""
+    if messages.isStreaming or messages.rdd.getNumPartitions() > messages.sparkSession.sparkContext.defaultParallelism:
+        return messages
+    return messages.hint("rebalance")
+
+
 def rejected(parsed: DataFrame) -> DataFrame:
     """The unusable ones among parsed messages, with their raw payload."""
     return parsed.where("reason IS NOT NULL").select(*REJECT_COLUMNS)

@@ -68,7 +68,9 @@ class PushIngest(StreamJob):
         return current.join(counts, self.keys, "left").fillna(0, ["history_rows"])
 
 
-def _push_extract(spark, data_dir, source: Table, target: Target, output: str | None, *shown: str) -> DataFrame:
+def _push_extract(
+    spark: SparkSession, data_dir: str, source: Table, target: Target, output: str | None, *shown: str
+) -> DataFrame:
     latest = PushIngest(spark, source, ["customer_id"], target, output).catch_up(file_stream(spark, source, data_dir))
     return latest.select("customer_id", source.identity, *shown, "event_timestamp", "history_rows")
 

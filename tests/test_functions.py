@@ -171,6 +171,7 @@ def test_json_fields_keep_their_kind(spark):
         '{"a": [7, "x"]}': (7.0, None),
         '{"a": [[7]]}': (None, None),
         '{"a": []}': (None, None),
+        '{"a": "[7]"}': (None, "[7]"),
         '{"a": true}': (None, None),
         '{"a": {"b": 1}}': (None, None),
         '{"A": 1}': (None, None),

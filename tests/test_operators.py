@@ -97,6 +97,12 @@ def test_point_in_time_equals_brute_force(spark, draw, either_path):
     assert values(joined, "id", "value", "recent") == sorted(expected * 2, key=lambda row: row[0])
 
 
+def test_one_version_reaches_all_later_rows_of_a_busy_key(spark, either_path):
+    spine = frame(spark, "key string, time timestamp_ntz", [("hot", START + n * MINUTE) for n in range(300)])
+    history = History(frame(spark, VERSIONS, [("hot", START + 100 * MINUTE, None, 1, 7)]), ["value"])
+    assert values(point_in_time_join(spine, ["key"], "time", [history]), "value") == [(None,)] * 100 + [(7,)] * 200
+
+
 @pytest.mark.parametrize("include_now", [True, False])
 def test_trailing_equals_brute_force(spark, draw, either_path, include_now):
     rows = [(n, some_key(draw), some_time(draw), draw.choice([None, draw.randrange(-50, 50)])) for n in range(400)]
@@ -123,7 +129,7 @@ def test_slices_are_balanced_even_within_one_instant(spark):
     with settings(spark, CLUSTER_LIKE):
         slicing = Slicing.plan(rows, ["key"], ["time", "id"])
     largest = slicing.numbered(rows).groupBy("key", "_slice").count().agg(F.max("count")).first()[0]
-    assert largest < 2 * 300_000 / slicing.tasks < 50_000
+    assert largest < 2 * 300_000 / slicing.slices < 50_000
     counted = running_sum(rows, slicing, {"place": "one"})
     assert counted.where("place <> if(key = -1, id div 3 + 1, 1)").isEmpty()
 

@@ -32,6 +32,11 @@ def test_pricing_reads_only_what_it_needs_and_reduces_versions_before_the_shuffl
     assert len(re.findall(r"WindowGroupLimit .* Partial", plan)) == 3
 
 
+def test_a_filter_on_the_premium_does_not_copy_the_formula(spark, tiny):
+    plan = final_plan(premium_quote(spark, tiny).where("estimated_monthly_premium > 100"))
+    assert not any("requested_coverage" in line for line in plan.splitlines() if " Filter " in line)
+
+
 def test_materialized_range_reaches_the_scan(spark, tiny):
     view = open_store(spark, tiny).catalog.view(VIEW_NAMES[CREDIT])
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
