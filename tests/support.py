@@ -105,9 +105,9 @@ def values(rows: DataFrame, *columns: str) -> list[tuple]:
     return _ordered((rows.select(*columns) if columns else rows).toArrow())
 
 
-def assert_same(actual: DataFrame, expected: pa.Table | DataFrame) -> None:
+def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns, types and rows in any order; doubles may differ in their last digits."""
-    actual, expected = actual.toArrow(), expected.toArrow() if isinstance(expected, DataFrame) else expected
+    actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
