@@ -42,18 +42,18 @@ def customers_at(spark: SparkSession, data_dir: str, cutoff: datetime) -> DataFr
     filed = F.col("event_timestamp")
 
     def as_it_stood(table: Table) -> DataFrame:
-        return newest(table.read(spark, data_dir).where(within(filed, end=cutoff)), ["customer_id"]).drop(*RECENCY)
+        return newest(table.read(spark, data_dir).where(within(filed, end=cutoff)), [table.key])
 
-    claims = (
-        CLAIMS.current(spark, data_dir)
-        .groupBy("customer_id")
-        .agg(
-            F.count_if(in_last(filed, 3 * YEAR, cutoff)).alias("recent_claims"),
-            F.bool_or(in_last(filed, YEAR, cutoff + YEAR)).alias("had_claim"),
-        )
+    recent = as_it_stood(CLAIMS).where(in_last(filed, 3 * YEAR, cutoff))
+    next_year = CLAIMS.current(spark, data_dir).where(in_last(filed, YEAR, cutoff + YEAR))
+    by_customer = (
+        as_it_stood(CREDIT).drop(*RECENCY),
+        as_it_stood(RISK).drop(*RECENCY),
+        recent.groupBy("customer_id").agg(F.count("*").alias("recent_claims")),
+        next_year.groupBy("customer_id").agg(F.lit(True).alias("had_claim")),
     )
-    customers = as_it_stood(PROFILES)
-    for features in (as_it_stood(CREDIT), as_it_stood(RISK), claims):
+    customers = as_it_stood(PROFILES).drop(*RECENCY)
+    for features in by_customer:
         customers = customers.join(features, "customer_id", "left")
     return customers.fillna({"recent_claims": 0, "had_claim": False})
 

@@ -101,6 +101,9 @@ def with_prediction(rows: DataFrame, path: str, name: str) -> DataFrame:
 
 
 def with_probability(rows: DataFrame, path: str, name: str) -> DataFrame:
-    """Add the probability of a true label under the saved classifier at ``path``."""
+    """Add the probability of a true label under the saved classifier at ``path``.
+
+    It is given to six places; further digits would vary with the order in which the fit's tasks finished.
+    """
     scored = PipelineModel.load(path).transform(rows)
-    return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))
+    return scored.select(*rows.columns, F.round(vector_to_array("probability")[1], 6).alias(name))

@@ -3,15 +3,13 @@ WITH transactions AS (
     FROM {{parsed_messages}} WHERE topic = 'transactions' AND reason IS NULL AND event_timestamp >= TIMESTAMP '1970-01-01'
 ),
 firsts AS (
-    SELECT DISTINCT ON (id, customer_id, date_trunc('hour', event_timestamp)) * FROM transactions ORDER BY received_at, message_id
-),
-copies AS (
-    SELECT *, amount::VARCHAR::DECIMAL(25, 2) AS cents,
-        date_trunc('hour', event_timestamp) - to_hours(unnest(range(24))) AS window_start
-    FROM firsts
+    SELECT DISTINCT ON (id, customer_id, window_start)
+        *, date_trunc('hour', event_timestamp) AS window_start, amount::VARCHAR::DECIMAL(25, 2) AS cents
+    FROM transactions
+    ORDER BY received_at, message_id
 )
-SELECT customer_id, window_start, window_start + INTERVAL 24 HOUR AS window_end, count(*) AS transaction_count,
+SELECT customer_id, window_start, window_start + INTERVAL 1 HOUR AS window_end, count(*) AS transaction_count,
     sum(cents)::DECIMAL(25, 2) AS amount_sum, avg(cents) AS amount_avg
-FROM copies
+FROM firsts
 WHERE window_end <= (SELECT max(event_timestamp) - INTERVAL 5 MINUTE FROM transactions)
 GROUP BY ALL

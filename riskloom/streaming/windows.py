@@ -127,11 +127,11 @@ def stream_closed_windows(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    length: timedelta = DAY,
+    length: timedelta = HOUR,
     slide: timedelta = HOUR,
     lateness: timedelta = ALLOWED_LATENESS,
 ) -> DataFrame:
-    """Append each customer's window to a Parquet table once the watermark has closed it; return that table."""
+    """Append each customer's hour, or longer sliding window, to a table once the watermark has closed it."""
     windows = closed_windows(file_stream(spark, MESSAGES, data_dir), length, slide, lateness)
     return append_available(windows, output_folder(spark, "stream", output), "windows")
 

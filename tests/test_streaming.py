@@ -104,11 +104,17 @@ def test_the_watermark_emits_closed_windows_and_drops_what_is_behind_it(spark, t
     ]
     emitted = []
     for batch in batches:
-        windows = stream_closed_windows(spark, add_file(tmp_path, MESSAGES, batch), str(tmp_path / "job"), length=HOUR)
+        windows = stream_closed_windows(spark, add_file(tmp_path, MESSAGES, batch), str(tmp_path / "job"))
         emitted.append(values(windows, "window_start", "transaction_count"))
     assert emitted == [[], [(NOON, 2)], [(NOON, 2), (NOON + HOUR, 2)]]
 
 
+def test_closed_windows_can_slide(spark, tmp_path):
+    sent = [message(1, amount=1), message(2, NOON + HOUR, amount=3), message(3, NOON + 4 * HOUR)]
+    windows = stream_closed_windows(spark, add_file(tmp_path, MESSAGES, sent), length=2 * HOUR)
+    assert values(windows, "window_start", "amount_avg") == [(NOON - HOUR, 1.0), (NOON, 2.0), (NOON + HOUR, 3.0)]
+
+
 def test_quotes_are_priced_once_across_runs(spark, tiny, tmp_path):
     for table in (PROFILES, CREDIT, RISK):
         add_file(tmp_path, table, pq.read_table(table.path(tiny)))
