@@ -30,10 +30,14 @@ def order_statistics(rows: DataFrame, groups: Sequence[str], value: str, ranks:
 
     Values must be finite; nulls are skipped, and null is a group value like any other.
 
-    A histogram with bins 0.1% wide, which map tasks combine before the shuffle, tells which bin
-    holds each rank. Only the distinct values in those few bins are then put in order.
+    Map tasks first combine equal values. A histogram with bins 0.1% wide then tells which bin holds
+    each rank, and only the distinct values in those few bins are put in order.
     """
-    binned = rows.withColumn("_bin", F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BINS_PER_LOG_UNIT))
+    tallies = (
+        rows.groupBy(*groups, value)
+        .agg(F.count(value).alias("_count"))
+        .withColumn("_bin", F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BINS_PER_LOG_UNIT))
+    )
 
     def holds(rank: Rank) -> Column:
         index = rank(F.col("_size"))
@@ -44,8 +48,8 @@ def order_statistics(rows: DataFrame, groups: Sequence[str], value: str, ranks:
         return F.sum("_count").over(so_far) - F.col("_count")
 
     wanted_bins = (
-        binned.groupBy(*groups, "_bin")
-        .agg(F.count(value).alias("_count"))
+        tallies.groupBy(*groups, "_bin")
+        .agg(F.sum("_count").alias("_count"))
         .withColumns(
             {"_start": count_before("_bin", *groups), "_size": F.sum("_count").over(Window.partitionBy(*groups))}
         )
@@ -53,9 +57,7 @@ def order_statistics(rows: DataFrame, groups: Sequence[str], value: str, ranks:
         .drop("_count")
     )
     return (
-        lookup(binned, wanted_bins, [*groups, "_bin"], "inner", match_nulls=True)
-        .groupBy(*groups, "_bin", "_start", "_size", value)
-        .agg(F.count("*").alias("_count"))
+        lookup(tallies, wanted_bins, [*groups, "_bin"], "inner", match_nulls=True)
         .withColumn("_start", F.col("_start") + count_before(value, *groups, "_bin"))
         .groupBy(*groups)
         .agg(*(F.max(F.when(holds(rank), F.col(value))).alias(name) for name, rank in ranks.items()))

@@ -15,6 +15,7 @@ from riskloom.operators.trailing import Trailing, with_trailing
 from riskloom.operators.versions import newest
 from riskloom.plans.catalog import BUSINESS_DATE
 from riskloom.plans.claim_features import FRAUD_SCORE_THRESHOLD, all_aggregates, claims_aggregations_build, per_customer
+from riskloom.session import cut_lineage
 from riskloom.sources.tables import CLAIMS, LABS, PROFILES, PROVIDERS, RISK
 
 ASSESSED_COLUMNS = ("claim_id", "customer_id", "claim_type", "claim_amount_requested", "claim_status", "fraud_score")
@@ -87,16 +88,22 @@ def first_claims_batch(
 ) -> DataFrame:
     """Assess the ``count`` claims with the least ids, as a quick check of a load.
 
-    The features cover those customers' whole histories, but no other customer's are computed.
+    The features cover those customers' whole histories. Only claims that ever were theirs are
+    shuffled; each short list is stored first, so that Spark knows how small it is.
     """
-    claims = CLAIMS.current(spark, data_dir)
-    chosen = claims.orderBy("claim_id").limit(count)
+    raw = CLAIMS.read(spark, data_dir)
+
+    def current(claim_ids: DataFrame) -> DataFrame:
+        return newest(lookup(raw, claim_ids, ["claim_id"], "left_semi"), ["claim_id"])
 
     def of_chosen(rows: DataFrame) -> DataFrame:
         return lookup(rows, chosen.select("customer_id"), ["customer_id"], "left_semi")
 
+    least_ids = raw.select("claim_id").distinct().orderBy("claim_id").limit(count)
+    chosen = cut_lineage(current(least_ids).select(*ASSESSED_COLUMNS), "chosen_claims")
+    ever_theirs = cut_lineage(of_chosen(raw).select("claim_id").distinct(), "claim_ids")
     customers = of_chosen(PROFILES.read(spark, data_dir))
-    return _assessed(chosen, per_customer(customers, of_chosen(claims), all_aggregates(as_of), as_of))
+    return _assessed(chosen, per_customer(customers, current(ever_theirs), all_aggregates(as_of), as_of))
 
 
 def claim_settlement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,7 +65,8 @@ class ClaimBackfill(StreamJob):
         super().__init__(spark, folder)
         fold = partial(newest, keys=_EVENT, recency=[*self._RANK])
         self.timeline = self.table("claim_timeline", {**self.COLUMNS, **self._RANK}, fold)
-        self.timeline.replace(history.withColumn("from_history", F.lit(True)), "history")
+        if not self.timeline.exists():
+            self.timeline.replace(history.withColumn("from_history", F.lit(True)), "history")
 
     def process(self, batch: DataFrame, label: str) -> None:
         events = (

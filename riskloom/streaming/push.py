@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.versions import newest
 from riskloom.schema import SchemaError, require
+from riskloom.sources.batch import CommittedSource
 from riskloom.sources.staging import refuse_missing_values
 from riskloom.sources.tables import RISK, TRANSACTIONS, Table
 from riskloom.streaming.inputs import file_stream
@@ -60,6 +61,11 @@ class PushIngest(StreamJob):
         refuse_missing_values(batch, self.source)
         return batch.select(*declared)
 
+    def as_source(self) -> CommittedSource:
+        """The pushed rows as a source for feature views: the snapshot if one is kept, otherwise the history."""
+        table = self.history if self.target == "history" else self.snapshot
+        return CommittedSource(table.path, tie_break=self.source.identity)
+
     def result(self) -> DataFrame:
         """Each key's newest row with ``history_rows``, the number of rows that history holds for the key."""
         history = self.history.read()

@@ -132,8 +132,9 @@ class TransactionBackfill(TransactionJob):
     def __init__(self, spark: SparkSession, history: DataFrame, folder: str | None = None):
         super().__init__(spark, folder)
         self.combined = self.table("combined_transactions", {**self.COLUMNS, "origin": "string", **_ENTRY})
-        marks = {"origin": F.lit("history"), "message_id": F.lit(None), "weight": F.lit(1)}
-        self.combined.replace(TRANSACTIONS.without_copies(history, *self.COLUMNS).withColumns(marks), "history")
+        if not self.combined.exists():
+            marks = {"origin": F.lit("history"), "message_id": F.lit(None), "weight": F.lit(1)}
+            self.combined.replace(TRANSACTIONS.without_copies(history, *self.COLUMNS).withColumns(marks), "history")
 
     def consume(self, entries: DataFrame, label: str) -> None:
         keys = [*_ID, "event_timestamp"]

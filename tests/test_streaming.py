@@ -11,13 +11,20 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.times import HOUR, MINUTE
 from riskloom.jobs import all_jobs
+from riskloom.plans.catalog import CUSTOMER_VIEW, files_in, insurance_catalog
 from riskloom.schema import SchemaError
 from riskloom.sources.tables import CREDIT, MESSAGES, PROFILES, QUOTES, REQUEST_LOGS, RISK, TRANSACTIONS
-from riskloom.streaming.inputs import from_kafka_records
+from riskloom.store import FeatureStore
+from riskloom.streaming.inputs import file_stream, from_kafka_records
 from riskloom.streaming.messages import TRANSACTION_TOPIC, stream_message_rejects
 from riskloom.streaming.push import PushIngest
 from riskloom.streaming.quotes import stream_quote_pricing
-from riskloom.streaming.windows import stream_closed_windows, stream_hourly_counts, stream_sliding_amounts
+from riskloom.streaming.windows import (
+    WindowedAmounts,
+    stream_closed_windows,
+    stream_hourly_counts,
+    stream_sliding_amounts,
+)
 from tests.support import RAW_TABLES, add_file, arrow_rows, assert_same, at, frame, sql_result, stopped_at, values
 
 NOON = at("2025-06-28 12:00")
@@ -68,6 +75,18 @@ def test_cuts_stops_and_replays_change_nothing(spark, tiny, tmp_path, name):
     assert_same(job(spark, add_file(tmp_path, streamed, third), output), sql_result(str(tmp_path), name))
 
 
+def test_a_running_job_stays_right_while_its_tables_are_merged(spark, tiny, tmp_path):
+    rows = pq.read_table(MESSAGES.path(tiny))
+    for part in [*np.array_split(range(rows.num_rows), 7), np.arange(0), np.arange(50)]:
+        folder = add_file(tmp_path, MESSAGES, rows.take(part))
+    job = WindowedAmounts(spark, 24 * HOUR, HOUR)
+    query = job.start(file_stream(spark, MESSAGES, folder, files_per_batch=1))
+    query.processAllAvailable()
+    query.stop()
+    assert job.windows.has("batch-8")
+    assert_same(job.result(), sql_result(tiny, "stream_sliding_amounts"))
+
+
 def test_each_reject_gets_its_first_reason(spark, tmp_path):
     expected = [
         ({**message(1), "topic": "Claims", "payload": None}, "unknown_topic"),
@@ -125,11 +144,13 @@ def test_quotes_are_priced_once_across_runs(spark, tiny, tmp_path):
 
 
 @pytest.mark.parametrize("target", ["history", "snapshot"])
-def test_push_writes_only_its_target(spark, tiny, target):
+def test_push_writes_only_its_target_which_can_be_served(spark, tiny, target):
     job = PushIngest(spark, RISK, ["customer_id"], target)
     job.process(RISK.read(spark, tiny), "pushed")
     assert (job.history.exists(), job.snapshot.exists()) == (target == "history", target == "snapshot")
     assert_same(job.result().select(*RISK.columns), sql_result(tiny, "current_risk"))
+    catalog = insurance_catalog(lambda table: job.as_source() if table is RISK else files_in(tiny)(table))
+    assert_same(FeatureStore(spark, catalog).current(CUSTOMER_VIEW), sql_result(tiny, "served_customers"))
 
 
 def test_push_refuses_batches_that_break_the_schema(spark, tiny):
