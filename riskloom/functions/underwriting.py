@@ -20,7 +20,7 @@ ADJUSTMENTS = (
     Rule("coverage_lapse", 4, "prior_coverage_lapse"),
     Rule("young_motorist", 5, "age BETWEEN 16 AND 24 AND lower(trim(policy_type)) = 'auto'"),
     Rule("widely_shared_vehicle", 3, "additional_drivers >= 3 AND lower(trim(policy_type)) = 'auto'"),
-    Rule("high_coverage", 4, "nanvl(requested_coverage, 0) > 500000"),
+    Rule("high_coverage", 4, "nanvl(requested_coverage, 0) > 800000"),
     Rule("high_deductible", -3, "nanvl(requested_deductible, 0) >= 2000"),
     Rule("long_tenure", -3, "customer_tenure_months >= 60"),
 )
@@ -31,7 +31,7 @@ REFERRALS = (
     Rule("implausible_age", 0, "age NOT BETWEEN 16 AND 110"),
     Rule("unusual_coverage", 0, "NOT coalesce(requested_coverage, 0) BETWEEN 1 AND 2000000"),
     Rule("negative_deductible", 0, "requested_deductible < 0"),
-    Rule("fraud_risk", 0, "fraud_risk_score >= 60"),
+    Rule("fraud_risk", 0, "fraud_risk_score >= 30"),
 )
 
 FEATURE_INPUTS = (

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.numbers import clamp
 from riskloom.functions.times import instant
 from riskloom.models.quality import classifier_quality
 from riskloom.models.training import Inputs, fit_classifier, fit_median_share, with_prediction, with_probability
@@ -79,7 +80,7 @@ def claim_reserve_model(
 
     settled = claims.where(is_past & paid.isNotNull())
     overall_share = F.lit(settled.agg(F.sum(paid).cast("double") / F.sum(requested)).first()[0]).cast("double")
-    fit_median_share(settled, paid / requested, RESERVE_INPUTS, f"{output}/model")
+    fit_median_share(settled, clamp(paid / requested, 0, 2), RESERVE_INPUTS, f"{output}/model")
     reserves = with_prediction(claims.where(~is_past), f"{output}/model", "share").select(
         "claim_id",
         paid,

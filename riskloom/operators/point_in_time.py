@@ -30,6 +30,19 @@ class History:
     renamed: Mapping[str, str] = field(default_factory=dict)
     recency: Sequence[str] = RECENCY
 
+    def entries(self, keys: Sequence[str], slot: str) -> DataFrame:
+        """The versions as timeline entries, each packed in a struct that is greatest for the newest."""
+        version = F.struct(*dict.fromkeys([*self.recency, *self.features]))
+        position = _position(self.recency[0], is_spine=False, tie_order=F.hash(*self.recency))
+        return self.versions.dropna(subset=list(keys)).select(*keys, *position, version.alias(slot))
+
+    def valid_features(self, slot: str, time: str) -> list[Column]:
+        """The features of a packed version, null if it has expired by ``time``."""
+        version = F.col(slot)
+        if self.ttl is not None:
+            version = F.when(version[self.recency[0]] >= F.col(time) - interval(self.ttl), version)
+        return [version[name].alias(self.renamed.get(name, name)) for name in self.features]
+
 
 def point_in_time_join(
     spine: DataFrame,
@@ -48,32 +61,20 @@ def point_in_time_join(
     Hot keys are located by scanning the spine; if it is costly to compute, pass the raw table that
     it comes from as ``outline`` to be scanned instead.
     """
-    slots = {f"_version{index}": history for index, history in enumerate(histories)}
     outline = spine if outline is None else outline
-    others = [name for name in spine.columns if name not in (*keys, time)]
-
-    def entries(rows: DataFrame, at: str, is_spine: bool, tie_order: Column, **content: Sequence[str]) -> DataFrame:
-        position = zip(_ORDER, (F.col(at), F.lit(is_spine), tie_order))
-        packed = [F.struct(*dict.fromkeys(columns)).alias(slot) for slot, columns in content.items()]
-        return rows.select(*keys, *(value.alias(name) for name, value in position), *packed)
-
-    def version_entries(slot: str) -> DataFrame:
-        history = slots[slot]
-        keyed = history.versions.dropna(subset=list(keys))
-        recency = history.recency
-        return entries(keyed, recency[0], False, F.hash(*recency), **{slot: [*recency, *history.features]})
-
-    versions = stack(map(version_entries, slots))
-    tie_order = spread(spine, outline)
-    slicing = Slicing.plan(stack([entries(outline, time, True, tie_order), versions]), keys, _ORDER)
-    timeline = stack([entries(spine, time, True, tie_order, _row=others), versions])
-    matched = running_max(timeline, slicing, {slot: slot for slot in slots}, contributors=versions).where("_is_spine")
-
-    own = {name: F.col("_row")[name] for name in others} | {name: F.col(name) for name in keys} | {time: F.col("_at")}
-    columns = [own[name].alias(name) for name in spine.columns]
-    for slot, history in slots.items():
-        version = F.col(slot)
-        if history.ttl is not None:
-            version = F.when(version[history.recency[0]] >= F.col("_at") - interval(history.ttl), version)
-        columns += [version[name].alias(history.renamed.get(name, name)) for name in history.features]
-    return matched.select(*columns)
+    slots = {f"_version{index}": history for index, history in enumerate(histories)}
+    versions = stack(history.entries(keys, slot) for slot, history in slots.items())
+
+    position = _position(time, is_spine=True, tie_order=spread(spine, outline))
+    packed = [name for name in spine.columns if name not in (*keys, time)]
+    timeline = stack([spine.select(*keys, *position, F.struct(*packed).alias("_row")), versions])
+    slicing = Slicing.plan(stack([outline.select(*keys, *position), versions]), keys, _ORDER)
+    matched = running_max(timeline, slicing, {slot: slot for slot in slots}, contributors=versions)
+
+    features = [column for slot, history in slots.items() for column in history.valid_features(slot, time)]
+    unpacked = matched.where("_is_spine").select(*keys, F.col("_at").alias(time), "_row.*", *slots)
+    return unpacked.select(*spine.columns, *features)
+
+
+def _position(time: str, is_spine: bool, tie_order: Column) -> list[Column]:
+    return [value.alias(name) for name, value in zip(_ORDER, (F.col(time), F.lit(is_spine), tie_order))]

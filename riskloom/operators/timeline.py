@@ -9,6 +9,7 @@ the work: every row is processed, and any cuts give the same result.
 
 import logging
 import math
+import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -94,8 +95,10 @@ def spread(rows: DataFrame, outline: DataFrame) -> Column:
     """A hash that puts rows of one instant in some order, so that cuts can fall between them.
 
     It uses the columns that both frames have, so that cuts planned on the outline fit the rows.
+    Floating-point columns are left out, since a recomputed value may differ in its last digit.
     """
-    return F.hash(*(name for name, kind in rows.dtypes if name in outline.columns and "map<" not in kind))
+    stable = [name for name, kind in rows.dtypes if not re.search("float|double|map|variant", kind)]
+    return F.hash(*(name for name in stable if name in outline.columns))
 
 
 def running_max(

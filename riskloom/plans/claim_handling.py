@@ -30,6 +30,9 @@ HISTORY_FEATURES = (
     "avg_settlement_days",
 )
 
+# About one customer or provider in ten has a fraud risk score this high.
+RAISED_FRAUD_RISK = 20
+
 FRAUD_SIGNALS = (
     Rule("high_fraud_score", 30, f"fraud_score >= {FRAUD_SCORE_THRESHOLD}"),
     Rule("raised_fraud_score", 15, f"fraud_score >= 25 AND fraud_score < {FRAUD_SCORE_THRESHOLD}"),
@@ -40,8 +43,8 @@ FRAUD_SIGNALS = (
     Rule("soon_after_another_claim", 5, "prior_claims_30d >= 1"),
     Rule("frequent_claimant", 10, "prior_claims_1y >= 3"),
     Rule("far_above_own_history", 5, "prior_mean_amount > 0 AND claim_amount_requested > 5 * prior_mean_amount"),
-    Rule("risky_customer", 10, "customer_fraud_risk >= 50"),
-    Rule("risky_provider", 15, "provider_fraud_risk >= 50"),
+    Rule("risky_customer", 10, f"customer_fraud_risk >= {RAISED_FRAUD_RISK}"),
+    Rule("risky_provider", 15, f"provider_fraud_risk >= {RAISED_FRAUD_RISK}"),
     Rule("investigated_provider", 5, "siu_investigation_count >= 2"),
     Rule("suspended_provider", 15, "suspended_flag"),
 )
@@ -60,13 +63,13 @@ TRIAGE_RULES = {
     "fraud_points": (
         Rule("high_fraud_score", 15, f"fraud_score >= {FRAUD_SCORE_THRESHOLD}"),
         Rule("several_suspicious_details", 8, "suspicious_indicators_count >= 2"),
-        Rule("doubtful_provider", 7, "suspended_flag OR provider_fraud_risk >= 50"),
+        Rule("doubtful_provider", 7, f"suspended_flag OR provider_fraud_risk >= {RAISED_FRAUD_RISK}"),
     ),
     "health_points": (
         Rule("poor_health", 10, "is_bodily AND overall_health_score < 55"),
         Rule("abnormal_lab_results", 5, "is_bodily AND num_abnormal_results >= 3"),
     ),
-    "workload_points": (Rule("overloaded_adjuster", 10, "adjuster_workload >= 40"),),
+    "workload_points": (Rule("overloaded_adjuster", 10, "adjuster_workload >= 35"),),
 }
 PRIORITIES = Bands(((">=", 50, "urgent"), (">=", 30, "high"), (">=", 10, "normal")), "low")
 

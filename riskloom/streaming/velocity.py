@@ -27,7 +27,11 @@ class VelocityMonitor(TransactionJob):
         self.features = self.table("velocity_features", {**_TRANSACTION, **counts})
 
     def consume(self, entries: DataFrame, label: str) -> None:
-        """Count the known transactions before each one's time, and take off those before each window's start."""
+        """Count the known transactions before each one's time, and take off those before each window's start.
+
+        A new transaction puts one mark at its own time and one, ``back`` microseconds earlier, at the
+        start of each window. Only marks at a transaction's own time have weight and are counted.
+        """
         arrived = entries.where("weight > 0")
         reach = {count.name: count.window // MICROSECOND - 1 for count in VELOCITY}
         probes = arrived.withColumn("back", F.explode(F.lit([0, *reach.values()])))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.times import DAY, MICROSECOND, YEAR
 from riskloom.plans.catalog import BUSINESS_DATE
 from riskloom.plans.claim_features import claims_aggregations_build
-from riskloom.plans.claim_handling import claim_triage, claims_fraud_indicators
+from riskloom.plans.claim_handling import FRAUD_SIGNALS, claim_triage, claims_fraud_indicators
 from riskloom.plans.claim_upkeep import ClaimTotals, claims_aggregations_refresh, claims_feature_backfill
 from riskloom.plans.underwriting import underwriting_decision
 from riskloom.sources.tables import CLAIM_AGGREGATES, CLAIMS, CREDIT, LABS, PROFILES, PROVIDERS, QUOTES, RISK
@@ -93,6 +93,8 @@ def test_fraud_levels_separate_the_claims_that_were_referred(spark, medium):
     levels = records(rates, "fraud_level")
     assert sum(level["n"] for level in levels.values()) == claims.count()
     assert levels["high"]["rate"] > 2 * levels["medium"]["rate"] > 4 * levels["low"]["rate"]
+    raised = values(indicators.select(F.explode("signals")).distinct())
+    assert raised == sorted((signal.name,) for signal in FRAUD_SIGNALS)
 
 
 def test_triage_of_open_claims(spark, tmp_path):
@@ -128,7 +130,7 @@ def test_underwriting_decisions(spark, tmp_path):
             for name, (credit, risk, dui) in customers.items()
         ]
         add_file(tmp_path, table, [{name: row[name] for name in row if name in table.columns} for row in rows])
-    asked = [("safe", 1e5), ("safe", 6e5), ("safe", float("nan")), ("risky", 1e5), ("dui", 1e5), ("stranger", 1e5)]
+    asked = [("safe", 1e5), ("safe", 9e5), ("safe", float("nan")), ("risky", 1e5), ("dui", 1e5), ("stranger", 1e5)]
     quotes = [dict(request_id=n, customer_id=who, requested_coverage=cover) for n, (who, cover) in enumerate(asked)]
 
     decided = underwriting_decision(spark, add_file(tmp_path, QUOTES, quotes))
