@@ -39,6 +39,7 @@ class ClaimTotals:
             f"{folder}/current_claims",
             {name: CLAIMS.columns[name] for name in _CLAIM_STATE},
             partial(newest, keys=["claim_id"]),
+            sorted_by="claim_id",
         )
         self.changes = CommittedTable(spark, f"{folder}/changes", _CHANGE_COLUMNS)
         self._totals = CommittedTable(
@@ -83,7 +84,7 @@ class ClaimTotals:
             return claims.select("claim_id", F.struct(*RECENCY).alias(f"{name}_rank"), entry.alias(name))
 
         arrived = self.claims.added_by(run)
-        stored = self.claims.matching(arrived, ["claim_id"], near="claim_id", before=run)
+        stored = self.claims.matching(arrived, ["claim_id"], before=run)
         differences = (
             versions(arrived, "new", 1)
             .join(versions(stored, "old", -1), "claim_id", "left")

@@ -161,7 +161,7 @@ def log_requests(log: CommittedTable, requests: DataFrame, services: DataFrame,
             "response_time_ms": response_time.cast("int"),
         }
     )
-    new_entries = log.unseen(entries.select(*FEATURE_LOG_COLUMNS), ["request_id"], near="request_id")
+    new_entries = entries.join(log.matching(requests, ["request_id"]), "request_id", "left_anti")
     log.append(new_entries.orderBy("request_timestamp", "request_id"))
 
 
@@ -169,7 +169,8 @@ def feature_log_sink(
     spark: SparkSession, data_dir: str, output: str | None = None, table: str = "feature_logs_underwriting"
 ) -> DataFrame:
     """Log every quote that names a known service, and return the log. Logging them again adds nothing."""
-    log = CommittedTable(spark, f"{output_folder(spark, 'logs', output)}/{table}", FEATURE_LOG_COLUMNS)
+    path = f"{output_folder(spark, 'logs', output)}/{table}"
+    log = CommittedTable(spark, path, FEATURE_LOG_COLUMNS, sorted_by="request_timestamp")
     log_requests(log, QUOTES.read(spark, data_dir), SERVICES.read(spark, data_dir), entity_key="customer_id")
     return log.read()
 

@@ -34,14 +34,23 @@ class CommittedTable:
 
     With a ``fold``, an append is an upsert: only the new rows are written, and they are folded into
     the older ones on reading. The cost of a write thus follows the batch, not the table.
-    ``columns`` fix the table's schema; without them the first write does.
+    ``columns`` fix the table's schema; without them the first write does. Files are sorted by
+    ``sorted_by``, a time or a rising id, so that Parquet statistics let readers skip old rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, columns: Columns | None = None, fold: Fold | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: Columns | None = None,
+        fold: Fold | None = None,
+        sorted_by: str | None = None,
+    ):
         self.spark = spark
         self.path = path
         self._columns = columns
         self._fold = fold or (lambda rows: rows)
+        self._sorted_by = sorted_by
         self._commits = Folder(spark, f"{path}/_commits")
 
     def exists(self, before: str | None = None) -> bool:
@@ -67,24 +76,26 @@ class CommittedTable:
         manifest = json.loads(self._commits.read(self._commit_named(label)))
         return self._scan(manifest, manifest["parts"][-1:])
 
-    def matching(self, rows: DataFrame, keys: Sequence[str], near: str, before: str | None = None) -> DataFrame:
+    def matching(self, rows: DataFrame, keys: Sequence[str], before: str | None = None) -> DataFrame:
         """The stored rows that share their keys with one of ``rows``.
 
-        Matches must also agree in the column ``near``. Only its range in ``rows`` is scanned, so with
-        a time or a rising id the Parquet statistics skip the bulk of a long history.
+        Such rows must also agree in the column that the table is sorted by, as copies of a row do:
+        only the range that it spans in ``rows`` is scanned.
         """
         manifest = self._manifest(before)
         stored = self._scan(manifest, manifest["parts"])
         if not manifest["parts"]:
             return stored
-        ends = rows.agg(F.min(near).cast("string"), F.max(near).cast("string")).first()
-        nearby = stored.where(F.col(near).between(*(F.lit(end).cast(manifest["columns"][near]) for end in ends)))
-        return self._fold(lookup(nearby, rows.select(*keys).distinct(), keys, "left_semi"))
+        if column := self._sorted_by:
+            ends = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+            low, high = (F.lit(end).cast(manifest["columns"][column]) for end in ends)
+            stored = stored.where(F.col(column).between(low, high))
+        return self._fold(lookup(stored, rows.select(*keys).distinct(), keys, "left_semi"))
 
-    def unseen(self, rows: DataFrame, keys: Sequence[str], near: str, before: str | None = None) -> DataFrame:
-        """Those of ``rows`` whose keys the table does not hold yet; see ``matching``."""
-        known = self.matching(rows, keys, near, before)
-        return rows.join(known.select(*keys), list(keys), "left_anti").select(*rows.columns)
+    def unseen(self, rows: DataFrame, keys: Sequence[str], before: str | None = None) -> DataFrame:
+        """The distinct ones of ``rows`` whose keys the table does not hold yet; see ``matching``."""
+        known = self.matching(rows, keys, before)
+        return rows.distinct().join(known.select(*keys), list(keys), "left_anti").select(*rows.columns)
 
     def append(self, rows: DataFrame, label: str | None = None, **notes) -> None:
         """Add rows, unless a write with this label was already committed."""
@@ -117,7 +128,8 @@ class CommittedTable:
         token = uuid.uuid4().hex
         columns = base["columns"] or dict(rows.dtypes)
         folder = f"part-{sequence}-{token}"
-        conform(self._fold(rows), columns, self.path).write.parquet(f"{self.path}/{folder}")
+        rows = conform(self._fold(rows), columns, self.path)
+        (rows.sortWithinPartitions(self._sorted_by) if self._sorted_by else rows).write.parquet(f"{self.path}/{folder}")
 
         if self._commit_numbered(sequence):
             raise RuntimeError(f"another writer changed {self.path}")

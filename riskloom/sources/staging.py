@@ -24,7 +24,9 @@ class StagedLoader:
         self.spark = spark
         self.table = table
         self.stage = f"{staging_prefix}/{namespace}_{table.name}.parquet"
-        self.target = CommittedTable(spark, f"{location}/{namespace}/{table.name}", {**table.columns, "load_no": "int"})
+        columns = {**table.columns, "load_no": "int"}
+        path = f"{location}/{namespace}/{table.name}"
+        self.target = CommittedTable(spark, path, columns, sorted_by="event_timestamp")
 
     def load(self, rows: DataFrame, load_no: int) -> None:
         """Stage, check and append a load. One that was already appended changes nothing."""
@@ -36,5 +38,5 @@ class StagedLoader:
         conform(rows, table.columns, label).write.mode("overwrite").parquet(path)
         staged = self.spark.read.schema(ddl(table.columns)).parquet(path)
         refuse_missing_values(staged, table)
-        new_rows = self.target.unseen(table.without_copies(staged), [table.identity], near="event_timestamp")
+        new_rows = self.target.unseen(staged, [table.identity])
         self.target.append(new_rows.withColumn("load_no", F.lit(load_no)), label)

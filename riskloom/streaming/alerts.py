@@ -38,18 +38,17 @@ class LatencyAlerts(StreamJob):
     def __init__(self, spark: SparkSession, services: DataFrame, folder: str | None = None):
         super().__init__(spark, folder)
         self.targets = services.select("feature_service", "target_p99_ms")
-        self.requests = self.table("requests", _REQUEST)
+        self.requests = self.table("requests", _REQUEST, sorted_by="window_start")
         # An hour only ever gains requests, so its row with the most is the current one.
         self.hours = self.table("service_hours", _STATUS, partial(newest, keys=[*_HOUR], recency=["requests"]))
 
     def process(self, batch: DataFrame, label: str) -> None:
         timed = with_sample(batch).withColumn("window_start", floor_time(F.col("request_timestamp"), HOUR))
-        arrived = timed.dropna(subset=[*_HOUR])
-        stored = self.requests.matching(arrived, ["log_id"], near="window_start", before=label)
-        self.requests.append(REQUEST_LOGS.without_copies(arrived, *_REQUEST).join(stored, "log_id", "left_anti"), label)
+        arrived = timed.dropna(subset=[*_HOUR]).select(*_REQUEST)
+        self.requests.append(self.requests.unseen(arrived, ["log_id"], before=label), label)
 
         added = self.requests.added_by(label)
-        in_touched_hours = added.unionByName(self.requests.matching(added, [*_HOUR], near="window_start", before=label))
+        in_touched_hours = added.unionByName(self.requests.matching(added, [*_HOUR], before=label))
         crowded = is_true(F.max("concurrency") > CONCURRENCY_LIMIT).alias("concurrency_alert")
         slow = is_true(F.col("p99_ms") > p99_target())
         hours = (

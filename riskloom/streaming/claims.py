@@ -32,7 +32,7 @@ class ClaimIngest(StreamJob):
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
         self.rejects = self.table("rejects", REJECT_COLUMNS)
-        self.events = self.table("claim_events", CLAIM_TOPIC.columns)
+        self.events = self.table("claim_events", CLAIM_TOPIC.columns, sorted_by="event_timestamp")
         self.states = self.table("claim_states", {**CLAIM_TOPIC.columns, "event_count": "bigint"}, _fold_states)
 
     def process(self, batch: DataFrame, label: str) -> None:
@@ -40,7 +40,7 @@ class ClaimIngest(StreamJob):
             self.rejects.append(rejected(parsed), label)
             self.events.append(CLAIM_TOPIC.valid(parsed), label)
         events = self.events.added_by(label)
-        counted = self.events.matching(events, _EVENT, near="event_timestamp", before=label)
+        counted = self.events.matching(events, _EVENT, before=label)
         states = (
             newest(events, _EVENT, ARRIVAL)
             .join(counted.select(*_EVENT, F.lit(0).alias("event_count")).distinct(), _EVENT, "left")

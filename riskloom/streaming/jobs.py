@@ -32,8 +32,11 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has produced so far."""
 
-    def table(self, name: str, columns: Columns | None = None, fold: Fold | None = None) -> CommittedTable:
-        return CommittedTable(self.spark, f"{self.folder}/{name}", columns, fold)
+    def table(
+        self, name: str, columns: Columns | None = None, fold: Fold | None = None, sorted_by: str | None = None
+    ) -> CommittedTable:
+        """A table in the job's folder."""
+        return CommittedTable(self.spark, f"{self.folder}/{name}", columns, fold, sorted_by)
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the job. ``trigger`` takes the arguments of ``DataStreamWriter.trigger``."""

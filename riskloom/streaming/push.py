@@ -39,15 +39,13 @@ class PushIngest(StreamJob):
         self.source = source
         self.keys = list(keys)
         self.target = target
-        self.history = self.table("history", source.columns)
+        self.history = self.table("history", source.columns, sorted_by="event_timestamp")
         self.snapshot = self.table("snapshot", source.columns, partial(newest, keys=keys, recency=source.recency))
 
     def process(self, batch: DataFrame, label: str) -> None:
         rows = self._checked(batch)
         if self.target != "snapshot":
-            identity = [self.source.identity]
-            stored = self.history.matching(rows, identity, near="event_timestamp", before=label)
-            self.history.append(self.source.without_copies(rows).join(stored, identity, "left_anti"), label)
+            self.history.append(self.history.unseen(rows, [self.source.identity], before=label), label)
             rows = self.history.added_by(label)
         if self.target != "history":
             self.snapshot.append(rows, label)

@@ -36,7 +36,7 @@ class TransactionJob(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self.ledger = self.table("transactions", {**TRANSACTION_TOPIC.columns, **_ENTRY})
+        self.ledger = self.table("transactions", {**TRANSACTION_TOPIC.columns, **_ENTRY}, sorted_by="transaction_id")
 
     @abstractmethod
     def consume(self, entries: DataFrame, label: str) -> None:
@@ -51,7 +51,7 @@ class TransactionJob(StreamJob):
             entry = F.struct(*TRANSACTION_TOPIC.columns, F.lit(weight).alias("weight"))
             return earliest(rows, _ID, ARRIVAL).select(*_ID, F.struct(*ARRIVAL).alias(f"{name}_at"), entry.alias(name))
 
-        counted = self.ledger.matching(messages, _ID, near="transaction_id", before=label)
+        counted = self.ledger.matching(messages, _ID, before=label)
         entries = (
             first(messages, "new", 1)
             .join(first(counted, "old", -1), _ID, "left")
@@ -131,14 +131,15 @@ class TransactionBackfill(TransactionJob):
 
     def __init__(self, spark: SparkSession, history: DataFrame, folder: str | None = None):
         super().__init__(spark, folder)
-        self.combined = self.table("combined_transactions", {**self.COLUMNS, "origin": "string", **_ENTRY})
+        columns = {**self.COLUMNS, "origin": "string", **_ENTRY}
+        self.combined = self.table("combined_transactions", columns, sorted_by="event_timestamp")
         if not self.combined.exists():
             marks = {"origin": F.lit("history"), "message_id": F.lit(None), "weight": F.lit(1)}
             self.combined.replace(TRANSACTIONS.without_copies(history, *self.COLUMNS).withColumns(marks), "history")
 
     def consume(self, entries: DataFrame, label: str) -> None:
         keys = [*_ID, "event_timestamp"]
-        known = self.combined.matching(entries, keys, near="event_timestamp", before=label)
+        known = self.combined.matching(entries, keys, before=label)
         lacking = entries.join(known.where("origin = 'history'").select(*keys), keys, "left_anti")
         self.combined.append(lacking.withColumns({"origin": F.lit("stream"), "channel": F.lit(None)}), label)
 

@@ -24,7 +24,7 @@ from riskloom.sources.staging import StagedLoader
 from riskloom.sources.tables import CLAIMS, CREDIT, EVENT_TABLES, LABS, PROFILES, RISK, TRANSACTIONS
 from riskloom.sources.warehouse import Warehouse
 from riskloom.store import FeatureStore
-from tests.support import Stop, add_file, assert_same, at, frame, records, sql_result, stopped_at, values
+from tests.support import Stop, add_file, assert_same, at, final_plan, frame, records, sql_result, stopped_at, values
 
 
 def test_labelled_writes_take_effect_once(spark, tmp_path):
@@ -64,6 +64,14 @@ def test_many_upserts_are_merged_into_few_files(spark, tmp_path):
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
 
 
+def test_known_rows_are_looked_for_only_in_the_range_of_the_batch(spark, tmp_path):
+    table = CommittedTable(spark, str(tmp_path), sorted_by="id")
+    table.append(spark.range(1000))
+    batch = frame(spark, "id bigint", [(998,), (1005,), (1005,)])
+    assert values(table.unseen(batch, ["id"])) == [(1005,)]
+    assert "GreaterThanOrEqual(id,998)" in final_plan(table.matching(batch, ["id"]))
+
+
 def test_a_cluster_needs_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
