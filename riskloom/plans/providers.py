@@ -104,7 +104,8 @@ def approx_provider_patients(spark: SparkSession, data_dir: str, output: str | N
     """Store a HyperLogLog sketch of each provider's patients per month; estimate months and trailing years."""
     summaries = _by_provider_and_month(CLAIMS.current(spark, data_dir)).agg(
         F.count("*").alias("claims_volume_monthly"),
-        F.hll_sketch_agg("customer_id", _SKETCH_PRECISION).alias("patients"),
+        # The ids are hashed because a sketch would ignore an empty one.
+        F.hll_sketch_agg(F.xxhash64("customer_id"), _SKETCH_PRECISION).alias("patients"),
     )
     stored = write_dataset(summaries, output_folder(spark, "providers", output), "patient_sketches")
     return patients_from_summaries(stored)

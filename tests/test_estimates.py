@@ -9,8 +9,8 @@ import pytest
 from riskloom.plans.latency import approx_latency_percentiles
 from riskloom.plans.providers import approx_provider_patients, provider_centrality, provider_features_build
 from riskloom.plans.traffic import approx_hot_entities
-from riskloom.sources.tables import REQUEST_LOGS
-from tests.support import add_file, assert_same, records, sql_result, values
+from riskloom.sources.tables import CLAIMS, REQUEST_LOGS
+from tests.support import add_file, assert_same, at, records, sql_result, values
 
 
 @pytest.fixture(params=["medium", "awkward"])
@@ -38,6 +38,13 @@ def test_patient_estimates_are_close(spark, data_dir):
     assert (estimated >= 1).all(axis=None)
 
 
+def test_a_patient_counts_once_in_each_of_twelve_months_even_with_an_empty_id(spark, tmp_path):
+    visits = [("", "2024-01-31"), ("C1", "2024-12-01"), ("C1", "2025-01-01")]
+    claims = [dict(claim_id=day, provider_id="P1", customer_id=who, event_timestamp=at(day)) for who, day in visits]
+    estimated = approx_provider_patients(spark, add_file(tmp_path, CLAIMS, claims))
+    assert [row[-2:] for row in values(estimated)] == [(1, 1), (1, 2), (1, 1)]
+
+
 def test_hot_keys_are_found(spark, data_dir):
     exact = Counter(sql_result(data_dir, "logged_keys")["customer_id"].drop_null().to_pylist())
     total, reported = exact.total(), records(approx_hot_entities(spark, data_dir), "entity_key")

@@ -51,6 +51,16 @@ def test_readers_see_the_old_or_the_new_rows(spark, tmp_path):
     assert values(opened_before) == [(0,), (1,)]
 
 
+def test_a_writer_that_was_overtaken_fails_instead_of_losing_rows(spark, tmp_path):
+    def overtaken(rows):
+        CommittedTable(spark, str(tmp_path)).append(spark.range(1))
+        return rows
+
+    with pytest.raises(RuntimeError, match="another writer"):
+        CommittedTable(spark, str(tmp_path), fold=overtaken).append(spark.range(5, 6))
+    assert values(CommittedTable(spark, str(tmp_path)).read()) == [(0,)]
+
+
 def test_many_upserts_are_merged_into_few_files(spark, tmp_path):
     table = CommittedTable(spark, str(tmp_path), fold=partial(newest, keys=["key"], recency=["version"]))
     for version in range(9):
@@ -150,6 +160,12 @@ def test_export_is_an_exact_copy_and_replaces_the_last(spark, tiny, awkward, tmp
         assert_same(exported, pq.read_table(table.path(awkward)))
 
 
+def test_counts_of_readable_tables(spark, small):
+    report = verify_table_counts(spark, small)
+    assert_same(report.where("status = 'ok'"), sql_result(small, "readable_table_counts"))
+    assert values(report.where("status = 'error'"), "table_name") == [("claims_aggregations",)]
+
+
 def test_counting_goes_on_after_unreadable_tables(spark, tiny, tmp_path):
     folder = add_file(tmp_path, PROFILES, [{"customer_id": key} for key in ("a", "a", "A", "a ")])
     add_file(tmp_path, CREDIT, [])
