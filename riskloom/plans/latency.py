@@ -152,7 +152,7 @@ def throughput_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sla_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every defined service against its targets. A verdict is null without a target or without samples."""
-    samples = logged_requests(spark, data_dir).dropna(subset=["feature_service", "sample"])
+    samples = logged_requests(spark, data_dir).where("feature_service IS NOT NULL AND sample IS NOT NULL")
     measured = statistics(samples, ["feature_service"], percentiles(95, 99))
     has_transform = F.col("transform_count") > 0
     return (
@@ -177,7 +177,9 @@ def concurrency_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each defined service, the least concurrency at which its p99 breaks the target, and the safe level below."""
     groups = ["feature_service", "concurrency"]
     level = F.col("concurrency")
-    samples = logged_requests(spark, data_dir, "concurrency").dropna(subset=[*groups, "sample"])
+    samples = logged_requests(spark, data_dir, "concurrency").where(
+        "feature_service IS NOT NULL AND concurrency IS NOT NULL AND sample IS NOT NULL"
+    )
     breaking = F.min(F.when(F.col("p99_ms") > p99_target(), level)).over(Window.partitionBy("feature_service"))
     is_safe = F.col("breaks_at").isNull() | (level < F.col("breaks_at"))
     return (

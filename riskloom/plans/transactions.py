@@ -19,10 +19,13 @@ SPENDING = (
 VELOCITY = (Trailing("txn_count_last_hour", "count", HOUR), Trailing("txn_count_last_24h", "count", DAY))
 
 
-def with_recency(transactions: DataFrame, outline: DataFrame) -> DataFrame:
-    """Mark each customer's first transaction and give the others the whole minutes since the one before."""
-    slicing = Slicing.plan(outline, ["customer_id"], ["event_timestamp", "transaction_id"])
-    rows = running_max(transactions, slicing, {"previous": "event_timestamp"}, inclusive=False)
+def with_recency(transactions: DataFrame, raw: DataFrame) -> DataFrame:
+    """Mark each customer's first transaction and give the others the whole minutes since the one before.
+
+    ``raw`` holds the same transactions, copies included. It is cheaper to scan and has the same latest times.
+    """
+    slicing = Slicing.plan(raw, ["customer_id"], ["event_timestamp", "transaction_id"])
+    rows = running_max(transactions, slicing, {"previous": "event_timestamp"}, inclusive=False, contributors=raw)
     return rows.withColumns(
         {
             "is_first_transaction": F.col("previous").isNull(),
@@ -42,7 +45,7 @@ def trailing_aggregates(spark: SparkSession, data_dir: str, aggregates: Sequence
 def transaction_recency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each transaction is its customer's first, and otherwise the minutes since the one before."""
     raw = TRANSACTIONS.read(spark, data_dir)
-    return with_recency(TRANSACTIONS.without_copies(raw, "customer_id", "event_timestamp"), outline=raw)
+    return with_recency(TRANSACTIONS.without_copies(raw, "customer_id", "event_timestamp"), raw)
 
 
 def transaction_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,9 +59,9 @@ def transaction_features_build(spark: SparkSession, data_dir: str, output: str |
     """Write the transaction feature table: every transaction once, with its recency and velocity added."""
     output = output_folder(spark, "transactions", output)
     raw = TRANSACTIONS.read(spark, data_dir)
-    dated = with_recency(TRANSACTIONS.without_copies(raw), outline=raw)
-    features = with_trailing(dated, ["customer_id"], "event_timestamp", VELOCITY, include_now=False, outline=raw)
-    return write_dataset(features, output, "transaction_features")
+    transactions = TRANSACTIONS.without_copies(raw)
+    counted = with_trailing(transactions, ["customer_id"], "event_timestamp", VELOCITY, include_now=False, outline=raw)
+    return write_dataset(with_recency(counted, raw), output, "transaction_features")
 
 
 JOBS = (trailing_aggregates, transaction_recency, transaction_velocity, transaction_features_build)

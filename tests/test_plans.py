@@ -9,7 +9,6 @@ from riskloom.operators.lookup import lookup
 from riskloom.operators.point_in_time import History, point_in_time_join
 from riskloom.operators.versions import newest
 from riskloom.plans.catalog import VIEW_NAMES, open_store
-from riskloom.plans.latency import load_test_matrix
 from riskloom.plans.quoting import premium_quote
 from riskloom.sources.tables import CREDIT, PROFILES, QUOTES, RISK
 from riskloom.sources.warehouse import Warehouse
@@ -63,8 +62,11 @@ def test_point_in_time_join_shuffles_once_for_all_histories(spark, tiny):
     assert plan.count("Exchange") == 1 and "Join" not in plan
 
 
-def test_percentiles_read_the_log_once(spark, tiny):
-    assert final_plan(load_test_matrix(spark, tiny)).count("FileScan") == 1
+@pytest.mark.parametrize(
+    "name", ["load_test_matrix", "latency_pivot", "sla_compliance", "concurrency_limits", "transform_overhead"]
+)
+def test_statistics_read_the_log_once(spark, tiny, name):
+    assert final_plan(all_jobs()[name](spark, tiny)).count("FileScan parquet [log_id") == 1
 
 
 def test_warehouse_tables_join_without_a_shuffle(spark, tiny, tmp_path):
