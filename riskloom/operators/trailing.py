@@ -125,11 +125,12 @@ def _events(
         return entering.when((step == leave) & (delay == total.window // MICROSECOND), -total.contribution())
 
     schedule = F.array(*(F.struct(F.lit(s).alias("_step"), F.lit(d).cast("long").alias("_delay")) for s, d in moves))
-    return rows.select("*", F.inline(schedule)).select(
+    scheduled = rows.withColumn("_spread", tie_order).select("*", F.inline(schedule))
+    return scheduled.select(
         *keys,
         (to_micros(F.col(time)) + delay).alias("_at"),
         step,
-        tie_order.alias("_spread"),
+        "_spread",
         F.when(step == read, F.struct(*rows.columns)).alias("_row"),
         *(change(total).alias(name) for total, name in totals.items()),
     )

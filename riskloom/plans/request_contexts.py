@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions import rating
+from riskloom.functions.evaluation import computed_once
 from riskloom.functions.json_fields import as_number, first_if_list, is_blank, is_number, is_string, with_json_object
 from riskloom.plans.catalog import PREMIUM, REQUEST_INPUTS, open_store
 from riskloom.sources.tables import REQUEST_LOGS, SERVICES
@@ -12,13 +13,13 @@ PRICED_INPUTS = ("requested_coverage", "requested_deductible", "vehicle_age")
 
 
 def checked_calls(logs: DataFrame, services: DataFrame, *columns: str) -> DataFrame:
-    """Each call to a service with a transform, once, with its parsed ``context``, ``status`` and ``missing_count``."""
+    """Each call to a service with a transform, once, with its parsed ``inputs``, ``status`` and ``missing_count``."""
     with_transform = services.where("transform_count > 0").select("feature_service")
     calls = logs.join(with_transform, "feature_service", "left_semi")
     calls = REQUEST_LOGS.without_copies(calls, "feature_service", "request_context", *columns)
 
     def has_wrong_type(name: str) -> Column:
-        value = _input(name)
+        value = F.col("inputs")[name]
         return ~is_blank(value) & ~(is_string(value) if REQUEST_INPUTS[name] == "string" else is_number(value))
 
     context = F.col("context")
@@ -30,15 +31,15 @@ def checked_calls(logs: DataFrame, services: DataFrame, *columns: str) -> DataFr
         .when(F.greatest(*map(has_wrong_type, REQUEST_INPUTS)), "wrong_type")
         .otherwise("ok")
     )
-    return with_json_object(calls, "context", F.col("request_context"), REQUEST_INPUTS).withColumns(
-        {"status": status, "missing_count": F.when(context.isNotNull(), missing)}
+    inputs = F.struct(*(first_if_list(context[name]).alias(name) for name in REQUEST_INPUTS))
+    return (
+        with_json_object(calls, "context", F.col("request_context"), REQUEST_INPUTS)
+        .withColumn("inputs", computed_once(inputs))
+        .withColumn("status", computed_once(status))
+        .withColumn("missing_count", F.when(context.isNotNull(), missing))
     )
 
 
-def _input(name: str) -> Column:
-    return first_if_list(F.col("context")[name])
-
-
 def request_context_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each call whether its context is absent, malformed, incomplete, wrongly typed or fine.
 
@@ -53,7 +54,7 @@ def logged_request_pricing(spark: SparkSession, data_dir: str, snapshots: str |
     keys = (
         checked_calls(REQUEST_LOGS.read(spark, data_dir), SERVICES.read(spark, data_dir), "entity_keys")
         .where("status = 'ok'")
-        .withColumns({name: rating.or_default(as_number(_input(name)), name) for name in PRICED_INPUTS})
+        .withColumns({name: rating.or_default(as_number(F.col("inputs")[name]), name) for name in PRICED_INPUTS})
         .select("log_id", F.posexplode("entity_keys").alias("key_position", "customer_id"), *PRICED_INPUTS)
     )
     priced = rating.price(open_store(spark, data_dir, snapshots).latest(keys, PREMIUM.feature_inputs))
