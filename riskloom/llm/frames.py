@@ -1,5 +1,7 @@
-"""Adding columns to a caller's frame, whatever other columns it has."""
+"""Column helpers, and ways to add columns to a caller's frame whatever other columns it has."""
 
+import json
+import string
 from collections.abc import Callable, Mapping, Sequence
 
 import pyarrow as pa
@@ -27,6 +29,16 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def constant(value: Sequence | Mapping, kind: str) -> Column:
+    """A list or mapping of parameters as one literal of the given type."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
+def ascii_lower(text: Column) -> Column:
+    """The text with A to Z in lower case and all other characters as they are."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """Add the fields of a struct as columns.
 
