@@ -4,10 +4,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.decontamination import with_benchmark_matches
+from riskloom.llm.html_extraction import extract_main_text
 from riskloom.llm.language_id import fit_language_model, with_language
+from riskloom.llm.licenses import scan_licenses
 from riskloom.llm.pieces import PieceModel, with_decoded_text, with_piece_ids
+from riskloom.llm.quality import fit_quality_model, with_quality
 from riskloom.llm.simhash import as_hex, near_duplicate_groups
 from riskloom.llm.span_dedup import remove_repeated_spans
+from riskloom.llm.url_filter import ALLOW, BLOCK, HostReputation, UrlRule, audit_pages, judge_urls
+
+URL_RULES = (
+    UrlRule(ALLOW, "com"),
+    UrlRule(BLOCK, "example.com", "/en/"),
+    UrlRule(ALLOW, "www.example.com", "/en/"),
+    UrlRule(BLOCK, "net", "/es/"),
+    UrlRule(BLOCK, "net", "/fr/"),
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -66,3 +78,39 @@ def encoded_documents(spark: SparkSession, data_dir: str, model_file: str | None
         F.coalesce(F.array_size("ids"), F.lit(0)).cast("long").alias("n_tokens"),
         F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"),
     )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every web page."""
+    texts = extract_main_text(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page's URL, by a rule or else by what the crawled pages reveal about its host."""
+    pages = read_table(spark, data_dir, "pages")
+    judged = judge_urls(pages.select("page_id", "url"), HostReputation.fit(audit_pages(pages)), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "bad_rate", "bad_rate_bound")
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every document which licenses it names or quotes, and where."""
+    return scan_licenses(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size("mentions").cast("long").alias("n_base"),
+        F.array_min("mentions.word").alias("first_word"),
+        F.array_max("mentions.word").alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct("mentions.label")), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+        "notices",
+    )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality, and recommend keeping those that score well and are not abusive."""
+    docs = read_table(spark, data_dir, "documents")
+    keep = (F.col("quality_score") >= 0.5) & ~F.array_contains("objections", "insults")
+    judged = with_quality(docs, fit_quality_model(docs))
+    return judged.select("doc_id", "quality_score", keep.alias("keep"), "weak_label", "objections")
