@@ -2,14 +2,19 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from decimal import Decimal
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.schema import Columns, SchemaError, arrow_schema, conform, ddl, require
 
+# The Spark types in which Python's own values travel, to be cast there just as a column transform's are.
+_CARRIERS = {"boolean": (bool, np.bool_), "bigint": (int, np.integer), "double": (float, np.floating), "string": str}
+
 
 @dataclass(frozen=True)
 class Transform:
@@ -34,7 +39,10 @@ class Transform:
         return rows.withColumns({name: F.lit(context[name]).cast(kind) for name, kind in self.request_inputs.items()})
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        """Add the outputs in their declared types. A missing input or output is an error; nulls are not."""
+        """Add the outputs, each value cast to its declared type by Spark's rules, whatever the other rows hold.
+
+        A missing input or output is an error; nulls are not.
+        """
         require(rows.columns, self.inputs, "the transform's input")
         typed = conform(rows, self.request_inputs, "the request", keep=rows.columns)
         return conform(self._compute(typed), self.outputs, "the transform's output", keep=rows.columns)
@@ -42,17 +50,65 @@ class Transform:
     def _compute(self, rows: DataFrame) -> DataFrame:
         return self.function(rows)
 
-    def _in_python(self, rows: DataFrame, evaluate: Callable[[pa.StructArray], list[pa.Array]]) -> DataFrame:
+    def _in_python(self, rows: DataFrame, evaluate: Callable[[pa.StructArray], Mapping]) -> DataFrame:
         """Send only the declared inputs to Python workers, in Arrow batches."""
-        fields = list(arrow_schema(self.outputs))
+        declared = arrow_schema(self.outputs)
+        carriers = {name: _carriers_for(kind, declared.field(name).type) for name, kind in self.outputs.items()}
+        columns = {f"{name} {number}": kind for name in carriers for number, kind in enumerate(carriers[name])}
+        fields = list(arrow_schema(columns))
+        types = {kind: field.type for kind, field in zip(columns.values(), fields)}
 
-        @F.arrow_udf(ddl(self.outputs))
+        @F.arrow_udf(ddl(columns))
         def transform(inputs: pa.Array) -> pa.Array:
-            outputs = [values.cast(field.type) for values, field in zip(evaluate(inputs), fields)]
-            return pa.StructArray.from_arrays(outputs, fields=fields)
+            outputs = evaluate(inputs)
+            arrays = [array for name in carriers for array in _by_carrier(outputs[name], carriers[name], types)]
+            return pa.StructArray.from_arrays(arrays, fields=fields)
+
+        def converted(name: str, kind: str) -> Column:
+            return F.coalesce(*(F.col("_outputs")[f"{name} {n}"].cast(kind) for n in range(len(carriers[name]))))
 
         computed = rows.withColumn("_outputs", transform(F.struct(*self.inputs)))
-        return computed.withColumns({name: F.col("_outputs")[name] for name in self.outputs})
+        return computed.withColumns({name: converted(name, kind) for name, kind in self.outputs.items()})
+
+
+def _carriers_for(kind: str, arrow_type: pa.DataType) -> list[str]:
+    """The declared type itself, followed by the other carriers that Spark can cast to it."""
+    if pa.types.is_nested(arrow_type):
+        return [kind]
+    if pa.types.is_temporal(arrow_type) or pa.types.is_binary(arrow_type):
+        return [kind, "string"]
+    return list(dict.fromkeys([kind, *_CARRIERS]))
+
+
+def _by_carrier(values: list | pd.Series, carriers: Sequence[str], types: Mapping[str, pa.DataType]) -> list[pa.Array]:
+    """One array per carrier. Each value stands in that of its own type, or else in that of the declared one."""
+    from_pandas, declared = isinstance(values, pd.Series), carriers[0]
+
+    def carrier(python_type: type) -> str:
+        fitting = (kind for kind, family in _CARRIERS.items() if kind in carriers and issubclass(python_type, family))
+        return next(fitting, declared)
+
+    if from_pandas and values.dtype.kind in "biuf":
+        filled = {carrier(values.dtype.type): values}
+    else:
+        values = values.astype(object).where(values.notna(), None).tolist() if from_pandas else values
+        present = set(map(type, values)) - {type(None)}
+        # A decimal travels as text, which loses no digit, and so does any other object that is to become text.
+        spelt = {kind for kind in present if kind is Decimal or carrier(kind) == "string" and kind is not str}
+        if spelt:
+            spell = int if pa.types.is_integer(types[declared]) else str
+            values, present = [spell(v) if type(v) in spelt else v for v in values], present - spelt | {spell}
+        carried = {python_type: carrier(python_type) for python_type in present}
+        filled = {
+            kind: values if len(carried) == 1 else [v if carried.get(type(v)) == kind else None for v in values]
+            for kind in carried.values()
+        }
+    return [
+        pa.array(filled[kind], from_pandas=from_pandas, type=types[kind])
+        if kind in filled
+        else pa.nulls(len(values), types[kind])
+        for kind in carriers
+    ]
 
 
 class RecordTransform(Transform):
@@ -62,10 +118,10 @@ class RecordTransform(Transform):
         function = self.function
         names = list(self.outputs)
 
-        def evaluate(inputs: pa.StructArray) -> list[pa.Array]:
+        def evaluate(inputs: pa.StructArray) -> Mapping:
             results = [function(record) for record in inputs.to_pylist()]
             try:
-                return [pa.array([result[name] for result in results]) for name in names]
+                return {name: [result[name] for result in results] for name in names}
             except KeyError as missing:
                 raise SchemaError(f"the transform's output lacks {missing.args[0]}") from None
 
@@ -84,7 +140,7 @@ class FrameTransform(Transform):
         function = self.function
         names = list(self.outputs)
 
-        def evaluate(inputs: pa.StructArray) -> list[pa.Array]:
+        def evaluate(inputs: pa.StructArray) -> Mapping:
             batch = pa.RecordBatch.from_struct_array(inputs).to_pandas()
             result = function(batch)
             require(result.columns, names, "the transform's output")
@@ -92,6 +148,6 @@ class FrameTransform(Transform):
                 raise SchemaError(f"the transform returned {len(result)} rows for {len(inputs)}")
             if result.index.sort_values().equals(pd.RangeIndex(len(inputs))):
                 result = result.sort_index()
-            return [pa.Array.from_pandas(result[name]) for name in names]
+            return {name: result[name] for name in names}
 
         return self._in_python(rows, evaluate)

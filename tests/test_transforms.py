@@ -1,5 +1,8 @@
 """User transforms in the three styles."""
 
+from datetime import date
+from decimal import Decimal
+
 import pandas as pd
 import pytest
 from pyspark.errors import PythonException
@@ -7,7 +10,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.transforms import FrameTransform, RecordTransform, Transform
 from riskloom.schema import SchemaError
-from tests.support import frame, settings, values
+from tests.support import assert_same, frame, settings, values
 
 DECLARED = ({"amount": "double"}, ["customers:age"], {"doubled": "bigint", "age_known": "string"})
 
@@ -35,6 +38,33 @@ def test_all_styles_agree_and_convert_types(spark, requests):
             assert values(result, "id", "doubled", "age_known") == expected
 
 
+@pytest.mark.parametrize(
+    ("kind", "returned"),
+    [
+        ("int", [1.5, -2.5]),
+        ("int", [1.5, "7", True, None, Decimal("3.9"), 4]),
+        ("string", [1.5, "none", 2, False, None, 1e20, Decimal("1.50"), date(2025, 7, 1)]),
+        ("decimal(5,1)", [1.25, 2, "3.45", Decimal("4.55")]),
+        ("float", [0.1, 2**40 + 1]),
+        ("boolean", [0, 2.5, "yes"]),
+        ("date", ["2025-07-01", date(2025, 7, 2), None]),
+        ("array<int>", [[1], None]),
+        ("double", [None, None]),
+    ],
+)
+def test_each_value_is_converted_as_a_column_would_be(spark, kind, returned):
+    def with_columns(rows):
+        return rows.withColumn("out", F.array(*(F.lit(value).cast(kind) for value in returned))[F.col("id")])
+
+    def by_frame(batch):
+        return pd.DataFrame({"out": [returned[number] for number in batch.id]})
+
+    declared, rows = ({"id": "int"}, [], {"out": kind}), spark.range(0, len(returned), 1, 1)
+    expected = Transform(with_columns, *declared).apply(rows)
+    assert_same(RecordTransform(lambda record: {"out": returned[record["id"]]}, *declared).apply(rows), expected)
+    assert_same(FrameTransform(by_frame, *declared).apply(rows), expected)
+
+
 @pytest.mark.parametrize("missing", ["amount", "age"])
 def test_missing_input_is_an_error(requests, missing):
     with pytest.raises(SchemaError, match=missing):
