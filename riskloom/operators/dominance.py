@@ -11,11 +11,20 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from riskloom.functions.numbers import or_zero
 from riskloom.operators.lookup import lookup
-from riskloom.operators.timeline import Slicing
+from riskloom.operators.timeline import MAX_SLICES, Slicing
+from riskloom.session import cut_lineage
+
+_COARSER = 8
 
 
 def with_dominated_sum(
-    rows: DataFrame, keys: Sequence[str], first: Sequence[str], second: Sequence[str], weight: str, name: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    first: Sequence[str],
+    second: Sequence[str],
+    weight: str,
+    name: str,
+    most_slices: int = MAX_SLICES,
 ) -> DataFrame:
     """Add the summed weight of the same key's rows that are strictly less in both orders.
 
@@ -24,22 +33,24 @@ def with_dominated_sum(
 
     A hot key is cut along both orders into a grid. What a row dominates then falls in three parts
     that each fit a task: rows in its own column of the grid, rows in earlier columns of its own
-    line, and the totals of whole cells that are earlier in both directions.
+    line, and the totals of whole cells that are earlier in both directions. The cells pose the same problem
+    again, and are cut into a coarser grid in turn if they are too many for a task.
     """
     # Ties in one order are cut against the other order, so that tied rows never count each other.
     reverse = {f"_reverse_{column}": F.bitwise_not(column) for column in (*first, *second)}
     placed = rows.withColumns(reverse)
-    lines = Slicing.plan(placed, keys, [*first, *(f"_reverse_{column}" for column in second)])
+    lines = Slicing.plan(placed, keys, [*first, *(f"_reverse_{column}" for column in second)], most=most_slices)
     if lines.cuts is None:
         return _within_groups(rows, keys, first, second, weight, name, lines.slices)
 
     hot = lines.numbered(lines.hot(placed), "_line")
-    columns = Slicing.plan(hot, keys, [*second, *(f"_reverse_{column}" for column in first)])
+    columns = Slicing.plan(hot, keys, [*second, *(f"_reverse_{column}" for column in first)], most=lines.slices)
     hot = hot.withColumn("_column", F.lit(0)) if columns.cuts is None else columns.numbered(hot, "_column")
     hot = hot.drop(*reverse)
 
-    cells = hot.groupBy(*keys, "_line", "_column").agg(F.sum(weight).alias(weight))
-    cells = _within_groups(cells, keys, ["_line"], ["_column"], weight, "_in_cells", lines.slices).drop(weight)
+    cells = cut_lineage(hot.groupBy(*keys, "_line", "_column").sum(weight).toDF(*keys, "_x", "_y", weight), "cells")
+    cells = with_dominated_sum(cells, keys, ["_x"], ["_y"], weight, "_earlier", lines.slices // _COARSER)
+    cells = cells.select(*keys, "_x", "_y", "_earlier").toDF(*keys, "_line", "_column", "_in_cells")
     hot = _within_groups(hot, [*keys, "_column"], first, second, weight, "_in_column", lines.slices)
     hot = _within_groups(hot, [*keys, "_line"], first, ["_column"], weight, "_in_line", lines.slices)
     hot = lookup(hot, cells, [*keys, "_line", "_column"], match_nulls=True).select(

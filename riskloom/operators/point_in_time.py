@@ -9,12 +9,9 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.times import interval
 from riskloom.operators.lookup import stack
-from riskloom.operators.timeline import Slicing, running_max, spread
+from riskloom.operators.timeline import POSITION, Slicing, running_max, spread
 from riskloom.operators.versions import RECENCY
 
-# At one instant versions come before spine rows, which may therefore use them.
-_ORDER = ("_at", "_is_spine", "_spread")
-
 
 @dataclass(frozen=True)
 class History:
@@ -50,6 +47,7 @@ def point_in_time_join(
     time: str,
     histories: Sequence[History],
     outline: DataFrame | None = None,
+    slicing: Slicing | None = None,
 ) -> DataFrame:
     """Give each spine row the features of each history's newest version valid at the row's time.
 
@@ -59,7 +57,8 @@ def point_in_time_join(
     Spine rows and versions are sorted into one timeline per key, along which the newest version is
     carried forward. That takes one shuffle for all histories and never pairs rows with versions.
     Hot keys are located by scanning the spine; if it is costly to compute, pass the raw table that
-    it comes from as ``outline`` to be scanned instead.
+    it comes from as ``outline`` to be scanned instead. Several steps on one key can share a ``slicing``
+    that was planned on their timelines together.
     """
     outline = spine if outline is None else outline
     slots = {f"_version{index}": history for index, history in enumerate(histories)}
@@ -68,13 +67,20 @@ def point_in_time_join(
     position = _position(time, is_spine=True, tie_order=spread(spine, outline))
     packed = [name for name in spine.columns if name not in (*keys, time)]
     timeline = stack([spine.select(*keys, *position, F.struct(*packed).alias("_row")), versions])
-    slicing = Slicing.plan(stack([outline.select(*keys, *position), versions]), keys, _ORDER)
+    slicing = slicing or Slicing.plan(stack([outline.select(*keys, *position), versions]), keys, POSITION)
     matched = running_max(timeline, slicing, {slot: slot for slot in slots}, contributors=versions)
 
     features = [column for slot, history in slots.items() for column in history.valid_features(slot, time)]
-    unpacked = matched.where("_is_spine").select(*keys, F.col("_at").alias(time), "_row.*", *slots)
+    unpacked = matched.where("_step = 1").select(*keys, F.col("_at").alias(time), "_row.*", *slots)
     return unpacked.select(*spine.columns, *features)
 
 
+def point_in_time_timeline(spine: DataFrame, key: str, time: str, history: History) -> DataFrame:
+    """The entries of such a join, to plan a slicing on."""
+    position = _position(time, is_spine=True, tie_order=spread(spine, spine))
+    return stack([spine.select(key, *position), history.entries([key], "_version")])
+
+
 def _position(time: str, is_spine: bool, tie_order: Column) -> list[Column]:
-    return [value.alias(name) for name, value in zip(_ORDER, (F.col(time), F.lit(is_spine), tie_order))]
+    """At one instant versions come before spine rows, which may therefore use them."""
+    return [value.alias(name) for name, value in zip(POSITION, (F.col(time), F.lit(int(is_spine)), tie_order))]

@@ -25,6 +25,9 @@ MIN_SLICE_ROWS = 25_000
 LARGE_SLICE_ROWS = 500_000
 MAX_SLICES = 200_000
 
+# The order that point-in-time joins and trailing windows give their entries, so that they can share cuts.
+POSITION = ("_at", "_step", "_spread")
+
 # Slices are hashed to tasks, so they are kept well below a task's share. A key that fills only a few stays whole.
 _SLICES_PER_TASK = 8
 _FEWEST_CUTS = 4
@@ -46,13 +49,23 @@ class Slicing:
     slices: int
 
     @classmethod
-    def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Slicing":
-        """Place cuts the way a range partitioner does, from a bounded number of probed positions."""
+    def plan(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        total: int | None = None,
+        most: int = MAX_SLICES,
+    ) -> "Slicing":
+        """Place cuts the way a range partitioner does, from a bounded number of probed positions.
+
+        ``total`` is the number of rows, if it is known already. There are at most ``most`` slices.
+        """
         spark = rows.sparkSession
-        total = rows.count()
+        total = rows.count() if total is None else total
         smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
         tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        slices = min(max(_SLICES_PER_TASK * tasks, total // LARGE_SLICE_ROWS), total // smallest, MAX_SLICES)
+        slices = min(max(_SLICES_PER_TASK * tasks, total // LARGE_SLICE_ROWS), total // smallest, most)
         if slices <= _FEWEST_CUTS:
             return cls(keys, order, None, max(slices, 1))
 
@@ -72,6 +85,14 @@ class Slicing:
         log.info("%d values of %s are hot among %d rows", fixed.num_rows, ", ".join(keys), total)
         return cls(keys, order, spark.createDataFrame(fixed, cuts.schema) if fixed.num_rows else None, slices)
 
+    @classmethod
+    def plan_each(cls, timelines: Mapping[str, Sequence[DataFrame]]) -> dict[str, "Slicing"]:
+        """One slicing per key column for all of its timelines of ``POSITION`` entries, counted in a single job."""
+        merged = {key: stack(part.select(key, *POSITION) for part in parts) for key, parts in timelines.items()}
+        tagged = stack(rows.select(F.lit(key).alias("key")) for key, rows in merged.items())
+        totals = dict(tagged.groupBy("key").count().collect())
+        return {key: cls.plan(rows, [key], POSITION, totals.get(key, 0)) for key, rows in merged.items()}
+
     def hot(self, rows: DataFrame) -> DataFrame:
         """The rows of keys that are cut."""
         return lookup(rows, F.broadcast(self.cuts.select(*self.keys)), self.keys, "left_semi", match_nulls=True)

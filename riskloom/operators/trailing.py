@@ -1,5 +1,6 @@
 """Counts, sums and means over the time window that ends at each row."""
 
+import math
 from collections.abc import Sequence
 from datetime import timedelta
 from typing import Literal, NamedTuple
@@ -8,8 +9,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import or_zero
-from riskloom.functions.times import MICROSECOND, to_micros
-from riskloom.operators.timeline import Slicing, running_sum, spread
+from riskloom.functions.times import MICROSECOND, interval, to_micros
+from riskloom.operators.timeline import POSITION, Slicing, running_sum, spread
+
+# Floating-point values are summed exactly, as whole billionths. From this size on they count as infinite.
+_BILLIONTHS, _TOO_LARGE = 10**9, "1e20D"
 
 
 class Trailing(NamedTuple):
@@ -22,16 +26,40 @@ class Trailing(NamedTuple):
 
 
 class _Total(NamedTuple):
-    """An additive quantity that aggregates are derived from: a column's sum, or its count."""
+    """An exact, additive quantity that aggregates are derived from: the sum of a SQL expression over a window."""
 
-    counts: bool
-    column: str | None
+    contribution: str
     window: timedelta | None
 
-    def contribution(self) -> Column:
-        if self.column is None:
-            return F.lit(1)
-        return F.col(self.column).isNotNull().cast("int") if self.counts else F.col(self.column)
+
+def _in_totals(rows: DataFrame, aggregates: Sequence[Trailing]) -> tuple[list[Column], dict[_Total, str]]:
+    """The aggregates in terms of totals, and the name of each total's column."""
+    totals: dict[_Total, str] = {}
+
+    def result(aggregate: Trailing) -> Column:
+        def total(contribution: str) -> Column:
+            return F.col(totals.setdefault(_Total(contribution, aggregate.window), f"_total{len(totals)}"))
+
+        if aggregate.function not in ("count", "sum", "avg"):
+            raise ValueError(f"unknown aggregate function {aggregate.function!r}")
+        value = f"`{aggregate.column}`"
+        count = total(f"int({value} IS NOT NULL)" if aggregate.column else "1")
+        if aggregate.function == "count":
+            return count
+        kind = rows.agg(F.sum(value)).dtypes[0][1]
+        if kind == "double":
+            # Spark orders NaN above all numbers, so it is counted on both sides, like two opposite infinities.
+            above, below = (total(f"int({sign}{value} >= {_TOO_LARGE})") > 0 for sign in "+-")
+            finite = total(f"CAST(try_cast({value} AS decimal(29,9)) * {_BILLIONTHS} AS decimal(38,0))")
+            unbounded = F.when(above & below, math.nan).when(above, math.inf).when(below, -math.inf)
+            summed = unbounded.otherwise(finite.cast("double") / _BILLIONTHS)
+        else:
+            summed = total(value)
+        if aggregate.function == "sum":
+            return F.when(count > 0, summed).cast(kind)
+        return F.try_divide(summed.cast("double"), count)
+
+    return [result(aggregate).alias(aggregate.name) for aggregate in aggregates], totals
 
 
 def with_trailing(
@@ -41,6 +69,7 @@ def with_trailing(
     aggregates: Sequence[Trailing],
     include_now: bool = True,
     outline: DataFrame | None = None,
+    slicing: Slicing | None = None,
 ) -> DataFrame:
     """Add aggregates over the same key's rows in ``(t - window, t]``, to the microsecond.
 
@@ -48,31 +77,19 @@ def with_trailing(
     all others at its instant. Sums and means skip nulls and are null if no value is left.
 
     Spark recomputes a sliding frame for every row, which is quadratic for a busy key. Here each
-    value is a difference of running totals, which is linear, and exact for integers and decimals.
-    ``outline`` is a cheaper frame with about the same rows, scanned to locate hot keys.
-    """
-    totals: dict[_Total, str] = {}
-
-    def total(counts: bool, aggregate: Trailing) -> Column:
-        return F.col(totals.setdefault(_Total(counts, aggregate.column, aggregate.window), f"_total{len(totals)}"))
+    value is a difference of exact running totals, which is linear, and in which no value affects a window that it
+    is not in. Floating-point values are therefore taken to nine decimal places, and as infinite from 1e20 on.
 
-    def result(aggregate: Trailing) -> Column:
-        count = total(True, aggregate)
-        if aggregate.function == "count":
-            return count
-        if aggregate.function == "sum":
-            return F.when(count > 0, total(False, aggregate)).cast(rows.agg(F.sum(aggregate.column)).dtypes[0][1])
-        if aggregate.function == "avg":
-            return F.try_divide(total(False, aggregate).cast("double"), count)
-        raise ValueError(f"unknown aggregate function {aggregate.function!r}")
-
-    results = [result(aggregate).alias(aggregate.name) for aggregate in aggregates]
+    ``outline`` is a cheaper frame with about the same rows, scanned to locate hot keys. Several steps on one
+    key can instead share a ``slicing`` that was planned on their timelines together.
+    """
+    results, totals = _in_totals(rows, aggregates)
     outline = rows if outline is None else outline
 
     def events(frame: DataFrame) -> DataFrame:
         return _events(frame, keys, time, totals, include_now, spread(rows, outline))
 
-    slicing = Slicing.plan(events(outline), keys, ["_at", "_step", "_spread"])
+    slicing = slicing or Slicing.plan(events(outline), keys, POSITION)
     if slicing.cuts is None:
         return _by_range_frames(rows, keys, time, totals, include_now).select(*rows.columns, *results)
 
@@ -85,6 +102,14 @@ def with_trailing(
     return ordinary.unionByName(hot).select(*rows.columns, *results)
 
 
+def trailing_timeline(
+    rows: DataFrame, key: str, time: str, aggregates: Sequence[Trailing], include_now: bool = True
+) -> DataFrame:
+    """The entries of such aggregates, to plan a slicing on."""
+    windows = {_Total("1", aggregate.window): aggregate.name for aggregate in aggregates}
+    return _events(rows, [key], time, windows, include_now, spread(rows, rows))
+
+
 def _by_range_frames(
     rows: DataFrame, keys: Sequence[str], time: str, totals: dict[_Total, str], include_now: bool
 ) -> DataFrame:
@@ -99,7 +124,8 @@ def _by_range_frames(
         return entered if total.window is None else entered - up_to(-(total.window // MICROSECOND))
 
     return (
-        rows.withColumns({"_at": to_micros(F.col(time)), **{name: t.contribution() for t, name in totals.items()}})
+        rows.withColumns({name: F.expr(total.contribution) for total, name in totals.items()})
+        .withColumn("_at", to_micros(F.col(time)))
         .withColumns({name: windowed(total, name) for total, name in totals.items()})
         .drop("_at")
     )
@@ -119,16 +145,16 @@ def _events(
     step, delay = F.col("_step"), F.col("_delay")
 
     def change(total: _Total) -> Column:
-        entering = F.when(step == enter, total.contribution())
+        entering = F.when(step == enter, F.expr(total.contribution))
         if total.window is None:
             return entering
-        return entering.when((step == leave) & (delay == total.window // MICROSECOND), -total.contribution())
+        return entering.when((step == leave) & (delay == total.window // MICROSECOND), -F.expr(total.contribution))
 
     schedule = F.array(*(F.struct(F.lit(s).alias("_step"), F.lit(d).cast("long").alias("_delay")) for s, d in moves))
     scheduled = rows.withColumn("_spread", tie_order).select("*", F.inline(schedule))
     return scheduled.select(
         *keys,
-        (to_micros(F.col(time)) + delay).alias("_at"),
+        (F.col(time) + interval(MICROSECOND) * delay).alias("_at"),
         step,
         "_spread",
         F.when(step == read, F.struct(*rows.columns)).alias("_row"),

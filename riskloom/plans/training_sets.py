@@ -5,8 +5,9 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.operators.point_in_time import History, point_in_time_join
-from riskloom.operators.trailing import Trailing, with_trailing
+from riskloom.operators.point_in_time import History, point_in_time_join, point_in_time_timeline
+from riskloom.operators.timeline import Slicing
+from riskloom.operators.trailing import Trailing, trailing_timeline, with_trailing
 from riskloom.operators.versions import newest
 from riskloom.plans.catalog import TTLS
 from riskloom.session import output_folder, write_dataset
@@ -75,9 +76,15 @@ def claims_training_set(spark: SparkSession, data_dir: str, output: str | None =
     }
     claims = newest(raw, ["claim_id"]).select(*own, "policy_id", "provider_id")
     prior_claims = Trailing("prior_claims", "count", None)
-    rows = with_trailing(claims, ["customer_id"], filed, [prior_claims], include_now=False, outline=raw)
+    outline = raw.select("claim_id", filed, *histories)
+    timelines = {key: [point_in_time_timeline(outline, key, filed, history)] for key, history in histories.items()}
+    timelines["customer_id"].append(trailing_timeline(outline, "customer_id", filed, [prior_claims], include_now=False))
+    slicings = Slicing.plan_each(timelines)
+
+    rows = claims
     for key, history in histories.items():
-        rows = point_in_time_join(rows, [key], filed, [history], outline=raw)
+        rows = point_in_time_join(rows, [key], filed, [history], outline, slicings[key])
+    rows = with_trailing(rows, ["customer_id"], filed, [prior_claims], False, outline, slicings["customer_id"])
     features = [name for name in rows.columns if name not in (*claims.columns, prior_claims.name)]
     rows = rows.select(*own, *features, prior_claims.name)
     return write_dataset(rows, output_folder(spark, "training", output), "claims_training_set")

@@ -1,5 +1,6 @@
 """The generic operators against brute force, with and without their hot-key paths."""
 
+import math
 import random
 from collections import defaultdict
 from datetime import timedelta
@@ -124,6 +125,17 @@ def test_trailing_equals_brute_force(spark, draw, either_path, include_now):
     assert values(result, "id", *(aggregate.name for aggregate in aggregates)) == [expected(*row) for row in rows]
 
 
+def test_extreme_doubles_affect_only_their_own_windows(spark, either_path):
+    inf, nan = math.inf, math.nan
+    amounts = [1e18, None, 5.0, 0.1, 0.2, nan, 1.0, 2.0, inf, -inf, 3.0, 4.0, -1e300, None, None, 1e-9] * 4
+    rows = [(1, at("2025-06-01") + n * MINUTE, amount) for n, amount in enumerate(amounts)]
+    aggregates = [Trailing("total", "sum", 2 * MINUTE, "amount"), Trailing("mean", "avg", 2 * MINUTE, "amount")]
+    found = with_trailing(frame(spark, "key int, time timestamp_ntz, amount double", rows), ["key"], "time", aggregates)
+    _, totals, means = zip(*values(found, "time", "total", "mean"))
+    expected = (1e18, 1e18, 5.0, 5.1, 0.3, nan, nan, 3.0, inf, nan, -inf, 7.0, -inf, -inf, None, 1e-9) * 4
+    assert repr(totals) == repr(expected) and means[2:5] == (5.0, 2.55, 0.15)
+
+
 def test_slices_are_balanced_even_within_one_instant(spark):
     rows = spark.range(300_000).selectExpr("if(id % 3 = 0, -1, id) AS key", "0 AS time", "id", "1 AS one")
     with settings(spark, CLUSTER_LIKE):
