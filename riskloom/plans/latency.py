@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.bands import Bands
-from riskloom.functions.numbers import is_finite
+from riskloom.functions.numbers import is_finite, or_zero
 from riskloom.operators.lookup import lookup
 from riskloom.operators.percentiles import Rank, lower_middle_rank, order_statistics, percentile_rank
 from riskloom.session import output_folder
@@ -27,6 +27,10 @@ MEAN_TOLERANCE = 1.2
 TRANSFORM_P95_MS = 15
 TRANSFORM_STDEV_MS = 2
 
+# The service that only fetches stored features, and their nominal number; the rest of a request is its transforms.
+BASELINE_SERVICE = "customer_baseline"
+BASELINE_FEATURES = 40
+
 # The p99 target that is assumed for a service that states none.
 DEFAULT_TARGET_P99_MS = 300
 
@@ -151,41 +155,60 @@ def throughput_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sla_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every defined service against its targets. A verdict is null without a target or without samples."""
-    samples = logged_requests(spark, data_dir).where("feature_service IS NOT NULL AND sample IS NOT NULL")
-    measured = statistics(samples, ["feature_service"], percentiles(95, 99))
-    has_transform = F.col("transform_count") > 0
-    return (
-        SERVICES.read(spark, data_dir)
-        .join(measured, "feature_service", "left")
-        .fillna(0, ["samples"])
-        .select(
-            "feature_service",
-            "samples",
-            "mean_ms",
-            "p99_ms",
-            (F.col("p99_ms") <= F.col("target_p99_ms")).alias("p99_ok"),
-            (F.col("mean_ms") <= MEAN_TOLERANCE * F.col("expected_mean_ms")).alias("mean_ok"),
-            F.when(has_transform, F.col("p95_ms") < TRANSFORM_P95_MS).alias("transform_fast"),
-            F.when(has_transform, F.col("stdev_ms") < TRANSFORM_STDEV_MS).alias("transform_steady"),
-            F.when(has_transform, TRANSFORM_GRADES.of(F.col("mean_ms"))).alias("transform_grade"),
+    """Check every defined service against its targets, and its transforms alone against the transform limits.
+
+    A transform's time per entity is what is left of a request once its stored features are taken off, at what they
+    cost the baseline service under the same load. A verdict is null without a target or without samples.
+    """
+    load, sample = ["batch_size", "concurrency"], F.col("sample")
+    requests, services = logged_requests(spark, data_dir, *load), SERVICES.read(spark, data_dir)
+    of_baseline = F.when(F.col("feature_service") == BASELINE_SERVICE, sample)
+    baselines = requests.groupBy(*load).agg(F.avg(of_baseline).alias("baseline"))
+    is_comparable = F.expr("transform_count > 0 AND batch_size > 0 AND concurrency IS NOT NULL")
+    fetching = F.col("baseline") / BASELINE_FEATURES * F.col("feature_count")
+    times = (
+        lookup(lookup(requests, baselines, load, match_nulls=True), services, ["feature_service"])
+        .withColumn("transforming", F.when(is_comparable, (sample - fetching) / F.col("batch_size")))
+        .selectExpr("feature_service", "success", "stack(2, false, sample, true, transforming) AS (is_part, sample)")
+    )
+    summary = F.struct("samples", "mean_ms", "stdev_ms", "p95_ms", "p99_ms")
+    measured = (
+        statistics(times, ["feature_service", "is_part"], percentiles(95, 99))
+        .groupBy("feature_service")
+        .agg(
+            F.max(F.when(~F.col("is_part"), summary)).alias("whole"),
+            F.max(F.when(F.col("is_part"), summary)).alias("part"),
         )
     )
+    whole, part = F.col("whole"), F.col("part")
+    return lookup(services, measured, ["feature_service"], match_nulls=True).select(
+        "feature_service",
+        or_zero(whole["samples"]).alias("samples"),
+        "whole.mean_ms",
+        "whole.p99_ms",
+        (whole["p99_ms"] <= F.col("target_p99_ms")).alias("p99_ok"),
+        (whole["mean_ms"] <= MEAN_TOLERANCE * F.col("expected_mean_ms")).alias("mean_ok"),
+        (part["p95_ms"] < TRANSFORM_P95_MS).alias("transform_fast"),
+        (part["stdev_ms"] < TRANSFORM_STDEV_MS).alias("transform_steady"),
+        TRANSFORM_GRADES.of(part["mean_ms"]).alias("transform_grade"),
+        *(part[name].alias(f"transform_{name}") for name in ("mean_ms", "p95_ms", "stdev_ms")),
+    )
 
 
 def concurrency_limits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each defined service, the least concurrency at which its p99 breaks the target, and the safe level below."""
-    groups = ["feature_service", "concurrency"]
+    """For each defined service, the least concurrency at which it breaks down, and the safe level below.
+
+    A level breaks down if its p99 misses the target or too many of its requests fail. A service that was
+    never called has neither level, and one that always fails has no safe one.
+    """
     level = F.col("concurrency")
-    samples = logged_requests(spark, data_dir, "concurrency").where(
-        "feature_service IS NOT NULL AND concurrency IS NOT NULL AND sample IS NOT NULL"
-    )
-    breaking = F.min(F.when(F.col("p99_ms") > p99_target(), level)).over(Window.partitionBy("feature_service"))
+    requests = logged_requests(spark, data_dir, "concurrency").dropna(subset=["feature_service", "concurrency"])
+    levels = statistics(requests, ["feature_service", "concurrency"], percentiles(99))
+    breaks = (F.col("p99_ms") > p99_target()) | (F.col("success_rate") <= VALID_SUCCESS_PERCENT)
     is_safe = F.col("breaks_at").isNull() | (level < F.col("breaks_at"))
     return (
-        order_statistics(samples, groups, "sample", percentiles(99))
-        .join(SERVICES.read(spark, data_dir), "feature_service")
-        .withColumn("breaks_at", breaking)
+        lookup(SERVICES.read(spark, data_dir), levels, ["feature_service"], match_nulls=True)
+        .withColumn("breaks_at", F.min(F.when(breaks, level)).over(Window.partitionBy("feature_service")))
         .groupBy("feature_service", p99_target().alias("target_p99_ms"), "breaks_at")
         .agg(
             F.max(F.when(is_safe, level)).alias("safe_concurrency"),

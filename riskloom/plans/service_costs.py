@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import round_binary
-from riskloom.plans.latency import TRANSFORM_GRADES, logged_requests, statistics
+from riskloom.plans.latency import BASELINE_FEATURES, BASELINE_SERVICE, TRANSFORM_GRADES, logged_requests, statistics
 from riskloom.session import output_folder
 from riskloom.sources.reports import write_report
 from riskloom.sources.tables import SERVICES
@@ -18,8 +18,6 @@ SUFFICIENT_GAIN = 0.7
 # The transform-only service has no twin; its retrieval is rated at 3 of the baseline's nominal 40 features.
 ISOLATED_SERVICE = "premium_only"
 ISOLATED_FEATURES = 3
-BASELINE_SERVICE = "customer_baseline"
-BASELINE_FEATURES = 40
 
 
 def measured_services(spark: SparkSession, data_dir: str) -> DataFrame:
