@@ -36,9 +36,11 @@ def serve(
     requests: str,
     snapshots: str | None = None,
     time_column: str | None = None,
+    built: str | None = None,
 ) -> DataFrame:
     """Add a service's features to each row of a Parquet table of requests, current or as of a time column."""
-    return open_store(spark, data_dir, snapshots).serve(service, spark.read.parquet(requests), time=time_column)
+    store = open_store(spark, data_dir, snapshots, built)
+    return store.serve(service, spark.read.parquet(requests), time=time_column)
 
 
 def advance_snapshot(

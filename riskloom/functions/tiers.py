@@ -12,6 +12,11 @@ RISK_SEGMENTS = Bands((("<", 40, "low"), ("<", 70, "medium")), "high")
 UNDERWRITING_TIERS = Bands((("<", 30, "preferred"), ("<", 50, "standard"), ("<", 70, "substandard")), "decline")
 
 
+def valid_credit_score(score: Column) -> Column:
+    """The score if it lies on the scale from 300 to 850; anything else is a placeholder and gives null."""
+    return F.when(score.between(300, 850), score)
+
+
 def risk_from_credit(credit_score: Column, adjustment: Column | float = 0.0) -> Column:
     """Map credit scores of 300 to 850 onto risks of 100 to 0, to one decimal place."""
     risk = clamp(100 - (credit_score.cast("double") - 300) / 5.5 + adjustment, 0.0, 100.0)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.evaluation import computed_once
 from riskloom.functions.numbers import clamp
 from riskloom.functions.scorecards import Rule, points, reasons
-from riskloom.functions.tiers import UNDERWRITING_TIERS, risk_from_credit
+from riskloom.functions.tiers import UNDERWRITING_TIERS, risk_from_credit, valid_credit_score
 
 BUREAU_WEIGHT = 0.7
 
@@ -28,6 +28,7 @@ ADJUSTMENTS = (
 # Findings that keep a quote from being accepted without an underwriter, whatever its score.
 REFERRALS = (
     Rule("no_risk_data", 0, "underwriting_risk_score IS NULL"),
+    Rule("no_profile_data", 0, "age IS NULL AND customer_tenure_months IS NULL"),
     Rule("implausible_age", 0, "age NOT BETWEEN 16 AND 110"),
     Rule("unusual_coverage", 0, "NOT coalesce(requested_coverage, 0) BETWEEN 1 AND 2000000"),
     Rule("negative_deductible", 0, "requested_deductible < 0"),
@@ -63,7 +64,7 @@ def decide(rows: DataFrame) -> DataFrame:
     score and is referred, rather than rated on assumed values.
     """
     bureau = F.col("overall_risk_score").cast("decimal(5,1)").cast("double")
-    credit = risk_from_credit(F.when(F.col("credit_score").between(300, 850), F.col("credit_score"))).cast("double")
+    credit = risk_from_credit(valid_credit_score(F.col("credit_score"))).cast("double")
     blend = F.coalesce(BUREAU_WEIGHT * bureau + (1 - BUREAU_WEIGHT) * credit, bureau, credit)
     tier = F.col("quote_tier")
     findings = reasons(REFERRALS)

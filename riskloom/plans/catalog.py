@@ -1,9 +1,11 @@
 """The insurer's entities, feature views, feature groups and services."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.definitions import Catalog, Entity, FeatureService, FeatureView, JoinedView, feature_names, pick
 from riskloom.functions import rating, underwriting
@@ -12,7 +14,20 @@ from riskloom.functions.times import DAY, HOUR
 from riskloom.operators.transforms import Transform
 from riskloom.schema import Columns
 from riskloom.sources.batch import FileSource, Source
-from riskloom.sources.tables import CLAIM_AGGREGATES, CLAIMS, CREDIT, LABS, POLICIES, PROFILES, PROVIDERS, RISK, Table
+from riskloom.sources.tables import (
+    BUILT_TABLES,
+    CLAIM_AGGREGATES,
+    CLAIMS,
+    CREDIT,
+    LABS,
+    POLICIES,
+    PROFILES,
+    PROVIDER_FEATURES,
+    PROVIDERS,
+    RISK,
+    TRANSACTION_FEATURES,
+    Table,
+)
 from riskloom.store import FeatureStore
 
 BUSINESS_DATE = datetime(2025, 7, 1)
@@ -22,6 +37,7 @@ CUSTOMER = Entity("customer", ("customer_id",))
 POLICY = Entity("policy", ("policy_id",))
 CLAIM = Entity("claim", ("claim_id",))
 PROVIDER = Entity("provider", ("provider_id",))
+TRANSACTION = Entity("transaction", ("transaction_id",))
 
 CUSTOMER_VIEW = "customer_consolidated_features"
 VIEW_NAMES = {
@@ -33,6 +49,8 @@ VIEW_NAMES = {
     LABS: "lab_results_features",
     PROVIDERS: "provider_features",
     CLAIM_AGGREGATES: "claims_aggregation_features",
+    PROVIDER_FEATURES: "provider_activity_features",
+    TRANSACTION_FEATURES: "transaction_features",
 }
 TTLS = {
     PROFILES: DAY,
@@ -43,6 +61,8 @@ TTLS = {
     LABS: 7 * DAY,
     PROVIDERS: DAY,
     CLAIM_AGGREGATES: DAY,
+    PROVIDER_FEATURES: DAY,
+    TRANSACTION_FEATURES: None,
 }
 
 
@@ -104,9 +124,44 @@ def customer_features(features: str | Sequence[str]) -> tuple[str, ...]:
     return feature_names(CUSTOMER_VIEW, chosen)
 
 
+def _from_own_views(features: Sequence[str]) -> tuple[str, ...]:
+    """Customer features from the separate views, which also know the customers that another view lacks."""
+    parts = {PROFILES: PROFILE_FEATURES, CREDIT: CREDIT_FEATURES, RISK: RISK_FEATURES}
+    return tuple(f"{VIEW_NAMES[table]}:{name}" for table, held in parts.items() for name in features if name in held)
+
+
 PREMIUM = Transform(rating.price, REQUEST_INPUTS, customer_features(RATING_FEATURES), rating.OUTPUTS)
 DECISION = Transform(
-    underwriting.decide, REQUEST_INPUTS, customer_features(underwriting.FEATURE_INPUTS), underwriting.OUTPUTS
+    underwriting.decide, REQUEST_INPUTS, _from_own_views(underwriting.FEATURE_INPUTS), underwriting.OUTPUTS
+)
+OFFERED_PREMIUM = replace(PREMIUM, feature_inputs=_from_own_views(RATING_FEATURES))
+
+CLAIMS_SERVICE = FeatureService(
+    "claims_assessment_v1",
+    (
+        *feature_names(VIEW_NAMES[CLAIMS], ["provider_id", "fraud_score"]),
+        *feature_names(
+            VIEW_NAMES[CLAIM_AGGREGATES], ["total_claims_lifetime", "claims_count_1y", "suspicious_claim_ratio"]
+        ),
+        *feature_names(VIEW_NAMES[LABS], ["overall_health_score"]),
+        *feature_names(
+            VIEW_NAMES[PROVIDER_FEATURES],
+            ["claims_volume_monthly", "billing_anomaly_score", "referral_count_to", "network_centrality_score"],
+        ),
+    ),
+    tags={"use_case": "claims"},
+)
+FRAUD_SERVICE = FeatureService(
+    "fraud_detection_v1",
+    (
+        *feature_names(
+            VIEW_NAMES[TRANSACTION_FEATURES],
+            """customer_id amount event_timestamp origin risk_score is_first_transaction minutes_since_last_txn
+            txn_count_last_hour txn_count_last_24h""".split(),
+        ),
+        *feature_names(VIEW_NAMES[RISK], ["fraud_risk_score"]),
+    ),
+    tags={"use_case": "fraud"},
 )
 
 
@@ -118,7 +173,7 @@ FEATURE_SERVICES = (
     _service("quick_quote", QUICK_QUOTE_FEATURES, "production", PREMIUM),
     _service("standard_quote", "standard_10", "production", PREMIUM),
     _service("comprehensive_quote", "all", "production", PREMIUM),
-    _service("underwriting_decision", [], "production", DECISION, PREMIUM),
+    _service("underwriting_decision", [], "production", DECISION, OFFERED_PREMIUM),
     _service("customer_5_features", "basic_5", "latency_testing"),
     _service("customer_10_features", "standard_10", "latency_testing"),
     _service("customer_20_features", "comprehensive_20", "latency_testing"),
@@ -129,9 +184,16 @@ FEATURE_SERVICES = (
     _service("customer_40_with_premium", "all", "latency_testing", PREMIUM),
     _service("customer_baseline", "all", "baseline"),
     _service("premium_only", RATING_FEATURES, "baseline", PREMIUM),
+    CLAIMS_SERVICE,
+    FRAUD_SERVICE,
 )
 
 
+def _with_origin(transactions: DataFrame) -> DataFrame:
+    """A transaction table that names no origin was built from history alone."""
+    return transactions if "origin" in transactions.columns else transactions.withColumn("origin", F.lit("history"))
+
+
 def insurance_catalog(source_of: Callable[[Table], Source]) -> Catalog:
     """All views and services over one kind of source, such as ``Warehouse.source`` or ``files_in(folder)``."""
 
@@ -145,6 +207,7 @@ def insurance_catalog(source_of: Callable[[Table], Source]) -> Catalog:
         view(CREDIT, CUSTOMER, CREDIT_FEATURES, derive=with_credit_tier, tags=personal),
         view(RISK, CUSTOMER, RISK_FEATURES, derive=with_risk_tiers),
     )
+    payments = {**served_features(TRANSACTION_FEATURES, TRANSACTION), "event_timestamp": "timestamp_ntz"}
     views = (
         *customer_parts,
         JoinedView(CUSTOMER_VIEW, customer_parts, HOUR, tags=personal),
@@ -153,15 +216,26 @@ def insurance_catalog(source_of: Callable[[Table], Source]) -> Catalog:
         view(LABS, CUSTOMER, tags=personal),
         view(PROVIDERS, PROVIDER),
         view(CLAIM_AGGREGATES, CUSTOMER, online=False),
+        view(PROVIDER_FEATURES, PROVIDER, online=False),
+        view(TRANSACTION_FEATURES, TRANSACTION, payments, derive=_with_origin, online=False),
     )
     return Catalog(views, FEATURE_SERVICES)
 
 
-def files_in(data_dir: str) -> Callable[[Table], Source]:
-    """Sources for the raw extracts in a folder."""
-    return lambda table: FileSource(table.path(data_dir), tie_break=table.identity)
+def files_in(data_dir: str, built: str | None = None) -> Callable[[Table], Source]:
+    """Sources for the raw extracts in a folder, and for the feature tables that jobs wrote to ``built``."""
+
+    def source_of(table: Table) -> Source:
+        return FileSource(table.path(built if built and table in BUILT_TABLES else data_dir), tie_break=table.identity)
+
+    return source_of
+
 
+def open_store(
+    spark: SparkSession, data_dir: str, snapshots: str | None = None, built: str | None = None
+) -> FeatureStore:
+    """The insurer's feature store over the raw extracts in a folder.
 
-def open_store(spark: SparkSession, data_dir: str, snapshots: str | None = None) -> FeatureStore:
-    """The insurer's feature store over the raw extracts in a folder."""
-    return FeatureStore(spark, insurance_catalog(files_in(data_dir)), snapshots)
+    ``built`` is the ``output`` of the jobs that build feature tables; by default it is the snapshots' folder.
+    """
+    return FeatureStore(spark, insurance_catalog(files_in(data_dir, built or snapshots)), snapshots)

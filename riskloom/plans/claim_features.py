@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from riskloom.functions.numbers import or_zero, rounded_quotient, unrounded_mean
 from riskloom.functions.times import YEAR, from_micros, in_last, instant, within
 from riskloom.plans.catalog import BUSINESS_DATE
-from riskloom.plans.loading import LoadError
 from riskloom.schema import conform
 from riskloom.session import output_folder, write_dataset
+from riskloom.sources.stages import LoadError
 from riskloom.sources.tables import CLAIM_AGGREGATES, CLAIMS, PROFILES
 from riskloom.sources.warehouse import Warehouse
 

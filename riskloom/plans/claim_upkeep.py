@@ -1,8 +1,10 @@
 """Keeping stored claim features right as claims arrive late or are corrected."""
 
+import uuid
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +15,8 @@ from riskloom.operators.versions import RECENCY, newest
 from riskloom.plans.catalog import BUSINESS_DATE
 from riskloom.plans.loading import created_between
 from riskloom.session import output_folder
-from riskloom.sources.committed import CommittedTable
+from riskloom.sources.committed import CommittedTable, by_key
+from riskloom.sources.filesystem import escape_glob
 from riskloom.sources.tables import CLAIMS
 
 _CLAIM_STATE = ("claim_id", "customer_id", "claim_amount_requested", *RECENCY)
@@ -34,57 +37,68 @@ class ClaimTotals:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.claims = CommittedTable(
-            spark,
-            f"{folder}/current_claims",
-            {name: CLAIMS.columns[name] for name in _CLAIM_STATE},
-            partial(newest, keys=["claim_id"]),
-            sorted_by="claim_id",
-        )
-        self.changes = CommittedTable(spark, f"{folder}/changes", _CHANGE_COLUMNS)
-        self._totals = CommittedTable(
-            spark, f"{folder}/totals", _CHANGE_COLUMNS, partial(newest, keys=["customer_id"], recency=["run_no"])
-        )
+        self.spark = spark
+        self.folder = folder
+        state = {name: CLAIMS.columns[name] for name in _CLAIM_STATE}
+        self.arrived = CommittedTable(spark, f"{folder}/arrived", state)
+        self.changes = CommittedTable(spark, f"{folder}/changes", _CHANGE_COLUMNS, "run_no")
+        self.claims = CommittedTable(spark, f"{folder}/current_claims", state, by_key(spark, "claim_id"))
+        totals = {name: _CHANGE_COLUMNS[name] for name in ("customer_id", "total_claims", "total_amount")}
+        self._totals = CommittedTable(spark, f"{folder}/totals", totals, by_key(spark, "customer_id"))
 
     def totals(self) -> DataFrame:
         """The stored totals of every customer who has claims."""
-        return self._totals.read().where("total_claims > 0").select("customer_id", "total_claims", "total_amount")
+        return self._totals.read()
 
     def refresh(self, history: DataFrame, until: datetime | None = None) -> None:
-        """Take in the rows written before ``until``, or all rows, that earlier runs have not seen."""
-        progress = self.claims.notes()
+        """Take in the rows written before ``until``, or all rows, that earlier runs have not seen.
+
+        ``history`` is read from files. Progress is the cutoff together with the files that were there, so a file
+        that is added or rewritten later is taken in whatever its rows say about when they were written.
+        """
+        progress, until = self.arrived.notes(), until and naive_utc(until)
+        files, is_new = self._listing(history), F.lit(True)
         if progress:
             self._finish(progress["run_no"])
-        since = progress.get("until") and datetime.fromisoformat(progress["until"])
-        until = naive_utc(until) if until else self._after_last_write(history) or since
-        if progress and (until is None or (since and until <= since)):
-            return
-
-        # Rows without a creation time cannot be told from old ones, and taking one in twice is harmless.
-        arrived = history.where(created_between(since, until) | F.col("created_at").isNull())
-        run_no = progress.get("run_no", 0) + 1
-        self.claims.append(arrived, f"run-{run_no}", run_no=run_no, until=until and until.isoformat())
+            since = progress["until"] and datetime.fromisoformat(progress["until"])
+            until = since and until and max(since, until)
+            unread = files.subtract(self.spark.read.schema(files.schema).parquet(progress["files"]))
+            delivered = unread.agg(F.min(F.unix_micros("modificationTime"))).first()[0]
+            if delivered is None and until == since:
+                return
+            # Spark skips older files by their listing. Taking a row in twice is harmless.
+            modified = history.metadataColumn("_metadata")["file_modification_time"]
+            is_new = F.lit(False) if delivered is None else modified >= F.timestamp_micros(F.lit(delivered))
+            is_new = is_new if until == since else is_new | created_between(since, None)
+
+        run_no, listing = progress.get("run_no", 0) + 1, f"{self.folder}/listings/{uuid.uuid4().hex}"
+        files.write.parquet(listing)
+        rows = newest(history.where(is_new & created_between(None, until)).select(*_CLAIM_STATE), ["claim_id"])
+        self.arrived.replace(rows, run_no=run_no, until=until and until.isoformat(), files=listing)
         self._finish(run_no)
 
-    @staticmethod
-    def _after_last_write(history: DataFrame) -> datetime | None:
-        return history.selectExpr("max(created_at) + INTERVAL 1 MICROSECOND").first()[0]
+    def _listing(self, history: DataFrame) -> DataFrame:
+        """The path, size and modification time of each file. Their content is not read."""
+        paths = [escape_glob(unquote(path)) for path in history.inputFiles()]
+        return self.spark.read.format("binaryFile").load(paths).drop("content")
 
     def _finish(self, run_no: int) -> None:
-        """Derive a run's changes from the claims that it committed, unless that is already done."""
+        """Apply the rows that a run committed. The claims that its changes are derived from are updated last."""
         run = f"run-{run_no}"
-        if not self._totals.has(run):
-            self.changes.append(self._changes_in(run).withColumn("run_no", F.lit(run_no)), run)
-            self._totals.append(self.changes.added_by(run), run)
-
-    def _changes_in(self, run: str) -> DataFrame:
+        if not self.claims.has(run):
+            arrived = self.arrived.read()
+            self.changes.append(self._changes_by(arrived).withColumn("run_no", F.lit(run_no)), run)
+            changes = self.changes.read([run_no])
+            self._totals.append(changes.where("total_claims > 0"), run, replacing=changes.select("customer_id"))
+            self.claims.upsert(arrived, partial(newest, keys=["claim_id"]), run)
+
+    def _changes_by(self, arrived: DataFrame) -> DataFrame:
         def versions(claims: DataFrame, name: str, sign: int) -> DataFrame:
             amount = or_zero("claim_amount_requested").alias("amount")
             entry = F.struct("customer_id", amount, F.lit(sign).alias("sign"))
             return claims.select("claim_id", F.struct(*RECENCY).alias(f"{name}_rank"), entry.alias(name))
 
-        arrived = self.claims.added_by(run)
-        stored = self.claims.matching(arrived, ["claim_id"], before=run)
+        stored = self.claims.matching(arrived, ["claim_id"])
         differences = (
             versions(arrived, "new", 1)
             .join(versions(stored, "old", -1), "claim_id", "left")
@@ -96,7 +110,8 @@ class ClaimTotals:
         )
         total_claims = or_zero("total_claims") + F.col("claims")
         change = F.when(or_zero("total_claims") == 0, "insert").when(total_claims == 0, "delete").otherwise("update")
-        return differences.join(self._totals.read(before=run), "customer_id", "left").select(
+        totals = self._totals.matching(arrived.unionByName(stored), ["customer_id"])
+        return differences.join(totals, "customer_id", "left").select(
             "customer_id",
             change.alias("change_type"),
             total_claims.alias("total_claims"),

@@ -79,8 +79,9 @@ def materialize_all_views(
     """
     store = open_store(spark, data_dir, output_folder(spark, "snapshots", output))
     store.materialize_all(start, end, [VIEW_NAMES[table] for table in HISTORY_TABLES])
+    ranged = store.within(start, end)
     return stack(
-        store.current(VIEW_NAMES[table]).select(
+        ranged.current(VIEW_NAMES[table]).select(
             F.lit(table.name).alias("source_table"),
             F.col(table.key).alias("entity_key"),
             "row_id",

@@ -12,7 +12,7 @@ from riskloom.operators.lookup import lookup, merge_by_key
 from riskloom.plans.catalog import CUSTOMER_FEATURES, PREMIUM, VIEW_NAMES, customer_features, open_store
 from riskloom.plans.materialization import customer_consolidated
 from riskloom.session import output_folder, write_dataset
-from riskloom.sources.committed import CommittedTable
+from riskloom.sources.committed import CommittedTable, by_month
 from riskloom.sources.tables import CLAIMS, CREDIT, LABS, POLICIES, PROFILES, QUOTES, REQUEST_LOGS, RISK, SERVICES
 
 # What an underwriter's screen shows from each customer view.
@@ -147,6 +147,12 @@ def batched_lookup_responses(
     return gathered.select("log_id", *lists, "keys_found")
 
 
+def feature_log(spark: SparkSession, folder: str, name: str) -> CommittedTable:
+    """A table of audit rows, kept by month and ordered by request time."""
+    order = ["request_timestamp", "request_id"]
+    return CommittedTable(spark, f"{folder}/{name}", FEATURE_LOG_COLUMNS, by_month("request_timestamp"), order)
+
+
 def log_requests(log: CommittedTable, requests: DataFrame, services: DataFrame, entity_key: str) -> None:
     """Append an audit row for each request to a known service that the log does not hold yet.
 
@@ -162,15 +168,14 @@ def log_requests(log: CommittedTable, requests: DataFrame, services: DataFrame,
         }
     )
     new_entries = entries.join(log.matching(requests, ["request_id"]), "request_id", "left_anti")
-    log.append(new_entries.orderBy("request_timestamp", "request_id"))
+    log.append(new_entries)
 
 
 def feature_log_sink(
     spark: SparkSession, data_dir: str, output: str | None = None, table: str = "feature_logs_underwriting"
 ) -> DataFrame:
     """Log every quote that names a known service, and return the log. Logging them again adds nothing."""
-    path = f"{output_folder(spark, 'logs', output)}/{table}"
-    log = CommittedTable(spark, path, FEATURE_LOG_COLUMNS, sorted_by="request_timestamp")
+    log = feature_log(spark, output_folder(spark, "logs", output), table)
     log_requests(log, QUOTES.read(spark, data_dir), SERVICES.read(spark, data_dir), entity_key="customer_id")
     return log.read()
 

@@ -16,12 +16,10 @@ from riskloom.plans.catalog import (
     customer_features,
     insurance_catalog,
 )
-from riskloom.plans.loading import LoadError
 from riskloom.plans.quoting import serve_quotes
 from riskloom.session import output_folder, side_by_side
-from riskloom.sources.batch import CommittedSource
-from riskloom.sources.committed import CommittedTable
-from riskloom.sources.tables import CREDIT, PROFILES, QUOTES, RISK, Table
+from riskloom.sources.stages import Stages
+from riskloom.sources.tables import CREDIT, PROFILES, QUOTES, RISK
 from riskloom.store import FeatureStore
 
 
@@ -61,34 +59,21 @@ def underwriting_end_to_end(
     ``end``, the job skips the stages that had finished.
     """
     output = output_folder(spark, "underwriting", output)
-    run = f"until-{naive_utc(end):%Y%m%dT%H%M%S.%f}"
+    stages = Stages(spark, output, f"until-{naive_utc(end):%Y%m%dT%H%M%S.%f}")
+    side_by_side(spark, lambda table: stages.load(table, table.read(spark, data_dir)), (PROFILES, CREDIT, RISK))
 
-    def stored(table: Table) -> CommittedSource:
-        return CommittedSource(f"{output}/history/{table.name}", tie_break=table.identity)
-
-    def load(table: Table) -> None:
-        history = CommittedTable(spark, stored(table).path, table.columns)
-        if not history.has(run):
-            extract = table.read(spark, data_dir)
-            history.replace(extract, run, rows_read=extract.count())
-        if history.read().count() != history.notes()["rows_read"]:
-            raise LoadError(f"{history.path} does not hold the rows that were read")
-
-    side_by_side(spark, load, (PROFILES, CREDIT, RISK))
-
-    store = FeatureStore(spark, insurance_catalog(stored), f"{output}/snapshots")
+    store = FeatureStore(spark, insurance_catalog(stages.history), f"{output}/snapshots")
     store.materialize_all(end - lookback, end, [CUSTOMER_VIEW])
 
-    features = customer_features([*RATING_FEATURES, "underwriting_tier"])
-    requests = store.latest(QUOTES.read(spark, data_dir), features, found="found")
-    tier = F.when(F.col("found"), F.coalesce("underwriting_tier", F.lit("unscored"))).otherwise("unknown")
-    quotes = CommittedTable(spark, f"{output}/priced_quotes/{run}")
-    priced = PREMIUM.apply(requests).select("request_id", "customer_id", tier.alias("tier"), *rating.OUTPUTS)
-    quotes.replace(priced, run)
+    def price() -> DataFrame:
+        features = customer_features([*RATING_FEATURES, "underwriting_tier"])
+        requests = store.within(end - lookback, end).latest(QUOTES.read(spark, data_dir), features, found="found")
+        tier = F.when(F.col("found"), F.coalesce("underwriting_tier", F.lit("unscored"))).otherwise("unknown")
+        return PREMIUM.apply(requests).select("request_id", "customer_id", tier.alias("tier"), *rating.OUTPUTS)
 
     annual = F.col(rating.ANNUAL).cast("decimal(15,2)")
     return (
-        quotes.read()
+        stages.table(f"priced_quotes/{stages.run}", price)
         .groupBy("tier")
         .agg(
             F.count("*").alias("quotes"),

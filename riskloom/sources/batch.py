@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,11 +13,15 @@ from riskloom.sources.database import Database
 
 @dataclass(frozen=True, kw_only=True)
 class Source(ABC):
-    """Rows with an event time. Versions that share it are ranked by ``created_time``, then ``tie_break``."""
+    """Rows with an event time. Versions that share it are ranked by ``created_time``, then ``tie_break``.
+
+    A source without ``has_history`` holds only newest rows, and so cannot tell what was valid earlier.
+    """
 
     event_time: str = "event_timestamp"
     created_time: str | None = "created_at"
     tie_break: str | None = None
+    has_history: bool = True
 
     @property
     def recency(self) -> tuple[str, ...]:
@@ -29,6 +33,10 @@ class Source(ABC):
         times = {name: "timestamp_ntz" for name in (self.event_time, self.created_time) if name}
         return conform(rows, times, "the source", keep=rows.columns)
 
+    def extended(self, pushed: CommittedTable) -> "Source":
+        """This source with the rows of a table of pushes."""
+        return ExtendedSource(self, pushed, **{option.name: getattr(self, option.name) for option in fields(Source)})
+
     @abstractmethod
     def _load(self, spark: SparkSession) -> DataFrame: ...
 
@@ -84,3 +92,14 @@ class CommittedSource(Source):
 
     def _load(self, spark: SparkSession) -> DataFrame:
         return CommittedTable(spark, self.path).read()
+
+
+@dataclass(frozen=True)
+class ExtendedSource(Source):
+    """Another source together with the rows that were pushed to it."""
+
+    base: Source
+    pushed: CommittedTable
+
+    def _load(self, spark: SparkSession) -> DataFrame:
+        return self.base.read(spark).unionByName(self.pushed.read(), allowMissingColumns=True)

@@ -1,41 +1,53 @@
-"""Atomic, repeatable appends and upserts on plain Parquet.
+"""Partitioned Parquet tables whose writes are atomic and safe to repeat.
 
-Spark's Parquet writer can leave half an append behind, doubles a repeated one and has no merge.
-So each write here goes to a new folder, and becomes visible when a small manifest that lists the
-table's folders is published. Nothing is changed in place or deleted: readers keep the version they
-started with, and a stopped write leaves only files that no manifest names. One writer per table.
+Spark's Parquet writer can leave half a write behind and doubles a repeated append. So each write here goes
+to a new folder, and shows once a small manifest names the folders of every partition. The stored rows are
+always final: reading is a plain scan, and a write reads and rewrites only the partitions that it touches.
+Nothing is changed in place or deleted. One writer per table.
 """
 
 import json
 import logging
-import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators.lookup import lookup
-from riskloom.schema import Columns, conform, ddl
+from riskloom.schema import Columns, conform, ddl, summary_frame
 from riskloom.sources.filesystem import Folder
 
 log = logging.getLogger(__name__)
 
-Fold = Callable[[DataFrame], DataFrame]
-"""Reduces rows to one per key, such as the newest or the sum. Folding in steps must equal folding once."""
+BUCKETS_SETTING = "spark.riskloom.buckets"
 
-_SEQUENCE_DIGITS = 12
-_PARTS_PER_MERGE = 8
-_LARGE_PART_BYTES = 1 << 30
+# A partition that has been appended to this often is written as one piece again.
+_MOST_PIECES = 8
+
+
+def by_month(time: str) -> str:
+    """One partition per calendar month of a time column."""
+    return f"coalesce(year({time}) * 100 + month({time}), 0)"
+
+
+def by_day(time: str) -> str:
+    """One partition per day of a time column."""
+    return f"{by_month(time)} * 100 + coalesce(day({time}), 0)"
+
+
+def by_key(spark: SparkSession, *keys: str) -> str:
+    """Hash buckets of a key: as many as ``spark.riskloom.buckets`` says, or else as the cluster has cores."""
+    buckets = int(spark.conf.get(BUCKETS_SETTING, str(spark.sparkContext.defaultParallelism)))
+    return f"pmod(xxhash64({', '.join(keys)}), {buckets})"
 
 
 class CommittedTable:
-    """A Parquet table whose writes each carry a label and take effect exactly once.
+    """A Parquet table that is divided by ``partition``, an integer SQL expression which the first write fixes.
 
-    With a ``fold``, an append is an upsert: only the new rows are written, and they are folded into
-    the older ones on reading. The cost of a write thus follows the batch, not the table.
-    ``columns`` fix the table's schema; without them the first write does. Files are sorted by
-    ``sorted_by``, a time or a rising id, so that Parquet statistics let readers skip old rows.
+    ``columns`` fix the schema; without them the first write does. A write under the same label as the one
+    before it is a replay and changes nothing. ``notes`` are stored together with a write's rows.
     """
 
     def __init__(
@@ -43,125 +55,116 @@ class CommittedTable:
         spark: SparkSession,
         path: str,
         columns: Columns | None = None,
-        fold: Fold | None = None,
-        sorted_by: str | None = None,
+        partition: str = "0",
+        sorted_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
-        self._columns = columns
-        self._fold = fold or (lambda rows: rows)
         self._sorted_by = sorted_by
         self._commits = Folder(spark, f"{path}/_commits")
+        self._blank = {"label": None, "columns": columns, "partition": partition, "pieces": {}, "notes": {}}
+        self._latest = {**self._blank, "version": 0}
+
+    def version(self) -> int:
+        """The number of writes so far."""
+        return self._manifest()["version"]
 
-    def exists(self, before: str | None = None) -> bool:
-        """Whether anything was committed, or had been before the labelled write."""
-        return bool(self._manifest(before)["parts"])
+    def exists(self) -> bool:
+        return self.version() > 0
 
-    def has(self, label: str) -> bool:
-        """Whether the labelled write was committed."""
-        return self._commit_named(label) is not None
+    def has(self, label: str | None) -> bool:
+        """Whether the last write had this label."""
+        return label is not None and self._manifest()["label"] == label
 
     def notes(self) -> dict:
         """What writers recorded together with their rows, such as how far a job got."""
         return self._manifest()["notes"]
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """The table now, or as it was before the labelled write, which is what a replay of that write needs."""
-        manifest = self._manifest(before)
-        rows = self._scan(manifest, manifest["parts"])
-        return self._fold(rows) if len(manifest["parts"]) > 1 else rows
-
-    def added_by(self, label: str) -> DataFrame:
-        """The rows that the labelled write stored."""
-        manifest = json.loads(self._commits.read(self._commit_named(label)))
-        return self._scan(manifest, manifest["parts"][-1:])
-
-    def matching(self, rows: DataFrame, keys: Sequence[str], before: str | None = None) -> DataFrame:
-        """The stored rows that share their keys with one of ``rows``.
-
-        Such rows must also agree in the column that the table is sorted by, as copies of a row do:
-        only the range that it spans in ``rows`` is scanned.
-        """
-        manifest = self._manifest(before)
-        stored = self._scan(manifest, manifest["parts"])
-        if not manifest["parts"]:
-            return stored
-        if column := self._sorted_by:
-            ends = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-            low, high = (F.lit(end).cast(manifest["columns"][column]) for end in ends)
-            stored = stored.where(F.col(column).between(low, high))
-        return self._fold(lookup(stored, rows.select(*keys).distinct(), keys, "left_semi"))
-
-    def unseen(self, rows: DataFrame, keys: Sequence[str], before: str | None = None) -> DataFrame:
-        """The distinct ones of ``rows`` whose keys the table does not hold yet; see ``matching``."""
-        known = self.matching(rows, keys, before)
-        return rows.distinct().join(known.select(*keys), list(keys), "left_anti").select(*rows.columns)
-
-    def append(self, rows: DataFrame, label: str | None = None, **notes) -> None:
-        """Add rows, unless a write with this label was already committed."""
-        if not (label and self.has(label)):
-            manifest = self._manifest()
-            self._merge_small_parts(self._commit(manifest, manifest["parts"], rows, 0, label, notes))
+    def partitions(self) -> set[int]:
+        """The partitions that have rows."""
+        return {partition for held in self._manifest()["pieces"].values() for partition in held["live"]}
+
+    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
+        """The rows of the given partitions, or of all."""
+        manifest, wanted = self._manifest(), None if partitions is None else set(partitions)
+        if manifest["columns"] is None:
+            raise FileNotFoundError(f"nothing has been committed to {self.path}")
+        paths = []
+        for folder, held in manifest["pieces"].items():
+            chosen = [f"{folder}/_part={part}" for part in held["live"] if wanted is None or part in wanted]
+            paths += [folder] if len(chosen) == held["written"] else chosen
+        if not paths:
+            return summary_frame(self.spark, [], manifest["columns"])
+        reader = self.spark.read.schema(ddl(manifest["columns"])).option("recursiveFileLookup", True)
+        return reader.parquet(*(f"{self.path}/{path}" for path in paths))
+
+    def matching(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The stored rows that share their keys with one of ``rows``, sought only in the partitions of ``rows``."""
+        return lookup(self.read(self._touched_by(rows)), rows.select(*keys).distinct(), keys, "left_semi", True)
+
+    def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The distinct ones of ``rows`` of which the table holds no copy, that is, no row with the same keys."""
+        if not self.exists():
+            return rows.distinct()
+        return lookup(rows.distinct(), self.matching(rows, keys).select(*keys), keys, "left_anti", True)
 
     def replace(self, rows: DataFrame, label: str | None = None, **notes) -> None:
-        """Make these rows the whole table, unless a write with this label was already committed."""
-        if not (label and self.has(label)):
-            self._commit({**self._manifest(), "columns": self._columns, "notes": {}}, [], rows, None, label, notes)
-
-    def compact(self) -> None:
-        """Fold all upserts into the rows now, so that readers need not until the next one."""
-        self.replace(self.read(), **self.notes())
-
-    def _merge_small_parts(self, manifest: dict) -> None:
-        """Rewrite every few appends as one, and every few of those as one, to keep the folders few."""
-        while True:
-            kept = manifest["parts"][:-_PARTS_PER_MERGE]
-            last = manifest["parts"][-_PARTS_PER_MERGE:]
-            if len(last) < _PARTS_PER_MERGE or len({part["merges"] for part in last}) > 1:
-                return
-            if any(Folder(self.spark, self.path).size(part["folder"]) > _LARGE_PART_BYTES for part in last):
-                return
-            manifest = self._commit(manifest, kept, self._scan(manifest, last), last[0]["merges"] + 1, None, {})
-
-    def _commit(self, base: dict, kept: list, rows: DataFrame, merges: int | None, label: str | None, notes) -> dict:
-        sequence = base["sequence"] + 1
-        token = uuid.uuid4().hex
-        columns = base["columns"] or dict(rows.dtypes)
-        folder = f"part-{sequence}-{token}"
-        rows = conform(self._fold(rows), columns, self.path)
-        (rows.sortWithinPartitions(self._sorted_by) if self._sorted_by else rows).write.parquet(f"{self.path}/{folder}")
-
-        if self._commit_numbered(sequence):
+        """Make these rows the whole table."""
+        if not self.has(label):
+            self._commit({**self._blank, "version": self.version()}, rows, set(), label, notes)
+
+    def append(self, rows: DataFrame, label: str | None = None, replacing: DataFrame | None = None, **notes) -> None:
+        """Add rows, and remove the stored ones that equal a row of ``replacing`` in all of its columns."""
+        if self.has(label):
+            return
+        manifest = self._manifest()
+        pieces = [partition for held in manifest["pieces"].values() for partition in held["live"]]
+        rewritten = {partition for partition, count in Counter(pieces).items() if count >= _MOST_PIECES}
+        if rewritten := rewritten | (set() if replacing is None else self._touched_by(replacing)):
+            kept = self.read(rewritten)
+            kept = kept if replacing is None else lookup(kept, replacing, replacing.columns, "left_anti", True)
+            rows = conform(rows, manifest["columns"], self.path).unionByName(kept)
+        self._commit(manifest, rows, rewritten, label, notes)
+
+    def upsert(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame], label: str | None = None, **notes):
+        """Rewrite the partitions of ``rows`` as what ``resolve`` makes of them and their stored rows together."""
+        if not self.has(label):
+            manifest, rewritten = self._manifest(), self._touched_by(rows)
+            rows = rows.unionByName(self.read(rewritten).select(*rows.columns)) if rewritten else rows
+            self._commit(manifest, resolve(rows), rewritten, label, notes)
+
+    def _touched_by(self, rows: DataFrame) -> set[int]:
+        stored = self.partitions()
+        return stored and stored & {row[0] for row in rows.selectExpr(self._latest["partition"]).distinct().collect()}
+
+    def _commit(self, base: dict, rows: DataFrame, rewritten: set[int], label: str | None, notes: dict) -> None:
+        version, columns = base["version"] + 1, dict(base["columns"] or rows.dtypes)
+        folder = f"rows-{version}-{uuid.uuid4().hex}"
+        placed = conform(rows, columns, self.path).withColumn("_part", F.expr(base["partition"]))
+        gathered = placed if base["partition"] == "0" else placed.hint("rebalance", "_part")
+        writer = gathered.sortWithinPartitions("_part", *self._sorted_by).write.partitionBy("_part")
+        writer.parquet(f"{self.path}/{folder}")
+
+        written = [int(name.partition("=")[2]) for name in Folder(self.spark, f"{self.path}/{folder}").names("_part=*")]
+        pieces = {name: {**held, "live": sorted({*held["live"]} - rewritten)} for name, held in base["pieces"].items()}
+        pieces[folder] = {"written": len(written), "live": written}
+        pieces = {name: held for name, held in pieces.items() if held["live"]}
+        if self._commits.has(_manifest_name(version)):
             raise RuntimeError(f"another writer changed {self.path}")
-        manifest = {
-            "sequence": sequence,
-            "columns": dict(columns),
-            "parts": [*kept, {"folder": folder, "merges": merges}],
-            "notes": {**base["notes"], **notes},
-        }
-        self._commits.publish(f"{sequence:0{_SEQUENCE_DIGITS}}-{label or token}.json", json.dumps(manifest))
-        log.info("committed %s as version %d of %s", label or "a write", sequence, self.path)
-        return manifest
-
-    def _scan(self, manifest: dict, parts: list) -> DataFrame:
-        columns = manifest["columns"]
-        if columns is None:
-            raise FileNotFoundError(f"nothing has been committed to {self.path}")
-        if not parts:
-            return self.spark.range(0).selectExpr(*(f"CAST(NULL AS {t}) AS `{c}`" for c, t in columns.items())).limit(0)
-        return self.spark.read.schema(ddl(columns)).parquet(*(f"{self.path}/{part['folder']}" for part in parts))
-
-    def _manifest(self, before: str | None = None) -> dict:
-        later = before and self._commit_named(before)
-        name = self._commit_numbered(int(later[:_SEQUENCE_DIGITS]) - 1) if later else self._commits.last("*.json")
-        if name is None:
-            return {"sequence": 0, "columns": self._columns, "parts": [], "notes": {}}
-        return json.loads(self._commits.read(name))
-
-    def _commit_numbered(self, sequence: int) -> str | None:
-        return self._commits.last(f"{sequence:0{_SEQUENCE_DIGITS}}-*.json")
-
-    def _commit_named(self, label: str) -> str | None:
-        if not re.fullmatch(r"[\w.-]+", label):
-            raise ValueError(f"label {label!r} may hold only letters, digits, dots, dashes and underscores")
-        return self._commits.last(f"{'?' * _SEQUENCE_DIGITS}-{label}.json")
+        changes = dict(version=version, label=label, columns=columns, pieces=pieces, notes=base["notes"] | notes)
+        self._commits.publish(_manifest_name(version), json.dumps(base | changes))
+        log.info("committed %s as version %d of %s", label or "a write", version, self.path)
+
+    def _manifest(self) -> dict:
+        """The newest manifest. It is found by probing names in doubling steps, so the folder is never listed."""
+        version, step = self._latest["version"], 1
+        while step:
+            found = self._commits.has(_manifest_name(version + step))
+            version, step = (version + step, step * 2) if found else (version, step // 2)
+        if version > self._latest["version"]:
+            self._latest = json.loads(self._commits.read(_manifest_name(version)))
+        return self._latest
+
+
+def _manifest_name(version: int) -> str:
+    return f"{version:012}.json"

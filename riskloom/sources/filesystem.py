@@ -19,14 +19,13 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._hadoop_path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
-    def last(self, pattern: str) -> str | None:
-        """The greatest file name that matches a glob pattern."""
-        matches = self._system.globStatus(self._hadoop_path(f"{escape_glob(self.path)}/{pattern}"))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def has(self, name: str) -> bool:
+        return self._system.exists(self._hadoop_path(self.path, name))
 
-    def size(self, name: str) -> int:
-        """The bytes in a file, or in all files under a folder."""
-        return self._system.getContentSummary(self._hadoop_path(self.path, name)).getLength()
+    def names(self, pattern: str) -> list[str]:
+        """The names of the entries that match a glob pattern."""
+        matches = self._system.globStatus(self._hadoop_path(f"{escape_glob(self.path)}/{pattern}"))
+        return [match.getPath().getName() for match in matches or ()]
 
     def read(self, name: str) -> str:
         stream = self._system.open(self._hadoop_path(self.path, name))

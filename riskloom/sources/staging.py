@@ -26,17 +26,17 @@ class StagedLoader:
         self.stage = f"{staging_prefix}/{namespace}_{table.name}.parquet"
         columns = {**table.columns, "load_no": "int"}
         path = f"{location}/{namespace}/{table.name}"
-        self.target = CommittedTable(spark, path, columns, sorted_by="event_timestamp")
+        self.target = CommittedTable(spark, path, columns, table.partition)
 
     def load(self, rows: DataFrame, load_no: int) -> None:
         """Stage, check and append a load. One that was already appended changes nothing."""
         label = f"load-{load_no}"
         table = self.table
-        if self.target.has(label):
+        if load_no in (loaded := self.target.notes().get("loads", [])):
             return
         path = f"{self.stage}/{label}"
         conform(rows, table.columns, label).write.mode("overwrite").parquet(path)
         staged = self.spark.read.schema(ddl(table.columns)).parquet(path)
         refuse_missing_values(staged, table)
         new_rows = self.target.unseen(staged, [table.identity])
-        self.target.append(new_rows.withColumn("load_no", F.lit(load_no)), label)
+        self.target.append(new_rows.withColumn("load_no", F.lit(load_no)), label, loads=[*loaded, load_no])

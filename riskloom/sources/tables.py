@@ -3,12 +3,15 @@
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.functions.times import within
 from riskloom.operators.versions import newest
 from riskloom.schema import Columns, conform
+from riskloom.sources.committed import by_day, by_month
 
 _VARCHAR = re.compile(r"varchar\((\d+)\)")
 
@@ -47,6 +50,11 @@ class Table:
         """The columns that decide which of an entity's rows is the newest."""
         return ("event_timestamp", "created_at", self.identity)
 
+    @property
+    def partition(self) -> str:
+        """How its stored history is divided: events by day, and the far fewer versions of entities by month."""
+        return (by_day if self.key == self.identity else by_month)("event_timestamp")
+
     def path(self, data_dir: str) -> str:
         return f"{data_dir}/{self.name}.parquet"
 
@@ -54,9 +62,11 @@ class Table:
         """The extract in its declared types. A missing column is an error, not a column of nulls."""
         return conform(spark.read.parquet(self.path(data_dir)), self.columns, self.name)
 
-    def current(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The newest row of every entity in the extract."""
-        return newest(self.read(spark, data_dir), [self.key], self.recency)
+    def current(self, spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+        """The newest row of every entity in the extract, leaving out any events after ``as_of``."""
+        rows = self.read(spark, data_dir)
+        rows = rows.where(within(rows["event_timestamp"], end=as_of)) if as_of else rows
+        return newest(rows, [self.key], self.recency)
 
     def without_copies(self, rows: DataFrame, *columns: str) -> DataFrame:
         """The identity and the given columns (default: all) with each row once.
@@ -220,7 +230,7 @@ SERVICES = Table(
 HISTORY_TABLES = (PROFILES, CREDIT, RISK, POLICIES, CLAIMS, LABS, PROVIDERS)
 EVENT_TABLES = (*HISTORY_TABLES, TRANSACTIONS)
 
-# Built by the claims jobs rather than delivered.
+# The tables below are built by jobs rather than delivered.
 CLAIM_AGGREGATES = Table(
     "claims_aggregations",
     key="customer_id",
@@ -238,3 +248,30 @@ CLAIM_AGGREGATES = Table(
     created_at timestamp_ntz
     """,
 )
+
+# The columns that are derived for the provider directory.
+PROVIDER_FEATURES = Table(
+    "provider_features",
+    key="provider_id",
+    identity="provider_id",
+    required=("provider_id", "event_timestamp"),
+    definition="""
+    provider_id varchar(20), claims_volume_monthly bigint, unique_patients_monthly bigint, avg_claim_amount double,
+    billing_anomaly_score double, referral_count_to bigint, referral_count_from bigint, referral_partners bigint,
+    network_centrality_score double, event_timestamp timestamp_ntz, created_at timestamp_ntz
+    """,
+)
+
+TRANSACTION_FEATURES = Table(
+    "transaction_features",
+    key="transaction_id",
+    identity="transaction_id",
+    required=("transaction_id", "customer_id", "event_timestamp"),
+    definition="""
+    transaction_id string, customer_id string, amount double, origin string, risk_score decimal(5,1),
+    is_first_transaction boolean, minutes_since_last_txn bigint, txn_count_last_hour bigint,
+    txn_count_last_24h bigint, event_timestamp timestamp_ntz, created_at timestamp_ntz
+    """,
+)
+
+BUILT_TABLES = (CLAIM_AGGREGATES, PROVIDER_FEATURES, TRANSACTION_FEATURES)

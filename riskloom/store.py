@@ -3,20 +3,22 @@
 import copy
 from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.definitions import Catalog, DefinitionError, FeatureService, FeatureView
+from riskloom.definitions import Catalog, DefinitionError, FeatureService, FeatureView, JoinedView, View
 from riskloom.functions.numbers import is_true
 from riskloom.functions.times import instant, naive_utc
-from riskloom.operators.lookup import lookup, merge_by_key
+from riskloom.operators.colocated import colocated_lookup
+from riskloom.operators.lookup import lookup, merge_by_key, stack
 from riskloom.operators.point_in_time import History, point_in_time_join
-from riskloom.schema import require
-from riskloom.session import side_by_side
-from riskloom.sources.committed import CommittedTable
+from riskloom.schema import SchemaError, conform, require
+from riskloom.session import cut_lineage, side_by_side
+from riskloom.sources.committed import CommittedTable, by_key, by_month
 
 
 def is_fresh(event_time: Column, ttl: timedelta | None, now: datetime) -> Column:
@@ -27,31 +29,41 @@ def is_fresh(event_time: Column, ttl: timedelta | None, now: datetime) -> Column
 class FeatureStore:
     """A catalog's features, served in bulk.
 
-    Snapshots, with one row per entity, are kept under ``folder``. A view that has none there is
-    served from the newest rows of its whole history.
+    Snapshots, with one row per entity, and pushed rows are kept under ``folder``. A view that has no snapshot
+    there is served from the newest rows of its whole history. With a ``namespace`` of the session's catalog,
+    ``materialize`` also copies a snapshot to a bucketed table, which lookups then join without shuffling it
+    for as long as the snapshot does not change.
     """
 
-    def __init__(self, spark: SparkSession, catalog: Catalog, folder: str | None = None):
+    def __init__(self, spark: SparkSession, catalog: Catalog, folder: str | None = None, namespace: str | None = None):
         self.spark = spark
         self.catalog = catalog
         self.folder = folder
+        self.namespace = namespace
+        self._range: tuple[datetime | None, datetime | None] = (None, None)
         self._only_keys: Mapping[str, Sequence] = {}
 
+    def within(self, start: datetime | None, end: datetime | None) -> "FeatureStore":
+        """The store whose current values come only from the events from ``start`` to ``end``.
+
+        Its snapshots are kept apart, so that they are never served in place of ones that cover all history.
+        """
+        narrowed = copy.copy(self)
+        narrowed._range = (start and naive_utc(start), end and naive_utc(end))
+        return narrowed
+
     def snapshot_table(self, name: str) -> CommittedTable:
-        """Where a view's snapshot is stored. Rows appended to it replace older ones of their entity."""
-        if self.folder is None:
-            raise ValueError("this store has no folder to keep snapshots in")
-        view = self.catalog.view(name)
-        fold = view.newest if isinstance(view, FeatureView) else None
-        return CommittedTable(self.spark, f"{self.folder}/{name}", fold=fold)
+        """Where a view's snapshot is stored, in hash buckets of its entity."""
+        bounds = [f"{side}-{time:%Y%m%dT%H%M%S.%f}" for side, time in zip(("from", "until"), self._range) if time]
+        return self._table("/".join([*bounds, name]), by_key(self.spark, *self.catalog.view(name).entity.keys))
 
     def current(self, name: str) -> DataFrame:
         """The rows that a view is served from."""
-        view = self.catalog.view(name)
+        view = self._view(name)
         if self.folder is not None and (stored := self.snapshot_table(name)).exists():
             rows = stored.read()
-        elif isinstance(view, FeatureView):
-            rows = view.snapshot(self.spark)
+        elif isinstance(view, FeatureView) or any(self._range):
+            rows = view.snapshot(self.spark, *self._range)
         else:
             rows = view.join(side_by_side(self.spark, lambda part: self.current(part.name), view.parts))
         for key in self._only_keys.keys() & view.entity.keys:
@@ -59,20 +71,33 @@ class FeatureStore:
         return rows
 
     def materialize(self, name: str, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
-        """Replace a view's snapshot, in one step, with the newest events from ``start`` to ``end``."""
-        table = self.snapshot_table(name)
-        rows = self.catalog.view(name).snapshot(self.spark, start, end)
-        table.replace(rows.withColumn("run_no", F.lit(1)), range=_range_note(start, end), run_no=1)
+        """Replace a view's snapshot, in one step, with the newest events from ``start`` to ``end``; see ``within``.
+
+        Over all history, a joined view stores its parts as well, from which pushes keep it current.
+        """
+        if start or end:
+            return self.within(start, end).materialize(name)
+        view, table = self._view(name), self.snapshot_table(name)
+        if isinstance(view, FeatureView) or any(self._range):
+            rows = view.snapshot(self.spark, *self._range)
+        else:
+            rows = view.join(side_by_side(self.spark, lambda part: self.materialize(part.name), view.parts))
+        covered = [moment and moment.isoformat() for moment in self._range]
+        table.replace(rows.withColumn("run_no", F.lit(1)), range=covered, run_no=1)
+        if bucketed := self._bucketed_name(name):
+            buckets, keys = int(self.spark.conf.get("spark.sql.shuffle.partitions")), view.entity.keys
+            writer = table.read().repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+            writer.saveAsTable(bucketed, format="parquet")
         return table.read()
 
     def materialize_all(self, start: datetime | None, end: datetime | None, names: Sequence[str] = ()) -> None:
         """Materialize the named views, or all online ones. Any that already has this closed range is skipped."""
-
-        def complete(name: str) -> None:
-            if end is None or self.snapshot_table(name).notes().get("range") != _range_note(start, end):
-                self.materialize(name, start, end)
-
-        side_by_side(self.spark, complete, names or [view.name for view in self.catalog.views.values() if view.online])
+        store = self.within(start, end)
+        views = [*map(self.catalog.view, names)] or [view for view in self.catalog.views.values() if view.online]
+        missing = {view.name for view in views if end is None or not store.snapshot_table(view.name).exists()}
+        if not (start or end):
+            missing -= {part.name for view in views if isinstance(view, JoinedView) for part in view.parts}
+        side_by_side(self.spark, store.materialize, sorted(missing))
 
     def materialize_incremental(self, name: str, end: datetime) -> DataFrame:
         """Merge into a view's snapshot the rows that became known since the last run, up to ``end``.
@@ -81,33 +106,77 @@ class FeatureStore:
         picked up by a later run. ``run_no`` tells which run stored each row. The end is committed
         together with the rows, which makes a stopped or repeated run harmless.
         """
-        view = self.catalog.view(name)
-        table = self.snapshot_table(name)
-        end = naive_utc(end)
+        view, table, end = self._view(name), self.snapshot_table(name), naive_utc(end)
         progress = table.notes()
         last_end = progress.get("end") and datetime.fromisoformat(progress["end"])
         if last_end and end <= last_end:
             return table.read()
 
+        def new_rows(part: FeatureView) -> DataFrame:
+            rows = part.source.read(self.spark).where(_known_by(part, end))
+            return rows.where(~_known_by(part, last_end)) if last_end else rows
+
         run = {"run_no": progress.get("run_no", 0) + 1, "end": end.isoformat()}
         if isinstance(view, FeatureView):
-            rows = view.source.read(self.spark).where(_known_by(view, end))
-            rows = rows.where(~_known_by(view, last_end)) if last_end else rows
-            table.append(view.typed(rows).withColumn("run_no", F.lit(run["run_no"])), **run)
+            table.upsert(view.typed(new_rows(view)).withColumn("run_no", F.lit(run["run_no"])), view.newest, **run)
         else:
-            parts = side_by_side(self.spark, lambda part: self.materialize_incremental(part.name, end), view.parts)
-            table.replace(view.join(parts).withColumn("run_no", F.lit(run["run_no"])), **run)
+            side_by_side(self.spark, lambda part: self.materialize_incremental(part.name, end), view.parts)
+            self._join_again(view, stack(new_rows(part).select(*view.entity.keys) for part in view.parts), **run)
         return table.read()
 
-    def push(self, name: str, rows: DataFrame, label: str | None = None) -> None:
-        """Merge source rows into a view's snapshot at once. An older row never replaces a newer one."""
+    def push(self, name: str, rows: DataFrame) -> None:
+        """Add source rows to a view's history, and merge them into its snapshot and those of the views that join it.
+
+        They are served at once, seen by ``as_of`` and kept by every later materialization. An older row never
+        replaces a newer one. Pushing rows again changes nothing, so a push that was stopped is simply repeated.
+        """
         view = self.catalog.view(name)
         if not isinstance(view, FeatureView):
             raise DefinitionError(f"{name} joins other views; push to those")
-        table = self.snapshot_table(name)
-        if not table.exists():
-            self.materialize(name)
-        table.append(view.typed(rows).withColumn("run_no", F.lit(None)), label)
+        rows = cut_lineage(conform(rows, dict(view.source.read(self.spark).dtypes), "the pushed batch"), "pushed")
+        needed = [*view.entity.keys, view.event_time]
+        if not rows.where(" OR ".join(f"`{column}` IS NULL" for column in needed)).isEmpty():
+            raise SchemaError(f"a pushed row needs a value in each of {', '.join(needed)}")
+
+        pushed, store = self._pushed_table(view), self.within(None, None)
+        pushed.append(pushed.unseen(rows, list(dict.fromkeys([*needed, *view.source.recency]))))
+        if (snapshot := store.snapshot_table(name)).exists():
+            snapshot.upsert(view.typed(rows).withColumn("run_no", F.lit(None).cast("int")), view.newest)
+        for joined in self.catalog.views.values():
+            joins_it = isinstance(joined, JoinedView) and name in [part.name for part in joined.parts]
+            if joins_it and store.snapshot_table(joined.name).exists():
+                store._join_again(joined, rows)
+
+    def _join_again(self, view: JoinedView, changed: DataFrame, **run) -> None:
+        """Bring the changed entities of a joined view up to date from the snapshots of its parts."""
+        keys = view.entity.keys
+        changed = changed.select(*keys).distinct()
+        rows = view.join([self.snapshot_table(part.name).matching(changed, keys) for part in view.parts])
+        numbered = rows.withColumn("run_no", F.lit(run.get("run_no")).cast("int"))
+        self.snapshot_table(view.name).append(numbered, replacing=changed, **run)
+
+    def _table(self, name: str, partition: str) -> CommittedTable:
+        if self.folder is None:
+            raise ValueError("this store has no folder to keep snapshots and pushed rows in")
+        return CommittedTable(self.spark, f"{self.folder}/{name}", partition=partition)
+
+    def _pushed_table(self, view: FeatureView) -> CommittedTable:
+        return self._table(f"pushed/{view.name}", by_month(view.event_time))
+
+    def _view(self, name: str) -> View:
+        """A view whose sources include the rows that were pushed to them."""
+        view = self.catalog.view(name)
+        if isinstance(view, JoinedView):
+            return replace(view, parts=[self._view(part.name) for part in view.parts])
+        if self.folder is not None and (pushed := self._pushed_table(view)).exists():
+            return replace(view, source=view.source.extended(pushed))
+        return view
+
+    def _bucketed_name(self, name: str) -> str | None:
+        """The catalog table for a copy of a view's snapshot as it is now."""
+        if self.namespace and self.folder and not any(self._range) and not self._only_keys:
+            return f"{self.namespace}.{name}_v{self.snapshot_table(name).version()}"
+        return None
 
     def latest(
         self,
@@ -120,13 +189,17 @@ class FeatureStore:
         """Add current ``view:feature`` values to each row of a table or stream; unknown keys give nulls.
 
         ``full_names`` names the columns ``view__feature``. With ``fresh_at``, values that have expired
-        by then are withheld. ``found`` names a flag that tells whether every view had a row.
+        by then are withheld. ``found`` names a flag that tells whether every view had a row. A view's key may
+        be a feature of a view that is named before it, as a claim's provider is.
         """
         names = self._column_names(spine, features, full_names)
         by_entity = defaultdict(list)
-        markers = []
+        markers, joins = [], {}
         for view, chosen in self.catalog.by_view(features):
-            rows = self.current(view.name)
+            bucketed = not spine.isStreaming and self._bucketed_name(view.name)
+            is_bucketed = bucketed and self.spark.catalog.tableExists(bucketed)
+            joins[view.entity.keys] = colocated_lookup if is_bucketed and view.entity.keys not in joins else lookup
+            rows = self.spark.table(bucketed) if is_bucketed else self.current(view.name)
             if fresh_at is not None:
                 rows = rows.where(is_fresh(F.col(view.event_time), view.ttl, fresh_at))
             markers.append(f"_in_{view.name}")
@@ -135,7 +208,8 @@ class FeatureStore:
 
         result = spine
         for keys, snapshots in by_entity.items():
-            result = lookup(result, merge_by_key(snapshots, keys), keys)
+            require(result.columns, keys, "the entity table")
+            result = joins[keys](result, merge_by_key(snapshots, keys), keys)
         flag = [is_true(F.expr(" AND ".join(f"`{marker}`" for marker in markers))).alias(found)] if found else []
         return result.select(*spine.columns, *flag, *names.values())
 
@@ -156,14 +230,18 @@ class FeatureStore:
         by_entity = defaultdict(list)
         for view, chosen in self.catalog.by_view(features):
             ttl = (ttls or {}).get(view.name, view.ttl)
-            for part in view.parts:
+            for part in self._view(view.name).parts:
                 if renamed := {name: names[f"{view.name}:{name}"] for name in chosen if name in part.features}:
+                    if not part.source.has_history:
+                        raise DefinitionError(f"the source of {part.name} keeps no history")
                     versions = part.typed(part.source.read(self.spark))
                     by_entity[view.entity.keys].append(History(versions, [*renamed], ttl, renamed, part.source.recency))
 
         result = spine
         for keys, histories in by_entity.items():
-            result = point_in_time_join(result, keys, time, histories, outline=spine)
+            require(result.columns, keys, "the entity table")
+            outline = spine if set(keys) <= set(spine.columns) else result
+            result = point_in_time_join(result, keys, time, histories, outline)
         return result.select(*spine.columns, *names.values())
 
     def serve(
@@ -198,8 +276,6 @@ class FeatureStore:
         return narrowed.serve(service, self.spark.createDataFrame(spine))
 
     def _column_names(self, spine: DataFrame, features: Sequence[str], full_names: bool) -> dict[str, str]:
-        for view, _ in self.catalog.by_view(features):
-            require(spine.columns, view.entity.keys, "the entity table")
         names = {name: name.replace(":", "__") if full_names else name.partition(":")[2] for name in features}
         if clashes := [name for name, uses in Counter([*spine.columns, *names.values()]).items() if uses > 1]:
             raise DefinitionError(f"{', '.join(clashes)} would name more than one column; ask for full names")
@@ -212,7 +288,3 @@ def _known_by(view: FeatureView, moment: datetime) -> Column:
         return happened
     created = F.col(view.source.created_time)
     return happened & (created.isNull() | (created <= instant(moment)))
-
-
-def _range_note(start: datetime | None, end: datetime | None) -> list[str | None]:
-    return [moment and naive_utc(moment).isoformat() for moment in (start, end)]

@@ -1,23 +1,21 @@
 """Watching the request log for service hours that are too slow or too crowded."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import is_true
 from riskloom.functions.times import HOUR, floor_time
-from riskloom.operators.versions import newest
 from riskloom.plans.latency import p99_target, percentiles, statistics, with_sample
+from riskloom.sources.committed import by_day
 from riskloom.sources.tables import REQUEST_LOGS, SERVICES
-from riskloom.streaming.inputs import file_stream
+from riskloom.streaming.inputs import BATCH_BYTES, file_stream
 from riskloom.streaming.jobs import StreamJob
 
 # The concurrency beyond which services degrade.
 CONCURRENCY_LIMIT = 15
 
 _HOUR = {"feature_service": "string", "window_start": "timestamp_ntz"}
-_REQUEST = {"log_id": "string", **_HOUR, "success": "boolean", "sample": "double", "concurrency": "int"}
+_REQUEST = {**_HOUR, "success": "boolean", "sample": "double", "concurrency": "int"}
 _STATUS = {
     **_HOUR,
     "requests": "bigint",
@@ -38,17 +36,15 @@ class LatencyAlerts(StreamJob):
     def __init__(self, spark: SparkSession, services: DataFrame, folder: str | None = None):
         super().__init__(spark, folder)
         self.targets = services.select("feature_service", "target_p99_ms")
-        self.requests = self.table("requests", _REQUEST, sorted_by="window_start")
-        # An hour only ever gains requests, so its row with the most is the current one.
-        self.hours = self.table("service_hours", _STATUS, partial(newest, keys=[*_HOUR], recency=["requests"]))
+        self.output = self.table("service_hours", _STATUS, by_day("window_start"))
+        self.requests = self.table("requests", _REQUEST, by_day("window_start"))
 
-    def process(self, batch: DataFrame, label: str) -> None:
-        timed = with_sample(batch).withColumn("window_start", floor_time(F.col("request_timestamp"), HOUR))
-        arrived = timed.dropna(subset=[*_HOUR]).select(*_REQUEST)
-        self.requests.append(self.requests.unseen(arrived, ["log_id"], before=label), label)
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        timed = with_sample(stream).withColumn("window_start", floor_time(F.col("request_timestamp"), HOUR))
+        return timed.dropna(subset=[*_HOUR]).select("log_id", *_REQUEST).dropDuplicates(["log_id"]).drop("log_id")
 
-        added = self.requests.added_by(label)
-        in_touched_hours = added.unionByName(self.requests.matching(added, [*_HOUR], before=label))
+    def process(self, batch: DataFrame, label: str) -> None:
+        in_touched_hours = batch.unionByName(self.requests.matching(batch, [*_HOUR]))
         crowded = is_true(F.max("concurrency") > CONCURRENCY_LIMIT).alias("concurrency_alert")
         slow = is_true(F.col("p99_ms") > p99_target())
         hours = (
@@ -56,16 +52,16 @@ class LatencyAlerts(StreamJob):
             .join(self.targets, "feature_service", "left")
             .withColumns({"failures": F.col("requests") - F.col("successes"), "latency_alert": slow})
         )
-        self.hours.append(hours, label)
-
-    def result(self) -> DataFrame:
-        return self.hours.read()
+        self.output.append(hours, label, replacing=batch.select(*_HOUR).distinct())
+        self.requests.append(batch, label)
 
 
-def stream_latency_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_latency_alerts(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Requests, failures and p99 latency per service and hour, flagged where a limit was broken."""
     job = LatencyAlerts(spark, SERVICES.read(spark, data_dir), output)
-    return job.catch_up(file_stream(spark, REQUEST_LOGS, data_dir))
+    return job.catch_up(file_stream(spark, REQUEST_LOGS, data_dir, batch_bytes))
 
 
 JOBS = (stream_latency_alerts,)

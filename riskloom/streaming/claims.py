@@ -1,17 +1,20 @@
 """Following the claim topic: each claim's current state, and its timeline together with history."""
 
-from functools import partial
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators.versions import newest
+from riskloom.operators.lookup import stack
+from riskloom.operators.versions import first_rows
+from riskloom.schema import conform
+from riskloom.sources.committed import by_key, by_month
 from riskloom.sources.tables import CLAIMS, MESSAGES
-from riskloom.streaming.inputs import file_stream
-from riskloom.streaming.jobs import StreamJob, cached
-from riskloom.streaming.messages import ARRIVAL, CLAIM_TOPIC, REJECT_COLUMNS, rejected
+from riskloom.streaming.inputs import BATCH_BYTES, file_stream
+from riskloom.streaming.jobs import StreamJob
+from riskloom.streaming.messages import ARRIVAL, CLAIM_TOPIC, rejected
 
-_EVENT = ["claim_id", "event_timestamp"]
+_EVENT = {"claim_id": "string", "event_timestamp": "timestamp_ntz"}
 _DETAILS = {
     "customer_id": "string",
     "claim_amount_requested": "double",
@@ -20,36 +23,33 @@ _DETAILS = {
 }
 
 
-def _fold_states(rows: DataFrame) -> DataFrame:
-    latest = F.max(F.struct("event_timestamp", *ARRIVAL, *_DETAILS)).alias("latest")
-    folded = rows.groupBy("claim_id").agg(latest, F.sum("event_count").alias("event_count"))
-    return folded.select("claim_id", "latest.*", "event_count")
-
-
 class ClaimIngest(StreamJob):
     """Lands claim events, sets unusable messages aside, and keeps each claim's latest event as its state."""
 
+    COLUMNS = {"claim_id": "string", **_DETAILS, "event_timestamp": "timestamp_ntz", "event_count": "bigint"}
+
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self.rejects = self.table("rejects", REJECT_COLUMNS)
-        self.events = self.table("claim_events", CLAIM_TOPIC.columns, sorted_by="event_timestamp")
-        self.states = self.table("claim_states", {**CLAIM_TOPIC.columns, "event_count": "bigint"}, _fold_states)
-
-    def process(self, batch: DataFrame, label: str) -> None:
-        with cached(CLAIM_TOPIC.parse(batch)) as parsed:
-            self.rejects.append(rejected(parsed), label)
-            self.events.append(CLAIM_TOPIC.valid(parsed), label)
-        events = self.events.added_by(label)
-        counted = self.events.matching(events, _EVENT, before=label)
-        states = (
-            newest(events, _EVENT, ARRIVAL)
-            .join(counted.select(*_EVENT, F.lit(0).alias("event_count")).distinct(), _EVENT, "left")
-            .fillna(1, ["event_count"])
+        self.output = self.table("claim_states", self.COLUMNS, by_key(spark, "claim_id"))
+
+    def side_outputs(self, stream: DataFrame) -> Mapping[str, DataFrame]:
+        parsed = CLAIM_TOPIC.parse(stream)
+        return {"rejects": rejected(parsed), "claim_events": CLAIM_TOPIC.valid(parsed)}
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """Every message competes to be the latest, and each event time is counted when it is first seen."""
+        events = CLAIM_TOPIC.valid(CLAIM_TOPIC.parse(stream))
+        candidates = events.select("claim_id", F.struct("event_timestamp", *ARRIVAL, *_DETAILS).alias("event"))
+        new_times = events.select(*_EVENT).dropDuplicates()
+        return (
+            stack([candidates, new_times])
+            .groupBy("claim_id")
+            .agg(F.max("event").alias("latest"), F.count("event_timestamp").alias("event_count"))
+            .select("claim_id", "latest.*", "event_count")
         )
-        self.states.append(states, label)
 
-    def result(self) -> DataFrame:
-        return self.states.read().select("claim_id", *_DETAILS, "event_timestamp", "event_count")
+    def process(self, batch: DataFrame, label: str) -> None:
+        self.output.append(batch, label, replacing=batch.select("claim_id"))
 
 
 class ClaimBackfill(StreamJob):
@@ -58,37 +58,45 @@ class ClaimBackfill(StreamJob):
     History outranks the stream; within either, the row written or received last wins.
     """
 
-    COLUMNS = {"claim_id": "string", "event_timestamp": "timestamp_ntz", **_DETAILS, "provider_id": "string"}
-    _RANK = {"from_history": "boolean", "created_at": "timestamp_ntz", "row_id": "bigint"}
+    COLUMNS = {**_EVENT, **_DETAILS, "provider_id": "string", "origin": "string"}
+    _STORED = {**COLUMNS, "created_at": "timestamp_ntz", "row_id": "bigint"}
 
     def __init__(self, spark: SparkSession, history: DataFrame, folder: str | None = None):
         super().__init__(spark, folder)
-        fold = partial(newest, keys=_EVENT, recency=[*self._RANK])
-        self.timeline = self.table("claim_timeline", {**self.COLUMNS, **self._RANK}, fold)
-        if not self.timeline.exists():
-            self.timeline.replace(history.withColumn("from_history", F.lit(True)), "history")
+        self.output = self.table("claim_timeline", self._STORED, by_month("event_timestamp"))
+        if not self.output.exists():
+            self.output.replace(self._winners(history.withColumn("origin", F.lit("history"))), "history")
 
-    def process(self, batch: DataFrame, label: str) -> None:
+    def prepare(self, stream: DataFrame) -> DataFrame:
         events = (
-            CLAIM_TOPIC.valid(CLAIM_TOPIC.parse(batch))
+            CLAIM_TOPIC.valid(CLAIM_TOPIC.parse(stream))
             .withColumnsRenamed({"received_at": "created_at", "message_id": "row_id"})
-            .withColumns({"from_history": F.lit(False), "provider_id": F.lit(None)})
+            .withColumns({"origin": F.lit("stream"), "provider_id": F.lit(None)})
         )
-        self.timeline.append(events, label)
+        return conform(events, self._STORED, "the claim topic")
+
+    def process(self, batch: DataFrame, label: str) -> None:
+        self.output.upsert(batch, self._winners, label)
 
-    def result(self) -> DataFrame:
-        origin = F.when(F.col("from_history"), "history").otherwise("stream")
-        return self.timeline.read().select(*self.COLUMNS, origin.alias("origin"))
+    @staticmethod
+    def _winners(rows: DataFrame) -> DataFrame:
+        order = [(F.col("origin") == "history").desc(), F.desc_nulls_last("created_at"), F.desc("row_id")]
+        return first_rows(rows, [*_EVENT], order, 1, "place")
 
 
-def stream_claim_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_claim_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Each streamed claim's latest state, and the number of distinct times at which it was reported."""
-    return ClaimIngest(spark, output).catch_up(file_stream(spark, MESSAGES, data_dir))
+    return ClaimIngest(spark, output).catch_up(file_stream(spark, MESSAGES, data_dir, batch_bytes))
 
 
-def stream_claim_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_claim_backfill(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """The claim events of history and stream as one timeline, under the table's column names."""
-    return ClaimBackfill(spark, CLAIMS.read(spark, data_dir), output).catch_up(file_stream(spark, MESSAGES, data_dir))
+    job = ClaimBackfill(spark, CLAIMS.read(spark, data_dir), output)
+    return job.catch_up(file_stream(spark, MESSAGES, data_dir, batch_bytes)).select(*job.COLUMNS)
 
 
 JOBS = (stream_claim_ingest, stream_claim_backfill)

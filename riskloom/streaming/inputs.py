@@ -10,12 +10,18 @@ from riskloom.schema import conform
 from riskloom.sources.filesystem import escape_glob
 from riskloom.sources.tables import MESSAGES, Table
 
+# The most that one batch takes in. A backlog becomes several batches, each of which commits its progress.
+BATCH_BYTES = 16 << 30
+BATCH_RECORDS = 50_000_000
 
-def file_stream(spark: SparkSession, table: Table, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """A table's extract as a stream: the files already there, and those that are added later."""
-    reader = spark.readStream.schema(spark.read.parquet(table.path(data_dir)).schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+
+def file_stream(spark: SparkSession, table: Table, data_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A table's extract as a stream: the files already there, and those that are added later.
+
+    A batch takes whole files up to ``batch_bytes``, and at least one.
+    """
+    schema = spark.read.parquet(table.path(data_dir)).schema
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     # A plain path would have to be a folder; as a pattern it may also be a single file.
     return conform(reader.parquet(f"{escape_glob(data_dir)}/{{{table.name}.parquet}}"), table.columns, table.name)
 
@@ -29,6 +35,7 @@ def kafka_stream(spark: SparkSession, servers: str, topics: Mapping[str, str], *
         "kafka.bootstrap.servers": servers,
         "subscribe": ",".join(topics),
         "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": str(BATCH_RECORDS),
         "maxRecordsPerPartition": "500000",
     }
     return from_kafka_records(spark.readStream.format("kafka").options(**{**settings, **options}).load(), topics)

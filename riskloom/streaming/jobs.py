@@ -1,67 +1,92 @@
-"""What all stream jobs share: a folder, a checkpoint, and batches that take effect exactly once."""
+"""What all stream jobs share: a folder, checkpoints, and batches that take effect exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from riskloom.schema import Columns
 from riskloom.session import output_folder
-from riskloom.sources.committed import CommittedTable, Fold
+from riskloom.sources.committed import CommittedTable
 
 
 class StreamJob(ABC):
-    """A job that keeps its tables and its checkpoint together in one folder.
+    """A job that keeps the table ``output``, any other tables and its checkpoints together in one folder.
 
-    After a stop Spark replays the unfinished batch under the same number. ``process`` labels every
-    write with that number and reads tables as they were before it, so a replay completes the writes
-    that are missing and repeats none.
+    What must be remembered per id lives in Spark's state store, by way of ``prepare``; the tables hold only
+    finished rows. After a stop Spark replays the unfinished batch under the same number. ``process`` labels
+    every write with it and writes a table that it reads last, so a replay completes what is missing and
+    repeats nothing.
     """
 
+    output: CommittedTable
+
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = output_folder(spark, "stream", folder)
+        self._scratch = output_folder(spark, "batches")
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The stream whose batches ``process`` gets. An aggregation here passes on only the keys that a batch has."""
+        return stream
+
+    def side_outputs(self, stream: DataFrame) -> Mapping[str, DataFrame]:
+        """Streams, by table name, that are only ever appended and so can go to Spark's own file sink."""
+        return {}
 
     @abstractmethod
     def process(self, batch: DataFrame, label: str) -> None:
         """Bring the job's tables up to date with one batch."""
 
-    @abstractmethod
     def result(self) -> DataFrame:
         """What the job has produced so far."""
+        return self.output.read()
 
-    def table(
-        self, name: str, columns: Columns | None = None, fold: Fold | None = None, sorted_by: str | None = None
-    ) -> CommittedTable:
+    def table(self, name: str, columns: Columns, partition: str, sorted_by: Sequence[str] = ()) -> CommittedTable:
         """A table in the job's folder."""
-        return CommittedTable(self.spark, f"{self.folder}/{name}", columns, fold, sorted_by)
+        return CommittedTable(self.spark, f"{self.folder}/{name}", columns, partition, sorted_by)
+
+    def staged(self, rows: DataFrame, name: str) -> DataFrame:
+        """Store rows that a batch needs several times, in place of the last batch's.
 
-    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
-        """Start or resume the job. ``trigger`` takes the arguments of ``DataStreamWriter.trigger``."""
-        writer = stream.writeStream.foreachBatch(lambda batch, number: self.process(batch, f"batch-{number}"))
-        writer = writer.option("checkpointLocation", f"{self.folder}/_checkpoint")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        They are read back in the job's own session, where adaptive execution is on even if the stream has state.
+        """
+        rows.write.mode("overwrite").parquet(f"{self._scratch}/{name}")
+        return self.spark.read.schema(rows.schema).parquet(f"{self._scratch}/{name}")
+
+    def start(self, stream: DataFrame, **trigger) -> list[StreamingQuery]:
+        """Start or resume the job's queries. ``trigger`` takes the arguments of ``DataStreamWriter.trigger``."""
+
+        def on_batch(batch: DataFrame, number: int) -> None:
+            self.process(self.staged(batch, "batch"), f"batch-{number}")
+
+        updates = self.prepare(stream).writeStream.outputMode("update").foreachBatch(on_batch)
+        appends = [_file_sink(rows, self.folder, name) for name, rows in self.side_outputs(stream).items()]
+        writers = [updates.option("checkpointLocation", f"{self.folder}/_checkpoints/output"), *appends]
+        return [(writer.trigger(**trigger) if trigger else writer).start() for writer in writers]
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Process all that has arrived, stop, and return the result."""
-        self.start(stream, availableNow=True).awaitTermination()
+        """Process all that has arrived, batch by batch, stop, and return the result."""
+        _await_all(self.start(stream, availableNow=True))
         return self.result()
 
 
-def append_available(stream: DataFrame, folder: str, name: str) -> DataFrame:
-    """Run an append-only stream into Spark's exactly-once file sink until it has caught up; return the table."""
-    writer = stream.writeStream.option("checkpointLocation", f"{folder}/_checkpoint").trigger(availableNow=True)
-    writer.start(f"{folder}/{name}", format="parquet", outputMode="append").awaitTermination()
-    return stream.sparkSession.read.schema(stream.schema).parquet(f"{folder}/{name}")
+def append_available(folder: str, **streams: DataFrame) -> list[DataFrame]:
+    """Run append-only streams into Spark's exactly-once file sink until they have caught up; return their tables."""
+    _await_all([_file_sink(rows, folder, name).trigger(availableNow=True).start() for name, rows in streams.items()])
+    return [rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}") for name, rows in streams.items()]
+
+
+def _file_sink(stream: DataFrame, folder: str, name: str) -> DataStreamWriter:
+    places = {"path": f"{folder}/{name}", "checkpointLocation": f"{folder}/_checkpoints/{name}"}
+    return stream.writeStream.format("parquet").options(**places)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch's rows while several writes use them. Lost blocks are recomputed from the source."""
-    rows.persist()
+def _await_all(queries: Sequence[StreamingQuery]) -> None:
     try:
-        yield rows
+        for query in queries:
+            query.awaitTermination()
     finally:
-        rows.unpersist()
+        for query in queries:
+            query.stop()

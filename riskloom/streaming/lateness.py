@@ -5,63 +5,77 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.times import SECOND, interval, whole_units
+from riskloom.functions.times import SECOND, instant, interval, whole_units
+from riskloom.operators.lookup import lookup, stack
 from riskloom.operators.timeline import Slicing, running_max
+from riskloom.sources.committed import by_day
 from riskloom.sources.tables import MESSAGES
-from riskloom.streaming.inputs import file_stream
-from riskloom.streaming.jobs import StreamJob, cached
+from riskloom.streaming.inputs import BATCH_BYTES, file_stream
+from riskloom.streaming.jobs import StreamJob
 from riskloom.streaming.messages import ALLOWED_LATENESS, ARRIVAL, TOPICS, parse_messages
 
-_LATE_COLUMNS = {
-    "message_id": "bigint",
-    "topic": "string",
-    "event_timestamp": "timestamp_ntz",
-    "watermark_time": "timestamp_ntz",
-    "seconds_late": "bigint",
-}
+_EVENT = {"message_id": "bigint", "topic": "string", "event_timestamp": "timestamp_ntz", "received_at": "timestamp_ntz"}
+_LATE = {**_EVENT, "watermark_time": "timestamp_ntz", "seconds_late": "bigint"}
+_PEAK = {"day": "int", "topic": "string", "event_timestamp": "timestamp_ntz"}
+_ARRIVAL_DAY = by_day("received_at")
+
+
+def _greatest(events: DataFrame, *keys: str) -> DataFrame:
+    return events.groupBy(*keys).agg(F.max("event_timestamp").alias("event_timestamp"))
 
 
 class LateEventWatch(StreamJob):
     """Lists the messages whose event is more than ``lateness`` behind one that arrived earlier on their topic.
 
-    The watermark moves with every message, not only between batches, so these are all the events
-    that a watermarked job could lose. Batches must follow arrival order.
+    The watermark moves with every message, not only between batches, so these are all the events that a
+    watermarked job could lose. A batch starts from each topic's daily peaks and the messages of its own first
+    day. If it is out of arrival order, the stored messages that arrived after its first are judged again.
     """
 
     def __init__(self, spark: SparkSession, lateness: timedelta = ALLOWED_LATENESS, folder: str | None = None):
         super().__init__(spark, folder)
         self.lateness = lateness
-        self.late = self.table("late_events", _LATE_COLUMNS)
+        self.output = self.table("late_events", _LATE, _ARRIVAL_DAY)
+        self.peaks = self.table("daily_peaks", _PEAK, "day DIV 10000")
+        self.arrivals = self.table("arrivals", _EVENT, _ARRIVAL_DAY, ["received_at"])
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return parse_messages(stream, *TOPICS).where("reason IS NULL").select(*_EVENT)
 
     def process(self, batch: DataFrame, label: str) -> None:
-        """Each topic's greatest event time is committed together with the batch's late events."""
-        events = parse_messages(batch, *TOPICS).where("reason IS NULL").select("topic", "event_timestamp", *ARRIVAL)
-        reached = self.late.notes()
-        carried = F.coalesce(
-            *(F.when(F.col("topic") == t.name, F.lit(reached.get(t.name)).cast("timestamp_ntz")) for t in TOPICS)
+        dated = batch.withColumn("day", F.expr(_ARRIVAL_DAY))
+        first_day, first_arrival = dated.agg(F.min("day"), F.min("received_at")).first()
+        if first_arrival is None or self.arrivals.has(label):
+            return
+        came_before = F.col("received_at") < instant(first_arrival)
+        earlier_days, same_day = self.peaks.read().where(F.col("day") < first_day), self.arrivals.read([first_day])
+        carried = _greatest(stack([earlier_days, same_day.where(came_before)]), "topic").toDF("topic", "carried")
+        later_days = [day for day in self.arrivals.partitions() if day >= first_day]
+        overtaken = self.arrivals.read(later_days).where(~came_before)
+
+        events = batch.unionByName(overtaken)
+        late = (
+            running_max(events, Slicing.plan(events, ["topic"], ARRIVAL), {"peak": "event_timestamp"}, inclusive=False)
+            .transform(lookup, carried, ["topic"])
+            .withColumn("watermark_time", F.greatest("peak", "carried") - interval(self.lateness))
+            .where("event_timestamp < watermark_time")
+            .withColumn("seconds_late", whole_units(F.col("watermark_time") - F.col("event_timestamp"), SECOND))
         )
-        with cached(events):
-            slicing = Slicing.plan(events, ["topic"], ARRIVAL)
-            late = (
-                running_max(events, slicing, {"greatest_before": "event_timestamp"}, inclusive=False)
-                .withColumn("watermark_time", F.greatest("greatest_before", carried) - interval(self.lateness))
-                .where("event_timestamp < watermark_time")
-                .withColumn("seconds_late", whole_units(F.col("watermark_time") - F.col("event_timestamp"), SECOND))
-            )
-            greatest = F.greatest("event_timestamp", carried)
-            by_topic = [F.max(F.when(F.col("topic") == topic.name, greatest)).cast("string") for topic in TOPICS]
-            now = events.agg(*by_topic).first()
-            self.late.append(late, label, **{topic.name: time for topic, time in zip(TOPICS, now) if time})
-
-    def result(self) -> DataFrame:
-        return self.late.read()
+        self.output.append(late, label, replacing=overtaken.select(*ARRIVAL))
+        self.peaks.upsert(dated.select(*_PEAK), lambda rows: _greatest(rows, "day", "topic"), label)
+        self.arrivals.append(batch, label)
 
 
 def stream_late_events(
-    spark: SparkSession, data_dir: str, output: str | None = None, lateness: timedelta = ALLOWED_LATENESS
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    lateness: timedelta = ALLOWED_LATENESS,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Every valid message that arrived behind its topic's watermark, and by how many seconds."""
-    return LateEventWatch(spark, lateness, output).catch_up(file_stream(spark, MESSAGES, data_dir))
+    messages = file_stream(spark, MESSAGES, data_dir, batch_bytes)
+    return LateEventWatch(spark, lateness, output).catch_up(messages).drop("received_at")
 
 
 JOBS = (stream_late_events,)

@@ -12,20 +12,15 @@ from riskloom.functions.json_fields import as_number, as_string, with_json_objec
 from riskloom.functions.numbers import is_true
 from riskloom.functions.times import parse_event_time
 from riskloom.schema import Columns
+from riskloom.session import output_folder
 from riskloom.sources.tables import MESSAGES
-from riskloom.streaming.inputs import file_stream
-from riskloom.streaming.jobs import StreamJob
+from riskloom.streaming.inputs import BATCH_BYTES, file_stream
+from riskloom.streaming.jobs import append_available
 
 ARRIVAL = ("received_at", "message_id")
 ALLOWED_LATENESS = timedelta(minutes=5)
 
-REJECT_COLUMNS = {
-    "message_id": "bigint",
-    "topic": "string",
-    "received_at": "timestamp_ntz",
-    "payload": "string",
-    "reason": "string",
-}
+REJECT_COLUMNS = ("message_id", "topic", "received_at", "payload", "reason")
 
 
 @dataclass(frozen=True)
@@ -119,23 +114,12 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NOT NULL").select(*REJECT_COLUMNS)
 
 
-class RejectRouter(StreamJob):
-    """Collects the unusable messages of all topics, so that they can be repaired and sent again."""
-
-    def __init__(self, spark: SparkSession, folder: str | None = None):
-        super().__init__(spark, folder)
-        self.rejects = self.table("rejects", REJECT_COLUMNS)
-
-    def process(self, batch: DataFrame, label: str) -> None:
-        self.rejects.append(rejected(parse_messages(batch, *TOPICS)), label)
-
-    def result(self) -> DataFrame:
-        return self.rejects.read()
-
-
-def stream_message_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Every unusable message, unchanged, with the first reason that applies to it."""
-    return RejectRouter(spark, output).catch_up(file_stream(spark, MESSAGES, data_dir))
+def stream_message_rejects(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """Every unusable message, unchanged, with the first reason that applies, to be repaired and sent again."""
+    parsed = parse_messages(file_stream(spark, MESSAGES, data_dir, batch_bytes), *TOPICS)
+    return append_available(output_folder(spark, "stream", output), rejects=rejected(parsed))[0]
 
 
 JOBS = (stream_message_rejects,)

@@ -1,23 +1,57 @@
-"""Accepting pushed rows into a history table, a serving snapshot or both."""
+"""Accepting pushed rows into a history table, a serving snapshot or both, or into a feature store."""
 
 from collections.abc import Sequence
+from datetime import datetime
 from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions import rating
 from riskloom.operators.versions import newest
+from riskloom.plans.catalog import CUSTOMER_VIEW, VIEW_NAMES, insurance_catalog
+from riskloom.plans.loading import created_between
 from riskloom.schema import SchemaError, require
+from riskloom.session import output_folder, side_by_side
 from riskloom.sources.batch import CommittedSource
+from riskloom.sources.committed import by_key
+from riskloom.sources.stages import Stages
 from riskloom.sources.staging import refuse_missing_values
-from riskloom.sources.tables import RISK, TRANSACTIONS, Table
-from riskloom.streaming.inputs import file_stream
+from riskloom.sources.tables import CREDIT, PROFILES, QUOTES, RISK, TRANSACTIONS, Table
+from riskloom.store import FeatureStore
+from riskloom.streaming.inputs import BATCH_BYTES, file_stream
 from riskloom.streaming.jobs import StreamJob
 
 Target = Literal["history", "snapshot", "both"]
 
 
+def _checked(batch: DataFrame, source: Table) -> DataFrame:
+    """The batch's declared columns; an error if one is missing, of another type, or null though required."""
+    given = dict(batch.dtypes)
+    require(given, source.columns, "the pushed batch")
+    if wrong := [f"{name} must be {kind}" for name, kind in source.columns.items() if given[name] != kind]:
+        raise SchemaError(f"in the pushed batch, {', '.join(wrong)}")
+    refuse_missing_values(batch, source)
+    return batch.select(*source.columns)
+
+
+class StorePush(StreamJob):
+    """Pushes a stream of a table's rows to its view in a feature store, and thereby to every service that uses it."""
+
+    def __init__(self, store: FeatureStore, source: Table, folder: str | None = None):
+        super().__init__(store.spark, folder)
+        self.store = store
+        self.source = source
+        self.output = store.snapshot_table(VIEW_NAMES[source])
+
+    def process(self, batch: DataFrame, label: str) -> None:
+        self.store.push(VIEW_NAMES[self.source], _checked(batch, self.source))
+
+    def result(self) -> DataFrame:
+        return self.store.current(VIEW_NAMES[self.source])
+
+
 class PushIngest(StreamJob):
     """Stores each pushed row of a table once in history, and each key's newest row in a snapshot.
 
@@ -39,30 +73,21 @@ class PushIngest(StreamJob):
         self.source = source
         self.keys = list(keys)
         self.target = target
-        self.history = self.table("history", source.columns, sorted_by="event_timestamp")
-        self.snapshot = self.table("snapshot", source.columns, partial(newest, keys=keys, recency=source.recency))
+        self.history = self.table("history", source.columns, source.partition)
+        self.snapshot = self.table("snapshot", source.columns, by_key(spark, *keys))
+        self.output = self.snapshot if target == "snapshot" else self.history
 
     def process(self, batch: DataFrame, label: str) -> None:
-        rows = self._checked(batch)
+        rows = _checked(batch, self.source)
         if self.target != "snapshot":
-            self.history.append(self.history.unseen(rows, [self.source.identity], before=label), label)
-            rows = self.history.added_by(label)
+            self.history.append(self.history.unseen(rows, [self.source.identity]), label)
         if self.target != "history":
-            self.snapshot.append(rows, label)
-
-    def _checked(self, batch: DataFrame) -> DataFrame:
-        given = dict(batch.dtypes)
-        declared = self.source.columns
-        require(given, declared, "the pushed batch")
-        if wrong := [f"{name} must be {kind}" for name, kind in declared.items() if given[name] != kind]:
-            raise SchemaError(f"in the pushed batch, {', '.join(wrong)}")
-        refuse_missing_values(batch, self.source)
-        return batch.select(*declared)
+            self.snapshot.upsert(rows, partial(newest, keys=self.keys, recency=self.source.recency), label)
 
     def as_source(self) -> CommittedSource:
-        """The pushed rows as a source for feature views: the snapshot if one is kept, otherwise the history."""
-        table = self.history if self.target == "history" else self.snapshot
-        return CommittedSource(table.path, tie_break=self.source.identity)
+        """The pushed rows as a source for feature views. If only a snapshot is kept, it refuses point-in-time reads."""
+        has_history = self.output is self.history
+        return CommittedSource(self.output.path, tie_break=self.source.identity, has_history=has_history)
 
     def result(self) -> DataFrame:
         """Each key's newest row with ``history_rows``, the number of rows that history holds for the key."""
@@ -72,26 +97,67 @@ class PushIngest(StreamJob):
         return current.join(counts, self.keys, "left").fillna(0, ["history_rows"])
 
 
-def _push_extract(
-    spark: SparkSession, data_dir: str, source: Table, target: Target, output: str | None, *shown: str
-) -> DataFrame:
-    latest = PushIngest(spark, source, ["customer_id"], target, output).catch_up(file_stream(spark, source, data_dir))
-    return latest.select("customer_id", source.identity, *shown, "event_timestamp", "history_rows")
+def _push_extract(job: PushIngest, data_dir: str, batch_bytes: int, *shown: str) -> DataFrame:
+    latest = job.catch_up(file_stream(job.spark, job.source, data_dir, batch_bytes))
+    return latest.select(*job.keys, job.source.identity, *shown, "event_timestamp", "history_rows")
 
 
 def risk_push_upsert(
-    spark: SparkSession, data_dir: str, output: str | None = None, target: Target = "both"
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    target: Target = "both",
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Take in the risk assessments as pushed batches; return each customer's newest scores."""
-    scores = ("overall_risk_score", "claims_risk_score", "fraud_risk_score")
-    return _push_extract(spark, data_dir, RISK, target, output, *scores)
+    job = PushIngest(spark, RISK, ["customer_id"], target, output)
+    return _push_extract(job, data_dir, batch_bytes, "overall_risk_score", "claims_risk_score", "fraud_risk_score")
 
 
 def transaction_push_upsert(
-    spark: SparkSession, data_dir: str, output: str | None = None, target: Target = "both"
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    target: Target = "both",
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Take in the transactions as pushed batches; return each customer's latest one."""
-    return _push_extract(spark, data_dir, TRANSACTIONS, target, output, "amount", "merchant_category")
+    job = PushIngest(spark, TRANSACTIONS, ["customer_id"], target, output)
+    return _push_extract(job, data_dir, batch_bytes, "amount", "merchant_category")
 
 
-JOBS = (risk_push_upsert, transaction_push_upsert)
+def pushed_risk_quotes(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    pushed_from: datetime = datetime(2025, 6, 1),
+    batch_bytes: int = BATCH_BYTES,
+) -> DataFrame:
+    """Serve every quote before and after the risk rows written since ``pushed_from`` are pushed to the store.
+
+    The customer view is materialized once, from the earlier rows; the pushes alone bring it up to date. Each
+    quote also gets the risk score of its own time, however old, from the history that includes them.
+    """
+    output = output_folder(spark, "pushed-risk", output)
+    stages = Stages(spark, output, "start")
+    extracts = {table: table.read(spark, data_dir) for table in (PROFILES, CREDIT, RISK)}
+    extracts[RISK] = extracts[RISK].where(created_between(None, pushed_from))
+    side_by_side(spark, lambda table: stages.load(table, extracts[table]), extracts)
+    store = FeatureStore(spark, insurance_catalog(stages.history), f"{output}/snapshots")
+    if not store.snapshot_table(CUSTOMER_VIEW).exists():
+        store.materialize(CUSTOMER_VIEW)
+
+    requests, score, risk_view = QUOTES.read(spark, data_dir), "overall_risk_score", VIEW_NAMES[RISK]
+    before = stages.table("quotes_before", lambda: store.serve("quick_quote", requests).select("request_id", score))
+    pushes = file_stream(spark, RISK, data_dir, batch_bytes).where(created_between(pushed_from, None))
+    StorePush(store, RISK, f"{output}/pushes").catch_up(pushes)
+
+    dated = store.as_of(requests, "request_timestamp", [f"{risk_view}:{score}"], ttls={risk_view: None})
+    return (
+        store.serve("comprehensive_quote", dated.withColumnRenamed(score, "risk_score_at_request"))
+        .join(before.withColumnRenamed(score, "risk_score_before"), "request_id", "left")
+        .select("request_id", "risk_score_before", score, "underwriting_tier", rating.ANNUAL, "risk_score_at_request")
+    )
+
+
+JOBS = (risk_push_upsert, transaction_push_upsert, pushed_risk_quotes)

@@ -5,12 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.plans.catalog import CUSTOMER_VIEW, REQUEST_INPUTS, open_store
 from riskloom.session import output_folder
 from riskloom.sources.tables import QUOTES
-from riskloom.streaming.inputs import file_stream
+from riskloom.streaming.inputs import BATCH_BYTES, file_stream
 from riskloom.streaming.jobs import append_available
 
 
 def stream_quote_pricing(
-    spark: SparkSession, data_dir: str, output: str | None = None, service: str = "quick_quote"
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    service: str = "quick_quote",
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Refresh the customer snapshot, serve the requests that are new since the last run, and return all answers.
 
@@ -19,8 +23,8 @@ def stream_quote_pricing(
     output = output_folder(spark, "stream", output)
     store = open_store(spark, data_dir, f"{output}/snapshots")
     store.materialize(CUSTOMER_VIEW)
-    requests = file_stream(spark, QUOTES, data_dir).select("request_id", "customer_id", *REQUEST_INPUTS)
-    return append_available(store.serve(service, requests).drop(*REQUEST_INPUTS), output, "quotes")
+    requests = file_stream(spark, QUOTES, data_dir, batch_bytes).select("request_id", "customer_id", *REQUEST_INPUTS)
+    return append_available(output, quotes=store.serve(service, requests).drop(*REQUEST_INPUTS))[0]
 
 
 JOBS = (stream_quote_pricing,)

@@ -1,6 +1,7 @@
 -- The result when all messages come in one batch, during which the watermark still stands at the epoch.
 WITH transactions AS (
     FROM {{parsed_messages}} WHERE topic = 'transactions' AND reason IS NULL AND event_timestamp >= TIMESTAMP '1970-01-01'
+        AND event_timestamp <= received_at + INTERVAL 5 MINUTE
 ),
 firsts AS (
     SELECT DISTINCT ON (id, customer_id, window_start)

@@ -1,65 +1,55 @@
 """Landing the transaction topic once per transaction, and the jobs that build on the landed rows."""
 
-from abc import abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.tiers import with_credit_tier, with_risk_tiers
 from riskloom.operators.lookup import lookup, merge_by_key
-from riskloom.operators.versions import earliest
+from riskloom.sources.committed import CommittedTable, by_day
 from riskloom.sources.tables import CREDIT, MESSAGES, RISK, TRANSACTIONS
-from riskloom.streaming.inputs import file_stream
-from riskloom.streaming.jobs import StreamJob, cached
-from riskloom.streaming.messages import ARRIVAL, REJECT_COLUMNS, TRANSACTION_TOPIC, rejected
+from riskloom.streaming.inputs import BATCH_BYTES, file_stream
+from riskloom.streaming.jobs import StreamJob
+from riskloom.streaming.messages import ARRIVAL, TRANSACTION_TOPIC, rejected
 
-_ID = ["transaction_id"]
-_ENTRY = {"message_id": "bigint", "weight": "int"}
-
-
-def standing(entries: DataFrame) -> DataFrame:
-    """Ledger entries, or rows derived from them one to one, that were not withdrawn."""
-    made = entries.where("weight > 0").drop("weight")
-    withdrawn = entries.where("weight < 0")
-    if withdrawn.isEmpty():
-        return made
-    return made.join(withdrawn, [*_ID, "message_id"], "left_anti").select(*made.columns)
+BY_EVENT_DAY = by_day("event_timestamp")
+EVENT_KEY = ("transaction_id", "event_timestamp")
 
 
 class TransactionJob(StreamJob):
     """A job that counts each transaction once, by its first valid message, however late that is.
 
-    A ledger holds an entry of weight 1 per transaction; a resend adds none. Should a batch bring an
-    earlier message than the one that was counted, the old entry is withdrawn with weight -1, so the
-    results do not depend on the order of batches.
+    The state store remembers every id, so a resend costs one lookup and never reaches ``process``. Should a
+    batch bring an earlier message than the one that was counted, it is passed on to supersede that one. The
+    results therefore do not depend on the order of batches.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
-        super().__init__(spark, folder)
-        self.ledger = self.table("transactions", {**TRANSACTION_TOPIC.columns, **_ENTRY}, sorted_by="transaction_id")
-
-    @abstractmethod
-    def consume(self, entries: DataFrame, label: str) -> None:
-        """Bring the job's own tables up to date with a batch's ledger entries."""
-
-    def process(self, batch: DataFrame, label: str) -> None:
-        with cached(TRANSACTION_TOPIC.valid(TRANSACTION_TOPIC.parse(batch))) as messages:
-            self.land(messages, label)
-
-    def land(self, messages: DataFrame, label: str) -> None:
-        def first(rows: DataFrame, name: str, weight: int) -> DataFrame:
-            entry = F.struct(*TRANSACTION_TOPIC.columns, F.lit(weight).alias("weight"))
-            return earliest(rows, _ID, ARRIVAL).select(*_ID, F.struct(*ARRIVAL).alias(f"{name}_at"), entry.alias(name))
-
-        counted = self.ledger.matching(messages, _ID, before=label)
-        entries = (
-            first(messages, "new", 1)
-            .join(first(counted, "old", -1), _ID, "left")
-            .where("old IS NULL OR new_at < old_at")
-            .select(F.inline(F.when(F.col("old").isNull(), F.array("new")).otherwise(F.array("new", "old"))))
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """Spark gives each batch a time of its own and keeps it on a replay, which tells new rows from stored ones."""
+        fields = dict.fromkeys([*ARRIVAL, "batch_time", *TRANSACTION_TOPIC.columns])
+        now = F.current_timestamp()
+        is_known = (F.col("earliest_batch") != now) | (F.col("latest_batch") != now)
+        return (
+            TRANSACTION_TOPIC.valid(TRANSACTION_TOPIC.parse(stream))
+            .withColumn("batch_time", now)
+            .groupBy("transaction_id")
+            .agg(
+                F.min(F.struct(*fields)).alias("first"),
+                F.min("batch_time").alias("earliest_batch"),
+                F.max("batch_time").alias("latest_batch"),
+                F.collect_set(F.col("event_timestamp").cast("date")).alias("days"),
+            )
+            .where(F.col("first.batch_time") == now)
+            .select("first.*", F.when(is_known, F.col("days")).alias("stored_days"))
+            .drop("batch_time")
         )
-        self.ledger.append(entries, label)
-        self.consume(self.ledger.added_by(label), label)
+
+    @staticmethod
+    def superseded(table: CommittedTable, batch: DataFrame) -> DataFrame:
+        """The table's rows of the transactions that the batch has an earlier message for; usually none is read."""
+        places = batch.select("transaction_id", F.explode("stored_days").alias("event_timestamp"))
+        return table.matching(places, ["transaction_id"])
 
 
 class TransactionIngest(TransactionJob):
@@ -67,18 +57,13 @@ class TransactionIngest(TransactionJob):
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self.rejects = self.table("rejects", REJECT_COLUMNS)
+        self.output = self.table("transactions", TRANSACTION_TOPIC.columns, BY_EVENT_DAY)
 
-    def process(self, batch: DataFrame, label: str) -> None:
-        with cached(TRANSACTION_TOPIC.parse(batch)) as parsed:
-            self.rejects.append(rejected(parsed), label)
-            self.land(TRANSACTION_TOPIC.valid(parsed), label)
-
-    def consume(self, entries: DataFrame, label: str) -> None:
-        """The ledger is this job's result."""
+    def side_outputs(self, stream: DataFrame) -> Mapping[str, DataFrame]:
+        return {"rejects": rejected(TRANSACTION_TOPIC.parse(stream))}
 
-    def result(self) -> DataFrame:
-        return standing(self.ledger.read())
+    def process(self, batch: DataFrame, label: str) -> None:
+        self.output.append(batch, label, replacing=self.superseded(self.output, batch).select(*EVENT_KEY))
 
 
 class RiskEnrichment(TransactionJob):
@@ -99,8 +84,8 @@ class RiskEnrichment(TransactionJob):
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self.scores = self.table("customer_scores")
-        self.enriched = self.table("enriched_transactions", {**self.COLUMNS, **_ENTRY})
+        self.scores = CommittedTable(spark, f"{self.folder}/customer_scores")
+        self.output = self.table("enriched_transactions", self.COLUMNS, BY_EVENT_DAY)
 
     def refresh_scores(self, credit: DataFrame, risk: DataFrame) -> None:
         """Store each customer's current scores once for all batches. This may be repeated while the job runs."""
@@ -108,12 +93,9 @@ class RiskEnrichment(TransactionJob):
         risk = risk.select("customer_id", "overall_risk_score", "fraud_risk_score")
         self.scores.replace(merge_by_key([credit, risk], ["customer_id"]))
 
-    def consume(self, entries: DataFrame, label: str) -> None:
-        scored = lookup(entries, self.scores.read(), ["customer_id"])
-        self.enriched.append(with_risk_tiers(with_credit_tier(scored)), label)
-
-    def result(self) -> DataFrame:
-        return standing(self.enriched.read()).select(*self.COLUMNS)
+    def process(self, batch: DataFrame, label: str) -> None:
+        scored = with_risk_tiers(with_credit_tier(lookup(batch, self.scores.read(), ["customer_id"])))
+        self.output.append(scored, label, replacing=self.superseded(self.output, batch).select(*EVENT_KEY))
 
 
 class TransactionBackfill(TransactionJob):
@@ -131,38 +113,40 @@ class TransactionBackfill(TransactionJob):
 
     def __init__(self, spark: SparkSession, history: DataFrame, folder: str | None = None):
         super().__init__(spark, folder)
-        columns = {**self.COLUMNS, "origin": "string", **_ENTRY}
-        self.combined = self.table("combined_transactions", columns, sorted_by="event_timestamp")
-        if not self.combined.exists():
-            marks = {"origin": F.lit("history"), "message_id": F.lit(None), "weight": F.lit(1)}
-            self.combined.replace(TRANSACTIONS.without_copies(history, *self.COLUMNS).withColumns(marks), "history")
-
-    def consume(self, entries: DataFrame, label: str) -> None:
-        keys = [*_ID, "event_timestamp"]
-        known = self.combined.matching(entries, keys, before=label)
-        lacking = entries.join(known.where("origin = 'history'").select(*keys), keys, "left_anti")
-        self.combined.append(lacking.withColumns({"origin": F.lit("stream"), "channel": F.lit(None)}), label)
+        self.output = self.table("combined_transactions", {**self.COLUMNS, "origin": "string"}, BY_EVENT_DAY)
+        if not self.output.exists():
+            rows = TRANSACTIONS.without_copies(history, *self.COLUMNS)
+            self.output.replace(rows.withColumn("origin", F.lit("history")), "history")
 
-    def result(self) -> DataFrame:
-        return standing(self.combined.read()).select(*self.COLUMNS, "origin")
+    def process(self, batch: DataFrame, label: str) -> None:
+        in_history = self.output.matching(batch, EVENT_KEY).where("origin = 'history'")
+        lacking = batch.join(in_history.select(*EVENT_KEY), [*EVENT_KEY], "left_anti")
+        superseded = self.superseded(self.output, batch).where("origin = 'stream'").select(*EVENT_KEY)
+        self.output.append(lacking.withColumns({"origin": F.lit("stream"), "channel": F.lit(None)}), label, superseded)
 
 
-def stream_transaction_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_transaction_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Every streamed transaction, typed and in UTC, from its first valid message."""
-    return TransactionIngest(spark, output).catch_up(file_stream(spark, MESSAGES, data_dir))
+    return TransactionIngest(spark, output).catch_up(file_stream(spark, MESSAGES, data_dir, batch_bytes))
 
 
-def stream_risk_enrichment(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_risk_enrichment(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Every streamed transaction with its customer's newest credit and risk scores and their tiers."""
     job = RiskEnrichment(spark, output)
     job.refresh_scores(CREDIT.current(spark, data_dir), RISK.current(spark, data_dir))
-    return job.catch_up(file_stream(spark, MESSAGES, data_dir))
+    return job.catch_up(file_stream(spark, MESSAGES, data_dir, batch_bytes))
 
 
-def stream_transaction_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_transaction_backfill(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """The transactions of history and stream together, once per id and event time; history wins."""
     job = TransactionBackfill(spark, TRANSACTIONS.read(spark, data_dir), output)
-    return job.catch_up(file_stream(spark, MESSAGES, data_dir))
+    return job.catch_up(file_stream(spark, MESSAGES, data_dir, batch_bytes))
 
 
 JOBS = (stream_transaction_ingest, stream_risk_enrichment, stream_transaction_backfill)

@@ -3,77 +3,102 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.times import MICROSECOND, from_micros, interval, to_micros
+from riskloom.functions.numbers import or_zero
+from riskloom.functions.times import DAY, MICROSECOND, instant, to_micros
 from riskloom.operators.dominance import with_dominated_sum
-from riskloom.operators.lookup import lookup, stack
+from riskloom.operators.lookup import stack
+from riskloom.operators.timeline import Slicing, running_max
+from riskloom.operators.trailing import with_trailing
 from riskloom.plans.transactions import VELOCITY
 from riskloom.sources.tables import MESSAGES
-from riskloom.streaming.inputs import file_stream
-from riskloom.streaming.transactions import TransactionJob
+from riskloom.streaming.inputs import BATCH_BYTES, file_stream
+from riskloom.streaming.messages import ARRIVAL, TRANSACTION_TOPIC
+from riskloom.streaming.transactions import BY_EVENT_DAY, EVENT_KEY, TransactionJob
 
-_TRANSACTION = {"transaction_id": "string", "customer_id": "string", "event_timestamp": "timestamp_ntz"}
+_CUSTOMER = ["customer_id"]
+_TRANSACTION = ("transaction_id", "customer_id", "event_timestamp", *ARRIVAL)
 
 
 class VelocityMonitor(TransactionJob):
     """Appends, per transaction, how many of the customer's recent transactions had arrived before it.
 
-    A late arrival changes no row already written, but counts for the ones after it. Batches must
-    follow arrival order.
+    A late arrival changes no row already written, but counts for the ones after it. The table doubles as the
+    customers' recent activity, of which a batch reads the days next to its own. If a batch is out of arrival
+    order, the rows there that arrived after its first are counted again.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        counts = {count.name: "bigint" for count in VELOCITY}
-        self.features = self.table("velocity_features", {**_TRANSACTION, **counts})
+        columns = {name: TRANSACTION_TOPIC.columns[name] for name in _TRANSACTION}
+        self.output = self.table("velocity_features", columns | {c.name: "bigint" for c in VELOCITY}, BY_EVENT_DAY)
+
+    def process(self, batch: DataFrame, label: str) -> None:
+        """Count all earlier transactions in each window, and take off the few that had not arrived yet."""
+        first_arrival = batch.agg(F.min("received_at")).first()[0]
+        if first_arrival is None or self.output.has(label):
+            return
+        is_open = F.col("received_at") >= instant(first_arrival)
+        superseded = self.superseded(self.output, batch)
+        stored = self._activity_near(stack([batch, superseded])).join(batch, "transaction_id", "left_anti")
+        activity = self.staged(stack([batch, stored.withColumn("is_stored", F.lit(True))]), "activity")
+
+        counted = with_trailing(activity.select(*_TRANSACTION), _CUSTOMER, "event_timestamp", VELOCITY, False)
+        counts = (
+            counted.where(is_open)
+            .join(self._not_yet_arrived(activity, is_open), "transaction_id", "left")
+            .withColumns({count.name: F.col(count.name) - or_zero(f"unknown_{count.name}") for count in VELOCITY})
+        )
+        recounted = activity.where(is_open & F.col("is_stored"))
+        self.output.append(counts, label, replacing=stack([recounted, superseded]).select(*EVENT_KEY))
+
+    def _activity_near(self, transactions: DataFrame) -> DataFrame:
+        """The same customers' stored transactions on the days that a window can reach."""
+        day, reach = F.col("event_timestamp").cast("date"), -(-max(count.window for count in VELOCITY) // DAY)
+        days = F.explode(F.sequence(day - reach, day + reach)).alias("event_timestamp")
+        return self.output.matching(transactions.select(*_CUSTOMER, days), _CUSTOMER).select(*_TRANSACTION)
 
-    def consume(self, entries: DataFrame, label: str) -> None:
-        """Count the known transactions before each one's time, and take off those before each window's start.
+    def _not_yet_arrived(self, activity: DataFrame, is_open: Column) -> DataFrame:
+        """Per open transaction that overtook others, how many in each of its windows arrived only after it.
 
-        A new transaction puts one mark at its own time and one, ``back`` microseconds earlier, at the
-        start of each window. Only marks at a transaction's own time have weight and are counted.
+        Only these transactions and the late ones that they overtook need a count in both orders. Each of the
+        former puts a mark at its own time and one, ``back`` microseconds earlier, at the start of each window.
         """
-        arrived = entries.where("weight > 0")
-        reach = {count.name: count.window // MICROSECOND - 1 for count in VELOCITY}
-        probes = arrived.withColumn("back", F.explode(F.lit([0, *reach.values()])))
-        marks = stack([probes, self._recent_activity(arrived, label)]).select(
-            *_TRANSACTION,
+        rows, total = activity.withColumn("arrival", F.struct(*ARRIVAL)), activity.count()
+
+        def out_of_order(order: str, value: str) -> DataFrame:
+            slicing = Slicing.plan(rows, _CUSTOMER, [order, value], total)
+            return running_max(rows, slicing, {"peak": value}).where(F.col("peak") > F.col(value)).drop("peak")
+
+        reach = {f"unknown_{count.name}": count.window // MICROSECOND - 1 for count in VELOCITY}
+        overtaking, late = out_of_order("event_timestamp", "arrival"), out_of_order("arrival", "event_timestamp")
+        probes = overtaking.where(is_open).withColumn("back", F.explode(F.lit([0, *reach.values()])))
+        marks = stack([probes, late]).select(
+            "transaction_id",
+            *_CUSTOMER,
             "back",
-            "message_id",
-            to_micros(F.col("received_at")).alias("received"),
-            (to_micros(F.col("event_timestamp")) - F.coalesce("back", F.lit(0))).alias("at"),
-            F.when(F.col("back") > 0, 0).otherwise(1).alias("weight"),
+            F.bitwise_not(to_micros(F.col("received_at"))).alias("sooner"),
+            F.bitwise_not("message_id").alias("sooner_id"),
+            (to_micros(F.col("event_timestamp")) - or_zero("back")).alias("at"),
+            F.col("back").isNull().cast("int").alias("weight"),
         )
 
-        def known_before(back: int) -> Column:
-            return F.sum(F.when(F.col("back") == back, F.col("known")))
+        def unknown_before(back: int) -> Column:
+            return F.sum(F.when(F.col("back") == back, F.col("unknown")))
 
-        counts = (
-            with_dominated_sum(marks, ["customer_id"], ["received", "message_id"], ["at"], "weight", "known")
+        return (
+            self.staged(marks, "marks")
+            .transform(with_dominated_sum, _CUSTOMER, ["sooner", "sooner_id"], ["at"], "weight", "unknown")
             .where("back IS NOT NULL")
-            .groupBy(*_TRANSACTION)
-            .agg(*((known_before(0) - known_before(back)).alias(name) for name, back in reach.items()))
+            .groupBy("transaction_id")
+            .agg(*((unknown_before(0) - unknown_before(back)).alias(name) for name, back in reach.items()))
         )
-        self.features.append(counts, label)
-
-    def _recent_activity(self, arrived: DataFrame, label: str) -> DataFrame:
-        """Earlier batches' transactions by the same customers, as far back as the windows reach."""
-        earlier = self.ledger.read(before=label).where("weight > 0")
-        if not self.ledger.exists(before=label):
-            return earlier
-        time = F.col("event_timestamp")
-        start = F.min(time) - interval(max(count.window for count in VELOCITY))
-        end = F.max(time)
-        ends = arrived.agg(to_micros(start), to_micros(end)).first()
-        in_reach = time.between(*(from_micros(F.lit(micros).cast("long")) for micros in ends))
-        return lookup(earlier.where(in_reach), arrived.select("customer_id").distinct(), ["customer_id"], "left_semi")
-
-    def result(self) -> DataFrame:
-        return self.features.read()
 
 
-def stream_velocity_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_velocity_features(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Every streamed transaction with the customer's transactions of the last hour and day known on its arrival."""
-    return VelocityMonitor(spark, output).catch_up(file_stream(spark, MESSAGES, data_dir))
+    return VelocityMonitor(spark, output).catch_up(file_stream(spark, MESSAGES, data_dir, batch_bytes)).drop(*ARRIVAL)
 
 
 JOBS = (stream_velocity_features,)

@@ -7,21 +7,30 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import or_zero
 from riskloom.functions.times import DAY, HOUR, MICROSECOND, floor_time, from_micros, interval, to_micros
+from riskloom.operators.lookup import stack
 from riskloom.session import output_folder
+from riskloom.sources.committed import by_day
 from riskloom.sources.tables import MESSAGES
-from riskloom.streaming.inputs import file_stream
+from riskloom.streaming.inputs import BATCH_BYTES, file_stream
 from riskloom.streaming.jobs import append_available
 from riskloom.streaming.messages import ALLOWED_LATENESS, ARRIVAL, TRANSACTION_TOPIC
-from riskloom.streaming.transactions import TransactionJob
+from riskloom.streaming.transactions import BY_EVENT_DAY, EVENT_KEY, TransactionJob
 
-_WINDOW = {"customer_id": "string", "window_end": "timestamp_ntz"}
-_SUMS = {"transaction_count": "bigint", "amounts": "bigint", "amount_sum": "decimal(38,2)"}
+_WINDOW = {"customer_id": "string", "window_start": "timestamp_ntz", "window_end": "timestamp_ntz"}
+_SUMS = {"transaction_count": "bigint", "amount_count": "bigint", "amount_sum": "decimal(38,2)"}
 
 
 def _add_up(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in _SUMS))
 
 
+def _finished(parts: DataFrame) -> DataFrame:
+    """One row per window that has a transaction; its sum and mean are null if none has an amount."""
+    total, amounts = F.col("amount_sum"), F.col("amount_count")
+    values = {"amount_sum": F.when(amounts > 0, total), "amount_avg": F.try_divide(total.cast("double"), amounts)}
+    return _add_up(parts, *_WINDOW).where("transaction_count > 0").withColumns(values)
+
+
 class WindowedAmounts(TransactionJob):
     """Keeps each customer's count, sum and mean per window, open windows included.
 
@@ -43,9 +52,16 @@ class WindowedAmounts(TransactionJob):
         self.length = length
         self.slide = slide
         self.lateness = lateness
-        self.windows = self.table("windows", {**_WINDOW, **_SUMS}, lambda rows: _add_up(rows, *_WINDOW))
+        self.output = self.table("windows", {**_WINDOW, **_SUMS, "amount_avg": "double"}, by_day("window_end"))
+        self.counted = self.table("transactions", TRANSACTION_TOPIC.columns, BY_EVENT_DAY)
 
-    def consume(self, entries: DataFrame, label: str) -> None:
+    def process(self, batch: DataFrame, label: str) -> None:
+        superseded = self.superseded(self.counted, batch)
+        entries = stack([batch.withColumn("weight", F.lit(1)), superseded.withColumn("weight", F.lit(-1))])
+        self.output.upsert(self._changes(entries), _finished, label)
+        self.counted.append(batch, label, replacing=superseded.select(*EVENT_KEY))
+
+    def _changes(self, entries: DataFrame) -> DataFrame:
         """Sum transactions into tiles one slide long, and copy only the tiles to their windows."""
         tile_start = floor_time(F.col("event_timestamp"), self.slide)
         slide = interval(self.slide)
@@ -57,57 +73,54 @@ class WindowedAmounts(TransactionJob):
             to_micros(F.greatest(tile_start, last_closed) + slide).alias("first_end"),
             to_micros(tile_start + interval(self.length)).alias("last_end"),
             weight.alias("transaction_count"),
-            F.when(cents.isNotNull(), weight).otherwise(0).alias("amounts"),
+            F.when(cents.isNotNull(), weight).otherwise(0).alias("amount_count"),
             (weight * or_zero(cents)).alias("amount_sum"),
         )
         tiles = _add_up(contributions.where("first_end <= last_end"), "customer_id", "first_end", "last_end")
         ends = F.explode(F.sequence("first_end", "last_end", F.lit(self.slide // MICROSECOND).cast("long")))
         # Even the busiest customer has few tiles. Gathering them first spares a shuffle of their many copies.
         copies = tiles.repartition("customer_id").withColumn("end", ends)
-        self.windows.append(copies.withColumn("window_end", from_micros(F.col("end"))), label)
-
-    def result(self) -> DataFrame:
-        return (
-            self.windows.read()
-            .where("transaction_count > 0")
-            .select(
-                "customer_id",
-                (F.col("window_end") - interval(self.length)).alias("window_start"),
-                "window_end",
-                "transaction_count",
-                F.when(F.col("amounts") > 0, F.col("amount_sum").try_cast("decimal(25,2)")).alias("amount_sum"),
-                F.try_divide(F.col("amount_sum").cast("double"), "amounts").alias("amount_avg"),
-            )
-        )
+        end = from_micros(F.col("end"))
+        bounds = {"window_start": end - interval(self.length), "window_end": end}
+        return copies.withColumns(bounds).select(*_WINDOW, *_SUMS)
 
 
 def stream_hourly_counts(
-    spark: SparkSession, data_dir: str, output: str | None = None, lateness: timedelta = ALLOWED_LATENESS
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    lateness: timedelta = ALLOWED_LATENESS,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Each customer's number of transactions per hour, leaving out those received after the hour closed."""
-    windows = WindowedAmounts(spark, HOUR, HOUR, lateness, output).catch_up(file_stream(spark, MESSAGES, data_dir))
-    return windows.drop("amount_sum", "amount_avg")
+    job = WindowedAmounts(spark, HOUR, HOUR, lateness, output)
+    return job.catch_up(file_stream(spark, MESSAGES, data_dir, batch_bytes)).select(*_WINDOW, "transaction_count")
 
 
 def stream_sliding_amounts(
-    spark: SparkSession, data_dir: str, output: str | None = None, lateness: timedelta = ALLOWED_LATENESS
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    lateness: timedelta = ALLOWED_LATENESS,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Each customer's 24-hour count, sum and mean, sliding hourly. A late transaction counts in the open windows."""
-    return WindowedAmounts(spark, DAY, HOUR, lateness, output).catch_up(file_stream(spark, MESSAGES, data_dir))
+    job = WindowedAmounts(spark, DAY, HOUR, lateness, output)
+    windows = job.catch_up(file_stream(spark, MESSAGES, data_dir, batch_bytes))
+    return windows.drop("amount_count").withColumn("amount_sum", F.col("amount_sum").try_cast("decimal(25,2)"))
 
 
-def closed_windows(messages: DataFrame, length: timedelta, slide: timedelta, lateness: timedelta) -> DataFrame:
+def closed_windows(transactions: DataFrame, length: timedelta, slide: timedelta, lateness: timedelta) -> DataFrame:
     """An append-mode stream of final window values, on Spark's own watermark and state store.
 
-    Unlike ``WindowedAmounts`` it keeps no ledger: state is dropped as the watermark, the greatest
+    Unlike ``WindowedAmounts`` it does not remember every id: state is dropped as the watermark, the greatest
     event time seen minus ``lateness``, passes it. In return a window appears only once it has closed,
     and a transaction is lost if its slide closed in an earlier batch.
     """
     length, slide, lateness = (f"{duration // MICROSECOND} microseconds" for duration in (length, slide, lateness))
     first_message = F.min(F.struct(*ARRIVAL, F.col("amount").try_cast("decimal(25,2)").alias("cents")))
     return (
-        TRANSACTION_TOPIC.valid(TRANSACTION_TOPIC.parse(messages))
-        .withColumn("event_time", F.timestamp_micros(to_micros(F.col("event_timestamp"))))
+        transactions.withColumn("event_time", F.timestamp_micros(to_micros(F.col("event_timestamp"))))
         .withWatermark("event_time", lateness)
         .groupBy("customer_id", "transaction_id", F.window("event_time", slide))
         .agg(first_message["cents"].alias("cents"))
@@ -130,10 +143,18 @@ def stream_closed_windows(
     length: timedelta = HOUR,
     slide: timedelta = HOUR,
     lateness: timedelta = ALLOWED_LATENESS,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """Append each customer's hour, or longer sliding window, to a table once the watermark has closed it."""
-    windows = closed_windows(file_stream(spark, MESSAGES, data_dir), length, slide, lateness)
-    return append_available(windows, output_folder(spark, "stream", output), "windows")
+    """Append each customer's hour, or longer sliding window, to a table once the watermark has closed it.
+
+    An event dated more than ``lateness`` after its own receipt would drag the watermark past all that follow.
+    It is set aside in the table ``misdated`` instead.
+    """
+    transactions = TRANSACTION_TOPIC.valid(TRANSACTION_TOPIC.parse(file_stream(spark, MESSAGES, data_dir, batch_bytes)))
+    is_misdated = F.col("event_timestamp") > F.col("received_at") + interval(lateness)
+    windows = closed_windows(transactions.where(~is_misdated), length, slide, lateness)
+    folder = output_folder(spark, "stream", output)
+    return append_available(folder, windows=windows, misdated=transactions.where(is_misdated))[0]
 
 
 JOBS = (stream_hourly_counts, stream_sliding_amounts, stream_closed_windows)

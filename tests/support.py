@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
@@ -115,6 +116,11 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
         assert got == wanted or all(map(_close, got, wanted)), f"{got} != {wanted}"
 
 
+def partitions_read(rows: DataFrame) -> set[int]:
+    """The partitions of committed tables that a frame scans."""
+    return {int(match[1]) for file in rows.inputFiles() if (match := re.search(r"/_part=(\d+)/", file))}
+
+
 def final_plan(rows: DataFrame) -> str:
     """Run a frame, and return the physical plan that was used in the end."""
     rows.toArrow()

@@ -1,18 +1,21 @@
 """Properties of the physical plans that the jobs' scalability rests on."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
 from riskloom.jobs import all_jobs
 from riskloom.operators.lookup import lookup
 from riskloom.operators.point_in_time import History, point_in_time_join
+from riskloom.operators.timeline import Slicing
 from riskloom.operators.versions import newest
 from riskloom.plans.catalog import VIEW_NAMES, open_store
 from riskloom.plans.quoting import premium_quote
 from riskloom.sources.tables import CREDIT, PROFILES, QUOTES, RISK
 from riskloom.sources.warehouse import Warehouse
-from tests.support import at, final_plan, settings
+from riskloom.store import FeatureStore
+from tests.support import CLUSTER_LIKE, assert_same, at, final_plan, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -78,3 +81,24 @@ def test_warehouse_tables_join_without_a_shuffle(spark, tiny, tmp_path):
     credit, risk = (newest(warehouse.source(table).read(spark), ["customer_id"]) for table in (CREDIT, RISK))
     with settings(spark, NO_BROADCAST):
         assert "Exchange" not in final_plan(credit.join(risk, "customer_id").select("credit_score", "dui_flag"))
+
+
+def test_a_bucketed_snapshot_is_not_shuffled_and_its_hot_key_is_not_gathered(spark, tiny, tmp_path):
+    Warehouse(spark, "serving").create_namespace(str(tmp_path / "serving"))
+    store = FeatureStore(spark, open_store(spark, tiny).catalog, str(tmp_path), namespace="serving")
+    store.materialize(VIEW_NAMES[CREDIT])
+    keys = "format_string('CUST%08d', if(id % 3 = 0, 77, id % 200)) AS customer_id"
+    spark.range(3000).selectExpr("id", keys).write.bucketBy(8, "customer_id").saveAsTable("serving.requests")
+    requests, features = spark.table("serving.requests"), [f"{VIEW_NAMES[CREDIT]}:credit_score"]
+    with settings(spark, CLUSTER_LIKE):
+        served = store.latest(requests, features)
+        plan = final_plan(served)
+    assert "Exchange hashpartitioning" not in plan and re.search("BroadcastHashJoin .* LeftOuter", plan)
+    assert_same(served, open_store(spark, tiny).latest(requests, features))
+
+
+def test_steps_on_one_key_share_one_slicing(spark, tiny):
+    with patch.object(Slicing, "plan", wraps=Slicing.plan) as plan:
+        all_jobs()["claims_training_set"](spark, tiny)
+    assert sorted(call.args[1] for call in plan.call_args_list) == [["customer_id"], ["policy_id"], ["provider_id"]]
+    assert all(call.args[3] > 0 for call in plan.call_args_list)

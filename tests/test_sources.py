@@ -3,16 +3,24 @@
 from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.versions import newest
 from riskloom.plans.catalog import CUSTOMER_VIEW, insurance_catalog
 from riskloom.plans.claim_features import claims_aggregations_build
-from riskloom.plans.loading import EXPORT_NAMES, local_file_export, staged_bulk_load, warehouse_load
+from riskloom.plans.loading import (
+    EXPORT_NAMES,
+    database_batch_insert,
+    local_file_export,
+    staged_bulk_load,
+    warehouse_load,
+)
 from riskloom.plans.quality import verify_table_counts
 from riskloom.plans.serving import feature_log_sink
 from riskloom.schema import SchemaError
@@ -20,22 +28,34 @@ from riskloom.session import shared_folder
 from riskloom.sources.batch import DatabaseSource
 from riskloom.sources.committed import CommittedTable
 from riskloom.sources.database import Database, normalize_for_insert
+from riskloom.sources.stages import LoadError
 from riskloom.sources.staging import StagedLoader
-from riskloom.sources.tables import CLAIMS, CREDIT, EVENT_TABLES, LABS, PROFILES, RISK, TRANSACTIONS
+from riskloom.sources.tables import CLAIMS, CREDIT, EVENT_TABLES, LABS, PROFILES, RISK, TRANSACTIONS, Table
 from riskloom.sources.warehouse import Warehouse
 from riskloom.store import FeatureStore
-from tests.support import Stop, add_file, assert_same, at, final_plan, frame, records, sql_result, stopped_at, values
-
-
-def test_labelled_writes_take_effect_once(spark, tmp_path):
+from tests.support import (
+    Stop,
+    add_file,
+    assert_same,
+    at,
+    final_plan,
+    frame,
+    partitions_read,
+    records,
+    sql_result,
+    stopped_at,
+    values,
+)
+
+
+def test_a_replayed_write_takes_effect_once(spark, tmp_path):
     table = CommittedTable(spark, str(tmp_path / "table"), {"id": "bigint"})
     assert not table.exists() and values(table.read()) == []
     table.append(spark.range(2), "first", reached=1)
-    table.append(spark.range(5, 6), "second")
     table.append(spark.range(9), "first", reached=9)
+    table.append(spark.range(5, 6), "second")
+    table.upsert(spark.range(9), DataFrame.distinct, "second")
     assert values(table.read()) == [(0,), (1,), (5,)]
-    assert values(table.read(before="second")) == values(table.added_by("first")) == [(0,), (1,)]
-    assert values(table.read(before="first")) == []
     assert table.notes() == {"reached": 1}
 
 
@@ -57,29 +77,38 @@ def test_a_writer_that_was_overtaken_fails_instead_of_losing_rows(spark, tmp_pat
         return rows
 
     with pytest.raises(RuntimeError, match="another writer"):
-        CommittedTable(spark, str(tmp_path), fold=overtaken).append(spark.range(5, 6))
+        CommittedTable(spark, str(tmp_path)).upsert(spark.range(5, 6), overtaken)
     assert values(CommittedTable(spark, str(tmp_path)).read()) == [(0,)]
 
 
-def test_many_upserts_are_merged_into_few_files(spark, tmp_path):
-    table = CommittedTable(spark, str(tmp_path), fold=partial(newest, keys=["key"], recency=["version"]))
-    for version in range(9):
-        table.append(frame(spark, "key int, version int", [(version % 3, version)]), f"write-{version}")
-    assert values(table.read()) == [(0, 6), (1, 7), (2, 8)]
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
-    assert values(table.added_by("write-7")) == [(1, 7)]
-    assert values(table.read(before="write-7")) == [(0, 6), (1, 4), (2, 5)]
-    table.compact()
-    assert values(table.read()) == [(0, 6), (1, 7), (2, 8)]
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
+def test_upserts_store_final_rows_and_rewrite_only_their_partitions(spark, tmp_path):
+    table = CommittedTable(spark, str(tmp_path), partition="key DIV 2")
+    resolve = partial(newest, keys=["key"], recency=["version"])
+    table.upsert(frame(spark, "key int, version int", [(key, 1) for key in range(6)]), resolve)
+    untouched = set(table.read([1, 2]).inputFiles())
+    table.upsert(frame(spark, "key int, version int", [(0, 2), (0, 3), (1, 0)]), resolve)
+    assert set(table.read([1, 2]).inputFiles()) == untouched
+    table.append(frame(spark, "key int, version int", [(4, 7)]), replacing=frame(spark, "key int", [(4,), (5,)]))
+    reopened = CommittedTable(spark, str(tmp_path)).read()
+    assert values(reopened) == [(0, 3), (1, 1), (2, 1), (3, 1), (4, 7)]
+    assert "Exchange" not in final_plan(reopened)
+
 
+def test_many_appends_leave_few_files(spark, tmp_path):
+    table = CommittedTable(spark, str(tmp_path), partition="id DIV 100")
+    for number in range(10):
+        table.append(spark.range(number, number + 1))
+    assert values(table.read()) == [(number,) for number in range(10)]
+    assert len(table.read().inputFiles()) == 2
+    assert CommittedTable(spark, str(tmp_path)).version() == 10
 
-def test_known_rows_are_looked_for_only_in_the_range_of_the_batch(spark, tmp_path):
-    table = CommittedTable(spark, str(tmp_path), sorted_by="id")
+
+def test_known_rows_are_looked_for_only_in_the_partitions_of_the_batch(spark, tmp_path):
+    table = CommittedTable(spark, str(tmp_path), partition="id DIV 100")
     table.append(spark.range(1000))
-    batch = frame(spark, "id bigint", [(998,), (1005,), (1005,)])
+    batch = frame(spark, "id bigint", [(3,), (998,), (1005,), (1005,)])
     assert values(table.unseen(batch, ["id"])) == [(1005,)]
-    assert "GreaterThanOrEqual(id,998)" in final_plan(table.matching(batch, ["id"]))
+    assert partitions_read(table.unseen(batch, ["id"])) == {0, 9}
 
 
 def test_a_cluster_needs_a_shared_folder():
@@ -138,6 +167,21 @@ def test_warehouse_is_replaced_quarantines_and_serves_features(spark, tiny, tmp_
     assert_same(served, built.select("customer_id", "claims_count_5y"))
 
 
+def test_warehouse_load_reads_each_raw_row_once(spark, tiny):
+    scanned, read = spark.sparkContext.accumulator(0), Table.read
+    counted = F.udf(lambda: scanned.add(1) or True, "boolean", useArrow=False).asNondeterministic()
+    with patch.object(Table, "read", lambda *arguments: read(*arguments).where(counted())):
+        report = warehouse_load(spark, tiny, buckets=1)
+    assert scanned.value == sum(rows for (rows,) in values(report, "rows_read"))
+
+
+def test_rows_that_reach_the_database_twice_are_an_error(spark, tiny):
+    replace_table = Database.replace_table
+    with patch.object(Database, "replace_table", lambda to, rows, name: replace_table(to, rows.union(rows), name)):
+        with pytest.raises(LoadError):
+            database_batch_insert(spark, tiny)
+
+
 def test_database_round_trip(spark):
     schema = "id bigint, note string, age int, event_timestamp timestamp_ntz, created_at timestamp_ntz"
     text, moment = " Ünï 😀\n" * 500, at("2025-03-09 02:30:59.999999")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.definitions import DefinitionError
 from riskloom.plans.catalog import CUSTOMER_VIEW, FEATURE_GROUPS, VIEW_NAMES, open_store
-from riskloom.plans.materialization import materialize_all_views, materialize_incremental
+from riskloom.plans.materialization import materialize_all_views, materialize_customer_view, materialize_incremental
 from riskloom.plans.quoting import STANDARD_CONTEXT, book_repricing, quick_quote
 from riskloom.plans.serving import feature_service_dispatch, latest_lookup
 from riskloom.plans.underwriting import underwriting_end_to_end
@@ -94,12 +94,39 @@ def test_expired_values_are_withheld_on_request(spark, one_customer):
 
 def test_pushed_rows_are_served_unless_older(spark, one_customer, tmp_path):
     store, history = open_store(spark, one_customer, str(tmp_path / "snapshots")), CREDIT.read(spark, one_customer)
-    assert values(store.materialize(CREDIT_VIEW, end=at("2025-06-30 09:00")), "credit_score") == [(720,)]
+    assert values(store.materialize_incremental(CREDIT_VIEW, at("2025-06-30 09:00")), "credit_score") == [(720,)]
     for score in (810, 720):
         store.push(CREDIT_VIEW, history.where(F.col("credit_score") == score))
     assert values(store.current(CREDIT_VIEW), "credit_score", "credit_score_tier") == [(810, "A")]
 
 
+def test_a_push_reaches_quotes_and_history_and_survives_materialization(spark, one_customer, tmp_path):
+    store = open_store(spark, one_customer, str(tmp_path / "snapshots"))
+    times = [("C1", at(f"2025-06-30 {clock}")) for clock in ("09:30", "13:30")]
+    requests = frame(spark, "customer_id string, time timestamp_ntz", times)
+    update = {"customer_id": "C1", "event_timestamp": at("2025-06-30 13:00"), "overall_risk_score": 99.5}
+    pushed = RISK.read(spark, add_file(tmp_path / "pushed", RISK, [update]))
+
+    def scores(**options) -> list[float]:
+        quotes = store.serve("quick_quote", requests, STANDARD_CONTEXT, **options)
+        return [round(score, 1) for _, score in values(quotes, "time", "overall_risk_score")]
+
+    store.materialize(CUSTOMER_VIEW)
+    store.push(VIEW_NAMES[RISK], pushed)
+    assert scores() == [99.5, 99.5] and scores(time="time") == [30.1, 99.5]
+    store.materialize(CUSTOMER_VIEW)
+    assert scores() == [99.5, 99.5]
+    with pytest.raises(SchemaError, match="customer_id"):
+        store.push(VIEW_NAMES[RISK], pushed.withColumn("customer_id", F.lit(None)))
+
+
+def test_a_snapshot_of_a_range_is_served_only_on_request(spark, tiny, tmp_path):
+    june = materialize_customer_view(spark, tiny, str(tmp_path))
+    assert_same(quick_quote(spark, tiny, snapshots=str(tmp_path)), sql_result(tiny, "quick_quote"))
+    ranged = open_store(spark, tiny, str(tmp_path)).within(at("2025-06-01"), at("2025-07-01"))
+    assert set(ranged.current(CUSTOMER_VIEW).inputFiles()) == set(june.inputFiles())
+
+
 def test_incremental_runs_resume_and_repeat_harmlessly(spark, awkward, tmp_path):
     with pytest.raises(Stop), stopped_at(2):
         materialize_incremental(spark, awkward, str(tmp_path))
@@ -119,9 +146,9 @@ def test_quotes_from_an_incrementally_kept_snapshot(spark, tiny, tmp_path):
 def test_stopped_materialization_completes_only_missing_views(spark, tiny, tmp_path):
     with pytest.raises(Stop), stopped_at(4):
         materialize_all_views(spark, tiny, str(tmp_path))
-    assert len(list(tmp_path.glob("*/_commits/*.json"))) == 3
+    assert len(list(tmp_path.glob("**/_commits/*.json"))) == 3
     assert_same(materialize_all_views(spark, tiny, str(tmp_path)), sql_result(tiny, "materialize_all_views"))
-    assert len(list(tmp_path.glob("*/_commits/*.json"))) == 7
+    assert len(list(tmp_path.glob("**/_commits/*.json"))) == 7
 
 
 def test_underwriting_flow_resumes_after_every_stage(spark, tiny, tmp_path):

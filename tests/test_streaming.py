@@ -1,7 +1,9 @@
 """Stream jobs give the same result however their input is cut, ordered, stopped or replayed."""
 
 import json
+import os
 from datetime import timedelta
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -9,15 +11,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from riskloom.functions.times import HOUR, MINUTE
+from riskloom.definitions import DefinitionError
+from riskloom.functions.times import DAY, HOUR, MINUTE
 from riskloom.jobs import all_jobs
 from riskloom.plans.catalog import CUSTOMER_VIEW, files_in, insurance_catalog
 from riskloom.schema import SchemaError
+from riskloom.sources.batch import CommittedSource
+from riskloom.sources.committed import CommittedTable
+from riskloom.sources.stages import Stages
 from riskloom.sources.tables import CREDIT, MESSAGES, PROFILES, QUOTES, REQUEST_LOGS, RISK, TRANSACTIONS
 from riskloom.store import FeatureStore
 from riskloom.streaming.inputs import file_stream, from_kafka_records
 from riskloom.streaming.messages import TRANSACTION_TOPIC, stream_message_rejects
-from riskloom.streaming.push import PushIngest
+from riskloom.streaming.push import PushIngest, pushed_risk_quotes
 from riskloom.streaming.quotes import stream_quote_pricing
 from riskloom.streaming.windows import (
     WindowedAmounts,
@@ -25,23 +31,36 @@ from riskloom.streaming.windows import (
     stream_hourly_counts,
     stream_sliding_amounts,
 )
-from tests.support import RAW_TABLES, add_file, arrow_rows, assert_same, at, frame, sql_result, stopped_at, values
+from tests.support import (
+    RAW_TABLES,
+    Stop,
+    add_file,
+    arrow_rows,
+    assert_same,
+    at,
+    frame,
+    partitions_read,
+    records,
+    settings,
+    sql_result,
+    stopped_at,
+    values,
+)
 
 NOON = at("2025-06-28 12:00")
-IN_ARRIVAL_ORDER = ("stream_late_events", "stream_velocity_features")
 STREAMED = {
     "risk_push_upsert": RISK,
     "transaction_push_upsert": TRANSACTIONS,
     "stream_latency_alerts": REQUEST_LOGS,
     "stream_transaction_ingest": MESSAGES,
     "stream_claim_ingest": MESSAGES,
-    "stream_message_rejects": MESSAGES,
     "stream_hourly_counts": MESSAGES,
     "stream_sliding_amounts": MESSAGES,
     "stream_transaction_backfill": MESSAGES,
     "stream_claim_backfill": MESSAGES,
     "stream_risk_enrichment": MESSAGES,
-    **dict.fromkeys(IN_ARRIVAL_ORDER, MESSAGES),
+    "stream_late_events": MESSAGES,
+    "stream_velocity_features": MESSAGES,
 }
 
 
@@ -51,8 +70,11 @@ def message(number: int, event=NOON, received=None, topic="transactions", **fiel
     return {"message_id": number, "topic": topic, "payload": json.dumps(payload), "received_at": received or event}
 
 
-@pytest.mark.parametrize("name", STREAMED)
-def test_cuts_stops_and_replays_change_nothing(spark, tiny, tmp_path, name):
+@pytest.mark.parametrize(
+    ("name", "in_arrival_order"),
+    [*((name, False) for name in STREAMED), ("stream_late_events", True), ("stream_velocity_features", True)],
+)
+def test_cuts_stops_and_replays_change_nothing(spark, tiny, tmp_path, name, in_arrival_order):
     streamed, job, output = STREAMED[name], all_jobs()[name], str(tmp_path / "job")
     for table in set(RAW_TABLES) - {streamed}:
         add_file(tmp_path, table, pq.read_table(table.path(tiny)))
@@ -62,29 +84,82 @@ def test_cuts_stops_and_replays_change_nothing(spark, tiny, tmp_path, name):
         resends = [message(-n, time, transaction_id=f"R{n % 8}", amount=n) for n, time in enumerate(times, 1)]
         reports = [message(-n, times[n % 3], topic="claims", claim_id="K1", claim_amount=n) for n in range(50, 70)]
         rows = arrow_rows(MESSAGES, [*rows.to_pylist(), *resends, *reports])
-    if name in IN_ARRIVAL_ORDER:
+    if in_arrival_order:
         rows = rows.sort_by([("received_at", "ascending"), ("message_id", "ascending")])
     else:
         rows = rows.take(np.random.default_rng(3).permutation(rows.num_rows))
     first, second, third = (rows.take(part) for part in np.array_split(range(rows.num_rows), 3))
 
     job(spark, add_file(tmp_path, streamed, first), output)
-    commits_per_run = sum(not path.name.endswith("-history.json") for path in tmp_path.glob("job/*/_commits/*.json"))
+    commits_per_run = sum('"history"' not in path.read_text() for path in tmp_path.glob("job/*/_commits/*.json"))
     with pytest.raises(StreamingQueryException, match="stopped on purpose"), stopped_at(commits_per_run):
         job(spark, add_file(tmp_path, streamed, second), output)
     assert_same(job(spark, add_file(tmp_path, streamed, third), output), sql_result(str(tmp_path), name))
 
 
-def test_a_running_job_stays_right_while_its_tables_are_merged(spark, tiny, tmp_path):
+def test_rejects_of_a_replayed_batch_are_stored_once(spark, tiny, tmp_path):
+    rows, output = pq.read_table(MESSAGES.path(tiny)), tmp_path / "job"
+    stream_message_rejects(spark, add_file(tmp_path, MESSAGES, rows[:200]), str(output))
+    for acknowledgement in output.glob("_checkpoints/rejects/commits/*"):
+        acknowledgement.unlink()
+    rejects = stream_message_rejects(spark, add_file(tmp_path, MESSAGES, rows[200:]), str(output))
+    assert_same(rejects, sql_result(tiny, "stream_message_rejects"))
+
+
+def test_a_running_job_takes_empty_and_repeated_batches(spark, tiny, tmp_path):
     rows = pq.read_table(MESSAGES.path(tiny))
-    for part in [*np.array_split(range(rows.num_rows), 7), np.arange(0), np.arange(50)]:
+    for part in [*np.array_split(range(rows.num_rows), 2), np.arange(0), np.arange(50)]:
         folder = add_file(tmp_path, MESSAGES, rows.take(part))
     job = WindowedAmounts(spark, 24 * HOUR, HOUR)
-    query = job.start(file_stream(spark, MESSAGES, folder, files_per_batch=1))
+    (query,) = job.start(file_stream(spark, MESSAGES, folder, batch_bytes=1))
     query.processAllAvailable()
     query.stop()
-    assert job.windows.has("batch-8")
-    assert_same(job.result(), sql_result(tiny, "stream_sliding_amounts"))
+    assert job.output.has("batch-3")
+    expected = sql_result(tiny, "stream_sliding_amounts").drop_columns("amount_sum")
+    assert_same(job.result().select(*expected.column_names), expected)
+
+
+def test_a_batch_reads_only_its_own_days_however_long_the_history(spark, tmp_path):
+    def day(number: int) -> int:
+        return int(f"{NOON + number * DAY:%Y%m%d}")
+
+    expected = []
+    for n in range(50):
+        resend = message(1000 + n, NOON, NOON + n * DAY + HOUR, transaction_id="T0")
+        late = [message(2000 + n, NOON + n // 2 * DAY, NOON + n * DAY)] * (n % 10 == 9)
+        superseding = [message(-1, NOON + 2 * DAY, transaction_id="T7")] * (n == 30)
+        folder = add_file(tmp_path, MESSAGES, [message(n, NOON + n * DAY), resend, *late, *superseding])
+        os.utime(f"{MESSAGES.path(folder)}/part-{n:03}.parquet", (n + 1, n + 1))
+        expected.append({day(n // 2)} if late else {day(2), day(7)} if superseding else set())
+
+    scanned, read, process = [], CommittedTable.read, WindowedAmounts.process
+
+    def watched_read(*arguments):
+        scanned[-1] |= partitions_read(rows := read(*arguments))
+        return rows
+
+    def watched_process(*arguments) -> None:
+        scanned.append(set())
+        with patch.object(CommittedTable, "read", watched_read):
+            process(*arguments)
+
+    job = WindowedAmounts(spark, HOUR, HOUR, lateness=100 * DAY)
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}), patch.object(type(job), "process", watched_process):
+        windows = job.catch_up(file_stream(spark, MESSAGES, folder, batch_bytes=1))
+    assert scanned == expected
+    counts = [(NOON + n * DAY, 1 + (n in (2, 4, 9, 14, 19, 24))) for n in range(50) if n != 7]
+    assert values(windows, "window_start", "transaction_count") == counts
+    assert_same(CommittedSource(job.output.path, event_time="window_end", created_time=None).read(spark), windows)
+    assert len(records(CommittedSource(job.counted.path, created_time=None).read(spark), "transaction_id")) == 55
+
+
+def test_ingest_jobs_land_their_rejects_and_events(spark, tmp_path):
+    sent = [message(1, customer_id=""), message(2, topic="claims"), message(3, topic="claims", claim_id="K1")]
+    folder = add_file(tmp_path, MESSAGES, sent)
+    for name in ("transaction", "claim"):
+        all_jobs()[f"stream_{name}_ingest"](spark, folder, f"{folder}/{name}")
+    tables = ("transaction/rejects", "claim/rejects", "claim/claim_events")
+    assert [values(spark.read.parquet(f"{folder}/{name}"), "message_id") for name in tables] == [[(1,)], [(2,)], [(3,)]]
 
 
 def test_each_reject_gets_its_first_reason(spark, tmp_path):
@@ -128,6 +203,13 @@ def test_the_watermark_emits_closed_windows_and_drops_what_is_behind_it(spark, t
     assert emitted == [[], [(NOON, 2)], [(NOON, 2), (NOON + HOUR, 2)]]
 
 
+def test_a_misdated_event_does_not_silence_later_ones(spark, tmp_path):
+    for batch in ([message(1, at("2052-06-28"), NOON)], [message(2), message(3, NOON + 2 * HOUR)]):
+        windows = stream_closed_windows(spark, add_file(tmp_path, MESSAGES, batch), str(tmp_path / "job"))
+    assert values(windows, "window_start", "transaction_count") == [(NOON, 1)]
+    assert values(spark.read.parquet(f"{tmp_path}/job/misdated"), "message_id") == [(1,)]
+
+
 def test_closed_windows_can_slide(spark, tmp_path):
     sent = [message(1, amount=1), message(2, NOON + HOUR, amount=3), message(3, NOON + 4 * HOUR)]
     windows = stream_closed_windows(spark, add_file(tmp_path, MESSAGES, sent), length=2 * HOUR)
@@ -153,6 +235,30 @@ def test_push_writes_only_its_target_which_can_be_served(spark, tiny, target):
     assert_same(FeatureStore(spark, catalog).current(CUSTOMER_VIEW), sql_result(tiny, "served_customers"))
 
 
+def test_pushed_history_answers_point_in_time_reads_and_a_snapshot_refuses_them(spark, tiny):
+    def past_scores(source):
+        catalog = insurance_catalog(lambda table: source if table is RISK else files_in(tiny)(table))
+        features, ttls = ["customer_risk_features:overall_risk_score"], {"customer_risk_features": None}
+        return FeatureStore(spark, catalog).as_of(QUOTES.read(spark, tiny), "request_timestamp", features, ttls=ttls)
+
+    both, snapshot = (PushIngest(spark, RISK, ["customer_id"], target) for target in ("both", "snapshot"))
+    both.process(RISK.read(spark, tiny), "pushed")
+    assert_same(past_scores(both.as_source()), past_scores(files_in(tiny)(RISK)))
+    with pytest.raises(DefinitionError, match="no history"):
+        past_scores(snapshot.as_source())
+
+
+def test_pushes_to_the_store_resume_and_survive_materialization(spark, tiny, tmp_path):
+    for commit, stop in ((5, Stop), (7, StreamingQueryException)):
+        with pytest.raises(stop, match="stopped on purpose"), stopped_at(commit):
+            pushed_risk_quotes(spark, tiny, str(tmp_path))
+    assert_same(pushed_risk_quotes(spark, tiny, str(tmp_path)), sql_result(tiny, "pushed_risk_quotes"))
+    catalog = insurance_catalog(Stages(spark, str(tmp_path), "start").history)
+    again = FeatureStore(spark, catalog, f"{tmp_path}/snapshots").materialize(CUSTOMER_VIEW)
+    assert_same(again.drop("run_no"), sql_result(tiny, "served_customers"))
+    assert records(CommittedTable(spark, f"{tmp_path}/snapshots/pushed/customer_risk_features").read(), "row_id")
+
+
 def test_push_refuses_batches_that_break_the_schema(spark, tiny):
     job, rows = PushIngest(spark, RISK, ["customer_id"]), RISK.read(spark, tiny)
     no_key = rows.withColumn("customer_id", F.lit(None).cast("string"))
