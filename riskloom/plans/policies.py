@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from riskloom.functions import rating
 from riskloom.functions.bands import Bands
 from riskloom.functions.numbers import clamp, or_zero, rounded_quotient
-from riskloom.functions.tiers import UNDERWRITING_TIERS
+from riskloom.functions.tiers import UNDERWRITING_TIERS, valid_credit_score
 from riskloom.functions.times import YEAR, in_last, parse_date
 from riskloom.operators.lookup import lookup
 from riskloom.plans.catalog import BUSINESS_DATE
@@ -41,15 +41,18 @@ def policy_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def policy_premium_adjustments(spark: SparkSession, data_dir: str, as_of: datetime = BUSINESS_DATE) -> DataFrame:
     """Each policy's renewal premium after its discounts, its holder's credit and its claims of three years.
 
-    Denied claims do not count, and a missing discount or credit score adjusts nothing.
+    Policies, claims and credit are taken as they stood at ``as_of``. Denied claims do not count, however their
+    status is spelt. A missing discount adjusts nothing, nor does a credit score that is missing or off the scale.
     """
+    is_denied = F.lower(F.trim("claim_status")).eqNullSafe("denied")
     claims = (
-        CLAIMS.current(spark, data_dir)
-        .where(in_last(F.col("event_timestamp"), 3 * YEAR, as_of) & ~F.col("claim_status").eqNullSafe("Denied"))
+        CLAIMS.current(spark, data_dir, as_of)
+        .where(in_last(F.col("event_timestamp"), 3 * YEAR, as_of) & ~is_denied)
         .groupBy("policy_id")
         .count()
     )
-    scores = CREDIT.current(spark, data_dir).select("customer_id", "credit_score")
+    score = valid_credit_score(F.col("credit_score")).alias("credit_score")
+    scores = CREDIT.current(spark, data_dir, as_of).select("customer_id", score)
     factors = {
         "discount_factor": 1 - clamp(or_zero("total_discount_pct"), 0, 100) / 100,
         "credit_factor": rating.CREDIT_FACTORS.of(rating.or_default(F.col("credit_score"), "credit_score")),
@@ -57,7 +60,7 @@ def policy_premium_adjustments(spark: SparkSession, data_dir: str, as_of: dateti
     }
     renewal = math.prod(map(F.col, factors), start=F.col("premium_annual"))
     return (
-        with_terms(POLICIES.current(spark, data_dir))
+        with_terms(POLICIES.current(spark, data_dir, as_of))
         .join(claims, "policy_id", "left")
         .transform(lookup, scores, ["customer_id"])
         .withColumns({name: factor.cast("decimal(5,4)") for name, factor in factors.items()})

@@ -11,7 +11,7 @@ from riskloom.operators.graphs import page_rank
 from riskloom.operators.lookup import lookup
 from riskloom.plans.catalog import BUSINESS_DATE
 from riskloom.session import cut_lineage, output_folder, write_dataset
-from riskloom.sources.tables import CLAIMS, PROVIDERS
+from riskloom.sources.tables import CLAIMS, PROVIDER_FEATURES, PROVIDERS
 
 # Sketches of 2^14 registers take at most 16 KB and have a standard error of 0.8%.
 _SKETCH_PRECISION = 14
@@ -130,14 +130,15 @@ def provider_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
 def provider_features_build(
     spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = BUSINESS_DATE
 ) -> DataFrame:
-    """Write the provider feature table: the directory with the features that claims up to ``as_of`` give it.
+    """Write the provider feature table: the directory as of a time, with the features that claims until then give it.
 
-    Volume, patients and the mean claim are those of the last whole calendar month.
+    Volume, patients and the mean claim are those of the last whole calendar month. Every row is dated ``as_of``,
+    so that a point-in-time join never lends these values to an earlier moment.
     """
     used = "provider_id referring_provider_id customer_id claim_type claim_amount_requested event_timestamp".split()
     filed = CLAIMS.current(spark, data_dir).where(within(F.col("event_timestamp"), end=as_of))
     claims = cut_lineage(filed.select(*used), "claims")
-    directory = PROVIDERS.current(spark, data_dir)
+    directory = PROVIDERS.current(spark, data_dir, as_of)
     network = ReferralNetwork(claims, directory)
     last_month = F.add_months(month_start(instant(as_of)), -1)
     derived = (
@@ -146,11 +147,11 @@ def provider_features_build(
         network.counts(),
         network.centrality().drop("page_rank"),
     )
-    table = directory.drop("row_id")
+    table = directory.drop("row_id").withColumns({"event_timestamp": instant(as_of), "created_at": instant(as_of)})
     for features in derived:
         table = table.join(features, "provider_id", "left")
     table = table.fillna(0, ["claims_volume_monthly", "unique_patients_monthly"])
-    return write_dataset(table, output_folder(spark, "providers", output), "provider_features")
+    return write_dataset(table, output_folder(spark, "providers", output), PROVIDER_FEATURES.name)
 
 
 JOBS = (
