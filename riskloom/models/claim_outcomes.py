@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import clamp
@@ -20,6 +20,7 @@ DEFAULT_SPLIT = datetime(2024, 7, 1)
 # What is known about a claim when it is filed.
 _AT_FILING = (
     "claim_type",
+    "claim_subtype",
     "claim_amount_requested",
     "injury_flag",
     "attorney_represented",
@@ -41,6 +42,45 @@ REFERRAL_INPUTS = Inputs(numbers=(*_CLAIM_NUMBERS, *_PROVIDER_RECORD), categorie
 RESERVE_INPUTS = Inputs(numbers=_CLAIM_NUMBERS, categories=("claim_type", "claim_subtype"), slots=1024)
 
 
+def claims_at_filing(claims: DataFrame, providers: DataFrame) -> DataFrame:
+    """Each claim's details and outcomes with its provider's record at filing, from the two histories."""
+    outcomes = ("siu_referral", "claim_amount_paid")
+    current = newest(claims, ["claim_id"]).select("claim_id", "provider_id", "event_timestamp", *outcomes, *_AT_FILING)
+    record = History(providers, _PROVIDER_RECORD)
+    return point_in_time_join(current, ["provider_id"], "event_timestamp", [record], outline=claims)
+
+
+def _filed_before(split: datetime) -> Column:
+    return F.col("event_timestamp") < instant(split)
+
+
+def _settled_before(claims: DataFrame, split: datetime) -> DataFrame:
+    return claims.where(_filed_before(split)).where("claim_amount_requested > 0 AND claim_amount_paid IS NOT NULL")
+
+
+def fit_referrals(claims: DataFrame, split: datetime, path: str) -> None:
+    """Learn referrals from the claims filed before ``split``, and save the model."""
+    fit_classifier(claims.where(_filed_before(split)), "siu_referral", REFERRAL_INPUTS, shrinkage=10, path=path)
+
+
+def with_referral_probability(claims: DataFrame, path: str) -> DataFrame:
+    """Add ``referral_probability`` by the saved model."""
+    return with_probability(claims, path, "referral_probability")
+
+
+def fit_reserves(claims: DataFrame, split: datetime, path: str) -> None:
+    """Learn the share of a request that is paid from the settled claims filed before ``split``, and save the model."""
+    share = clamp(F.col("claim_amount_paid") / F.col("claim_amount_requested"), 0, 2)
+    fit_median_share(_settled_before(claims, split), share, RESERVE_INPUTS, path)
+
+
+def with_reserve(claims: DataFrame, path: str) -> DataFrame:
+    """Add ``predicted_reserve`` by the saved model; it is null unless a positive amount is requested."""
+    requested = F.col("claim_amount_requested")
+    reserve = F.when(requested > 0, requested * F.greatest("predicted_reserve", F.lit(0.0)))
+    return with_prediction(claims, path, "predicted_reserve").withColumn("predicted_reserve", reserve)
+
+
 def siu_referral_model(
     spark: SparkSession, data_dir: str, output: str | None = None, split: datetime = DEFAULT_SPLIT
 ) -> DataFrame:
@@ -49,15 +89,11 @@ def siu_referral_model(
     The model sees a claim's details at filing and its provider's record at that time.
     """
     output = output_folder(spark, "siu-referral", output)
-    raw = CLAIMS.read(spark, data_dir)
-    claims = newest(raw, ["claim_id"]).select("claim_id", "provider_id", "event_timestamp", "siu_referral", *_AT_FILING)
-    record = History(PROVIDERS.read(spark, data_dir), _PROVIDER_RECORD)
-    claims = point_in_time_join(claims, ["provider_id"], "event_timestamp", [record], outline=raw)
+    claims = claims_at_filing(CLAIMS.read(spark, data_dir), PROVIDERS.read(spark, data_dir))
     claims = write_dataset(claims, output, "examples")
-    is_past = F.col("event_timestamp") < instant(split)
 
-    fit_classifier(claims.where(is_past), "siu_referral", REFERRAL_INPUTS, shrinkage=10, path=f"{output}/model")
-    scored = with_probability(claims.where(~is_past), f"{output}/model", "referral_probability")
+    fit_referrals(claims, split, f"{output}/model")
+    scored = with_referral_probability(claims.where(~_filed_before(split)), f"{output}/model")
     scores = write_dataset(scored.select("claim_id", "siu_referral", "referral_probability"), output, "scores")
     write_report(classifier_quality(scores, "siu_referral", "referral_probability"), output, "quality")
     return scores
@@ -74,20 +110,14 @@ def claim_reserve_model(
     output = output_folder(spark, "claim-reserve", output)
     requested, paid = F.col("claim_amount_requested"), F.col("claim_amount_paid")
     claims = CLAIMS.current(spark, data_dir).where(requested > 0)
-    claims = claims.select("claim_id", "event_timestamp", paid, "claim_subtype", *_AT_FILING)
+    claims = claims.select("claim_id", "event_timestamp", paid, *_AT_FILING)
     claims = write_dataset(claims, output, "examples")
-    is_past = F.col("event_timestamp") < instant(split)
-
-    settled = claims.where(is_past & paid.isNotNull())
-    overall_share = F.lit(settled.agg(F.sum(paid).cast("double") / F.sum(requested)).first()[0]).cast("double")
-    fit_median_share(settled, clamp(paid / requested, 0, 2), RESERVE_INPUTS, f"{output}/model")
-    reserves = with_prediction(claims.where(~is_past), f"{output}/model", "share").select(
-        "claim_id",
-        paid,
-        (requested * overall_share).alias("baseline_reserve"),
-        (requested * F.greatest("share", F.lit(0.0))).alias("predicted_reserve"),
-    )
-    reserves = write_dataset(reserves, output, "scores")
+
+    overall_share = _settled_before(claims, split).agg(F.sum(paid).cast("double") / F.sum(requested)).first()[0]
+    baseline = (requested * F.lit(overall_share).cast("double")).alias("baseline_reserve")
+    fit_reserves(claims, split, f"{output}/model")
+    reserves = with_reserve(claims.where(~_filed_before(split)), f"{output}/model")
+    reserves = write_dataset(reserves.select("claim_id", paid, baseline, "predicted_reserve"), output, "scores")
     errors = [F.avg(F.abs(F.col(f"{kind}_reserve") - paid)).alias(f"{kind}_mae") for kind in ("baseline", "predicted")]
     write_report(reserves.agg(F.count(paid).alias("settled_rows"), *errors), output, "quality")
     return reserves

@@ -10,8 +10,9 @@ from riskloom.functions.numbers import clamp, or_zero
 from riskloom.functions.scorecards import Rule, points, reasons
 from riskloom.functions.times import DAY, YEAR
 from riskloom.operators.lookup import lookup
-from riskloom.operators.point_in_time import History, point_in_time_join
-from riskloom.operators.trailing import Trailing, with_trailing
+from riskloom.operators.point_in_time import History, point_in_time_join, point_in_time_timeline
+from riskloom.operators.timeline import Slicing
+from riskloom.operators.trailing import Trailing, trailing_timeline, with_trailing
 from riskloom.operators.versions import newest
 from riskloom.plans.catalog import BUSINESS_DATE
 from riskloom.plans.claim_features import FRAUD_SCORE_THRESHOLD, all_aggregates, claims_aggregations_build, per_customer
@@ -128,7 +129,11 @@ def claims_fraud_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     The customer's claims and bureau score and the provider's record are taken as of the filing time.
     Whether the claim was referred to investigators is not used, so the score can be checked against it.
     """
-    raw = CLAIMS.read(spark, data_dir)
+    return fraud_signals(*(table.read(spark, data_dir) for table in (CLAIMS, RISK, PROVIDERS)))
+
+
+def fraud_signals(claims: DataFrame, risk: DataFrame, providers: DataFrame) -> DataFrame:
+    """The rows of ``claims_fraud_indicators``, from the histories of claims, risk assessments and providers."""
     filed = "event_timestamp"
     own = ["claim_id", "customer_id", "provider_id", filed]
     details = "claim_amount_requested fraud_score suspicious_indicators_count attorney_represented injury_flag".split()
@@ -137,21 +142,25 @@ def claims_fraud_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
         Trailing("prior_claims_1y", "count", YEAR),
         Trailing("prior_mean_amount", "avg", None, "claim_amount_requested"),
     ]
-    risk = History(
-        RISK.read(spark, data_dir), ["fraud_risk_score"], renamed={"fraud_risk_score": "customer_fraud_risk"}
-    )
-    providers = History(
-        PROVIDERS.read(spark, data_dir),
-        ["fraud_risk_score", "siu_investigation_count", "suspended_flag"],
-        renamed={"fraud_risk_score": "provider_fraud_risk"},
-    )
+    histories = {
+        "customer_id": History(risk, ["fraud_risk_score"], renamed={"fraud_risk_score": "customer_fraud_risk"}),
+        "provider_id": History(
+            providers,
+            ["fraud_risk_score", "siu_investigation_count", "suspended_flag"],
+            renamed={"fraud_risk_score": "provider_fraud_risk"},
+        ),
+    }
+    outline = claims.select(*own)
+    timelines = {key: [point_in_time_timeline(outline, key, filed, history)] for key, history in histories.items()}
+    timelines["customer_id"].append(trailing_timeline(outline, "customer_id", filed, earlier, include_now=False))
+    slicings = Slicing.plan_each(timelines)
+
+    rows = newest(claims, ["claim_id"]).select(*own, *details)
+    rows = with_trailing(rows, ["customer_id"], filed, earlier, False, outline, slicings["customer_id"])
+    for key, history in histories.items():
+        rows = point_in_time_join(rows, [key], filed, [history], outline, slicings[key])
     return (
-        newest(raw, ["claim_id"])
-        .select(*own, *details)
-        .transform(with_trailing, ["customer_id"], filed, earlier, include_now=False, outline=raw)
-        .transform(point_in_time_join, ["customer_id"], filed, [risk], outline=raw)
-        .transform(point_in_time_join, ["provider_id"], filed, [providers], outline=raw)
-        .select(
+        rows.select(
             *own,
             "prior_claims_30d",
             "prior_claims_1y",
@@ -161,6 +170,7 @@ def claims_fraud_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
             F.least(points(FRAUD_SIGNALS), F.lit(100)).alias("indicator_score"),
         )
         .withColumn("fraud_level", FRAUD_LEVELS.of(F.col("indicator_score")))
+        .withColumn("signal_count", F.size("signals"))
     )
 
 
@@ -170,12 +180,15 @@ def claim_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     Lab results count only for medical and injury claims. A claim with an overloaded adjuster is
     raised because it is likely to wait, and is proposed for reassignment if it is pressing.
     """
-    claims = CLAIMS.current(spark, data_dir).where(F.lower(F.trim("claim_status")).isin(*OPEN_STATUSES))
-    labs = LABS.current(spark, data_dir).select("customer_id", "overall_health_score", "num_abnormal_results")
-    providers = PROVIDERS.current(spark, data_dir).selectExpr(
-        "provider_id", "suspended_flag", "fraud_risk_score AS provider_fraud_risk"
-    )
-    pressing = F.col("priority").isin("urgent", "high")
+    return triage(*(table.current(spark, data_dir) for table in (CLAIMS, LABS, PROVIDERS)))
+
+
+def triage(claims: DataFrame, labs: DataFrame, providers: DataFrame) -> DataFrame:
+    """The rows of ``claim_triage``, from the current claims, lab results and providers."""
+    claims = claims.where(F.lower(F.trim("claim_status")).isin(*OPEN_STATUSES))
+    labs = labs.select("customer_id", "overall_health_score", "num_abnormal_results")
+    providers = providers.selectExpr("provider_id", "suspended_flag", "fraud_risk_score AS provider_fraud_risk")
+    pressing = F.col("priority_level").isin("urgent", "high")
     is_small = or_zero("claim_amount_requested").between(0.01, 2500)
     queue = (
         F.when(F.col("fraud_points") >= 15, "investigation")
@@ -189,15 +202,15 @@ def claim_triage(spark: SparkSession, data_dir: str) -> DataFrame:
         .transform(lookup, labs, ["customer_id"])
         .transform(lookup, providers, ["provider_id"])
         .withColumns({name: points(rules) for name, rules in TRIAGE_RULES.items()})
-        .withColumn("triage_score", F.least(sum(map(F.col, TRIAGE_RULES)), F.lit(100)))
-        .withColumn("priority", PRIORITIES.of(F.col("triage_score")))
+        .withColumn("priority", F.least(sum(map(F.col, TRIAGE_RULES)), F.lit(100)))
+        .withColumn("priority_level", PRIORITIES.of(F.col("priority")))
         .select(
             "claim_id",
             "customer_id",
             "adjuster_id",
             *TRIAGE_RULES,
-            "triage_score",
             "priority",
+            "priority_level",
             queue.alias("queue"),
             reasons([rule for rules in TRIAGE_RULES.values() for rule in rules]).alias("reasons"),
         )

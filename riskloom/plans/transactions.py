@@ -9,7 +9,7 @@ from riskloom.functions.times import DAY, HOUR, MINUTE, whole_units
 from riskloom.operators.timeline import Slicing, running_max
 from riskloom.operators.trailing import Trailing, with_trailing
 from riskloom.session import output_folder, write_dataset
-from riskloom.sources.tables import TRANSACTIONS
+from riskloom.sources.tables import TRANSACTION_FEATURES, TRANSACTIONS
 
 SPENDING = (
     Trailing("amount_sum_24h", "sum", DAY, "amount"),
@@ -34,6 +34,12 @@ def with_recency(transactions: DataFrame, raw: DataFrame) -> DataFrame:
     ).drop("previous")
 
 
+def with_sequence_features(transactions: DataFrame, raw: DataFrame) -> DataFrame:
+    """Add velocity and recency to distinct transactions; ``raw`` is as in ``with_recency``."""
+    counted = with_trailing(transactions, ["customer_id"], "event_timestamp", VELOCITY, include_now=False, outline=raw)
+    return with_recency(counted, raw)
+
+
 def trailing_aggregates(spark: SparkSession, data_dir: str, aggregates: Sequence[Trailing] = SPENDING) -> DataFrame:
     """Each transaction with its customer's 24-hour sum and mean and 1-hour count, itself included."""
     raw = TRANSACTIONS.read(spark, data_dir)
@@ -59,9 +65,8 @@ def transaction_features_build(spark: SparkSession, data_dir: str, output: str |
     """Write the transaction feature table: every transaction once, with its recency and velocity added."""
     output = output_folder(spark, "transactions", output)
     raw = TRANSACTIONS.read(spark, data_dir)
-    transactions = TRANSACTIONS.without_copies(raw)
-    counted = with_trailing(transactions, ["customer_id"], "event_timestamp", VELOCITY, include_now=False, outline=raw)
-    return write_dataset(with_recency(counted, raw), output, "transaction_features")
+    features = with_sequence_features(TRANSACTIONS.without_copies(raw), raw)
+    return write_dataset(features, output, TRANSACTION_FEATURES.name)
 
 
 JOBS = (trailing_aggregates, transaction_recency, transaction_velocity, transaction_features_build)

@@ -10,8 +10,10 @@ from riskloom.plans.catalog import BUSINESS_DATE
 from riskloom.plans.claim_features import claims_aggregations_build
 from riskloom.plans.claim_handling import FRAUD_SIGNALS, claim_triage, claims_fraud_indicators
 from riskloom.plans.claim_upkeep import ClaimTotals, claims_aggregations_refresh, claims_feature_backfill
+from riskloom.plans.policies import policy_premium_adjustments
+from riskloom.plans.providers import provider_features_build
 from riskloom.plans.underwriting import underwriting_decision
-from riskloom.sources.tables import CLAIM_AGGREGATES, CLAIMS, CREDIT, LABS, PROFILES, PROVIDERS, QUOTES, RISK
+from riskloom.sources.tables import CLAIM_AGGREGATES, CLAIMS, CREDIT, LABS, POLICIES, PROFILES, PROVIDERS, QUOTES, RISK
 from tests.support import Stop, add_file, assert_same, at, records, sql_result, stopped_at, values
 
 FILED = at("2025-05-01")
@@ -67,6 +69,17 @@ def test_refresh_moves_a_corrected_claim_and_survives_stops(spark, tmp_path):
     assert values(ClaimTotals(spark, output).totals()) == [("C1", 1, 0), ("C2", 1, 10)]
 
 
+def test_refresh_counts_rows_that_are_delivered_with_an_old_or_no_creation_time(spark, tmp_path):
+    output, folder = str(tmp_path / "totals"), tmp_path / "odd name"
+    first = add_file(folder, CLAIMS, [claim("A"), claim("B", created_at=at("2025-07-20"))])
+    claims_aggregations_refresh(spark, first, output, cutoffs=())
+    for total, late in ((3, claim("C", created_at=FILED)), (4, claim("D"))):
+        changes = claims_aggregations_refresh(spark, add_file(folder, CLAIMS, [late]), output)
+        assert values(ClaimTotals(spark, output).totals()) == [("C1", total, 0)]
+        assert values(ClaimTotals(spark, output).arrived.read(), "claim_id") == [(late["claim_id"],)]
+    assert values(changes, "run_no", "total_claims") == [(1, 2), (2, 3), (3, 4)]
+
+
 def test_backfilling_one_date_leaves_the_others(spark, tmp_path):
     output = str(tmp_path / "features")
     claims_feature_backfill(spark, add_file(tmp_path, CLAIMS, [claim("A")]), output)
@@ -112,7 +125,7 @@ def test_triage_of_open_claims(spark, tmp_path):
         claim("settled", claim_status="Closed", created_at=FILED),
     ]
     triaged = claim_triage(spark, add_file(tmp_path, CLAIMS, claims))
-    assert values(triaged, "claim_id", "triage_score", "priority", "queue") == [
+    assert values(triaged, "claim_id", "priority", "priority_level", "queue") == [
         ("blank", 0, "low", "standard"),
         ("fatal", 50, "urgent", "senior_adjuster"),
         ("fatal and waiting", 60, "urgent", "reassign"),
@@ -131,6 +144,8 @@ def test_underwriting_decisions(spark, tmp_path):
         ]
         add_file(tmp_path, table, [{name: row[name] for name in row if name in table.columns} for row in rows])
     asked = [("safe", 1e5), ("safe", 9e5), ("safe", float("nan")), ("risky", 1e5), ("dui", 1e5), ("stranger", 1e5)]
+    add_file(tmp_path, CREDIT, [{"customer_id": "credit only", "credit_score": 740}])
+    asked.append(("credit only", 1e5))
     quotes = [dict(request_id=n, customer_id=who, requested_coverage=cover) for n, (who, cover) in enumerate(asked)]
 
     decided = underwriting_decision(spark, add_file(tmp_path, QUOTES, quotes))
@@ -140,6 +155,33 @@ def test_underwriting_decisions(spark, tmp_path):
         (2, 14.0, "refer", ["unusual_coverage"]),
         (3, 72.0, "decline", []),
         (4, 58.0, "refer", ["dui"]),
-        (5, None, "refer", ["no_risk_data"]),
+        (5, None, "refer", ["no_risk_data", "no_profile_data"]),
+        (6, 20.0, "refer", ["no_profile_data"]),
     ]
     assert values(decided.where("offered_annual_premium IS NULL"), "request_id") == [(3,)]
+
+
+def test_provider_features_use_and_reveal_nothing_from_after_their_time(spark, tmp_path):
+    as_of, later = at("2025-06-01"), at("2025-06-02")
+    versions = [("P1", "In", FILED), ("P1", "Out", later), ("P2", "In", later)]
+    add_file(tmp_path, PROVIDERS, [dict(provider_id=p, network_status=s, event_timestamp=t) for p, s, t in versions])
+    claims = [claim("A", provider_id="P1"), claim("B", provider_id="P1", event_timestamp=later)]
+    built = provider_features_build(spark, add_file(tmp_path, CLAIMS, claims), as_of=as_of)
+    shown = ("provider_id", "network_status", "claims_volume_monthly", "event_timestamp")
+    assert values(built, *shown) == [("P1", "In", 1, as_of)]
+
+
+def test_renewals_ignore_the_future_denied_claims_and_junk_scores(spark, tmp_path):
+    later, terms = FILED + 2 * DAY, {"coverage_amount": 1000, "premium_rate": 0.1, "event_timestamp": FILED}
+    policies = [{"policy_id": f"P{n}", "customer_id": f"C{n}", **terms} for n in (1, 2)]
+    future = [{**policies[0], "policy_id": key, "premium_rate": 0.2, "event_timestamp": later} for key in ("P1", "P3")]
+    add_file(tmp_path, POLICIES, [*policies, *future])
+    scores = [("C1", 650, FILED), ("C1", 820, later), ("C2", 999, FILED)]
+    add_file(tmp_path, CREDIT, [dict(customer_id=c, credit_score=s, event_timestamp=t) for c, s, t in scores])
+    denied = [claim(status, policy_id="P1", claim_status=status) for status in ("Denied", "DENIED", " denied ")]
+    denied_later = [claim("K", policy_id="P2"), claim("K", policy_id="P2", claim_status="Denied", event_timestamp=later)]
+    renewals = policy_premium_adjustments(spark, add_file(tmp_path, CLAIMS, denied + denied_later), FILED + DAY)
+    assert values(renewals, "policy_id", "credit_factor", "claims_factor", "renewal_premium") == [
+        ("P1", Decimal("1.15"), Decimal("0.95"), Decimal("109.25")),
+        ("P2", 1, Decimal("1.05"), 105),
+    ]
