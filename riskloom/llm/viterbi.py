@@ -27,7 +27,7 @@ class StreamingViterbi:
 
     def __init__(self, matcher: ahocorasick.Automaton, longest_piece: int):
         self._matcher, self._longest_piece = matcher, longest_piece
-        self.window, self._scores, self._steps = "", [0.0], [None]
+        self.window, self._scores, self._steps, self._traced = "", [0.0], [None], 0
 
     @property
     def pending(self) -> int:
@@ -51,12 +51,14 @@ class StreamingViterbi:
         self.window = text[unfinished[0] :]
         self._scores = [score - scores[-1] for score in scores[unfinished[0] :]]
 
+        # In periodic text paths can stay apart for long. Following them beyond this chunk only when the
+        # pending part has doubled keeps the work linear even then.
+        limit = 0 if self.pending >= 2 * self._traced else shift
         survivors = {start + shift for start in unfinished}
-        while len(survivors) > 1:
-            furthest = max(survivors)
+        while len(survivors) > 1 and (furthest := max(survivors)) > limit:
             survivors.remove(furthest)
             survivors.add(furthest - steps[furthest][0])
-        return self._commit(survivors.pop())
+        return self._commit(survivors.pop()) if len(survivors) == 1 else []
 
     def finish(self) -> list[int]:
         """End the stream, return the remaining ids, and be ready for another stream."""
@@ -70,4 +72,5 @@ class StreamingViterbi:
             ids.append(piece_id)
             place -= length
         del steps[:boundary]
+        self._traced = self.pending - self._longest_piece
         return ids[::-1]

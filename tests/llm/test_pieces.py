@@ -85,7 +85,7 @@ def test_round_trip(model, library, texts):
 
 
 def test_odd_rows(spark, model):
-    rows = [*enumerate([None, "", *ODD_TEXTS, prose(20_000, 1), "x" * 300_000]), (None, "a"), (None, "a")]
+    rows = [*enumerate([None, "", *ODD_TEXTS, prose(20_000, 1), "x" * 1_000_000]), (None, "a"), (None, "a")]
     both_ways = with_decoded_text(with_piece_ids(cluttered(documents(spark, rows), "IDS", "decoded"), model), model)
     assert_clutter_kept(both_ways)
     assert values(both_ways, "doc_id", "decoded") == rows[-2:] + rows[:-2]
