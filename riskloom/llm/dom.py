@@ -10,12 +10,13 @@ import xxhash
 # What an element's markup says about it: nothing, that it is a bare list, table or quote, that it is
 # the article, or that it surrounds the article.
 PLAIN, PROSE, ARTICLE, CHROME = "plain", "prose", "article", "chrome"
+TITLE_PROMINENCE = 6
 
 _PROSE_TAGS = frozenset("ul ol dl table td blockquote figure details section".split())
 _CHROME_TAGS = frozenset("nav header footer aside form menu dialog".split())
 _CONTAINERS = _PROSE_TAGS | _CHROME_TAGS | frozenset("div article main center fieldset address".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_PARAGRAPHS = _HEADINGS | frozenset("p li dt dd tr th thead tbody tfoot caption figcaption pre summary hgroup".split())
+_HEADINGS = {f"h{level}": TITLE_PROMINENCE + 1 - level for level in range(1, 7)}
+_PARAGRAPHS = {*_HEADINGS, *"p li dt dd tr th thead tbody tfoot caption figcaption pre summary hgroup".split()}
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Start tags that end these open elements, besides any open paragraph or heading.
 _IMPLIED_ENDS = {
@@ -43,22 +44,26 @@ _TOKEN = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Names such as "has-sidebar" describe a state or a topic, not what the element is.
+_MODIFIER = re.compile(r"\b(?:has|with|without|no|is|tag|category)-\S+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{20,};?")
 
 
 @dataclass(slots=True)
 class Element:
-    """A layout element. Its unnamed paragraphs, headings and list items are its text, not elements of their own."""
+    """A layout element. Its unnamed paragraphs, headings and list items are its text, not elements of their own.
+
+    ``prominence`` is that of its greatest heading: 6 for ``h1`` down to 0 for none.
+    """
 
     parent: int
-    tag: str
     signature: str
     role: str
     in_article: bool = False
     ordinal: int = 0
     has_text: bool = False
-    has_headline: bool = False
+    prominence: int = 0
     style: list[str] = field(default_factory=list)
 
 
@@ -69,7 +74,7 @@ class Page:
     """
 
     def __init__(self, html: str):
-        self.elements, self.blocks = [Element(-1, "body", "body", PLAIN)], []
+        self.elements, self.blocks = [Element(-1, "body", PLAIN)], []
         self._siblings: dict[tuple[int, str], list[int]] = {}
         self._open, self._open_tags, self._seen = [("", 0)], Counter(), set()
         self._pieces, self._linked, self._in_link = [], 0, False
@@ -146,7 +151,7 @@ class Page:
         if not siblings or tag in _CONTAINERS:
             role = CHROME if hidden else _role(tag, names, parent.in_article)
             in_article = parent.in_article or role == ARTICLE
-            self.elements.append(Element(number, tag, signature, role, in_article, len(siblings)))
+            self.elements.append(Element(number, signature, role, in_article, len(siblings)))
             siblings.append(len(self.elements) - 1)
         return siblings[-1]
 
@@ -155,8 +160,8 @@ class Page:
             tag, number = self._open[-1]
             self.blocks.append((number, text, min(self._linked, len(text)), (number, text) not in self._seen))
             self._seen.add((number, text))
-            self.elements[number].has_text = True
-            self.elements[number].has_headline |= tag == "h1"
+            element = self.elements[number]
+            element.has_text, element.prominence = True, max(element.prominence, _HEADINGS.get(tag, 0))
         self._pieces, self._linked, self._muted_depth = [], 0, 0
 
 
@@ -169,7 +174,7 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
 
 
 def _role(tag: str, names: str, in_article: bool) -> str:
-    words = {tag, *re.findall("[a-z]+", names)}
+    words = {tag, *re.findall("[a-z]+", _MODIFIER.sub("", names))}
     if in_article or words & {"article", "entry", "post", "story"}:
         words.discard("header")
     if words & _CHROME_WORDS or words & _CHROME_TAGS:

@@ -7,8 +7,10 @@ aggregation, so no task ever holds a host's pages or its whole tree. Pages with
 alike, and each layout is judged once.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 import pyarrow as pa
 import xxhash
@@ -16,13 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import as_binary
-from riskloom.llm.dom import ARTICLE, CHROME, PROSE, Page
+from riskloom.llm.dom import ARTICLE, CHROME, PLAIN, PROSE, TITLE_PROMINENCE, Page
 from riskloom.llm.frames import attach, with_computed
 from riskloom.llm.urls import url_host
 from riskloom.session import cut_lineage
 
 _PARSED = """layout long,
-    nodes array<struct<node: long, parent: int, tag: string, role: string, has_text: boolean, has_headline: boolean>>,
+    nodes array<struct<node: long, parent: int, signature: string, role: string, has_text: boolean, prominence: int>>,
     styles array<long>,
     blocks array<struct<element: int, text: string, linked: int, is_new: boolean>>"""
 
@@ -32,7 +34,7 @@ def _parse(pages: pa.Array, hosts: pa.Array) -> dict:
     for html, host in zip(as_binary(pages).to_pylist(), as_binary(hosts).to_pylist()):
         page = Page(html.decode("utf-8-sig", errors="replace"))
         ids = page.node_ids(host or html)
-        nodes = [(node, e.parent, e.tag, e.role, e.has_text, e.has_headline) for node, e in zip(ids, page.elements)]
+        nodes = [(node, e.parent, e.signature, e.role, e.has_text, e.prominence) for node, e in zip(ids, page.elements)]
         parsed["layout"].append(xxhash.xxh3_64_intdigest(repr(nodes)) >> 1)
         parsed["nodes"].append(nodes)
         parsed["styles"].append([xxhash.xxh3_64_intdigest(">".join(e.style)) >> 1 for e in page.elements])
@@ -146,10 +148,12 @@ class Pruning:
 
     def _important(self, nodes: list[dict]) -> list[bool]:
         peaks, own = self._peaks(nodes)
-        masses, headlines = _branch_totals(nodes, [value >= self.threshold for value in own])
+        varied = [value >= self.threshold for value in own]
+        masses, headlines = _branch_totals(nodes, varied)
+        has_title = any(node["prominence"] == TITLE_PROMINENCE for node in compress(nodes, varied))
         alive, kept, in_prose = [True], [own[0] >= self.threshold], [False]
         for number, node in enumerate(nodes[1:], 1):
-            wraps_article = headlines[number] and 2 * masses[number] > masses[0]
+            wraps_article = has_title and headlines[number] and 2 * masses[number] > masses[0]
             weight = self.chrome_weight if node["role"] == CHROME and not wraps_article else 1
             # A bare list or table among important paragraphs belongs to them, even if its labels recur.
             belongs = node["role"] == PROSE and in_prose[node["parent"]]
@@ -160,9 +164,11 @@ class Pruning:
 
 
 def _branch_totals(nodes: list[dict], counted: list[bool]) -> tuple[list[float], list[bool]]:
-    """The counted text in each branch, weighed by its importance, and whether it includes a headline."""
+    """The counted text in each branch, weighed by its importance, and whether it has the greatest heading."""
     masses = [node["content"] * node["chars"] * counts for node, counts in zip(nodes, counted)]
-    headlines = [node["has_headline"] and counts for node, counts in zip(nodes, counted)]
+    prominences = [node["prominence"] * counts for node, counts in zip(nodes, counted)]
+    greatest = max(prominences)
+    headlines = [0 < prominence == greatest for prominence in prominences]
     for number in range(len(nodes) - 1, 0, -1):
         masses[nodes[number]["parent"]] += masses[number]
         headlines[nodes[number]["parent"]] |= headlines[number]
@@ -172,20 +178,29 @@ def _branch_totals(nodes: list[dict], counted: list[bool]) -> tuple[list[float],
 def _in_article(nodes: list[dict], kept: list[bool]) -> list[bool]:
     """Marks the deepest branch that is the article, by its markup or its headline, and by its share of the text."""
     masses, headlines = _branch_totals(nodes, kept)
+    kinds = [(node["parent"], node["signature"]) for node in nodes]
+    headed = Counter(kind for kind, has_headline in zip(kinds, headlines) if has_headline)
 
     def is_article(number: int) -> bool:
         node, is_most = nodes[number], 2 * masses[number] > masses[0]
         if node["role"] == ARTICLE:
             return headlines[number] or is_most and not headlines[0]
-        return headlines[number] and is_most and node["tag"] != "section"
+        is_chapter = node["signature"] == "section" or headed[kinds[number]] > 1
+        return headlines[number] and is_most and not is_chapter
 
     candidates = [is_article(number) for number in range(len(nodes))]
     has_deeper = [False] * len(nodes)
     for number in range(len(nodes) - 1, 0, -1):
         has_deeper[nodes[number]["parent"]] |= candidates[number] or has_deeper[number]
-    inside = [not has_deeper[0]]
+
+    inside, body_of = [not has_deeper[0]], {}
     for number, node in enumerate(nodes[1:], 1):
-        inside.append(inside[node["parent"]] or candidates[number] and not has_deeper[number])
+        parent = node["parent"]
+        # Unless markup says where the article ends, it does so with its body: other boxes after that are additions.
+        is_addition = node["role"] == PLAIN and body_of.get(parent, kinds[number]) != kinds[number]
+        inside.append(inside[parent] and not is_addition or candidates[number] and not has_deeper[number])
+        if 3 * masses[number] > 2 * masses[0] and nodes[parent]["role"] != ARTICLE and node["signature"][:3] == "div":
+            body_of[parent] = kinds[number]
     return inside
 
 
@@ -196,7 +211,8 @@ def extract_main_text(
 
     Character references are decoded, white space within a block becomes one space, and blocks are joined by an
     empty line. Null or empty HTML gives an empty text. A page without a host is a site of its own; with nothing
-    to compare it with, its links and markup decide. Repeated rows are each returned, with the same text.
+    to compare it with, its links and markup decide. Repeated rows are each returned, with the same text. Pages of
+    any length or depth are taken whole, other columns are ignored, and an empty table stays empty.
     """
     parsed = parse_pages(pages.select(F.struct(*keep).alias("row"), "url", "html")).drop("url")
     parsed = cut_lineage(parsed, "parsed")

@@ -24,6 +24,9 @@ TEMPLATES = {
         <h1>{title}</h1><div class=text>{body}</div></div><div class=sidebar>{other}</div></div></form>""",
     "opaque": """<div class=a><h1>Daily</h1>{menu}</div><div class=b><div class=c><h1>{title}</h1>
         <div class=d>Support our work with a gift.</div>{body}</div><div class=e><p>{other}</div></div>""",
+    "unnamed-comments": """<div class=x><h2>{title}</h2><div class="y no-ads">{body}</div>
+        <div class=z><h3>Replies</h3><p>{other}</div></div><div class=w>{other}</div>""",
+    "long-comments": """<article><p>{title}</p>{body}</article><div id=comments><h2>Replies</h2><p>{comments}</div>""",
     "bare": """<div>The paper of record</div><div><a href=x>{other}</a></div><div><h2>{title}</h2>{body}</div>
         <div>All content is ours.</div>Served with love""",
     "table": """<table><tr><td colspan=2>Daily<tr><td>{menu}<td><h1>{title}</h1>{body}<tr><td>Imprint</table>""",
@@ -81,9 +84,9 @@ def test_articles_of_differently_built_sites(spark):
 
 
 def test_entropy_alone_removes_a_template_that_a_single_page_cannot_reveal(spark):
-    ((number, _, markup, article),) = site("bare", 1, 50)
-    unknown = f"The paper of record\n\n{article}\n\nAll content is ours.\n\nServed with love"
-    rows = [*site("bare", 3), (number, "http://elsewhere.test/", markup, unknown)]
+    ((number, _, markup, article),) = site("opaque", 1, 50)
+    with_notice = article.replace("\n\n", "\n\nSupport our work with a gift.\n\n", 1)
+    rows = [*site("opaque", 3), (number, "http://elsewhere.test/", markup, with_notice)]
     assert_extracted(spark, rows, pruning=Pruning(chrome_weight=1))
 
 
@@ -104,6 +107,12 @@ def test_lists_and_tables_within_the_article_stay(spark):
     assert_extracted(spark, rows)
 
 
+def test_a_long_chapter_is_not_taken_for_the_whole_article(spark):
+    chapters = [("One", prose(20, 1)), ("Two", prose(1, 2))]
+    markup = "".join(f"<div class=part><h2>{title}</h2><p>{text}</div>" for title, text in chapters)
+    assert_extracted(spark, [(0, None, markup, "\n\n".join(block for chapter in chapters for block in chapter))])
+
+
 def test_copies_do_not_erase_their_article(spark):
     varied, (alike,) = site("opaque", 10), site("semantic", 1)
     copies = [*((n, *varied[0][1:]) for n in range(10, 60)), *((n, *alike[1:]) for n in range(60, 90))]
