@@ -178,12 +178,12 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _excerpts(labelled: DataFrame, per_language: int, chars: int) -> pa.Table:
     """The excerpts of each language's texts with the least hashes. A threshold thins them out before the shuffle."""
-    rows = _by_language(dict(labelled.groupBy("lang").count().collect()))
+    texts = _by_language(dict(labelled.groupBy("lang").agg(F.approx_count_distinct("text")).collect()))
     draw = F.col("draw")
     start = 1 + F.pmod(draw, F.greatest(F.length("text") - chars + 1, F.lit(1))).cast("int")
     candidates = (
         labelled.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 11))
-        .where(draw < 2.0**53 * 4 * per_language / rows)
+        .where(draw < 2.0**53 * 4 * per_language / texts)
         .select("lang", "draw", F.substring("text", start, chars).alias("excerpt"))
         .distinct()
     )
@@ -218,7 +218,8 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``score`` is the expected share of the words that are in ``lang_pred``, the language with the greatest
     share; a tie goes to the first in alphabetical order. ``spans`` lists the runs of words with one most
     probable language, as half-open ranges of code points. A null text or one without a letter is ``und``,
-    with the score 0 and no spans.
+    with the score 0 and no spans. Texts of any length are one chain, repeated rows get equal results, and an
+    empty table stays empty. Columns with the names of the new ones are replaced.
     """
     return with_computed(docs, ["text"], model.predict, _OUTPUTS, 4 * SLICE_SIZE // max(len(model.languages), 4))
 

@@ -86,6 +86,12 @@ def test_without_examples_everything_is_undetermined(spark):
     assert values(with_language(documents(spark, []), untaught)) == []
 
 
+def test_a_language_of_nothing_but_copies_is_learned(spark):
+    rows = [(prose(8, 0, "aa"), "aa"), *[(prose(8, 0, "bb"), "bb")] * 5000]
+    model = fit_language_model(frame(spark, "text string, lang string", rows), sample_rows=10)
+    assert values(with_language(documents(spark, [prose(2, 1, "bb")]), model), "lang_pred") == [("bb",)]
+
+
 def test_the_model_does_not_depend_on_row_order(spark):
     one, other = (
         fit_language_model(frame(spark, "text string, lang string", rows).coalesce(parts), sample_rows=30)
