@@ -114,7 +114,8 @@ def with_benchmark_matches(
     shard answers all its suffixes. A document longer than that is a shard of its own.
 
     Null and empty texts have no words and match nothing, on either side. Repeated items count once, and a
-    null ``item_id`` is reported as null. Each document row is judged alone, so it needs no id.
+    null ``item_id`` is reported as null. Each document row is judged alone, so it needs no id, and repeated rows
+    get equal results. Either table may be empty. Columns with the names of the new ones are replaced.
     """
     searched = docs.withColumn("matches", F.array().cast(_MATCHES))
     for number, block in enumerate(_test_blocks(benchmark, window, block_bytes)):

@@ -102,5 +102,9 @@ def from_hex(fingerprint: Column) -> Column:
 
 
 def with_sketch(docs: DataFrame, method: BottomK = BottomK(), text: str = "text", sketch: str = "sketch") -> DataFrame:
-    """Add the sketch of a text column. Each row is sketched alone, so equal texts get equal sketches."""
+    """Add the sketch of a text column, replacing any column of that name.
+
+    Each row is sketched alone and whole, so repeated rows and equal texts get equal sketches, whatever their length.
+    A null or blank text gets the empty sketch, and an empty table stays empty.
+    """
     return docs.withColumn(sketch, method.sketch(F.col(text)))

@@ -130,7 +130,7 @@ def scan_licenses(
     readings, all of them if they tie. ``score`` is 1 with a mention, or else the greatest containment, or 0.
 
     A null text is empty and has no findings. Ids are only carried along, so repeated rows and rows without an id
-    are each returned. Other columns are ignored.
+    are each returned. Texts of any length are scanned whole, other columns are ignored, and an empty table stays empty.
     """
     outlines = _outlines(docs, phrases, sorted({word for _, text in templates for word in _words_of(text)}))
     blocks = outlines.select("row", F.posexplode("blocks").alias("block", "tokens"))

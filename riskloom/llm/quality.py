@@ -132,8 +132,9 @@ def _fit_scorer(slots: np.ndarray, good: np.ndarray) -> tuple[np.ndarray, float]
 def with_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add the scorer's ``quality_score``, the labellers' ``weak_label`` and the signals they had ``objections`` to.
 
-    Both numbers are probabilities of being good. Each row is judged by its whole ``text`` alone, so equal texts
-    get equal results. A null or blank text scores 0 and draws no objection.
+    Both numbers are probabilities of being good. Each row is judged by its whole ``text`` alone, however long,
+    so repeated rows get equal results. A null or blank text scores 0 and draws no objection. An empty table stays
+    empty, and columns with the names of the new ones are replaced.
     """
     outputs = "quality_score double, weak_label double, objections array<string>"
     return with_computed(docs, ["text"], model.judge, outputs)

@@ -153,8 +153,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 
     Fingerprints link at ``max_distance`` or fewer differing bits, and a component is named after the
     least id in it. Null and blank texts form one group. A repeated row is returned as often as it is
-    given. A row without an id links like any other, but names no component. ``search`` goes to
-    ``fingerprint_links``.
+    given. A row without an id links like any other, but names no component. Texts of any length count whole,
+    and an empty table stays empty. ``search`` goes to ``fingerprint_links``.
     """
     members = with_simhash(docs.select("doc_id", "text"), shingle_words).select("doc_id", "fingerprint")
     members = cut_lineage(members, "fingerprints")

@@ -135,7 +135,8 @@ def judge_urls(
     The longest rule that fits gives the verdict, and of equally long ones a block. Without one, ``rule`` is null
     and the URL is blocked if even the bound of its host's rate exceeds ``max_bad_rate``. A null URL and one without
     ``://`` have an empty host and path and, like any unknown host, are judged by the priors; so is everything
-    when there are no outcomes, which allows it. Repeated rows are each returned.
+    when there are no outcomes, which allows it. URLs of any length are taken whole, repeated rows are each returned,
+    an empty table stays empty, and columns with the names of the new ones are replaced.
     """
     ranked = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != BLOCK))
     host, path = F.col("host"), F.col("path")
