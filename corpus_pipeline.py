@@ -1,7 +1,8 @@
 """From raw documents to token ids for training, in five stages.
 
 Each stage takes the session, the documents that its predecessor kept and the data folder. Its result is
-written as Parquet and read again, so a lost executor costs no more than the stage that was running.
+written as Parquet and read again, so a lost executor costs no more than the stage that was running. All
+stages take texts of any length whole, carry extra columns along, and turn an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,14 +14,14 @@ from riskloom.llm.pieces import PieceModel, with_piece_ids
 from riskloom.llm.queries import is_held_out, read_table
 from riskloom.llm.simhash import drop_near_duplicates
 from riskloom.llm.span_dedup import remove_repeated_spans
-from riskloom.session import output_folder, write_dataset
+from riskloom.session import output_folder
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those in which none of them prevails.
 
     Null texts and texts without a letter go. A missing ``lang`` is no reason to go, but if no document
-    outside the held-out third has one, nothing is learned and nothing stays.
+    outside the held-out third has one, nothing is learned and nothing stays. Repeated rows stay or go together.
     """
     return keep_identified(docs, fit_language_model(docs.where(~is_held_out())))
 
@@ -34,7 +35,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Keep only the first occurrence of each repeated passage.
 
     A document that loses text gets its new ``n_chars``, and one that loses all of it goes. All others,
-    null and empty texts included, stay as they are.
+    null and empty texts and repeated rows included, stay as they are.
     """
     cut = remove_repeated_spans(docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row")))
     untouched = F.col("n_removed") == 0
@@ -46,7 +47,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that share ten consecutive words, or a whole shorter item, with the benchmark.
 
-    Null and empty texts quote nothing and stay.
+    Null and empty texts quote nothing and stay. Repeated rows stay or go together.
     """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), window=10)
 
@@ -67,9 +68,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply all stages to the folder's ``documents``; each one's result lies in ``output`` under its name."""
+    """Apply all stages to the folder's ``documents``; each one's result lies in the new folder ``output``."""
     folder = output_folder(spark, "corpus_pipeline", output)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = write_dataset(stage(spark, docs, sf_dir), folder, name)
+        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}.parquet")
+        docs = read_table(spark, folder, name)
     return docs
