@@ -176,7 +176,10 @@ def _branch_totals(nodes: list[dict], counted: list[bool]) -> tuple[list[float],
 
 
 def _in_article(nodes: list[dict], kept: list[bool]) -> list[bool]:
-    """Marks the deepest branch that is the article, by its markup or its headline, and by its share of the text."""
+    """Marks the deepest branch that has most of the important text and is the article by one more sign.
+
+    That is its markup or the headline or, on a page without headings, a presentation that varies between pages.
+    """
     masses, headlines = _branch_totals(nodes, kept)
     kinds = [(node["parent"], node["signature"]) for node in nodes]
     headed = Counter(kind for kind, has_headline in zip(kinds, headlines) if has_headline)
@@ -186,7 +189,8 @@ def _in_article(nodes: list[dict], kept: list[bool]) -> list[bool]:
         if node["role"] == ARTICLE:
             return headlines[number] or is_most and not headlines[0]
         is_chapter = node["signature"] == "section" or headed[kinds[number]] > 1
-        return headlines[number] and is_most and not is_chapter
+        is_arranged_freely = node["styles"] > 1 and 3 * masses[number] > 2 * masses[0]
+        return (headlines[number] and is_most if headlines[0] else is_arranged_freely) and not is_chapter
 
     candidates = [is_article(number) for number in range(len(nodes))]
     has_deeper = [False] * len(nodes)

@@ -29,6 +29,7 @@ TEMPLATES = {
     "long-comments": """<article><p>{title}</p>{body}</article><div id=comments><h2>Replies</h2><p>{comments}</div>""",
     "bare": """<div>The paper of record</div><div><a href=x>{other}</a></div><div><h2>{title}</h2>{body}</div>
         <div>All content is ours.</div>Served with love""",
+    "rotating": """<div>{other}</div><div><p>{title}</p>{body}</div><div>© Daily · {other}</div>""",
     "table": """<table><tr><td colspan=2>Daily<tr><td>{menu}<td><h1>{title}</h1>{body}<tr><td>Imprint</table>""",
 }
 
@@ -140,5 +141,5 @@ def test_query_returns_every_article(spark, small):
         blocks = re.split("<p>|<h1>", markup.split("<article>")[1].split("</article>")[0])
         return "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", " ", b)).split()) for b in blocks)))
 
-    expected = [(n, url, article(page), len(article(page))) for n, url, page in values(read_table(spark, small, "pages"))]
-    assert values(page_texts(spark, small)) == expected
+    pages = values(read_table(spark, small, "pages"))
+    assert values(page_texts(spark, small)) == [(n, url, article(page), len(article(page))) for n, url, page in pages]
