@@ -4,11 +4,12 @@ import math
 import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, pairwise
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 
@@ -36,6 +37,15 @@ class _Alphabet(dict):
         return "".join(chr(_FIRST_BYTE + byte) for byte in chr(point).encode()) if self.has_bytes else _UNKNOWN
 
 
+def _pairs_in_no_piece(spellings: Iterable[str]) -> np.ndarray:
+    """For every two bytes, as one 16-bit number, whether no piece and no character has them side by side."""
+    apart = np.ones((256, 256), bool)
+    apart[:, 0x80:0xC0] = False
+    for first, second in {pair for spelling in spellings for pair in pairwise(spelling.encode())}:
+        apart[first, second] = False
+    return apart.ravel()
+
+
 @dataclass(frozen=True)
 class PieceModel:
     """A vocabulary with a log-probability for each piece.
@@ -50,7 +60,7 @@ class PieceModel:
     longest_piece: int
     unknown_id: int
     prefix: str
-    pieces_span_words: bool
+    splits_pair: np.ndarray
 
     @classmethod
     def load(cls, path: str | None = None) -> "PieceModel":
@@ -87,7 +97,7 @@ class PieceModel:
             longest_piece=max(len(spelling) for spelling, _, _ in pieces),
             unknown_id=model.unk_id(),
             prefix=" " if model.normalize("a").startswith("▁") else "",
-            pieces_span_words=any(" " in spelling.lstrip(" ") for spelling, _, _ in pieces),
+            splits_pair=_pairs_in_no_piece(spelling for spelling, _, _ in pieces),
         )
 
     def stream(self, chunks: Iterable[str]) -> Iterator[list[int]]:
@@ -100,14 +110,13 @@ class PieceModel:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text.
 
-        Unless a piece spans words, all paths meet wherever spaces begin. What lies between two such places has
-        the same ids everywhere, so only the batch's distinct words go through the stream.
+        All paths meet between two characters that no piece has side by side, as at most ends of words. What lies
+        between two such places has the same ids everywhere, so only the batch's distinct words go through the stream.
         """
         prefix = self.prefix.encode()
         data, bounds = flat_bytes(pa.array([text and prefix + text for text in as_binary(texts).to_pylist()]))
         is_cut = np.zeros(len(data) + 1, bool)
-        if not self.pieces_span_words:
-            is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] != ord(" "))
+        is_cut[1:-1] = self.splits_pair[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
@@ -130,13 +139,21 @@ class PieceModel:
         return pa.array(texts, pa.string(), mask=encoded.is_null().to_numpy(zero_copy_only=False))
 
 
-def with_piece_ids(docs: DataFrame, model: PieceModel) -> DataFrame:
+def with_piece_ids(docs: DataFrame, model: PieceModel, verify: bool = False) -> DataFrame:
     """Add ``ids``, the most probable pieces of the whole ``text``: null for a null text, none for an empty one.
 
-    Each row is encoded alone and nothing is shuffled. Of equally probable segmentations, the one whose later
-    pieces are longer wins.
+    With ``verify``, the ids are decoded again at once, and ``round_trip`` tells whether that gave the text.
+    Of equally probable segmentations, the one whose later pieces are longer wins. Each row is encoded alone and
+    nothing is shuffled, so repeated rows get equal ids and an empty table stays empty. Columns with the names of
+    the new ones are replaced.
     """
-    return with_computed(docs, ["text"], lambda texts: {"ids": model.encode(texts)}, "ids array<int>", _SLICE_BYTES)
+
+    def encode(texts: pa.Array) -> dict:
+        ids = model.encode(texts)
+        return {"ids": ids, "round_trip": verify and pc.equal(model.decode(ids), texts).fill_null(True)}
+
+    outputs = "ids array<int>, round_trip boolean" if verify else "ids array<int>"
+    return with_computed(docs, ["text"], encode, outputs, _SLICE_BYTES)
 
 
 def with_decoded_text(rows: DataFrame, model: PieceModel) -> DataFrame:

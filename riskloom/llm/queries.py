@@ -7,7 +7,7 @@ from riskloom.llm.decontamination import with_benchmark_matches
 from riskloom.llm.html_extraction import extract_main_text
 from riskloom.llm.language_id import fit_language_model, with_language
 from riskloom.llm.licenses import scan_licenses
-from riskloom.llm.pieces import PieceModel, with_decoded_text, with_piece_ids
+from riskloom.llm.pieces import PieceModel, with_piece_ids
 from riskloom.llm.quality import fit_quality_model, with_quality
 from riskloom.llm.simhash import as_hex, near_duplicate_groups
 from riskloom.llm.span_dedup import remove_repeated_spans
@@ -70,14 +70,9 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
     """Encode every document as SentencePiece ids, and confirm that they decode to its text."""
-    model = PieceModel.load(model_file)
-    encoded = with_piece_ids(read_table(spark, data_dir, "documents"), model)
-    return with_decoded_text(encoded, model).select(
-        "doc_id",
-        "ids",
-        F.coalesce(F.array_size("ids"), F.lit(0)).cast("long").alias("n_tokens"),
-        F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"),
-    )
+    encoded = with_piece_ids(read_table(spark, data_dir, "documents"), PieceModel.load(model_file), verify=True)
+    n_tokens = F.coalesce(F.array_size("ids"), F.lit(0)).cast("long")
+    return encoded.select("doc_id", "ids", n_tokens.alias("n_tokens"), "round_trip")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
