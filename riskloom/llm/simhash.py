@@ -173,4 +173,6 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     leaders = _leaders(members, F.col("identity"), max_distance=max_distance, **search)
     key = spare_name(docs, "_identity")
     kept = cut_lineage(leaders.select(F.col("leader").alias(key)).distinct(), "kept")
-    return docs.withColumn(key, identity).join(kept, key, "left_semi").dropDuplicates([key]).drop(key)
+    # With exactly the stored key's type, the join's shuffle also serves to drop the repeats.
+    keyed = docs.withColumn(key, identity.cast(kept.schema[key].dataType))
+    return keyed.join(kept, key).dropDuplicates([key]).drop(key)

@@ -11,7 +11,7 @@ from riskloom.llm.bk_trees import Forest, hamming
 from riskloom.llm.queries import near_duplicates, read_table
 from riskloom.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicate_groups, shard_trees
 from tests.llm.corpora import assert_clutter_kept, cluttered, documents, prose, words
-from tests.support import final_plan, frame, values
+from tests.support import CLUSTER_LIKE, final_plan, frame, settings, values
 
 
 def plain_simhash(text: str | None) -> int:
@@ -91,6 +91,12 @@ def test_groups_with_odd_rows(spark):
     assert len(leaders) < 5
 
 
+def test_texts_are_shuffled_once(spark, tiny):
+    with settings(spark, CLUSTER_LIKE):
+        plan = final_plan(drop_near_duplicates(read_table(spark, tiny, "documents")))
+    assert plan.count("Exchange hashpartitioning") == plan.count("FileScan") == 2
+
+
 def test_empty_table(spark):
     assert values(near_duplicate_groups(documents(spark, []))) == []
 
