@@ -66,6 +66,8 @@ def with_computed(
     fields = list(to_arrow_type(schema))
 
     def record(columns: Mapping) -> pa.StructArray:
+        # Workers are reused, and Arrow would keep the scratch memory of the largest slice that one ever saw.
+        pa.default_memory_pool().release_unused()
         return pa.StructArray.from_arrays([pa.array(columns[f.name], f.type) for f in fields], fields=fields)
 
     def in_slices(*columns: pa.Array) -> pa.Array:

@@ -170,7 +170,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for language in batch["lang"].unique():
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
-            for part in bounded_slices(pc.binary_length(texts).to_numpy(), 2 * SLICE_SIZE):
+            for part in bounded_slices(pc.binary_length(texts).to_numpy(), SLICE_SIZE):
                 words, _ = _letter_words(texts[part])
                 columns = {"word": words.vocabulary.cast(pa.binary()), "occurrences": np.bincount(words.codes)}
                 yield pa.record_batch({"lang": pa.repeat(language, len(words.vocabulary)), **columns})
