@@ -90,10 +90,11 @@ def _add_command(commands, job: Callable) -> None:
     command.add_argument("--save", help="write the whole result to this new Parquet folder instead of showing it")
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="riskloom", description="Insurance feature jobs on Spark.")
+def main(arguments: Sequence[str] | None = None, jobs: Sequence[Callable] = ()) -> None:
+    """Run the command that the arguments name, out of ``jobs`` or else out of all insurance jobs."""
+    parser = argparse.ArgumentParser(prog="riskloom", description="Run a job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for job in (serve, advance_snapshot, list_definitions, *all_jobs().values()):
+    for job in jobs or (serve, advance_snapshot, list_definitions, *all_jobs().values()):
         _add_command(commands, job)
     options = vars(parser.parse_args(arguments))
     job = options.pop("job")
