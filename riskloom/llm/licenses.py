@@ -68,7 +68,7 @@ def containment_join(blocks: DataFrame, templates: Sequence[tuple[str, str]], th
     """Pair each row of ``blocks`` with every template of whose words its distinct ``tokens`` hold that share.
 
     ``tokens`` gives way to ``template`` (its number), ``label``, the ``shared`` words and their share,
-    ``containment``. Only the templates and one count for each of their words reach the driver or are broadcast.
+    ``containment``. Only one count per template word is collected, and only the templates are broadcast.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")

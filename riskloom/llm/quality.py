@@ -1,4 +1,4 @@
-"""A document quality classifier that needs no reviewed labels.
+"""A document quality classifier that needs no hand-made labels.
 
 Overlapping heuristics vote on every document. Expectation-maximization estimates their accuracies from the
 votes of the whole corpus and turns each document's votes into a probability. Those soft labels train a

@@ -109,3 +109,16 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     keep = (F.col("quality_score") >= 0.5) & ~F.array_contains("objections", "insults")
     judged = with_quality(docs, fit_quality_model(docs))
     return judged.select("doc_id", "quality_score", keep.alias("keep"), "weak_label", "objections")
+
+
+JOBS = (
+    page_texts,
+    url_verdicts,
+    document_languages,
+    document_quality,
+    document_licenses,
+    near_duplicates,
+    deduplicated_passages,
+    benchmark_overlap,
+    encoded_documents,
+)

@@ -37,7 +37,7 @@ class UrlRule:
 
 
 def audit_pages(pages: DataFrame, spam_words: Sequence[str] = SPAM_WORDS) -> DataFrame:
-    """Outcomes ``url``, ``bad`` for crawled pages that nobody has reviewed, from their visible text.
+    """Outcomes ``url``, ``bad`` for crawled pages that nobody has labelled, from their visible text.
 
     A page is bad if it has no words, uses a spam word, or keeps repeating a few words. Single labels are noisy;
     reputation needs only their rate. A page whose ``html`` is null has a null outcome.

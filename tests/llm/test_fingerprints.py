@@ -64,8 +64,9 @@ def test_odd_rows(spark):
     assert_clutter_kept(sketched)
     assert "Python" not in final_plan(sketched)
     sketch = F.col("sketch")
-    shown = sketched.select("doc_id", to_hex(sketch), from_hex(to_hex(sketch)) == sketch, BottomK().distinct_shingles(sketch))
+    text = to_hex(sketch)
+    shown = sketched.select("doc_id", text, from_hex(text) == sketch, BottomK().distinct_shingles(sketch))
     _, written, round_trips, counts = zip(*values(shown))
-    assert [len(text) for text in written] == [16, 0, 0, 16, 16, 1024] and written[0] == written[3] == written[4]
+    assert [*map(len, written)] == [16, 0, 0, 16, 16, 1024] and written[0] == written[3] == written[4]
     assert all(round_trips) and counts[-1] == pytest.approx(len(long), rel=0.4)
     assert values(with_sketch(documents(spark, []))) == []

@@ -54,7 +54,7 @@ def test_a_clean_corpus_is_not_split_in_two(spark):
     assert min(values(with_quality(docs, fit_quality_model(docs)), "quality_score")) > (0.8,)
 
 
-def test_query_agrees_with_reviewers(spark, small):
+def test_query_agrees_with_the_given_labels(spark, small):
     judged = document_quality(spark, small).join(read_table(spark, small, "labels"), "doc_id")
     shares = judged.groupBy("quality").agg({"quality_score": "avg"})
     assert values(shares) == [(0, pytest.approx(0, abs=0.08)), (1, pytest.approx(1, abs=0.03))]

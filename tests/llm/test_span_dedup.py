@@ -59,7 +59,8 @@ def test_the_first_occurrence_stays_and_short_repeats_are_left_alone(spark):
         8: (passage, ""),
     }
     cut = remove_repeated_spans(documents(spark, [(n, text) for n, (text, _) in rows.items()]))
-    assert dict(values(cut, "doc_id", "text")) == {n: text if left is None else left for n, (text, left) in rows.items()}
+    expected = {n: text if left is None else left for n, (text, left) in rows.items()}
+    assert dict(values(cut, "doc_id", "text")) == expected
 
 
 def test_odd_rows(spark):

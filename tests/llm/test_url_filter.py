@@ -67,7 +67,7 @@ def test_evidence_is_shrunk_from_host_to_domain_to_suffix(spark):
     assert [judged[host]["verdict"] for host in blocked + allowed] == [BLOCK] * 4 + [ALLOW] * 5
 
     mean = reputation.overall_rate
-    for level, inside, outside in (("suffix", ".org", "good0"), ("domain", "good0", "unlucky"), ("name", "unlucky", "-")):
+    for level, inside, outside in zip(reputation.strengths, [".org", "good0", "unlucky"], ["good0", "unlucky", "-"]):
         bad, pages = np.sum([n for host, n in counts.items() if inside in host and outside not in host], axis=0)
         alpha, beta = reputation.strengths[level] * mean + bad, reputation.strengths[level] * (1 - mean) + pages - bad
         mean = alpha / (alpha + beta)
