@@ -53,8 +53,9 @@ class ClaimTotals:
     def refresh(self, history: DataFrame, until: datetime | None = None) -> None:
         """Take in the rows written before ``until``, or all rows, that earlier runs have not seen.
 
-        ``history`` is read from files. Progress is the cutoff together with the files that were there, so a file
-        that is added or rewritten later is taken in whatever its rows say about when they were written.
+        Progress is the cutoff together with a listing of the files behind ``history``, so a file that is added or
+        rewritten later is taken in whatever its rows say about when they were written. Rows that come from no
+        files are all taken in every time; taking one in twice is harmless.
         """
         progress, until = self.arrived.notes(), until and naive_utc(until)
         files, is_new = self._listing(history), F.lit(True)
@@ -62,25 +63,27 @@ class ClaimTotals:
             self._finish(progress["run_no"])
             since = progress["until"] and datetime.fromisoformat(progress["until"])
             until = since and until and max(since, until)
-            unread = files.subtract(self.spark.read.schema(files.schema).parquet(progress["files"]))
-            delivered = unread.agg(F.min(F.unix_micros("modificationTime"))).first()[0]
-            if delivered is None and until == since:
-                return
-            # Spark skips older files by their listing. Taking a row in twice is harmless.
-            modified = history.metadataColumn("_metadata")["file_modification_time"]
-            is_new = F.lit(False) if delivered is None else modified >= F.timestamp_micros(F.lit(delivered))
-            is_new = is_new if until == since else is_new | created_between(since, None)
-
-        run_no, listing = progress.get("run_no", 0) + 1, f"{self.folder}/listings/{uuid.uuid4().hex}"
-        files.write.parquet(listing)
+            if files is not None and progress["files"]:
+                unread = files.subtract(self.spark.read.schema(files.schema).parquet(progress["files"]))
+                delivered = unread.agg(F.min(F.unix_micros("modificationTime"))).first()[0]
+                if delivered is None and until == since:
+                    return
+                # Spark skips the older files by their listing alone.
+                modified = history.metadataColumn("_metadata")["file_modification_time"]
+                is_new = F.lit(False) if delivered is None else modified >= F.timestamp_micros(F.lit(delivered))
+                is_new = is_new if until == since else is_new | created_between(since, None)
+
+        run_no, listing = progress.get("run_no", 0) + 1, None
+        if files is not None:
+            files.write.parquet(listing := f"{self.folder}/listings/{uuid.uuid4().hex}")
         rows = newest(history.where(is_new & created_between(None, until)).select(*_CLAIM_STATE), ["claim_id"])
         self.arrived.replace(rows, run_no=run_no, until=until and until.isoformat(), files=listing)
         self._finish(run_no)
 
-    def _listing(self, history: DataFrame) -> DataFrame:
-        """The path, size and modification time of each file. Their content is not read."""
+    def _listing(self, history: DataFrame) -> DataFrame | None:
+        """The path, size and modification time of each file, if there are any. Their content is not read."""
         paths = [escape_glob(unquote(path)) for path in history.inputFiles()]
-        return self.spark.read.format("binaryFile").load(paths).drop("content")
+        return self.spark.read.format("binaryFile").load(paths).drop("content") if paths else None
 
     def _finish(self, run_no: int) -> None:
         """Apply the rows that a run committed. The claims that its changes are derived from are updated last."""

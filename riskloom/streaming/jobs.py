@@ -1,5 +1,6 @@
 """What all stream jobs share: a folder, checkpoints, and batches that take effect exactly once."""
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 
@@ -25,7 +26,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = output_folder(spark, "stream", folder)
-        self._scratch = output_folder(spark, "batches")
+        self._scratch = f"{self.folder}/_batches/{uuid.uuid4().hex}"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The stream whose batches ``process`` gets. An aggregation here passes on only the keys that a batch has."""

@@ -13,8 +13,9 @@ from riskloom.plans.claim_upkeep import ClaimTotals, claims_aggregations_refresh
 from riskloom.plans.policies import policy_premium_adjustments
 from riskloom.plans.providers import provider_features_build
 from riskloom.plans.underwriting import underwriting_decision
+from riskloom.schema import ddl
 from riskloom.sources.tables import CLAIM_AGGREGATES, CLAIMS, CREDIT, LABS, POLICIES, PROFILES, PROVIDERS, QUOTES, RISK
-from tests.support import Stop, add_file, assert_same, at, records, sql_result, stopped_at, values
+from tests.support import Stop, add_file, arrow_rows, assert_same, at, records, sql_result, stopped_at, values
 
 FILED = at("2025-05-01")
 
@@ -78,6 +79,8 @@ def test_refresh_counts_rows_that_are_delivered_with_an_old_or_no_creation_time(
         assert values(ClaimTotals(spark, output).totals()) == [("C1", total, 0)]
         assert values(ClaimTotals(spark, output).arrived.read(), "claim_id") == [(late["claim_id"],)]
     assert values(changes, "run_no", "total_claims") == [(1, 2), (2, 3), (3, 4)]
+    ClaimTotals(spark, output).refresh(spark.createDataFrame(arrow_rows(CLAIMS, [claim("E")]), ddl(CLAIMS.columns)))
+    assert values(ClaimTotals(spark, output).totals()) == [("C1", 5, 0)]
 
 
 def test_backfilling_one_date_leaves_the_others(spark, tmp_path):
@@ -179,8 +182,8 @@ def test_renewals_ignore_the_future_denied_claims_and_junk_scores(spark, tmp_pat
     scores = [("C1", 650, FILED), ("C1", 820, later), ("C2", 999, FILED)]
     add_file(tmp_path, CREDIT, [dict(customer_id=c, credit_score=s, event_timestamp=t) for c, s, t in scores])
     denied = [claim(status, policy_id="P1", claim_status=status) for status in ("Denied", "DENIED", " denied ")]
-    denied_later = [claim("K", policy_id="P2"), claim("K", policy_id="P2", claim_status="Denied", event_timestamp=later)]
-    renewals = policy_premium_adjustments(spark, add_file(tmp_path, CLAIMS, denied + denied_later), FILED + DAY)
+    still_open = [claim("K", policy_id="P2"), claim("K", policy_id="P2", claim_status="Denied", event_timestamp=later)]
+    renewals = policy_premium_adjustments(spark, add_file(tmp_path, CLAIMS, denied + still_open), FILED + DAY)
     assert values(renewals, "policy_id", "credit_factor", "claims_factor", "renewal_premium") == [
         ("P1", Decimal("1.15"), Decimal("0.95"), Decimal("109.25")),
         ("P2", 1, Decimal("1.05"), 105),
