@@ -3,12 +3,12 @@
 import itertools
 import math
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
-from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -46,18 +46,36 @@ class Stop(Exception):
     """Stands for the loss of the process that runs a job."""
 
 
-@contextmanager
-def stopped_at(commit: int) -> Iterator[None]:
-    """Fail the n-th commit and all later ones, after their rows are written and before they become visible."""
-    publish, attempts = Folder.publish, itertools.count(1)
+_publish, _commits_left = Folder.publish, {}
+
 
-    def publish_or_stop(*arguments) -> None:
-        if next(attempts) >= commit:
+def _publish_or_stop(folder: Folder, *arguments) -> None:
+    for prefix, countdown in list(_commits_left.items()):
+        if folder.path.startswith(prefix) and next(countdown) <= 1:
             raise Stop("stopped on purpose")
-        publish(*arguments)
+    _publish(folder, *arguments)
+
 
-    with patch.object(Folder, "publish", publish_or_stop):
+@contextmanager
+def stopped_at(commit: int, under: str = "") -> Iterator[None]:
+    """Fail the n-th commit under a folder and all later ones, after their rows are written and before they show."""
+    Folder.publish, _commits_left[under] = _publish_or_stop, itertools.count(commit, -1)
+    try:
         yield
+    finally:
+        del _commits_left[under]
+
+
+def started_together(request, work: Mapping[str, Callable]) -> Iterator[dict]:
+    """For a fixture: a future for each selected case of the named tests, from calling its work with its parameters.
+
+    On small data a job mostly waits on planning, so several run at once.
+    """
+    cases = [case for case in request.session.items if case.originalname in work and case.module is request.module]
+    parameters = {case: case.callspec.params if hasattr(case, "callspec") else {} for case in cases}
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {case: pool.submit(work[case.originalname], **parameters[case]) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
 def frame(spark: SparkSession, schema: str, rows: Sequence[Sequence]) -> DataFrame:

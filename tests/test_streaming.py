@@ -3,7 +3,7 @@
 import json
 import os
 from datetime import timedelta
-from unittest.mock import patch
+from functools import partial
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -41,7 +41,6 @@ from tests.support import (
     frame,
     partitions_read,
     records,
-    settings,
     sql_result,
     stopped_at,
     values,
@@ -70,11 +69,8 @@ def message(number: int, event=NOON, received=None, topic="transactions", **fiel
     return {"message_id": number, "topic": topic, "payload": json.dumps(payload), "received_at": received or event}
 
 
-@pytest.mark.parametrize(
-    ("name", "in_arrival_order"),
-    [*((name, False) for name in STREAMED), ("stream_late_events", True), ("stream_velocity_features", True)],
-)
-def test_cuts_stops_and_replays_change_nothing(spark, tiny, tmp_path, name, in_arrival_order):
+def check_restarts(spark, tiny, tmp_path, name: str, in_arrival_order: bool) -> None:
+    """Three runs on a third of the rows each; the second is stopped before its last commit."""
     streamed, job, output = STREAMED[name], all_jobs()[name], str(tmp_path / "job")
     for table in set(RAW_TABLES) - {streamed}:
         add_file(tmp_path, table, pq.read_table(table.path(tiny)))
@@ -97,29 +93,31 @@ def test_cuts_stops_and_replays_change_nothing(spark, tiny, tmp_path, name, in_a
     assert_same(job(spark, add_file(tmp_path, streamed, third), output), sql_result(str(tmp_path), name))
 
 
-def test_rejects_of_a_replayed_batch_are_stored_once(spark, tiny, tmp_path):
-    rows, output = pq.read_table(MESSAGES.path(tiny)), tmp_path / "job"
-    stream_message_rejects(spark, add_file(tmp_path, MESSAGES, rows[:200]), str(output))
-    for acknowledgement in output.glob("_checkpoints/rejects/commits/*"):
-        acknowledgement.unlink()
-    rejects = stream_message_rejects(spark, add_file(tmp_path, MESSAGES, rows[200:]), str(output))
-    assert_same(rejects, sql_result(tiny, "stream_message_rejects"))
+class WatchedWindows(WindowedAmounts):
+    """Hourly windows that never close, noting for each batch which partitions of the job's tables it scans."""
 
+    def __init__(self, spark):
+        super().__init__(spark, HOUR, HOUR, lateness=100 * DAY)
+        self.scanned = []
+        for table in (self.output, self.counted):
+            table.read = partial(self.noting, table.read)
 
-def test_a_running_job_takes_empty_and_repeated_batches(spark, tiny, tmp_path):
-    rows = pq.read_table(MESSAGES.path(tiny))
-    for part in [*np.array_split(range(rows.num_rows), 2), np.arange(0), np.arange(50)]:
-        folder = add_file(tmp_path, MESSAGES, rows.take(part))
-    job = WindowedAmounts(spark, 24 * HOUR, HOUR)
-    (query,) = job.start(file_stream(spark, MESSAGES, folder, batch_bytes=1))
-    query.processAllAvailable()
-    query.stop()
-    assert job.output.has("batch-3")
-    expected = sql_result(tiny, "stream_sliding_amounts").drop_columns("amount_sum")
-    assert_same(job.result().select(*expected.column_names), expected)
+    def noting(self, read, partitions=None):
+        rows = read(partitions)
+        self.scanned[-1] |= partitions_read(rows)
+        return rows
+
+    def process(self, batch, label):
+        self.scanned.append(set())
+        super().process(batch, label)
 
+    def result(self):
+        return CommittedTable.read(self.output)
+
+
+def check_fifty_days(spark, tmp_path) -> None:
+    """A batch a day, each with a resend of the very first transaction, some with a late or a superseding one."""
 
-def test_a_batch_reads_only_its_own_days_however_long_the_history(spark, tmp_path):
     def day(number: int) -> int:
         return int(f"{NOON + number * DAY:%Y%m%d}")
 
@@ -132,27 +130,63 @@ def test_a_batch_reads_only_its_own_days_however_long_the_history(spark, tmp_pat
         os.utime(f"{MESSAGES.path(folder)}/part-{n:03}.parquet", (n + 1, n + 1))
         expected.append({day(n // 2)} if late else {day(2), day(7)} if superseding else set())
 
-    scanned, read, process = [], CommittedTable.read, WindowedAmounts.process
-
-    def watched_read(*arguments):
-        scanned[-1] |= partitions_read(rows := read(*arguments))
-        return rows
-
-    def watched_process(*arguments) -> None:
-        scanned.append(set())
-        with patch.object(CommittedTable, "read", watched_read):
-            process(*arguments)
-
-    job = WindowedAmounts(spark, HOUR, HOUR, lateness=100 * DAY)
-    with settings(spark, {"spark.sql.shuffle.partitions": "1"}), patch.object(type(job), "process", watched_process):
-        windows = job.catch_up(file_stream(spark, MESSAGES, folder, batch_bytes=1))
-    assert scanned == expected
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    job = WatchedWindows(spark)
+    windows = job.catch_up(file_stream(spark, MESSAGES, folder, batch_bytes=1))
+    assert job.scanned == expected
     counts = [(NOON + n * DAY, 1 + (n in (2, 4, 9, 14, 19, 24))) for n in range(50) if n != 7]
     assert values(windows, "window_start", "transaction_count") == counts
     assert_same(CommittedSource(job.output.path, event_time="window_end", created_time=None).read(spark), windows)
     assert len(records(CommittedSource(job.counted.path, created_time=None).read(spark), "transaction_id")) == 55
 
 
+@pytest.fixture(scope="module")
+def runs(request, spark, tiny, tmp_path_factory):
+    def restarts(name: str, in_arrival_order: bool) -> None:
+        check_restarts(spark, tiny, tmp_path_factory.mktemp(f"{name}-{in_arrival_order}"), name, in_arrival_order)
+
+    work = {
+        "test_a_batch_reads_only_its_own_days": lambda: check_fifty_days(spark, tmp_path_factory.mktemp("days")),
+        "test_cuts_stops_and_replays_change_nothing": restarts,
+    }
+    yield from started_together(request, work)
+
+
+def test_a_batch_reads_only_its_own_days(request, runs):
+    runs[request.node].result()
+
+
+@pytest.mark.parametrize(
+    ("name", "in_arrival_order"),
+    [*((name, False) for name in STREAMED), ("stream_late_events", True), ("stream_velocity_features", True)],
+)
+def test_cuts_stops_and_replays_change_nothing(request, runs, name, in_arrival_order):
+    runs[request.node].result()
+
+
+def test_rejects_of_a_replayed_batch_are_stored_once(spark, tiny, tmp_path):
+    rows, output = pq.read_table(MESSAGES.path(tiny)), tmp_path / "job"
+    stream_message_rejects(spark, add_file(tmp_path, MESSAGES, rows[:200]), str(output))
+    for acknowledgement in output.glob("_checkpoints/rejects/commits/*"):
+        acknowledgement.unlink()
+    rejects = stream_message_rejects(spark, add_file(tmp_path, MESSAGES, rows[200:]), str(output))
+    assert_same(rejects, sql_result(tiny, "stream_message_rejects"))
+
+
+def test_a_running_job_takes_empty_and_repeated_batches(spark, tiny, tmp_path):
+    rows = pq.read_table(MESSAGES.path(tiny))
+    for part in [*np.array_split(range(rows.num_rows), 2), np.arange(0), np.arange(50)]:
+        folder = add_file(tmp_path, MESSAGES, rows.take(part))
+    job = WindowedAmounts(spark, 24 * HOUR, HOUR)
+    (query,) = job.start(file_stream(spark, MESSAGES, folder, batch_bytes=1))
+    query.processAllAvailable()
+    query.stop()
+    assert job.output.has("batch-3")
+    expected = sql_result(tiny, "stream_sliding_amounts").drop_columns("amount_sum")
+    assert_same(job.result().select(*expected.column_names), expected)
+
+
 def test_ingest_jobs_land_their_rejects_and_events(spark, tmp_path):
     sent = [message(1, customer_id=""), message(2, topic="claims"), message(3, topic="claims", claim_id="K1")]
     folder = add_file(tmp_path, MESSAGES, sent)
