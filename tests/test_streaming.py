@@ -42,6 +42,7 @@ from tests.support import (
     partitions_read,
     records,
     sql_result,
+    started_together,
     stopped_at,
     values,
 )
