@@ -89,7 +89,7 @@ def check_restarts(spark, tiny, tmp_path, name: str, in_arrival_order: bool) ->
 
     job(spark, add_file(tmp_path, streamed, first), output)
     commits_per_run = sum('"history"' not in path.read_text() for path in tmp_path.glob("job/*/_commits/*.json"))
-    with pytest.raises(StreamingQueryException, match="stopped on purpose"), stopped_at(commits_per_run):
+    with pytest.raises(StreamingQueryException, match="stopped on purpose"), stopped_at(commits_per_run, output):
         job(spark, add_file(tmp_path, streamed, second), output)
     assert_same(job(spark, add_file(tmp_path, streamed, third), output), sql_result(str(tmp_path), name))
 
