@@ -14,6 +14,7 @@ from riskloom.schema import Columns, SchemaError, arrow_schema, conform, ddl, re
 
 # The Spark types in which Python's own values travel, to be cast there just as a column transform's are.
 _CARRIERS = {"boolean": (bool, np.bool_), "bigint": (int, np.integer), "double": (float, np.floating), "string": str}
+_TEXT = (str, bytes)
 
 
 @dataclass(frozen=True)
@@ -93,8 +94,8 @@ def _by_carrier(values: list | pd.Series, carriers: Sequence[str], types: Mappin
     else:
         values = values.astype(object).where(values.notna(), None).tolist() if from_pandas else values
         present = set(map(type, values)) - {type(None)}
-        # A decimal travels as text, which loses no digit, and so does any other object that is to become text.
-        spelt = {kind for kind in present if kind is Decimal or carrier(kind) == "string" and kind is not str}
+        # A decimal travels as text, which loses no digit, and so does a date or the like that is to become text.
+        spelt = {kind for kind in present if kind is Decimal or carrier(kind) == "string" and kind not in _TEXT}
         if spelt:
             spell = int if pa.types.is_integer(types[declared]) else str
             values, present = [spell(v) if type(v) in spelt else v for v in values], present - spelt | {spell}

@@ -43,7 +43,7 @@ def test_all_styles_agree_and_convert_types(spark, requests):
     [
         ("int", [1.5, -2.5]),
         ("int", [1.5, "7", True, None, Decimal("3.9"), 4]),
-        ("string", [1.5, "none", 2, False, None, 1e20, Decimal("1.50"), date(2025, 7, 1)]),
+        ("string", [1.5, "none", 2, False, None, 1e20, Decimal("1.50"), date(2025, 7, 1), b"raw"]),
         ("decimal(5,1)", [1.25, 2, "3.45", Decimal("4.55")]),
         ("float", [0.1, 2**40 + 1]),
         ("boolean", [0, 2.5, "yes"]),
