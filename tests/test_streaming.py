@@ -154,10 +154,6 @@ def runs(request, spark, tiny, tmp_path_factory):
     yield from started_together(request, work)
 
 
-def test_a_batch_reads_only_its_own_days(request, runs):
-    runs[request.node].result()
-
-
 @pytest.mark.parametrize(
     ("name", "in_arrival_order"),
     [*((name, False) for name in STREAMED), ("stream_late_events", True), ("stream_velocity_features", True)],
@@ -285,7 +281,7 @@ def test_pushed_history_answers_point_in_time_reads_and_a_snapshot_refuses_them(
 
 def test_pushes_to_the_store_resume_and_survive_materialization(spark, tiny, tmp_path):
     for commit, stop in ((5, Stop), (7, StreamingQueryException)):
-        with pytest.raises(stop, match="stopped on purpose"), stopped_at(commit):
+        with pytest.raises(stop, match="stopped on purpose"), stopped_at(commit, str(tmp_path)):
             pushed_risk_quotes(spark, tiny, str(tmp_path))
     assert_same(pushed_risk_quotes(spark, tiny, str(tmp_path)), sql_result(tiny, "pushed_risk_quotes"))
     catalog = insurance_catalog(Stages(spark, str(tmp_path), "start").history)
@@ -312,3 +308,8 @@ def test_kafka_records_become_messages_with_unique_ids(spark):
     assert len(set(values(messages, "message_id"))) == len(places)
     parsed = TRANSACTION_TOPIC.valid(TRANSACTION_TOPIC.parse(messages))
     assert values(parsed, "transaction_id", "received_at") == [("T1", NOON)] * 3
+
+
+def test_a_batch_reads_only_its_own_days(request, runs):
+    """Asked for last, since its fifty batches take as long as the tests above."""
+    runs[request.node].result()
