@@ -1,6 +1,5 @@
 """Encoding texts as the ids of a SentencePiece vocabulary by streaming Viterbi, and decoding them again."""
 
-import math
 import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -15,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from riskloom.llm.arrays import as_binary, binary_array, flat_bytes, offsets_of
 from riskloom.llm.frames import with_computed
+from riskloom.llm.merges import Successions
 from riskloom.llm.viterbi import StreamingViterbi, piece_matcher
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -48,13 +48,14 @@ def _pairs_in_no_piece(spellings: Iterable[str]) -> np.ndarray:
 
 @dataclass(frozen=True)
 class PieceModel:
-    """A vocabulary with a log-probability for each piece.
+    """A vocabulary with a score for each piece and, if it was built by merges, the successions that they allow.
 
     Texts are taken as they are, without Unicode normalization, and the spelling of a control piece such as
     ``<s>`` is ordinary text. If the vocabulary has byte pieces, decoding therefore gives back every text exactly.
     """
 
     matcher: ahocorasick.Automaton
+    successions: Successions | None
     alphabet: _Alphabet
     surfaces: pa.LargeBinaryArray
     longest_piece: int
@@ -73,17 +74,18 @@ class PieceModel:
         """Take the pieces of a loaded model.
 
         A unigram model's scores are log-probabilities and are used as they are. A BPE model stores whole numbers,
-        the ranks of its merges, from which probabilities follow by Zipf's law. Its ids are then a valid, most
-        probable segmentation, but not always the one that replaying the merges would give.
+        the ranks of its merges. They decide which piece may follow which, and the path that is left has the very
+        ids that the merges give. Only a literal ``▁`` is encoded differently: as bytes, so that it is not lost.
         """
         ids = range(model.get_piece_size())
         spellings = [model.id_to_piece(i).replace("▁", " ") for i in ids]
         raw_bytes = {i: int(spellings[i][1:-1], 16) for i in ids if model.is_byte(i)}
         silent = {i for i in ids if model.is_control(i) or model.is_unused(i)}
         scores = {i: model.get_score(i) for i in ids if not (i in raw_bytes or i in silent or model.is_unknown(i))}
+        successions = None
         if all(score.is_integer() for score in scores.values()):
-            ranked, total = sorted(scores, key=scores.get, reverse=True), math.log(len(scores) + 1)
-            scores = {i: float(np.float32(-math.log(rank * total))) for rank, i in enumerate(ranked, 1)}
+            successions = Successions({i: spellings[i] for i in scores}, {spellings[i]: scores[i] for i in scores})
+            scores = dict.fromkeys(scores, 0.0)
 
         pieces = [(spellings[i], score, i) for i, score in scores.items()]
         stand_ins = [(chr(_FIRST_BYTE + byte), 0.0, i) for i, byte in raw_bytes.items()]
@@ -92,6 +94,7 @@ class PieceModel:
         surfaces[model.unk_id()] = "\N{REPLACEMENT CHARACTER}".encode()
         return cls(
             matcher=piece_matcher([*pieces, *stand_ins]),
+            successions=successions,
             alphabet=_Alphabet((spelling for spelling, _, _ in pieces if len(spelling) == 1), len(raw_bytes) == 256),
             surfaces=pa.array(surfaces, pa.large_binary()),
             longest_piece=max(len(spelling) for spelling, _, _ in pieces),
@@ -102,7 +105,7 @@ class PieceModel:
 
     def stream(self, chunks: Iterable[str]) -> Iterator[list[int]]:
         """The ids that become final with each chunk, and at last the rest. The caller supplies ``prefix``."""
-        viterbi = StreamingViterbi(self.matcher, self.longest_piece)
+        viterbi = StreamingViterbi(self.matcher, self.longest_piece, self.successions)
         for chunk in chunks:
             yield viterbi.feed(chunk.translate(self.alphabet))
         yield viterbi.finish()
@@ -140,7 +143,7 @@ class PieceModel:
 
 
 def with_piece_ids(docs: DataFrame, model: PieceModel, verify: bool = False) -> DataFrame:
-    """Add ``ids``, the most probable pieces of the whole ``text``: null for a null text, none for an empty one.
+    """Add ``ids``, the model's pieces for the whole ``text``: null for a null text, none for an empty one.
 
     With ``verify``, the ids are decoded again at once, and ``round_trip`` tells whether that gave the text.
     Of equally probable segmentations, the one whose later pieces are longer wins. Each row is encoded alone and

@@ -1,10 +1,13 @@
 """The best segmentation of an endless stream of characters into scored pieces."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 import ahocorasick
 
+# The length, score and id of what stands before a stream's first piece.
+_START = (0, 0.0, -1)
+
 
 def piece_matcher(pieces: Iterable[tuple[str, float, int]]) -> ahocorasick.Automaton:
     """An automaton that reports the length, score and id of every piece in a text, in the order of their ends."""
@@ -23,11 +26,14 @@ class StreamingViterbi:
     backpointers of all survivors meet in one boundary, the path up to it is final: it is given out and
     forgotten. The ids are the same however the stream is cut. Of equally good paths, the one whose later
     pieces are longer wins. Every character of the stream must be a piece of its own.
+
+    ``successions`` tells for two ids whether a path may go from the first to the second. It must let exactly one
+    path reach each boundary, as the merges of a BPE vocabulary do. Without it, any piece may follow any other.
     """
 
-    def __init__(self, matcher: ahocorasick.Automaton, longest_piece: int):
-        self._matcher, self._longest_piece = matcher, longest_piece
-        self.window, self._scores, self._steps, self._traced = "", [0.0], [None], 0
+    def __init__(self, matcher: ahocorasick.Automaton, longest_piece: int, successions: Mapping | None = None):
+        self._matcher, self._longest_piece, self._successions = matcher, longest_piece, successions
+        self.window, self._scores, self._steps, self._traced = "", [0.0], [_START], 0
 
     @property
     def pending(self) -> int:
@@ -39,11 +45,11 @@ class StreamingViterbi:
         text = self.window + chunk
         scores, steps = self._scores + [-math.inf] * len(chunk), self._steps
         steps += [None] * len(chunk)
-        shift = len(steps) - len(scores)
+        shift, allowed = len(steps) - len(scores), self._successions
         for last, step in self._matcher.iter(text):
             end = last + 1
             score = scores[end - step[0]] + step[1]
-            if score > scores[end]:
+            if score > scores[end] and (allowed is None or allowed[steps[end + shift - step[0]][2], step[2]]):
                 scores[end], steps[end + shift] = score, step
 
         recent = range(max(len(text) - self._longest_piece + 1, 0), len(text))
@@ -62,8 +68,9 @@ class StreamingViterbi:
 
     def finish(self) -> list[int]:
         """End the stream, return the remaining ids, and be ready for another stream."""
-        self.window, self._scores = "", [0.0]
-        return self._commit(self.pending)
+        ids = self._commit(self.pending)
+        self.window, self._scores, self._steps = "", [0.0], [_START]
+        return ids
 
     def _commit(self, boundary: int) -> list[int]:
         ids, steps, place = [], self._steps, boundary

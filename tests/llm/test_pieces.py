@@ -2,6 +2,7 @@
 
 import os
 from functools import cache
+from itertools import pairwise
 
 import pyarrow as pa
 import pytest
@@ -9,8 +10,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
+from riskloom.llm.merges import Successions
 from riskloom.llm.pieces import DEFAULT_MODEL, PieceModel, with_decoded_text, with_piece_ids
-from riskloom.llm.queries import encoded_documents
+from riskloom.llm.queries import encoded_documents, read_table
 from riskloom.llm.viterbi import StreamingViterbi, piece_matcher
 from tests.llm.corpora import SYLLABLES, assert_clutter_kept, cluttered, documents, prose
 from tests.support import frame, values
@@ -47,8 +49,34 @@ def test_any_cutting_of_the_stream_gives_the_best_segmentation(longer, chunks):
     assert viterbi.feed(text) + viterbi.finish() == ids
 
 
+@settings(deadline=None, max_examples=500)
+@given(
+    st.dictionaries(st.text("ab", min_size=2, max_size=4), st.integers(-4, -1), min_size=4),
+    st.lists(st.text("ab", max_size=5), max_size=8),
+)
+def test_successions_leave_the_path_that_merging_gives(longer, chunks):
+    scores = {"a": -9, "b": -9, **longer}
+    pieces, parts = list(scores), list("".join(chunks))
+    while offers := [(-scores[a + b], place) for place, (a, b) in enumerate(pairwise(parts)) if a + b in scores]:
+        _, place = min(offers)
+        parts[place : place + 2] = [parts[place] + parts[place + 1]]
+
+    matcher = piece_matcher((piece, 0, n) for n, piece in enumerate(pieces))
+    viterbi = StreamingViterbi(matcher, 4, Successions(dict(enumerate(pieces)), scores))
+    ids = [piece_id for chunk in chunks for piece_id in viterbi.feed(chunk)] + viterbi.finish()
+    assert [pieces[n] for n in ids] == parts
+    assert viterbi.feed("".join(chunks)) + viterbi.finish() == ids
+
+
+@settings(deadline=None)
+@given(texts=st.lists(st.text() | st.text("the rain.=-\n") | st.sampled_from(ODD_TEXTS), min_size=1))
+def test_a_bpe_model_is_encoded_as_the_library_does(model, library, texts):
+    texts = [text.replace("▁", " ") for text in texts]
+    assert model.encode(pa.array(texts)).to_pylist() == library.encode(texts)
+
+
 def test_ids_are_given_out_as_paths_converge(model):
-    viterbi = StreamingViterbi(model.matcher, model.longest_piece)
+    viterbi = StreamingViterbi(model.matcher, model.longest_piece, model.successions)
     for character in prose(200, 1).replace(" ", ""):
         viterbi.feed(character)
         assert len(viterbi.window) < model.longest_piece and viterbi.pending < 4 * model.longest_piece
@@ -98,6 +126,8 @@ def test_foreign_ids_decode_to_replacement_characters(spark, model):
     assert values(with_decoded_text(rows, model), "decoded") == [("a",), ("a" + "�" * 5,)]
 
 
-def test_query(spark, small):
-    summary = encoded_documents(spark, small).selectExpr("count(*)", "every(round_trip)", "min(n_tokens) > 0")
-    assert values(summary) == [(1000, True, True)]
+def test_query(spark, small, library):
+    encoded = encoded_documents(spark, small)
+    assert values(encoded.selectExpr("count(*)", "every(round_trip)", "min(n_tokens) > 0")) == [(1000, True, True)]
+    texts = values(read_table(spark, small, "documents"), "doc_id", "text")
+    assert values(encoded, "doc_id", "ids") == [(doc_id, library.encode(text)) for doc_id, text in texts]
