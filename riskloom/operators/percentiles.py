@@ -12,7 +12,9 @@ from riskloom.operators.lookup import lookup
 Rank = Callable[[Column], Column]
 """Maps a group's number of values to the zero-based index of the wanted one."""
 
-_BINS_PER_LOG_UNIT = 1024
+# Doubles have 52 bits between two powers of two. Bins tell 10 of them apart and their cells 21 more.
+_BINS_PER_OCTAVE, _CELLS_PER_OCTAVE = 1 << 10, 1 << 31
+_BELOW_LEAST_EXPONENT = -1075
 
 
 def percentile_rank(percent: int) -> Rank:
@@ -30,13 +32,17 @@ def order_statistics(rows: DataFrame, groups: Sequence[str], value: str, ranks:
 
     Values must be finite; nulls are skipped, and null is a group value like any other.
 
-    Map tasks first combine equal values. A histogram with bins 0.1% wide then tells which bin holds
-    each rank, and only the distinct values in those few bins are put in order.
+    Map tasks first combine equal values. A histogram with bins 0.07% wide then tells which bin holds each
+    rank, a finer one which cell of that bin, and only the distinct values in those few cells are put in order.
+    There are about four million bins, two million cells in a bin and as many doubles in a cell, so no
+    window grows with the data, however closely the values lie together.
     """
+    octave = F.log2(F.abs(value)) - _BELOW_LEAST_EXPONENT
+    cell = F.coalesce(F.floor(F.signum(value) * octave * _CELLS_PER_OCTAVE), F.lit(0))
     tallies = (
         rows.groupBy(*groups, value)
         .agg(F.count(value).alias("_count"))
-        .withColumn("_bin", F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BINS_PER_LOG_UNIT))
+        .withColumns({"_cell": cell, "_bin": F.floor(cell / (_CELLS_PER_OCTAVE // _BINS_PER_OCTAVE))})
     )
 
     def holds(rank: Rank) -> Column:
@@ -47,18 +53,28 @@ def order_statistics(rows: DataFrame, groups: Sequence[str], value: str, ranks:
         so_far = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
         return F.sum("_count").over(so_far) - F.col("_count")
 
-    wanted_bins = (
+    def narrowed(values: DataFrame, ranges: DataFrame, level: str) -> DataFrame:
+        """The values in the ranges that hold a rank, each with the index at which its range starts."""
+        wanted = ranges.where(reduce(operator.or_, map(holds, ranks.values())))
+        wanted = wanted.select(*groups, level, "_start", "_size")
+        return lookup(values.select(*tallies.columns), wanted, [*groups, level], "inner", match_nulls=True)
+
+    bins = (
         tallies.groupBy(*groups, "_bin")
         .agg(F.sum("_count").alias("_count"))
         .withColumns(
             {"_start": count_before("_bin", *groups), "_size": F.sum("_count").over(Window.partitionBy(*groups))}
         )
-        .where(reduce(operator.or_, map(holds, ranks.values())))
-        .drop("_count")
+    )
+    in_bins = narrowed(tallies, bins, "_bin")
+    cells = (
+        in_bins.groupBy(*groups, "_bin", "_cell", "_start", "_size")
+        .agg(F.sum("_count").alias("_count"))
+        .withColumn("_start", F.col("_start") + count_before("_cell", *groups, "_bin"))
     )
     return (
-        lookup(tallies, wanted_bins, [*groups, "_bin"], "inner", match_nulls=True)
-        .withColumn("_start", F.col("_start") + count_before(value, *groups, "_bin"))
+        narrowed(in_bins, cells, "_cell")
+        .withColumn("_start", F.col("_start") + count_before(value, *groups, "_cell"))
         .groupBy(*groups)
         .agg(*(F.max(F.when(holds(rank), F.col(value))).alias(name) for name, rank in ranks.items()))
     )

@@ -163,6 +163,8 @@ def test_percentiles_are_exact(spark, draw):
         "one": [7.5],
         "tied": [3.0] * 50 + [4.0],
         "narrow": [1000 + draw.random() / 1000 for _ in range(200)],
+        "neighbours": [1000 + draw.randrange(-50, 50) * 2.0**-43 for _ in range(200)],
+        "extreme": [sign * size for sign in (-1, 1) for size in (5e-324, 1e-323, 1e-300, 1.0, 1e308, 1.7e308)],
         None: [draw.choice([-1, 0, 1]) * draw.lognormvariate(0, 30) for _ in range(200)],
     }
     rows = [(name, float(value)) for name, group in groups.items() for value in group] + [("four", None), ("no", None)]
