@@ -44,8 +44,8 @@ _TOKEN = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-# Names such as "has-sidebar" describe a state or a topic, not what the element is.
-_MODIFIER = re.compile(r"\b(?:has|with|without|no|is|tag|category)-\S+")
+# Names such as "has-sidebar" describe a state, a topic or a layout, not what the element is.
+_MODIFIER = re.compile(r"\b(?:(?:has|with|without|no|is|tag|category)-\S+|content-sidebar\S*)")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{20,};?")
 

@@ -109,7 +109,8 @@ class Pruning:
     has, the less the parts count, by ``attenuation`` for each. A branch goes if nothing in it reaches
     ``threshold``. Entropy cannot tell comments or rotating adverts from an article, so the importance of a branch
     whose markup calls it a menu, advert, comment or the like is multiplied by ``chrome_weight``; at 1, markup is
-    not believed. Of what is left, the branch that holds the headline and most of the important text is the article.
+    not believed. The same goes for a branch that is built like a thread of comments. Of what is left, the branch
+    that holds the headline and most of the important text is the article.
     """
 
     threshold: float = 0.35
@@ -122,6 +123,9 @@ class Pruning:
 
     def _kept(self, nodes: list[dict]) -> list[bool]:
         kept = self._important(nodes)
+        if not any(kept):
+            # Nothing competes with a misnamed wrapper, so any heading shows that the article is inside it.
+            kept = self._important(nodes, title_prominence=1)
         if not any(kept):
             # All pages of the site say the same, which makes it no better a witness than a single page.
             nodes = [{**node, "content": 1.0} for node in nodes]
@@ -146,15 +150,16 @@ class Pruning:
                     peaks[node["parent"]] = max(peaks[node["parent"]], peaks[number])
         return peaks, own
 
-    def _important(self, nodes: list[dict]) -> list[bool]:
+    def _important(self, nodes: list[dict], title_prominence: int = TITLE_PROMINENCE) -> list[bool]:
         peaks, own = self._peaks(nodes)
         varied = [value >= self.threshold for value in own]
         masses, headlines = _branch_totals(nodes, varied)
-        has_title = any(node["prominence"] == TITLE_PROMINENCE for node in compress(nodes, varied))
+        has_title = any(node["prominence"] >= title_prominence for node in compress(nodes, varied))
+        threads = _threads(nodes, varied, masses, headlines)
         alive, kept, in_prose = [True], [own[0] >= self.threshold], [False]
         for number, node in enumerate(nodes[1:], 1):
             wraps_article = has_title and headlines[number] and 2 * masses[number] > masses[0]
-            weight = self.chrome_weight if node["role"] == CHROME and not wraps_article else 1
+            weight = self.chrome_weight if threads[number] or node["role"] == CHROME and not wraps_article else 1
             # A bare list or table among important paragraphs belongs to them, even if its labels recur.
             belongs = node["role"] == PROSE and in_prose[node["parent"]]
             alive.append(belongs or alive[node["parent"]] and weight * peaks[number] >= self.threshold)
@@ -175,6 +180,27 @@ def _branch_totals(nodes: list[dict], counted: list[bool]) -> tuple[list[float],
     return masses, headlines
 
 
+def _threads(nodes: list[dict], varied: list[bool], masses: list[float], headlines: list[bool]) -> list[bool]:
+    """Marks what is built like comments: a heading of the template over like boxes whose number varies.
+
+    Such a branch counts only after the headline and a body text, and outside an ``article`` element.
+    """
+    boxes, in_article = [set() for _ in nodes], [False]
+    for node, mass in zip(nodes[1:], masses[1:]):
+        in_article.append(in_article[node["parent"]] or node["signature"].startswith("article"))
+        if mass:
+            boxes[node["parent"]].add((node["role"], node["signature"]))
+
+    threads, after_headline, after_body = [], False, False
+    for number, node in enumerate(nodes):
+        is_captioned = node["prominence"] > 0 and not varied[number]
+        is_list = node["styles"] > 1 and [role for role, _ in boxes[number]] == [PLAIN]
+        threads.append(after_body and is_captioned and is_list and not in_article[number] and not headlines[number])
+        after_headline |= varied[number] and headlines[number]
+        after_body |= after_headline and varied[number] and (node["styles"] > 1 or not node["prominence"])
+    return threads
+
+
 def _in_article(nodes: list[dict], kept: list[bool]) -> list[bool]:
     """Marks the deepest branch that has most of the important text and is the article by one more sign.
 

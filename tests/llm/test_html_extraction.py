@@ -30,6 +30,9 @@ TEMPLATES = {
     "bare": """<div>The paper of record</div><div><a href=x>{other}</a></div><div><h2>{title}</h2>{body}</div>
         <div>All content is ours.</div>Served with love""",
     "rotating": """<div>{other}</div><div><p>{title}</p>{body}</div><div>© Daily · {other}</div>""",
+    "layout-name": """<div><h1>Daily</h1></div><div class=content-sidebar-wrap><div><h2>{title}</h2>{body}</div>
+        <div class=sidebar>{other}</div></div><div>{other}</div>""",
+    "wrapped": """<div><h1>Daily</h1></div><form><div><h2>{title}</h2>{body}</div><aside>{other}</aside></form>""",
     "table": """<table><tr><td colspan=2>Daily<tr><td>{menu}<td><h1>{title}</h1>{body}<tr><td>Imprint</table>""",
 }
 
@@ -108,6 +111,22 @@ def test_lists_and_tables_within_the_article_stay(spark):
     assert_extracted(spark, rows)
 
 
+def test_unnamed_comment_threads_go_but_steps_of_an_article_stay(spark):
+    rows = []
+    for n in range(18):
+        title, body = prose(1, -n), [prose(1, 10 * n + k) for k in range(1 + n % 2)]
+        entries = [prose(9, 10 * n + k, "bb") for k in range(1 + n % 4)]
+        text, boxes = "<p>" + "<p>".join(body), "".join(f"<div class=f><p>{entry}</div>" for entry in entries)
+        thread = f"<div class=e><h3>And then</h3>{boxes}</div>"
+        markup, blocks = [
+            (f"<div><div class=d><h1>{title}</h1>{text}</div>{thread}</div>", body),
+            (f"<div><div class=t><h1>{title}</h1></div><div class=d>{text}</div>{thread}</div>", body),
+            (f"<article><h1>{title}</h1>{text}{thread}</article>", body + entries),
+        ][n % 3]
+        rows.append((n, f"http://site{n % 3}.test/", markup, "\n\n".join([title, *blocks])))
+    assert_extracted(spark, rows)
+
+
 def test_a_long_chapter_is_not_taken_for_the_whole_article(spark):
     chapters = [("One", prose(20, 1)), ("Two", prose(1, 2))]
     markup = "".join(f"<div class=part><h2>{title}</h2><p>{text}</div>" for title, text in chapters)
