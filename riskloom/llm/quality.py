@@ -16,23 +16,28 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.frames import with_computed
 from riskloom.llm.label_model import ABSTAIN, BAD, GOOD, LabelModel, logistic
-from riskloom.llm.text_signals import FEATURE_BITS, Tokens
+from riskloom.llm.text_signals import FEATURE_BITS, INSULTS, Tokens, bare_words
+from riskloom.session import cut_lineage
 
 _SLOTS = 1 << FEATURE_BITS
 _STEPS, _BATCH_ROWS, _FIRST_RATE = 1500, 64, 8.0
+# A word of abuse is in so many toxic texts, so many times as common there, and in at most this share of the others.
+_MIN_TOXIC_TEXTS, _MIN_LIFT, _MAX_CLEAN_SHARE = 3, 20, 0.003
 
 
 @dataclass(frozen=True)
 class Labeller:
     """Votes on one of ``Tokens.signals``: good from ``good_at`` outwards, bad from ``bad_at`` outwards.
 
-    It abstains between the two, and on texts of fewer than ``min_tokens`` tokens.
+    It abstains between the two, and on texts of fewer than ``min_tokens`` tokens. With ``words`` of its own, it
+    votes on ``Tokens.share_of`` them, and ``signal`` only names its objection.
     """
 
     signal: str
     good_at: float
     bad_at: float
     min_tokens: int = 3
+    words: tuple[str, ...] = ()
 
     def vote(self, values: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         badness = (values - self.good_at) / (self.bad_at - self.good_at)
@@ -52,8 +57,38 @@ LABELLERS = (
 )
 
 
+def abuse_labellers(
+    docs: DataFrame, reviews: DataFrame, sample_rows: int = 20_000, max_words: int = 5_000
+) -> list[Labeller]:
+    """A labeller for the words, in any language, that set apart the texts which ``reviews(doc_id, toxic)`` flag.
+
+    It is fitted on a bounded sample, the ``sample_rows`` reviewed ids with the least hashes, and knows at most
+    ``max_words`` words. Equal texts count once, and one flag outweighs other reviews of the same id or text. Rows
+    without an id, a verdict or a text are ignored. If no word stands out, as without reviews, the list is empty.
+    """
+    flagged = F.max(F.col("toxic").cast("boolean")).alias("toxic")
+    verdicts = reviews.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(flagged)
+    sample = F.broadcast(verdicts.orderBy(F.xxhash64("doc_id")).limit(sample_rows))
+    texts = docs.select("doc_id", "text").dropna().join(sample, "doc_id").groupBy("text").agg(flagged)
+    texts = cut_lineage(texts.select("toxic", F.array_distinct(bare_words(F.col("text"))).alias("words")), "reviewed")
+
+    counts = F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_clean")
+    (toxic, clean), in_toxic, in_clean = texts.agg(*counts).first(), F.col("in_toxic"), F.col("in_clean")
+    telling = (
+        texts.select("toxic", F.explode("words").alias("word"))
+        # Two labellers that objected to the same word would be mistaken for independent witnesses.
+        .where(~F.col("word").isin(INSULTS))
+        .groupBy("word")
+        .agg(*counts)
+        .where((in_toxic >= _MIN_TOXIC_TEXTS) & (in_clean <= _MAX_CLEAN_SHARE * clean))
+        .where(in_toxic * clean >= _MIN_LIFT * (in_clean + 1) * toxic)
+    )
+    words = tuple(row.word for row in telling.orderBy(in_toxic.desc(), "word").limit(max_words).collect())
+    return [Labeller("abuse", good_at=0.0, bad_at=0.01, min_tokens=1, words=words)] if words else []
+
+
 def _votes(tokens: Tokens, labellers: Sequence[Labeller]) -> np.ndarray:
-    signals = tokens.signals()
+    signals = tokens.signals() | {each.signal: tokens.share_of(each.words) for each in labellers if each.words}
     return np.stack([each.vote(signals[each.signal], tokens.counts) for each in labellers], axis=1).astype(np.int8)
 
 

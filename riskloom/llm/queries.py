@@ -8,7 +8,7 @@ from riskloom.llm.html_extraction import extract_main_text
 from riskloom.llm.language_id import fit_language_model, with_language
 from riskloom.llm.licenses import scan_licenses
 from riskloom.llm.pieces import PieceModel, with_piece_ids
-from riskloom.llm.quality import fit_quality_model, with_quality
+from riskloom.llm.quality import LABELLERS, abuse_labellers, fit_quality_model, with_quality
 from riskloom.llm.simhash import as_hex, near_duplicate_groups
 from riskloom.llm.span_dedup import remove_repeated_spans
 from riskloom.llm.url_filter import ALLOW, BLOCK, HostReputation, UrlRule, audit_pages, judge_urls
@@ -23,7 +23,7 @@ URL_RULES = (
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a data folder: ``documents``, ``pages`` or ``benchmark``."""
+    """One table of a data folder: ``documents``, ``labels``, ``pages`` or ``benchmark``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -104,10 +104,14 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document's quality, and recommend keeping those that score well and are not abusive."""
+    """Score every document's quality, and recommend keeping those that score well and are not abusive.
+
+    Of ``labels``, only the toxic flags are read, to learn words of abuse. Quality is learned without labels.
+    """
     docs = read_table(spark, data_dir, "documents")
-    keep = (F.col("quality_score") >= 0.5) & ~F.array_contains("objections", "insults")
-    judged = with_quality(docs, fit_quality_model(docs))
+    labellers = [*LABELLERS, *abuse_labellers(docs, read_table(spark, data_dir, "labels"))]
+    keep = (F.col("quality_score") >= 0.5) & ~F.arrays_overlap("objections", F.lit(["insults", "abuse"]))
+    judged = with_quality(docs, fit_quality_model(docs, labellers))
     return judged.select("doc_id", "quality_score", keep.alias("keep"), "weak_label", "objections")
 
 

@@ -1,11 +1,15 @@
 """What a batch of texts looks like: the measures that heuristics vote on, and hashed features for a scorer."""
 
 import string
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import Words, flat_bytes, hash_slots, owners_of
+from riskloom.llm.frames import ascii_lower
 
 FEATURE_BITS = 16
 
@@ -32,6 +36,11 @@ _FOLDED = np.array([bytes([b]).lower()[0] * bool(_KINDS[b] & (_LETTER | _DIGIT))
 _PLACE_VALUES = np.random.default_rng(0).integers(0, 2**63, 64, np.uint64)
 
 
+def bare_words(text: Column) -> Column:
+    """A text's tokens as word lists spell them: A to Z lowered, and without ASCII punctuation and symbols."""
+    return F.regexp_extract_all(F.regexp_replace(ascii_lower(text), r"[\p{Punct}\x7F]", ""), F.lit(r"[^\x00- ]+"), 0)
+
+
 def _describe(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Each token's kinds of characters, whether it repeats a mark, its shape, and a hash of its bare word."""
     data, bounds = flat_bytes(vocabulary)
@@ -83,6 +92,12 @@ class Tokens:
             "variety": np.log1p(distinct) / np.log1p(np.maximum(self.counts, 1)),
         }
 
+    def share_of(self, words: Sequence[str]) -> np.ndarray:
+        """The share of each text's tokens that are among the words, or 0 unless two different ones are."""
+        listed = np.isin(self._words, _describe(pa.array(words))[3])[self._codes]
+        used = np.unique(np.stack([self.owners[listed], self._words[self._codes[listed]].view(np.int64)]), axis=1)
+        return self.mean(listed) * (np.bincount(used[0], minlength=len(self.counts)) > 1)
+
     def feature_slots(self) -> np.ndarray:
         """Three rows of slots for all tokens: the bare word, the shape, and the shape with that of the token before."""
         shapes = hash_slots(self._shapes, 1, FEATURE_BITS)[self._codes]

@@ -4,10 +4,10 @@ import numpy as np
 import pytest
 
 from riskloom.llm.label_model import LabelModel
-from riskloom.llm.quality import fit_quality_model, with_quality
-from riskloom.llm.queries import document_quality, read_table
+from riskloom.llm.quality import LABELLERS, abuse_labellers, fit_quality_model, with_quality
+from riskloom.llm.queries import document_quality, is_held_out, read_table
 from tests.llm.corpora import assert_clutter_kept, cluttered, documents, prose, words
-from tests.support import values
+from tests.support import frame, values
 
 
 def junk(seed: int) -> str:
@@ -54,6 +54,30 @@ def test_a_clean_corpus_is_not_split_in_two(spark):
     assert min(values(with_quality(docs, fit_quality_model(docs)), "quality_score")) > (0.8,)
 
 
+def test_words_of_abuse_are_learned_from_odd_reviews(spark):
+    # The two insults are made up for the test.
+    rude, flagged_copy = [f"{prose(4, n)} Grrümp, blörg!" for n in range(5)], "A singular remark."
+    texts = [*rude, *[flagged_copy] * 50, *(prose(4, n) for n in range(100, 200)), None, ""]
+    reviews = [*((n, int(n < 55)) for n in range(len(texts))), (0, 0), (None, 1), (60, None), (999, 1)]
+    docs, schema = cluttered(documents(spark, texts), "toxic", "words"), "doc_id bigint, toxic int"
+    (learned,) = abuse_labellers(docs, cluttered(frame(spark, schema, reviews), "text"))
+    assert learned.words == ("blörg", "grrümp")
+    assert abuse_labellers(docs, frame(spark, schema, [])) == []
+
+    unseen = [f"Blörg {prose(4, 300)} (grrümp)", f"Blörg blörg {prose(4, 301)}", f"Blörg grrümp {prose(99, 302)}", None]
+    judged = with_quality(documents(spark, unseen), fit_quality_model(docs, [*LABELLERS, learned]))
+    assert values(judged, "doc_id", "objections") == [(0, ["abuse"]), (1, []), (2, []), (3, [])]
+
+
+def test_abuse_is_caught_in_held_out_documents(spark, medium, tmp_path):
+    labels = read_table(spark, medium, "labels")
+    labels.where(~is_held_out()).write.parquet(f"{tmp_path}/labels.parquet")
+    (tmp_path / "documents.parquet").symlink_to(f"{medium}/documents.parquet")
+    judged = document_quality(spark, str(tmp_path)).join(labels.where(is_held_out()).where("quality = 1"), "doc_id")
+    kept = dict(values(judged.selectExpr("toxic", "int(keep) AS kept").groupBy("toxic").avg("kept")))
+    assert kept[0] > 0.99 and kept[1] < 0.2
+
+
 def test_query_agrees_with_the_given_labels(spark, small):
     judged = document_quality(spark, small).join(read_table(spark, small, "labels"), "doc_id")
     shares = judged.groupBy("quality").agg({"quality_score": "avg"})
