@@ -6,10 +6,12 @@ for each other with a chance of 2 ** -64, which over a trillion spans touches on
 
 import re
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ _SENTENCE = re.compile(
         (?: [.!?。！？]++ ["')\]»”’」]*+ )? \s*+""",
     re.VERBOSE,
 )
+_SPACED_WORD = re.compile(r"\s*+\S++\s*+")
 _OUTPUTS = "text string, n_sentences long, n_removed long, removed array<struct<start: long, end: long>>"
 
 
@@ -32,28 +35,62 @@ def split_sentences(text: str) -> list[str]:
     return _SENTENCE.findall(text)
 
 
+@dataclass(frozen=True)
+class _Spans:
+    """Half-open ranges of a text's words, in order, with a hash of each."""
+
+    starts: np.ndarray
+    stops: np.ndarray
+    hashes: np.ndarray
+
+    def repeated(self, seen_before: np.ndarray) -> np.ndarray:
+        """Marks the spans that an earlier document, or this one, already had."""
+        again = np.ones(len(self.hashes), bool)
+        again[np.unique(self.hashes, return_index=True)[1]] = False
+        return again | np.isin(self.hashes, seen_before) if len(seen_before) else again
+
+    def cover(self, chosen: np.ndarray, words: int) -> np.ndarray:
+        """Marks the words inside any chosen span."""
+        opened, closed = (np.bincount(edge[chosen], minlength=words + 1) for edge in (self.starts, self.stops))
+        return np.cumsum(opened - closed)[:-1] > 0
+
+
 @dataclass(frozen=True)
 class SpanRule:
     """Which runs of consecutive sentences are long enough to count as a repeat.
 
     A run needs ``sentences`` sentences and ``min_words`` words, so that a few short phrases may recur by
     chance. With ``long_words`` words it counts however few sentences it has. Case and white space are ignored.
+
+    A passage that is pasted into the middle of a sentence, or has no punctuation, may hold no such run. Every
+    ``sure_words`` words without one get a *bridge* instead, a span of ``bridge_words`` words that ignores where
+    sentences end. No verbatim repeat of ``sure_words`` words thus survives whole.
     """
 
     sentences: int = 3
     min_words: int = 20
     long_words: int = 30
+    bridge_words: int = 40
+    sure_words: int = 50
 
-    def spans(self, sentences: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The first sentence, the end and the hash of each span, in order.
+    def __post_init__(self) -> None:
+        if not 0 < self.bridge_words <= self.sure_words:
+            raise ValueError("bridge_words must be between 1 and sure_words")
 
-        Spans are the shortest such runs that begin or end at each sentence. Every longer run is covered by
-        the spans inside it, so a repeated passage is found up to both of its edges.
-        """
+    def _spans(self, sentences: list[str]) -> tuple[np.ndarray, _Spans, _Spans]:
+        """The number of words before each sentence and in all, the runs of sentences, and the bridges."""
         words = [sentence.lower().split() for sentence in sentences]
-        digests = b"".join([xxhash.xxh3_64_digest(" ".join(sentence)) for sentence in words])
-        counted, edges = offsets_of([len(sentence) for sentence in words]), np.arange(len(sentences) + 1)
-        needs = np.array([[self.min_words], [self.long_words]])
+        counted = offsets_of([len(sentence) for sentence in words])
+        runs = self._runs(words, counted)
+        return counted, runs, self._bridges(list(chain.from_iterable(words)), runs)
+
+    def _runs(self, sentences: list[list[str]], counted: np.ndarray) -> _Spans:
+        """The shortest long enough runs that begin or end at each sentence.
+
+        Every longer run is covered by those inside it, so a repeated passage is found up to both of its edges.
+        """
+        digests = b"".join([xxhash.xxh3_64_digest(" ".join(sentence)) for sentence in sentences])
+        edges, needs = np.arange(len(counted)), np.array([[self.min_words], [self.long_words]])
         enough, plenty = np.searchsorted(counted, counted + needs)
         stops = np.minimum(np.maximum(edges + self.sentences, enough), plenty)
         enough, plenty = np.searchsorted(counted, counted - needs, "right") - 1
@@ -63,14 +100,31 @@ class SpanRule:
         starts, stops = np.divmod(runs, len(edges))
         places = zip((8 * starts).tolist(), (8 * stops).tolist())
         hashes = b"".join([xxhash.xxh3_64_digest(digests[start:stop]) for start, stop in places])
-        return starts, stops, np.frombuffer(hashes, "<i8")
+        return _Spans(counted[starts], counted[stops], np.frombuffer(hashes, "<i8"))
+
+    def _bridges(self, words: list[str], runs: _Spans) -> _Spans:
+        """A span inside each window of ``sure_words`` words that does not enclose a run with both its edges.
+
+        It begins at the word with the least hash among those that leave room for it. All copies of a window
+        therefore choose alike, and neighbouring windows mostly share one bridge.
+        """
+        windows = np.arange(len(words) - self.sure_words + 1)
+        next_stop = np.append(runs.stops, len(words))[np.searchsorted(runs.starts, windows, "right")]
+        starts = windows[next_stop >= windows + self.sure_words]
+        if len(starts):
+            ranks = np.frombuffer(b"".join(map(xxhash.xxh32_digest, words)), ">u2")[::2]
+            choices = sliding_window_view(ranks, self.sure_words - self.bridge_words + 1)
+            starts = np.unique(starts + choices[starts].argmin(axis=1))
+        hashes = [xxhash.xxh3_64_digest(" ".join(words[at : at + self.bridge_words])) for at in starts.tolist()]
+        return _Spans(starts, starts + self.bridge_words, np.frombuffer(b"".join(hashes), "<i8"))
 
     def distinct_spans(self, texts: pa.Array) -> dict:
         """The hashes of each text's spans, each once."""
-        return {"spans": [np.unique(self.spans(split_sentences(text))[2]) for text in _decoded(texts)]}
+        found = (self._spans(split_sentences(text)) for text in _decoded(texts))
+        return {"spans": [np.union1d(runs.hashes, bridges.hashes) for _, runs, bridges in found]}
 
     def cut(self, texts: pa.Array, seen_before: pa.ListArray) -> dict:
-        """Remove the sentences covered by a span that an earlier document, or this one, already had."""
+        """Remove what is covered by a span that an earlier document, or this one, already had."""
         results = [self._cut(text, seen) for text, seen in zip(_decoded(texts), seen_before)]
         kept, counts, removed_counts, removed = zip(*results)
         kept = pa.array(kept, pa.string(), mask=texts.is_null().to_numpy(zero_copy_only=False))
@@ -78,20 +132,30 @@ class SpanRule:
 
     def _cut(self, text: str, seen_before: pa.ListScalar) -> tuple[str, int, int, list[tuple[int, int]]]:
         sentences = split_sentences(text)
-        starts, stops, hashes = self.spans(sentences)
-        repeated = np.ones(len(hashes), bool)
-        repeated[np.unique(hashes, return_index=True)[1]] = False
-        if seen_before.is_valid:
-            repeated |= np.isin(hashes, seen_before.values.to_numpy())
-        if not repeated.any():
+        counted, runs, bridges = self._spans(sentences)
+        seen = seen_before.values.to_numpy() if seen_before.is_valid else np.empty(0, np.int64)
+        repeated_runs, repeated_bridges = runs.repeated(seen), bridges.repeated(seen)
+        if not (repeated_runs.any() or repeated_bridges.any()):
             return text, len(sentences), 0, []
 
-        opened, closed = (np.bincount(edge[repeated], minlength=len(sentences) + 1) for edge in (starts, stops))
-        covered = np.cumsum(opened - closed) > 0
-        changes = np.flatnonzero(np.diff(covered, prepend=False))
-        cuts = offsets_of([len(sentence) for sentence in sentences])[changes].tolist()
-        removed = list(zip(cuts[::2], cuts[1::2]))
-        return _without(text, removed), len(sentences), int(covered.sum()), removed
+        covered = runs.cover(repeated_runs, counted[-1])
+        # Where whole sentences go, a bridge would only bite into their neighbours.
+        gone_before = offsets_of(covered)
+        repeated_bridges &= gone_before[bridges.starts] == gone_before[bridges.stops]
+        if repeated_bridges.any():
+            covered |= bridges.cover(repeated_bridges, counted[-1])
+            removed = _ranges([word for sentence in sentences for word in _SPACED_WORD.findall(sentence)], covered)
+        else:
+            removed = _ranges(sentences, covered[counted[:-1]])
+        touched = np.logical_or.reduceat(covered, counted[:-1])
+        return _without(text, removed), len(sentences), int(touched.sum()), removed
+
+
+def _ranges(pieces: list[str], chosen: np.ndarray) -> list[tuple[int, int]]:
+    """The half-open ranges of code points that the chosen ones of a text's consecutive pieces take up."""
+    changes = np.flatnonzero(np.diff(chosen, prepend=False, append=False))
+    cuts = offsets_of([len(piece) for piece in pieces])[changes].tolist()
+    return list(zip(cuts[::2], cuts[1::2]))
 
 
 def _decoded(texts: pa.Array) -> list[str]:
@@ -113,7 +177,7 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     """Replace ``text`` by what is left once every span is removed wherever it is not the first of its kind.
 
     First means in the least ``doc_id`` and then earliest in the text. Also adds ``n_sentences``, ``n_removed``
-    and ``removed``, the half-open ranges of code points that were cut from the original.
+    (those cut wholly or in part) and ``removed``, the half-open ranges of code points cut from the original.
 
     A text without a repeat, a null text and an empty one come back unchanged; a wholly repeated text becomes
     empty. Rows with the same id are one document and take nothing from each other, so repeated rows get equal

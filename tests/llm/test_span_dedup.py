@@ -1,29 +1,42 @@
 """Removal of repeated sentence spans against a comparison of all runs of sentences."""
 
 import random
+from itertools import accumulate
 
+import pytest
+import xxhash
 from hypothesis import given
 from hypothesis import strategies as st
 
 from riskloom.llm.queries import deduplicated_passages, read_table
 from riskloom.llm.span_dedup import SpanRule, remove_repeated_spans, split_sentences
-from tests.llm.corpora import assert_clutter_kept, cluttered, documents, prose
+from tests.llm.corpora import assert_clutter_kept, cluttered, documents, prose, words
 from tests.support import records, values
 
 
 def surviving_words(texts: list[str], rule: SpanRule, longest_run: int = 40) -> list[list[str]]:
-    """The words of the sentences that lie in no long enough run which had occurred before."""
+    """The words in no long enough run of sentences which had occurred before, nor in such a bridge clear of them."""
     seen, survivors = set(), []
     for text in texts:
         sentences, covered = [tuple(sentence.lower().split()) for sentence in split_sentences(text)], set()
+        flat, edges = [word for sentence in sentences for word in sentence], [0, *accumulate(map(len, sentences))]
+        bare_windows = set(range(len(flat) - rule.sure_words + 1))
         for start in range(len(sentences)):
             for stop in range(start + 1, min(start + longest_run, len(sentences)) + 1):
                 run = tuple(sentences[start:stop])
                 size = sum(map(len, run))
                 if size >= rule.long_words or len(run) >= rule.sentences and size >= rule.min_words:
-                    covered.update(range(start, stop) if run in seen else ())
+                    covered.update(range(edges[start], edges[stop]) if run in seen else ())
+                    bare_windows.difference_update(range(edges[stop] - rule.sure_words + 1, edges[start]))
                     seen.add(run)
-        survivors.append([word for at, sentence in enumerate(sentences) if at not in covered for word in sentence])
+
+        ranks, bridged = [xxhash.xxh32_intdigest(word) >> 16 for word in flat], set()
+        choices = [range(window, window + rule.sure_words - rule.bridge_words + 1) for window in bare_windows]
+        for first in sorted({min(places, key=ranks.__getitem__) for places in choices}):
+            places, bridge = range(first, first + rule.bridge_words), tuple(flat[first : first + rule.bridge_words])
+            bridged.update(places if bridge in seen and covered.isdisjoint(places) else ())
+            seen.add(bridge)
+        survivors.append([word for at, word in enumerate(flat) if at not in covered and at not in bridged])
     return survivors
 
 
@@ -63,6 +76,36 @@ def test_the_first_occurrence_stays_and_short_repeats_are_left_alone(spark):
     assert dict(values(cut, "doc_id", "text")) == expected
 
 
+def test_fifty_repeated_words_are_caught_wherever_their_sentences_end(spark):
+    draw, texts, passages = random.Random(1), [], []
+    for seed in range(150):
+        sentence_words = draw.choice([6, 12, 20, 35, 10_000])
+        passage = " ".join(word + "." * (draw.random() < 1 / sentence_words) for word in words(50, seed, "bb"))
+        for _ in range(2):
+            host, place = prose(8, len(texts)).split(), draw.randrange(72)
+            texts.append(" ".join([*host[:place], passage, *host[place:]]))
+            passages.append(passage)
+    cut = values(remove_repeated_spans(documents(spark, texts)), "doc_id", "text", "n_removed", "removed")
+    assert [text.lower().split() for _, text, _, _ in cut] == surviving_words(texts, SpanRule())
+    assert [text for _, text, _, _ in cut[::2]] == texts[::2]
+    for number, text, n_removed, removed in cut[1::2]:
+        assert n_removed > 0 and passages[number] not in text
+        assert all(texts[number][gap["start"] : gap["end"]].strip() in passages[number] for gap in removed)
+
+
+def test_a_long_passage_without_punctuation_goes_but_for_its_edges(spark):
+    passage = words(2000, 0, "bb")
+    texts = [" ".join([*words(30, seed), *passage, *words(30, seed + 2)]) for seed in (0, 1)]
+    (_, first), (_, second) = values(remove_repeated_spans(documents(spark, texts)), "doc_id", "text")
+    assert first == texts[0] and len(second.split()) <= 30 + 10 + 10 + 30
+    assert second.split()[:30] == words(30, 1) and second.split()[-30:] == words(30, 3)
+
+
+def test_a_bridge_must_fit_into_its_window():
+    with pytest.raises(ValueError, match="bridge_words"):
+        SpanRule(sure_words=30)
+
+
 def test_odd_rows(spark):
     passage, twice, long = prose(5, 1), prose(5, 2), prose(20_000, 3)
     rows = [(0, None), (1, ""), (2, " \n"), (3, twice), (3, twice), (None, passage), (4, f"{long} {passage}")]
