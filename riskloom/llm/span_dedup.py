@@ -1,7 +1,7 @@
 """Removing passages that repeat across or within documents, by sliding spans of sentences.
 
 Only a 64-bit hash and a document number are shuffled per span. Two different spans are therefore taken
-for each other with a chance of 2 ** -64, which over a trillion spans touches one in about forty million.
+for each other with a chance of about 2 ** -64, which over a trillion spans touches one in about forty million.
 """
 
 import re
@@ -15,7 +15,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import as_binary, offsets_of
+from riskloom.llm.arrays import as_binary, offsets_of, owners_of
 from riskloom.llm.frames import attach, spare_name, with_computed
 from riskloom.session import cut_lineage
 
@@ -27,6 +27,7 @@ _SENTENCE = re.compile(
     re.VERBOSE,
 )
 _SPACED_WORD = re.compile(r"\s*+\S++\s*+")
+_HASH_BASE = 0x9E3779B97F4A7C15
 _OUTPUTS = "text string, n_sentences long, n_removed long, removed array<struct<start: long, end: long>>"
 
 
@@ -37,7 +38,7 @@ def split_sentences(text: str) -> list[str]:
 
 @dataclass(frozen=True)
 class _Spans:
-    """Half-open ranges of a text's words, in order, with a hash of each."""
+    """Half-open ranges of words, in order, with a hash of each."""
 
     starts: np.ndarray
     stops: np.ndarray
@@ -77,32 +78,37 @@ class SpanRule:
         if not 0 < self.bridge_words <= self.sure_words:
             raise ValueError("bridge_words must be between 1 and sure_words")
 
-    def _spans(self, sentences: list[str]) -> tuple[np.ndarray, _Spans, _Spans]:
-        """The number of words before each sentence and in all, the runs of sentences, and the bridges."""
-        words = [sentence.lower().split() for sentence in sentences]
-        counted = offsets_of([len(sentence) for sentence in words])
-        runs = self._runs(words, counted)
-        return counted, runs, self._bridges(list(chain.from_iterable(words)), runs)
+    def _spans(self, texts: list[list[str]]) -> tuple[np.ndarray, _Spans, _Spans]:
+        """The number of words before each sentence and in all, the runs of sentences, and the bridges.
 
-    def _runs(self, sentences: list[list[str]], counted: np.ndarray) -> _Spans:
+        The texts, given as their sentences, are numbered end to end, but no span reaches from one into the next.
+        """
+        sentences = [b"".join(map(xxhash.xxh3_64_digest, each.lower().split())) for each in chain.from_iterable(texts)]
+        counted = offsets_of([len(sentence) // 8 for sentence in sentences])
+        text_of = owners_of(offsets_of([len(text) for text in texts]))
+        runs = self._runs(np.fromiter(map(xxhash.xxh3_64_intdigest, sentences), np.uint64), counted, text_of)
+        words = np.frombuffer(b"".join(sentences), ">u8").astype(np.uint64)
+        return counted, runs, self._bridges(words, runs, np.repeat(text_of, np.diff(counted)))
+
+    def _runs(self, sentences: np.ndarray, counted: np.ndarray, text_of: np.ndarray) -> _Spans:
         """The shortest long enough runs that begin or end at each sentence.
 
         Every longer run is covered by those inside it, so a repeated passage is found up to both of its edges.
         """
-        digests = b"".join([xxhash.xxh3_64_digest(" ".join(sentence)) for sentence in sentences])
         edges, needs = np.arange(len(counted)), np.array([[self.min_words], [self.long_words]])
         enough, plenty = np.searchsorted(counted, counted + needs)
         stops = np.minimum(np.maximum(edges + self.sentences, enough), plenty)
         enough, plenty = np.searchsorted(counted, counted - needs, "right") - 1
         starts = np.maximum(np.minimum(edges - self.sentences, enough), plenty)
 
-        runs = np.union1d((edges * len(edges) + stops)[stops < len(edges)], (starts * len(edges) + edges)[starts >= 0])
-        starts, stops = np.divmod(runs, len(edges))
-        places = zip((8 * starts).tolist(), (8 * stops).tolist())
-        hashes = b"".join([xxhash.xxh3_64_digest(digests[start:stop]) for start, stop in places])
-        return _Spans(counted[starts], counted[stops], np.frombuffer(hashes, "<i8"))
+        begun, ended = (edges * len(edges) + stops)[stops < len(edges)], (starts * len(edges) + edges)[starts >= 0]
+        runs = np.sort(np.concatenate([begun, ended]))
+        starts, stops = np.divmod(runs[np.diff(runs, prepend=-1) > 0], len(edges))
+        inside = text_of[starts] == text_of[stops - 1]
+        starts, stops = starts[inside], stops[inside]
+        return _Spans(counted[starts], counted[stops], _range_hashes(sentences, starts, stops))
 
-    def _bridges(self, words: list[str], runs: _Spans) -> _Spans:
+    def _bridges(self, words: np.ndarray, runs: _Spans, text_of: np.ndarray) -> _Spans:
         """A span inside each window of ``sure_words`` words that does not enclose a run with both its edges.
 
         It begins at the word with the least hash among those that leave room for it. All copies of a window
@@ -111,20 +117,34 @@ class SpanRule:
         windows = np.arange(len(words) - self.sure_words + 1)
         next_stop = np.append(runs.stops, len(words))[np.searchsorted(runs.starts, windows, "right")]
         starts = windows[next_stop >= windows + self.sure_words]
+        starts = starts[text_of[starts] == text_of[starts + self.sure_words - 1]]
         if len(starts):
-            ranks = np.frombuffer(b"".join(map(xxhash.xxh32_digest, words)), ">u2")[::2]
-            choices = sliding_window_view(ranks, self.sure_words - self.bridge_words + 1)
-            starts = np.unique(starts + choices[starts].argmin(axis=1))
-        hashes = [xxhash.xxh3_64_digest(" ".join(words[at : at + self.bridge_words])) for at in starts.tolist()]
-        return _Spans(starts, starts + self.bridge_words, np.frombuffer(b"".join(hashes), "<i8"))
+            choices = sliding_window_view((words >> 48).astype(np.uint16), self.sure_words - self.bridge_words + 1)
+            starts = starts + choices[starts].argmin(axis=1)
+            starts = starts[np.diff(starts, prepend=-1) > 0]
+        return _Spans(starts, starts + self.bridge_words, _range_hashes(words, starts, starts + self.bridge_words))
 
     def distinct_spans(self, texts: pa.Array) -> dict:
-        """The hashes of each text's spans, each once."""
-        found = (self._spans(split_sentences(text)) for text in _decoded(texts))
-        return {"spans": [np.union1d(runs.hashes, bridges.hashes) for _, runs, bridges in found]}
+        """The hashes of each text's spans, each once, and whether the text has any of them twice."""
+        split = [split_sentences(text) for text in _decoded(texts)]
+        counted, runs, bridges = self._spans(split)
+        text_starts = counted[offsets_of([len(sentences) for sentences in split])]
+        owners = np.searchsorted(text_starts, np.concatenate([runs.starts, bridges.starts]), "right") - 1
+        hashes = np.concatenate([runs.hashes, bridges.hashes])
+        order = np.lexsort((hashes, owners))
+        owners, hashes = owners[order], hashes[order]
+        is_new = (np.diff(owners, prepend=-1) != 0) | (np.diff(hashes, prepend=0) != 0)
+        bounds = pa.array(np.searchsorted(owners[is_new], np.arange(len(texts) + 1)), pa.int32())
+        return {
+            "spans": pa.ListArray.from_arrays(bounds, hashes[is_new]),
+            "repeats_itself": np.bincount(owners[~is_new], minlength=len(texts)) > 0,
+        }
 
     def cut(self, texts: pa.Array, seen_before: pa.ListArray) -> dict:
-        """Remove what is covered by a span that an earlier document, or this one, already had."""
+        """Remove what is covered by a span that an earlier document, or this one, already had.
+
+        A text whose ``seen_before`` is null is known to repeat nothing, and is not hashed again.
+        """
         results = [self._cut(text, seen) for text, seen in zip(_decoded(texts), seen_before)]
         kept, counts, removed_counts, removed = zip(*results)
         kept = pa.array(kept, pa.string(), mask=texts.is_null().to_numpy(zero_copy_only=False))
@@ -132,8 +152,10 @@ class SpanRule:
 
     def _cut(self, text: str, seen_before: pa.ListScalar) -> tuple[str, int, int, list[tuple[int, int]]]:
         sentences = split_sentences(text)
-        counted, runs, bridges = self._spans(sentences)
-        seen = seen_before.values.to_numpy() if seen_before.is_valid else np.empty(0, np.int64)
+        if not seen_before.is_valid:
+            return text, len(sentences), 0, []
+        counted, runs, bridges = self._spans([sentences])
+        seen = seen_before.values.to_numpy()
         repeated_runs, repeated_bridges = runs.repeated(seen), bridges.repeated(seen)
         if not (repeated_runs.any() or repeated_bridges.any()):
             return text, len(sentences), 0, []
@@ -151,6 +173,13 @@ class SpanRule:
         return _without(text, removed), len(sentences), int(touched.sum()), removed
 
 
+def _range_hashes(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """The polynomial hash of each half-open range of 64-bit values, from running sums."""
+    powers, inverses = (np.cumprod(np.full(len(values), pow(_HASH_BASE, sign, 1 << 64), np.uint64)) for sign in (1, -1))
+    sums = np.insert(np.cumsum(values * powers), 0, 0)
+    return ((sums[stops] - sums[starts]) * inverses[starts]).view(np.int64)
+
+
 def _ranges(pieces: list[str], chosen: np.ndarray) -> list[tuple[int, int]]:
     """The half-open ranges of code points that the chosen ones of a text's consecutive pieces take up."""
     changes = np.flatnonzero(np.diff(chosen, prepend=False, append=False))
@@ -187,16 +216,18 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     unnamed = F.shiftrightunsigned(F.xxhash64("text"), 2) + (1 << 62)
     document = F.coalesce(F.col("doc_id").cast("long"), unnamed)
     numbered = docs.select(document.alias("document"), "text")
-    hashed = with_computed(numbered, ["text"], rule.distinct_spans, "spans array<long>").drop("text")
-    spans = cut_lineage(hashed, "spans").select("document", F.explode("spans").alias("span"))
+    hashed = with_computed(numbered, ["text"], rule.distinct_spans, "spans array<long>, repeats_itself boolean")
+    hashed = cut_lineage(hashed.drop("text"), "spans")
+    spans = hashed.select("document", F.explode("spans").alias("span"))
 
     firsts = spans.groupBy("span").agg(F.min("document").alias("first"), F.count("*").alias("documents"))
     shared = firsts.where(F.col("documents") > 1).drop("documents")
     seen = spare_name(docs, "_seen_before")
-    # A document's list is no longer than its own list of spans.
+    # A document's list is no longer than its own list of spans, and is empty if it repeats only itself.
     later = (
         attach(spans, F.col("span"), shared, "span", "inner")
         .where(F.col("document") != F.col("first"))
+        .unionByName(hashed.where("repeats_itself").select("document"), allowMissingColumns=True)
         .groupBy("document")
         .agg(F.collect_set("span").alias(seen))
     )

@@ -3,6 +3,7 @@
 import random
 from itertools import accumulate
 
+import pyarrow as pa
 import pytest
 import xxhash
 from hypothesis import given
@@ -30,7 +31,7 @@ def surviving_words(texts: list[str], rule: SpanRule, longest_run: int = 40) ->
                     bare_windows.difference_update(range(edges[stop] - rule.sure_words + 1, edges[start]))
                     seen.add(run)
 
-        ranks, bridged = [xxhash.xxh32_intdigest(word) >> 16 for word in flat], set()
+        ranks, bridged = [xxhash.xxh3_64_intdigest(word) >> 48 for word in flat], set()
         choices = [range(window, window + rule.sure_words - rule.bridge_words + 1) for window in bare_windows]
         for first in sorted({min(places, key=ranks.__getitem__) for places in choices}):
             places, bridge = range(first, first + rule.bridge_words), tuple(flat[first : first + rule.bridge_words])
@@ -50,6 +51,16 @@ def test_where_sentences_end():
     assert split_sentences("".join(expected)) == expected
 
 
+@given(st.lists(st.none() | st.text(alphabet="ab  .\n"), min_size=1, max_size=5))
+def test_spans_do_not_depend_on_the_other_texts_of_a_batch(texts):
+    rule = SpanRule(sentences=2, min_words=2, long_words=3, bridge_words=2, sure_words=4)
+
+    def spans_of(batch: list) -> list[dict]:
+        return pa.table(rule.distinct_spans(pa.array(batch, pa.string()))).to_pylist()
+
+    assert spans_of(texts) == [spans_of([text])[0] for text in texts]
+
+
 def test_equals_a_comparison_of_all_runs(spark):
     draw, rule = random.Random(0), SpanRule(sentences=3, min_words=8, long_words=14)
     pool = [prose(1, seed, length=draw.choice([1, 1, 2, 3, 5, 15])) for seed in range(14)]
