@@ -13,6 +13,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.llm.beta import beta_quantile
 from riskloom.llm.frames import attach, constant, let
 from riskloom.llm.urls import COMPOUND_SUFFIXES, host_name, public_suffix, registered_domain, url_host, url_path
 from riskloom.session import cut_lineage
@@ -25,6 +26,8 @@ SPAM_WORDS = tuple("adult bets betting casino cialis escort jackpot payday pills
 _LEVELS = ("suffix", "domain", "name")
 # Prior strengths in pages: the range of estimates, and the value where there are no siblings to compare.
 _WEAKEST, _STRONGEST, _UNINFORMED = 2.0, 1000.0, 10.0
+# Either side of a posterior weighs at least this much, even where its mean rounds to 0 or 1.
+_LEAST_PAGES = 1e-4
 
 
 @dataclass(frozen=True)
@@ -108,9 +111,10 @@ class HostReputation:
         }
         return cls(counts, (bad + 1) / (pages + 2), strengths, compound_suffixes)
 
-    def rate(self, hosts: DataFrame, deviations: float = 1.645) -> DataFrame:
-        """Each distinct ``host`` with the posterior mean ``bad_rate`` and ``bad_rate_bound``, ``deviations`` below it.
+    def rate(self, hosts: DataFrame, confidence: float = 0.95) -> DataFrame:
+        """Each distinct ``host`` with ``bad_rate``, the mean of its beta posterior, and ``bad_rate_bound``.
 
+        The bound is the quantile that the true rate exceeds with the probability ``confidence``.
         Each level counts only the pages that the next one does not, so no page is evidence twice.
         """
         rated = _with_ancestors(hosts.select("host").distinct(), self.compound_suffixes)
@@ -123,17 +127,23 @@ class HostReputation:
             pages, bad = (F.col(f"{level}_{n}") - (F.col(f"{below}_{n}") if below else 0) for n in ("pages", "bad"))
             weight = self.strengths[level] + pages
             mean = (self.strengths[level] * mean + bad) / weight
-        bound = F.greatest(mean - deviations * F.sqrt(mean * (1 - mean) / (weight + 1)), F.lit(0.0))
-        return rated.fillna(0).select("host", mean.alias("bad_rate"), bound.alias("bad_rate_bound"))
+        alpha, beta = (F.greatest(share * weight, F.lit(_LEAST_PAGES)) for share in (mean, 1 - mean))
+        posteriors = rated.fillna(0).select("host", mean.alias("bad_rate"), alpha.alias("alpha"), beta.alias("beta"))
+        bound = beta_quantile(F.col("alpha"), F.col("beta"), 1 - confidence)
+        return posteriors.select("host", "bad_rate", bound.alias("bad_rate_bound"))
 
 
 def judge_urls(
-    rows: DataFrame, reputation: HostReputation, rules: Sequence[UrlRule] = (), max_bad_rate: float = 0.5
+    rows: DataFrame,
+    reputation: HostReputation,
+    rules: Sequence[UrlRule] = (),
+    max_bad_rate: float = 0.5,
+    confidence: float = 0.95,
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict``, ``bad_rate`` and ``bad_rate_bound`` to every row with a ``url``.
 
     The longest rule that fits gives the verdict, and of equally long ones a block. Without one, ``rule`` is null
-    and the URL is blocked if even the bound of its host's rate exceeds ``max_bad_rate``. A null URL and one without
+    and the URL is blocked if its host's rate exceeds ``max_bad_rate`` with ``confidence``. A null URL and one without
     ``://`` have an empty host and path and, like any unknown host, are judged by the priors; so is everything
     when there are no outcomes, which allows it. URLs of any length are taken whole, repeated rows are each returned,
     an empty table stays empty, and columns with the names of the new ones are replaced.
@@ -148,7 +158,7 @@ def judge_urls(
     by_reputation = F.when(F.col("bad_rate_bound") > max_bad_rate, BLOCK).otherwise(ALLOW)
 
     split = rows.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
-    rated = attach(split, host, cut_lineage(reputation.rate(split), "rates"), "host")
+    rated = attach(split, host, cut_lineage(reputation.rate(split, confidence), "rates"), "host")
     return rated.withColumns(
         {"rule": F.concat(rule.host, rule.path), "verdict": F.coalesce(rule.verdict, by_reputation)}
     )

@@ -1,9 +1,12 @@
 """URL rules, and host reputation on outcomes that are made up for the tests."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.llm.beta import beta_quantile
 from riskloom.llm.queries import URL_RULES, url_verdicts
 from riskloom.llm.url_filter import ALLOW, BLOCK, HostReputation, UrlRule, audit_pages, judge_urls
 from riskloom.llm.urls import host_name, public_suffix, registered_domain
@@ -17,6 +20,10 @@ def reputation_of(spark, counts: dict[str, tuple[int, int]], *odd: tuple) -> Hos
     return HostReputation.fit(frame(spark, "url string, bad boolean", [*rows, *odd]))
 
 
+def share_below(value: float, alpha: float, beta: float) -> float:
+    return float(np.mean(np.random.default_rng(0).beta(alpha, beta, 1_000_000) < value))
+
+
 def test_rules_with_odd_rows(spark):
     expected = {
         None: ("", "", None, ALLOW),
@@ -71,9 +78,31 @@ def test_evidence_is_shrunk_from_host_to_domain_to_suffix(spark):
         bad, pages = np.sum([n for host, n in counts.items() if inside in host and outside not in host], axis=0)
         alpha, beta = reputation.strengths[level] * mean + bad, reputation.strengths[level] * (1 - mean) + pages - bad
         mean = alpha / (alpha + beta)
-    deviation = np.sqrt(alpha * beta / (alpha + beta + 1)) / (alpha + beta)
     assert judged["unlucky.good0.org"]["bad_rate"] == pytest.approx(mean)
-    assert judged["unlucky.good0.org"]["bad_rate_bound"] == pytest.approx(mean - 1.645 * deviation)
+    assert share_below(judged["unlucky.good0.org"]["bad_rate_bound"], alpha, beta) == pytest.approx(0.05, abs=0.001)
+
+
+@pytest.mark.parametrize("level", [0.01, 0.05, 0.5, 0.95])
+def test_beta_quantiles_agree_with_closed_forms(spark, level):
+    sizes = [0.02, 0.1, 0.5, 1.0, 3.0, 40.0, 1e4, 1e12]
+    shapes = [(0.5, 0.5), *((size, 1.0) for size in sizes), *((1.0, size) for size in sizes[1:])]
+    rows = frame(spark, "alpha double, beta double", shapes)
+    for alpha, beta, quantile in values(rows.withColumn("quantile", beta_quantile(rows.alpha, rows.beta, level))):
+        if alpha == beta == 0.5:
+            reached = 2 / np.pi * np.arcsin(np.sqrt(quantile))
+        else:
+            reached = quantile**alpha if beta == 1 else -np.expm1(beta * np.log1p(-quantile))
+        assert reached == pytest.approx(level, abs=0.001), (alpha, beta)
+
+
+def test_beta_quantiles_agree_with_random_draws_and_stay_defined_at_the_extremes(spark):
+    extremes = {(1e-4, 1e15): 0.0, (1e15, 1e-4): 1.0, (1e-4, 2.0): 0.0, (2.0, 1e-4): 1.0, (1e12, 1e12): 0.5}
+    rows = frame(spark, "alpha double, beta double", [*product([0.3, 2.5, 70.0, 1e6], repeat=2), *extremes])
+    for alpha, beta, quantile in values(rows.withColumn("quantile", beta_quantile(rows.alpha, rows.beta, 0.05))):
+        if (alpha, beta) in extremes:
+            assert quantile == pytest.approx(extremes[alpha, beta], abs=1e-6)
+        else:
+            assert share_below(quantile, alpha, beta) == pytest.approx(0.05, abs=0.001), (alpha, beta)
 
 
 def test_the_strength_of_the_prior_is_recovered(spark):
