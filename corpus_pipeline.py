@@ -5,6 +5,10 @@ written as Parquet and read again, so a lost executor costs no more than the sta
 stages take texts of any length whole, carry extra columns along, and turn an empty table into an empty one.
 """
 
+from collections.abc import Callable
+from functools import partial
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +19,9 @@ from riskloom.llm.queries import is_held_out, read_table
 from riskloom.llm.simhash import drop_near_duplicates
 from riskloom.llm.span_dedup import remove_repeated_spans
 from riskloom.session import output_folder
+from riskloom.sources.filesystem import Folder
+
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,11 +74,26 @@ STAGES = [
 ]
 
 
+def _stored(spark: SparkSession, folder: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """A stage's finished table, written first if need be. What a stopped attempt left is neither read nor removed."""
+    files = Folder(spark, folder)
+    for attempt in count(1):
+        table = name if attempt == 1 else f"{name}-{attempt}"
+        if not files.has(f"{table}.parquet"):
+            build().write.option(_MARK_SUCCESS, True).parquet(f"{folder}/{table}.parquet")
+            break
+        if files.has(f"{table}.parquet/_SUCCESS"):
+            break
+    return read_table(spark, folder, table)
+
+
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply all stages to the folder's ``documents``; each one's result lies in the new folder ``output``."""
+    """Apply all stages to the folder's ``documents``; each one's result lies in ``output``.
+
+    Given the same ``output`` again, the run resumes after the last finished stage. Other input needs another folder.
+    """
     folder = output_folder(spark, "corpus_pipeline", output)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}.parquet")
-        docs = read_table(spark, folder, name)
+        docs = _stored(spark, folder, name, partial(stage, spark, docs, sf_dir))
     return docs
