@@ -1,6 +1,8 @@
 """The corpus pipeline on documents with planted faults, all made up for the test."""
 
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES, run
 from riskloom.llm.pieces import PieceModel, with_decoded_text
@@ -48,6 +50,26 @@ def test_each_stage_takes_out_its_own_faults(spark, folder):
     assert decoded == [(doc_id, text, len(text)) for doc_id, text in zip(sorted(left), texts)]
 
 
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, folder, monkeypatch):
+    calls = []
+
+    def first(spark, docs, sf_dir):
+        calls.append("first")
+        return docs.where("doc_id < 10")
+
+    def second(spark, docs, sf_dir):
+        calls.append("second")
+        return docs.withColumn("source", F.raise_error("stopped").cast("string")) if len(calls) == 2 else docs
+
+    monkeypatch.setattr("corpus_pipeline.STAGES", [("first", first), ("second", second)])
+    corpus(spark, [*enumerate(CLEAN)]).write.parquet(f"{folder}/documents.parquet")
+    with pytest.raises(SparkRuntimeException, match="stopped"):
+        run(spark, folder, f"{folder}/out")
+    for _ in range(2):
+        assert values(run(spark, folder, f"{folder}/out"), "doc_id") == [(doc_id,) for doc_id in range(10)]
+    assert calls == ["first", "second", "second"]
+
+
 @pytest.mark.parametrize(
     ("name", "kept"),
     [
