@@ -6,6 +6,7 @@ always final: reading is a plain scan, and a write reads and rewrites only the p
 Nothing is changed in place or deleted. One writer per table.
 """
 
+import hashlib
 import json
 import logging
 import uuid
@@ -69,6 +70,10 @@ class CommittedTable:
         """The number of writes so far."""
         return self._manifest()["version"]
 
+    def stamp(self) -> str:
+        """A short name for exactly the files that the table has now, which no other table's rows share."""
+        return hashlib.sha256(json.dumps(self._manifest()["pieces"], sort_keys=True).encode()).hexdigest()[:16]
+
     def exists(self) -> bool:
         return self.version() > 0
 

@@ -173,9 +173,10 @@ class FeatureStore:
         return view
 
     def _bucketed_name(self, name: str) -> str | None:
-        """The catalog table for a copy of a view's snapshot as it is now."""
+        """The catalog table for a copy of a view's snapshot as it is now; an empty snapshot needs none."""
         if self.namespace and self.folder and not any(self._range) and not self._only_keys:
-            return f"{self.namespace}.{name}_v{self.snapshot_table(name).version()}"
+            table = self.snapshot_table(name)
+            return f"{self.namespace}.{name}_v{table.version()}_{table.stamp()}" if table.partitions() else None
         return None
 
     def latest(
@@ -267,9 +268,11 @@ class FeatureStore:
     def fetch(self, features: str | Sequence[str], entities: Sequence[Mapping]) -> DataFrame:
         """A named service, or a list of ``view:feature``, for a few entities given as dicts of keys and inputs.
 
-        The keys become filters on the scans, so only these entities' rows are read and joined.
+        The keys become filters on the scans, so only these entities' rows are read and joined. A field that only
+        some entities have is null for the others.
         """
-        spine = pa.Table.from_pylist(list(entities))
+        fields = dict.fromkeys(field for entity in entities for field in entity)
+        spine = pa.table({field: [entity.get(field) for entity in entities] for field in fields})
         narrowed = copy.copy(self)
         narrowed._only_keys = spine.to_pydict()
         service = features if isinstance(features, str) else FeatureService("listed", features)
