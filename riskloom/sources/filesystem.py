@@ -44,3 +44,9 @@ class Folder:
             stream.close()
         if not self._system.rename(draft, self._hadoop_path(self.path, name)):
             raise OSError(f"could not publish {self.path}/{name}")
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is not yet taken, in one step."""
+        source, target = self._hadoop_path(self.path, name), self._hadoop_path(self.path, new_name)
+        if self.has(new_name) or not self._system.rename(source, target):
+            raise OSError(f"could not rename {self.path}/{name} to {new_name}")

@@ -1,0 +1,59 @@
+"""Putting a stream's backlog in order of time, so that a watermark cannot overtake any of it."""
+
+import json
+import uuid
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from riskloom.functions.times import to_micros
+from riskloom.sources.filesystem import Folder, escape_glob
+from riskloom.streaming.jobs import append_available, await_all
+
+
+def in_time_order(stream: DataFrame, time: str, folder: str) -> Iterator[DataFrame]:
+    """Yield a stream of the same rows, at least once, each time grown by the backlog's next range of ``time``.
+
+    A file source takes files as they were written, whatever times they hold. So all that has arrived is landed
+    first, and cut into as many ranges as it took batches. Rows get ``earlier_peak``: the greatest time in the
+    backlogs before theirs, in microseconds, or 0. With the same ``folder``, a later call goes on from this one.
+    """
+    spark, files = stream.sparkSession, Folder(stream.sparkSession, folder)
+    (landed,) = append_available(folder, landed=stream.withColumn("batch_time", F.current_timestamp()))
+    backlog = spark.readStream.schema(landed.schema).parquet(f"{folder}/landed")
+    staging = backlog.writeStream.foreachBatch(lambda rows, number: _stage(rows, number, time, files))
+    await_all([staging.trigger(availableNow=True).start(checkpointLocation=f"{folder}/_checkpoints/ranges")])
+
+    schema = stream.withColumn("earlier_peak", F.lit(0).cast("long")).schema
+    released = spark.readStream.schema(schema).parquet(f"{escape_glob(folder)}/released-*")
+    waiting = []
+    for marker in sorted(files.names("*.json")):
+        staged = json.loads(files.read(marker))["folder"]
+        numbers = [int(name.partition("=")[2]) for name in files.names(f"{staged}/range=*")]
+        waiting += [(staged, number) for number in sorted(numbers)]
+    for staged, number in waiting:
+        files.rename(f"{staged}/range={number}", f"released-{staged}-{number}")
+        yield released
+    if not waiting:
+        yield released
+
+
+def _stage(rows: DataFrame, number: int, time: str, files: Folder) -> None:
+    """Write one backlog as ranges of about equal size. Where the cuts fall affects only their balance."""
+    if files.has(_marker(number)):
+        return
+    earlier_peak = json.loads(files.read(_marker(number - 1)))["peak"] if number else 0
+    micros = to_micros(F.col(time))
+    batches, peak = rows.agg(F.count_distinct("batch_time"), F.max(micros)).first()
+    shares = [n / batches for n in range(1, batches)]
+    cuts = rows.agg(F.percentile_approx(micros, shares)).first()[0] if shares else []
+    range_no = F.size(F.filter(F.lit(cuts).cast("array<long>"), lambda cut: cut < micros))
+    placed = rows.withColumns({"earlier_peak": F.lit(earlier_peak).cast("long"), "range": range_no}).drop("batch_time")
+    staged = f"ranges-{number}-{uuid.uuid4().hex}"
+    placed.hint("rebalance", "range").write.partitionBy("range").parquet(f"{files.path}/{staged}")
+    files.publish(_marker(number), json.dumps({"folder": staged, "peak": max(earlier_peak, peak or 0)}))
+
+
+def _marker(number: int) -> str:
+    return f"{number:012}.json"

@@ -69,13 +69,13 @@ class StreamJob(ABC):
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived, batch by batch, stop, and return the result."""
-        _await_all(self.start(stream, availableNow=True))
+        await_all(self.start(stream, availableNow=True))
         return self.result()
 
 
 def append_available(folder: str, **streams: DataFrame) -> list[DataFrame]:
     """Run append-only streams into Spark's exactly-once file sink until they have caught up; return their tables."""
-    _await_all([_file_sink(rows, folder, name).trigger(availableNow=True).start() for name, rows in streams.items()])
+    await_all([_file_sink(rows, folder, name).trigger(availableNow=True).start() for name, rows in streams.items()])
     return [rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}") for name, rows in streams.items()]
 
 
@@ -84,7 +84,8 @@ def _file_sink(stream: DataFrame, folder: str, name: str) -> DataStreamWriter:
     return stream.writeStream.format("parquet").options(**places)
 
 
-def _await_all(queries: Sequence[StreamingQuery]) -> None:
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait for the queries to end. If one fails, the others are stopped."""
     try:
         for query in queries:
             query.awaitTermination()

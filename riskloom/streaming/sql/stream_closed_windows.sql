@@ -1,4 +1,4 @@
--- The result when all messages come in one batch, during which the watermark still stands at the epoch.
+-- The result of one run over all messages, however they are cut into files and batches.
 WITH transactions AS (
     FROM {{parsed_messages}} WHERE topic = 'transactions' AND reason IS NULL AND event_timestamp >= TIMESTAMP '1970-01-01'
         AND event_timestamp <= received_at + INTERVAL 5 MINUTE
@@ -13,4 +13,5 @@ SELECT customer_id, window_start, window_start + INTERVAL 1 HOUR AS window_end,
     sum(cents)::DECIMAL(25, 2) AS amount_sum, avg(cents) AS amount_avg
 FROM firsts
 WHERE window_end <= (SELECT max(event_timestamp) - INTERVAL 5 MINUTE FROM transactions)
+    AND received_at <= window_end + INTERVAL 5 MINUTE
 GROUP BY ALL

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import or_zero
@@ -11,6 +11,7 @@ from riskloom.operators.lookup import stack
 from riskloom.session import output_folder
 from riskloom.sources.committed import by_day
 from riskloom.sources.tables import MESSAGES
+from riskloom.streaming.backlog import in_time_order
 from riskloom.streaming.inputs import BATCH_BYTES, file_stream
 from riskloom.streaming.jobs import append_available
 from riskloom.streaming.messages import ALLOWED_LATENESS, ARRIVAL, TRANSACTION_TOPIC
@@ -110,21 +111,29 @@ def stream_sliding_amounts(
     return windows.drop("amount_count").withColumn("amount_sum", F.col("amount_sum").try_cast("decimal(25,2)"))
 
 
+def _is_open(end: Column, lateness: timedelta) -> Column:
+    """Whether a row was received in time for the window with this end, and no earlier run has closed that."""
+    closing = end + lateness // MICROSECOND
+    return (to_micros(F.col("received_at")) <= closing) & (F.col("earlier_peak") < closing) & (end > 0)
+
+
 def closed_windows(transactions: DataFrame, length: timedelta, slide: timedelta, lateness: timedelta) -> DataFrame:
     """An append-mode stream of final window values, on Spark's own watermark and state store.
 
     Unlike ``WindowedAmounts`` it does not remember every id: state is dropped as the watermark, the greatest
-    event time seen minus ``lateness``, passes it. In return a window appears only once it has closed,
-    and a transaction is lost if its slide closed in an earlier batch.
+    event time seen minus ``lateness``, passes it. In return a window appears only once it has closed, and the
+    transactions must come from ``in_time_order``. Each counts in the windows that were open when it was received.
     """
-    length, slide, lateness = (f"{duration // MICROSECOND} microseconds" for duration in (length, slide, lateness))
+    spelt = {duration: f"{duration // MICROSECOND} microseconds" for duration in (length, slide, lateness)}
     first_message = F.min(F.struct(*ARRIVAL, F.col("amount").try_cast("decimal(25,2)").alias("cents")))
     return (
         transactions.withColumn("event_time", F.timestamp_micros(to_micros(F.col("event_timestamp"))))
-        .withWatermark("event_time", lateness)
-        .groupBy("customer_id", "transaction_id", F.window("event_time", slide))
+        .withWatermark("event_time", spelt[lateness])
+        .select("*", F.window("event_time", spelt[length], spelt[slide]))
+        .where(_is_open(F.unix_micros("window.end"), lateness))
+        .groupBy("customer_id", "transaction_id", floor_time(F.col("event_timestamp"), slide), "window")
         .agg(first_message["cents"].alias("cents"))
-        .groupBy("customer_id", F.window("window", length, slide))
+        .groupBy("customer_id", "window")
         .agg(F.count("*").alias("transaction_count"), F.sum("cents").alias("total"), F.count("cents").alias("amounts"))
         .select(
             "customer_id",
@@ -147,14 +156,22 @@ def stream_closed_windows(
 ) -> DataFrame:
     """Append each customer's hour, or longer sliding window, to a table once the watermark has closed it.
 
+    The backlog is fed in order of event time, so the result depends neither on its files nor on ``batch_bytes``.
+    A message that misses a window, since it was received more than ``lateness`` after its end or turned up only
+    after an earlier run had closed it, is kept in the table ``late``. The watermark starts at the epoch.
+
     An event dated more than ``lateness`` after its own receipt would drag the watermark past all that follow.
     It is set aside in the table ``misdated`` instead.
     """
     transactions = TRANSACTION_TOPIC.valid(TRANSACTION_TOPIC.parse(file_stream(spark, MESSAGES, data_dir, batch_bytes)))
     is_misdated = F.col("event_timestamp") > F.col("received_at") + interval(lateness)
-    windows = closed_windows(transactions.where(~is_misdated), length, slide, lateness)
+    first_end = to_micros(floor_time(F.col("event_timestamp") - interval(length), slide) + interval(slide + length))
     folder = output_folder(spark, "stream", output)
-    return append_available(folder, windows=windows, misdated=transactions.where(is_misdated))[0]
+    append_available(folder, misdated=transactions.where(is_misdated))
+    for fed in in_time_order(transactions.where(~is_misdated), "event_timestamp", f"{folder}/backlog"):
+        late = fed.where(~_is_open(first_end, lateness)).drop("earlier_peak")
+        windows, _ = append_available(folder, windows=closed_windows(fed, length, slide, lateness), late=late)
+    return windows
 
 
 JOBS = (stream_hourly_counts, stream_sliding_amounts, stream_closed_windows)

@@ -232,6 +232,28 @@ def test_the_watermark_emits_closed_windows_and_drops_what_is_behind_it(spark, t
         windows = stream_closed_windows(spark, add_file(tmp_path, MESSAGES, batch), str(tmp_path / "job"))
         emitted.append(values(windows, "window_start", "transaction_count"))
     assert emitted == [[], [(NOON, 2)], [(NOON, 2), (NOON + HOUR, 2)]]
+    assert values(spark.read.parquet(f"{tmp_path}/job/late"), "message_id") == [(6,)]
+
+
+def test_closed_windows_do_not_depend_on_files_or_batches(spark, tiny, tmp_path):
+    rows = pq.read_table(MESSAGES.path(tiny))
+    for part in np.array_split(np.random.default_rng(3).permutation(rows.num_rows), 4):
+        folder = add_file(tmp_path, MESSAGES, rows.take(part))
+    in_one_batch = stream_closed_windows(spark, folder)
+    assert_same(stream_closed_windows(spark, folder, batch_bytes=1), in_one_batch)
+    assert_same(in_one_batch, sql_result(tiny, "stream_closed_windows"))
+
+
+def test_closed_windows_judge_lateness_by_receipt_after_an_empty_and_a_stopped_run(spark, tmp_path):
+    closing, output = NOON + HOUR + 5 * MINUTE, str(tmp_path / "job")
+    run = partial(stream_closed_windows, spark, add_file(tmp_path, MESSAGES, []), output, length=2 * HOUR)
+    assert values(run()) == []
+    too_late = closing + timedelta(microseconds=1)
+    add_file(tmp_path, MESSAGES, [message(1, NOON, closing), message(2, NOON, too_late), message(3, NOON + 4 * HOUR)])
+    with pytest.raises(StreamingQueryException, match="stopped on purpose"), stopped_at(1, output):
+        run()
+    assert values(run(), "window_end", "transaction_count") == [(NOON + HOUR, 1), (NOON + 2 * HOUR, 2)]
+    assert values(spark.read.parquet(f"{output}/late"), "message_id") == [(2,)]
 
 
 def test_a_misdated_event_does_not_silence_later_ones(spark, tmp_path):
