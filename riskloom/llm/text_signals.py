@@ -12,6 +12,8 @@ from riskloom.llm.arrays import Words, flat_bytes, hash_slots, owners_of
 from riskloom.llm.frames import ascii_lower
 
 FEATURE_BITS = 16
+# Abuse is measured in every run of so many tokens, about a page, so that a long text cannot dilute it.
+PASSAGE_TOKENS = 500
 
 # Words of personal abuse.
 INSULTS = """asshole bastard bitch clown cretin disgusting dumb dumbass fuck fucking idiot idiots imbecile jerk loser
@@ -70,7 +72,10 @@ class Tokens:
         return np.bincount(self.owners, values, len(self.counts)) / np.maximum(self.counts, 1)
 
     def signals(self) -> dict[str, np.ndarray]:
-        """Measures of each text. All are shares of its tokens, but ``variety``: log distinct over log all tokens."""
+        """Measures of each text. All are shares of its tokens, but ``variety``: log distinct over log all tokens.
+
+        The share of ``insults`` is that of the passage which has the most.
+        """
         present = self._present
         capitals = present & (_LOWER | _UPPER) == _UPPER
         has_symbol, has_letter = present & _SYMBOL > 0, present & _LETTER > 0
@@ -80,23 +85,32 @@ class Tokens:
             "capitals": capitals,
             "mark_runs": self._has_run,
             "irregular": has_symbol | ~has_letter | capitals | self._has_run,
-            "insults": np.isin(self._words, _describe(pa.array(INSULTS))[3]),
         }
         used = np.sort(self.owners << 32 | self._codes)
         uses = np.diff(np.flatnonzero(np.diff(used, prepend=-1, append=-1)))
         distinct = self.counts * self.mean(np.repeat(1 / uses, uses))
         return {
             **{name: self.mean(is_kind[self._codes]) for name, is_kind in kinds.items()},
+            "insults": self.share_of(INSULTS, varied=False),
             "echoes": self.mean(self._echoes),
             "used_once": self.mean(np.repeat(uses == 1, uses)),
             "variety": np.log1p(distinct) / np.log1p(np.maximum(self.counts, 1)),
         }
 
-    def share_of(self, words: Sequence[str]) -> np.ndarray:
-        """The share of each text's tokens that are among the words, or 0 unless two different ones are."""
-        listed = np.isin(self._words, _describe(pa.array(words))[3])[self._codes]
-        used = np.unique(np.stack([self.owners[listed], self._words[self._codes[listed]].view(np.int64)]), axis=1)
-        return self.mean(listed) * (np.bincount(used[0], minlength=len(self.counts)) > 1)
+    def share_of(self, words: Sequence[str], varied: bool = True) -> np.ndarray:
+        """The greatest share of tokens that are among the words, in each whole text or any passage of it.
+
+        If ``varied``, a text or passage counts only if it has two different ones.
+        """
+        places = np.flatnonzero(np.isin(self._words, _describe(pa.array(words))[3])[self._codes])
+        owners, found, firsts = self.owners[places], self._words[self._codes[places]], np.arange(len(places))
+        changes, text_stops = np.cumsum(found != np.roll(found, 1)), np.searchsorted(owners, owners, "right")
+        shares = np.zeros(len(self.counts))
+        for lengths in (self.counts[owners], np.minimum(self.counts[owners], PASSAGE_TOKENS)):
+            stops = np.minimum(np.searchsorted(places, places + lengths), text_stops)
+            qualifies = (changes[stops - 1] > changes) | (not varied)
+            np.maximum.at(shares, owners, qualifies * (stops - firsts) / lengths)
+        return shares
 
     def feature_slots(self) -> np.ndarray:
         """Three rows of slots for all tokens: the bare word, the shape, and the shape with that of the token before."""

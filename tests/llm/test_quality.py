@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from riskloom.llm.label_model import LabelModel
-from riskloom.llm.quality import LABELLERS, abuse_labellers, fit_quality_model, with_quality
+from riskloom.llm.quality import LABELLERS, Labeller, abuse_labellers, fit_quality_model, with_quality
 from riskloom.llm.queries import document_quality, is_held_out, read_table
 from tests.llm.corpora import assert_clutter_kept, cluttered, documents, prose, words
 from tests.support import frame, values
@@ -69,6 +69,18 @@ def test_words_of_abuse_are_learned_from_odd_reviews(spark):
     assert values(judged, "doc_id", "objections") == [(0, ["abuse"]), (1, []), (2, []), (3, [])]
 
 
+@pytest.mark.parametrize(("rude", "objection"), [("Grrümp, blörg!", "abuse"), ("Stupid idiot!", "insults")])
+def test_a_long_text_does_not_hide_an_abusive_passage(spark, rude, objection):
+    # The abusive passages are made up for the test.
+    learned = Labeller("abuse", good_at=0.0, bad_at=0.01, min_tokens=1, words=("blörg", "grrümp"))
+    passage, half = " ".join(f"{prose(1, n)} {rude}" for n in range(4)), prose(1_100, 9)
+    placed = [f"{passage} {half} {half}", f"{half} {passage} {half}", f"{half} {half} {passage}"]
+    scattered = f" {half} ".join(rude.split() * 4)
+    docs = documents(spark, [*placed, scattered, scattered, half]).coalesce(1)
+    judged = values(with_quality(docs, fit_quality_model(docs, [*LABELLERS, learned])), "doc_id", "objections")
+    assert [objection in objections for _, objections in judged] == [True] * 3 + [False] * 3
+
+
 def test_abuse_is_caught_in_held_out_documents(spark, medium, tmp_path):
     labels = read_table(spark, medium, "labels")
     labels.where(~is_held_out()).write.parquet(f"{tmp_path}/labels.parquet")
