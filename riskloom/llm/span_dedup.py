@@ -26,7 +26,15 @@ _SENTENCE = re.compile(
         (?: [.!?。！？]++ ["')\]»”’」]*+ )? \s*+""",
     re.VERBOSE,
 )
-_SPACED_WORD = re.compile(r"\s*+\S++\s*+")
+# The letters of scripts without spaces. Each begins a word, to which any marks and punctuation after it belong.
+_UNSPACED = (
+    "\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"  # Han
+    "\u3041-\u3096\u30a1-\u30fa\uff66-\uff9d\u3105-\u312f\ua000-\ua48c"  # Kana, Bopomofo, Yi
+    "\u0e01-\u0e2e\u0e81-\u0eae\u0f40-\u0f6c\u1000-\u102a\u1780-\u17b3"  # Thai, Lao, Tibetan, Myanmar, Khmer
+)
+_UNSPACED_LETTER = re.compile(f"[{_UNSPACED}]")
+_WORD = re.compile(rf"\S[^\s{_UNSPACED}]*+")
+_SPACED_WORD = re.compile(rf"\s*+{_WORD.pattern}\s*+")
 _HASH_BASE = 0x9E3779B97F4A7C15
 _OUTPUTS = "text string, n_sentences long, n_removed long, removed array<struct<start: long, end: long>>"
 
@@ -36,6 +44,12 @@ def split_sentences(text: str) -> list[str]:
     return _SENTENCE.findall(text)
 
 
+def _words(sentence: str) -> list[str]:
+    """The words in lower case. Where white space alone parts them, ``split`` finds the same ones faster."""
+    lowered = sentence.lower()
+    return lowered.split() if lowered.isascii() or not _UNSPACED_LETTER.search(lowered) else _WORD.findall(lowered)
+
+
 @dataclass(frozen=True)
 class _Spans:
     """Half-open ranges of words, in order, with a hash of each."""
@@ -62,6 +76,7 @@ class SpanRule:
 
     A run needs ``sentences`` sentences and ``min_words`` words, so that a few short phrases may recur by
     chance. With ``long_words`` words it counts however few sentences it has. Case and white space are ignored.
+    In a script without spaces, such as Chinese or Japanese, each letter counts as a word.
 
     A passage that is pasted into the middle of a sentence, or has no punctuation, may hold no such run. Every
     ``sure_words`` words without one get a *bridge* instead, a span of ``bridge_words`` words that ignores where
@@ -83,7 +98,7 @@ class SpanRule:
 
         The texts, given as their sentences, are numbered end to end, but no span reaches from one into the next.
         """
-        sentences = [b"".join(map(xxhash.xxh3_64_digest, each.lower().split())) for each in chain.from_iterable(texts)]
+        sentences = [b"".join(map(xxhash.xxh3_64_digest, _words(each))) for each in chain.from_iterable(texts)]
         counted = offsets_of([len(sentence) // 8 for sentence in sentences])
         text_of = owners_of(offsets_of([len(text) for text in texts]))
         runs = self._runs(np.fromiter(map(xxhash.xxh3_64_intdigest, sentences), np.uint64), counted, text_of)

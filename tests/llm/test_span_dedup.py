@@ -112,6 +112,21 @@ def test_a_long_passage_without_punctuation_goes_but_for_its_edges(spark):
     assert second.split()[:30] == words(30, 1) and second.split()[-30:] == words(30, 3)
 
 
+@pytest.mark.parametrize("first_letter", "一ぁァก𠀀")
+def test_repeats_are_cut_in_scripts_without_spaces(spark, first_letter):
+    def letters(count: int, seed: int) -> str:
+        """Random letters, made up for the test."""
+        return "".join(chr(ord(first_letter) + n) for n in random.Random(seed).choices(range(40), k=count))
+
+    passage, short = ("".join(f"{letters(size, size + n)}。" for n in range(3)) for size in (8, 3))
+    own, unbroken = [f"{letters(12, 20 + n)}。" for n in range(4)], letters(200, 30)
+    texts = [own[0] + passage + own[1] + short, own[2] + passage + own[3] + short, f"a{unbroken}", f"B {unbroken} c"]
+    cut = values(remove_repeated_spans(documents(spark, texts)), "doc_id", "text", "n_removed")
+    assert cut[:3] == [(0, texts[0], 0), (1, own[2] + own[3] + short, 3), (2, texts[2], 0)]
+    _, left, _ = cut[3]
+    assert left.startswith("B ") and left.endswith(" c") and len(left) <= 2 + 10 + 10 + 2
+
+
 def test_a_bridge_must_fit_into_its_window():
     with pytest.raises(ValueError, match="bridge_words"):
         SpanRule(sure_words=30)
