@@ -28,7 +28,7 @@ from riskloom.session import shared_folder
 from riskloom.sources.batch import DatabaseSource
 from riskloom.sources.committed import CommittedTable
 from riskloom.sources.database import Database, normalize_for_insert
-from riskloom.sources.stages import LoadError
+from riskloom.sources.stages import LoadError, Stages
 from riskloom.sources.staging import StagedLoader
 from riskloom.sources.tables import CLAIMS, CREDIT, EVENT_TABLES, LABS, PROFILES, RISK, TRANSACTIONS, Table
 from riskloom.sources.warehouse import Warehouse
@@ -231,3 +231,14 @@ def test_feature_log_holds_each_request_once(spark, awkward, tmp_path):
     log = feature_log_sink(spark, awkward, str(tmp_path))
     assert_same(log.drop("log_id"), sql_result(awkward, "feature_log_entries"))
     assert all(1 <= len(log_id) <= 50 for log_id in records(log, "log_id"))
+
+
+def test_a_stage_is_plain_parquet_and_is_built_once_per_run(spark, tmp_path):
+    first, second = (Stages(spark, str(tmp_path), run) for run in ("first", "second"))
+    first.table("numbers", partial(spark.range, 2))
+    (success,) = tmp_path.glob("numbers/*/_SUCCESS")
+    assert values(spark.read.parquet(str(success.parent))) == [(0,), (1,)]
+    with pytest.raises(Stop), stopped_at(1, str(tmp_path)):
+        second.table("numbers", partial(spark.range, 9))
+    assert values(second.table("numbers", partial(spark.range, 0))) == []
+    assert values(first.table("numbers", partial(spark.range, 9))) == [(0,), (1,)]
