@@ -1,11 +1,16 @@
 """NumPy helpers for the ragged arrays that a batch of texts turns into."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
+
+# The seed of Spark's ``xxhash64``.
+_SPARK_SEED = 42
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -31,6 +36,43 @@ def bounded_slices(sizes: np.ndarray, limit: int) -> list[slice]:
     return [slice(start, stop) for start, stop in pairwise([*firsts.tolist(), len(sizes)])]
 
 
+def in_slices(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.Table]:
+    """The same rows as tables of about ``limit`` bytes in a text column, however small or large the batches are."""
+    waiting, held = [], 0
+    for batch in batches:
+        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy() + 1
+        for part in bounded_slices(sizes, max(limit // 4, 1)):
+            waiting.append(batch[part])
+            held += int(sizes[part].sum())
+            if held >= limit:
+                yield pa.Table.from_batches(waiting).combine_chunks()
+                waiting, held = [], 0
+                pa.default_memory_pool().release_unused()
+    if waiting:
+        yield pa.Table.from_batches(waiting).combine_chunks()
+
+
+def by_value(table: pa.Table, column: str) -> Iterator[tuple]:
+    """Each value of a column without nulls, with the rows that have it, in their order."""
+    encoded = table[column].combine_chunks().dictionary_encode()
+    codes = encoded.indices.to_numpy()
+    ordered = table.take(np.argsort(codes, kind="stable"))
+    for value, (start, stop) in zip(encoded.dictionary.to_pylist(), pairwise(offsets_of(np.bincount(codes)))):
+        yield value, ordered[start:stop]
+
+
+def hashes_of(values: pa.Array) -> np.ndarray:
+    """The unsigned XXH64 of each binary value; the bits are those that Spark's ``xxhash64`` gives."""
+    return np.fromiter(map(xxhash.xxh64_intdigest, values.to_pylist(), repeat(_SPARK_SEED)), np.uint64, len(values))
+
+
+def scrambled(hashes: np.ndarray) -> np.ndarray:
+    """Unsigned values mixed one to one, so that every bit depends on all others (the finalizer of SplitMix64)."""
+    hashes = (hashes ^ (hashes >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    hashes = (hashes ^ (hashes >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return hashes ^ (hashes >> np.uint64(31))
+
+
 def hash_slots(keys: np.ndarray, family: int, bits: int) -> np.ndarray:
     """Slots below ``2 ** bits`` by Fibonacci hashing; each family of keys is scattered differently."""
     golden = np.uint64(0x9E3779B97F4A7C15)
@@ -77,9 +119,9 @@ class Words:
     offsets: np.ndarray
 
     @classmethod
-    def split(cls, units: np.ndarray, bounds: np.ndarray) -> "Words":
-        """The runs of non-zero bytes or code points in the texts that lie between ``bounds``."""
-        inside = units != 0
+    def split(cls, units: np.ndarray, bounds: np.ndarray, blank: int = 0) -> "Words":
+        """The runs of bytes or code points other than ``blank`` in the texts that lie between ``bounds``."""
+        inside = units != blank
         opens = inside.copy()
         opens[1:] &= ~inside[:-1]
         text_starts = bounds[bounds < len(units)]

@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from riskloom.llm.arrays import bounded_slices
+from riskloom.operators.versions import first_rows
 
 SLICE_SIZE = 2 << 20
 
@@ -91,3 +92,13 @@ def attach(rows: DataFrame, key: Column, table: DataFrame, on: str, how: str = "
     keyed_table = table.withColumnRenamed(on, right)
     equal = F.struct(F.col(left).alias("key")) == F.struct(F.col(right).alias("key"))
     return keyed_rows.join(keyed_table, equal, how).drop(left, right)
+
+
+def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int, spread_by: str) -> DataFrame:
+    """Each key's first ``count`` rows with their ``rank``, for counts that Spark does not limit before a shuffle.
+
+    The rows first compete in as many heats per key as there are shuffle partitions, drawn by ``spread_by``.
+    """
+    heat, heats = spare_name(rows, "_heat"), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    drawn = rows.withColumn(heat, F.pmod(F.xxhash64(spread_by), F.lit(heats)))
+    return first_rows(first_rows(drawn, [*keys, heat], order, count, "rank").drop(heat), keys, order, count, "rank")

@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.llm.collocations import mine_collocations
 from riskloom.llm.decontamination import with_benchmark_matches
+from riskloom.llm.divergence import audit_sources
 from riskloom.llm.html_extraction import extract_main_text
 from riskloom.llm.language_id import fit_language_model, with_language
 from riskloom.llm.licenses import scan_licenses
@@ -12,6 +14,7 @@ from riskloom.llm.quality import LABELLERS, abuse_labellers, fit_quality_model,
 from riskloom.llm.simhash import as_hex, near_duplicate_groups
 from riskloom.llm.span_dedup import remove_repeated_spans
 from riskloom.llm.url_filter import ALLOW, BLOCK, HostReputation, UrlRule, audit_pages, judge_urls
+from riskloom.llm.vector_search import VectorIndex, on_grid
 
 URL_RULES = (
     UrlRule(ALLOW, "com"),
@@ -115,6 +118,25 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", "quality_score", keep.alias("keep"), "weak_label", "objections")
 
 
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how far each source's vocabulary is from every other's in its language, and which terms it overuses."""
+    return audit_sources(read_table(spark, data_dir, "documents"), min_documents=3, top_terms=200)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 5, every: int = 50) -> DataFrame:
+    """Find the exact ``k`` greatest inner products among all embeddings, for each id divisible by ``every``.
+
+    Components are first put on a grid of 256ths, so that scores are integers and ties are real ties.
+    """
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", on_grid("embedding", 256).alias("embedding"))
+    return VectorIndex.build(vectors).search(vectors.where(F.col("vec_id") % every == 0), k)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each language's 2,000 most cohesive phrases of two to four words."""
+    return mine_collocations(read_table(spark, data_dir, "documents"), min_count=30, max_words=4, top=2000)
+
+
 JOBS = (
     page_texts,
     url_verdicts,
@@ -125,4 +147,7 @@ JOBS = (
     deduplicated_passages,
     benchmark_overlap,
     encoded_documents,
+    source_divergence,
+    nearest_vectors,
+    phrase_collocations,
 )
