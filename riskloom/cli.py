@@ -44,21 +44,28 @@ def serve(
 
 
 def advance_snapshot(
-    spark: SparkSession, data_dir: str, snapshots: str, end: datetime, view: str = CUSTOMER_VIEW
+    spark: SparkSession,
+    data_dir: str,
+    snapshots: str,
+    end: datetime,
+    view: str = CUSTOMER_VIEW,
+    lookback: timedelta | None = None,
 ) -> DataFrame:
     """Bring a view's stored snapshot up to an end time, continuing from where the last run stopped."""
-    return open_store(spark, data_dir, snapshots).materialize_incremental(view, end)
+    return open_store(spark, data_dir, snapshots).materialize_incremental(view, end, lookback)
 
 
 def list_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the feature views and services with the features that each offers."""
     catalog = open_store(spark, data_dir).catalog
-    views = [{"kind": "view", "name": view.name, "features": [*view.features]} for view in catalog.views.values()]
+    views = [("view", view, [*view.features]) for view in catalog.views.values()]
     services = [
-        {"kind": "service", "name": s.name, "features": [*s.features, *(n for t in s.transforms for n in t.outputs)]}
+        ("service", s, [*s.features, *(name for transform in s.transforms for name in transform.outputs)])
         for s in catalog.services.values()
     ]
-    return summary_frame(spark, views + services, {"kind": "string", "name": "string", "features": "array<string>"})
+    columns = {"kind": "string", "name": "string", "features": "array<string>", "description": "string"}
+    listed = [(kind, defined.name, features, defined.description) for kind, defined, features in views + services]
+    return summary_frame(spark, [dict(zip(columns, line)) for line in listed], columns)
 
 
 def _option(annotation) -> dict | None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.times import within
 from riskloom.operators.transforms import Transform
-from riskloom.operators.versions import newest
+from riskloom.operators.versions import newest, overlay
 from riskloom.schema import Columns, conform
 from riskloom.sources.batch import Source
 
@@ -24,6 +24,7 @@ class Entity:
 
     name: str
     keys: tuple[str, ...]
+    description: str = ""
 
 
 @dataclass(frozen=True)
@@ -32,6 +33,7 @@ class FeatureView:
 
     ``derive`` adds the features that the source does not store. ``ttl`` is how long a value stays
     valid after its event. Only ``online`` views are included when all views are materialized.
+    ``meanings`` describe the features, and are stored as the comments of a snapshot's columns.
     """
 
     name: str
@@ -42,6 +44,8 @@ class FeatureView:
     derive: Callable[[DataFrame], DataFrame] | None = None
     online: bool = True
     tags: Mapping[str, str] = field(default_factory=dict)
+    description: str = ""
+    meanings: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def event_time(self) -> str:
@@ -61,6 +65,10 @@ class FeatureView:
         """The newest of each entity's rows."""
         return newest(rows, self.entity.keys, self.source.recency)
 
+    def merged(self, snapshot: DataFrame, rows: DataFrame) -> DataFrame:
+        """A snapshot in which typed rows have replaced the older ones of their entities."""
+        return overlay(snapshot, rows, self.entity.keys, self.source.recency)
+
     def snapshot(self, spark: SparkSession, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """Each entity's newest features among the events from ``start`` to ``end``, both included."""
         rows = self.source.read(spark).where(within(F.col(self.event_time), start, end))
@@ -79,6 +87,7 @@ class JoinedView:
     ttl: timedelta | None = None
     online: bool = True
     tags: Mapping[str, str] = field(default_factory=dict)
+    description: str = ""
 
     @property
     def entity(self) -> Entity:
@@ -92,19 +101,27 @@ class JoinedView:
     def features(self) -> Columns:
         return {name: kind for part in self.parts for name, kind in part.features.items()}
 
+    @property
+    def meanings(self) -> Mapping[str, str]:
+        return {name: meaning for part in self.parts for name, meaning in part.meanings.items()}
+
     def snapshot(self, spark: SparkSession, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """Entities whose first part has an event in the range. The other parts may be older, but not later."""
         first, *others = self.parts
         return self.join([first.snapshot(spark, start, end), *(part.snapshot(spark, end=end) for part in others)])
 
-    def join(self, snapshots: Sequence[DataFrame]) -> DataFrame:
-        """Join one snapshot per part."""
+    def join(self, snapshots: Sequence[DataFrame], greatest: str | None = None) -> DataFrame:
+        """Join one snapshot per part. ``greatest`` names a column that all have, whose greatest value is kept."""
         first = self.parts[0]
-        keys = list(self.entity.keys)
+        keys, carried = list(self.entity.keys), [greatest] if greatest else []
         created = [F.col(first.source.created_time).alias("created_timestamp")] if first.source.created_time else []
-        joined = snapshots[0].select(*keys, self.event_time, *created, *first.features)
+        joined = snapshots[0].select(*keys, self.event_time, *created, *first.features, *carried)
         for part, snapshot in zip(self.parts[1:], snapshots[1:]):
-            joined = joined.join(snapshot.select(*keys, *part.features), keys)
+            rivals = [F.col(name).alias("_rival") for name in carried]
+            joined = joined.join(snapshot.select(*keys, *part.features, *rivals), keys)
+            if greatest:
+                others = [name for name in joined.columns if name not in (greatest, "_rival")]
+                joined = joined.select(*others, F.greatest(greatest, "_rival").alias(greatest))
         return joined
 
 
@@ -124,6 +141,7 @@ class FeatureService:
     features: Sequence[str]
     transforms: Sequence[Transform] = ()
     tags: Mapping[str, str] = field(default_factory=dict)
+    description: str = ""
 
 
 def pick(choices: Mapping, name: str, kind: str):

@@ -22,6 +22,11 @@ def naive_utc(moment: datetime) -> datetime:
     return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
 
 
+def earlier_by(moment: datetime, duration: timedelta) -> datetime | None:
+    """The moment so long before another, or ``None``, an open bound, if the calendar does not reach that far."""
+    return moment - duration if duration <= moment - datetime.min else None
+
+
 def instant(moment: datetime) -> Column:
     """A time literal."""
     return F.expr(f"TIMESTAMP_NTZ '{naive_utc(moment).isoformat()}'")

@@ -22,6 +22,21 @@ def lookup(
     return rows.join(keyed, packed == F.col("_key"), how).drop("_key")
 
 
+def sharing_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys, null or not, occur among the others. If those are few, the rows are not shuffled."""
+    return lookup(rows, others.select(*keys).distinct(), keys, "left_semi", match_nulls=True)
+
+
+def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that ``sharing_keys`` leaves out."""
+    return lookup(rows, others.select(*keys).distinct(), keys, "left_anti", match_nulls=True)
+
+
+def not_among(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a batch whose keys a far larger table lacks. The table is first narrowed to the batch's keys."""
+    return lookup(batch, sharing_keys(stored.select(*keys), batch, keys), keys, "left_anti", match_nulls=True)
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.operators.lookup import sharing_keys, without_keys
+
 RECENCY = ("event_timestamp", "created_at", "row_id")
 
 
@@ -23,6 +25,16 @@ def newest(rows: DataFrame, keys: Sequence[str], recency: Sequence[str] = RECENC
     return first_rows(rows, keys, [F.desc_nulls_last(name) for name in recency], 1, "_place").drop("_place")
 
 
+def overlay(snapshot: DataFrame, changes: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> DataFrame:
+    """A snapshot, which has one row per key, brought up to date. A change wins only if it is newer.
+
+    Only the changed keys' rows compete. All others pass through, and are not shuffled if the changes are few.
+    """
+    rivals = sharing_keys(snapshot, changes, keys).withColumn("_is_stored", F.lit(True))
+    winners = newest(rivals.unionByName(changes, allowMissingColumns=True), keys, [*recency, "_is_stored"])
+    return without_keys(snapshot, changes, keys).unionByName(winners.select(*snapshot.columns))
+
+
 def earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the least ``order`` values."""
     return first_rows(rows, keys, [F.asc_nulls_last(name) for name in order], 1, "_place").drop("_place")

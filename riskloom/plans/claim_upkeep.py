@@ -3,7 +3,6 @@
 import uuid
 from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,13 +14,12 @@ from riskloom.operators.versions import RECENCY, newest
 from riskloom.plans.catalog import BUSINESS_DATE
 from riskloom.plans.loading import created_between
 from riskloom.session import output_folder
-from riskloom.sources.committed import CommittedTable, by_key
 from riskloom.sources.filesystem import escape_glob
+from riskloom.sources.snapshots import CurrentRows, Snapshot
 from riskloom.sources.tables import CLAIMS
 
 _CLAIM_STATE = ("claim_id", "customer_id", "claim_amount_requested", *RECENCY)
 _CHANGE_COLUMNS = {
-    "run_no": "int",
     "customer_id": "string",
     "change_type": "string",
     "total_claims": "bigint",
@@ -33,22 +31,28 @@ class ClaimTotals:
     """Each customer's claim count and amount, maintained from the new rows alone.
 
     A correction takes the claim's stored version out of one customer's totals and adds the new
-    version to a customer's, so a run never aggregates the claims that it did not touch.
+    version to a customer's, so a run neither aggregates nor rewrites the claims that it did not touch.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
         state = {name: CLAIMS.columns[name] for name in _CLAIM_STATE}
-        self.arrived = CommittedTable(spark, f"{folder}/arrived", state)
-        self.changes = CommittedTable(spark, f"{folder}/changes", _CHANGE_COLUMNS, "run_no")
-        self.claims = CommittedTable(spark, f"{folder}/current_claims", state, by_key(spark, "claim_id"))
-        totals = {name: _CHANGE_COLUMNS[name] for name in ("customer_id", "total_claims", "total_amount")}
-        self._totals = CommittedTable(spark, f"{folder}/totals", totals, by_key(spark, "customer_id"))
+        self.arrived = Snapshot(spark, f"{folder}/arrived")
+        self.claims = CurrentRows(spark, f"{folder}/current_claims", state, ["claim_id"], RECENCY)
+        self._totals = CurrentRows(spark, f"{folder}/totals", _CHANGE_COLUMNS, ["customer_id"], (), "total_claims > 0")
 
     def totals(self) -> DataFrame:
         """The stored totals of every customer who has claims."""
-        return self._totals.read()
+        return self._totals.read().drop("change_type")
+
+    def changes(self) -> DataFrame:
+        """What each run inserted, updated or deleted."""
+        return self._totals.changes.scan().select(F.col("batch_no").cast("int").alias("run_no"), *_CHANGE_COLUMNS)
+
+    def materialize(self) -> None:
+        """Merge the changes of the runs so far into one stored table of totals."""
+        self._totals.materialize()
 
     def refresh(self, history: DataFrame, until: datetime | None = None) -> None:
         """Take in the rows written before ``until``, or all rows, that earlier runs have not seen.
@@ -87,13 +91,9 @@ class ClaimTotals:
 
     def _finish(self, run_no: int) -> None:
         """Apply the rows that a run committed. The claims that its changes are derived from are updated last."""
-        run = f"run-{run_no}"
-        if not self.claims.has(run):
-            arrived = self.arrived.read()
-            self.changes.append(self._changes_by(arrived).withColumn("run_no", F.lit(run_no)), run)
-            changes = self.changes.read([run_no])
-            self._totals.append(changes.where("total_claims > 0"), run, replacing=changes.select("customer_id"))
-            self.claims.upsert(arrived, partial(newest, keys=["claim_id"]), run)
+        if not self._totals.has(run_no):
+            self._totals.append(self._changes_by(self.arrived.read()), run_no)
+        self.claims.append(self.arrived.read(), run_no)
 
     def _changes_by(self, arrived: DataFrame) -> DataFrame:
         def versions(claims: DataFrame, name: str, sign: int) -> DataFrame:
@@ -101,7 +101,7 @@ class ClaimTotals:
             entry = F.struct("customer_id", amount, F.lit(sign).alias("sign"))
             return claims.select("claim_id", F.struct(*RECENCY).alias(f"{name}_rank"), entry.alias(name))
 
-        stored = self.claims.matching(arrived, ["claim_id"])
+        stored = self.claims.read(among=arrived)
         differences = (
             versions(arrived, "new", 1)
             .join(versions(stored, "old", -1), "claim_id", "left")
@@ -113,7 +113,7 @@ class ClaimTotals:
         )
         total_claims = or_zero("total_claims") + F.col("claims")
         change = F.when(or_zero("total_claims") == 0, "insert").when(total_claims == 0, "delete").otherwise("update")
-        totals = self._totals.matching(arrived.unionByName(stored), ["customer_id"])
+        totals = self._totals.read(among=arrived.unionByName(stored))
         return differences.join(totals, "customer_id", "left").select(
             "customer_id",
             change.alias("change_type"),
@@ -133,7 +133,8 @@ def claims_aggregations_refresh(
     history = CLAIMS.read(spark, data_dir)
     for until in (*cutoffs, None):
         totals.refresh(history, until)
-    return totals.changes.read()
+    totals.materialize()
+    return totals.changes()
 
 
 def features_as_known(history: DataFrame, dates: Sequence[datetime]) -> DataFrame:

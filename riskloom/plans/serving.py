@@ -12,7 +12,7 @@ from riskloom.operators.lookup import lookup, merge_by_key
 from riskloom.plans.catalog import CUSTOMER_FEATURES, PREMIUM, VIEW_NAMES, customer_features, open_store
 from riskloom.plans.materialization import customer_consolidated
 from riskloom.session import output_folder, write_dataset
-from riskloom.sources.committed import CommittedTable, by_month
+from riskloom.sources.appends import AppendOnlyTable, Period
 from riskloom.sources.tables import CLAIMS, CREDIT, LABS, POLICIES, PROFILES, QUOTES, REQUEST_LOGS, RISK, SERVICES
 
 # What an underwriter's screen shows from each customer view.
@@ -147,13 +147,13 @@ def batched_lookup_responses(
     return gathered.select("log_id", *lists, "keys_found")
 
 
-def feature_log(spark: SparkSession, folder: str, name: str) -> CommittedTable:
-    """A table of audit rows, kept by month and ordered by request time."""
-    order = ["request_timestamp", "request_id"]
-    return CommittedTable(spark, f"{folder}/{name}", FEATURE_LOG_COLUMNS, by_month("request_timestamp"), order)
+def feature_log(spark: SparkSession, folder: str, name: str) -> AppendOnlyTable:
+    """A table of audit rows, partitioned by month and ordered by request time."""
+    months, order = Period("request_month", "request_timestamp", monthly=True), ["request_timestamp", "request_id"]
+    return AppendOnlyTable(spark, f"{folder}/{name}", FEATURE_LOG_COLUMNS, months, sorted_by=order)
 
 
-def log_requests(log: CommittedTable, requests: DataFrame, services: DataFrame, entity_key: str) -> None:
+def log_requests(log: AppendOnlyTable, requests: DataFrame, services: DataFrame, entity_key: str) -> None:
     """Append an audit row for each request to a known service that the log does not hold yet.
 
     The response time is taken from the requests' ``response_time_ms`` column if they have one.
@@ -167,8 +167,7 @@ def log_requests(log: CommittedTable, requests: DataFrame, services: DataFrame,
             "response_time_ms": response_time.cast("int"),
         }
     )
-    new_entries = entries.join(log.matching(requests, ["request_id"]), "request_id", "left_anti")
-    log.append(new_entries)
+    log.append(log.unseen(entries, ["request_id"]))
 
 
 def feature_log_sink(

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 Columns = Mapping[str, str]
 """Column names with their Spark SQL types, in order."""
@@ -46,6 +46,16 @@ def conform(rows: DataFrame, columns: Columns, subject: str, keep: Sequence[str]
     )
 
 
+def with_comments(rows: DataFrame, comments: Mapping[str, str]) -> DataFrame:
+    """Attach a comment to each named column. Parquet keeps it, and ``DESCRIBE`` shows it."""
+
+    def commented(column: StructField) -> StructField:
+        added = {"comment": comments[column.name]} if column.name in comments else {}
+        return StructField(column.name, column.dataType, column.nullable, column.metadata | added)
+
+    return rows.to(StructType([*map(commented, rows.schema)]))
+
+
 def summary_frame(spark: SparkSession, records: Sequence[Mapping], columns: Columns) -> DataFrame:
     """A frame of a few already computed summary records; absent fields are null."""
     return spark.createDataFrame(pa.Table.from_pylist(list(records), arrow_schema(columns)), ddl(columns))

@@ -7,8 +7,10 @@ from dataclasses import dataclass, field, fields
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.schema import conform
-from riskloom.sources.committed import CommittedTable
+from riskloom.sources.appends import AppendOnlyTable
 from riskloom.sources.database import Database
+from riskloom.sources.deliveries import arriving_files
+from riskloom.sources.snapshots import CurrentRows
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -29,11 +31,17 @@ class Source(ABC):
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows, with the time columns checked and as ``timestamp_ntz``."""
-        rows = self._load(spark)
+        return self._timed(self._load(spark))
+
+    def deliveries(self, spark: SparkSession) -> DataFrame | None:
+        """The same rows as a stream of arriving files, if the source is made of files."""
+        return None
+
+    def _timed(self, rows: DataFrame) -> DataFrame:
         times = {name: "timestamp_ntz" for name in (self.event_time, self.created_time) if name}
         return conform(rows, times, "the source", keep=rows.columns)
 
-    def extended(self, pushed: CommittedTable) -> "Source":
+    def extended(self, pushed: AppendOnlyTable) -> "Source":
         """This source with the rows of a table of pushes."""
         return ExtendedSource(self, pushed, **{option.name: getattr(self, option.name) for option in fields(Source)})
 
@@ -47,6 +55,9 @@ class FileSource(Source):
 
     path: str
 
+    def deliveries(self, spark: SparkSession) -> DataFrame:
+        return self._timed(arriving_files(spark, self.path))
+
     def _load(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.path)
 
@@ -85,13 +96,13 @@ class DatabaseSource(Source):
 
 
 @dataclass(frozen=True)
-class CommittedSource(Source):
-    """A table that one of this library's loading or streaming jobs maintains."""
+class KeptSource(Source):
+    """A table that one of this library's loading or streaming jobs keeps."""
 
-    path: str
+    table: AppendOnlyTable | CurrentRows
 
     def _load(self, spark: SparkSession) -> DataFrame:
-        return CommittedTable(spark, self.path).read()
+        return self.table.read()
 
 
 @dataclass(frozen=True)
@@ -99,7 +110,7 @@ class ExtendedSource(Source):
     """Another source together with the rows that were pushed to it."""
 
     base: Source
-    pushed: CommittedTable
+    pushed: AppendOnlyTable
 
     def _load(self, spark: SparkSession) -> DataFrame:
         return self.base.read(spark).unionByName(self.pushed.read(), allowMissingColumns=True)

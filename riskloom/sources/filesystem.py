@@ -1,4 +1,4 @@
-"""Small metadata files on whichever file system Spark is configured for."""
+"""Folders and small marker files on whichever file system Spark is configured for."""
 
 import re
 import uuid
@@ -12,13 +12,20 @@ def escape_glob(path: str) -> str:
 
 
 class Folder:
-    """A folder in which small text files appear whole or not at all."""
+    """A folder whose entries appear whole or not at all."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._hadoop_path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def exists(self) -> bool:
+        return self._system.exists(self._hadoop_path(self.path))
+
+    def is_file(self) -> bool:
+        """Whether the path names a single file instead."""
+        return self.exists() and self._system.getFileStatus(self._hadoop_path(self.path)).isFile()
+
     def has(self, name: str) -> bool:
         return self._system.exists(self._hadoop_path(self.path, name))
 
@@ -36,14 +43,13 @@ class Folder:
 
     def publish(self, name: str, text: str) -> None:
         """Write a draft, then give it its name in one step."""
-        draft = self._hadoop_path(self.path, f"_draft-{uuid.uuid4().hex}")
-        stream = self._system.create(draft, False)
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._system.create(self._hadoop_path(self.path, draft), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if not self._system.rename(draft, self._hadoop_path(self.path, name)):
-            raise OSError(f"could not publish {self.path}/{name}")
+        self.rename(draft, name)
 
     def rename(self, name: str, new_name: str) -> None:
         """Give an entry a name that is not yet taken, in one step."""

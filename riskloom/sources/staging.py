@@ -1,13 +1,14 @@
 """Bulk appends that pass through staged Parquet files and are safe to repeat."""
 
 import operator
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.schema import SchemaError, conform, ddl
-from riskloom.sources.committed import CommittedTable
+from riskloom.sources.appends import AppendOnlyTable
 from riskloom.sources.tables import Table
 
 
@@ -18,25 +19,21 @@ def refuse_missing_values(rows: DataFrame, table: Table) -> None:
 
 
 class StagedLoader:
-    """Appends numbered loads to ``<location>/<namespace>/<table>``, each row once and tagged with its load."""
+    """Appends numbered loads to ``<location>/<namespace>/<table>``: each row once, and each load as one folder."""
 
     def __init__(self, spark: SparkSession, table: Table, namespace: str, location: str, staging_prefix: str):
         self.spark = spark
         self.table = table
         self.stage = f"{staging_prefix}/{namespace}_{table.name}.parquet"
-        columns = {**table.columns, "load_no": "int"}
         path = f"{location}/{namespace}/{table.name}"
-        self.target = CommittedTable(spark, path, columns, table.partition)
+        self.target = AppendOnlyTable(spark, path, table.columns, table.period, number="load_no")
 
     def load(self, rows: DataFrame, load_no: int) -> None:
         """Stage, check and append a load. One that was already appended changes nothing."""
-        label = f"load-{load_no}"
-        table = self.table
-        if load_no in (loaded := self.target.notes().get("loads", [])):
+        if self.target.has(load_no):
             return
-        path = f"{self.stage}/{label}"
-        conform(rows, table.columns, label).write.mode("overwrite").parquet(path)
+        table, path = self.table, f"{self.stage}/load-{load_no}-{uuid.uuid4().hex}"
+        conform(rows, table.columns, f"load {load_no}").write.parquet(path)
         staged = self.spark.read.schema(ddl(table.columns)).parquet(path)
         refuse_missing_values(staged, table)
-        new_rows = self.target.unseen(staged, [table.identity])
-        self.target.append(new_rows.withColumn("load_no", F.lit(load_no)), label, loads=[*loaded, load_no])
+        self.target.append(self.target.unseen(staged, [table.identity]).distinct(), load_no)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.functions.times import within
 from riskloom.operators.versions import newest
 from riskloom.schema import Columns, conform
-from riskloom.sources.committed import by_day, by_month
+from riskloom.sources.appends import EVENT_DAY, EVENT_MONTH, Period
 
 _VARCHAR = re.compile(r"varchar\((\d+)\)")
 
@@ -51,9 +51,9 @@ class Table:
         return ("event_timestamp", "created_at", self.identity)
 
     @property
-    def partition(self) -> str:
+    def period(self) -> Period:
         """How its stored history is divided: events by day, and the far fewer versions of entities by month."""
-        return (by_day if self.key == self.identity else by_month)("event_timestamp")
+        return EVENT_DAY if self.key == self.identity else EVENT_MONTH
 
     def path(self, data_dir: str) -> str:
         return f"{data_dir}/{self.name}.parquet"

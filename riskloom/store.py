@@ -2,7 +2,7 @@
 
 import copy
 from collections import Counter, defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime, timedelta
 
@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 
 from riskloom.definitions import Catalog, DefinitionError, FeatureService, FeatureView, JoinedView, View
 from riskloom.functions.numbers import is_true
-from riskloom.functions.times import instant, naive_utc
+from riskloom.functions.times import earlier_by, instant, naive_utc, within
 from riskloom.operators.colocated import colocated_lookup
-from riskloom.operators.lookup import lookup, merge_by_key, stack
+from riskloom.operators.lookup import lookup, merge_by_key, sharing_keys, stack, without_keys
 from riskloom.operators.point_in_time import History, point_in_time_join
-from riskloom.schema import SchemaError, conform, require
-from riskloom.session import cut_lineage, side_by_side
-from riskloom.sources.committed import CommittedTable, by_key, by_month
+from riskloom.schema import SchemaError, conform, require, with_comments
+from riskloom.session import side_by_side
+from riskloom.sources.appends import AppendOnlyTable, Period, last_batch
+from riskloom.sources.deliveries import take_deliveries
+from riskloom.sources.snapshots import Snapshot
 
 
 def is_fresh(event_time: Column, ttl: timedelta | None, now: datetime) -> Column:
@@ -29,10 +31,10 @@ def is_fresh(event_time: Column, ttl: timedelta | None, now: datetime) -> Column
 class FeatureStore:
     """A catalog's features, served in bulk.
 
-    Snapshots, with one row per entity, and pushed rows are kept under ``folder``. A view that has no snapshot
-    there is served from the newest rows of its whole history. With a ``namespace`` of the session's catalog,
-    ``materialize`` also copies a snapshot to a bucketed table, which lookups then join without shuffling it
-    for as long as the snapshot does not change.
+    Snapshots, with one row per entity, and pushed rows are kept under ``folder``. A view is served from its
+    snapshot and the rows pushed since; one without a snapshot, from the newest rows of its whole history. With a
+    ``namespace`` of the session's catalog, each snapshot is also copied to a bucketed table, which lookups join
+    without shuffling it until rows are pushed.
     """
 
     def __init__(self, spark: SparkSession, catalog: Catalog, folder: str | None = None, namespace: str | None = None):
@@ -52,16 +54,16 @@ class FeatureStore:
         narrowed._range = (start and naive_utc(start), end and naive_utc(end))
         return narrowed
 
-    def snapshot_table(self, name: str) -> CommittedTable:
-        """Where a view's snapshot is stored, in hash buckets of its entity."""
+    def snapshot_table(self, name: str) -> Snapshot:
+        """Where a view's snapshot is stored."""
         bounds = [f"{side}-{time:%Y%m%dT%H%M%S.%f}" for side, time in zip(("from", "until"), self._range) if time]
-        return self._table("/".join([*bounds, name]), by_key(self.spark, *self.catalog.view(name).entity.keys))
+        return Snapshot(self.spark, self._path(*bounds, self.catalog.view(name).name))
 
     def current(self, name: str) -> DataFrame:
         """The rows that a view is served from."""
         view = self._view(name)
         if self.folder is not None and (stored := self.snapshot_table(name)).exists():
-            rows = stored.read()
+            rows = self._with_pushes(view, stored)
         elif isinstance(view, FeatureView) or any(self._range):
             rows = view.snapshot(self.spark, *self._range)
         else:
@@ -73,22 +75,17 @@ class FeatureStore:
     def materialize(self, name: str, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """Replace a view's snapshot, in one step, with the newest events from ``start`` to ``end``; see ``within``.
 
-        Over all history, a joined view stores its parts as well, from which pushes keep it current.
+        Over all history, a joined view stores its parts as well, from which pushed entities are joined again.
         """
         if start or end:
             return self.within(start, end).materialize(name)
-        view, table = self._view(name), self.snapshot_table(name)
+        pushed, view = self._last_pushes(name), self._view(name)
         if isinstance(view, FeatureView) or any(self._range):
             rows = view.snapshot(self.spark, *self._range)
         else:
             rows = view.join(side_by_side(self.spark, lambda part: self.materialize(part.name), view.parts))
         covered = [moment and moment.isoformat() for moment in self._range]
-        table.replace(rows.withColumn("run_no", F.lit(1)), range=covered, run_no=1)
-        if bucketed := self._bucketed_name(name):
-            buckets, keys = int(self.spark.conf.get("spark.sql.shuffle.partitions")), view.entity.keys
-            writer = table.read().repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
-            writer.saveAsTable(bucketed, format="parquet")
-        return table.read()
+        return self._store(view, rows.withColumn("run_no", F.lit(1)), range=covered, run_no=1, pushed=pushed)
 
     def materialize_all(self, start: datetime | None, end: datetime | None, names: Sequence[str] = ()) -> None:
         """Materialize the named views, or all online ones. Any that already has this closed range is skipped."""
@@ -99,84 +96,169 @@ class FeatureStore:
             missing -= {part.name for view in views if isinstance(view, JoinedView) for part in view.parts}
         side_by_side(self.spark, store.materialize, sorted(missing))
 
-    def materialize_incremental(self, name: str, end: datetime) -> DataFrame:
-        """Merge into a view's snapshot the rows that became known since the last run, up to ``end``.
+    def materialize_incremental(self, name: str, end: datetime, lookback: timedelta | None = None) -> DataFrame:
+        """Merge into a view's snapshot the rows that are known by ``end`` and that no earlier run saw.
+
+        A row is known once it has both happened and been written. It may still be delivered after that time's run.
+        Of a source of files, a checkpoint tells which are new, so such a row is merged whatever its times say. For
+        other sources, or files that are rewritten in place, the events within ``lookback`` of the last end are read
+        again. Pushed rows are folded in.
 
-        A row is known once it has both happened and been written, so one that is written late is
-        picked up by a later run. ``run_no`` tells which run stored each row. The end is committed
-        together with the rows, which makes a stopped or repeated run harmless.
+        ``run_no`` tells which run stored each row. The end never moves back, and is stored together with the rows,
+        which makes a stopped or repeated run harmless.
         """
-        view, table, end = self._view(name), self.snapshot_table(name), naive_utc(end)
-        progress = table.notes()
-        last_end = progress.get("end") and datetime.fromisoformat(progress["end"])
-        if last_end and end <= last_end:
+        view, table = self.catalog.view(name), self.snapshot_table(name)
+        if isinstance(view, JoinedView):
+            return self._join_again(view, lambda part: self.materialize_incremental(part.name, end, lookback))
+        done = table.notes()
+        last_end = done.get("end") and datetime.fromisoformat(done["end"])
+        end = max(naive_utc(end), last_end or datetime.min)
+        progress = {"end": end.isoformat(), "pushed": self._last_pushes(name)}
+        new_rows = self._pushes_since(view, done)
+
+        # Files are consumed before the source is read, so one that comes in between is still new to the next run.
+        is_behind = _known_by(view, last_end) if last_end else None
+        if (files := view.source.deliveries(self.spark)) is not None:
+            behind = take_deliveries(files, f"{table.path}/deliveries", is_behind)
+            progress["delivered"] = behind.last()
+            new_rows.append(behind.scan().where(F.col(behind.number) > done.get("delivered", 0)))
+        if progress.items() <= done.items() and lookback is None:
             return table.read()
 
-        def new_rows(part: FeatureView) -> DataFrame:
-            rows = part.source.read(self.spark).where(_known_by(part, end))
-            return rows.where(~_known_by(part, last_end)) if last_end else rows
+        is_new = ~is_behind if last_end else F.lit(True)
+        if last_end and lookback is not None:
+            is_new |= within(F.col(view.event_time), earlier_by(last_end, lookback))
+        new_rows.append(view.source.read(self.spark).where(is_new & _known_by(view, end)))
+        return self._merge(view, stack(new_rows), **progress)
 
-        run = {"run_no": progress.get("run_no", 0) + 1, "end": end.isoformat()}
-        if isinstance(view, FeatureView):
-            table.upsert(view.typed(new_rows(view)).withColumn("run_no", F.lit(run["run_no"])), view.newest, **run)
-        else:
-            side_by_side(self.spark, lambda part: self.materialize_incremental(part.name, end), view.parts)
-            self._join_again(view, stack(new_rows(part).select(*view.entity.keys) for part in view.parts), **run)
-        return table.read()
+    def repair(self, name: str, lookback: timedelta) -> DataFrame:
+        """Merge all events within ``lookback`` of an incrementally kept snapshot's end, whenever they were written.
+
+        The end stays where it is, and repairing again changes no row. ``timedelta.max`` reaches all history.
+        """
+        view = self._view(name)
+        if isinstance(view, JoinedView):
+            return self._join_again(view, lambda part: self.repair(part.name, lookback))
+        end = self._end_of(name)
+        is_recent = within(F.col(view.event_time), earlier_by(end, lookback), end)
+        return self._merge(view, view.source.read(self.spark).where(is_recent))
+
+    def audit(self, name: str) -> DataFrame:
+        """The entities of which history has, up to an incrementally kept snapshot's end, a newer row than it does.
+
+        ``expected`` and ``stored`` are the times and tie-break of the two rows; the latter is null if there is none.
+        """
+        view = self._single(self._view(name), "audit")
+        keys, version = view.entity.keys, F.struct(*view.source.recency)
+        happened = view.source.read(self.spark).where(within(F.col(view.event_time), end=self._end_of(name)))
+        expected = view.newest(happened).select(*keys, version.alias("expected"))
+        stored = self.snapshot_table(name).read().select(*keys, version.alias("stored"))
+        return lookup(expected, stored, keys, match_nulls=True).where("stored IS NULL OR stored < expected")
 
     def push(self, name: str, rows: DataFrame) -> None:
-        """Add source rows to a view's history, and merge them into its snapshot and those of the views that join it.
+        """Append source rows to a view's history. Nothing else is written.
 
-        They are served at once, seen by ``as_of`` and kept by every later materialization. An older row never
-        replaces a newer one. Pushing rows again changes nothing, so a push that was stopped is simply repeated.
+        They are served at once, also by the views that join this one, are seen by ``as_of``, and are folded into
+        the snapshot by the next materialization. An older row never replaces a newer one. Pushing rows again changes
+        nothing, so a push that was stopped is simply repeated.
         """
-        view = self.catalog.view(name)
-        if not isinstance(view, FeatureView):
-            raise DefinitionError(f"{name} joins other views; push to those")
-        rows = cut_lineage(conform(rows, dict(view.source.read(self.spark).dtypes), "the pushed batch"), "pushed")
-        needed = [*view.entity.keys, view.event_time]
+        view = self._single(self.catalog.view(name), "push to")
+        pushed, needed = self.pushed_table(name), [*view.entity.keys, view.event_time]
+        rows = conform(rows, pushed.columns, "the pushed batch")
         if not rows.where(" OR ".join(f"`{column}` IS NULL" for column in needed)).isEmpty():
             raise SchemaError(f"a pushed row needs a value in each of {', '.join(needed)}")
-
-        pushed, store = self._pushed_table(view), self.within(None, None)
-        pushed.append(pushed.unseen(rows, list(dict.fromkeys([*needed, *view.source.recency]))))
-        if (snapshot := store.snapshot_table(name)).exists():
-            snapshot.upsert(view.typed(rows).withColumn("run_no", F.lit(None).cast("int")), view.newest)
-        for joined in self.catalog.views.values():
-            joins_it = isinstance(joined, JoinedView) and name in [part.name for part in joined.parts]
-            if joins_it and store.snapshot_table(joined.name).exists():
-                store._join_again(joined, rows)
-
-    def _join_again(self, view: JoinedView, changed: DataFrame, **run) -> None:
-        """Bring the changed entities of a joined view up to date from the snapshots of its parts."""
+        unseen = pushed.unseen(rows, list(dict.fromkeys([*needed, *view.source.recency])))
+        if not unseen.isEmpty():
+            pushed.append(unseen.distinct())
+
+    def pushed_table(self, name: str) -> AppendOnlyTable:
+        """Where the rows that were pushed to a view are stored, one batch per push."""
+        view = self._single(self.catalog.view(name), "push to")
+        months = Period("pushed_month", view.event_time, monthly=True)
+        return AppendOnlyTable(self.spark, self._path("pushed", name), dict(view.source.read(self.spark).dtypes), months)
+
+    def _last_pushes(self, name: str) -> dict[str, int]:
+        """The number of the last push to each part of a view."""
+        parts = self.catalog.view(name).parts
+        return {part.name: last_batch(self.spark, self._path("pushed", part.name)) for part in parts}
+
+    def _pushes_since(self, view: View, notes: Mapping) -> list[DataFrame]:
+        """For each part that has any, the pushed rows that the snapshot with these notes does not hold."""
+        folded = defaultdict(int, notes.get("pushed", {}))
+        pending = [name for name, last in self._last_pushes(view.name).items() if last > folded[name]]
+        return [self.pushed_table(name).scan().where(F.col("batch_no") > folded[name]) for name in pending]
+
+    def _with_pushes(self, view: View, stored: Snapshot) -> DataFrame:
+        """A snapshot with the pushes since. Of a joined view, only the pushed entities are joined again."""
+        pushes = [] if any(self._range) else self._pushes_since(view, stored.notes())
+        if not pushes:
+            return stored.read()
+        if isinstance(view, FeatureView):
+            return view.merged(stored.read(), view.typed(pushes[0]))
         keys = view.entity.keys
-        changed = changed.select(*keys).distinct()
-        rows = view.join([self.snapshot_table(part.name).matching(changed, keys) for part in view.parts])
-        numbered = rows.withColumn("run_no", F.lit(run.get("run_no")).cast("int"))
-        self.snapshot_table(view.name).append(numbered, replacing=changed, **run)
+        changed = stack(rows.select(*keys) for rows in pushes)
+        joined = view.join([sharing_keys(self.current(part.name), changed, keys) for part in view.parts])
+        return stack([without_keys(stored.read(), changed, keys), joined])
+
+    def _merge(self, view: FeatureView, rows: DataFrame, **progress) -> DataFrame:
+        """Store the next version of a snapshot, in which source rows have replaced older ones."""
+        table = self.snapshot_table(view.name)
+        done = table.notes()
+        run_no = done.get("run_no", 0) + 1
+        rows = view.typed(rows).withColumn("run_no", F.lit(run_no))
+        merged = view.merged(table.read(), rows) if table.exists() else view.newest(rows)
+        return self._store(view, merged, **done | progress | {"run_no": run_no})
+
+    def _join_again(self, view: JoinedView, advance: Callable[[FeatureView], DataFrame]) -> DataFrame:
+        """Advance the snapshots of a view's parts and, if any has changed since they were joined, join them."""
+        table, pushed = self.snapshot_table(view.name), {}
+        parts = side_by_side(self.spark, advance, view.parts)
+        stored = [self.snapshot_table(part.name) for part in view.parts]
+        if (stamps := [part.stamp() for part in stored]) == table.notes().get("parts"):
+            return table.read()
+        for part in stored:
+            pushed |= part.notes()["pushed"]
+        return self._store(view, view.join(parts, greatest="run_no"), parts=stamps, pushed=pushed)
 
-    def _table(self, name: str, partition: str) -> CommittedTable:
+    def _store(self, view: View, rows: DataFrame, **notes) -> DataFrame:
+        stored = self.snapshot_table(view.name).replace(with_comments(rows, view.meanings), **notes)
+        if bucketed := self._bucketed_name(view):
+            buckets, keys = int(self.spark.conf.get("spark.sql.shuffle.partitions")), view.entity.keys
+            writer = stored.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+            writer.saveAsTable(bucketed, format="parquet")
+        return stored
+
+    def _end_of(self, name: str) -> datetime:
+        if not (end := self.snapshot_table(name).notes().get("end")):
+            raise ValueError(f"the snapshot of {name} has no end; materialize it incrementally first")
+        return datetime.fromisoformat(end)
+
+    def _path(self, *names: str) -> str:
         if self.folder is None:
             raise ValueError("this store has no folder to keep snapshots and pushed rows in")
-        return CommittedTable(self.spark, f"{self.folder}/{name}", partition=partition)
+        return "/".join([self.folder, *names])
 
-    def _pushed_table(self, view: FeatureView) -> CommittedTable:
-        return self._table(f"pushed/{view.name}", by_month(view.event_time))
+    @staticmethod
+    def _single(view: View, action: str) -> FeatureView:
+        if not isinstance(view, FeatureView):
+            raise DefinitionError(f"{view.name} joins other views; {action} those")
+        return view
 
     def _view(self, name: str) -> View:
         """A view whose sources include the rows that were pushed to them."""
         view = self.catalog.view(name)
         if isinstance(view, JoinedView):
             return replace(view, parts=[self._view(part.name) for part in view.parts])
-        if self.folder is not None and (pushed := self._pushed_table(view)).exists():
-            return replace(view, source=view.source.extended(pushed))
+        if self.folder is not None and self._last_pushes(name)[name]:
+            return replace(view, source=view.source.extended(self.pushed_table(name)))
         return view
 
-    def _bucketed_name(self, name: str) -> str | None:
-        """The catalog table for a copy of a view's snapshot as it is now; an empty snapshot needs none."""
+    def _bucketed_name(self, view: View) -> str | None:
+        """The catalog table for a copy of a view's snapshot, if that holds all that is to be served."""
         if self.namespace and self.folder and not any(self._range) and not self._only_keys:
-            table = self.snapshot_table(name)
-            return f"{self.namespace}.{name}_v{table.version()}_{table.stamp()}" if table.partitions() else None
+            table = self.snapshot_table(view.name)
+            if table.exists() and not self._pushes_since(view, table.notes()):
+                return f"{self.namespace}.{view.name}_v{table.version()}_{table.stamp()}"
         return None
 
     def latest(
@@ -197,7 +279,7 @@ class FeatureStore:
         by_entity = defaultdict(list)
         markers, joins = [], {}
         for view, chosen in self.catalog.by_view(features):
-            bucketed = not spine.isStreaming and self._bucketed_name(view.name)
+            bucketed = not spine.isStreaming and self._bucketed_name(view)
             is_bucketed = bucketed and self.spark.catalog.tableExists(bucketed)
             joins[view.entity.keys] = colocated_lookup if is_bucketed and view.entity.keys not in joins else lookup
             rows = self.spark.table(bucketed) if is_bucketed else self.current(view.name)

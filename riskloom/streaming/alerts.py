@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import is_true
 from riskloom.functions.times import HOUR, floor_time
+from riskloom.operators.lookup import sharing_keys
 from riskloom.plans.latency import p99_target, percentiles, statistics, with_sample
-from riskloom.sources.committed import by_day
+from riskloom.sources.appends import Period
 from riskloom.sources.tables import REQUEST_LOGS, SERVICES
 from riskloom.streaming.inputs import BATCH_BYTES, file_stream
 from riskloom.streaming.jobs import StreamJob
@@ -36,15 +37,17 @@ class LatencyAlerts(StreamJob):
     def __init__(self, spark: SparkSession, services: DataFrame, folder: str | None = None):
         super().__init__(spark, folder)
         self.targets = services.select("feature_service", "target_p99_ms")
-        self.output = self.table("service_hours", _STATUS, by_day("window_start"))
-        self.requests = self.table("requests", _REQUEST, by_day("window_start"))
+        self.requests = self.table("requests", _REQUEST, Period("request_day", "window_start"))
+        self.output = self.keyed_table("service_hours", _STATUS, [*_HOUR])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         timed = with_sample(stream).withColumn("window_start", floor_time(F.col("request_timestamp"), HOUR))
         return timed.dropna(subset=[*_HOUR]).select("log_id", *_REQUEST).dropDuplicates(["log_id"]).drop("log_id")
 
-    def process(self, batch: DataFrame, label: str) -> None:
-        in_touched_hours = batch.unionByName(self.requests.matching(batch, [*_HOUR]))
+    def process(self, batch: DataFrame, number: int) -> None:
+        batch = self.staged(batch)
+        earlier = self.requests.during(batch).where(F.col("batch_no") < number).select(*_REQUEST)
+        in_touched_hours = batch.unionByName(sharing_keys(earlier, batch, [*_HOUR]))
         crowded = is_true(F.max("concurrency") > CONCURRENCY_LIMIT).alias("concurrency_alert")
         slow = is_true(F.col("p99_ms") > p99_target())
         hours = (
@@ -52,8 +55,8 @@ class LatencyAlerts(StreamJob):
             .join(self.targets, "feature_service", "left")
             .withColumns({"failures": F.col("requests") - F.col("successes"), "latency_alert": slow})
         )
-        self.output.append(hours, label, replacing=batch.select(*_HOUR).distinct())
-        self.requests.append(batch, label)
+        self.requests.append(batch, number)
+        self.output.append(hours, number)
 
 
 def stream_latency_alerts(

@@ -5,14 +5,15 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators.lookup import stack
-from riskloom.operators.versions import first_rows
+from riskloom.operators.lookup import not_among, stack
+from riskloom.operators.versions import newest
 from riskloom.schema import conform
-from riskloom.sources.committed import by_key, by_month
+from riskloom.sources.appends import EVENT_MONTH
 from riskloom.sources.tables import CLAIMS, MESSAGES
 from riskloom.streaming.inputs import BATCH_BYTES, file_stream
 from riskloom.streaming.jobs import StreamJob
 from riskloom.streaming.messages import ARRIVAL, CLAIM_TOPIC, rejected
+from riskloom.streaming.transactions import HISTORY_BATCH
 
 _EVENT = {"claim_id": "string", "event_timestamp": "timestamp_ntz"}
 _DETAILS = {
@@ -30,7 +31,10 @@ class ClaimIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self.output = self.table("claim_states", self.COLUMNS, by_key(spark, "claim_id"))
+        self.output = self.keyed_table("claim_states", self.COLUMNS, ["claim_id"])
+
+    def output_mode(self) -> str:
+        return "update"
 
     def side_outputs(self, stream: DataFrame) -> Mapping[str, DataFrame]:
         parsed = CLAIM_TOPIC.parse(stream)
@@ -48,14 +52,12 @@ class ClaimIngest(StreamJob):
             .select("claim_id", "latest.*", "event_count")
         )
 
-    def process(self, batch: DataFrame, label: str) -> None:
-        self.output.append(batch, label, replacing=batch.select("claim_id"))
-
 
 class ClaimBackfill(StreamJob):
     """Keeps one row per claim and event time from history and stream.
 
-    History outranks the stream; within either, the row written or received last wins.
+    History outranks the stream; within either, the row written or received last wins. History is written once,
+    and a batch appends the events that the partitions of their own months lack.
     """
 
     COLUMNS = {**_EVENT, **_DETAILS, "provider_id": "string", "origin": "string"}
@@ -63,9 +65,8 @@ class ClaimBackfill(StreamJob):
 
     def __init__(self, spark: SparkSession, history: DataFrame, folder: str | None = None):
         super().__init__(spark, folder)
-        self.output = self.table("claim_timeline", self._STORED, by_month("event_timestamp"))
-        if not self.output.exists():
-            self.output.replace(self._winners(history.withColumn("origin", F.lit("history"))), "history")
+        self.output = self.table("claim_timeline", self._STORED, EVENT_MONTH)
+        self.output.append(newest(history, [*_EVENT]).withColumn("origin", F.lit("history")), HISTORY_BATCH)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         events = (
@@ -75,13 +76,17 @@ class ClaimBackfill(StreamJob):
         )
         return conform(events, self._STORED, "the claim topic")
 
-    def process(self, batch: DataFrame, label: str) -> None:
-        self.output.upsert(batch, self._winners, label)
+    def lacking(self, batch: DataFrame) -> DataFrame:
+        """The streamed events that history does not have."""
+        return not_among(batch, self.output.during(batch).where(F.col("batch_no") == HISTORY_BATCH), [*_EVENT])
+
+    def process(self, batch: DataFrame, number: int) -> None:
+        self.output.append(self.lacking(self.staged(newest(batch, [*_EVENT]))), number)
 
-    @staticmethod
-    def _winners(rows: DataFrame) -> DataFrame:
-        order = [(F.col("origin") == "history").desc(), F.desc_nulls_last("created_at"), F.desc("row_id")]
-        return first_rows(rows, [*_EVENT], order, 1, "place")
+    def result(self) -> DataFrame:
+        """History as it is stored, and of a streamed event that several batches report, the last report."""
+        rows, is_history = self.output.scan(), F.col("batch_no") == HISTORY_BATCH
+        return rows.where(is_history).unionByName(newest(rows.where(~is_history), [*_EVENT])).select(*self.COLUMNS)
 
 
 def stream_claim_ingest(
@@ -96,7 +101,7 @@ def stream_claim_backfill(
 ) -> DataFrame:
     """The claim events of history and stream as one timeline, under the table's column names."""
     job = ClaimBackfill(spark, CLAIMS.read(spark, data_dir), output)
-    return job.catch_up(file_stream(spark, MESSAGES, data_dir, batch_bytes)).select(*job.COLUMNS)
+    return job.catch_up(file_stream(spark, MESSAGES, data_dir, batch_bytes))
 
 
 JOBS = (stream_claim_ingest, stream_claim_backfill)

@@ -7,23 +7,16 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.times import from_micros
 from riskloom.schema import conform
-from riskloom.sources.filesystem import escape_glob
+from riskloom.sources.deliveries import BATCH_BYTES, arriving_files
 from riskloom.sources.tables import MESSAGES, Table
 
-# The most that one batch takes in. A backlog becomes several batches, each of which commits its progress.
-BATCH_BYTES = 16 << 30
+# The most records that one batch takes from a broker.
 BATCH_RECORDS = 50_000_000
 
 
 def file_stream(spark: SparkSession, table: Table, data_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """A table's extract as a stream: the files already there, and those that are added later.
-
-    A batch takes whole files up to ``batch_bytes``, and at least one.
-    """
-    schema = spark.read.parquet(table.path(data_dir)).schema
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
-    # A plain path would have to be a folder; as a pattern it may also be a single file.
-    return conform(reader.parquet(f"{escape_glob(data_dir)}/{{{table.name}.parquet}}"), table.columns, table.name)
+    """A table's extract as a stream, in batches of whole files."""
+    return conform(arriving_files(spark, table.path(data_dir), batch_bytes), table.columns, table.name)
 
 
 def kafka_stream(spark: SparkSession, servers: str, topics: Mapping[str, str], **options: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """What all stream jobs share: a folder, checkpoints, and batches that take effect exactly once."""
 
 import uuid
-from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,19 +8,19 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from riskloom.schema import Columns
 from riskloom.session import output_folder
-from riskloom.sources.committed import CommittedTable
+from riskloom.sources.appends import AppendOnlyTable, Period
+from riskloom.sources.snapshots import CurrentRows
 
 
-class StreamJob(ABC):
+class StreamJob:
     """A job that keeps the table ``output``, any other tables and its checkpoints together in one folder.
 
-    What must be remembered per id lives in Spark's state store, by way of ``prepare``; the tables hold only
-    finished rows. After a stop Spark replays the unfinished batch under the same number. ``process`` labels
-    every write with it and writes a table that it reads last, so a replay completes what is missing and
-    repeats nothing.
+    What must be remembered per key lives in Spark's state store, by way of ``prepare``. A batch only ever adds a
+    folder, named by its number, to a table. After a stop Spark replays the unfinished batch under the same number,
+    and ``process`` writes ``output`` last, so a replay completes what is missing and repeats nothing.
     """
 
-    output: CommittedTable
+    output: AppendOnlyTable | CurrentRows
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
@@ -32,23 +31,35 @@ class StreamJob(ABC):
         """The stream whose batches ``process`` gets. An aggregation here passes on only the keys that a batch has."""
         return stream
 
+    def output_mode(self) -> str:
+        """Whether the prepared stream is one of new rows, ``append``, or of changed ones, ``update``."""
+        return "append"
+
     def side_outputs(self, stream: DataFrame) -> Mapping[str, DataFrame]:
-        """Streams, by table name, that are only ever appended and so can go to Spark's own file sink."""
+        """Streams, by table name, that go straight to Spark's own file sink."""
         return {}
 
-    @abstractmethod
-    def process(self, batch: DataFrame, label: str) -> None:
-        """Bring the job's tables up to date with one batch."""
+    def process(self, batch: DataFrame, number: int) -> None:
+        """Bring the job's tables up to date with one batch. Batches are numbered from 1."""
+        self.output.append(batch, number)
+
+    def is_done(self, number: int) -> bool:
+        """Whether a batch has taken its whole effect."""
+        return self.output.has(number)
 
     def result(self) -> DataFrame:
         """What the job has produced so far."""
         return self.output.read()
 
-    def table(self, name: str, columns: Columns, partition: str, sorted_by: Sequence[str] = ()) -> CommittedTable:
-        """A table in the job's folder."""
-        return CommittedTable(self.spark, f"{self.folder}/{name}", columns, partition, sorted_by)
+    def table(self, name: str, columns: Columns, period: Period | None = None, **layout) -> AppendOnlyTable:
+        """A table of appended rows in the job's folder."""
+        return AppendOnlyTable(self.spark, f"{self.folder}/{name}", columns, period, **layout)
+
+    def keyed_table(self, name: str, columns: Columns, keys: Sequence[str], **rules) -> CurrentRows:
+        """A table in the job's folder with one current row per key."""
+        return CurrentRows(self.spark, f"{self.folder}/{name}", columns, keys, **rules)
 
-    def staged(self, rows: DataFrame, name: str) -> DataFrame:
+    def staged(self, rows: DataFrame, name: str = "batch") -> DataFrame:
         """Store rows that a batch needs several times, in place of the last batch's.
 
         They are read back in the job's own session, where adaptive execution is on even if the stream has state.
@@ -59,12 +70,16 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger) -> list[StreamingQuery]:
         """Start or resume the job's queries. ``trigger`` takes the arguments of ``DataStreamWriter.trigger``."""
 
-        def on_batch(batch: DataFrame, number: int) -> None:
-            self.process(self.staged(batch, "batch"), f"batch-{number}")
+        def on_batch(batch: DataFrame, batch_id: int) -> None:
+            if self.is_done(batch_id + 1):
+                # The state store advances only as a batch is computed.
+                batch.write.format("noop").mode("append").save()
+            else:
+                self.process(batch, batch_id + 1)
 
-        updates = self.prepare(stream).writeStream.outputMode("update").foreachBatch(on_batch)
+        batches = self.prepare(stream).writeStream.outputMode(self.output_mode()).foreachBatch(on_batch)
         appends = [_file_sink(rows, self.folder, name) for name, rows in self.side_outputs(stream).items()]
-        writers = [updates.option("checkpointLocation", f"{self.folder}/_checkpoints/output"), *appends]
+        writers = [batches.option("checkpointLocation", f"{self.folder}/_checkpoints/output"), *appends]
         return [(writer.trigger(**trigger) if trigger else writer).start() for writer in writers]
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.times import SECOND, instant, interval, whole_units
 from riskloom.operators.lookup import lookup, stack
 from riskloom.operators.timeline import Slicing, running_max
-from riskloom.sources.committed import by_day
+from riskloom.sources.appends import Period
 from riskloom.sources.tables import MESSAGES
 from riskloom.streaming.inputs import BATCH_BYTES, file_stream
 from riskloom.streaming.jobs import StreamJob
@@ -16,8 +16,8 @@ from riskloom.streaming.messages import ALLOWED_LATENESS, ARRIVAL, TOPICS, parse
 
 _EVENT = {"message_id": "bigint", "topic": "string", "event_timestamp": "timestamp_ntz", "received_at": "timestamp_ntz"}
 _LATE = {**_EVENT, "watermark_time": "timestamp_ntz", "seconds_late": "bigint"}
-_PEAK = {"day": "int", "topic": "string", "event_timestamp": "timestamp_ntz"}
-_ARRIVAL_DAY = by_day("received_at")
+_PEAK = {"arrival_day": "date", "topic": "string", "event_timestamp": "timestamp_ntz"}
+_ARRIVAL_DAY = Period("arrival_day", "received_at")
 
 
 def _greatest(events: DataFrame, *keys: str) -> DataFrame:
@@ -29,29 +29,30 @@ class LateEventWatch(StreamJob):
 
     The watermark moves with every message, not only between batches, so these are all the events that a
     watermarked job could lose. A batch starts from each topic's daily peaks and the messages of its own first
-    day. If it is out of arrival order, the stored messages that arrived after its first are judged again.
+    day. If it is out of arrival order, the stored messages that arrived after its first are judged again, which
+    can only raise their watermark.
     """
 
     def __init__(self, spark: SparkSession, lateness: timedelta = ALLOWED_LATENESS, folder: str | None = None):
         super().__init__(spark, folder)
         self.lateness = lateness
-        self.output = self.table("late_events", _LATE, _ARRIVAL_DAY)
-        self.peaks = self.table("daily_peaks", _PEAK, "day DIV 10000")
-        self.arrivals = self.table("arrivals", _EVENT, _ARRIVAL_DAY, ["received_at"])
+        self.peaks = self.table("daily_peaks", _PEAK)
+        self.arrivals = self.table("arrivals", _EVENT, _ARRIVAL_DAY, sorted_by=["received_at"])
+        self.output = self.keyed_table("late_events", _LATE, ["message_id"], recency=["watermark_time"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return parse_messages(stream, *TOPICS).where("reason IS NULL").select(*_EVENT)
 
-    def process(self, batch: DataFrame, label: str) -> None:
-        dated = batch.withColumn("day", F.expr(_ARRIVAL_DAY))
-        first_day, first_arrival = dated.agg(F.min("day"), F.min("received_at")).first()
-        if first_arrival is None or self.arrivals.has(label):
+    def process(self, batch: DataFrame, number: int) -> None:
+        batch = self.staged(batch)
+        if (first_arrival := batch.agg(F.min("received_at")).first()[0]) is None:
             return
-        came_before = F.col("received_at") < instant(first_arrival)
-        earlier_days, same_day = self.peaks.read().where(F.col("day") < first_day), self.arrivals.read([first_day])
-        carried = _greatest(stack([earlier_days, same_day.where(came_before)]), "topic").toDF("topic", "carried")
-        later_days = [day for day in self.arrivals.partitions() if day >= first_day]
-        overtaken = self.arrivals.read(later_days).where(~came_before)
+        came_before, is_stored = F.col("received_at") < instant(first_arrival), F.col("batch_no") < number
+        on_earlier_day = F.col("arrival_day") < instant(first_arrival).cast("date")
+        earlier_days = self.peaks.scan().where(is_stored & on_earlier_day)
+        since = self.arrivals.scan().where(is_stored & ~on_earlier_day).select(*_EVENT)
+        carried = _greatest(stack([earlier_days, since.where(came_before)]), "topic").toDF("topic", "carried")
+        overtaken = since.where(~came_before)
 
         events = batch.unionByName(overtaken)
         late = (
@@ -61,9 +62,10 @@ class LateEventWatch(StreamJob):
             .where("event_timestamp < watermark_time")
             .withColumn("seconds_late", whole_units(F.col("watermark_time") - F.col("event_timestamp"), SECOND))
         )
-        self.output.append(late, label, replacing=overtaken.select(*ARRIVAL))
-        self.peaks.upsert(dated.select(*_PEAK), lambda rows: _greatest(rows, "day", "topic"), label)
-        self.arrivals.append(batch, label)
+        dated = batch.withColumn("arrival_day", _ARRIVAL_DAY.of_rows())
+        self.peaks.append(_greatest(dated, "arrival_day", "topic"), number)
+        self.arrivals.append(batch, number)
+        self.output.append(late, number)
 
 
 def stream_late_events(

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +13,7 @@ from riskloom.plans.catalog import CUSTOMER_VIEW, VIEW_NAMES, insurance_catalog
 from riskloom.plans.loading import created_between
 from riskloom.schema import SchemaError, require
 from riskloom.session import output_folder, side_by_side
-from riskloom.sources.batch import CommittedSource
-from riskloom.sources.committed import by_key
+from riskloom.sources.batch import KeptSource
 from riskloom.sources.stages import Stages
 from riskloom.sources.staging import refuse_missing_values
 from riskloom.sources.tables import CREDIT, PROFILES, QUOTES, RISK, TRANSACTIONS, Table
@@ -43,9 +41,12 @@ class StorePush(StreamJob):
         super().__init__(store.spark, folder)
         self.store = store
         self.source = source
-        self.output = store.snapshot_table(VIEW_NAMES[source])
 
-    def process(self, batch: DataFrame, label: str) -> None:
+    def is_done(self, number: int) -> bool:
+        """The store itself ignores the rows that it has been pushed before."""
+        return False
+
+    def process(self, batch: DataFrame, number: int) -> None:
         self.store.push(VIEW_NAMES[self.source], _checked(batch, self.source))
 
     def result(self) -> DataFrame:
@@ -55,8 +56,8 @@ class StorePush(StreamJob):
 class PushIngest(StreamJob):
     """Stores each pushed row of a table once in history, and each key's newest row in a snapshot.
 
-    No row is too late, and neither order nor repetition matters. Callers without a stream can hand
-    their batches to ``process`` directly, each under a label of their own.
+    No row is too late, and neither order nor repetition matters. A batch writes only its own rows, and
+    ``snapshot.materialize()`` folds them in. A job without a stream takes its batches, numbered from 1, by ``process``.
     """
 
     def __init__(
@@ -73,21 +74,21 @@ class PushIngest(StreamJob):
         self.source = source
         self.keys = list(keys)
         self.target = target
-        self.history = self.table("history", source.columns, source.partition)
-        self.snapshot = self.table("snapshot", source.columns, by_key(spark, *keys))
-        self.output = self.snapshot if target == "snapshot" else self.history
+        self.history = self.table("history", source.columns, source.period)
+        self.snapshot = self.keyed_table("snapshot", source.columns, keys, recency=source.recency)
+        self.output = self.history if target == "history" else self.snapshot
 
-    def process(self, batch: DataFrame, label: str) -> None:
+    def process(self, batch: DataFrame, number: int) -> None:
         rows = _checked(batch, self.source)
         if self.target != "snapshot":
-            self.history.append(self.history.unseen(rows, [self.source.identity]), label)
+            self.history.append(self.history.unseen(rows, [self.source.identity]).distinct(), number)
         if self.target != "history":
-            self.snapshot.upsert(rows, partial(newest, keys=self.keys, recency=self.source.recency), label)
+            self.snapshot.append(newest(rows, self.keys, self.source.recency), number)
 
-    def as_source(self) -> CommittedSource:
+    def as_source(self) -> KeptSource:
         """The pushed rows as a source for feature views. If only a snapshot is kept, it refuses point-in-time reads."""
-        has_history = self.output is self.history
-        return CommittedSource(self.output.path, tie_break=self.source.identity, has_history=has_history)
+        table = self.snapshot if self.target == "snapshot" else self.history
+        return KeptSource(table, tie_break=self.source.identity, has_history=table is self.history)
 
     def result(self) -> DataFrame:
         """Each key's newest row with ``history_rows``, the number of rows that history holds for the key."""

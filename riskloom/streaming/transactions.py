@@ -6,50 +6,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.tiers import with_credit_tier, with_risk_tiers
-from riskloom.operators.lookup import lookup, merge_by_key
-from riskloom.sources.committed import CommittedTable, by_day
+from riskloom.operators.lookup import lookup, merge_by_key, not_among
+from riskloom.schema import Columns
+from riskloom.sources.appends import EVENT_DAY, AppendOnlyTable
+from riskloom.sources.snapshots import Snapshot
 from riskloom.sources.tables import CREDIT, MESSAGES, RISK, TRANSACTIONS
+from riskloom.streaming.first_messages import WITHDRAWN, first_messages, standing
 from riskloom.streaming.inputs import BATCH_BYTES, file_stream
 from riskloom.streaming.jobs import StreamJob
 from riskloom.streaming.messages import ARRIVAL, TRANSACTION_TOPIC, rejected
 
-BY_EVENT_DAY = by_day("event_timestamp")
-EVENT_KEY = ("transaction_id", "event_timestamp")
+# Stream batches are numbered from 1, which leaves this number for the history that a table starts from.
+HISTORY_BATCH = 0
 
 
 class TransactionJob(StreamJob):
-    """A job that counts each transaction once, by its first valid message, however late that is.
+    """A job that lands each transaction once, by its first valid message, however late that is.
 
-    The state store remembers every id, so a resend costs one lookup and never reaches ``process``. Should a
-    batch bring an earlier message than the one that was counted, it is passed on to supersede that one. The
+    The state store remembers every id's arrival and event time, so a resend never reaches ``process``. Should a
+    batch bring an earlier message than the one that was landed, a withdrawal of that one is appended with it. The
     results therefore do not depend on the order of batches.
     """
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """Spark gives each batch a time of its own and keeps it on a replay, which tells new rows from stored ones."""
-        fields = dict.fromkeys([*ARRIVAL, "batch_time", *TRANSACTION_TOPIC.columns])
-        now = F.current_timestamp()
-        is_known = (F.col("earliest_batch") != now) | (F.col("latest_batch") != now)
-        return (
-            TRANSACTION_TOPIC.valid(TRANSACTION_TOPIC.parse(stream))
-            .withColumn("batch_time", now)
-            .groupBy("transaction_id")
-            .agg(
-                F.min(F.struct(*fields)).alias("first"),
-                F.min("batch_time").alias("earliest_batch"),
-                F.max("batch_time").alias("latest_batch"),
-                F.collect_set(F.col("event_timestamp").cast("date")).alias("days"),
-            )
-            .where(F.col("first.batch_time") == now)
-            .select("first.*", F.when(is_known, F.col("days")).alias("stored_days"))
-            .drop("batch_time")
-        )
-
-    @staticmethod
-    def superseded(table: CommittedTable, batch: DataFrame) -> DataFrame:
-        """The table's rows of the transactions that the batch has an earlier message for; usually none is read."""
-        places = batch.select("transaction_id", F.explode("stored_days").alias("event_timestamp"))
-        return table.matching(places, ["transaction_id"])
+        messages = TRANSACTION_TOPIC.valid(TRANSACTION_TOPIC.parse(stream))
+        return first_messages(messages, "transaction_id", ["event_timestamp"])
+
+    def landing(self, name: str, columns: Columns) -> AppendOnlyTable:
+        """A table of transactions by event day, with their withdrawals in a partition of their own."""
+        entry = {**columns, **{name: TRANSACTION_TOPIC.columns[name] for name in ARRIVAL}, WITHDRAWN: "boolean"}
+        return self.table(name, entry, EVENT_DAY, divided_by=[WITHDRAWN])
+
+    def result(self) -> DataFrame:
+        return standing(self.output.read())
 
 
 class TransactionIngest(TransactionJob):
@@ -57,14 +46,11 @@ class TransactionIngest(TransactionJob):
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self.output = self.table("transactions", TRANSACTION_TOPIC.columns, BY_EVENT_DAY)
+        self.output = self.landing("transactions", TRANSACTION_TOPIC.columns)
 
     def side_outputs(self, stream: DataFrame) -> Mapping[str, DataFrame]:
         return {"rejects": rejected(TRANSACTION_TOPIC.parse(stream))}
 
-    def process(self, batch: DataFrame, label: str) -> None:
-        self.output.append(batch, label, replacing=self.superseded(self.output, batch).select(*EVENT_KEY))
-
 
 class RiskEnrichment(TransactionJob):
     """Adds the customer's current scores and tiers to each transaction."""
@@ -84,8 +70,8 @@ class RiskEnrichment(TransactionJob):
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self.scores = CommittedTable(spark, f"{self.folder}/customer_scores")
-        self.output = self.table("enriched_transactions", self.COLUMNS, BY_EVENT_DAY)
+        self.scores = Snapshot(spark, f"{self.folder}/customer_scores")
+        self.output = self.landing("enriched_transactions", self.COLUMNS)
 
     def refresh_scores(self, credit: DataFrame, risk: DataFrame) -> None:
         """Store each customer's current scores once for all batches. This may be repeated while the job runs."""
@@ -93,13 +79,16 @@ class RiskEnrichment(TransactionJob):
         risk = risk.select("customer_id", "overall_risk_score", "fraud_risk_score")
         self.scores.replace(merge_by_key([credit, risk], ["customer_id"]))
 
-    def process(self, batch: DataFrame, label: str) -> None:
-        scored = with_risk_tiers(with_credit_tier(lookup(batch, self.scores.read(), ["customer_id"])))
-        self.output.append(scored, label, replacing=self.superseded(self.output, batch).select(*EVENT_KEY))
+    def process(self, batch: DataFrame, number: int) -> None:
+        scored = lookup(self.staged(batch), self.scores.read(), ["customer_id"])
+        self.output.append(with_risk_tiers(with_credit_tier(scored)), number)
 
 
 class TransactionBackfill(TransactionJob):
-    """Keeps one gap-free table: the batch history, plus the streamed transactions that it lacks."""
+    """Keeps one gap-free table: the batch history, plus the streamed transactions that it lacks.
+
+    History is written once. A batch looks for its transactions only in the partitions of their own days.
+    """
 
     COLUMNS = {
         "transaction_id": "string",
@@ -113,16 +102,18 @@ class TransactionBackfill(TransactionJob):
 
     def __init__(self, spark: SparkSession, history: DataFrame, folder: str | None = None):
         super().__init__(spark, folder)
-        self.output = self.table("combined_transactions", {**self.COLUMNS, "origin": "string"}, BY_EVENT_DAY)
-        if not self.output.exists():
-            rows = TRANSACTIONS.without_copies(history, *self.COLUMNS)
-            self.output.replace(rows.withColumn("origin", F.lit("history")), "history")
+        self.output = self.landing("combined_transactions", {**self.COLUMNS, "origin": "string"})
+        fixed = {"origin": F.lit("history"), WITHDRAWN: F.lit(False), **dict.fromkeys(ARRIVAL, F.lit(None))}
+        self.output.append(TRANSACTIONS.without_copies(history, *self.COLUMNS).withColumns(fixed), HISTORY_BATCH)
+
+    def lacking(self, batch: DataFrame) -> DataFrame:
+        """The streamed rows whose id and event time history does not have."""
+        history = self.output.during(batch).where(F.col("batch_no") == HISTORY_BATCH)
+        return not_among(batch, history, ["transaction_id", "event_timestamp"])
 
-    def process(self, batch: DataFrame, label: str) -> None:
-        in_history = self.output.matching(batch, EVENT_KEY).where("origin = 'history'")
-        lacking = batch.join(in_history.select(*EVENT_KEY), [*EVENT_KEY], "left_anti")
-        superseded = self.superseded(self.output, batch).where("origin = 'stream'").select(*EVENT_KEY)
-        self.output.append(lacking.withColumns({"origin": F.lit("stream"), "channel": F.lit(None)}), label, superseded)
+    def process(self, batch: DataFrame, number: int) -> None:
+        lacking = self.lacking(self.staged(batch))
+        self.output.append(lacking.withColumns({"origin": F.lit("stream"), "channel": F.lit(None)}), number)
 
 
 def stream_transaction_ingest(
@@ -138,7 +129,7 @@ def stream_risk_enrichment(
     """Every streamed transaction with its customer's newest credit and risk scores and their tiers."""
     job = RiskEnrichment(spark, output)
     job.refresh_scores(CREDIT.current(spark, data_dir), RISK.current(spark, data_dir))
-    return job.catch_up(file_stream(spark, MESSAGES, data_dir, batch_bytes))
+    return job.catch_up(file_stream(spark, MESSAGES, data_dir, batch_bytes)).drop(*ARRIVAL)
 
 
 def stream_transaction_backfill(
@@ -146,7 +137,7 @@ def stream_transaction_backfill(
 ) -> DataFrame:
     """The transactions of history and stream together, once per id and event time; history wins."""
     job = TransactionBackfill(spark, TRANSACTIONS.read(spark, data_dir), output)
-    return job.catch_up(file_stream(spark, MESSAGES, data_dir, batch_bytes))
+    return job.catch_up(file_stream(spark, MESSAGES, data_dir, batch_bytes)).drop(*ARRIVAL)
 
 
 JOBS = (stream_transaction_ingest, stream_risk_enrichment, stream_transaction_backfill)

@@ -6,17 +6,19 @@ from pyspark.sql import functions as F
 from riskloom.functions.numbers import or_zero
 from riskloom.functions.times import DAY, MICROSECOND, instant, to_micros
 from riskloom.operators.dominance import with_dominated_sum
-from riskloom.operators.lookup import stack
+from riskloom.operators.lookup import sharing_keys, stack
 from riskloom.operators.timeline import Slicing, running_max
 from riskloom.operators.trailing import with_trailing
 from riskloom.plans.transactions import VELOCITY
 from riskloom.sources.tables import MESSAGES
+from riskloom.streaming.first_messages import WITHDRAWN, first_messages, standing
 from riskloom.streaming.inputs import BATCH_BYTES, file_stream
 from riskloom.streaming.messages import ARRIVAL, TRANSACTION_TOPIC
-from riskloom.streaming.transactions import BY_EVENT_DAY, EVENT_KEY, TransactionJob
+from riskloom.streaming.transactions import TransactionJob
 
 _CUSTOMER = ["customer_id"]
 _TRANSACTION = ("transaction_id", "customer_id", "event_timestamp", *ARRIVAL)
+_ROW = ("transaction_id", "counted_in")
 
 
 class VelocityMonitor(TransactionJob):
@@ -24,23 +26,27 @@ class VelocityMonitor(TransactionJob):
 
     A late arrival changes no row already written, but counts for the ones after it. The table doubles as the
     customers' recent activity, of which a batch reads the days next to its own. If a batch is out of arrival
-    order, the rows there that arrived after its first are counted again.
+    order, the rows there that arrived after its first are withdrawn and counted again.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
         columns = {name: TRANSACTION_TOPIC.columns[name] for name in _TRANSACTION}
-        self.output = self.table("velocity_features", columns | {c.name: "bigint" for c in VELOCITY}, BY_EVENT_DAY)
+        counts = dict.fromkeys([*(count.name for count in VELOCITY), "counted_in"], "bigint")
+        self.output = self.landing("velocity_features", columns | counts)
 
-    def process(self, batch: DataFrame, label: str) -> None:
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        messages = TRANSACTION_TOPIC.valid(TRANSACTION_TOPIC.parse(stream)).select(*_TRANSACTION)
+        return first_messages(messages, "transaction_id", [*_CUSTOMER, "event_timestamp"])
+
+    def process(self, batch: DataFrame, number: int) -> None:
         """Count all earlier transactions in each window, and take off the few that had not arrived yet."""
-        first_arrival = batch.agg(F.min("received_at")).first()[0]
-        if first_arrival is None or self.output.has(label):
+        entries = self.staged(batch)
+        if (first_arrival := entries.agg(F.min("received_at")).first()[0]) is None:
             return
         is_open = F.col("received_at") >= instant(first_arrival)
-        superseded = self.superseded(self.output, batch)
-        stored = self._activity_near(stack([batch, superseded])).join(batch, "transaction_id", "left_anti")
-        activity = self.staged(stack([batch, stored.withColumn("is_stored", F.lit(True))]), "activity")
+        arrived, stored = entries.where(~F.col(WITHDRAWN)), self._activity_near(entries)
+        activity = self.staged(stack([arrived, stored.join(arrived, "transaction_id", "left_anti")]), "activity")
 
         counted = with_trailing(activity.select(*_TRANSACTION), _CUSTOMER, "event_timestamp", VELOCITY, False)
         counts = (
@@ -48,14 +54,18 @@ class VelocityMonitor(TransactionJob):
             .join(self._not_yet_arrived(activity, is_open), "transaction_id", "left")
             .withColumns({count.name: F.col(count.name) - or_zero(f"unknown_{count.name}") for count in VELOCITY})
         )
-        recounted = activity.where(is_open & F.col("is_stored"))
-        self.output.append(counts, label, replacing=stack([recounted, superseded]).select(*EVENT_KEY))
+        counts = counts.withColumns({"counted_in": F.lit(number), WITHDRAWN: F.lit(False)})
+        self.output.append(stack([counts, stored.where(is_open).withColumn(WITHDRAWN, F.lit(True))]), number)
+
+    def result(self) -> DataFrame:
+        return standing(self.output.read(), _ROW).drop("counted_in")
 
     def _activity_near(self, transactions: DataFrame) -> DataFrame:
         """The same customers' stored transactions on the days that a window can reach."""
         day, reach = F.col("event_timestamp").cast("date"), -(-max(count.window for count in VELOCITY) // DAY)
         days = F.explode(F.sequence(day - reach, day + reach)).alias("event_timestamp")
-        return self.output.matching(transactions.select(*_CUSTOMER, days), _CUSTOMER).select(*_TRANSACTION)
+        on_those_days = standing(self.output.during(transactions.select(days)), _ROW)
+        return sharing_keys(on_those_days, transactions, _CUSTOMER).select(*_TRANSACTION, "counted_in")
 
     def _not_yet_arrived(self, activity: DataFrame, is_open: Column) -> DataFrame:
         """Per open transaction that overtook others, how many in each of its windows arrived only after it.

@@ -1,5 +1,6 @@
 """Per-customer transaction aggregates over tumbling and sliding windows."""
 
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,83 +8,168 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import or_zero
 from riskloom.functions.times import DAY, HOUR, MICROSECOND, floor_time, from_micros, interval, to_micros
-from riskloom.operators.lookup import stack
-from riskloom.session import output_folder
-from riskloom.sources.committed import by_day
+from riskloom.session import side_by_side
+from riskloom.sources.appends import Period
 from riskloom.sources.tables import MESSAGES
-from riskloom.streaming.backlog import in_time_order
+from riskloom.streaming.first_messages import WITHDRAWN, Expiry, first_messages, standing
 from riskloom.streaming.inputs import BATCH_BYTES, file_stream
-from riskloom.streaming.jobs import append_available
-from riskloom.streaming.messages import ALLOWED_LATENESS, ARRIVAL, TRANSACTION_TOPIC
-from riskloom.streaming.transactions import BY_EVENT_DAY, EVENT_KEY, TransactionJob
+from riskloom.streaming.jobs import StreamJob, await_all
+from riskloom.streaming.messages import ALLOWED_LATENESS, TRANSACTION_TOPIC
 
 _WINDOW = {"customer_id": "string", "window_start": "timestamp_ntz", "window_end": "timestamp_ntz"}
+_VALUES = {"transaction_count": "bigint", "amount_sum": "decimal(25,2)", "amount_avg": "double"}
+_TILE = {"customer_id": "string", "first_end": "timestamp_ntz", "last_end": "timestamp_ntz"}
 _SUMS = {"transaction_count": "bigint", "amount_count": "bigint", "amount_sum": "decimal(38,2)"}
 
+# What it takes to withdraw a transaction from its windows again.
+_CONTRIBUTION = ("customer_id", "event_timestamp", "amount")
+
 
 def _add_up(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in _SUMS))
 
 
-def _finished(parts: DataFrame) -> DataFrame:
-    """One row per window that has a transaction; its sum and mean are null if none has an amount."""
-    total, amounts = F.col("amount_sum"), F.col("amount_count")
-    values = {"amount_sum": F.when(amounts > 0, total), "amount_avg": F.try_divide(total.cast("double"), amounts)}
-    return _add_up(parts, *_WINDOW).where("transaction_count > 0").withColumns(values)
+@dataclass(frozen=True)
+class Windows:
+    """Windows of one ``length`` that start every ``slide``, and close ``lateness`` after their end.
+
+    Whether a transaction is in time goes by when it was received. Spark's own watermark moves only between
+    batches, which would make the result depend on where they are cut.
+    """
+
+    length: timedelta
+    slide: timedelta
+    lateness: timedelta = ALLOWED_LATENESS
+
+    def __post_init__(self):
+        if self.length % self.slide:
+            raise ValueError("the window's length must be a multiple of its slide")
 
+    def last_end(self) -> Column:
+        """The end of the last window that holds a row's event."""
+        return floor_time(F.col("event_timestamp"), self.slide) + interval(self.length)
 
-class WindowedAmounts(TransactionJob):
+    def with_contribution(self, entries: DataFrame) -> DataFrame:
+        """Add the ends of the first and last window that an entry is in time for, and what it adds or takes off."""
+        last_closed = floor_time(F.col("received_at") - interval(self.lateness + MICROSECOND), self.slide)
+        first_start = F.greatest(floor_time(F.col("event_timestamp"), self.slide), last_closed)
+        cents, sign = F.col("amount").try_cast("decimal(25,2)"), F.when(F.col(WITHDRAWN), -1).otherwise(1)
+        return entries.withColumns(
+            {
+                "first_end": first_start + interval(self.slide),
+                "last_end": self.last_end(),
+                "transaction_count": sign,
+                "amount_count": F.when(cents.isNotNull(), sign).otherwise(0),
+                "amount_sum": sign * or_zero(cents),
+            }
+        )
+
+    def totals(self, contributions: DataFrame) -> DataFrame:
+        """Each window's count, sum and mean; the last two are null if no transaction has an amount."""
+        first, last = to_micros(F.col("first_end")), to_micros(F.col("last_end"))
+        ends = F.explode(F.sequence(first, last, F.lit(self.slide // MICROSECOND).cast("long")))
+        sums = _add_up(contributions.where("first_end <= last_end").withColumn("end", ends), "customer_id", "end")
+        end, total, amounts = from_micros(F.col("end")), F.col("amount_sum"), F.col("amount_count")
+        return sums.select(
+            "customer_id",
+            (end - interval(self.length)).alias("window_start"),
+            end.alias("window_end"),
+            "transaction_count",
+            F.when(amounts > 0, total.try_cast(_VALUES["amount_sum"])).alias("amount_sum"),
+            F.try_divide(total.cast("double"), amounts).alias("amount_avg"),
+        )
+
+
+class WindowedAmounts(StreamJob):
     """Keeps each customer's count, sum and mean per window, open windows included.
 
-    A window closes ``lateness`` after its end, going by when a message was received. Spark's own
-    watermark moves only between batches, which would make the result depend on where they are cut.
+    The totals live in Spark's state store, and a batch writes only the windows that it changes. Batches may come
+    in any order, so no state is ever dropped. ``output.materialize()`` folds the changes into one snapshot.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        length: timedelta,
-        slide: timedelta,
-        lateness: timedelta = ALLOWED_LATENESS,
-        folder: str | None = None,
-    ):
-        if length % slide:
-            raise ValueError("the window's length must be a multiple of its slide")
+    def __init__(self, spark: SparkSession, windows: Windows, folder: str | None = None):
         super().__init__(spark, folder)
-        self.length = length
-        self.slide = slide
-        self.lateness = lateness
-        self.output = self.table("windows", {**_WINDOW, **_SUMS, "amount_avg": "double"}, by_day("window_end"))
-        self.counted = self.table("transactions", TRANSACTION_TOPIC.columns, BY_EVENT_DAY)
-
-    def process(self, batch: DataFrame, label: str) -> None:
-        superseded = self.superseded(self.counted, batch)
-        entries = stack([batch.withColumn("weight", F.lit(1)), superseded.withColumn("weight", F.lit(-1))])
-        self.output.upsert(self._changes(entries), _finished, label)
-        self.counted.append(batch, label, replacing=superseded.select(*EVENT_KEY))
-
-    def _changes(self, entries: DataFrame) -> DataFrame:
-        """Sum transactions into tiles one slide long, and copy only the tiles to their windows."""
-        tile_start = floor_time(F.col("event_timestamp"), self.slide)
-        slide = interval(self.slide)
-        last_closed = floor_time(F.col("received_at") - interval(self.lateness + MICROSECOND), self.slide)
-        cents = F.col("amount").try_cast("decimal(25,2)")
-        weight = F.col("weight")
-        contributions = entries.select(
-            "customer_id",
-            to_micros(F.greatest(tile_start, last_closed) + slide).alias("first_end"),
-            to_micros(tile_start + interval(self.length)).alias("last_end"),
-            weight.alias("transaction_count"),
-            F.when(cents.isNotNull(), weight).otherwise(0).alias("amount_count"),
-            (weight * or_zero(cents)).alias("amount_sum"),
+        self.windows = windows
+        self.output = self.keyed_table("windows", {**_WINDOW, **_VALUES}, [*_WINDOW], present="transaction_count > 0")
+
+    def output_mode(self) -> str:
+        return "update"
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        messages = TRANSACTION_TOPIC.valid(TRANSACTION_TOPIC.parse(stream)).drop("transaction_type", "merchant_category")
+        entries = first_messages(messages, "transaction_id", _CONTRIBUTION)
+        return self.windows.totals(self.windows.with_contribution(entries))
+
+
+class ClosedWindows(StreamJob):
+    """Appends each window once, when the watermark has closed it, and then forgets its transactions.
+
+    The watermark is the greatest event time minus the allowed lateness. The files of a backlog come in any order,
+    so it stands still while one is worked off and moves when that is done. Until then each batch adds its sums, by
+    customer and slide, to ``tiles``. Timers drop the ids of closed windows, which keeps the state bounded.
+
+    A transaction that misses a window, since it was received too late or an earlier run has closed it, is kept in
+    ``late``. One dated more than the lateness after its own receipt would drag the watermark past all that follow,
+    and is kept in ``misdated`` instead of being counted.
+    """
+
+    def __init__(self, spark: SparkSession, windows: Windows, folder: str | None = None):
+        super().__init__(spark, folder)
+        self.windows = windows
+        self.late = self.table("late", {**TRANSACTION_TOPIC.columns, WITHDRAWN: "boolean"})
+        self.misdated = self.table("misdated", TRANSACTION_TOPIC.columns)
+        self.output = self.table("tiles", {**_TILE, "closes": "bigint", **_SUMS}, Period("last_day", "last_end"))
+        self.closed = self.table("windows", {**_WINDOW, **_VALUES}, number="watermark")
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """A message that can count nowhere is no rival of its transaction's others, so it goes by its own id."""
+        watermark = self.closed.last()
+        is_misdated = F.col("event_timestamp") > F.col("received_at") + interval(self.windows.lateness)
+        name = F.when(F.col("expires") > watermark, F.concat(F.lit("id "), "transaction_id"))
+        messages = (
+            TRANSACTION_TOPIC.valid(TRANSACTION_TOPIC.parse(stream))
+            .withColumn("is_misdated", is_misdated)
+            .withColumn("expires", F.when(is_misdated, watermark).otherwise(to_micros(self.windows.last_end())))
+            .withColumn("name", name.otherwise(F.col("message_id").cast("string")))
         )
-        tiles = _add_up(contributions.where("first_end <= last_end"), "customer_id", "first_end", "last_end")
-        ends = F.explode(F.sequence("first_end", "last_end", F.lit(self.slide // MICROSECOND).cast("long")))
-        # Even the busiest customer has few tiles. Gathering them first spares a shuffle of their many copies.
-        copies = tiles.repartition("customer_id").withColumn("end", ends)
-        end = from_micros(F.col("end"))
-        bounds = {"window_start": end - interval(self.length), "window_end": end}
-        return copies.withColumns(bounds).select(*_WINDOW, *_SUMS)
+        return first_messages(messages, "name", [*_CONTRIBUTION, "is_misdated"], Expiry("expires", watermark))
+
+    def process(self, batch: DataFrame, number: int) -> None:
+        windows, entries = self.windows, self.staged(batch)
+        first_open = from_micros(F.lit(self.closed.last())) + interval(windows.slide)
+        closes = floor_time(F.col("event_timestamp") - interval(windows.lateness), windows.slide)
+        counted = windows.with_contribution(entries.where("NOT is_misdated")).withColumns(
+            {"first_end": F.greatest("first_end", first_open), "closes": to_micros(closes)}
+        )
+        is_late = F.col("first_end") > F.col("last_end") - interval(windows.length - windows.slide)
+        aside = [(self.late, counted.where(is_late)), (self.misdated, entries.where("is_misdated"))]
+        side_by_side(self.spark, lambda write: write[0].append(write[1], number), aside)
+        self.output.append(_add_up(counted, *_TILE, "closes"), number)
+
+    def catch_up(self, stream: DataFrame) -> DataFrame:
+        await_all(self.start(stream, availableNow=True))
+        self._close()
+        return self.result()
+
+    def _close(self) -> None:
+        """Move the watermark. It names the folder of the windows that it closes, so both take effect together."""
+        before = self.closed.last()
+        passed = from_micros(F.lit(before))
+        tiles = self.output.scan().where((F.col("last_day") >= passed.cast("date")) & (F.col("last_end") > passed))
+        watermark = _add_up(tiles, "closes").where("transaction_count > 0").agg(F.max("closes")).first()[0]
+        if watermark is not None and watermark > before:
+            closing = {
+                "first_end": F.greatest("first_end", passed + interval(self.windows.slide)),
+                "last_end": F.least("last_end", from_micros(F.lit(watermark))),
+            }
+            self.closed.append(self.windows.totals(tiles.withColumns(closing)), watermark)
+
+    def result(self) -> DataFrame:
+        return self.closed.read()
+
+    def late_transactions(self) -> DataFrame:
+        """The transactions that are missing from at least one of their windows."""
+        return standing(self.late.read())
 
 
 def stream_hourly_counts(
@@ -94,7 +180,7 @@ def stream_hourly_counts(
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Each customer's number of transactions per hour, leaving out those received after the hour closed."""
-    job = WindowedAmounts(spark, HOUR, HOUR, lateness, output)
+    job = WindowedAmounts(spark, Windows(HOUR, HOUR, lateness), output)
     return job.catch_up(file_stream(spark, MESSAGES, data_dir, batch_bytes)).select(*_WINDOW, "transaction_count")
 
 
@@ -106,43 +192,8 @@ def stream_sliding_amounts(
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Each customer's 24-hour count, sum and mean, sliding hourly. A late transaction counts in the open windows."""
-    job = WindowedAmounts(spark, DAY, HOUR, lateness, output)
-    windows = job.catch_up(file_stream(spark, MESSAGES, data_dir, batch_bytes))
-    return windows.drop("amount_count").withColumn("amount_sum", F.col("amount_sum").try_cast("decimal(25,2)"))
-
-
-def _is_open(end: Column, lateness: timedelta) -> Column:
-    """Whether a row was received in time for the window with this end, and no earlier run has closed that."""
-    closing = end + lateness // MICROSECOND
-    return (to_micros(F.col("received_at")) <= closing) & (F.col("earlier_peak") < closing) & (end > 0)
-
-
-def closed_windows(transactions: DataFrame, length: timedelta, slide: timedelta, lateness: timedelta) -> DataFrame:
-    """An append-mode stream of final window values, on Spark's own watermark and state store.
-
-    Unlike ``WindowedAmounts`` it does not remember every id: state is dropped as the watermark, the greatest
-    event time seen minus ``lateness``, passes it. In return a window appears only once it has closed, and the
-    transactions must come from ``in_time_order``. Each counts in the windows that were open when it was received.
-    """
-    spelt = {duration: f"{duration // MICROSECOND} microseconds" for duration in (length, slide, lateness)}
-    first_message = F.min(F.struct(*ARRIVAL, F.col("amount").try_cast("decimal(25,2)").alias("cents")))
-    return (
-        transactions.withColumn("event_time", F.timestamp_micros(to_micros(F.col("event_timestamp"))))
-        .withWatermark("event_time", spelt[lateness])
-        .select("*", F.window("event_time", spelt[length], spelt[slide]))
-        .where(_is_open(F.unix_micros("window.end"), lateness))
-        .groupBy("customer_id", "transaction_id", floor_time(F.col("event_timestamp"), slide), "window")
-        .agg(first_message["cents"].alias("cents"))
-        .groupBy("customer_id", "window")
-        .agg(F.count("*").alias("transaction_count"), F.sum("cents").alias("total"), F.count("cents").alias("amounts"))
-        .select(
-            "customer_id",
-            *(from_micros(F.unix_micros(f"window.{side}")).alias(f"window_{side}") for side in ("start", "end")),
-            "transaction_count",
-            F.col("total").try_cast("decimal(25,2)").alias("amount_sum"),
-            F.try_divide(F.col("total").cast("double"), "amounts").alias("amount_avg"),
-        )
-    )
+    job = WindowedAmounts(spark, Windows(DAY, HOUR, lateness), output)
+    return job.catch_up(file_stream(spark, MESSAGES, data_dir, batch_bytes))
 
 
 def stream_closed_windows(
@@ -156,22 +207,11 @@ def stream_closed_windows(
 ) -> DataFrame:
     """Append each customer's hour, or longer sliding window, to a table once the watermark has closed it.
 
-    The backlog is fed in order of event time, so the result depends neither on its files nor on ``batch_bytes``.
-    A message that misses a window, since it was received more than ``lateness`` after its end or turned up only
-    after an earlier run had closed it, is kept in the table ``late``. The watermark starts at the epoch.
-
-    An event dated more than ``lateness`` after its own receipt would drag the watermark past all that follow.
-    It is set aside in the table ``misdated`` instead.
+    The result depends neither on the backlog's files nor on ``batch_bytes``. The watermark starts at the epoch.
+    What misses a window is kept in the tables ``late`` and ``misdated``.
     """
-    transactions = TRANSACTION_TOPIC.valid(TRANSACTION_TOPIC.parse(file_stream(spark, MESSAGES, data_dir, batch_bytes)))
-    is_misdated = F.col("event_timestamp") > F.col("received_at") + interval(lateness)
-    first_end = to_micros(floor_time(F.col("event_timestamp") - interval(length), slide) + interval(slide + length))
-    folder = output_folder(spark, "stream", output)
-    append_available(folder, misdated=transactions.where(is_misdated))
-    for fed in in_time_order(transactions.where(~is_misdated), "event_timestamp", f"{folder}/backlog"):
-        late = fed.where(~_is_open(first_end, lateness)).drop("earlier_peak")
-        windows, _ = append_available(folder, windows=closed_windows(fed, length, slide, lateness), late=late)
-    return windows
+    job = ClosedWindows(spark, Windows(length, slide, lateness), output)
+    return job.catch_up(file_stream(spark, MESSAGES, data_dir, batch_bytes))
 
 
 JOBS = (stream_hourly_counts, stream_sliding_amounts, stream_closed_windows)

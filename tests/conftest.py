@@ -36,6 +36,14 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def narrow(spark):
+    """A session with one shuffle partition, which keeps streams over a handful of rows quick."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    return session
+
+
 @pytest.fixture(scope="session")
 def tiny() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"

@@ -1,6 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
 import itertools
+import json
 import math
 import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -22,6 +23,9 @@ from riskloom.sources.tables import EVENT_TABLES, MESSAGES, QUOTES, REQUEST_LOGS
 
 RAW_TABLES = (*EVENT_TABLES, QUOTES, MESSAGES, REQUEST_LOGS, SERVICES)
 
+NOON = datetime(2025, 6, 28, 12)
+_DAMAGE = b"made up for the test"
+
 # Settings under which tiny inputs take the paths that hot keys take on a cluster.
 CLUSTER_LIKE = {"spark.riskloom.minSliceRows": "5", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -46,20 +50,20 @@ class Stop(Exception):
     """Stands for the loss of the process that runs a job."""
 
 
-_publish, _commits_left = Folder.publish, {}
+_rename, _commits_left = Folder.rename, {}
 
 
-def _publish_or_stop(folder: Folder, *arguments) -> None:
+def _rename_or_stop(folder: Folder, *arguments) -> None:
     for prefix, countdown in list(_commits_left.items()):
         if folder.path.startswith(prefix) and next(countdown) <= 1:
             raise Stop("stopped on purpose")
-    _publish(folder, *arguments)
+    _rename(folder, *arguments)
 
 
 @contextmanager
 def stopped_at(commit: int, under: str = "") -> Iterator[None]:
     """Fail the n-th commit under a folder and all later ones, after their rows are written and before they show."""
-    Folder.publish, _commits_left[under] = _publish_or_stop, itertools.count(commit, -1)
+    Folder.rename, _commits_left[under] = _rename_or_stop, itertools.count(commit, -1)
     try:
         yield
     finally:
@@ -94,6 +98,12 @@ def arrow_rows(table: Table, rows: Sequence[Mapping]) -> pa.Table:
     return pa.Table.from_pylist(records, arrow_schema(table.columns))
 
 
+def message(number: int, event=NOON, received=None, topic="transactions", **fields) -> dict:
+    """A message that is made up for the test."""
+    payload = {"transaction_id": f"T{number}", "customer_id": "C1", "event_timestamp": str(event), **fields}
+    return {"message_id": number, "topic": topic, "payload": json.dumps(payload), "received_at": received or event}
+
+
 def add_file(folder: Path, table: Table, rows: Sequence[Mapping] | pa.Table) -> str:
     """Add one more file to a table's extract in ``folder``, and return the folder."""
     extract = Path(table.path(str(folder)))
@@ -134,9 +144,28 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
         assert got == wanted or all(map(_close, got, wanted)), f"{got} != {wanted}"
 
 
-def partitions_read(rows: DataFrame) -> set[int]:
-    """The partitions of committed tables that a frame scans."""
-    return {int(match[1]) for file in rows.inputFiles() if (match := re.search(r"/_part=(\d+)/", file))}
+def stored_files(folder: Path | str) -> dict[Path, tuple[int, int]]:
+    """The row count and modification time of each Parquet file under a folder, hidden or damaged ones aside."""
+    files = [path for path in Path(folder).rglob("*.parquet") if "/_" not in f"/{path.relative_to(folder)}"]
+    intact = [path for path in files if path.is_file() and path.stat().st_size > len(_DAMAGE)]
+    return {path: (pq.read_metadata(path).num_rows, path.stat().st_mtime_ns) for path in intact}
+
+
+@contextmanager
+def rows_added(folder: Path | str, expected: int) -> Iterator[None]:
+    """Check that the block writes exactly so many rows under a folder, and changes no file that was there."""
+    before = stored_files(folder)
+    yield
+    after = stored_files(folder)
+    assert before.items() <= after.items()
+    assert sum(rows for path, (rows, _) in after.items() if path not in before) == expected
+
+
+def damage(folder: Path | str, spared: str) -> None:
+    """Overwrite every Parquet file whose path does not match with made-up bytes, so that reading one fails."""
+    for path in stored_files(folder):
+        if not re.search(spared, str(path)):
+            path.write_bytes(_DAMAGE)
 
 
 def final_plan(rows: DataFrame) -> str:

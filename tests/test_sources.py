@@ -1,4 +1,4 @@
-"""Committed tables, staged loads, warehouse and database tables, exports and checks."""
+"""Appended tables, snapshots, staged loads, warehouse and database tables, exports and checks."""
 
 from functools import partial
 from pathlib import Path
@@ -8,10 +8,9 @@ from unittest.mock import patch
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.versions import newest
+from riskloom.functions.times import DAY
 from riskloom.plans.catalog import CUSTOMER_VIEW, insurance_catalog
 from riskloom.plans.claim_features import claims_aggregations_build
 from riskloom.plans.loading import (
@@ -22,15 +21,27 @@ from riskloom.plans.loading import (
     warehouse_load,
 )
 from riskloom.plans.quality import verify_table_counts
-from riskloom.plans.serving import feature_log_sink
+from riskloom.plans.serving import feature_log, feature_log_sink, log_requests
 from riskloom.schema import SchemaError
 from riskloom.session import shared_folder
+from riskloom.sources.appends import EVENT_DAY, AppendOnlyTable
 from riskloom.sources.batch import DatabaseSource
-from riskloom.sources.committed import CommittedTable
 from riskloom.sources.database import Database, normalize_for_insert
+from riskloom.sources.snapshots import CurrentRows, Snapshot
 from riskloom.sources.stages import LoadError, Stages
 from riskloom.sources.staging import StagedLoader
-from riskloom.sources.tables import CLAIMS, CREDIT, EVENT_TABLES, LABS, PROFILES, RISK, TRANSACTIONS, Table
+from riskloom.sources.tables import (
+    CLAIMS,
+    CREDIT,
+    EVENT_TABLES,
+    LABS,
+    PROFILES,
+    QUOTES,
+    RISK,
+    SERVICES,
+    TRANSACTIONS,
+    Table,
+)
 from riskloom.sources.warehouse import Warehouse
 from riskloom.store import FeatureStore
 from tests.support import (
@@ -38,77 +49,83 @@ from tests.support import (
     add_file,
     assert_same,
     at,
+    damage,
     final_plan,
     frame,
-    partitions_read,
     records,
+    rows_added,
     sql_result,
     stopped_at,
     values,
 )
 
 
-def test_a_replayed_write_takes_effect_once(spark, tmp_path):
-    table = CommittedTable(spark, str(tmp_path / "table"), {"id": "bigint"})
-    assert not table.exists() and values(table.read()) == []
-    table.append(spark.range(2), "first", reached=1)
-    table.append(spark.range(9), "first", reached=9)
-    table.append(spark.range(5, 6), "second")
-    table.upsert(spark.range(9), DataFrame.distinct, "second")
-    assert values(table.read()) == [(0,), (1,), (5,)]
-    assert table.notes() == {"reached": 1}
+def test_a_replayed_or_stopped_append_takes_effect_once(spark, tmp_path):
+    table = AppendOnlyTable(spark, str(tmp_path / "table"), {"id": "bigint"})
+    assert table.last() == 0 and values(table.read()) == []
+    table.append(spark.range(2), 1)
+    with pytest.raises(Stop), stopped_at(1):
+        table.append(spark.range(9), 2)
+    assert values(table.read()) == [(0,), (1,)]
+    table.append(spark.range(5, 6))
+    for replayed in (1, 2):
+        table.append(spark.range(9), replayed)
+    assert values(table.scan()) == values(spark.read.parquet(table.path)) == [(0, 1), (1, 1), (5, 2)]
 
 
 def test_readers_see_the_old_or_the_new_rows(spark, tmp_path):
-    table = CommittedTable(spark, str(tmp_path))
-    table.replace(spark.range(2))
-    opened_before = table.read()
+    table = Snapshot(spark, str(tmp_path))
+    opened_before = table.replace(spark.range(2), reached=1)
     with pytest.raises(Stop), stopped_at(1):
-        table.replace(spark.range(10, 12))
-    assert values(table.read()) == [(0,), (1,)]
+        table.replace(spark.range(10, 12), reached=9)
+    assert values(table.read()) == [(0,), (1,)] and table.notes() == {"reached": 1}
     table.replace(spark.range(10, 12))
     assert values(table.read()) == [(10,), (11,)]
     assert values(opened_before) == [(0,), (1,)]
 
 
 def test_a_writer_that_was_overtaken_fails_instead_of_losing_rows(spark, tmp_path):
-    def overtaken(rows):
-        CommittedTable(spark, str(tmp_path)).append(spark.range(1))
-        return rows
-
-    with pytest.raises(RuntimeError, match="another writer"):
-        CommittedTable(spark, str(tmp_path)).upsert(spark.range(5, 6), overtaken)
-    assert values(CommittedTable(spark, str(tmp_path)).read()) == [(0,)]
-
-
-def test_upserts_store_final_rows_and_rewrite_only_their_partitions(spark, tmp_path):
-    table = CommittedTable(spark, str(tmp_path), partition="key DIV 2")
-    resolve = partial(newest, keys=["key"], recency=["version"])
-    table.upsert(frame(spark, "key int, version int", [(key, 1) for key in range(6)]), resolve)
-    untouched = set(table.read([1, 2]).inputFiles())
-    table.upsert(frame(spark, "key int, version int", [(0, 2), (0, 3), (1, 0)]), resolve)
-    assert set(table.read([1, 2]).inputFiles()) == untouched
-    table.append(frame(spark, "key int, version int", [(4, 7)]), replacing=frame(spark, "key int", [(4,), (5,)]))
-    reopened = CommittedTable(spark, str(tmp_path)).read()
-    assert values(reopened) == [(0, 3), (1, 1), (2, 1), (3, 1), (4, 7)]
-    assert "Exchange" not in final_plan(reopened)
-
-
-def test_many_appends_leave_few_files(spark, tmp_path):
-    table = CommittedTable(spark, str(tmp_path), partition="id DIV 100")
-    for number in range(10):
-        table.append(spark.range(number, number + 1))
-    assert values(table.read()) == [(number,) for number in range(10)]
-    assert len(table.read().inputFiles()) == 2
-    assert CommittedTable(spark, str(tmp_path)).version() == 10
+    slow = Snapshot(spark, str(tmp_path))
+    Snapshot(spark, str(tmp_path)).replace(spark.range(1))
+    with patch.object(slow, "version", lambda: 0), pytest.raises(RuntimeError, match="another writer"):
+        slow.replace(spark.range(5, 6))
+    assert values(slow.read()) == [(0,)]
+
+
+def test_current_rows_write_only_changes_and_fold_them_in_on_request(spark, tmp_path):
+    columns, schema = {"key": "int", "version": "int", "value": "string"}, "key int, version int, value string"
+    table = CurrentRows(spark, str(tmp_path), columns, ["key"], ["version"], present="value <> 'gone'")
+    assert values(table.read()) == []
+    table.append(frame(spark, schema, [(key, 1, "first") for key in (None, *range(4))]))
+    table.materialize()
+    with rows_added(tmp_path, 6):
+        table.append(frame(spark, schema, [(0, 2, "newer"), (1, 0, "older"), (2, 2, "gone"), (None, 1, "as new")]))
+        table.append(frame(spark, schema, [(0, 2, "as new"), (9, 1, "first")]))
+    expected = [(None, 1, "as new"), (0, 2, "as new"), (1, 1, "first"), (3, 1, "first"), (9, 1, "first")]
+    assert values(table.read()) == expected
+    assert values(table.read(among=frame(spark, "key int", [(0,), (2,), (3,), (7,)]))) == [expected[1], expected[3]]
+    assert values(table.materialize()) == expected
+    assert "Exchange" not in final_plan(table.read())
+
+
+def test_fifty_appends_rewrite_no_row(spark, tmp_path):
+    table = AppendOnlyTable(spark, str(tmp_path), {"id": "bigint"})
+    for number in range(50):
+        with rows_added(tmp_path, 1):
+            table.append(spark.range(number, number + 1, numPartitions=1))
+    assert values(table.read()) == [(number,) for number in range(50)] and table.last() == 50
 
 
 def test_known_rows_are_looked_for_only_in_the_partitions_of_the_batch(spark, tmp_path):
-    table = CommittedTable(spark, str(tmp_path), partition="id DIV 100")
-    table.append(spark.range(1000))
-    batch = frame(spark, "id bigint", [(3,), (998,), (1005,), (1005,)])
-    assert values(table.unseen(batch, ["id"])) == [(1005,)]
-    assert partitions_read(table.unseen(batch, ["id"])) == {0, 9}
+    def dated(*ids: int):
+        times = [(id_, at("2025-06-01") + id_ // 100 * DAY if id_ >= 0 else None) for id_ in ids]
+        return frame(spark, "id bigint, event_timestamp timestamp_ntz", times)
+
+    table = AppendOnlyTable(spark, str(tmp_path), dict(dated().dtypes), EVENT_DAY)
+    table.append(dated(*range(-1, 1000)))
+    damage(tmp_path, spared="2025-06-01|2025-06-10|DEFAULT_PARTITION")
+    assert values(table.unseen(dated(3, 998, 1005, -1, -2), ["id"]), "id") == [(-2,), (1005,)]
+    assert values(table.during(dated())) == []
 
 
 def test_a_cluster_needs_a_shared_folder():
@@ -127,10 +144,12 @@ def test_extract_without_a_declared_column_is_refused(spark, tiny, tmp_path):
 def test_stopped_bulk_load_resumes_to_an_exact_copy(spark, awkward, tmp_path):
     with pytest.raises(Stop), stopped_at(2):
         staged_bulk_load(spark, awkward, str(tmp_path))
-    target = CommittedTable(spark, f"{tmp_path}/insurance/customer_transactions")
-    assert values(target.read().select("load_no").distinct()) == [(1,)]
+    target = f"{tmp_path}/insurance/customer_transactions"
+    assert values(spark.read.parquet(target).select("load_no").distinct()) == [(1,)]
     staged_bulk_load(spark, awkward, str(tmp_path))
-    assert_same(target.read().drop("load_no"), TRANSACTIONS.read(spark, awkward).distinct())
+    with rows_added(tmp_path, 0):
+        staged_bulk_load(spark, awkward, str(tmp_path))
+    assert_same(spark.read.parquet(target).drop("load_no", "event_day"), TRANSACTIONS.read(spark, awkward).distinct())
     assert (tmp_path / "staging/insurance_customer_transactions.parquet").is_dir()
 
 
@@ -233,6 +252,15 @@ def test_feature_log_holds_each_request_once(spark, awkward, tmp_path):
     assert all(1 <= len(log_id) <= 50 for log_id in records(log, "log_id"))
 
 
+def test_logging_writes_only_the_new_requests(spark, tiny, tmp_path):
+    log, services = feature_log(spark, str(tmp_path), "log"), SERVICES.read(spark, tiny)
+    requests = QUOTES.read(spark, tiny).where("feature_service = 'quick_quote' AND year(request_timestamp) = 2025")
+    log_requests(log, requests.where("request_id % 2 = 0"), services, "customer_id")
+    with rows_added(tmp_path, requests.where("request_id % 2 = 1").count()):
+        log_requests(log, requests, services, "customer_id")
+    assert (tmp_path / "log/batch_no=2/request_month=2025-06-01").is_dir()
+
+
 def test_a_stage_is_plain_parquet_and_is_built_once_per_run(spark, tmp_path):
     first, second = (Stages(spark, str(tmp_path), run) for run in ("first", "second"))
     first.table("numbers", partial(spark.range, 2))

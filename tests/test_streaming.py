@@ -1,6 +1,5 @@
 """Stream jobs give the same result however their input is cut, ordered, stopped or replayed."""
 
-import json
 import os
 from datetime import timedelta
 from functools import partial
@@ -16,8 +15,7 @@ from riskloom.functions.times import DAY, HOUR, MINUTE
 from riskloom.jobs import all_jobs
 from riskloom.plans.catalog import CUSTOMER_VIEW, files_in, insurance_catalog
 from riskloom.schema import SchemaError
-from riskloom.sources.batch import CommittedSource
-from riskloom.sources.committed import CommittedTable
+from riskloom.sources.batch import KeptSource
 from riskloom.sources.stages import Stages
 from riskloom.sources.tables import CREDIT, MESSAGES, PROFILES, QUOTES, REQUEST_LOGS, RISK, TRANSACTIONS
 from riskloom.store import FeatureStore
@@ -27,11 +25,13 @@ from riskloom.streaming.push import PushIngest, pushed_risk_quotes
 from riskloom.streaming.quotes import stream_quote_pricing
 from riskloom.streaming.windows import (
     WindowedAmounts,
+    Windows,
     stream_closed_windows,
     stream_hourly_counts,
     stream_sliding_amounts,
 )
 from tests.support import (
+    NOON,
     RAW_TABLES,
     Stop,
     add_file,
@@ -39,15 +39,15 @@ from tests.support import (
     assert_same,
     at,
     frame,
-    partitions_read,
+    message,
     records,
     sql_result,
     started_together,
     stopped_at,
+    stored_files,
     values,
 )
 
-NOON = at("2025-06-28 12:00")
 STREAMED = {
     "risk_push_upsert": RISK,
     "transaction_push_upsert": TRANSACTIONS,
@@ -64,14 +64,11 @@ STREAMED = {
 }
 
 
-def message(number: int, event=NOON, received=None, topic="transactions", **fields) -> dict:
-    """A message that is made up for the test."""
-    payload = {"transaction_id": f"T{number}", "customer_id": "C1", "event_timestamp": str(event), **fields}
-    return {"message_id": number, "topic": topic, "payload": json.dumps(payload), "received_at": received or event}
-
-
 def check_restarts(spark, tiny, tmp_path, name: str, in_arrival_order: bool) -> None:
-    """Three runs on a third of the rows each; the second is stopped before its last commit."""
+    """Three runs on a third of the rows each; the second is stopped before its last commit.
+
+    The first one's acknowledgement is lost, so its batch is replayed too.
+    """
     streamed, job, output = STREAMED[name], all_jobs()[name], str(tmp_path / "job")
     for table in set(RAW_TABLES) - {streamed}:
         add_file(tmp_path, table, pq.read_table(table.path(tiny)))
@@ -88,40 +85,15 @@ def check_restarts(spark, tiny, tmp_path, name: str, in_arrival_order: bool) ->
     first, second, third = (rows.take(part) for part in np.array_split(range(rows.num_rows), 3))
 
     job(spark, add_file(tmp_path, streamed, first), output)
-    commits_per_run = sum('"history"' not in path.read_text() for path in tmp_path.glob("job/*/_commits/*.json"))
+    commits_per_run = len([*tmp_path.glob("job/**/batch_no=1"), *tmp_path.glob("job/*/_commits/*.json")])
+    (tmp_path / "job/_checkpoints/output/commits/0").unlink()
     with pytest.raises(StreamingQueryException, match="stopped on purpose"), stopped_at(commits_per_run, output):
         job(spark, add_file(tmp_path, streamed, second), output)
     assert_same(job(spark, add_file(tmp_path, streamed, third), output), sql_result(str(tmp_path), name))
 
 
-class WatchedWindows(WindowedAmounts):
-    """Hourly windows that never close, noting for each batch which partitions of the job's tables it scans."""
-
-    def __init__(self, spark):
-        super().__init__(spark, HOUR, HOUR, lateness=100 * DAY)
-        self.scanned = []
-        for table in (self.output, self.counted):
-            table.read = partial(self.noting, table.read)
-
-    def noting(self, read, partitions=None):
-        rows = read(partitions)
-        self.scanned[-1] |= partitions_read(rows)
-        return rows
-
-    def process(self, batch, label):
-        self.scanned.append(set())
-        super().process(batch, label)
-
-    def result(self):
-        return CommittedTable.read(self.output)
-
-
 def check_fifty_days(spark, tmp_path) -> None:
     """A batch a day, each with a resend of the very first transaction, some with a late or a superseding one."""
-
-    def day(number: int) -> int:
-        return int(f"{NOON + number * DAY:%Y%m%d}")
-
     expected = []
     for n in range(50):
         resend = message(1000 + n, NOON, NOON + n * DAY + HOUR, transaction_id="T0")
@@ -129,17 +101,18 @@ def check_fifty_days(spark, tmp_path) -> None:
         superseding = [message(-1, NOON + 2 * DAY, transaction_id="T7")] * (n == 30)
         folder = add_file(tmp_path, MESSAGES, [message(n, NOON + n * DAY), resend, *late, *superseding])
         os.utime(f"{MESSAGES.path(folder)}/part-{n:03}.parquet", (n + 1, n + 1))
-        expected.append({day(n // 2)} if late else {day(2), day(7)} if superseding else set())
+        expected += [(n + 1, NOON + day * DAY) for day in (n, *([n // 2] if late else [2, 7] if superseding else []))]
 
     spark = spark.newSession()
     spark.conf.set("spark.sql.shuffle.partitions", "1")
-    job = WatchedWindows(spark)
+    job = WindowedAmounts(spark, Windows(HOUR, HOUR, lateness=100 * DAY))
     windows = job.catch_up(file_stream(spark, MESSAGES, folder, batch_bytes=1))
-    assert job.scanned == expected
+    assert values(job.output.changes.scan(), "batch_no", "window_start") == sorted(expected)
+    assert sum(rows for rows, _ in stored_files(job.folder).values()) == len(expected)
     counts = [(NOON + n * DAY, 1 + (n in (2, 4, 9, 14, 19, 24))) for n in range(50) if n != 7]
     assert values(windows, "window_start", "transaction_count") == counts
-    assert_same(CommittedSource(job.output.path, event_time="window_end", created_time=None).read(spark), windows)
-    assert len(records(CommittedSource(job.counted.path, created_time=None).read(spark), "transaction_id")) == 55
+    assert_same(KeptSource(job.output, event_time="window_end", created_time=None).read(spark), windows)
+    assert_same(job.output.materialize(), windows)
 
 
 @pytest.fixture(scope="module")
@@ -148,7 +121,7 @@ def runs(request, spark, tiny, tmp_path_factory):
         check_restarts(spark, tiny, tmp_path_factory.mktemp(f"{name}-{in_arrival_order}"), name, in_arrival_order)
 
     work = {
-        "test_a_batch_reads_only_its_own_days": lambda: check_fifty_days(spark, tmp_path_factory.mktemp("days")),
+        "test_a_batch_writes_only_its_own_windows": lambda: check_fifty_days(spark, tmp_path_factory.mktemp("days")),
         "test_cuts_stops_and_replays_change_nothing": restarts,
     }
     yield from started_together(request, work)
@@ -175,13 +148,12 @@ def test_a_running_job_takes_empty_and_repeated_batches(spark, tiny, tmp_path):
     rows = pq.read_table(MESSAGES.path(tiny))
     for part in [*np.array_split(range(rows.num_rows), 2), np.arange(0), np.arange(50)]:
         folder = add_file(tmp_path, MESSAGES, rows.take(part))
-    job = WindowedAmounts(spark, 24 * HOUR, HOUR)
+    job = WindowedAmounts(spark, Windows(24 * HOUR, HOUR))
     (query,) = job.start(file_stream(spark, MESSAGES, folder, batch_bytes=1))
     query.processAllAvailable()
     query.stop()
-    assert job.output.has("batch-3")
-    expected = sql_result(tiny, "stream_sliding_amounts").drop_columns("amount_sum")
-    assert_same(job.result().select(*expected.column_names), expected)
+    assert job.output.has(4)
+    assert_same(job.result(), sql_result(tiny, "stream_sliding_amounts"))
 
 
 def test_ingest_jobs_land_their_rejects_and_events(spark, tmp_path):
@@ -281,8 +253,8 @@ def test_quotes_are_priced_once_across_runs(spark, tiny, tmp_path):
 @pytest.mark.parametrize("target", ["history", "snapshot"])
 def test_push_writes_only_its_target_which_can_be_served(spark, tiny, target):
     job = PushIngest(spark, RISK, ["customer_id"], target)
-    job.process(RISK.read(spark, tiny), "pushed")
-    assert (job.history.exists(), job.snapshot.exists()) == (target == "history", target == "snapshot")
+    job.process(RISK.read(spark, tiny), 1)
+    assert (job.history.has(1), job.snapshot.has(1)) == (target == "history", target == "snapshot")
     assert_same(job.result().select(*RISK.columns), sql_result(tiny, "current_risk"))
     catalog = insurance_catalog(lambda table: job.as_source() if table is RISK else files_in(tiny)(table))
     assert_same(FeatureStore(spark, catalog).current(CUSTOMER_VIEW), sql_result(tiny, "served_customers"))
@@ -295,21 +267,21 @@ def test_pushed_history_answers_point_in_time_reads_and_a_snapshot_refuses_them(
         return FeatureStore(spark, catalog).as_of(QUOTES.read(spark, tiny), "request_timestamp", features, ttls=ttls)
 
     both, snapshot = (PushIngest(spark, RISK, ["customer_id"], target) for target in ("both", "snapshot"))
-    both.process(RISK.read(spark, tiny), "pushed")
+    both.process(RISK.read(spark, tiny), 1)
     assert_same(past_scores(both.as_source()), past_scores(files_in(tiny)(RISK)))
     with pytest.raises(DefinitionError, match="no history"):
         past_scores(snapshot.as_source())
 
 
 def test_pushes_to_the_store_resume_and_survive_materialization(spark, tiny, tmp_path):
-    for commit, stop in ((5, Stop), (7, StreamingQueryException)):
+    for commit, stop in ((5, Stop), (6, StreamingQueryException)):
         with pytest.raises(stop, match="stopped on purpose"), stopped_at(commit, str(tmp_path)):
             pushed_risk_quotes(spark, tiny, str(tmp_path))
     assert_same(pushed_risk_quotes(spark, tiny, str(tmp_path)), sql_result(tiny, "pushed_risk_quotes"))
     catalog = insurance_catalog(Stages(spark, str(tmp_path), "start").history)
     again = FeatureStore(spark, catalog, f"{tmp_path}/snapshots").materialize(CUSTOMER_VIEW)
     assert_same(again.drop("run_no"), sql_result(tiny, "served_customers"))
-    assert records(CommittedTable(spark, f"{tmp_path}/snapshots/pushed/customer_risk_features").read(), "row_id")
+    assert records(spark.read.parquet(f"{tmp_path}/snapshots/pushed/customer_risk_features"), "row_id")
 
 
 def test_push_refuses_batches_that_break_the_schema(spark, tiny):
@@ -317,8 +289,8 @@ def test_push_refuses_batches_that_break_the_schema(spark, tiny):
     no_key = rows.withColumn("customer_id", F.lit(None).cast("string"))
     for batch in (rows.drop("dui_flag"), rows.withColumn("dui_flag", F.lit("no")), no_key):
         with pytest.raises(SchemaError):
-            job.process(batch, "pushed")
-    assert not job.history.exists() and not job.snapshot.exists()
+            job.process(batch, 1)
+    assert not job.history.has(1) and not job.snapshot.has(1)
 
 
 def test_kafka_records_become_messages_with_unique_ids(spark):
@@ -332,6 +304,6 @@ def test_kafka_records_become_messages_with_unique_ids(spark):
     assert values(parsed, "transaction_id", "received_at") == [("T1", NOON)] * 3
 
 
-def test_a_batch_reads_only_its_own_days(request, runs):
+def test_a_batch_writes_only_its_own_windows(request, runs):
     """Asked for last, since its fifty batches take as long as the tests above."""
     runs[request.node].result()
