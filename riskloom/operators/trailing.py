@@ -3,18 +3,17 @@
 import math
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import cache, partial
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.exact_sums import digit, from_digit_sums, places_in_use
 from riskloom.functions.numbers import or_zero
 from riskloom.functions.times import MICROSECOND, interval, to_micros
 from riskloom.operators.timeline import POSITION, Slicing, running_sum, spread
 
-# Floating-point values are summed exactly, as whole billionths. From this size on they count as infinite.
-_BILLIONTHS, _TOO_LARGE = 10**9, "1e20D"
-
 
 class Trailing(NamedTuple):
     """An aggregate over a window; no window means all earlier time. A count without a column counts rows."""
@@ -35,6 +34,7 @@ class _Total(NamedTuple):
 def _in_totals(rows: DataFrame, aggregates: Sequence[Trailing]) -> tuple[list[Column], dict[_Total, str]]:
     """The aggregates in terms of totals, and the name of each total's column."""
     totals: dict[_Total, str] = {}
+    places = cache(partial(places_in_use, rows))
 
     def result(aggregate: Trailing) -> Column:
         def total(contribution: str) -> Column:
@@ -48,11 +48,11 @@ def _in_totals(rows: DataFrame, aggregates: Sequence[Trailing]) -> tuple[list[Co
             return count
         kind = rows.agg(F.sum(value)).dtypes[0][1]
         if kind == "double":
+            value = f"double({value})"
             # Spark orders NaN above all numbers, so it is counted on both sides, like two opposite infinities.
-            above, below = (total(f"int({sign}{value} >= {_TOO_LARGE})") > 0 for sign in "+-")
-            finite = total(f"CAST(try_cast({value} AS decimal(29,9)) * {_BILLIONTHS} AS decimal(38,0))")
-            unbounded = F.when(above & below, math.nan).when(above, math.inf).when(below, -math.inf)
-            summed = unbounded.otherwise(finite.cast("double") / _BILLIONTHS)
+            above, below = (total(f"int({sign}{value} >= double('inf'))") > 0 for sign in "+-")
+            finite = from_digit_sums({place: total(digit(value, place)) for place in places(value)})
+            summed = F.when(above & below, math.nan).when(above, math.inf).when(below, -math.inf).otherwise(finite)
         else:
             summed = total(value)
         if aggregate.function == "sum":
@@ -78,7 +78,7 @@ def with_trailing(
 
     Spark recomputes a sliding frame for every row, which is quadratic for a busy key. Here each
     value is a difference of exact running totals, which is linear, and in which no value affects a window that it
-    is not in. Floating-point values are therefore taken to nine decimal places, and as infinite from 1e20 on.
+    is not in. That holds for doubles of any size too, at the cost of one more scan to see which sizes occur.
 
     ``outline`` is a cheaper frame with about the same rows, scanned to locate hot keys. Several steps on one
     key can instead share a ``slicing`` that was planned on their timelines together.

@@ -2,6 +2,7 @@
 
 import math
 import random
+import sys
 from collections import defaultdict
 from datetime import timedelta
 
@@ -132,8 +133,20 @@ def test_extreme_doubles_affect_only_their_own_windows(spark, either_path):
     aggregates = [Trailing("total", "sum", 2 * MINUTE, "amount"), Trailing("mean", "avg", 2 * MINUTE, "amount")]
     found = with_trailing(frame(spark, "key int, time timestamp_ntz, amount double", rows), ["key"], "time", aggregates)
     _, totals, means = zip(*values(found, "time", "total", "mean"))
-    expected = (1e18, 1e18, 5.0, 5.1, 0.3, nan, nan, 3.0, inf, nan, -inf, 7.0, -inf, -inf, None, 1e-9) * 4
-    assert repr(totals) == repr(expected) and means[2:5] == (5.0, 2.55, 0.15)
+    expected = (1e18, 1e18, 5.0, 5.1, 0.1 + 0.2, nan, nan, 3.0, inf, nan, -inf, 7.0, -1e300, -1e300, None, 1e-9) * 4
+    assert repr(totals) == repr(expected) and means[2:5] == (5.0, 2.55, (0.1 + 0.2) / 2)
+
+
+def test_doubles_of_any_size_are_summed_exactly(spark, draw, either_path):
+    sizes = [5e-324, 2.0**-1022, 1e-10, 0.1, 2.0**18 - 2.0**-35, 2.0**18, 2e20]
+    amounts = [sys.float_info.max, *(draw.choice(sizes) * draw.choice([-1, 1, 3]) for _ in range(300))]
+    rows = [(1, START + n * MINUTE, amount) for n, amount in enumerate(amounts)]
+    aggregates = [Trailing("alone", "sum", MINUTE, "amount"), Trailing("three", "sum", 3 * MINUTE, "amount")]
+    found = with_trailing(frame(spark, "key int, time timestamp_ntz, amount double", rows), ["key"], "time", aggregates)
+    _, alone, threes = zip(*values(found, "time", "alone", "three"))
+    assert list(alone) == amounts
+    exact = [math.fsum(amounts[max(n - 2, 0) : n + 1]) for n in range(len(amounts))]
+    assert all(abs(got - wanted) <= math.ulp(wanted) * (wanted != 0) for got, wanted in zip(threes, exact))
 
 
 def test_slices_are_balanced_even_within_one_instant(spark):
