@@ -1,7 +1,7 @@
 """Request-time transforms: features computed after retrieval from stored features and request inputs."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from decimal import Decimal
 
 import numpy as np
@@ -22,13 +22,14 @@ class Transform:
     """A transform whose ``function`` adds its outputs to a DataFrame. It runs entirely in the JVM.
 
     ``feature_inputs`` are ``view:feature`` names. They are fetched for the transform even if the
-    service does not return them.
+    service does not return them. ``meanings`` describe the request inputs and the outputs.
     """
 
     function: Callable
     request_inputs: Columns
     feature_inputs: Sequence[str]
     outputs: Columns
+    meanings: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def inputs(self) -> list[str]:
@@ -57,7 +58,7 @@ class Transform:
         carriers = {name: _carriers_for(kind, declared.field(name).type) for name, kind in self.outputs.items()}
         columns = {f"{name} {number}": kind for name in carriers for number, kind in enumerate(carriers[name])}
         fields = list(arrow_schema(columns))
-        types = {kind: field.type for kind, field in zip(columns.values(), fields)}
+        types = {kind: column.type for kind, column in zip(columns.values(), fields)}
 
         @F.arrow_udf(ddl(columns))
         def transform(inputs: pa.Array) -> pa.Array:
@@ -92,7 +93,8 @@ def _by_carrier(values: list | pd.Series, carriers: Sequence[str], types: Mappin
     if from_pandas and values.dtype.kind in "biuf":
         filled = {carrier(values.dtype.type): values}
     else:
-        values = values.astype(object).where(values.notna(), None).tolist() if from_pandas else values
+        if from_pandas:
+            values = [None if is_null else value for value, is_null in zip(values.tolist(), values.isna())]
         present = set(map(type, values)) - {type(None)}
         # A decimal travels as text, which loses no digit, and so does a date or the like that is to become text.
         spelt = {kind for kind in present if kind is Decimal or carrier(kind) == "string" and kind not in _TEXT}
@@ -130,9 +132,21 @@ class RecordTransform(Transform):
         return self._in_python(rows.hint("rebalance"), evaluate)
 
 
+def _nullable(kind: pa.DataType) -> pd.api.extensions.ExtensionDtype | None:
+    """A pandas type for the inputs whose default one would change as soon as a batch held a null."""
+    if pa.types.is_integer(kind):
+        return pd.api.types.pandas_dtype(f"Int{kind.bit_width}")
+    if pa.types.is_boolean(kind):
+        return pd.BooleanDtype()
+    return pd.ArrowDtype(kind) if pa.types.is_nested(kind) else None
+
+
 class FrameTransform(Transform):
     """A transform whose ``function`` maps a pandas frame to one of the same length.
 
+    Integers, flags and nested values arrive in nullable types, with ``pd.NA`` for null, so a row looks the same
+    in any batch. A null float is NaN.
+
     A result that keeps the input's index is matched by it, so the function may reorder rows; any
     other is matched by position.
     """
@@ -142,7 +156,7 @@ class FrameTransform(Transform):
         names = list(self.outputs)
 
         def evaluate(inputs: pa.StructArray) -> Mapping:
-            batch = pa.RecordBatch.from_struct_array(inputs).to_pandas()
+            batch = pa.RecordBatch.from_struct_array(inputs).to_pandas(types_mapper=_nullable)
             result = function(batch)
             require(result.columns, names, "the transform's output")
             if len(result) != len(inputs):

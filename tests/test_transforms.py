@@ -65,6 +65,20 @@ def test_each_value_is_converted_as_a_column_would_be(spark, kind, returned):
     assert_same(FrameTransform(by_frame, *declared).apply(rows), expected)
 
 
+def test_a_row_is_the_same_with_or_without_a_null_in_its_batch(spark):
+    inputs = {"small": "int", "large": "bigint", "flag": "boolean", "listed": "array<bigint>"}
+    outputs = {"spelt": "string", "same": "bigint", "negated": "boolean", "copied": "array<bigint>"}
+
+    def by_frame(batch):
+        return pd.DataFrame({"spelt": batch.small, "same": batch.large, "negated": ~batch.flag, "copied": batch.listed})
+
+    odd = 2**53 + 1
+    given, expected = [(7, odd, True, [odd]), (None, None, None, [None])], [("7", odd, False, [odd])]
+    for rows, wanted in ((given[:1], expected), ([*given, (None,) * 4], [(None,) * 4, given[1], *expected])):
+        batch = frame(spark, ", ".join(f"{name} {kind}" for name, kind in inputs.items()), rows).coalesce(1)
+        assert values(FrameTransform(by_frame, inputs, [], outputs).apply(batch), *outputs) == wanted
+
+
 @pytest.mark.parametrize("missing", ["amount", "age"])
 def test_missing_input_is_an_error(requests, missing):
     with pytest.raises(SchemaError, match=missing):
