@@ -12,6 +12,7 @@ from riskloom.functions import rating, underwriting
 from riskloom.functions.tiers import with_credit_tier, with_risk_tiers
 from riskloom.functions.times import DAY, HOUR
 from riskloom.operators.transforms import Transform
+from riskloom.plans import meanings
 from riskloom.schema import Columns
 from riskloom.sources.batch import FileSource, Source
 from riskloom.sources.tables import (
@@ -33,11 +34,11 @@ from riskloom.store import FeatureStore
 BUSINESS_DATE = datetime(2025, 7, 1)
 """The default as-of time of every job. Results never depend on the clock."""
 
-CUSTOMER = Entity("customer", ("customer_id",))
-POLICY = Entity("policy", ("policy_id",))
-CLAIM = Entity("claim", ("claim_id",))
-PROVIDER = Entity("provider", ("provider_id",))
-TRANSACTION = Entity("transaction", ("transaction_id",))
+CUSTOMER = Entity("customer", ("customer_id",), "A person or firm that holds or asks for cover")
+POLICY = Entity("policy", ("policy_id",), "One contract of insurance, through all its renewals")
+CLAIM = Entity("claim", ("claim_id",), "One request to be paid for a loss")
+PROVIDER = Entity("provider", ("provider_id",), "A business that treats or repairs for claimants")
+TRANSACTION = Entity("transaction", ("transaction_id",), "One payment by a customer")
 
 CUSTOMER_VIEW = "customer_consolidated_features"
 VIEW_NAMES = {
@@ -130,9 +131,19 @@ def _from_own_views(features: Sequence[str]) -> tuple[str, ...]:
     return tuple(f"{VIEW_NAMES[table]}:{name}" for table, held in parts.items() for name in features if name in held)
 
 
-PREMIUM = Transform(rating.price, REQUEST_INPUTS, customer_features(RATING_FEATURES), rating.OUTPUTS)
+PREMIUM = Transform(
+    rating.price,
+    REQUEST_INPUTS,
+    customer_features(RATING_FEATURES),
+    rating.OUTPUTS,
+    meanings.REQUEST_INPUTS | meanings.PREMIUM_OUTPUTS,
+)
 DECISION = Transform(
-    underwriting.decide, REQUEST_INPUTS, _from_own_views(underwriting.FEATURE_INPUTS), underwriting.OUTPUTS
+    underwriting.decide,
+    REQUEST_INPUTS,
+    _from_own_views(underwriting.FEATURE_INPUTS),
+    underwriting.OUTPUTS,
+    meanings.REQUEST_INPUTS | meanings.DECISION_OUTPUTS,
 )
 OFFERED_PREMIUM = replace(PREMIUM, feature_inputs=_from_own_views(RATING_FEATURES))
 
@@ -150,6 +161,7 @@ CLAIMS_SERVICE = FeatureService(
         ),
     ),
     tags={"use_case": "claims"},
+    description="What an adjuster needs to know of a claim, its claimant and its provider",
 )
 FRAUD_SERVICE = FeatureService(
     "fraud_detection_v1",
@@ -162,28 +174,32 @@ FRAUD_SERVICE = FeatureService(
         *feature_names(VIEW_NAMES[RISK], ["fraud_risk_score"]),
     ),
     tags={"use_case": "fraud"},
+    description="A payment with its customer's recent activity and fraud risk",
 )
 
 
-def _service(name: str, features: str | Sequence[str], use_case: str, *transforms: Transform) -> FeatureService:
-    return FeatureService(name, customer_features(features), transforms, {"use_case": use_case})
+def _service(name: str, features: str | Sequence[str], use: str, about: str, *transforms: Transform) -> FeatureService:
+    return FeatureService(name, customer_features(features), transforms, {"use_case": use}, about)
+
 
+# The groups whose services show how latency grows with size, by their nominal number of features.
+_TIMED_GROUPS = {5: "basic_5", 10: "standard_10", 20: "comprehensive_20", 40: "all"}
 
 FEATURE_SERVICES = (
-    _service("quick_quote", QUICK_QUOTE_FEATURES, "production", PREMIUM),
-    _service("standard_quote", "standard_10", "production", PREMIUM),
-    _service("comprehensive_quote", "all", "production", PREMIUM),
-    _service("underwriting_decision", [], "production", DECISION, OFFERED_PREMIUM),
-    _service("customer_5_features", "basic_5", "latency_testing"),
-    _service("customer_10_features", "standard_10", "latency_testing"),
-    _service("customer_20_features", "comprehensive_20", "latency_testing"),
-    _service("customer_40_features", "all", "latency_testing"),
-    _service("customer_5_with_premium", "basic_5", "latency_testing", PREMIUM),
-    _service("customer_10_with_premium", "standard_10", "latency_testing", PREMIUM),
-    _service("customer_20_with_premium", "comprehensive_20", "latency_testing", PREMIUM),
-    _service("customer_40_with_premium", "all", "latency_testing", PREMIUM),
-    _service("customer_baseline", "all", "baseline"),
-    _service("premium_only", RATING_FEATURES, "baseline", PREMIUM),
+    _service("quick_quote", QUICK_QUOTE_FEATURES, "production", "A first price with five features", PREMIUM),
+    _service("standard_quote", "standard_10", "production", "A price with the ten main risk features", PREMIUM),
+    _service("comprehensive_quote", "all", "production", "A price with all that is known of the customer", PREMIUM),
+    _service("underwriting_decision", [], "production", "A verdict on a request, and a price", DECISION, OFFERED_PREMIUM),
+    *(
+        _service(f"customer_{size}_features", group, "latency_testing", f"Times a lookup of the group {group}")
+        for size, group in _TIMED_GROUPS.items()
+    ),
+    *(
+        _service(f"customer_{size}_with_premium", group, "latency_testing", f"Times a quote with {group}", PREMIUM)
+        for size, group in _TIMED_GROUPS.items()
+    ),
+    _service("customer_baseline", "all", "baseline", "The lookup that the cost of transforms is measured against"),
+    _service("premium_only", RATING_FEATURES, "baseline", "A price with only the features that it needs", PREMIUM),
     CLAIMS_SERVICE,
     FRAUD_SERVICE,
 )
@@ -199,6 +215,7 @@ def insurance_catalog(source_of: Callable[[Table], Source]) -> Catalog:
 
     def view(table: Table, entity: Entity, features: Columns | None = None, **options) -> FeatureView:
         features = features or served_features(table, entity)
+        options |= {"description": meanings.VIEWS[table], "meanings": meanings.FEATURES[table]}
         return FeatureView(VIEW_NAMES[table], entity, source_of(table), features, TTLS[table], **options)
 
     personal = {"pii": "true"}
@@ -210,7 +227,7 @@ def insurance_catalog(source_of: Callable[[Table], Source]) -> Catalog:
     payments = {**served_features(TRANSACTION_FEATURES, TRANSACTION), "event_timestamp": "timestamp_ntz"}
     views = (
         *customer_parts,
-        JoinedView(CUSTOMER_VIEW, customer_parts, HOUR, tags=personal),
+        JoinedView(CUSTOMER_VIEW, customer_parts, HOUR, tags=personal, description="Profile, credit and risk in one"),
         view(POLICIES, POLICY),
         view(CLAIMS, CLAIM),
         view(LABS, CUSTOMER, tags=personal),

@@ -1,19 +1,29 @@
 """Turning event history into serving snapshots, and telling how fresh the features are."""
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.tiers import with_credit_tier, with_risk_tiers
 from riskloom.functions.times import DAY, interval, within
-from riskloom.operators.lookup import stack
-from riskloom.plans.catalog import BUSINESS_DATE, CUSTOMER_FEATURES, CUSTOMER_VIEW, TTLS, VIEW_NAMES, open_store
-from riskloom.session import output_folder
-from riskloom.sources.batch import QuerySource
+from riskloom.operators.lookup import lookup, stack
+from riskloom.plans.catalog import (
+    BUSINESS_DATE,
+    CUSTOMER_FEATURES,
+    CUSTOMER_VIEW,
+    TTLS,
+    VIEW_NAMES,
+    files_in,
+    insurance_catalog,
+    open_store,
+)
+from riskloom.session import output_folder, side_by_side
+from riskloom.sources.batch import QuerySource, Source
+from riskloom.sources.stages import Stages
 from riskloom.sources.tables import CREDIT, HISTORY_TABLES, LABS, PROFILES, RISK, Table
-from riskloom.store import is_fresh
+from riskloom.store import FeatureStore, is_fresh
 
 DEFAULT_START = BUSINESS_DATE - 30 * DAY
 
@@ -57,11 +67,12 @@ def materialize_incremental(
     data_dir: str,
     output: str | None = None,
     ends: Sequence[datetime] = (DEFAULT_START, BUSINESS_DATE - 15 * DAY, BUSINESS_DATE),
+    lookback: timedelta | None = None,
 ) -> DataFrame:
     """Advance the credit snapshot to each of ``ends`` in turn; show the scores and the run that stored them."""
     store = open_store(spark, data_dir, output_folder(spark, "snapshots", output))
     for end in ends:
-        store.materialize_incremental(VIEW_NAMES[CREDIT], end)
+        store.materialize_incremental(VIEW_NAMES[CREDIT], end, lookback)
     snapshot = store.snapshot_table(VIEW_NAMES[CREDIT]).read()
     return snapshot.select("customer_id", "row_id", "credit_score", "insurance_score", "event_timestamp", "run_no")
 
@@ -92,6 +103,46 @@ def materialize_all_views(
     )
 
 
+def snapshot_repair(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    end: datetime = BUSINESS_DATE - 15 * DAY,
+    lookback: timedelta = 7 * DAY,
+    run: str = "first",
+) -> DataFrame:
+    """Check each history table's snapshot, merge the events within ``lookback`` of its end, and report the wrong keys.
+
+    A view that has no snapshot in ``output`` first gets one, from the rows that are known to have been written by
+    ``end``. The findings are stored once per ``run``, so a repair that is stopped and repeated still tells what was
+    wrong before it. A key that is not ``repaired`` needs a longer lookback.
+    """
+    output = output_folder(spark, "snapshots", output)
+
+    def written_by_end(table: Table) -> Source:
+        return files_in(data_dir)(table).where(within(F.col("created_at"), end=end))
+
+    starting, store = FeatureStore(spark, insurance_catalog(written_by_end), output), open_store(spark, data_dir, output)
+    audits = Stages(spark, f"{output}/audits", run)
+
+    def repair(table: Table) -> DataFrame:
+        name = VIEW_NAMES[table]
+        if not store.snapshot_table(name).exists():
+            starting.materialize_incremental(name, end)
+        wrong = audits.table(name, lambda: store.audit(name))
+        return lookup(wrong, store.repair(name, lookback).select(table.key, "row_id"), [table.key]).select(
+            F.lit(table.name).alias("source_table"),
+            F.col(table.key).alias("entity_key"),
+            F.when(F.isnull("stored"), "missing").otherwise("stale").alias("finding"),
+            F.col("expected.row_id").alias("expected_row_id"),
+            F.col("stored.row_id").alias("row_id_before"),
+            F.col("row_id").alias("row_id_after"),
+            F.col("row_id").eqNullSafe(F.col("expected.row_id")).alias("repaired"),
+        )
+
+    return stack(side_by_side(spark, repair, HISTORY_TABLES))
+
+
 def feature_freshness(
     spark: SparkSession, data_dir: str, as_of: datetime = BUSINESS_DATE, watched: Mapping[Table, str] = WATCHED_FEATURES
 ) -> DataFrame:
@@ -125,5 +176,6 @@ JOBS = (
     materialize_customer_view,
     materialize_incremental,
     materialize_all_views,
+    snapshot_repair,
     feature_freshness,
 )

@@ -4,7 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field, fields
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from riskloom.schema import conform
 from riskloom.sources.appends import AppendOnlyTable
@@ -43,7 +43,14 @@ class Source(ABC):
 
     def extended(self, pushed: AppendOnlyTable) -> "Source":
         """This source with the rows of a table of pushes."""
-        return ExtendedSource(self, pushed, **{option.name: getattr(self, option.name) for option in fields(Source)})
+        return ExtendedSource(self, pushed, **self._options())
+
+    def where(self, condition: Column) -> "Source":
+        """This source with only the rows that meet a condition."""
+        return FilteredSource(self, condition, **self._options())
+
+    def _options(self) -> dict:
+        return {option.name: getattr(self, option.name) for option in fields(Source)}
 
     @abstractmethod
     def _load(self, spark: SparkSession) -> DataFrame: ...
@@ -114,3 +121,14 @@ class ExtendedSource(Source):
 
     def _load(self, spark: SparkSession) -> DataFrame:
         return self.base.read(spark).unionByName(self.pushed.read(), allowMissingColumns=True)
+
+
+@dataclass(frozen=True)
+class FilteredSource(Source):
+    """Some of another source's rows."""
+
+    base: Source
+    condition: Column
+
+    def _load(self, spark: SparkSession) -> DataFrame:
+        return self.base.read(spark).where(self.condition)

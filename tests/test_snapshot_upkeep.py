@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from riskloom.definitions import Catalog, DefinitionError
 from riskloom.functions.times import DAY
 from riskloom.plans.catalog import CUSTOMER_VIEW, VIEW_NAMES, open_store
+from riskloom.plans.materialization import snapshot_repair
 from riskloom.sources.batch import FileSource, QuerySource
 from riskloom.sources.tables import CREDIT, PROFILES, RISK
 from riskloom.store import FeatureStore
@@ -116,3 +117,12 @@ def test_a_source_without_files_is_caught_up_by_lookback_and_repair(narrow, tmp_
     store.repair(CREDIT_VIEW, timedelta.max)
     assert values(store.audit(CREDIT_VIEW)) == []
     assert store.snapshot_table(CREDIT_VIEW).notes()["end"] == JULY.isoformat()
+
+
+def test_a_stopped_repair_is_repeated_and_an_unlimited_one_repairs_every_key(narrow, tiny, tmp_path):
+    with pytest.raises(Stop), stopped_at(18, str(tmp_path)):
+        snapshot_repair(narrow, tiny, str(tmp_path))
+    expected = sql_result(tiny, "snapshot_repair")
+    assert_same(snapshot_repair(narrow, tiny, str(tmp_path)), expected)
+    unlimited = snapshot_repair(narrow, tiny, str(tmp_path), lookback=timedelta.max)
+    assert values(unlimited, "repaired") == [(True,)] * expected.num_rows and False in expected["repaired"].to_pylist()
