@@ -1,8 +1,9 @@
 """Finding license statements: names word for word, and reworded notices by an exact set-similarity join.
 
-A text block matches a template if it contains enough of the template's distinct words. The join follows
-PPJoin (Xiao et al., 2008): words are ordered by their frequency in the whole corpus, rarest first, and length,
-prefix and positional filters discard pairs that cannot reach the threshold. No pair that does is lost.
+A text block matches a template if it contains enough of the template's distinct words close together. The join
+follows PPJoin (Xiao et al., 2008): words are ordered by their frequency in the whole corpus, rarest first, and length,
+prefix and positional filters discard pairs that cannot reach the threshold. No pair that does is lost. A window of
+about the template's length then slides over each joined block, so that scattered words count for nothing.
 Everything is built from DataFrame functions, and the texts are read once and never shuffled.
 """
 
@@ -14,6 +15,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.evaluation import computed_once
 from riskloom.llm.frames import ascii_lower, constant, let, with_fields
 from riskloom.llm.license_texts import PHRASES, TEMPLATES
 from riskloom.session import cut_lineage
@@ -45,25 +47,33 @@ def _mentions(words: Column, phrases: Mapping[str, str]) -> Column:
 
 
 def _outlines(docs: DataFrame, phrases: Mapping[str, str], vocabulary: Sequence[str]) -> DataFrame:
-    """All that later steps need of each row: its mentions, its length and each block's distinct template words."""
+    """All that later steps need of each row: its mentions, its length and the template words in each block.
+
+    ``sequences`` has these words in their places, with null for any other, and ``blocks`` has the distinct ones.
+    """
 
     def template_words(block: Column) -> Column:
-        return F.array_distinct(F.filter(block, lambda word: word.isin(*vocabulary)))
+        return F.transform(block, lambda word: F.when(word.isin(*vocabulary), word))
 
     def outline(blocks: Column) -> Column:
         return F.struct(
             let(F.flatten(blocks), lambda words: _mentions(words, phrases)).alias("mentions"),
             F.aggregate(blocks, F.lit(0).cast("long"), lambda words, block: words + F.size(block)).alias("n_words"),
-            F.transform(blocks, template_words).alias("blocks"),
+            F.transform(blocks, template_words).alias("sequences"),
         )
 
     lowered = ascii_lower(F.coalesce(F.col("text"), F.lit("")))
     blocks = F.transform(F.split(lowered, _BLOCK_END), lambda block: F.regexp_extract_all(block, F.lit(_WORD), 0))
     outlines = with_fields(docs.select("doc_id", "text"), let(blocks, outline)).drop("text")
+    outlines = outlines.withColumn("blocks", F.transform("sequences", lambda s: F.array_compact(F.array_distinct(s))))
     # Row numbers are fixed by being stored, so that rows with a repeated or missing id stay apart.
     return cut_lineage(outlines.withColumn("row", F.monotonically_increasing_id()), "outlines")
 
 
+def _needed(words: int, threshold: float) -> int:
+    return math.ceil(Fraction(str(threshold)) * words)
+
+
 def containment_join(blocks: DataFrame, templates: Sequence[tuple[str, str]], threshold: float) -> DataFrame:
     """Pair each row of ``blocks`` with every template of whose words its distinct ``tokens`` hold that share.
 
@@ -81,7 +91,7 @@ def containment_join(blocks: DataFrame, templates: Sequence[tuple[str, str]], th
     index = []
     for number, ((label, _), words) in enumerate(zip(templates, wanted)):
         ordered = [token for token in rarest_first if token in words]
-        needed = math.ceil(Fraction(str(threshold)) * len(ordered))
+        needed = _needed(len(ordered), threshold)
         entry = {"template": number, "label": label, "template_tokens": ordered, "needed": needed}
         prefix = ordered[: len(ordered) - needed + 1]
         index += [{**entry, "token": token, "template_place": place} for place, token in enumerate(prefix)]
@@ -105,6 +115,24 @@ def containment_join(blocks: DataFrame, templates: Sequence[tuple[str, str]], th
     )
 
 
+def _in_one_window(pairs: DataFrame, templates: Sequence[tuple[str, str]], threshold: float) -> DataFrame:
+    """Judge joined pairs by the best window of the block's ``sequence``, a quarter longer than the template."""
+    sizes = [(len(words), len(set(words))) for words in (_words_of(text) for _, text in templates)]
+    limits = [{"window": n + n // 4, "size": size, "needed": _needed(size, threshold)} for n, size in sizes]
+    limit = constant(limits, "array<struct<window: int, size: int, needed: int>>")[F.col("template")]
+
+    def found_from(word: Column, place: Column) -> Column:
+        found = F.array_intersect("shared", F.slice("sequence", place + 1, F.col("limit.window")))
+        return F.when(F.array_contains("shared", word), F.struct(F.size(found), found.alias("shared")))
+
+    return (
+        pairs.withColumn("limit", computed_once(limit))
+        .withColumn("shared", computed_once(F.array_max(F.transform("sequence", found_from))["shared"]))
+        .where(F.size("shared") >= F.col("limit.needed"))
+        .withColumn("containment", F.size("shared") / F.col("limit.size"))
+    )
+
+
 def _best_readings(matches: Column) -> Column:
     """A block's matches without those that another explains better, as an LGPL notice does the GPL's wording."""
 
@@ -126,16 +154,17 @@ def scan_licenses(
     A to Z are lower-cased, and words are runs of ASCII letters, digits and non-ASCII characters, counted from 0.
     A block ends at a blank line or with a line that ends a sentence. ``mentions`` has the ``word`` and ``label`` of
     each phrase found. ``notices`` has the numbers ``block`` and ``template``, ``label`` and ``containment`` for
-    every pair of them that meets the threshold. ``labels`` are those of the mentions and of each block's best
+    every pair that meets the threshold in one window. ``labels`` are those of the mentions and of each block's best
     readings, all of them if they tie. ``score`` is 1 with a mention, or else the greatest containment, or 0.
 
     A null text is empty and has no findings. Ids are only carried along, so repeated rows and rows without an id
     are each returned. Texts of any length are scanned whole, other columns are ignored, and an empty table stays empty.
     """
     outlines = _outlines(docs, phrases, sorted({word for _, text in templates for word in _words_of(text)}))
-    blocks = outlines.select("row", F.posexplode("blocks").alias("block", "tokens"))
+    blocks = outlines.select("row", "sequences", F.posexplode("blocks").alias("block", "tokens"))
+    blocks = blocks.withColumn("sequence", F.get("sequences", "block")).drop("sequences")
     found = (
-        containment_join(blocks, templates, threshold)
+        _in_one_window(containment_join(blocks, templates, threshold), templates, threshold)
         .groupBy("row", "block")
         .agg(F.collect_list(F.struct("block", "template", "label", "containment", "shared")).alias("in_block"))
         .groupBy("row")

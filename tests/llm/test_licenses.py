@@ -49,6 +49,34 @@ def test_reworded_and_wrapped_notices(spark):
     assert [notice["label"] for notice in scanned[1][3]] == ["agpl", "gpl", "lgpl"]
 
 
+def test_scattered_words_of_a_short_notice_give_no_label(spark):
+    expected = {
+        "All guests have equal rights, and a table is reserved for them.": [],
+        "The MIT team released a study on drivers under the age of 18 without a license.": [],
+        f"{prose(50, 1)} © 2025, all rights reserved, {prose(50, 2)}": ["all-rights-reserved"],
+        "It is licensed under the CC BY-NC terms.": ["cc-by", "cc-by-nc"],
+    }
+    assert [row[1] for row in values(scan_licenses(documents(spark, [*expected])), "doc_id", "labels")] == [
+        *expected.values()
+    ]
+
+
+def test_notices_equal_a_comparison_of_all_windows(spark):
+    draw, vocabulary = random.Random(2), [f"w{n}" for n in range(14)]
+    templates = [draw.choices(vocabulary[:10], k=draw.randint(1, 9)) for _ in range(12)]
+    blocks = [draw.choices(vocabulary, k=draw.randint(1, 40)) for _ in range(80)]
+
+    def containment(block: list[str], wanted: list[str]) -> float:
+        windows = (block[at : at + len(wanted) + len(wanted) // 4] for at in range(len(block)))
+        return max(len({*window} & {*wanted}) for window in windows) / len({*wanted})
+
+    docs = documents(spark, [*map(" ".join, blocks)])
+    scanned = scan_licenses(docs, {}, [("label", " ".join(wanted)) for wanted in templates], threshold=0.75)
+    for block, (_, notices) in zip(blocks, values(scanned, "doc_id", "notices"), strict=True):
+        shares = enumerate(containment(block, wanted) for wanted in templates)
+        assert [(n["template"], n["containment"]) for n in notices] == [pair for pair in shares if pair[1] >= 0.75]
+
+
 def test_odd_rows(spark):
     twice = (2, "cc CC-by\n\nMIT.\nLicense, mit licenseé")
     rows = [(None, "Apache_License"), (0, None), (1, ""), twice, twice, (3, f"{prose(20_000, 1)} cc by")]
