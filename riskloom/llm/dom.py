@@ -7,8 +7,8 @@ from html import unescape
 
 import xxhash
 
-# What an element's markup says about it: nothing, that it is a bare list, table or quote, that it is
-# the article, or that it surrounds the article.
+# What an element's markup says about it: nothing, that it is a bare list, table or quote or a named
+# part of the article, that it is the article, or that it surrounds the article.
 PLAIN, PROSE, ARTICLE, CHROME = "plain", "prose", "article", "chrome"
 TITLE_PROMINENCE = 6
 
@@ -29,11 +29,13 @@ _IMPLIED_ENDS = {
 }
 # Words in a class, id or role that name something other than the article.
 _CHROME_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies copyright dialog disqus footer header masthead menu modal nav navbar navigation
-    newsletter notice pager pagination popup promo related replies search share sharing sidebar signup social sponsor
-    sponsored subscribe toolbar topbar widget""".split()
+    """ad ads adsbygoogle advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies copyright dialog disqus footer header masthead menu modal nav
+    navbar navigation newsletter notice pager pagination popup promo related replies search share sharing sidebar
+    signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+# Words that name a part of the article.
+_PART_WORDS = frozenset("abstract appendix conclusion conclusions footnotes introduction references summary".split())
 
 _TOKEN = re.compile(
     r"""( (?: [^<]++ | <(?![a-z!?/]) )++ )
@@ -70,7 +72,8 @@ class Element:
 class Page:
     """A parsed page: its ``elements``, parents first, and its ``blocks`` in order.
 
-    A block is its element's number, its text, how much of that is linked, and whether it is new in that element.
+    A block is its element's number, its text, how much of that is linked, whether it is new in that element, and
+    whether it is a heading.
     """
 
     def __init__(self, html: str):
@@ -103,7 +106,8 @@ class Page:
             self._linked += len(text.strip()) if self._in_link else 0
 
     def _start(self, tag: str, attributes: str) -> None:
-        if tag in _PARAGRAPHS or tag in _CONTAINERS:
+        is_advert = tag == "ins" and _role(tag, _names(tag, _parsed(attributes)), False) == CHROME
+        if tag in _PARAGRAPHS or tag in _CONTAINERS or is_advert:
             self._end_block()
             while (last := self._open[-1][0]) == "p" or last in _HEADINGS or last in _IMPLIED_ENDS.get(tag, ()):
                 self._pop()
@@ -140,7 +144,7 @@ class Page:
         """The number of the element that holds the text of a block which is being opened."""
         number, values = self._open[-1][1], _parsed(attributes) if attributes else {}
         parent = self.elements[number]
-        names = " ".join(values[key] for key in ("class", "id", "role") if key in values)
+        names = _names(tag, values) if values else ""
         hidden = bool(values) and _is_hidden(values)
         # Long numbers, as in "post-1234", name a page rather than a part of the template.
         signature = f"{tag} {hidden} {re.sub(r'\d{2,}', '', names)}" if names or hidden else tag
@@ -158,7 +162,8 @@ class Page:
     def _end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             tag, number = self._open[-1]
-            self.blocks.append((number, text, min(self._linked, len(text)), (number, text) not in self._seen))
+            is_new = (number, text) not in self._seen
+            self.blocks.append((number, text, min(self._linked, len(text)), is_new, tag in _HEADINGS))
             self._seen.add((number, text))
             element = self.elements[number]
             element.has_text, element.prominence = True, max(element.prominence, _HEADINGS.get(tag, 0))
@@ -169,6 +174,13 @@ def _parsed(attributes: str) -> dict[str, str]:
     return {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
 
 
+def _names(tag: str, attributes: dict[str, str]) -> str:
+    """What an element is called. The id of a heading or chapter, such as "binary-search", only anchors its topic."""
+    is_topic = not _CHROME_WORDS.issuperset(re.findall("[a-z]+", attributes.get("id", "")))
+    is_anchor = tag in _HEADINGS or tag in ("section", "p") and is_topic
+    return " ".join(attributes[key] for key in ("class", "role", *(() if is_anchor else ["id"])) if key in attributes)
+
+
 def _is_hidden(attributes: dict[str, str]) -> bool:
     return "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
 
@@ -181,4 +193,4 @@ def _role(tag: str, names: str, in_article: bool) -> str:
         return CHROME
     if tag in ("article", "main"):
         return ARTICLE
-    return PROSE if tag in _PROSE_TAGS and not names else PLAIN
+    return PROSE if tag in _PROSE_TAGS and not names or words & _PART_WORDS else PLAIN

@@ -14,19 +14,23 @@ from itertools import compress
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.numbers import is_true
 from riskloom.llm.arrays import as_binary
 from riskloom.llm.dom import ARTICLE, CHROME, PLAIN, PROSE, TITLE_PROMINENCE, Page
-from riskloom.llm.frames import attach, with_computed
+from riskloom.llm.frames import attach, let, with_computed
 from riskloom.llm.urls import url_host
 from riskloom.session import cut_lineage
 
 _PARSED = """layout long,
     nodes array<struct<node: long, parent: int, signature: string, role: string, has_text: boolean, prominence: int>>,
     styles array<long>,
-    blocks array<struct<element: int, text: string, linked: int, is_new: boolean>>"""
+    blocks array<struct<element: int, text: string, linked: int, is_new: boolean, is_heading: boolean>>"""
+
+# A leaf belongs to the template if it is on at least so many pages and its importance is below this.
+_TEMPLATE_PAGES, _TEMPLATE_IMPORTANCE = 3, 0.02
 
 
 def _parse(pages: pa.Array, hosts: pa.Array) -> dict:
@@ -54,6 +58,9 @@ def style_tree(parsed: DataFrame) -> DataFrame:
     page keeps two pages from proving a template. ``presentation`` and ``content`` are one less the mean entropy,
     times the share of text outside links, since lists of links vary without being content. Texts weigh by their
     length and the root of their count, so that many copies of one article do not condemn the node it stands in.
+
+    The blocks of text are the tree's leaves, each with the importance ``1 - log c / log m``. ``template`` has the
+    hashes of those that have next to none, and ``has_fixed_heading`` tells whether a heading is among them.
     """
     styles = parsed.select(F.inline(F.arrays_zip("nodes", "styles"))).select(
         "nodes.node", F.lit(True).alias("is_style"), F.col("styles").alias("feature"), "nodes.has_text"
@@ -66,12 +73,13 @@ def style_tree(parsed: DataFrame) -> DataFrame:
             F.xxhash64(block.text).alias("feature"),
             F.length(block.text).alias("chars"),
             block.linked.alias("linked"),
+            block.is_heading.alias("is_heading"),
         )
 
     texts = parsed.select(F.inline(F.transform(F.filter("blocks", lambda block: block.is_new), text_feature)))
     is_style, times, chars = F.col("is_style"), F.col("times"), F.col("chars")
     weight = chars / F.sqrt(times)
-    nodes = (
+    features = (
         styles.unionByName(texts, allowMissingColumns=True)
         .groupBy("node", "is_style", "feature")
         .agg(
@@ -79,25 +87,37 @@ def style_tree(parsed: DataFrame) -> DataFrame:
             F.count_if("has_text").alias("with_text"),
             F.sum("chars").alias("chars"),
             F.sum("linked").alias("linked"),
+            F.max("is_heading").alias("is_heading"),
         )
+    )
+    features = cut_lineage(features, "features")
+    nodes = features.groupBy("node").agg(
+        F.sum(F.when(is_style, times)).alias("pages"),
+        F.sum("with_text").alias("with_text"),
+        F.count_if(is_style).alias("styles"),
+        F.sum(F.when(is_style, times * F.log(times))).alias("style_repetition"),
+        F.try_divide(F.sum(weight * F.log(times)), F.sum(weight) * F.log1p(F.sum("with_text"))).alias("entropy"),
+        F.coalesce(1 - F.try_divide(F.sum("linked"), F.sum(chars)), F.lit(1.0)).alias("unlinked"),
+        F.sum(chars).alias("chars"),
+    )
+    # Each of these leaves is on most of its node's pages, so a node has about as many as one page can hold.
+    leaves = (
+        features.where(~is_style & (times >= _TEMPLATE_PAGES))
+        .transform(attach, F.col("node"), nodes.select("node", "with_text"), "node", "inner")
+        .where(1 - F.log(times) / F.log("with_text") < _TEMPLATE_IMPORTANCE)
         .groupBy("node")
-        .agg(
-            F.sum(F.when(is_style, times)).alias("pages"),
-            F.count_if(is_style).alias("styles"),
-            F.sum(F.when(is_style, times * F.log(times))).alias("style_repetition"),
-            F.try_divide(F.sum(weight * F.log(times)), F.sum(weight) * F.log1p(F.sum("with_text"))).alias("entropy"),
-            F.coalesce(1 - F.try_divide(F.sum("linked"), F.sum(chars)), F.lit(1.0)).alias("unlinked"),
-            F.sum(chars).alias("chars"),
-        )
+        .agg(F.sort_array(F.collect_list("feature")).alias("template"), F.max("is_heading").alias("has_fixed_heading"))
     )
     pages, unlinked = F.col("pages"), F.col("unlinked")
-    return nodes.select(
+    return nodes.join(leaves, "node", "left").select(
         "node",
         "pages",
         "styles",
         F.coalesce(chars / pages, F.lit(0.0)).alias("chars"),
         ((1 - F.col("style_repetition") / pages / F.log1p(pages)) * unlinked).alias("presentation"),
         (F.greatest(1 - F.col("entropy"), F.lit(0.0)) * unlinked).alias("content"),
+        F.coalesce("template", F.array()).alias("template"),
+        is_true("has_fixed_heading").alias("has_fixed_heading"),
     )
 
 
@@ -110,18 +130,23 @@ class Pruning:
     ``threshold``. Entropy cannot tell comments or rotating adverts from an article, so the importance of a branch
     whose markup calls it a menu, advert, comment or the like is multiplied by ``chrome_weight``; at 1, markup is
     not believed. The same goes for a branch that is built like a thread of comments. Of what is left, the branch
-    that holds the headline and most of the important text is the article.
+    that holds the headline and most of the important text is the article; if two have equal claims, both stay.
+
+    Without ``hints``, no tag, name or heading is heeded, and the entropies alone decide.
     """
 
     threshold: float = 0.35
     attenuation: float = 0.9
     chrome_weight: float = 0.25
+    hints: bool = True
 
     def kept_elements(self, layouts: pa.ListArray) -> dict:
         """For each layout, whether the text of each of its elements stays."""
         return {"kept": [self._kept(nodes) for nodes in layouts.to_pylist()]}
 
     def _kept(self, nodes: list[dict]) -> list[bool]:
+        if not self.hints:
+            nodes = [{**node, "role": PLAIN, "prominence": 0, "signature": ""} for node in nodes]
         kept = self._important(nodes)
         if not any(kept):
             # Nothing competes with a misnamed wrapper, so any heading shows that the article is inside it.
@@ -158,7 +183,9 @@ class Pruning:
         threads = _threads(nodes, varied, masses, headlines)
         alive, kept, in_prose = [True], [own[0] >= self.threshold], [False]
         for number, node in enumerate(nodes[1:], 1):
-            wraps_article = has_title and headlines[number] and 2 * masses[number] > masses[0]
+            # Some frameworks put the whole page in a form, which then needs no title to be recognized.
+            is_whole_page = node["signature"].startswith("form") and headlines[number] == headlines[0]
+            wraps_article = (has_title and headlines[number] or is_whole_page) and 2 * masses[number] > masses[0]
             weight = self.chrome_weight if threads[number] or node["role"] == CHROME and not wraps_article else 1
             # A bare list or table among important paragraphs belongs to them, even if its labels recur.
             belongs = node["role"] == PROSE and in_prose[node["parent"]]
@@ -226,14 +253,28 @@ def _in_article(nodes: list[dict], kept: list[bool]) -> list[bool]:
     inside, body_of = [not has_deeper[0]], {}
     for number, node in enumerate(nodes[1:], 1):
         parent = node["parent"]
-        # Unless markup says where the article ends, it does so with its body: other boxes after that are additions.
-        is_addition = node["role"] == PLAIN and body_of.get(parent, kinds[number]) != kinds[number]
+        # Unless markup says where the article ends, a box after its body under a fixed heading is an addition.
+        follows_body = body_of.get(parent, kinds[number]) != kinds[number]
+        is_addition = node["role"] == PLAIN and node["has_fixed_heading"] and follows_body
         inside.append(inside[parent] and not is_addition or candidates[number] and not has_deeper[number])
         if 3 * masses[number] > 2 * masses[0] and nodes[parent]["role"] != ARTICLE and node["signature"][:3] == "div":
             body_of[parent] = kinds[number]
     return inside
 
 
+def _without_template(blocks: Column) -> Column:
+    """The blocks without the template's paragraphs, in those elements that also have text of their own."""
+
+    def is_template(block: Column) -> Column:
+        return ~block.is_heading & F.array_contains(F.col("template")[block.element], F.xxhash64(block.text))
+
+    def pruned(with_own_text: Column) -> Column:
+        return F.filter(blocks, lambda block: ~(is_template(block) & F.array_contains(with_own_text, block.element)))
+
+    own = F.filter(blocks, lambda block: ~block.is_heading & ~is_template(block))
+    return let(F.array_distinct(own["element"]), pruned)
+
+
 def extract_main_text(
     pages: DataFrame, keep: Sequence[str] = ("page_id", "url"), pruning: Pruning = Pruning()
 ) -> DataFrame:
@@ -251,7 +292,10 @@ def extract_main_text(
     # A layout has as many elements as one of its pages.
     rated = rated.groupBy("layout").agg(F.sort_array(F.collect_list(F.struct(*rated.columns))).alias("elements"))
     verdicts = with_computed(rated, ["elements"], pruning.kept_elements, "kept array<boolean>", slice_size=20_000)
+    # The recurring labels of a list or table are part of it.
+    template = F.transform("elements", lambda node: F.when(node.role == PROSE, F.array()).otherwise(node.template))
+    verdicts = verdicts.withColumn("template", template)
 
     judged = attach(parsed, F.col("layout"), cut_lineage(verdicts.drop("elements"), "verdicts"), "layout")
-    article = F.filter("blocks", lambda block: F.col("kept")[block.element])
+    article = let(F.filter("blocks", lambda block: F.col("kept")[block.element]), _without_template)
     return judged.select("row.*", F.array_join(article["text"], "\n\n").alias("text"))

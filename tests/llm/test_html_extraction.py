@@ -3,11 +3,14 @@
 import html
 import math
 import re
+from collections import Counter, defaultdict
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from riskloom.llm import html_extraction
 from riskloom.llm.dom import Page
 from riskloom.llm.html_extraction import Pruning, extract_main_text, parse_pages, style_tree
 from riskloom.llm.queries import page_texts, read_table
@@ -34,6 +37,8 @@ TEMPLATES = {
         <div class=sidebar>{other}</div></div><div>{other}</div>""",
     "wrapped": """<div><h1>Daily</h1></div><form><div><h2>{title}</h2>{body}</div><aside>{other}</aside></form>""",
     "table": """<table><tr><td colspan=2>Daily<tr><td>{menu}<td><h1>{title}</h1>{body}<tr><td>Imprint</table>""",
+    "form-and-clock": """<form><div><p>{title}</p>{body}</div></form><div>Served at 10:{number}</div>""",
+    "bare-notices": """<div><p>We use cookies.<h1>{title}</h1><ins class=advert>{other}</ins>{body}<p>© Daily</div>""",
 }
 
 
@@ -42,7 +47,7 @@ def site(template: str, pages: int, first_id: int = 0) -> list[tuple]:
     rows = []
     for number in range(first_id, first_id + pages):
         title, paragraphs = prose(1, -number), [prose(3, number * 10 + n) for n in range(2 + number % 3)]
-        paragraphs.append("Thanks for reading.")
+        paragraphs += ["Thanks for reading."] * (number % 3 > 0)
         parts = {"title": title, "other": prose(1, number, "bb"), "comments": prose(30, number, "cc"), "menu": MENU}
         markup = TEMPLATES[template].format(body="".join(f"<p>{p}</p>" for p in paragraphs), number=number, **parts)
         rows.append((number, f"https://{template}.test/{number}", markup, "\n\n".join([title, *paragraphs])))
@@ -104,6 +109,62 @@ def test_importances_are_entropies(spark):
     assert varied == (8, 8, 2, pytest.approx(1 - half), pytest.approx(1 - half * 8 / (8 + 8 * 6)))
 
 
+def test_the_tree_equals_one_built_in_plain_python(spark):
+    rows = [row for n, template in enumerate(TEMPLATES) for row in site(template, 2 + n % 5, 10 * n)]
+    styles, texts, with_text, linked = defaultdict(Counter), defaultdict(Counter), Counter(), Counter()
+    for _, url, markup, _ in rows:
+        page = Page(markup)
+        ids = page.node_ids(url.split("/")[2].encode())
+        for node, element in zip(ids, page.elements):
+            styles[node][*element.style] += 1
+            with_text[node] += element.has_text
+        for number, text, in_links, is_new, _ in page.blocks:
+            texts[ids[number]][text] += is_new
+            linked[ids[number]] += in_links * is_new
+
+    def importances(node: int) -> tuple:
+        pages, chars = styles[node].total(), sum(len(text) * n for text, n in texts[node].items())
+        unlinked, weights = 1 - linked[node] / max(chars, 1), [(len(t) * n**0.5, n) for t, n in texts[node].items()]
+        presentation = 1 - sum(n * math.log(n) for n in styles[node].values()) / pages / math.log(pages + 1)
+        total = sum(weight for weight, _ in weights)
+        content = sum(weight / total * (1 - math.log(n, with_text[node] + 1)) for weight, n in weights)
+        fixed = sum(n >= 3 and n == with_text[node] for n in texts[node].values())
+        return node, pytest.approx(presentation * unlinked), pytest.approx(content * unlinked), fixed
+
+    tree = style_tree(parse_pages(pages_of(spark, rows))).withColumn("fixed", F.size("template"))
+    assert values(tree, "node", "presentation", "content", "fixed") == [*map(importances, sorted(styles))]
+
+
+def test_entropies_alone_find_the_articles_and_constant_importances_do_not(spark, monkeypatch):
+    unmarked = ["opaque", "bare", "rotating", "table"]
+    rows = [row for n, template in enumerate(unmarked) for row in site(template, 6, 10 * n)]
+    assert_extracted(spark, rows, pruning=Pruning(hints=False))
+    constant = dict.fromkeys(["presentation", "content"], F.lit(1.0))
+    monkeypatch.setattr(html_extraction, "style_tree", lambda pages: style_tree(pages).withColumns(constant))
+    with pytest.raises(AssertionError):
+        assert_extracted(spark, rows)
+
+
+def test_anchors_and_closing_boxes_of_an_article_stay(spark):
+    layouts = [
+        "<article><h1>{}</h1><section id=binary-search><p>{}</section><h2 id=related-work>{}</h2><p>{}</article>",
+        "<div><h1>{}</h1><div class=body><p>{}</div><div class=conclusion><p>{}</div><div class=q><p>{}</div></div>",
+    ]
+    rows = []
+    for n in range(12):
+        blocks = [prose(sentences, 10 * n + k) for k, sentences in enumerate((1, 20, 1, 2))]
+        markup = f"<nav>{MENU}</nav>{layouts[n % 2].format(*blocks)}"
+        rows.append((n, f"http://site{n % 2}.test/", markup, "\n\n".join(blocks)))
+    assert_extracted(spark, rows)
+
+
+def test_of_two_equal_branches_both_stay(spark):
+    halves = [[f"{n} {word} words" for word in ("some", "more")] for n in range(6)]
+    markup = "<div class=a><p>{}</div><div class=b><p>{}</div>"
+    rows = [(n, "http://a.test", markup.format(*two), "\n\n".join(two)) for n, two in enumerate(halves)]
+    assert_extracted(spark, rows)
+
+
 def test_lists_and_tables_within_the_article_stay(spark):
     facts = "<table><tr><td>Serves<td>4</table><ul><li><a href=s>Salt</a></ul>"
     markup = "<div>Site name</div><div><p>{}</p>" + facts + "</div>"
@@ -155,10 +216,19 @@ def test_odd_rows(spark):
     assert_extracted(spark, [])
 
 
-def test_query_returns_every_article(spark, small):
-    def article(markup: str) -> str:
-        blocks = re.split("<p>|<h1>", markup.split("<article>")[1].split("</article>")[0])
-        return "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", " ", b)).split()) for b in blocks)))
+def marked_article(markup: str) -> str:
+    blocks = re.split("<p>|<h1>", markup.split("<article>")[1].split("</article>")[0])
+    return "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", " ", b)).split()) for b in blocks)))
+
+
+@pytest.mark.parametrize("size", ["small", "medium"])
+def test_query_returns_every_article(request, spark, size):
+    folder = request.getfixturevalue(size)
+    articles = [(n, url, marked_article(page)) for n, url, page in values(read_table(spark, folder, "pages"))]
+    assert values(page_texts(spark, folder)) == [(*row, len(row[2])) for row in articles]
+
 
-    pages = values(read_table(spark, small, "pages"))
-    assert values(page_texts(spark, small)) == [(n, url, article(page), len(article(page))) for n, url, page in pages]
+def test_the_given_articles_are_found_without_any_hint(spark, medium):
+    pages = read_table(spark, medium, "pages")
+    found = values(extract_main_text(pages, keep=["page_id", "html"], pruning=Pruning(hints=False)))
+    assert [text for _, _, text in found] == [marked_article(page) for _, page, _ in found]
