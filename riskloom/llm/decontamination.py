@@ -1,17 +1,20 @@
 """Finding and removing training documents that quote a benchmark.
 
 The corpus is the large side, so it never moves. Each task builds a suffix array for one shard of its
-documents after another and binary-searches every benchmark suffix in it. A to Z are lower-cased, and
-words are runs of ASCII letters, digits and non-ASCII characters.
+documents after another and binary-searches the benchmark's suffixes in it. A suffix whose first window has a hash
+that the shard lacks cannot match and is skipped, so a shard costs about the same for a benchmark of any size.
+A to Z are lower-cased, and words are runs of ASCII letters, digits and non-ASCII characters.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +26,8 @@ from riskloom.session import cut_lineage
 
 _MATCHES = "array<struct<item_id: string, item_word: int, doc_word: int, length: int>>"
 
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
 # Each byte as it stands in a word, or zero if it separates words.
 _WORD_BYTES = np.array([bytes([b]).lower()[0] * (b > 127 or bytes([b]).isalnum()) for b in range(256)], np.uint8)
 
@@ -39,34 +44,56 @@ def _between_gaps(numbers: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     return joined, offsets + np.arange(len(offsets)) + 1
 
 
+def _window_hashes(words: np.ndarray, lengths: Sequence[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """For each of the lengths, a hash of so many words from every place on."""
+    hashes, terms = np.zeros(len(words), np.uint64), words.astype(np.uint64)
+    for length in range(1, max(lengths, default=0) + 1):
+        hashes[: max(len(words) - length + 1, 0)] += terms[length - 1 :]
+        hashes *= _MULTIPLIER
+        if length in lengths:
+            yield length, (hashes >> np.uint64(32)).astype(np.uint32)
+
+
 @dataclass(frozen=True)
 class _TestBlock:
-    """Benchmark items as word numbers, with the start and length of every window."""
+    """Benchmark items as word numbers. ``windows`` has, by their length, the windows' sorted hashes and starts."""
 
     item_ids: pa.Array
     vocabulary: pa.Array
     words: np.ndarray
     item_starts: np.ndarray
-    window_starts: np.ndarray
-    window_lengths: np.ndarray
+    windows: dict[int, tuple[np.ndarray, np.ndarray]]
 
     @classmethod
     def of(cls, items: pa.Table, window: int) -> "_TestBlock":
         words = _words(items["text"].combine_chunks())
         joined, starts = _between_gaps(words.codes + 1, words.offsets)
-        sizes = np.diff(words.offsets)
+        sizes, windows = np.diff(words.offsets), {}
         lengths = np.minimum(sizes, window)
-        owners, windows = expand(starts[:-1], starts[:-1] + sizes - lengths + (sizes > 0))
-        return cls(items["item_id"].combine_chunks(), words.vocabulary, joined, starts, windows, lengths[owners])
+        for length, hashes in _window_hashes(joined, np.unique(lengths).tolist()):
+            own = np.flatnonzero(lengths == length)
+            places = expand(starts[own], starts[own] + sizes[own] - length + 1)[1].astype(np.int32)
+            places = places[np.argsort(hashes[places])]
+            windows[length] = hashes[places], places
+        return cls(items["item_id"].combine_chunks(), words.vocabulary, joined, starts, windows)
+
+    def _possible_in(self, shard: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The start and length of each window whose hash occurs in a shard."""
+        starts = [np.zeros(0, np.int64)]
+        for length, present in _window_hashes(shard, [*self.windows]):
+            (hashes, places), present = self.windows[length], np.sort(present)
+            present = present[np.append(True, present[1:] != present[:-1])]
+            firsts = np.searchsorted(hashes, present)
+            found = hashes[np.minimum(firsts, len(hashes) - 1)] == present
+            starts.append(places[expand(firsts[found], np.searchsorted(hashes, present[found], "right"))[1]])
+        return np.concatenate(starts), np.repeat([0, *self.windows], [*map(len, starts)])
 
     def search(self, texts: pa.Array, earlier: pa.ListArray) -> dict:
         """Index one shard of documents, and add its matches with these items to those of earlier blocks."""
         words = _words(texts)
         numbers = pc.index_in(words.vocabulary, self.vocabulary).fill_null(-1).to_numpy() + 1
         shard, doc_starts = _between_gaps(numbers[words.codes], words.offsets)
-        tested, places, lengths = SuffixArray.build(shard).maximal_matches(
-            self.words, self.window_starts, self.window_lengths
-        )
+        tested, places, lengths = SuffixArray.build(shard).maximal_matches(self.words, *self._possible_in(shard))
         items = np.searchsorted(self.item_starts, tested, "right") - 1
         docs = np.searchsorted(doc_starts, places, "right") - 1
         found = {
@@ -92,6 +119,10 @@ class _TestBlock:
         }
 
 
+def _search(block: Broadcast, texts: pa.Array, earlier: pa.ListArray) -> dict:
+    return block.value.search(texts, earlier)
+
+
 def _test_blocks(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator[_TestBlock]:
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").distinct()
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 1
@@ -101,7 +132,7 @@ def _test_blocks(benchmark: DataFrame, window: int, block_bytes: int) -> Iterato
 
 
 def with_benchmark_matches(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, shard_bytes: int = 4 << 20, block_bytes: int = 16 << 20
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, shard_bytes: int = 4 << 20, block_bytes: int = 128 << 20
 ) -> DataFrame:
     """Add ``n_words``, ``matches`` and ``n_hit``, the number of words inside any match.
 
@@ -110,8 +141,7 @@ def with_benchmark_matches(
     the item (``item_word``) and in the document (``doc_word``), counted from 0, and its ``length`` in words.
 
     The benchmark is measured and broadcast in blocks of about ``block_bytes``; each further block costs another
-    pass over a stored copy of the documents. Raise ``shard_bytes`` along with the benchmark's size, since every
-    shard answers all its suffixes. A document longer than that is a shard of its own.
+    pass over a stored copy of the documents. A document longer than ``shard_bytes`` is a shard of its own.
 
     Null and empty texts have no words and match nothing, on either side. Repeated items count once, and a
     null ``item_id`` is reported as null. Each document row is judged alone, so it needs no id, and repeated rows
@@ -121,7 +151,8 @@ def with_benchmark_matches(
     for number, block in enumerate(_test_blocks(benchmark, window, block_bytes)):
         searched = cut_lineage(searched, "searched") if number else searched
         outputs = f"n_words long, n_hit long, matches {_MATCHES}"
-        searched = with_computed(searched, ["text", "matches"], block.search, outputs, shard_bytes)
+        search = partial(_search, docs.sparkSession.sparkContext.broadcast(block))
+        searched = with_computed(searched, ["text", "matches"], search, outputs, shard_bytes)
     return searched
 
 

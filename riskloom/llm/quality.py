@@ -2,7 +2,8 @@
 
 Overlapping heuristics vote on every document. Expectation-maximization estimates their accuracies from the
 votes of the whole corpus and turns each document's votes into a probability. Those soft labels train a
-linear scorer over hashed word and shape features, which also judges what the heuristics abstain on.
+linear scorer over hashed word and shape features, which also judges what the heuristics abstain on. Abuse is a
+matter apart from form, and has labellers and a label model of its own.
 """
 
 from collections.abc import Sequence
@@ -16,11 +17,11 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.frames import with_computed
 from riskloom.llm.label_model import ABSTAIN, BAD, GOOD, LabelModel, logistic
-from riskloom.llm.text_signals import FEATURE_BITS, INSULTS, Tokens, bare_words
+from riskloom.llm.text_signals import FEATURE_BITS, FEATURES, INSULTS, SPELLING_FEATURES, Tokens, bare_words, word_slots
 from riskloom.session import cut_lineage
 
 _SLOTS = 1 << FEATURE_BITS
-_STEPS, _BATCH_ROWS, _FIRST_RATE = 1500, 64, 8.0
+_STEPS, _BATCH_ROWS, _GARBLED_ROWS, _FIRST_RATE, _DAMPING = 1500, 64, 4, 1.0, 1e-4
 # A word of abuse is in so many toxic texts, so many times as common there, and in at most this share of the others.
 _MIN_TOXIC_TEXTS, _MIN_LIFT, _MAX_CLEAN_SHARE = 3, 20, 0.003
 
@@ -29,15 +30,16 @@ _MIN_TOXIC_TEXTS, _MIN_LIFT, _MAX_CLEAN_SHARE = 3, 20, 0.003
 class Labeller:
     """Votes on one of ``Tokens.signals``: good from ``good_at`` outwards, bad from ``bad_at`` outwards.
 
-    It abstains between the two, and on texts of fewer than ``min_tokens`` tokens. With ``words`` of its own, it
-    votes on ``Tokens.share_of`` them, and ``signal`` only names its objection.
+    It abstains between the two, and on texts of fewer than ``min_tokens`` tokens. With the ``slots`` of a set of
+    words, it votes on ``Tokens.share_of`` them, and ``signal`` only names its objection.
     """
 
     signal: str
     good_at: float
     bad_at: float
     min_tokens: int = 3
-    words: tuple[str, ...] = ()
+    slots: tuple[int, ...] = ()
+    by_passage: bool = True
 
     def vote(self, values: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         badness = (values - self.good_at) / (self.bad_at - self.good_at)
@@ -53,18 +55,27 @@ LABELLERS = (
     Labeller("echoes", good_at=0.08, bad_at=0.25, min_tokens=8),
     Labeller("used_once", good_at=0.25, bad_at=0.1, min_tokens=8),
     Labeller("variety", good_at=0.82, bad_at=0.72, min_tokens=20),
-    Labeller("insults", good_at=0.0, bad_at=0.003, min_tokens=1),
 )
 
 
-def abuse_labellers(
-    docs: DataFrame, reviews: DataFrame, sample_rows: int = 20_000, max_words: int = 5_000
-) -> list[Labeller]:
-    """A labeller for the words, in any language, that set apart the texts which ``reviews(doc_id, toxic)`` flag.
+def abuse_labellers(learned: Sequence[int] = ()) -> tuple[Labeller, ...]:
+    """Overlapping labellers on the listed insults and on the slots of any ``learned`` words of abuse."""
+    listed = tuple(word_slots(INSULTS).tolist())
+    labellers = (
+        Labeller("insults", good_at=0.0, bad_at=0.003, min_tokens=1, slots=listed),
+        Labeller("abuse", good_at=0.0, bad_at=0.01, min_tokens=1, slots=tuple(learned)),
+        Labeller("hostile_passage", good_at=0.0, bad_at=0.008, min_tokens=1, slots=(*listed, *learned)),
+        Labeller("hostile_text", good_at=0.0, bad_at=0.008, min_tokens=1, slots=(*listed, *learned), by_passage=False),
+    )
+    return tuple(labeller for labeller in labellers if labeller.slots)
+
+
+def learn_abusive_words(docs: DataFrame, reviews: DataFrame, sample_rows: int = 20_000) -> list[int]:
+    """The slots of all words, in any language, that set apart the texts which ``reviews(doc_id, toxic)`` flag.
 
-    It is fitted on a bounded sample, the ``sample_rows`` reviewed ids with the least hashes, and knows at most
-    ``max_words`` words. Equal texts count once, and one flag outweighs other reviews of the same id or text. Rows
-    without an id, a verdict or a text are ignored. If no word stands out, as without reviews, the list is empty.
+    They are learned from a bounded sample, the ``sample_rows`` reviewed ids with the least hashes. Equal texts count
+    once, and one flag outweighs other reviews of the same id or text. Rows without an id, a verdict or a text are
+    ignored. If no word stands out, as without reviews, the list is empty.
     """
     flagged = F.max(F.col("toxic").cast("boolean")).alias("toxic")
     verdicts = reviews.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(flagged)
@@ -83,60 +94,69 @@ def abuse_labellers(
         .where((in_toxic >= _MIN_TOXIC_TEXTS) & (in_clean <= _MAX_CLEAN_SHARE * clean))
         .where(in_toxic * clean >= _MIN_LIFT * (in_clean + 1) * toxic)
     )
-    words = tuple(row.word for row in telling.orderBy(in_toxic.desc(), "word").limit(max_words).collect())
-    return [Labeller("abuse", good_at=0.0, bad_at=0.01, min_tokens=1, words=words)] if words else []
+    slots = with_computed(telling.select("word"), ["word"], lambda words: {"slot": word_slots(words)}, "slot long")
+    return sorted(slots.select("slot").distinct().toArrow()["slot"].to_pylist())
 
 
 def _votes(tokens: Tokens, labellers: Sequence[Labeller]) -> np.ndarray:
-    signals = tokens.signals() | {each.signal: tokens.share_of(each.words) for each in labellers if each.words}
+    shares = {each.signal: tokens.share_of(each.slots, each.by_passage) for each in labellers if each.slots}
+    signals = tokens.signals() | shares
     return np.stack([each.vote(signals[each.signal], tokens.counts) for each in labellers], axis=1).astype(np.int8)
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The labellers, what was learned about them, and the scorer's weight for each hashed feature."""
+    """The labellers of form and of abuse, what was learned about them, and the scorer's hashed weights."""
 
     labellers: Sequence[Labeller]
     label_model: LabelModel
+    abuse: Sequence[Labeller]
+    abuse_model: LabelModel
     weights: np.ndarray
     bias: float
 
     def judge(self, texts: pa.Array) -> dict:
         """The columns of ``with_quality`` for a batch of texts."""
-        tokens = Tokens(texts)
-        votes = _votes(tokens, self.labellers)
+        tokens, everyone = Tokens(texts), [*self.labellers, *self.abuse]
+        votes, has_text = _votes(tokens, everyone), tokens.counts > 0
+        on_form, on_abuse = np.hsplit(votes, [len(self.labellers)])
         scores = logistic(self.bias + tokens.mean(self.weights[tokens.feature_slots()].sum(axis=0)))
         return {
-            "quality_score": (scores * (tokens.counts > 0)).round(6),
-            "weak_label": (self.label_model.posterior(votes) * (tokens.counts > 0)).round(6),
-            "objections": [[each.signal for each, vote in zip(self.labellers, row) if vote == BAD] for row in votes],
+            "quality_score": (scores * has_text).round(6),
+            "weak_label": (self.label_model.posterior(on_form) * has_text).round(6),
+            "abuse_score": ((1 - self.abuse_model.posterior(on_abuse)) * has_text).round(6),
+            "objections": [[each.signal for each, vote in zip(everyone, row) if vote == BAD] for row in votes],
         }
 
 
 def fit_quality_model(
-    docs: DataFrame, labellers: Sequence[Labeller] = LABELLERS, sample_rows: int = 10_000, sample_tokens: int = 128
+    docs: DataFrame,
+    labellers: Sequence[Labeller] = LABELLERS,
+    abusive_words: Sequence[int] = (),
+    sample_rows: int = 10_000,
+    sample_tokens: int = 128,
 ) -> QualityModel:
-    """Learn from ``text`` alone.
+    """Learn from ``text`` alone, and from any ``abusive_words`` that ``learn_abusive_words`` found.
 
     The labellers' accuracies come from all rows: Spark counts the distinct rows of votes, of which there are at
     most three to the power of the number of labellers. The scorer is fitted on a bounded sample of at most
     ``sample_rows`` distinct texts that a hash picks. Each is labelled by the votes on its whole text and stands as
     ``sample_tokens`` evenly spread tokens, since a score is a mean over tokens. Without any text it scores 0.5.
     """
-    texts = docs.select("text")
-    voted = with_computed(texts, ["text"], partial(_ballots, labellers=labellers), "votes array<tinyint>")
+    texts, abuse = docs.select("text"), abuse_labellers(abusive_words)
+    voted = with_computed(texts, ["text"], partial(_ballots, labellers=[*labellers, *abuse]), "votes array<tinyint>")
     tally = sorted(voted.groupBy("votes").count().collect())
-    patterns = np.array([votes for votes, _ in tally]).reshape(len(tally), len(labellers))
+    patterns = np.array([votes for votes, _ in tally]).reshape(len(tally), len(labellers) + len(abuse))
     counts = np.array([count for _, count in tally], float)
-    label_model = LabelModel.fit(patterns, counts)
+    label_model, abuse_model = (LabelModel.fit(votes, counts) for votes in np.hsplit(patterns, [len(labellers)]))
 
     drawn = texts.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 11))
     drawn = drawn.where(F.col("draw") < 2.0**53 * sample_rows / max(counts.sum(), 1))
     describe = partial(_examples, labellers=labellers, label_model=label_model, size=sample_tokens)
     examples = with_computed(drawn, ["text"], describe, "good double, slots binary").drop("text").dropna()
     sample = examples.distinct().orderBy("draw").limit(sample_rows).toArrow()
-    slots = np.frombuffer(b"".join(sample["slots"].to_pylist()), np.uint16).reshape(-1, sample_tokens, 3)
-    return QualityModel(labellers, label_model, *_fit_scorer(slots, sample["good"].to_numpy()))
+    slots = np.frombuffer(b"".join(sample["slots"].to_pylist()), np.uint16).reshape(-1, sample_tokens, FEATURES)
+    return QualityModel(labellers, label_model, abuse, abuse_model, *_fit_scorer(slots, sample["good"].to_numpy()))
 
 
 def _ballots(texts: pa.Array, labellers: Sequence[Labeller]) -> dict:
@@ -153,23 +173,31 @@ def _examples(texts: pa.Array, labellers: Sequence[Labeller], label_model: Label
 
 
 def _fit_scorer(slots: np.ndarray, good: np.ndarray) -> tuple[np.ndarray, float]:
-    """Weights and bias that minimize the cross-entropy with the soft labels, by stochastic gradient descent."""
-    weights, bias, random = np.zeros(_SLOTS), 0.0, np.random.default_rng(0)
+    """Weights and bias that minimize the cross-entropy with the soft labels, by stochastic steps (AdaGrad).
+
+    No heuristic knows how words are spelt. So a few examples of each step get random spellings and count as bad,
+    which teaches the scorer how likely a word is (noise-contrastive estimation).
+    """
+    weights, squares, bias, random = np.zeros(_SLOTS), np.full(_SLOTS, _DAMPING), 0.0, np.random.default_rng(0)
     for rate in np.linspace(_FIRST_RATE, 0, _STEPS if len(good) else 0):
-        batch = random.integers(len(good), size=_BATCH_ROWS)
-        predicted = logistic(bias + weights[slots[batch]].sum(axis=2).mean(axis=1))
-        steps = rate * (good[batch] - predicted) / _BATCH_ROWS
-        weights += np.bincount(slots[batch].ravel(), np.repeat(steps / slots.shape[1], slots[0].size), _SLOTS)
-        bias += steps.sum()
+        drawn = random.integers(len(good), size=_BATCH_ROWS)
+        batch, wanted = slots[drawn], good[drawn] * (np.arange(_BATCH_ROWS) >= _GARBLED_ROWS)
+        garbled = batch[:_GARBLED_ROWS, :, :SPELLING_FEATURES]
+        garbled[:] = random.integers(_SLOTS, size=garbled.shape)
+        errors = (wanted - logistic(bias + weights[batch].sum(axis=2).mean(axis=1))) / _BATCH_ROWS
+        slopes = np.bincount(batch.ravel(), np.repeat(errors / slots.shape[1], slots[0].size), _SLOTS)
+        squares += slopes**2
+        weights += rate * slopes / np.sqrt(squares)
+        bias += rate * errors.sum()
     return weights, bias
 
 
 def with_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Add the scorer's ``quality_score``, the labellers' ``weak_label`` and the signals they had ``objections`` to.
+    """Add the scorer's ``quality_score``, the labellers' ``weak_label`` and ``abuse_score``, and their ``objections``.
 
-    Both numbers are probabilities of being good. Each row is judged by its whole ``text`` alone, however long,
-    so repeated rows get equal results. A null or blank text scores 0 and draws no objection. An empty table stays
-    empty, and columns with the names of the new ones are replaced.
+    The first two are probabilities of being well formed, and the third that of being abusive. Each row is judged by
+    its whole ``text`` alone, however long, so repeated rows get equal results. A null or blank text scores 0 and
+    draws no objection. An empty table stays empty, and columns with the names of the new ones are replaced.
     """
-    outputs = "quality_score double, weak_label double, objections array<string>"
+    outputs = "quality_score double, weak_label double, abuse_score double, objections array<string>"
     return with_computed(docs, ["text"], model.judge, outputs)

@@ -9,11 +9,12 @@ from riskloom.llm.divergence import audit_sources
 from riskloom.llm.html_extraction import extract_main_text
 from riskloom.llm.language_id import fit_language_model, with_language
 from riskloom.llm.licenses import scan_licenses
+from riskloom.llm.page_audit import audit_pages
 from riskloom.llm.pieces import PieceModel, with_piece_ids
-from riskloom.llm.quality import LABELLERS, abuse_labellers, fit_quality_model, with_quality
+from riskloom.llm.quality import fit_quality_model, learn_abusive_words, with_quality
 from riskloom.llm.simhash import as_hex, near_duplicate_groups
 from riskloom.llm.span_dedup import remove_repeated_spans
-from riskloom.llm.url_filter import ALLOW, BLOCK, HostReputation, UrlRule, audit_pages, judge_urls
+from riskloom.llm.url_filter import ALLOW, BLOCK, HostReputation, UrlRule, judge_urls
 from riskloom.llm.vector_search import VectorIndex, on_grid
 
 URL_RULES = (
@@ -56,10 +57,13 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for every document how many of its words quote the benchmark, and which items they come from."""
+    """Tell for every document how many of its words quote the benchmark, and which items they come from.
+
+    An item without an id counts, in the number and in the digest, under the empty one.
+    """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     searched = with_benchmark_matches(docs, read_table(spark, data_dir, "benchmark"), window=10)
-    items = F.array_sort(F.array_distinct("matches.item_id"))
+    items = F.array_sort(F.array_distinct(F.transform("matches.item_id", lambda id_: F.coalesce(id_, F.lit("")))))
     return searched.select(
         "doc_id",
         "n_words",
@@ -110,12 +114,12 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality, and recommend keeping those that score well and are not abusive.
 
     Of ``labels``, only the toxic flags are read, to learn words of abuse. Quality is learned without labels.
+    A document with a probability of exactly one half, of either kind, is kept.
     """
     docs = read_table(spark, data_dir, "documents")
-    labellers = [*LABELLERS, *abuse_labellers(docs, read_table(spark, data_dir, "labels"))]
-    keep = (F.col("quality_score") >= 0.5) & ~F.arrays_overlap("objections", F.lit(["insults", "abuse"]))
-    judged = with_quality(docs, fit_quality_model(docs, labellers))
-    return judged.select("doc_id", "quality_score", keep.alias("keep"), "weak_label", "objections")
+    model = fit_quality_model(docs, abusive_words=learn_abusive_words(docs, read_table(spark, data_dir, "labels")))
+    keep = ((F.col("quality_score") >= 0.5) & (F.col("abuse_score") <= 0.5)).alias("keep")
+    return with_quality(docs, model).select("doc_id", "quality_score", keep, "weak_label", "abuse_score", "objections")
 
 
 def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,10 @@ from riskloom.llm.arrays import Words, flat_bytes, hash_slots, owners_of
 from riskloom.llm.frames import ascii_lower
 
 FEATURE_BITS = 16
+# A token has so many features, of which the first few tell how it is spelt.
+FEATURES, SPELLING_FEATURES = 5, 3
+# A set of words is a set of slots of this many bits, which bounds its size without leaving any word out.
+WORD_BITS = 24
 # Abuse is measured in every run of so many tokens, about a page, so that a long text cannot dilute it.
 PASSAGE_TOKENS = 500
 
@@ -43,8 +47,8 @@ def bare_words(text: Column) -> Column:
     return F.regexp_extract_all(F.regexp_replace(ascii_lower(text), r"[\p{Punct}\x7F]", ""), F.lit(r"[^\x00- ]+"), 0)
 
 
-def _describe(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Each token's kinds of characters, whether it repeats a mark, its shape, and a hash of its bare word."""
+def _describe(vocabulary: pa.Array) -> tuple[np.ndarray, ...]:
+    """Each token's kinds of characters, whether it repeats a mark, its shape, and hashes of its bare word and ends."""
     data, bounds = flat_bytes(vocabulary)
     firsts, token, kinds, folded = bounds[:-1], owners_of(bounds), _KINDS[data], _FOLDED[data]
     doubled = (data == np.roll(data, 1)) & (folded == 0)
@@ -52,8 +56,19 @@ def _describe(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     present, has_run = np.bitwise_or.reduceat(kinds, firsts), np.logical_or.reduceat(doubled, firsts)
     shapes = np.stack([present, kinds[firsts], kinds[bounds[1:] - 1], has_run], axis=1).view(np.uint32).ravel()
     letters_before = np.cumsum(folded > 0) - (folded > 0)
-    places = (letters_before - letters_before[firsts][token]) % len(_PLACE_VALUES)
-    return present, has_run, shapes.astype(np.uint64), np.add.reduceat(folded * _PLACE_VALUES[places], firsts)
+    places = letters_before - letters_before[firsts][token]
+    from_end = np.maximum(np.add.reduceat(folded > 0, firsts, dtype=int)[token] - places - 1, 0)
+
+    def hashed(letters: np.ndarray, at: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(letters * _PLACE_VALUES[at % len(_PLACE_VALUES)], firsts)
+
+    ends = [hashed(folded * (at < 3), at) for at in (places, from_end)]
+    return present, has_run, shapes.astype(np.uint64), hashed(folded, places), *ends
+
+
+def word_slots(words: Sequence[str] | pa.Array) -> np.ndarray:
+    """The slot that stands for each word in a set of words."""
+    return hash_slots(_describe(pa.array(words))[3], 0, WORD_BITS)
 
 
 class Tokens:
@@ -63,7 +78,7 @@ class Tokens:
         data, bounds = flat_bytes(texts)
         words = Words.split(data * (data > ord(" ")), bounds)
         self.counts, self.owners, self._codes = np.diff(words.offsets), owners_of(words.offsets), words.codes
-        self._present, self._has_run, self._shapes, self._words = _describe(words.vocabulary)
+        self._present, self._has_run, self._shapes, self._words, *self._ends = _describe(words.vocabulary)
         self._follows = np.diff(self.owners, prepend=-1) == 0
         self._echoes = self._follows & (self._codes == np.roll(self._codes, 1))
 
@@ -72,10 +87,7 @@ class Tokens:
         return np.bincount(self.owners, values, len(self.counts)) / np.maximum(self.counts, 1)
 
     def signals(self) -> dict[str, np.ndarray]:
-        """Measures of each text. All are shares of its tokens, but ``variety``: log distinct over log all tokens.
-
-        The share of ``insults`` is that of the passage which has the most.
-        """
+        """Measures of each text. All are shares of its tokens, but ``variety``: log distinct over log all tokens."""
         present = self._present
         capitals = present & (_LOWER | _UPPER) == _UPPER
         has_symbol, has_letter = present & _SYMBOL > 0, present & _LETTER > 0
@@ -91,30 +103,29 @@ class Tokens:
         distinct = self.counts * self.mean(np.repeat(1 / uses, uses))
         return {
             **{name: self.mean(is_kind[self._codes]) for name, is_kind in kinds.items()},
-            "insults": self.share_of(INSULTS, varied=False),
             "echoes": self.mean(self._echoes),
             "used_once": self.mean(np.repeat(uses == 1, uses)),
             "variety": np.log1p(distinct) / np.log1p(np.maximum(self.counts, 1)),
         }
 
-    def share_of(self, words: Sequence[str], varied: bool = True) -> np.ndarray:
-        """The greatest share of tokens that are among the words, in each whole text or any passage of it.
+    def share_of(self, slots: Sequence[int], by_passage: bool) -> np.ndarray:
+        """The share of tokens that are in a set of words: in each text or, ``by_passage``, its densest passage.
 
-        If ``varied``, a text or passage counts only if it has two different ones.
+        A text or passage counts only if it has two different ones, since any single word has its innocent uses.
         """
-        places = np.flatnonzero(np.isin(self._words, _describe(pa.array(words))[3])[self._codes])
+        places = np.flatnonzero(np.isin(hash_slots(self._words, 0, WORD_BITS), slots)[self._codes])
         owners, found, firsts = self.owners[places], self._words[self._codes[places]], np.arange(len(places))
         changes, text_stops = np.cumsum(found != np.roll(found, 1)), np.searchsorted(owners, owners, "right")
-        shares = np.zeros(len(self.counts))
-        for lengths in (self.counts[owners], np.minimum(self.counts[owners], PASSAGE_TOKENS)):
+        shares, whole = np.zeros(len(self.counts)), self.counts[owners]
+        for lengths in (whole, np.minimum(whole, PASSAGE_TOKENS)) if by_passage else (whole,):
             stops = np.minimum(np.searchsorted(places, places + lengths), text_stops)
-            qualifies = (changes[stops - 1] > changes) | (not varied)
-            np.maximum.at(shares, owners, qualifies * (stops - firsts) / lengths)
+            np.maximum.at(shares, owners, (changes[stops - 1] > changes) * (stops - firsts) / lengths)
         return shares
 
     def feature_slots(self) -> np.ndarray:
-        """Three rows of slots for all tokens: the bare word, the shape, and the shape with that of the token before."""
+        """Rows of slots for all tokens: the bare word, its two ends, its shape, and that with the shape before."""
         shapes = hash_slots(self._shapes, 1, FEATURE_BITS)[self._codes]
         pairs = (np.roll(shapes, 1) * self._follows << FEATURE_BITS | shapes) << 1 | self._echoes
-        words = hash_slots(self._words, 0, FEATURE_BITS)[self._codes]
-        return np.stack([words, shapes, hash_slots(pairs, 2, FEATURE_BITS)])
+        families = zip((self._words, *self._ends), (0, 3, 4))
+        spelling = [hash_slots(hashes, family, FEATURE_BITS)[self._codes] for hashes, family in families]
+        return np.stack([*spelling, shapes, hash_slots(pairs, 2, FEATURE_BITS)])

@@ -10,19 +10,16 @@ Everything is built from DataFrame functions.
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.beta import beta_quantile
-from riskloom.llm.frames import attach, constant, let
+from riskloom.llm.frames import attach, constant
 from riskloom.llm.urls import COMPOUND_SUFFIXES, host_name, public_suffix, registered_domain, url_host, url_path
 from riskloom.session import cut_lineage
 
 ALLOW, BLOCK = "allow", "block"
 
-# Words that mark a page as gambling, pill, loan or sex spam.
-SPAM_WORDS = tuple("adult bets betting casino cialis escort jackpot payday pills poker porn spam viagra xxx".split())
-
 _LEVELS = ("suffix", "domain", "name")
 # Prior strengths in pages: the range of estimates, and the value where there are no siblings to compare.
 _WEAKEST, _STRONGEST, _UNINFORMED = 2.0, 1000.0, 10.0
@@ -39,22 +36,6 @@ class UrlRule:
     path: str = "/"
 
 
-def audit_pages(pages: DataFrame, spam_words: Sequence[str] = SPAM_WORDS) -> DataFrame:
-    """Outcomes ``url``, ``bad`` for crawled pages that nobody has labelled, from their visible text.
-
-    A page is bad if it has no words, uses a spam word, or keeps repeating a few words. Single labels are noisy;
-    reputation needs only their rate. A page whose ``html`` is null has a null outcome.
-    """
-    visible = F.regexp_replace(F.lower("html"), r"(?s)<(?:(script|style)\b.*?(?:</\1|\z))?[^<>]*+>?", " ")
-
-    def is_bad(words: Column) -> Column:
-        distinct = F.size(F.array_distinct(words))
-        return (distinct <= F.sqrt(F.size(words)) / 2) | F.exists(words, lambda word: word.isin(*spam_words))
-
-    bad = let(F.regexp_extract_all(visible, F.lit(r"\p{L}+"), 0), is_bad)
-    return pages.select("url", F.when(F.col("html").isNotNull(), bad).alias("bad"))
-
-
 def _with_ancestors(hosts: DataFrame, compound_suffixes: Sequence[str]) -> DataFrame:
     named = hosts.withColumn("name", host_name(F.col("host")))
     suffixed = named.withColumn("suffix", public_suffix(F.col("name"), compound_suffixes))

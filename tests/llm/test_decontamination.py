@@ -1,10 +1,14 @@
 """Suffix arrays and benchmark matches against direct comparison."""
 
+import hashlib
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from riskloom.llm import decontamination
 from riskloom.llm.decontamination import drop_contaminated, longest_matches, with_benchmark_matches
 from riskloom.llm.queries import benchmark_overlap
 from riskloom.llm.suffix_arrays import SuffixArray
@@ -79,6 +83,20 @@ def test_one_repeated_word_on_both_sides_stays_linear(spark):
     assert values(searched.selectExpr("n_hit", "array_max(matches.length)")) == [(100_000, 50_000)]
 
 
+def test_a_shard_is_searched_only_for_the_windows_that_it_may_hold():
+    items = [" ".join(words(30, seed)) for seed in range(3000)]
+    block = decontamination._TestBlock.of(pa.table({"item_id": [*map(str, range(3000))], "text": items}), window=10)
+    starts, lengths = block._possible_in(np.concatenate([block.words[:13], block.words[::-1][:5000]]))
+    assert {1, 2, 3} <= {*starts} and len(starts) < 10 and {*lengths} == {10}
+
+
+def test_an_item_without_an_id_is_in_the_count_and_the_digest(spark, tmp_path):
+    documents(spark, ["a b"]).write.parquet(f"{tmp_path}/documents.parquet")
+    frame(spark, "item_id bigint, text string", [(None, "a"), (7, "b")]).write.parquet(f"{tmp_path}/benchmark.parquet")
+    report = benchmark_overlap(spark, str(tmp_path))
+    assert values(report, "n_items", "items_sha256") == [(2, hashlib.sha256(b",7").hexdigest())]
+
+
 def test_empty_tables(spark):
     nothing, something = (frame(spark, "item_id bigint, text string", items) for items in ([], [(1, "a")]))
     assert values(with_benchmark_matches(documents(spark, ["a b"]), nothing), "n_words", "n_hit") == [(2, 0)]

@@ -1,11 +1,18 @@
 """The label model on simulated votes, and the classifier against labels that it never saw."""
 
+import math
+import random
+import re
+import string
+from collections import Counter
+
 import numpy as np
 import pytest
 
 from riskloom.llm.label_model import LabelModel
-from riskloom.llm.quality import LABELLERS, Labeller, abuse_labellers, fit_quality_model, with_quality
+from riskloom.llm.quality import fit_quality_model, learn_abusive_words, with_quality
 from riskloom.llm.queries import document_quality, is_held_out, read_table
+from riskloom.llm.text_signals import INSULTS, word_slots
 from tests.llm.corpora import assert_clutter_kept, cluttered, documents, prose, words
 from tests.support import frame, values
 
@@ -18,11 +25,11 @@ def junk(seed: int) -> str:
 
 
 def test_accuracies_are_recovered_from_votes_alone():
-    random = np.random.default_rng(0)
+    draw = np.random.default_rng(0)
     on_good, on_bad = np.array([0.97, 0.9, 0.8, 0.95, 0.5]), np.array([0.9, 0.7, 0.85, 0.6, 0.5])
-    good = random.random((100_000, 1)) < 0.75
-    right = random.random((100_000, 5)) < np.where(good, on_good, on_bad)
-    votes = np.where(right == good, 1, -1) * (random.random((100_000, 5)) < 0.8)
+    good = draw.random((100_000, 1)) < 0.75
+    right = draw.random((100_000, 5)) < np.where(good, on_good, on_bad)
+    votes = np.where(right == good, 1, -1) * (draw.random((100_000, 5)) < 0.8)
     model = LabelModel.fit(*np.unique(votes, axis=0, return_counts=True))
     assert model.good_share == pytest.approx(0.75, abs=0.01)
     assert np.allclose([model.accuracy_on_good, model.accuracy_on_bad], [on_good, on_bad], atol=0.02)
@@ -60,27 +67,102 @@ def test_words_of_abuse_are_learned_from_odd_reviews(spark):
     texts = [*rude, *[flagged_copy] * 50, *(prose(4, n) for n in range(100, 200)), None, ""]
     reviews = [*((n, int(n < 55)) for n in range(len(texts))), (0, 0), (None, 1), (60, None), (999, 1)]
     docs, schema = cluttered(documents(spark, texts), "toxic", "words"), "doc_id bigint, toxic int"
-    (learned,) = abuse_labellers(docs, cluttered(frame(spark, schema, reviews), "text"))
-    assert learned.words == ("blörg", "grrümp")
-    assert abuse_labellers(docs, frame(spark, schema, [])) == []
+    learned = learn_abusive_words(docs, cluttered(frame(spark, schema, reviews), "text"))
+    assert learned == sorted(word_slots(["blörg", "grrümp"]))
+    assert learn_abusive_words(docs, frame(spark, schema, [])) == []
 
     unseen = [f"Blörg {prose(4, 300)} (grrümp)", f"Blörg blörg {prose(4, 301)}", f"Blörg grrümp {prose(99, 302)}", None]
-    judged = with_quality(documents(spark, unseen), fit_quality_model(docs, [*LABELLERS, learned]))
-    assert values(judged, "doc_id", "objections") == [(0, ["abuse"]), (1, []), (2, []), (3, [])]
+    judged = with_quality(documents(spark, unseen), fit_quality_model(docs, abusive_words=learned))
+    objections = [(0, ["abuse", "hostile_passage", "hostile_text"]), (1, []), (2, []), (3, [])]
+    assert values(judged, "doc_id", "objections") == objections
+    assert values(judged.where("abuse_score > 0.5"), "doc_id") == [(0,)]
+
+
+def test_no_learned_word_is_left_out(spark):
+    # The words of abuse are made up for the test.
+    rude = [f"grr{n}" for n in range(9000)]
+    docs = documents(spark, [*(" ".join([*rude, str(n)]) for n in range(3)), *(prose(1, n) for n in range(60))])
+    reviews = frame(spark, "doc_id bigint, toxic int", [(n, int(n < 3)) for n in range(63)])
+    assert learn_abusive_words(docs, reviews) == sorted(set(word_slots(rude)))
 
 
 @pytest.mark.parametrize(("rude", "objection"), [("Grrümp, blörg!", "abuse"), ("Stupid idiot!", "insults")])
 def test_a_long_text_does_not_hide_an_abusive_passage(spark, rude, objection):
     # The abusive passages are made up for the test.
-    learned = Labeller("abuse", good_at=0.0, bad_at=0.01, min_tokens=1, words=("blörg", "grrümp"))
+    learned = word_slots(["blörg", "grrümp"]).tolist()
     passage, half = " ".join(f"{prose(1, n)} {rude}" for n in range(4)), prose(1_100, 9)
     placed = [f"{passage} {half} {half}", f"{half} {passage} {half}", f"{half} {half} {passage}"]
     scattered = f" {half} ".join(rude.split() * 4)
     docs = documents(spark, [*placed, scattered, scattered, half]).coalesce(1)
-    judged = values(with_quality(docs, fit_quality_model(docs, [*LABELLERS, learned])), "doc_id", "objections")
+    judged = values(with_quality(docs, fit_quality_model(docs, abusive_words=learned)), "doc_id", "objections")
     assert [objection in objections for _, objections in judged] == [True] * 3 + [False] * 3
 
 
+@pytest.fixture(scope="module")
+def fitted(spark, small):
+    """A model of the given documents, and those documents' texts by length."""
+    docs = read_table(spark, small, "documents")
+    return fit_quality_model(docs), sorted((text for (text,) in values(docs, "text")), key=len)
+
+
+def test_innocent_uses_of_an_insult_stay_and_random_strings_go(spark, small, fitted):
+    model, draw = fitted[0], random.Random(0)
+    approved = read_table(spark, small, "labels").where("quality = 1 AND toxic = 0")
+    approved = values(read_table(spark, small, "documents").join(approved, "doc_id"), "text")
+    clean = max((text for (text,) in approved), key=len)
+    noise = " ".join("".join(draw.choices(string.ascii_lowercase, k=6)) for _ in range(200))
+    chores = f"{clean} Put the trash out on Monday. The trash is collected at noon."
+    judged = with_quality(documents(spark, [chores, f"{clean[:1200]} The circus hired a clown.", noise]), model)
+    verdicts = judged.selectExpr("doc_id", "quality_score > 0.5 AS well_formed", "abuse_score > 0.5 AS abusive")
+    assert values(verdicts) == [(0, True, False), (1, True, False), (2, False, False)]
+
+
+def test_posteriors_equal_a_plain_computation_from_the_text(spark, fitted):
+    def signals(tokens: list[str]) -> dict:
+        kinds = {
+            "symbols": [bool(re.search(r"""[^\w.?!,;:'"()\-\x80-\U0010ffff]|_""", t, re.ASCII)) for t in tokens],
+            "letterless": [not re.search(r"[A-Za-z\x80-\U0010ffff]", t) for t in tokens],
+            "capitals": [bool(re.search("[A-Z]", t)) and not re.search("[a-z]", t) for t in tokens],
+            "mark_runs": [bool(re.search(r"([^A-Za-z0-9\x80-\U0010ffff])\1", t)) for t in tokens],
+        }
+        uses, bare = Counter(tokens), [re.sub(r"[^A-Za-z0-9\x80-\U0010ffff]", "", t).lower() for t in tokens]
+        kinds["irregular"] = [*map(any, zip(*kinds.values()))]
+        kinds |= {"echoes": [*map(str.__eq__, tokens, tokens[1:])], "used_once": [uses[t] == 1 for t in tokens]}
+
+        def insults(length: int) -> float:
+            runs = [[w for w in bare[at : at + length] if w in INSULTS] for at, w in enumerate(bare) if w in INSULTS]
+            return max((len(run) / length for run in runs if len({*run}) > 1), default=0)
+
+        in_passage = insults(min(500, len(tokens)))
+        return {name: sum(flags) / len(tokens) for name, flags in kinds.items()} | {
+            "variety": math.log1p(len(uses)) / math.log1p(len(tokens)),
+            **dict.fromkeys(["insults", "hostile_passage"], max(in_passage, insults(len(tokens)))),
+            "hostile_text": insults(len(tokens)),
+        }
+
+    def posterior(text: str, labellers, label_model: LabelModel) -> float:
+        measured, good, bad = signals(text.split()), label_model.good_share, 1 - label_model.good_share
+        for each, on_good, on_bad in zip(labellers, label_model.accuracy_on_good, label_model.accuracy_on_bad):
+            badness = (measured[each.signal] - each.good_at) / (each.bad_at - each.good_at)
+            if len(text.split()) >= each.min_tokens and not 0 < badness < 1:
+                good *= on_good if badness <= 0 else 1 - on_good
+                bad *= 1 - on_bad if badness <= 0 else on_bad
+        return good / (good + bad)
+
+    model, texts = fitted[0], fitted[1][:900:4]
+    judged = values(with_quality(documents(spark, texts), model), "doc_id", "weak_label", "abuse_score")
+    for text, (_, weak_label, abuse_score) in zip(texts, judged, strict=True):
+        assert weak_label == pytest.approx(posterior(text, model.labellers, model.label_model), abs=1e-6)
+        assert abuse_score == pytest.approx(1 - posterior(text, model.abuse, model.abuse_model), abs=1e-6)
+
+
+def test_a_score_of_exactly_one_half_is_kept(spark, tiny, monkeypatch):
+    undecided = fit_quality_model(documents(spark, []))
+    monkeypatch.setattr("riskloom.llm.queries.fit_quality_model", lambda docs, abusive_words: undecided)
+    judged = document_quality(spark, tiny).where("size(objections) = 0")
+    assert set(values(judged, "quality_score", "keep")) == {(0.5, True)}
+
+
 def test_abuse_is_caught_in_held_out_documents(spark, medium, tmp_path):
     labels = read_table(spark, medium, "labels")
     labels.where(~is_held_out()).write.parquet(f"{tmp_path}/labels.parquet")

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.llm.beta import beta_quantile
+from riskloom.llm.page_audit import audit_pages
 from riskloom.llm.queries import URL_RULES, url_verdicts
-from riskloom.llm.url_filter import ALLOW, BLOCK, HostReputation, UrlRule, audit_pages, judge_urls
+from riskloom.llm.url_filter import ALLOW, BLOCK, HostReputation, UrlRule, judge_urls
 from riskloom.llm.urls import host_name, public_suffix, registered_domain
 from tests.llm.corpora import assert_clutter_kept, cluttered, prose
 from tests.support import final_plan, frame, records, values
@@ -122,9 +123,46 @@ def test_audit(spark):
         "<p>" + "buy now " * 100: True,
         "<a href=/casino>Alphabets</a>": False,
         f"<p>{prose(20_000, 1)}": False,
+        f"<p>{prose(5, 1)} We never send spam.": False,
+        f"<p>{prose(9, 1)} Poker, pills and a casino.": True,
+        "".join(f"<li><a href=/{n}>{prose(1, n)}</a>" for n in range(9)): True,
     }
     audited = audit_pages(frame(spark, "url int, html string", [*enumerate(pages)]))
-    assert [bad for _, bad in values(audited)] == [*pages.values()]
+    assert [bad for _, bad in values(audited, "url", "bad")] == [*pages.values()]
+    assert values(audit_pages(cluttered(frame(spark, "url string, html string", [])))) == []
+
+
+def test_query_equals_a_plain_computation_and_ignores_what_a_host_repeats(spark, tmp_path):
+    menu = "".join(f"<li><a href=/{n}>{prose(1, n)}</a>" for n in range(100, 130))
+    sites = {
+        "blog.diary.org": ("<p>{}<footer>We never send spam.</footer>", 0, 12),
+        "www.library.org": (menu + "<li>Adult education, poker night, pills advice<p>{}", 0, 12),
+        "a.farm.org": ("<p>{}", 11, 12),
+        "b.farm.org": ("<p>{}", 3, 3),
+        "a.mixed.biz": ("<p>{}", 2, 9),
+        "b.mixed.biz": ("<p>{}", 7, 8),
+    }
+    rows = [
+        (f"https://{host}/{n}", markup.format(prose(1, n) + " casino jackpot viagra" * (n < bad)))
+        for host, (markup, bad, pages) in sites.items()
+        for n in range(pages)
+    ]
+    pages = frame(spark, "page_id bigint, url string, html string", [(n, *row) for n, row in enumerate(rows)])
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    judged = records(url_verdicts(spark, str(tmp_path)).drop("page_id", "path").distinct(), "host")
+    strengths = reputation_of(spark, {host: site[1:] for host, site in sites.items()}).strengths.values()
+
+    for host in sites:
+        mean, families = (sum(site[1] for site in sites.values()) + 1) / (len(rows) + 2), host.split(".")
+        for depth, strength in enumerate(strengths, 1):
+            kin = [other for other in sites if other.split(".")[-depth:] == families[-depth:]]
+            kin = [other for other in kin if depth == 3 or other.split(".")[-depth - 1] != families[-depth - 1]]
+            bad, seen = (sum(sites[other][column] for other in kin) for column in (1, 2))
+            alpha, beta = strength * mean + bad, strength * (1 - mean) + seen - bad
+            mean = alpha / (alpha + beta)
+        assert judged[host]["bad_rate"] == pytest.approx(mean)
+        assert judged[host]["verdict"] == (BLOCK if share_below(0.5, alpha, beta) < 0.05 else ALLOW)
+    assert [judged[host]["verdict"] for host in sites][:3] == [ALLOW, ALLOW, BLOCK]
 
 
 def test_query_blocks_spam_hosts_that_no_rule_names(spark, medium):
