@@ -5,6 +5,7 @@ written as Parquet and read again, so a lost executor costs no more than the sta
 stages take texts of any length whole, carry extra columns along, and turn an empty table into an empty one.
 """
 
+import logging
 from collections.abc import Callable
 from functools import partial
 from itertools import count
@@ -21,6 +22,8 @@ from riskloom.llm.span_dedup import remove_repeated_spans
 from riskloom.session import output_folder
 from riskloom.sources.filesystem import Folder
 
+log = logging.getLogger(__name__)
+
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
@@ -28,13 +31,21 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Learn the languages from the labelled documents, and drop those in which none of them prevails.
 
     Null texts and texts without a letter go. A missing ``lang`` is no reason to go, but if no document
-    outside the held-out third has one, nothing is learned and nothing stays. Repeated rows stay or go together.
+    outside the held-out third has one, nothing is learned, a warning is logged and all other texts stay. Repeated
+    rows stay or go together.
     """
-    return keep_identified(docs, fit_language_model(docs.where(~is_held_out())))
+    model = fit_language_model(docs.where(~is_held_out()))
+    if not model.languages:
+        log.warning("no document is labelled with a language, so none is dropped for its language")
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return keep_identified(docs, model)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that with the least id, of each group of copies, near copies and repeated rows."""
+    """Keep one document, that with the least id, of each group of copies, near copies and repeated rows.
+
+    Null and blank texts all have the same fingerprint, so one of them stays.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
@@ -60,7 +71,10 @@ def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ``ids`` and their number, ``n_tokens``; a null text has null ids."""
+    """Replace each text by its SentencePiece ``ids`` and their number, ``n_tokens``.
+
+    Columns of those names are replaced. A null text has null ids, and repeated rows are each encoded.
+    """
     encoded = with_piece_ids(docs, PieceModel.load()).drop("text")
     return encoded.withColumn("n_tokens", F.coalesce(F.array_size("ids"), F.lit(0)).cast("long"))
 

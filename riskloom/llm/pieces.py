@@ -163,6 +163,7 @@ def with_decoded_text(rows: DataFrame, model: PieceModel) -> DataFrame:
     """Add ``decoded``, the text that ``ids`` stand for, or null if they are null.
 
     Control pieces leave nothing. The unknown piece, an id that is null or outside the vocabulary, and bytes that
-    are not UTF-8 each become the replacement character.
+    are not UTF-8 each become the replacement character. Each row is decoded alone and whole, so repeated rows get
+    equal texts. An empty table stays empty, and a column named ``decoded`` is replaced.
     """
     return with_computed(rows, ["ids"], lambda ids: {"decoded": model.decode(ids)}, "decoded string")

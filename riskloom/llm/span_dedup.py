@@ -225,11 +225,12 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
 
     A text without a repeat, a null text and an empty one come back unchanged; a wholly repeated text becomes
     empty. Rows with the same id are one document and take nothing from each other, so repeated rows get equal
-    results. Rows without an id come after all others, in the order of a hash of their text. Texts of any
-    length are taken whole, an empty table stays empty, and columns with the names of the new ones are replaced.
+    results. Ids that are not integers come after all others, in the order of their hashes, and so do rows without
+    an id, by a hash of their text. Texts of any length are taken whole, an empty table stays empty, and columns
+    with the names of the new ones are replaced.
     """
-    unnamed = F.shiftrightunsigned(F.xxhash64("text"), 2) + (1 << 62)
-    document = F.coalesce(F.col("doc_id").cast("long"), unnamed)
+    unnumbered = F.shiftrightunsigned(F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), "text")), 2) + (1 << 62)
+    document = F.coalesce(F.col("doc_id").try_cast("long"), unnumbered)
     numbered = docs.select(document.alias("document"), "text")
     hashed = with_computed(numbered, ["text"], rule.distinct_spans, "spans array<long>, repeats_itself boolean")
     hashed = cut_lineage(hashed.drop("text"), "spans")

@@ -50,6 +50,12 @@ def test_each_stage_takes_out_its_own_faults(spark, folder):
     assert decoded == [(doc_id, text, len(text)) for doc_id, text in zip(sorted(left), texts)]
 
 
+def test_a_corpus_without_languages_keeps_its_texts_and_says_so(spark, folder, caplog):
+    unlabelled = corpus(spark, [*enumerate((text, None) for text in (PASSAGE, "Ünï", "123", None))])
+    assert values(STAGES[0][1](spark, unlabelled, folder), "doc_id") == [(0,), (1,)]
+    assert "no document is labelled" in caplog.text
+
+
 def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, folder, monkeypatch):
     calls = []
 

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from riskloom.llm.queries import deduplicated_passages, read_table
 from riskloom.llm.span_dedup import SpanRule, remove_repeated_spans, split_sentences
 from tests.llm.corpora import assert_clutter_kept, cluttered, documents, prose, words
-from tests.support import records, values
+from tests.support import frame, records, values
 
 
 def surviving_words(texts: list[str], rule: SpanRule, longest_run: int = 40) -> list[list[str]]:
@@ -148,3 +148,8 @@ def test_query(spark, tiny):
     cut = records(deduplicated_passages(spark, tiny), "doc_id")
     assert [cut[doc_id]["text"].lower().split() for doc_id in ids] == surviving_words(texts, SpanRule(), 21)
     assert all(cut[n]["has_repeats"] == (cut[n]["removed_chars"] > 0) == (cut[n]["text"] != texts[n]) for n in ids)
+
+
+def test_ids_need_not_be_integers(spark):
+    docs = frame(spark, "doc_id string, text string", [(name, prose(9, 1)) for name in ("b", "7", "a")])
+    assert values(remove_repeated_spans(docs), "doc_id", "text") == [("7", prose(9, 1)), ("a", ""), ("b", "")]

@@ -81,11 +81,13 @@ def test_doubles_are_searched_with_outside_queries(spark):
     rows = [*enumerate((np.random.default_rng(2).integers(-999, 999, size=(50, 3)) / 64).tolist())]
     schema, queries = "vec_id bigint, embedding array<double>", [(1, [0.5, -2.0, 0.0])]
     index = VectorIndex.build(frame(spark, schema, [*rows, (60, [math.nan]), (61, [1.0, -math.inf])]))
-    assert values(index.search(frame(spark, schema, queries), 99, skip_own=False)) == brute_force(rows, queries, 99, False)
+    found = index.search(frame(spark, schema, queries), 99, skip_own=False)
+    assert values(found) == brute_force(rows, queries, 99, skip_own=False)
 
 
 def test_job_rounds_down_and_leaves_out_what_is_not_finite(spark, tmp_path):
-    rows = [(0, [1.0, -0.001]), (1, [0.5, 1.0]), (2, [math.nan, 1.0]), (50, [math.inf, 0.0]), (3, [None, 1.0]), (4, None)]
+    unusable = [(2, [math.nan, 1.0]), (50, [math.inf, 0.0]), (3, [None, 1.0]), (4, None)]
+    rows = [(0, [1.0, -0.001]), (1, [0.5, 1.0]), *unusable]
     frame(spark, "vec_id bigint, embedding array<float>", rows).write.parquet(f"{tmp_path}/embeddings.parquet")
     assert values(nearest_vectors(spark, str(tmp_path))) == [(0, 1, 1, 256 * 128 - 256)]
 
