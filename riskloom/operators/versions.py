@@ -25,14 +25,16 @@ def newest(rows: DataFrame, keys: Sequence[str], recency: Sequence[str] = RECENC
     return first_rows(rows, keys, [F.desc_nulls_last(name) for name in recency], 1, "_place").drop("_place")
 
 
-def overlay(snapshot: DataFrame, changes: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> DataFrame:
-    """A snapshot, which has one row per key, brought up to date. A change wins only if it is newer.
-
-    Only the changed keys' rows compete. All others pass through, and are not shuffled if the changes are few.
-    """
+def settled(snapshot: DataFrame, changes: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> DataFrame:
+    """The newest row of each changed key. A snapshot has one row per key, and a change wins only if it is newer."""
     rivals = sharing_keys(snapshot, changes, keys).withColumn("_is_stored", F.lit(True))
     winners = newest(rivals.unionByName(changes, allowMissingColumns=True), keys, [*recency, "_is_stored"])
-    return without_keys(snapshot, changes, keys).unionByName(winners.select(*snapshot.columns))
+    return winners.select(*snapshot.columns)
+
+
+def overlay(snapshot: DataFrame, changes: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> DataFrame:
+    """A snapshot brought up to date. Its unchanged rows pass through, and are not shuffled if the changes are few."""
+    return without_keys(snapshot, changes, keys).unionByName(settled(snapshot, changes, keys, recency))
 
 
 def earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -189,7 +189,7 @@ FEATURE_SERVICES = (
     _service("quick_quote", QUICK_QUOTE_FEATURES, "production", "A first price with five features", PREMIUM),
     _service("standard_quote", "standard_10", "production", "A price with the ten main risk features", PREMIUM),
     _service("comprehensive_quote", "all", "production", "A price with all that is known of the customer", PREMIUM),
-    _service("underwriting_decision", [], "production", "A verdict on a request, and a price", DECISION, OFFERED_PREMIUM),
+    _service("underwriting_decision", [], "production", "A verdict, with its price", DECISION, OFFERED_PREMIUM),
     *(
         _service(f"customer_{size}_features", group, "latency_testing", f"Times a lookup of the group {group}")
         for size, group in _TIMED_GROUPS.items()

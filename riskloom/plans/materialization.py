@@ -122,8 +122,8 @@ def snapshot_repair(
     def written_by_end(table: Table) -> Source:
         return files_in(data_dir)(table).where(within(F.col("created_at"), end=end))
 
-    starting, store = FeatureStore(spark, insurance_catalog(written_by_end), output), open_store(spark, data_dir, output)
-    audits = Stages(spark, f"{output}/audits", run)
+    starting = FeatureStore(spark, insurance_catalog(written_by_end), output)
+    store, audits = open_store(spark, data_dir, output), Stages(spark, f"{output}/audits", run)
 
     def repair(table: Table) -> DataFrame:
         name = VIEW_NAMES[table]

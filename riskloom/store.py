@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime, timedelta
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,7 @@ from riskloom.functions.times import earlier_by, instant, naive_utc, within
 from riskloom.operators.colocated import colocated_lookup
 from riskloom.operators.lookup import lookup, merge_by_key, sharing_keys, stack, without_keys
 from riskloom.operators.point_in_time import History, point_in_time_join
+from riskloom.operators.versions import overlay, settled
 from riskloom.schema import SchemaError, conform, require, with_comments
 from riskloom.session import side_by_side
 from riskloom.sources.appends import AppendOnlyTable, Period, last_batch
@@ -34,7 +36,7 @@ class FeatureStore:
     Snapshots, with one row per entity, and pushed rows are kept under ``folder``. A view is served from its
     snapshot and the rows pushed since; one without a snapshot, from the newest rows of its whole history. With a
     ``namespace`` of the session's catalog, each snapshot is also copied to a bucketed table, which lookups join
-    without shuffling it until rows are pushed.
+    without shuffling it.
     """
 
     def __init__(self, spark: SparkSession, catalog: Catalog, folder: str | None = None, namespace: str | None = None):
@@ -63,7 +65,11 @@ class FeatureStore:
         """The rows that a view is served from."""
         view = self._view(name)
         if self.folder is not None and (stored := self.snapshot_table(name)).exists():
-            rows = self._with_pushes(view, stored)
+            pushes = [] if any(self._range) else self._pushes_since(view, stored.notes())
+            rows = stored.read()
+            if pushes:
+                unchanged = without_keys(rows, _entities(view, pushes), view.entity.keys)
+                rows = stack([unchanged, self._after_pushes(view, rows, pushes)])
         elif isinstance(view, FeatureView) or any(self._range):
             rows = view.snapshot(self.spark, *self._range)
         else:
@@ -175,7 +181,8 @@ class FeatureStore:
         """Where the rows that were pushed to a view are stored, one batch per push."""
         view = self._single(self.catalog.view(name), "push to")
         months = Period("pushed_month", view.event_time, monthly=True)
-        return AppendOnlyTable(self.spark, self._path("pushed", name), dict(view.source.read(self.spark).dtypes), months)
+        columns = dict(view.source.read(self.spark).dtypes)
+        return AppendOnlyTable(self.spark, self._path("pushed", name), columns, months)
 
     def _last_pushes(self, name: str) -> dict[str, int]:
         """The number of the last push to each part of a view."""
@@ -188,17 +195,12 @@ class FeatureStore:
         pending = [name for name, last in self._last_pushes(view.name).items() if last > folded[name]]
         return [self.pushed_table(name).scan().where(F.col("batch_no") > folded[name]) for name in pending]
 
-    def _with_pushes(self, view: View, stored: Snapshot) -> DataFrame:
-        """A snapshot with the pushes since. Of a joined view, only the pushed entities are joined again."""
-        pushes = [] if any(self._range) else self._pushes_since(view, stored.notes())
-        if not pushes:
-            return stored.read()
-        if isinstance(view, FeatureView):
-            return view.merged(stored.read(), view.typed(pushes[0]))
+    def _after_pushes(self, view: View, snapshot: DataFrame, pushes: Sequence[DataFrame]) -> DataFrame:
+        """The current rows of just the pushed entities. For a joined view they are joined again from its parts."""
         keys = view.entity.keys
-        changed = stack(rows.select(*keys) for rows in pushes)
-        joined = view.join([sharing_keys(self.current(part.name), changed, keys) for part in view.parts])
-        return stack([without_keys(stored.read(), changed, keys), joined])
+        if isinstance(view, FeatureView):
+            return settled(snapshot, view.typed(pushes[0]), keys, view.source.recency)
+        return view.join([sharing_keys(self.current(part.name), _entities(view, pushes), keys) for part in view.parts])
 
     def _merge(self, view: FeatureView, rows: DataFrame, **progress) -> DataFrame:
         """Store the next version of a snapshot, in which source rows have replaced older ones."""
@@ -206,7 +208,8 @@ class FeatureStore:
         done = table.notes()
         run_no = done.get("run_no", 0) + 1
         rows = view.typed(rows).withColumn("run_no", F.lit(run_no))
-        merged = view.merged(table.read(), rows) if table.exists() else view.newest(rows)
+        keys, recency = view.entity.keys, view.source.recency
+        merged = overlay(table.read(), rows, keys, recency) if table.exists() else view.newest(rows)
         return self._store(view, merged, **done | progress | {"run_no": run_no})
 
     def _join_again(self, view: JoinedView, advance: Callable[[FeatureView], DataFrame]) -> DataFrame:
@@ -254,13 +257,25 @@ class FeatureStore:
         return view
 
     def _bucketed_name(self, view: View) -> str | None:
-        """The catalog table for a copy of a view's snapshot, if that holds all that is to be served."""
+        """The catalog table for a copy of a view's snapshot as it is now."""
         if self.namespace and self.folder and not any(self._range) and not self._only_keys:
             table = self.snapshot_table(view.name)
-            if table.exists() and not self._pushes_since(view, table.notes()):
-                return f"{self.namespace}.{view.name}_v{table.version()}_{table.stamp()}"
+            return f"{self.namespace}.{view.name}_v{table.version()}_{table.stamp()}" if table.exists() else None
         return None
 
+    def _lookup_in_buckets(self, spine: DataFrame, view: View, shown: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Join the bucketed snapshot where it lies, and then correct the answers for the entities pushed since."""
+        keys, pushes = view.entity.keys, self._pushes_since(view, self.snapshot_table(view.name).notes())
+        snapshot = self.spark.table(self._bucketed_name(view))
+        answers = colocated_lookup(spine, shown(snapshot), keys)
+        if not pushes:
+            return answers
+        newer, pushed = shown(self._after_pushes(view, snapshot, pushes)), F.col("_pushed")
+        values = [name for name in newer.columns if name not in keys]
+        answers = lookup(answers, newer.select(*keys, F.struct(*values).alias("_pushed")), keys)
+        corrected = {name: F.when(pushed.isNull(), F.col(name)).otherwise(pushed[name]) for name in values}
+        return answers.withColumns(corrected).drop("_pushed")
+
     def latest(
         self,
         spine: DataFrame,
@@ -276,24 +291,28 @@ class FeatureStore:
         be a feature of a view that is named before it, as a claim's provider is.
         """
         names = self._column_names(spine, features, full_names)
-        by_entity = defaultdict(list)
-        markers, joins = [], {}
-        for view, chosen in self.catalog.by_view(features):
-            bucketed = not spine.isStreaming and self._bucketed_name(view)
-            is_bucketed = bucketed and self.spark.catalog.tableExists(bucketed)
-            joins[view.entity.keys] = colocated_lookup if is_bucketed and view.entity.keys not in joins else lookup
-            rows = self.spark.table(bucketed) if is_bucketed else self.current(view.name)
+
+        def shown(view: View, chosen: Sequence[str], rows: DataFrame) -> DataFrame:
             if fresh_at is not None:
                 rows = rows.where(is_fresh(F.col(view.event_time), view.ttl, fresh_at))
-            markers.append(f"_in_{view.name}")
             values = [f"`{feature}` AS `{names[f'{view.name}:{feature}']}`" for feature in chosen]
-            by_entity[view.entity.keys].append(rows.selectExpr(*view.entity.keys, *values, f"true AS `{markers[-1]}`"))
+            return rows.selectExpr(*view.entity.keys, *values, f"true AS `_in_{view.name}`")
+
+        by_entity, markers = defaultdict(list), []
+        for view, chosen in self.catalog.by_view(features):
+            by_entity[view.entity.keys].append((view, partial(shown, view, chosen)))
+            markers.append(f"`_in_{view.name}`")
 
         result = spine
-        for keys, snapshots in by_entity.items():
+        for keys, wanted in by_entity.items():
             require(result.columns, keys, "the entity table")
-            result = joins[keys](result, merge_by_key(snapshots, keys), keys)
-        flag = [is_true(F.expr(" AND ".join(f"`{marker}`" for marker in markers))).alias(found)] if found else []
+            bucketed = len(wanted) == 1 and not spine.isStreaming and self._bucketed_name(wanted[0][0])
+            if bucketed and self.spark.catalog.tableExists(bucketed):
+                result = self._lookup_in_buckets(result, *wanted[0])
+            else:
+                snapshots = [show(self.current(view.name)) for view, show in wanted]
+                result = lookup(result, merge_by_key(snapshots, keys), keys)
+        flag = [is_true(F.expr(" AND ".join(markers))).alias(found)] if found else []
         return result.select(*spine.columns, *flag, *names.values())
 
     def as_of(
@@ -367,6 +386,10 @@ class FeatureStore:
         return names
 
 
+def _entities(view: View, pushes: Sequence[DataFrame]) -> DataFrame:
+    return stack(rows.select(*view.entity.keys) for rows in pushes)
+
+
 def _known_by(view: FeatureView, moment: datetime) -> Column:
     happened = F.col(view.event_time) <= instant(moment)
     if view.source.created_time is None:

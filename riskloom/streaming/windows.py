@@ -14,7 +14,7 @@ from riskloom.sources.tables import MESSAGES
 from riskloom.streaming.first_messages import WITHDRAWN, Expiry, first_messages, standing
 from riskloom.streaming.inputs import BATCH_BYTES, file_stream
 from riskloom.streaming.jobs import StreamJob, await_all
-from riskloom.streaming.messages import ALLOWED_LATENESS, TRANSACTION_TOPIC
+from riskloom.streaming.messages import ALLOWED_LATENESS, ARRIVAL, TRANSACTION_TOPIC
 
 _WINDOW = {"customer_id": "string", "window_start": "timestamp_ntz", "window_end": "timestamp_ntz"}
 _VALUES = {"transaction_count": "bigint", "amount_sum": "decimal(25,2)", "amount_avg": "double"}
@@ -96,7 +96,8 @@ class WindowedAmounts(StreamJob):
         return "update"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        messages = TRANSACTION_TOPIC.valid(TRANSACTION_TOPIC.parse(stream)).drop("transaction_type", "merchant_category")
+        messages = TRANSACTION_TOPIC.valid(TRANSACTION_TOPIC.parse(stream))
+        messages = messages.select("transaction_id", *ARRIVAL, *_CONTRIBUTION)
         entries = first_messages(messages, "transaction_id", _CONTRIBUTION)
         return self.windows.totals(self.windows.with_contribution(entries))
 

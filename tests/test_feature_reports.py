@@ -38,7 +38,7 @@ def test_catalog_counts_as_sql_does_and_describes_the_stored_columns(spark, awkw
     comments = {column.name: column.metadata.get("comment") for column in spark.read.parquet(str(files)).schema}
     assert dict(values(catalog, "feature_name", "description")).items() <= comments.items()
     defined = records(Snapshot(spark, f"{tmp_path}/definitions").read(), "name")
-    assert [defined[CUSTOMER_VIEW][name] for name in ("entity", "feature_count", "ttl_seconds")] == ["customer", 41, 3600]
+    assert dict(entity="customer", feature_count=41, ttl_seconds=3600).items() <= defined[CUSTOMER_VIEW].items()
     assert defined["quick_quote"]["tags"] == [("use_case", "production")]
 
 
@@ -83,7 +83,8 @@ def test_capacity_counts_reads_and_calls_in_flight_at_the_edges(spark, tmp_path)
         (NOON + 9 * HOUR, 5.0, None),
         (None, 5.0, ["a"]),
     ]
-    logs = [dict(log_id=str(n), request_timestamp=t, latency_ms=ms, entity_keys=k) for n, (t, ms, k) in enumerate(calls)]
+    columns = ("log_id", "request_timestamp", "latency_ms", "entity_keys")
+    logs = [dict(zip(columns, (str(n), *call))) for n, call in enumerate(calls)]
     folder = add_file(tmp_path, REQUEST_LOGS, logs * 2)
     assert values(serving_capacity_plan(spark, folder, keys_per_read=2, rate_limit=1)) == [
         (NOON, 4, 3, 3, 2, 2, 1),

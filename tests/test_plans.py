@@ -4,6 +4,7 @@ import re
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.jobs import all_jobs
 from riskloom.operators.lookup import lookup
@@ -96,6 +97,15 @@ def test_a_bucketed_snapshot_is_not_shuffled_and_its_hot_key_is_not_gathered(spa
     assert "Exchange hashpartitioning" not in plan and re.search("BroadcastHashJoin .* LeftOuter", plan)
     assert_same(served, open_store(spark, tiny).latest(requests, features))
 
+    later = {"event_timestamp": F.expr("TIMESTAMP_NTZ '2030-01-01'"), "credit_score": F.lit(None)}
+    pushed = CREDIT.current(spark, tiny).where("customer_id IN ('CUST00000005', 'CUST00000077')")
+    store.push(VIEW_NAMES[CREDIT], pushed.withColumns(later))
+    with settings(spark, CLUSTER_LIKE):
+        after_push = store.latest(requests, features)
+        assert re.search(r"serving.customer_credit_features\S* .* Bucketed: true", final_plan(after_push))
+    assert_same(after_push, open_store(spark, tiny, str(tmp_path)).latest(requests, features))
+    assert after_push.where("customer_id = 'CUST00000077' AND credit_score IS NOT NULL").isEmpty()
+
 
 def test_steps_on_one_key_share_one_slicing(spark, tiny):
     with patch.object(Slicing, "plan", wraps=Slicing.plan) as plan:

@@ -77,8 +77,9 @@ def test_rows_delivered_behind_the_last_end_are_merged_whatever_their_times(narr
     assert scores(store.materialize_incremental(CREDIT_VIEW, MID_JUNE)) == [("A", 600, 1), ("B", 610, 1)]
 
     add_file(tmp_path, CREDIT, [first[0], report("C", 700, "06-15"), report("D", 710, "01-01", "01-02")])
-    add_file(tmp_path, CREDIT, [report("A", 500, "05-01"), report("E", 720, "06-10", "07-02"), report("F", 730, "02-02")])
-    os.utime(f"{CREDIT.path(tmp_path)}/part-002.parquet", (1, 1))
+    add_file(tmp_path, CREDIT, [report("A", 500, "05-01"), report("E", 720, "06-10", "07-02")])
+    add_file(tmp_path, CREDIT, [report("F", 730, "02-02")])
+    os.utime(f"{CREDIT.path(tmp_path)}/part-003.parquet", (1, 1))
     with pytest.raises(Stop), stopped_at(2):
         store.materialize_incremental(CREDIT_VIEW, JULY)
     merged = store.materialize_incremental(CREDIT_VIEW, JULY)
@@ -107,7 +108,8 @@ def test_a_source_without_files_is_caught_up_by_lookback_and_repair(narrow, tmp_
     with pytest.raises(ValueError, match="no end"):
         store.repair(CREDIT_VIEW, DAY)
     store.materialize_incremental(CREDIT_VIEW, MID_JUNE)
-    add_file(tmp_path, CREDIT, [report("B", 700, "06-09"), report("C", 710, "06-08"), report("D", 720, "06-30", "08-01")])
+    add_file(tmp_path, CREDIT, [report("B", 700, "06-09"), report("C", 710, "06-08")])
+    add_file(tmp_path, CREDIT, [report("D", 720, "06-30", "08-01")])
 
     merged = store.materialize_incremental(CREDIT_VIEW, JULY, lookback=7 * DAY)
     assert scores(merged) == [("A", 600, 1), ("B", 700, 2), ("C", 610, 1)]

@@ -26,7 +26,8 @@ def state_of(job, operator: int = 0) -> list[dict]:
 
 
 def test_state_holds_no_payload_and_an_earlier_message_is_landed_by_appending(narrow, tmp_path):
-    job, huge_id, distant = TransactionIngest(narrow, str(tmp_path / "job")), 2**62 + 1, at("9000-01-01 00:00:00.000001")
+    job = TransactionIngest(narrow, str(tmp_path / "job"))
+    huge_id, distant = 2**62 + 1, at("9000-01-01 00:00:00.000001")
     feed(job, tmp_path, message(huge_id, distant, NOON, transaction_id="T1", amount=5), message(2), message(3))
     (block,) = [row["groupState"] for row in state_of(job)]
     assert [*block] == ["transaction_id", "received_at", "message_id", "event_timestamp"]
@@ -41,7 +42,8 @@ def test_state_holds_no_payload_and_an_earlier_message_is_landed_by_appending(na
 
 
 def test_resends_are_dropped_before_the_shuffle():
-    sent = pa.record_batch({"id": ["hot"] * 999 + ["other"], "received_at": [5] * 1000, "message_id": range(1000, 0, -1)})
+    ids = ["hot"] * 999 + ["other"]
+    sent = pa.record_batch({"id": ids, "received_at": [5] * 1000, "message_id": range(1000, 0, -1)})
     (thinned,) = first_messages._first_in_each("id", [sent])
     assert sorted(zip(thinned["id"].to_pylist(), thinned["message_id"].to_pylist())) == [("hot", 2), ("other", 1)]
 
