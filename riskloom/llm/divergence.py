@@ -1,13 +1,19 @@
-"""Auditing sources: how far each one's use of words is from the others', and which terms set it apart."""
+"""Auditing sources: how far each one's use of words is from the others', and which terms set it apart.
+
+After the recount, a source is one sparse vector of counts per shard of its language's vocabulary. All comparing is
+done on tiles of one shard and at most two blocks of sources, so a task stays small with any number of either.
+"""
+
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import or_zero
 from riskloom.llm.term_counts import BROADCAST_BYTES, SHARD_TERMS, Vocabulary
-from riskloom.operators.lookup import lookup
+from riskloom.operators.lookup import lookup, stack
 from riskloom.operators.versions import first_rows
 from riskloom.session import cut_lineage
 
@@ -15,53 +21,88 @@ SCALE = 10**9
 TILE_SOURCES = 32
 
 _GROUP = ("lang", "source")
-_SLOT = ("lang", "shard", "slot")
+_ITEMS = "lang string, source string, item string, value long"
 
 
-def _share(count: Column, mass: str) -> Column:
-    """A term's add-one smoothed share in whole billionths, plus one so that it can always be divided by."""
-    return 1 + F.call_function("div", (count + 1).cast("decimal(19,0)") * SCALE, F.greatest(mass, F.lit(1)))
+def smoothed_shares(counts: np.ndarray, mass: np.ndarray | int) -> np.ndarray:
+    """Add-one smoothed shares in whole billionths, plus one so that they can always be divided by."""
+    exact = counts if counts.max(initial=0) < 2**63 // SCALE else counts.astype(object)
+    return (1 + (exact + 1) * SCALE // np.maximum(mass, 1).astype(exact.dtype)).astype(np.int64)
 
 
-def _compare_tile(key: tuple, rows: pa.Table) -> pa.Table:
-    """One shard's part of the divergence between the sources of two blocks, or within one block."""
-    shares = np.repeat(rows["unseen"].to_numpy()[:, None], rows["size"][0].as_py(), axis=1)
-    for own, seen in zip(shares, rows["seen"]):
+def _dense(vectors: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """One row of counts per vector, with a column for each slot of their shard."""
+    counts = np.zeros((len(vectors), vectors["size"][0].as_py()), np.int64)
+    for own, seen in zip(counts, vectors["seen"]):
         if seen.is_valid:
-            own[seen.values.field("slot").to_numpy()] = seen.values.field("p").to_numpy()
-    blocks = rows["block"].to_numpy()
-    sides = np.arange(len(rows)) if key[-1] == key[-2] else blocks
-    sources, others = np.nonzero(sides[:, None] != sides)
-    values = [((shares[a] - shares[b]) ** 2 // shares[b]).sum() for a, b in zip(sources, others)]
-    pairs = rows.select(_GROUP).take(sources).append_column("item", rows["source"].take(others))
-    return pairs.append_column("value", pa.array(values, pa.int64()))
+            own[seen.values.field("slot").to_numpy()] = seen.values.field("count").to_numpy()
+    return counts
+
 
+def _add_sources(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = sum(_dense(batch[row : row + 1])[0] for batch in batches for row in range(len(batch)))
+    yield pa.record_batch({"lang": [key[0]], "shard": [key[1]], "counts": [total]})
 
-def _pairs(shares: DataFrame, groups: DataFrame, shards: DataFrame, tile_sources: int) -> DataFrame:
-    """The divergence of every source from every other, summed over tiles of one shard and two blocks of sources."""
-    seen = shares.groupBy(*_GROUP, "shard").agg(F.collect_list(F.struct("slot", "p")).alias("seen"))
-    blocks = F.ceil(F.col("sources") / tile_sources)
+
+def _items(vectors: pa.Table, owners: np.ndarray, items: pa.Array, values: np.ndarray) -> pa.Table:
+    return vectors.select(_GROUP).take(owners).append_column("item", items).append_column("value", pa.array(values))
+
+
+def _compare_tile(key: tuple, vectors: pa.Table) -> pa.Table:
+    """One shard's part of the divergence between the sources of two blocks, or within one block."""
+    p = smoothed_shares(_dense(vectors), vectors["mass"].to_numpy()[:, None])
+    sides = np.arange(len(vectors)) if key[-1] == key[-2] else vectors["block"].to_numpy()
+    sources, others = np.nonzero(sides[:, None] != sides)
+    values = np.array([((p[a] - p[b]) ** 2 // p[b]).sum() for a, b in zip(sources, others)], np.int64)
+    return _items(vectors, sources, vectors["source"].take(others), values)
+
+
+def _overused_in_tile(vectors: pa.Table, language: pa.Table, top: int) -> pa.Table:
+    """Each source's first ``top`` terms of one shard, by what they add to its divergence from the language."""
+    counts, terms = _dense(vectors), language["terms"][0].values.cast(pa.string())
+    q = smoothed_shares(language["counts"][0].values.to_numpy(), language["lang_mass"].to_numpy())
+    found = []
+    for source, (used, p) in enumerate(zip(counts, smoothed_shares(counts, vectors["mass"].to_numpy()[:, None]))):
+        slots = np.flatnonzero((used > 0) & (p > q))
+        values = (p - q)[slots] ** 2 // q[slots]
+        is_near_top = values >= np.sort(values)[-top:].min(initial=2**63 - 1)
+        slots, values = slots[is_near_top], values[is_near_top]
+        items = _items(vectors, np.full(len(slots), source), terms.take(slots), values)
+        found.append(items.sort_by([("value", "descending"), ("item", "ascending")])[:top])
+    return pa.concat_tables(found)
+
+
+def _pairs(vectors: DataFrame) -> DataFrame:
+    """The divergence of every source from every other."""
     return (
-        lookup(groups, shards.select("lang", "shard", "size"), ["lang"])
-        .fillna(0, ["shard", "size"])
-        .join(seen, [*_GROUP, "shard"], "left")
-        .withColumn("block", F.pmod(F.xxhash64("source"), blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        vectors.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"lower": F.least("block", "other"), "upper": F.greatest("block", "other")})
-        .withColumn("unseen", _share(F.lit(0), "mass"))
         .groupBy("lang", "shard", "lower", "upper")
-        .applyInArrow(_compare_tile, "lang string, source string, item string, value long")
+        .applyInArrow(_compare_tile, _ITEMS)
         .groupBy(*_GROUP, "item")
         .agg(F.sum("value").alias("value"))
     )
 
 
-def _overused(shares: DataFrame, usual: DataFrame) -> DataFrame:
-    """What each term that a source uses more than its language does adds to the divergence between the two."""
-    excess = F.col("p") - F.col("q")
-    value = F.call_function("div", excess * excess, F.col("q"))
-    compared = lookup(shares, usual, _SLOT, "inner").where(excess > 0)
-    return compared.select(*_GROUP, F.col("term").cast("string").alias("item"), value.alias("value"))
+def _overused(vectors: DataFrame, usual: DataFrame, top: int) -> DataFrame:
+    """Each source's first ``top`` terms of every shard. ``usual`` has the language's counts for each tile."""
+    tile = ("lang", "shard", "block")
+    tiles = vectors.where("size > 0").groupBy(*tile).cogroup(usual.groupBy(*tile))
+    return tiles.applyInArrow(lambda sources, language: _overused_in_tile(sources, language, top), _ITEMS)
+
+
+def _groups(docs: DataFrame, seen: DataFrame, shards: DataFrame, tile_sources: int) -> DataFrame:
+    """Every source, with the ``mass`` that its and its language's shares are taken of, and its ``block``."""
+    totals = stack([seen.select(*_GROUP, "words"), docs.select(*_GROUP)]).groupBy(*_GROUP)
+    totals = cut_lineage(totals.agg(or_zero(F.sum("words")).alias("words")), "totals")
+    terms, sizes = or_zero(F.sum("size")), stack([totals, shards.select("lang", "size")]).groupBy("lang")
+    languages = sizes.agg(
+        terms.alias("terms"),
+        (F.sum("words") + terms).alias("lang_mass"),
+        F.ceil(F.count("source") / tile_sources).alias("blocks"),
+    )
+    placed = {"mass": F.col("words") + F.col("terms"), "block": F.pmod(F.xxhash64("source"), "blocks")}
+    return cut_lineage(lookup(totals, languages, ["lang"]).withColumns(placed).drop("words", "terms"), "groups")
 
 
 def audit_sources(
@@ -88,30 +129,20 @@ def audit_sources(
     """
     docs = docs.select(*(F.coalesce(name, F.lit("")).alias(name) for name in _GROUP), "text")
     vocabulary = Vocabulary.fit(docs, min_documents, shard_terms, broadcast_bytes)
-    counts = cut_lineage(vocabulary.count(docs), "counts")
+    shards, by_shard = vocabulary.shards, vocabulary.count(docs).groupBy(*_GROUP, "shard")
+    seen = by_shard.agg(F.collect_list(F.struct("slot", "count")).alias("seen"), F.sum("count").alias("words"))
+    seen = cut_lineage(seen, "vectors")
 
-    words = counts.select(*_GROUP, "count").unionByName(docs.select(*_GROUP), allowMissingColumns=True)
-    totals = cut_lineage(words.groupBy(*_GROUP).agg(or_zero(F.sum("count")).alias("words")), "totals")
-    sizes = totals.unionByName(vocabulary.shards.select("lang", "size"), allowMissingColumns=True).groupBy("lang")
-    languages = sizes.agg(
-        F.count("source").alias("sources"),
-        or_zero(F.sum("size")).alias("terms"),
-        (F.sum("words") + F.sum("size")).alias("lang_mass"),
-    )
-    groups = lookup(totals, languages, ["lang"]).withColumn("mass", F.col("words") + F.col("terms"))
-    groups = cut_lineage(groups.select(*_GROUP, "sources", "mass"), "groups")
-
-    shares = lookup(counts, groups, _GROUP).select("source", *_SLOT, _share(F.col("count"), "mass").alias("p"))
+    cells = lookup(_groups(docs, seen, shards, tile_sources), shards.select("lang", "shard", "size"), ["lang"])
+    vectors = cells.fillna(0, ["shard", "size"]).join(seen.drop("words"), [*_GROUP, "shard"], "left")
     usual = (
-        lookup(counts.groupBy(*_SLOT).agg(F.sum("count").alias("count")), languages, ["lang"])
-        .join(vocabulary.terms(), [*_SLOT])
-        .select(*_SLOT, "term", _share(F.col("count"), "lang_mass").alias("q"))
+        vectors.groupBy("lang", "shard")
+        .applyInArrow(_add_sources, "lang string, shard int, counts array<long>")
+        .join(shards.select("lang", "shard", "terms"), ["lang", "shard"])
+        .join(cells.select("lang", "shard", "block", "lang_mass").distinct(), ["lang", "shard"])
     )
     order = [F.desc("value"), F.asc("item")]
-    pairs = _pairs(shares, groups, vocabulary.shards, tile_sources).withColumn("part", F.lit("pair"))
-    terms = _overused(shares, usual).withColumn("part", F.lit("term"))
-    return (
-        pairs.withColumn("rank", F.row_number().over(Window.partitionBy(*_GROUP).orderBy(*order)))
-        .unionByName(first_rows(terms, _GROUP, order, top_terms, "rank"))
-        .select(*_GROUP, "part", "item", "value", "rank")
-    )
+    pairs = _pairs(vectors).withColumn("rank", F.row_number().over(Window.partitionBy(*_GROUP).orderBy(*order)))
+    terms = first_rows(_overused(vectors, cut_lineage(usual, "usual"), top_terms), _GROUP, order, top_terms, "rank")
+    parts = stack([pairs.withColumn("part", F.lit("pair")), terms.withColumn("part", F.lit("term"))])
+    return parts.select(*_GROUP, "part", "item", "value", "rank")

@@ -10,9 +10,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from riskloom.llm import divergence, term_counts
+from riskloom.llm import term_counts
 from riskloom.llm.arrays import hashes_of
-from riskloom.llm.divergence import audit_sources
+from riskloom.llm.divergence import audit_sources, smoothed_shares
 from riskloom.llm.perfect_hash import PerfectHash
 from riskloom.llm.queries import source_divergence
 from riskloom.llm.term_counts import Vocabulary
@@ -102,10 +102,10 @@ def test_counters_that_are_handed_on_early_lose_nothing(spark, monkeypatch):
     assert len(rows) == 9 and sum(entry["count"] for row in rows for entry in row["counts"]) == 9 * 6
 
 
-def test_shares_are_exact_beyond_64_bits(spark):
-    count, mass = 7 * 10**17, 9 * 10**18 + 1
-    shares = frame(spark, "n bigint, mass bigint", [(count, mass)]).select(divergence._share(F.col("n"), "mass"))
-    assert values(shares) == [(1 + 10**9 * (count + 1) // mass,)]
+@pytest.mark.parametrize("count", [2**63 // 10**9 - 1, 2**63 // 10**9, 7 * 10**17])
+def test_shares_are_exact_beyond_64_bits(count):
+    mass = 9 * 10**18 + 1
+    assert smoothed_shares(np.array([count]), np.array([mass])).tolist() == [1 + 10**9 * (count + 1) // mass]
 
 
 def test_no_documents_give_no_rows(spark):
