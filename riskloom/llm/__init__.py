@@ -1,4 +1,4 @@
-"""Preparing text corpora for training language models: extraction, filtering, deduplication and encoding.
+"""Preparing text corpora for training language models: extraction, filtering, deduplication, audits and encoding.
 
 Operators take frames with a ``text`` column and, where documents are compared, an integer ``doc_id``.
 An operator that adds columns keeps all others and replaces any that has the name of one of its own.
