@@ -18,9 +18,9 @@ def arriving_files(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTE
     A batch takes whole files up to ``batch_bytes``, and at least one. A file counts once, by its name.
     """
     reader = spark.readStream.schema(spark.read.parquet(path).schema)
-    parent, _, name = path.rpartition("/")
+    parent, slash, name = path.rpartition("/")
     # A plain path would have to be a folder; as a pattern it may also be a single file.
-    pattern = f"{escape_glob(parent)}/{{{escape_glob(name)}}}" if Folder(spark, path).is_file() else path
+    pattern = f"{escape_glob(parent)}{slash}{{{escape_glob(name)}}}" if Folder(spark, path).is_file() else path
     return reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_AGE).parquet(pattern)
 
 
