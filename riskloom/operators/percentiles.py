@@ -35,46 +35,46 @@ def order_statistics(rows: DataFrame, groups: Sequence[str], value: str, ranks:
     Map tasks first combine equal values. A histogram with bins 0.07% wide then tells which bin holds each
     rank, a finer one which cell of that bin, and only the distinct values in those few cells are put in order.
     There are about four million bins, two million cells in a bin and as many doubles in a cell, so no
-    window grows with the data, however closely the values lie together.
+    window grows with the data, however closely the values lie together. The rows are read once.
     """
     octave = F.log2(F.abs(value)) - _BELOW_LEAST_EXPONENT
     cell = F.coalesce(F.floor(F.signum(value) * octave * _CELLS_PER_OCTAVE), F.lit(0))
+    # A null is tallied as a zero that counts for nothing, so no filter sets the uses of the tallies apart.
     tallies = (
-        rows.groupBy(*groups, value)
+        rows.groupBy(*groups, F.coalesce(value, F.lit(0)).alias(value))
         .agg(F.count(value).alias("_count"))
-        .withColumns({"_cell": cell, "_bin": F.floor(cell / (_CELLS_PER_OCTAVE // _BINS_PER_OCTAVE))})
+        .withColumn("_bin", F.floor(cell / (_CELLS_PER_OCTAVE // _BINS_PER_OCTAVE)))
     )
-
-    def holds(rank: Rank) -> Column:
-        index = rank(F.col("_size"))
-        return (index >= F.col("_start")) & (index < F.col("_start") + F.col("_count"))
+    indexes = {name: rank(F.col("_size")) for name, rank in ranks.items()}
+    first, last = F.col("_start"), F.expr("_start + _count - 1")
+    holds = {name: index.between(first, last) for name, index in indexes.items()}
 
     def count_before(order: str, *partition: str) -> Column:
         so_far = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
         return F.sum("_count").over(so_far) - F.col("_count")
 
-    def narrowed(values: DataFrame, ranges: DataFrame, level: str) -> DataFrame:
-        """The values in the ranges that hold a rank, each with the index at which its range starts."""
-        wanted = ranges.where(reduce(operator.or_, map(holds, ranks.values())))
-        wanted = wanted.select(*groups, level, "_start", "_size")
-        return lookup(values.select(*tallies.columns), wanted, [*groups, level], "inner", match_nulls=True)
+    def beside_wanted(ranges: DataFrame) -> DataFrame:
+        """Each tally with the ranges of its bin that hold a rank. Always joining by bin shares one shuffle."""
+        wanted = ranges.where(reduce(operator.or_, holds.values())).drop("_count")
+        return lookup(tallies, wanted, [*groups, "_bin"], "inner", match_nulls=True)
 
+    by_bin = Window.partitionBy(*groups).orderBy("_bin")
+    whole = by_bin.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     bins = (
         tallies.groupBy(*groups, "_bin")
         .agg(F.sum("_count").alias("_count"))
-        .withColumns(
-            {"_start": count_before("_bin", *groups), "_size": F.sum("_count").over(Window.partitionBy(*groups))}
-        )
+        .withColumns({"_start": count_before("_bin", *groups), "_size": F.sum("_count").over(whole)})
     )
-    in_bins = narrowed(tallies, bins, "_bin")
     cells = (
-        in_bins.groupBy(*groups, "_bin", "_cell", "_start", "_size")
-        .agg(F.sum("_count").alias("_count"))
-        .withColumn("_start", F.col("_start") + count_before("_cell", *groups, "_bin"))
+        beside_wanted(bins)
+        .groupBy(*groups, "_bin", cell.alias("_cell"), "_start", "_size")
+        .agg(F.sum("_count").alias("_count"), F.min(value).alias("_least"), F.max(value).alias("_greatest"))
+        .withColumn("_start", first + count_before("_cell", *groups, "_bin"))
     )
+    finalists = beside_wanted(cells).where(F.col(value).between(F.col("_least"), F.col("_greatest")))
     return (
-        narrowed(in_bins, cells, "_cell")
-        .withColumn("_start", F.col("_start") + count_before(value, *groups, "_cell"))
+        (finalists.repartition(*groups) if groups else finalists)
+        .withColumn("_start", first + count_before(value, *groups, "_cell"))
         .groupBy(*groups)
-        .agg(*(F.max(F.when(holds(rank), F.col(value))).alias(name) for name, rank in ranks.items()))
+        .agg(*(F.max(F.when(is_here, F.col(value))).alias(name) for name, is_here in holds.items()))
     )

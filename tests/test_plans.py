@@ -12,6 +12,7 @@ from riskloom.operators.point_in_time import History, point_in_time_join
 from riskloom.operators.timeline import Slicing
 from riskloom.operators.versions import newest
 from riskloom.plans.catalog import VIEW_NAMES, open_store
+from riskloom.plans.latency import load_test_matrix
 from riskloom.plans.quoting import premium_quote
 from riskloom.sources.tables import CREDIT, PROFILES, QUOTES, RISK
 from riskloom.sources.warehouse import Warehouse
@@ -112,3 +113,13 @@ def test_steps_on_one_key_share_one_slicing(spark, tiny):
         all_jobs()["claims_training_set"](spark, tiny)
     assert sorted(call.args[1] for call in plan.call_args_list) == [["customer_id"], ["policy_id"], ["provider_id"]]
     assert all(call.args[3] > 0 for call in plan.call_args_list)
+
+
+@pytest.mark.parametrize("chosen", [{}, NO_BROADCAST], ids=["broadcast", "shuffled"])
+def test_percentiles_scan_and_tally_the_log_once(spark, tiny, chosen):
+    with settings(spark, chosen):
+        plan = final_plan(load_test_matrix(spark, tiny))
+    assert plan.count("FileScan") == 1
+    assert len(re.findall(r"functions=\[partial_count\(sample#\d+\)\]", plan)) == 1
+    # The shuffled tallies are merged once for the histogram, and once for both joins together.
+    assert len(re.findall(r"functions=\[count\(sample#\d+\)\]", plan)) == 2
