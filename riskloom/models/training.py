@@ -3,9 +3,9 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, SQLTransformer
+from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
@@ -19,8 +19,8 @@ from riskloom.session import cut_lineage
 class Inputs:
     """What a model sees, as SQL expressions. Nothing else in the rows can influence it.
 
-    Missing numbers take the training mean. Categories ignore case and padding and are hashed into
-    ``slots``, so there is no vocabulary to gather and an unseen category is harmless.
+    Each number has a weight of its own, and a missing one takes the training mean. Categories ignore case and
+    padding and are hashed into ``slots``, so there is no vocabulary to gather and an unseen category is harmless.
     """
 
     numbers: Sequence[str]
@@ -83,18 +83,23 @@ def _fit(
 
     numbers = [f"CAST({number} AS double)" for number in inputs.numbers]
     count, *means = training.selectExpr("count(*)", *(f"avg({number})" for number in numbers)).first()
-    prepared = [f"coalesce({number}, {mean or 0.0!r}D)" for number, mean in zip(numbers, means)]
-    prepared += [f"lower(trim({category}))" for category in inputs.categories]
-    names = [f"input_{index}" for index in range(len(prepared))]
-    columns = ", ".join(f"{expression} AS {name}" for expression, name in zip(prepared, names))
-    stages = [
-        SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"),
-        FeatureHasher(numFeatures=inputs.slots, inputCols=names, outputCol="features"),
-        estimator_for(count),
-    ]
+    filled = [f"coalesce({number}, {mean or 0.0!r}D)" for number, mean in zip(numbers, means)]
+    stages = [*_preparation(filled, inputs), estimator_for(count)]
     Pipeline(stages=stages).fit(training).write().overwrite().save(path)
 
 
+def _preparation(numbers: Sequence[str], inputs: Inputs) -> list[Transformer]:
+    """The stages that make ``features``: the numbers in order, and then the slots of the categories."""
+    dense = {f"number_{index}": number for index, number in enumerate(numbers)}
+    hashed = {f"category_{index}": f"lower(trim({category}))" for index, category in enumerate(inputs.categories)}
+    columns = ", ".join(f"{expression} AS {name}" for name, expression in (dense | hashed).items())
+    stages, parts = [SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")], [*dense]
+    if hashed:
+        stages.append(FeatureHasher(numFeatures=inputs.slots, inputCols=[*hashed], outputCol="category_slots"))
+        parts.append("category_slots")
+    return [*stages, VectorAssembler(inputCols=parts, outputCol="features", handleInvalid="keep")]
+
+
 def with_prediction(rows: DataFrame, path: str, name: str) -> DataFrame:
     """Add what the saved regression at ``path`` predicts."""
     return PipelineModel.load(path).transform(rows).select(*rows.columns, F.col("prediction").alias(name))

@@ -83,6 +83,15 @@ def test_classifier_copes_with_missing_inputs_and_outcomes(spark, tmp_path, exam
     assert all(0 < probability <= 0.5 for (probability,) in values(scored, "probability"))
 
 
+@pytest.mark.parametrize("categories", [["channel"], []], ids=["one slot", "no categories"])
+def test_numbers_share_no_weight_however_few_the_slots(spark, tmp_path, categories):
+    examples = [(1.0, 0.0, "web", True), (0.0, 1.0, "web", False)] * 20
+    rows, path = frame(spark, "up double, down double, channel string, is_fraud boolean", examples), str(tmp_path / "m")
+    fit_classifier(rows, "is_fraud", Inputs(["up", "down"], categories, slots=1), 1, path)
+    scored = values(with_probability(rows, path, "probability"), "is_fraud", "probability")
+    assert all(abs(probability - is_fraud) < 0.1 for is_fraud, probability in scored)
+
+
 @pytest.mark.parametrize("data", ["small", "awkward"])
 def test_latency_costs_equal_least_squares(spark, request, data):
     data_dir = request.getfixturevalue(data)
