@@ -1,11 +1,14 @@
 """The conditional random field against enumeration, and language identification on held-out text."""
 
 import itertools
+import re
+import unicodedata
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.llm.arrays import hash_slots
 from riskloom.llm.crf import ChainCrf, Features
 from riskloom.llm.language_id import fit_language_model, keep_identified, with_language
 from riskloom.llm.queries import document_languages, read_table
@@ -51,6 +54,45 @@ def test_marginals_and_gradients_equal_those_of_all_paths():
             assert (total() - before) / 1e-7 == pytest.approx(gradient[place], abs=1e-4)
 
 
+def word_scores(model, word: str) -> np.ndarray:
+    """Each language's weight for a word, added up feature by feature."""
+    sizes = range(1, min(len(word), 4) + 1)
+    grams = [word[at : at + size] for size in (1, 2, 3) for at in range(len(word) - size + 1)]
+    slots, hashed = [], model.lexicon.slots - sum(model.lexicon.listed.shape)
+    for family, parts in enumerate([[word[:size] for size in sizes], [word[-size:] for size in sizes], grams]):
+        keys = [sum(ord(c) * 1_000_003**power for power, c in enumerate(part[::-1])) % 2**64 for part in parts]
+        slots += hash_slots(np.array(keys, np.uint64), family, hashed.bit_length() - 1).tolist()
+    for entry, common in enumerate(model.lexicon.words.to_pylist()):
+        if common.decode("utf-32-le") == word:
+            slots += [*(hashed + np.flatnonzero(model.lexicon.listed[entry])), hashed + len(model.languages) + entry]
+    return model.field.weights[:, slots].sum(axis=1)
+
+
+def enumerated_prediction(model, text: str) -> tuple:
+    """A text's language, score and spans from the weights of all its labellings."""
+    places = [found.span() for found in re.finditer("L[LM]*", "".join(unicodedata.category(c)[0] for c in text))]
+    scores = np.array([word_scores(model, text[start:end].lower()) for start, end in places])
+    marginals, steps = np.zeros_like(scores), range(len(places))
+    for path in itertools.product(range(len(model.languages)), repeat=len(places)):
+        marginals[steps, path] += np.exp(scores[steps, path].sum() + model.field.transitions[path[:-1], path[1:]].sum())
+    marginals /= marginals.sum(axis=1, keepdims=True)
+    runs = [(label, [*run]) for label, run in itertools.groupby(steps, lambda step: marginals[step].argmax())]
+    spans = [(places[run[0]][0], places[run[-1]][1], model.languages[label]) for label, run in runs]
+    shares = marginals.mean(axis=0)
+    return model.languages[shares.argmax()], pytest.approx(shares.max(), abs=1e-5), spans
+
+
+def test_predictions_equal_those_of_all_labellings_of_the_text(spark, model):
+    random = np.random.default_rng(1)
+    words = [word for language in SYLLABLES for word in prose(2, 200, language).split()]
+    odd = ["Z\u00dcRICH", "e\u0301te\u0301", "a1b", "42", "😀", " \u0301"]
+    texts = [" ".join([*random.choice(words, 1 + n % 4), odd[n % len(odd)]]) for n in range(48)]
+    found = with_language(documents(spark, texts), model).collect()
+    assert len(found) == len(texts) and {row.lang_pred for row in found} == {*SYLLABLES}
+    for row in found:
+        assert (row.lang_pred, row.score, [*map(tuple, row.spans)]) == enumerated_prediction(model, row.text)
+
+
 def test_words_of_a_code_switched_text_are_labelled(spark, model):
     parts = [prose(4, 100, "aa"), prose(1, 101, "cc").upper(), prose(2, 102, "bb")]
     text = "😀 " + " ".join(parts)
