@@ -5,6 +5,7 @@ folder exists is a replay. Any Parquet reader can open the table, and Spark prun
 """
 
 import logging
+import math
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -66,10 +67,15 @@ class AppendOnlyTable:
 
     def scan(self) -> DataFrame:
         """All rows, with the number of their batch and their period."""
-        columns = {**self.columns, self.number: "bigint", **({self.period.name: "date"} if self.period else {})}
-        if not Folder(self.spark, self.path).exists():
-            return summary_frame(self.spark, [], columns)
-        return self.spark.read.schema(ddl(columns)).option("basePath", self.path).parquet(escape_glob(self.path))
+        return self._scan([self.path] if Folder(self.spark, self.path).exists() else [])
+
+    def batches(self, first: int, last: float = math.inf) -> DataFrame:
+        """A scan of the batches numbered ``first`` to ``last``.
+
+        A filter on the number gives the same rows, but only after Spark has listed the files of every batch.
+        """
+        numbers = [number for number in batch_numbers(self.spark, self.path, self.number) if first <= number <= last]
+        return self._scan([f"{self.path}/{self.number}={number}" for number in numbers])
 
     def read(self) -> DataFrame:
         """All rows."""
@@ -102,7 +108,18 @@ class AppendOnlyTable:
         Folder(self.spark, self.path).rename(draft, f"{self.number}={number}")
         log.info("appended %s %d to %s", self.number, number, self.path)
 
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        columns = {**self.columns, self.number: "bigint", **({self.period.name: "date"} if self.period else {})}
+        if not folders:
+            return summary_frame(self.spark, [], columns)
+        return self.spark.read.schema(ddl(columns)).option("basePath", self.path).parquet(*map(escape_glob, folders))
+
+
+def batch_numbers(spark: SparkSession, path: str, number: str = "batch_no") -> list[int]:
+    """The numbers of the batches in the table at ``path``."""
+    return [int(name.partition("=")[2]) for name in Folder(spark, path).names(f"{number}=*")]
+
 
 def last_batch(spark: SparkSession, path: str, number: str = "batch_no") -> int:
     """The greatest number of a batch in the table at ``path``, or 0 if there is none."""
-    return max((int(name.partition("=")[2]) for name in Folder(spark, path).names(f"{number}=*")), default=0)
+    return max(batch_numbers(spark, path, number), default=0)

@@ -6,7 +6,6 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.operators.lookup import sharing_keys
@@ -112,7 +111,7 @@ class CurrentRows:
         through, last = self.snapshot.notes().get("through", 0), self.changes.last()
         if through and through == last:
             return wanted(self.snapshot.read())
-        rows = wanted(self.changes.scan().where(F.col(self.changes.number).between(through + 1, last)))
+        rows = wanted(self.changes.batches(through + 1, last))
         if through:
             rows = overlay(wanted(self.snapshot.read()), rows, self.keys, self.recency)
         elif last > 1:

@@ -127,7 +127,7 @@ class FeatureStore:
         if (files := view.source.deliveries(self.spark)) is not None:
             behind = take_deliveries(files, f"{table.path}/deliveries", is_behind)
             progress["delivered"] = behind.last()
-            new_rows.append(behind.scan().where(F.col(behind.number) > done.get("delivered", 0)))
+            new_rows.append(behind.batches(done.get("delivered", 0) + 1))
         if progress.items() <= done.items() and lookback is None:
             return table.read()
 
@@ -193,7 +193,7 @@ class FeatureStore:
         """For each part that has any, the pushed rows that the snapshot with these notes does not hold."""
         folded = defaultdict(int, notes.get("pushed", {}))
         pending = [name for name, last in self._last_pushes(view.name).items() if last > folded[name]]
-        return [self.pushed_table(name).scan().where(F.col("batch_no") > folded[name]) for name in pending]
+        return [self.pushed_table(name).batches(folded[name] + 1) for name in pending]
 
     def _after_pushes(self, view: View, snapshot: DataFrame, pushes: Sequence[DataFrame]) -> DataFrame:
         """The current rows of just the pushed entities. For a joined view they are joined again from its parts."""

@@ -78,7 +78,8 @@ class ClaimBackfill(StreamJob):
 
     def lacking(self, batch: DataFrame) -> DataFrame:
         """The streamed events that history does not have."""
-        return not_among(batch, self.output.during(batch).where(F.col("batch_no") == HISTORY_BATCH), [*_EVENT])
+        history = self.output.batches(HISTORY_BATCH, HISTORY_BATCH)
+        return not_among(batch, history.where(self.output.period.touched_by(batch)), [*_EVENT])
 
     def process(self, batch: DataFrame, number: int) -> None:
         self.output.append(self.lacking(self.staged(newest(batch, [*_EVENT]))), number)

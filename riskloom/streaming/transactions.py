@@ -87,7 +87,7 @@ class RiskEnrichment(TransactionJob):
 class TransactionBackfill(TransactionJob):
     """Keeps one gap-free table: the batch history, plus the streamed transactions that it lacks.
 
-    History is written once. A batch looks for its transactions only in the partitions of their own days.
+    History is written and listed once. A batch looks for its transactions only in the partitions of their own days.
     """
 
     COLUMNS = {
@@ -105,10 +105,11 @@ class TransactionBackfill(TransactionJob):
         self.output = self.landing("combined_transactions", {**self.COLUMNS, "origin": "string"})
         fixed = {"origin": F.lit("history"), WITHDRAWN: F.lit(False), **dict.fromkeys(ARRIVAL, F.lit(None))}
         self.output.append(TRANSACTIONS.without_copies(history, *self.COLUMNS).withColumns(fixed), HISTORY_BATCH)
+        self.history = self.output.batches(HISTORY_BATCH, HISTORY_BATCH)
 
     def lacking(self, batch: DataFrame) -> DataFrame:
         """The streamed rows whose id and event time history does not have."""
-        history = self.output.during(batch).where(F.col("batch_no") == HISTORY_BATCH)
+        history = self.history.where(EVENT_DAY.touched_by(batch))
         return not_among(batch, history, ["transaction_id", "event_timestamp"])
 
     def process(self, batch: DataFrame, number: int) -> None:

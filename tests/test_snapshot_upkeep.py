@@ -61,6 +61,16 @@ def test_a_push_writes_only_its_own_rows_and_materializing_folds_it_in(spark, ti
         store.push(CUSTOMER_VIEW, rows)
 
 
+def test_a_lookup_does_not_even_list_the_pushes_that_were_folded_in(spark, tmp_path):
+    store = open_store(spark, add_file(tmp_path, CREDIT, [report("A", 500, "06-01")]), str(tmp_path / "snapshots"))
+    store.push(CREDIT_VIEW, CREDIT.read(spark, add_file(tmp_path / "first", CREDIT, [report("A", 600, "06-02")])))
+    store.materialize(CREDIT_VIEW)
+    store.push(CREDIT_VIEW, CREDIT.read(spark, add_file(tmp_path / "second", CREDIT, [report("B", 700, "06-03")])))
+    served = store.current(CREDIT_VIEW)
+    assert values(served, "customer_id", "credit_score") == [("A", 600), ("B", 700)]
+    assert {part for path in served.inputFiles() for part in path.split("/") if "batch_no=" in part} == {"batch_no=2"}
+
+
 def test_a_push_that_only_a_part_has_folded_in_still_reaches_the_joined_view(narrow, tmp_path):
     for table in (PROFILES, RISK):
         add_file(tmp_path, table, [{"customer_id": "A", "event_timestamp": MID_JUNE}])

@@ -56,6 +56,7 @@ def test_window_totals_live_in_state_and_a_withdrawal_can_empty_a_window(narrow,
     with rows_added(job.folder, 3):
         windows = feed(job, tmp_path, *moved)
     assert values(windows, "customer_id", "transaction_count", "amount_avg") == [("C2", 1, None), ("C3", 2, 1.5)]
+    assert not any("batch_no=1" in path for path in windows.inputFiles())
     assert narrow.read.format("statestore").load(f"{job.folder}/_checkpoints/output").count() == 3
 
 
@@ -83,6 +84,7 @@ def test_backfill_reads_only_the_days_of_a_batch_and_never_rewrites_history(narr
     with rows_added(job.output.path, 1):
         feed(job, tmp_path, message(0), message(7))
     assert values(job.output.scan().where("event_day = '2025-06-28'"), "origin") == [("history",), ("stream",)]
+    assert all("batch_no=0" in path for path in job.lacking(history).inputFiles())
 
 
 def test_claim_history_is_neither_rewritten_nor_shuffled(narrow, tmp_path):
