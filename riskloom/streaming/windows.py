@@ -18,15 +18,22 @@ from riskloom.streaming.messages import ALLOWED_LATENESS, ARRIVAL, TRANSACTION_T
 
 _WINDOW = {"customer_id": "string", "window_start": "timestamp_ntz", "window_end": "timestamp_ntz"}
 _VALUES = {"transaction_count": "bigint", "amount_sum": "decimal(25,2)", "amount_avg": "double"}
-_TILE = {"customer_id": "string", "first_end": "timestamp_ntz", "last_end": "timestamp_ntz"}
-_SUMS = {"transaction_count": "bigint", "amount_count": "bigint", "amount_sum": "decimal(38,2)"}
+TILE = {"customer_id": "string", "first_end": "timestamp_ntz", "last_end": "timestamp_ntz"}
+SUMS = {"transaction_count": "bigint", "amount_count": "bigint", "amount_sum": "decimal(38,2)"}
 
 # What it takes to withdraw a transaction from its windows again.
 _CONTRIBUTION = ("customer_id", "event_timestamp", "amount")
 
 
-def _add_up(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in _SUMS))
+def transaction_entries(stream: DataFrame) -> DataFrame:
+    """Each transaction once, by its first valid message, and a withdrawal wherever an earlier message turns up."""
+    messages = TRANSACTION_TOPIC.valid(TRANSACTION_TOPIC.parse(stream))
+    return first_messages(messages.select("transaction_id", *ARRIVAL, *_CONTRIBUTION), "transaction_id", _CONTRIBUTION)
+
+
+def add_up(rows: DataFrame, *keys: str) -> DataFrame:
+    """The totals of the ``SUMS`` columns for each key."""
+    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in SUMS))
 
 
 @dataclass(frozen=True)
@@ -68,7 +75,7 @@ class Windows:
         """Each window's count, sum and mean; the last two are null if no transaction has an amount."""
         first, last = to_micros(F.col("first_end")), to_micros(F.col("last_end"))
         ends = F.explode(F.sequence(first, last, F.lit(self.slide // MICROSECOND).cast("long")))
-        sums = _add_up(contributions.where("first_end <= last_end").withColumn("end", ends), "customer_id", "end")
+        sums = add_up(contributions.where("first_end <= last_end").withColumn("end", ends), "customer_id", "end")
         end, total, amounts = from_micros(F.col("end")), F.col("amount_sum"), F.col("amount_count")
         return sums.select(
             "customer_id",
@@ -96,10 +103,7 @@ class WindowedAmounts(StreamJob):
         return "update"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        messages = TRANSACTION_TOPIC.valid(TRANSACTION_TOPIC.parse(stream))
-        messages = messages.select("transaction_id", *ARRIVAL, *_CONTRIBUTION)
-        entries = first_messages(messages, "transaction_id", _CONTRIBUTION)
-        return self.windows.totals(self.windows.with_contribution(entries))
+        return self.windows.totals(self.windows.with_contribution(transaction_entries(stream)))
 
 
 class ClosedWindows(StreamJob):
@@ -119,7 +123,7 @@ class ClosedWindows(StreamJob):
         self.windows = windows
         self.late = self.table("late", {**TRANSACTION_TOPIC.columns, WITHDRAWN: "boolean"})
         self.misdated = self.table("misdated", TRANSACTION_TOPIC.columns)
-        self.output = self.table("tiles", {**_TILE, "closes": "bigint", **_SUMS}, Period("last_day", "last_end"))
+        self.output = self.table("tiles", {**TILE, "closes": "bigint", **SUMS}, Period("last_day", "last_end"))
         self.closed = self.table("windows", {**_WINDOW, **_VALUES}, number="watermark")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -145,7 +149,7 @@ class ClosedWindows(StreamJob):
         is_late = F.col("first_end") > F.col("last_end") - interval(windows.length - windows.slide)
         aside = [(self.late, counted.where(is_late)), (self.misdated, entries.where("is_misdated"))]
         side_by_side(self.spark, lambda write: write[0].append(write[1], number), aside)
-        self.output.append(_add_up(counted, *_TILE, "closes"), number)
+        self.output.append(add_up(counted, *TILE, "closes"), number)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         await_all(self.start(stream, availableNow=True))
@@ -157,7 +161,7 @@ class ClosedWindows(StreamJob):
         before = self.closed.last()
         passed = from_micros(F.lit(before))
         tiles = self.output.scan().where((F.col("last_day") >= passed.cast("date")) & (F.col("last_end") > passed))
-        watermark = _add_up(tiles, "closes").where("transaction_count > 0").agg(F.max("closes")).first()[0]
+        watermark = add_up(tiles, "closes").where("transaction_count > 0").agg(F.max("closes")).first()[0]
         if watermark is not None and watermark > before:
             closing = {
                 "first_end": F.greatest("first_end", passed + interval(self.windows.slide)),
