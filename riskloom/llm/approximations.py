@@ -5,7 +5,7 @@ cells. A scan of these alone bounds every vector's distance, here its negated in
 vectors are then read in the order of their least possible distance, until none that is left can be among the best.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -56,13 +56,17 @@ class Matches:
     scores: np.ndarray
     vectors_read: int = 0
 
-    def merged(self, other: "Matches", k: int) -> "Matches":
-        """The ``k`` best of both for each query; of equal scores the smaller id is the better."""
-        queries, ids = np.append(self.queries, other.queries), np.append(self.ids, other.ids)
-        scores = np.append(self.scores, other.scores)
+    @classmethod
+    def none(cls, kind: np.dtype) -> "Matches":
+        return cls(np.zeros(0, int), np.zeros(0, int), np.zeros(0, kind))
+
+    def merged(self, others: Sequence["Matches"], k: int) -> "Matches":
+        """The ``k`` best of all for each query; of equal scores the smaller id is the better."""
+        parts = (self, *others)
+        queries, ids, scores = map(np.concatenate, zip(*((part.queries, part.ids, part.scores) for part in parts)))
         order = np.lexsort((ids, -scores if scores.dtype.kind == "f" else ~scores, queries))
         kept = order[np.arange(len(order)) - np.searchsorted(queries[order], queries[order]) < k]
-        return Matches(queries[kept], ids[kept], scores[kept], self.vectors_read + other.vectors_read)
+        return Matches(queries[kept], ids[kept], scores[kept], sum(part.vectors_read for part in parts))
 
     def kth_scores(self, queries: int, k: int) -> np.ndarray:
         """What a vector must reach to get in; anything does while a query has fewer than ``k``."""
@@ -140,30 +144,39 @@ class ApproximationFile:
             return np.minimum(least, _LONG.max, out=least), np.maximum(greatest, _LONG.min, out=greatest)
         return least, greatest
 
-    def search(self, queries: np.ndarray, k: int, own_ids: np.ndarray | None = None) -> Matches:
-        """The exact ``k`` best of each query, leaving out the rows that have its id in ``own_ids``."""
-        asking, candidates, promise = self._candidates(queries, k, own_ids)
+    def search(
+        self, queries: np.ndarray, k: int, own_ids: np.ndarray | None = None, bars: np.ndarray | None = None
+    ) -> Matches:
+        """The exact ``k`` best of each query, leaving out the rows that have its id in ``own_ids``.
+
+        ``bars`` are the queries' k-th scores in other files. A vector that cannot reach them is not read.
+        """
+        bars = np.full(len(queries), -np.inf) if bars is None else bars
+        asking, candidates, promise = self._candidates(queries, k, own_ids, bars)
         ends = np.cumsum(np.bincount(asking, minlength=len(queries)))
-        unread, is_open, stride = np.append(0, ends[:-1]), np.ones(len(queries), bool), k
-        best = Matches(np.zeros(0, int), np.zeros(0, int), np.zeros(0, queries.dtype))
+        unread, best, stride = np.append(0, ends[:-1]), Matches.none(queries.dtype), k
+        is_open = unread < ends
         while is_open.any():
             until = np.where(is_open, np.minimum(unread + stride, ends), unread)
             readers, places = expand(unread, until)
-            best = best.merged(self._read(queries, readers, candidates[places], k, own_ids), k)
+            best = best.merged([self._read(queries, readers, candidates[places], k, own_ids)], k)
             unread, next_promise = until, promise[np.minimum(until, len(promise) - 1)]
             is_open = (unread < ends) & (next_promise >= best.kth_scores(len(queries), k))
             stride = max(min(2 * stride, _MOST_READ_AT_ONCE // (queries[is_open].size + 1)), 1)
         return best
 
-    def _candidates(self, queries: np.ndarray, k: int, own_ids: np.ndarray | None) -> tuple[np.ndarray, ...]:
+    def _candidates(
+        self, queries: np.ndarray, k: int, own_ids: np.ndarray | None, bars: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
         """By query, the vectors that ``k`` others do not surely beat and their best possible scores, falling."""
         least, greatest = self.bounds(queries)
         if own_ids is not None:
             ids, vectors = self._by_id
             owners, places = expand(np.searchsorted(ids, own_ids), np.searchsorted(ids, own_ids, "right"))
             least[owners, vectors[places]] = -np.inf
-        bars = np.partition(least, -k, axis=1)[:, [-k]] if len(self.copies) >= k else -np.inf
-        asking, candidates = np.nonzero(greatest >= bars)
+        if len(self.copies) >= k:
+            bars = np.maximum(bars, np.partition(least, -k, axis=1)[:, -k])
+        asking, candidates = np.nonzero(greatest >= bars[:, None])
         promise = greatest[asking, candidates]
         order = np.lexsort((-promise, asking))
         return asking[order], candidates[order], promise[order]

@@ -1,11 +1,12 @@
 """Exact top-k search by inner product, over a table of vector-approximation files.
 
-Vectors are dealt by hash into files of bounded size, and queries into blocks. Each task searches one file for one
-block and passes on k rows per query, so nothing is broadcast and nothing passes through the driver.
+Vectors are dealt by hash into files of bounded size, and queries into blocks. Each task searches one shelf of files
+for one block and passes on k rows per query, so nothing is broadcast and nothing passes through the driver.
 """
 
 import math
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -14,13 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from riskloom.functions.numbers import is_true
-from riskloom.llm.approximations import COLUMNS, ApproximationFile
+from riskloom.llm.approximations import COLUMNS, ApproximationFile, Matches
 from riskloom.llm.arrays import expand
 from riskloom.operators.versions import first_rows
 from riskloom.schema import arrow_schema, ddl
 from riskloom.session import cut_lineage
 
 FILE_COMPONENTS = 1 << 20
+SHELF_FILES = 16
 
 # The bounds of a task are worked out for this many pairs of query and vector at a time.
 _PAIRS_AT_ONCE = 1 << 20
@@ -58,17 +60,25 @@ def _matrix(vectors: pa.ChunkedArray, dims: int) -> np.ndarray:
     return matrix
 
 
-def _search(files: pa.Table, queries: pa.Table, k: int, skip_own: bool, schema: pa.Schema) -> pa.Table:
-    found = []
-    for record in files.to_pylist():
-        file = ApproximationFile.from_record(record)
-        step = max(_PAIRS_AT_ONCE // sum(file.exact.shape), 1)
-        for start in range(0, len(queries), step):
-            batch = queries[start : start + step]
-            ids = batch["vec_id"].to_numpy()
-            best = file.search(_matrix(batch["embedding"], record["dims"]), k, ids if skip_own else None)
-            found.append(pa.record_batch([ids[best.queries], best.ids, best.scores], schema=schema))
-    return pa.Table.from_batches(found, schema)
+def search_shelf(files: Iterable[ApproximationFile], queries: pa.Table, k: int, skip_own: bool = True) -> Matches:
+    """The ``k`` best of several files. Each query takes its k-th score along, so it reads ever fewer exact vectors."""
+    ids, vectors = queries["vec_id"].to_numpy(), queries["embedding"]
+    best = Matches.none(vectors.type.value_type.to_pandas_dtype())
+    for file in files:
+        bars, step, found = best.kth_scores(len(ids), k), max(_PAIRS_AT_ONCE // sum(file.exact.shape), 1), []
+        for start in range(0, len(ids), step):
+            part = slice(start, start + step)
+            own_ids = ids[part] if skip_own else None
+            matches = file.search(_matrix(vectors[part], file.exact.shape[1]), k, own_ids, bars[part])
+            found.append(replace(matches, queries=matches.queries + start))
+        best = best.merged(found, k)
+    return best
+
+
+def _search(shelf: pa.Table, queries: pa.Table, k: int, skip_own: bool, schema: pa.Schema) -> pa.Table:
+    files = (ApproximationFile.from_record(shelf.slice(row, 1).to_pylist()[0]) for row in range(len(shelf)))
+    best = search_shelf(files, queries, k, skip_own)
+    return pa.table([queries["vec_id"].to_numpy()[best.queries], best.ids, best.scores], schema=schema)
 
 
 @dataclass(frozen=True)
@@ -102,24 +112,35 @@ class VectorIndex:
         return cls(cut_lineage(by_length.applyInArrow(approximate, ddl(_FILE)), "approximations"), count, kind)
 
     def search(
-        self, queries: DataFrame, k: int, skip_own: bool = True, block_components: int = FILE_COMPONENTS
+        self,
+        queries: DataFrame,
+        k: int,
+        skip_own: bool = True,
+        block_components: int = FILE_COMPONENTS,
+        shelf_files: int = SHELF_FILES,
     ) -> DataFrame:
         """Each query's ``k`` greatest inner products, or all there are: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
         Queries have the columns of the indexed rows and are read by the same rules; several vectors under one id
         share a ranking. With ``skip_own``, no query finds its own id. Of equal scores the smaller id ranks first.
+
+        A task holds one block of queries and at most ``shelf_files`` files, or fewer where that keeps more tasks
+        busy. Neither bound changes the result.
         """
         if k < 1:
             raise ValueError("k must be at least 1")
         columns = {"query_id": "bigint", "vec_id": "bigint", "score": self.kind}
         schema = arrow_schema(columns)
         asked, blocks = _dealt(_usable(queries, self.kind), "block", block_components)
+        tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        shelves = max(math.ceil(self.count / shelf_files), min(self.count, math.ceil(tasks / blocks)))
+        shelved = self.files.withColumn("shelf", F.col("file") % shelves)
 
         def once_per(rows: DataFrame, name: str, count: int):
             numbers = F.sequence(F.lit(0).cast("long"), F.lit(count - 1))
-            return rows.withColumn(name, F.explode(numbers)).groupBy("file", "block")
+            return rows.withColumn(name, F.explode(numbers)).groupBy("shelf", "block")
 
-        tiles = once_per(self.files, "block", blocks).cogroup(once_per(asked, "file", self.count))
+        tiles = once_per(shelved, "block", blocks).cogroup(once_per(asked, "shelf", shelves))
         found = tiles.applyInArrow(lambda files, block: _search(files, block, k, skip_own, schema), ddl(columns))
         ranked = first_rows(found, ["query_id"], [F.desc("score"), F.asc("vec_id")], k, "rank")
         return ranked.select("query_id", "rank", "vec_id", "score")

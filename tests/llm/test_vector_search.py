@@ -3,17 +3,19 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from riskloom.llm.approximations import ApproximationFile
 from riskloom.llm.queries import nearest_vectors
-from riskloom.llm.vector_search import VectorIndex
+from riskloom.llm.vector_search import VectorIndex, search_shelf
 from tests.llm.corpora import cluttered
 from tests.support import assert_same, final_plan, frame, sql_result, values
 
 LONG = 2**63
+COMPONENTS = st.sampled_from([st.integers(-2, 2), st.integers(-300, 300), st.integers(-LONG, LONG - 1)])
 
 
 def brute_force(rows, queries, k: int, skip_own: bool = True) -> list[tuple]:
@@ -31,13 +33,11 @@ def stored(ids, vectors, bits: int) -> ApproximationFile:
     return ApproximationFile.from_record(ApproximationFile.of(ids, vectors, bits).to_record())
 
 
-@given(
-    st.data(),
-    st.integers(0, 4),
-    st.sampled_from([st.integers(-2, 2), st.integers(-300, 300), st.integers(-LONG, LONG - 1)]),
-    st.integers(1, 8),
-    st.integers(1, 6),
-)
+def as_queries(vectors: np.ndarray) -> pa.Table:
+    return pa.table({"vec_id": range(len(vectors)), "embedding": pa.array(vectors.tolist(), pa.list_(pa.int64()))})
+
+
+@given(st.data(), st.integers(0, 4), COMPONENTS, st.integers(1, 8), st.integers(1, 6))
 @settings(deadline=None, max_examples=300)
 def test_a_file_finds_what_brute_force_finds(data, dims, components, bits, k):
     vectors = data.draw(st.lists(st.lists(components, min_size=dims, max_size=dims), min_size=1, max_size=40))
@@ -47,6 +47,23 @@ def test_a_file_finds_what_brute_force_finds(data, dims, components, bits, k):
     assert [*zip(found.queries, found.ids, found.scores)] == [(query, id_, score) for query, _, id_, score in expected]
 
 
+@given(st.data(), st.integers(0, 4), COMPONENTS, st.integers(2, 6), st.integers(1, 6))
+@settings(deadline=None, max_examples=300)
+def test_a_shelf_finds_what_brute_force_finds_wherever_ties_lie(data, dims, components, files, k):
+    vectors = data.draw(st.lists(st.lists(components, min_size=dims, max_size=dims), min_size=files, max_size=40))
+    matrix, order = np.array(vectors, np.int64), data.draw(st.permutations(range(len(vectors))))
+    found = search_shelf([stored(ids, matrix[ids], 3) for ids in np.array_split(order, files)], as_queries(matrix), k)
+    expected = brute_force([*enumerate(vectors)], [*enumerate(vectors)], k)
+    assert [*zip(found.queries, found.ids, found.scores)] == [(query, id_, score) for query, _, id_, score in expected]
+
+
+def test_scores_from_earlier_files_spare_exact_reads_in_later_ones():
+    vectors = np.random.default_rng(3).integers(-256, 256, size=(16_000, 32))
+    files, queries = [stored(ids, vectors[ids], 6) for ids in np.split(np.arange(16_000), 16)], as_queries(vectors[:20])
+    apart = sum(search_shelf([file], queries, 5).vectors_read for file in files)
+    assert search_shelf(files, queries, 5).vectors_read < apart / 2
+
+
 def test_cells_bound_every_score_and_spare_most_exact_reads():
     vectors = np.random.default_rng(0).normal(size=(5000, 32))
     queries, reads = vectors[:20], []
