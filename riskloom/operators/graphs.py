@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.lookup import lookup
+from riskloom.operators.lookup import lookup, shuffled
 from riskloom.session import cut_lineage
 
 log = logging.getLogger(__name__)
@@ -23,10 +23,12 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     are proportional to the series 1 + M1 + MM1 + ..., where M is the damped transition matrix. Its
     terms soon shrink by a steady ratio, and the rest of the series is then added in closed form.
     How far the last term is from that ratio bounds every node's relative error.
+
+    Links and ranks meet in a shuffle, since a broadcast would take the graph through the driver at every step.
     """
     weights = edges.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
     outgoing = weights.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    flows = lookup(weights, outgoing, ["source"], "inner").select(
+    flows = lookup(weights, shuffled(outgoing), ["source"], "inner").select(
         F.col("source").alias("node"),
         "target",
         (damping * F.col("weight") / F.col("outgoing")).alias("share"),
@@ -40,7 +42,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     while True:
         for _ in range(_STEPS_PER_CHECK):
             series = (
-                lookup(links, series, ["node"], "inner")
+                lookup(links, shuffled(series), ["node"], "inner")
                 .groupBy(F.col("target").alias("node"))
                 .agg(
                     F.sum(keeps * (F.col("summed") + term)).alias("summed"),

@@ -22,6 +22,15 @@ def lookup(
     return rows.join(keyed, packed == F.col("_key"), how).drop("_key")
 
 
+def shuffled(table: DataFrame) -> DataFrame:
+    """Mark a table that grows with the data, so that its next join broadcasts neither side.
+
+    Spark first sizes a table from its compressed files. Narrow rows take many times that as a hash table, and a
+    broadcast builds that table on the driver. A merge join stays on the executors, spills, and can split a hot key.
+    """
+    return table.hint("merge")
+
+
 def sharing_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys, null or not, occur among the others. If those are few, the rows are not shuffled."""
     return lookup(rows, others.select(*keys).distinct(), keys, "left_semi", match_nulls=True)

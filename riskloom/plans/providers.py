@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.numbers import unrounded_mean
 from riskloom.functions.times import instant, month_start, within
 from riskloom.operators.graphs import page_rank
-from riskloom.operators.lookup import lookup
+from riskloom.operators.lookup import lookup, shuffled
 from riskloom.plans.catalog import BUSINESS_DATE
 from riskloom.session import cut_lineage, output_folder, write_dataset
 from riskloom.sources.tables import CLAIMS, PROVIDER_FEATURES, PROVIDERS
@@ -74,8 +74,8 @@ class ReferralNetwork:
             claims.where("referring_provider_id <> provider_id")
             .groupBy(F.col("referring_provider_id").alias("source"), F.col("provider_id").alias("target"))
             .agg(F.count("*").alias("weight"))
-            .transform(lookup, self.nodes.toDF("source"), ["source"], "inner")
-            .transform(lookup, self.nodes.toDF("target"), ["target"], "inner")
+            .transform(lookup, shuffled(self.nodes.toDF("source")), ["source"], "inner")
+            .transform(lookup, shuffled(self.nodes.toDF("target")), ["target"], "inner")
         )
 
     def counts(self) -> DataFrame:

@@ -4,6 +4,7 @@ import re
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from riskloom.jobs import all_jobs
@@ -123,3 +124,20 @@ def test_percentiles_scan_and_tally_the_log_once(spark, tiny, chosen):
     assert len(re.findall(r"functions=\[partial_count\(sample#\d+\)\]", plan)) == 1
     # The shuffled tallies are merged once for the histogram, and once for both joins together.
     assert len(re.findall(r"functions=\[count\(sample#\d+\)\]", plan)) == 2
+
+
+def broadcast_keys(spark, name: str, data_dir: str) -> set[str]:
+    """The first key of each broadcast join, in all that a job stores on its way and in what it returns."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def plan_and_write(writer, path):
+        plans.append(final_plan(writer._df))
+        write(writer, path)
+
+    with patch.object(DataFrameWriter, "parquet", plan_and_write):
+        plans.append(final_plan(all_jobs()[name](spark, data_dir)))
+    return set(re.findall(r"Broadcast\w+Join .*?(\w+)#", "\n".join(plans)))
+
+
+def test_centrality_broadcasts_neither_links_nor_ranks(spark, tiny):
+    assert broadcast_keys(spark, "provider_centrality", tiny) == set()
