@@ -88,7 +88,7 @@ class ReferralNetwork:
             F.sum("sent").alias("referral_count_from"),
             F.count_distinct("partner").alias("referral_partners"),
         )
-        return self.nodes.toDF("provider_id").join(counts, "provider_id", "left").fillna(0)
+        return self.nodes.toDF("provider_id").join(shuffled(counts), "provider_id", "left").fillna(0)
 
     def centrality(self) -> DataFrame:
         """Every provider's PageRank, and that rank as a share of the greatest."""
@@ -149,7 +149,7 @@ def provider_features_build(
     )
     table = directory.drop("row_id").withColumns({"event_timestamp": instant(as_of), "created_at": instant(as_of)})
     for features in derived:
-        table = table.join(features, "provider_id", "left")
+        table = table.join(shuffled(features), "provider_id", "left")
     table = table.fillna(0, ["claims_volume_monthly", "unique_patients_monthly"])
     return write_dataset(table, output_folder(spark, "providers", output), PROVIDER_FEATURES.name)
 

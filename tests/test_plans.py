@@ -141,3 +141,7 @@ def broadcast_keys(spark, name: str, data_dir: str) -> set[str]:
 
 def test_centrality_broadcasts_neither_links_nor_ranks(spark, tiny):
     assert broadcast_keys(spark, "provider_centrality", tiny) == set()
+
+
+def test_provider_table_broadcasts_only_the_norms_of_claim_types(spark, tiny):
+    assert broadcast_keys(spark, "provider_features_build", tiny) == {"claim_type"}
