@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.times import within
+from riskloom.operators.lookup import shuffled
 from riskloom.operators.versions import earliest
 from riskloom.plans.catalog import BUSINESS_DATE, CLAIMS_SERVICE, FRAUD_SERVICE, files_in, insurance_catalog, open_store
 from riskloom.plans.claim_features import claims_aggregations_build
@@ -61,7 +62,7 @@ def claims_assessment_service(
     requests = answers.withColumns({"request_id": F.col("message_id"), "feature_service": F.lit(CLAIMS_SERVICE.name)})
     log_requests(log, requests, services, entity_key="claim_id")
     logged = log.read().select(F.col("request_id").alias("message_id"), "log_id")
-    return answers.drop("request_timestamp").join(logged, "message_id")
+    return answers.drop("request_timestamp").join(shuffled(logged), "message_id")
 
 
 def fraud_detection_service(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import or_zero, rounded_quotient, unrounded_mean
 from riskloom.functions.times import YEAR, from_micros, in_last, instant, within
+from riskloom.operators.lookup import shuffled
 from riskloom.plans.catalog import BUSINESS_DATE
 from riskloom.schema import conform
 from riskloom.session import output_folder, write_dataset
@@ -101,7 +102,7 @@ def per_customer(customers: DataFrame, claims: DataFrame, aggregates: Aggregates
         for name in aggregates
     ]
     everyone = customers.select("customer_id").distinct()
-    return everyone.join(totals, "customer_id", "left").selectExpr("customer_id", *features)
+    return everyone.join(shuffled(totals), "customer_id", "left").selectExpr("customer_id", *features)
 
 
 def _for_all_customers(spark: SparkSession, data_dir: str, aggregates: Aggregates, as_of: datetime) -> DataFrame:

@@ -15,7 +15,7 @@ from riskloom.definitions import Catalog, DefinitionError, FeatureService, Featu
 from riskloom.functions.numbers import is_true
 from riskloom.functions.times import earlier_by, instant, naive_utc, within
 from riskloom.operators.colocated import colocated_lookup
-from riskloom.operators.lookup import lookup, merge_by_key, sharing_keys, stack, without_keys
+from riskloom.operators.lookup import lookup, merge_by_key, sharing_keys, shuffled, stack, without_keys
 from riskloom.operators.point_in_time import History, point_in_time_join
 from riskloom.operators.versions import overlay, settled
 from riskloom.schema import SchemaError, conform, require, with_comments
@@ -310,8 +310,10 @@ class FeatureStore:
             if bucketed and self.spark.catalog.tableExists(bucketed):
                 result = self._lookup_in_buckets(result, *wanted[0])
             else:
-                snapshots = [show(self.current(view.name)) for view, show in wanted]
-                result = lookup(result, merge_by_key(snapshots, keys), keys)
+                snapshot = merge_by_key([show(self.current(view.name)) for view, show in wanted], keys)
+                # A broadcast pays only for a stream's small batches, or for a snapshot narrowed to a few keys.
+                may_broadcast = spine.isStreaming or self._only_keys.keys() >= set(keys)
+                result = lookup(result, snapshot if may_broadcast else shuffled(snapshot), keys)
         flag = [is_true(F.expr(" AND ".join(markers))).alias(found)] if found else []
         return result.select(*spine.columns, *flag, *names.values())
 

@@ -145,3 +145,12 @@ def test_centrality_broadcasts_neither_links_nor_ranks(spark, tiny):
 
 def test_provider_table_broadcasts_only_the_norms_of_claim_types(spark, tiny):
     assert broadcast_keys(spark, "provider_features_build", tiny) == {"claim_type"}
+
+
+def test_claims_service_broadcasts_neither_snapshots_nor_its_log(spark, tiny):
+    assert broadcast_keys(spark, "claims_assessment_service", tiny) <= {"claim_type", "feature_service"}
+
+
+def test_bulk_lookups_do_not_broadcast_snapshots(spark, tiny):
+    served = open_store(spark, tiny).latest(QUOTES.read(spark, tiny), [f"{VIEW_NAMES[CREDIT]}:credit_score"])
+    assert "Broadcast" not in final_plan(served)
